@@ -1,0 +1,13 @@
+"""Keeping the optimizer from repeating expensive expressions."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a value that is costly to compute and is filtered on later.
+
+    Filter pushdown pastes a column's expression into every condition that uses it, so a JSON
+    text would be parsed once per condition. Filters do not move through a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))

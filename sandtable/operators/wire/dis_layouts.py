@@ -1,0 +1,182 @@
+"""Byte layouts of the DIS (IEEE 1278.1) messages that are decoded. All are big-endian."""
+
+from typing import NamedTuple
+
+
+class Kind(NamedTuple):
+    """How a field is stored: its size in bytes, its NumPy type and its Spark type."""
+
+    size: int
+    dtype: str | None
+    spark_type: str
+
+
+U8 = Kind(1, ">u1", "int")
+U16 = Kind(2, ">u2", "int")
+U32 = Kind(4, ">u4", "bigint")
+I64 = Kind(8, ">i8", "bigint")
+F32 = Kind(4, ">f4", "double")
+F64 = Kind(8, ">f8", "double")
+ID = Kind(6, ">u8", "bigint")
+TYPE = Kind(8, ">u8", "bigint")
+MARKING = Kind(11, None, "binary")
+
+Layout = dict[str, tuple[int, Kind]]
+
+
+def _at(offset: int, kind: Kind, names: str) -> Layout:
+    """Consecutive fields of one kind, starting at a byte offset."""
+    return {name: (offset + i * kind.size, kind) for i, name in enumerate(names.split())}
+
+
+HEADER_BYTES = 12
+HEADER = (
+    _at(0, U8, "version exercise_number pdu_type family")
+    | _at(4, U32, "pdu_timestamp")
+    | _at(8, U16, "frame_length")
+    | _at(10, U8, "pdu_status")
+)
+
+# The PDU types that count as frames. Any other type byte is taken for damage.
+KNOWN_TYPES = (
+    *range(1, 8),
+    *range(9, 28),
+    *(29, 31, 32, 36, 37, 40, 41, 43, 44, 45, 51, 52),
+    *range(54, 64),
+    *(66, 67, 69),
+)
+
+ENTITY_STATE = 1
+FIRE = 2
+DETONATION = 3
+COLLISION = 4
+SET_DATA = 19
+EMISSIONS = 23
+TRANSMITTER = 25
+SIGNAL = 26
+ENTITY_UPDATE = 67
+
+
+class Body(NamedTuple):
+    """A message type: its name, its size without counted records, and its fixed fields."""
+
+    name: str
+    size: int
+    layout: Layout
+
+
+BODIES = {
+    ENTITY_STATE: Body(
+        "EntityState",
+        144,
+        _at(12, ID, "entity")
+        | _at(18, U8, "force_id")
+        | _at(20, TYPE, "entity_type alternative_type")
+        | _at(36, F32, "vx vy vz")
+        | _at(48, F64, "x y z")
+        | _at(72, F32, "psi theta phi")
+        | _at(84, U32, "appearance")
+        | _at(88, U8, "dr_algorithm")
+        | _at(104, F32, "ax ay az wx wy wz")
+        | _at(128, U8, "character_set")
+        | _at(129, MARKING, "marking")
+        | _at(140, U32, "capabilities")
+        | _at(19, U8, "parameter_count"),
+    ),
+    FIRE: Body(
+        "Fire",
+        96,
+        _at(12, ID, "firing_entity target_entity munition_entity event")
+        | _at(36, U32, "mission")
+        | _at(40, F64, "x y z")
+        | _at(64, TYPE, "munition_type")
+        | _at(72, U16, "warhead fuse quantity rate")
+        | _at(80, F32, "vx vy vz range_m"),
+    ),
+    DETONATION: Body(
+        "Detonation",
+        104,
+        _at(12, ID, "firing_entity target_entity munition_entity event")
+        | _at(36, F32, "vx vy vz")
+        | _at(48, F64, "x y z")
+        | _at(72, TYPE, "munition_type")
+        | _at(80, U16, "warhead fuse quantity rate")
+        | _at(88, F32, "rel_x rel_y rel_z")
+        | _at(100, U8, "result parameter_count"),
+    ),
+    COLLISION: Body(
+        "Collision",
+        60,
+        _at(12, ID, "issuing_entity colliding_entity event")
+        | _at(30, U8, "collision_type")
+        | _at(32, F32, "vx vy vz mass rel_x rel_y rel_z"),
+    ),
+    SET_DATA: Body(
+        "SetData",
+        40,
+        _at(12, ID, "originating_entity receiving_entity") | _at(24, U32, "request_no"),
+    ),
+    EMISSIONS: Body(
+        "ElectromagneticEmissions",
+        28,
+        _at(12, ID, "emitting_entity event") | _at(24, U8, "update_indicator system_count"),
+    ),
+    TRANSMITTER: Body(
+        "Transmitter",
+        104,
+        _at(12, ID, "entity")
+        | _at(18, U16, "radio")
+        | _at(20, TYPE, "radio_type")
+        | _at(28, U8, "transmit_state input_source")
+        | _at(32, F64, "x y z")
+        | _at(72, I64, "frequency")
+        | _at(80, F32, "bandwidth power"),
+    ),
+    SIGNAL: Body(
+        "Signal",
+        32,
+        _at(12, ID, "entity")
+        | _at(18, U16, "radio encoding link_type")
+        | _at(24, U32, "sample_rate")
+        | _at(28, U16, "bit_length samples"),
+    ),
+    ENTITY_UPDATE: Body(
+        "EntityStateUpdate",
+        72,
+        _at(12, ID, "entity")
+        | _at(20, F32, "vx vy vz")
+        | _at(32, F64, "x y z")
+        | _at(56, F32, "psi theta phi")
+        | _at(68, U32, "appearance")
+        | _at(19, U8, "parameter_count"),
+    ),
+}
+
+# Counted records that follow the fixed fields.
+PARAMETER_BYTES = 16
+PARAMETER = (
+    _at(0, U8, "record_type")
+    | _at(1, F64, "field1")
+    | _at(9, U32, "field2")
+    | _at(13, U16, "field3")
+    | _at(15, U8, "field4")
+)
+WITH_PARAMETERS = (ENTITY_STATE, DETONATION, ENTITY_UPDATE)
+
+DATUM_COUNTS_OFFSET = 32
+DATUM_BYTES = 8
+DATUM = _at(0, U32, "datum_id datum_word")
+
+SYSTEM_BYTES = 20
+SYSTEM = (
+    _at(1, U8, "beam_count")
+    | _at(4, U16, "emitter_name")
+    | _at(6, U8, "emitter_function emitter_number")
+)
+BEAM_BYTES = 52
+BEAM = (
+    _at(1, U8, "beam_number")
+    | _at(4, F32, "frequency frequency_range power pulse_rate pulse_width")
+    | _at(44, U8, "beam_function target_count")
+)
+TARGET_BYTES = 8
