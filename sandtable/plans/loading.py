@@ -15,8 +15,14 @@ from sandtable.sources import loader
 from sandtable.sources.inputs import read_bronze_paths
 from sandtable.sources.schemas import ENTRY_DATA_JSON
 from sandtable.sources.scratch import materialize
-from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES, TABLE_SCHEMAS
-from sandtable.sources.workspace import LISTING, Workspace
+from sandtable.sources.warehouse import (
+    DIS_MESSAGES,
+    DOCUMENTS,
+    PROTOBUF_MESSAGES,
+    TABLE_SCHEMAS,
+    Warehouse,
+)
+from sandtable.sources.workspace import LISTING, WAREHOUSE, Workspace
 
 DEFAULT_SEARCH_TERMS = ("munição", "ponte", "comboio")
 
@@ -186,17 +192,20 @@ def ingest_pdf_documents(
     return _ingested(Workspace(spark, data_dir, out_dir, namespace), DOCUMENTS)
 
 
+def query_tables(
+    spark: SparkSession, sql: str, out_dir: str, namespace: str | None = None
+) -> DataFrame:
+    """Run SQL over ``pdf_documents``, ``dis_messages`` and ``protobuf_messages`` as they stand."""
+    return Warehouse(spark, f"{out_dir}/{WAREHOUSE}", namespace).sql(sql)
+
+
 def sql_exercise_overview(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    namespace: str | None = None,
-    sql: str = EXERCISE_OVERVIEW,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Bring the three tables up to date and query them; by default for a row per exercise."""
+    """Bring the three tables up to date, and sum up each exercise across them with SQL."""
     workspace = Workspace(spark, data_dir, out_dir, namespace)
     _ingest(workspace, list(TABLE_SCHEMAS))
-    return workspace.warehouse.sql(sql)
+    return workspace.warehouse.sql(EXERCISE_OVERVIEW)
 
 
 def search_documents(

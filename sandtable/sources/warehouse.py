@@ -2,7 +2,6 @@
 
 import hashlib
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -103,9 +102,9 @@ class Warehouse:
         log.info("wrote %d rows to %s", written, self._qualified(name))
         return written
 
-    def sql(self, text: str, needs: Sequence[str] = tuple(TABLE_SCHEMAS)) -> DataFrame:
+    def sql(self, text: str) -> DataFrame:
         """Run SQL that names the tables without their namespace; missing ones start empty."""
-        for name in needs:
+        for name in TABLE_SCHEMAS:
             self.create(name)
         before = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.namespace)

@@ -19,6 +19,7 @@ METADATA = "exercise_metadata"
 MANIFEST = "manifest"
 LISTING = "object_listing"
 HANDLED_REQUESTS = "handled_requests"
+WAREHOUSE = "warehouse"
 
 
 class Workspace:
@@ -43,7 +44,7 @@ class Workspace:
     @cached_property
     def warehouse(self) -> Warehouse:
         """The exercise tables."""
-        return Warehouse(self.spark, f"{self.store.path}/warehouse", self._namespace)
+        return Warehouse(self.spark, f"{self.store.path}/{WAREHOUSE}", self._namespace)
 
     def input(self, name: str) -> DataFrame:
         """An input table."""
