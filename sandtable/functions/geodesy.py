@@ -99,8 +99,8 @@ def to_ecef(position: Geodetic) -> Vector:
 def to_geodetic(location: Vector) -> Geodetic:
     """The geodetic position of an earth-centred location; the centre has no latitude.
 
-    This is Bowring's formula of 1985. It needs no iteration: near the surface the latitude is
-    good to about 1e-15 radians.
+    This is Bowring's formula of 1985. It needs no iteration: the latitude is good to about 1e-14
+    radians within 150 km of the surface, and to 1e-12 within 1000 km.
     """
     x, y, z = location
     from_axis = F.sqrt(x * x + y * y)

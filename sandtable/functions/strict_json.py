@@ -32,16 +32,15 @@ def parse_array(text: ColumnOrName, fields: str) -> Column:
 
 def _parse(text: Column, opening: str, data_type: str) -> Column:
     mark = F.octet_length(text)
-    envelope = F.concat(F.lit('{"items":[['), text, F.lit(']],"mark":'), mark, F.lit("}"))
+    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"mark":'), mark, F.lit("}"))
 
     def read(item_type: str) -> Column:
-        schema = f"items array<array<{item_type}>>, mark int, flaw string"
-        return F.from_json(envelope, schema, _OPTIONS)
+        return F.from_json(envelope, f"items array<{item_type}>, mark int, flaw string", _OPTIONS)
 
     def only_item(parsed: Column) -> Column:
         # A flaw is either bad syntax or a mistyped member. Only bad syntax also fails as text.
         well_formed = parsed["flaw"].isNull() | read("string")["flaw"].isNull()
-        items = F.flatten(parsed["items"])
+        items = parsed["items"]
         return F.when((parsed["mark"] == mark) & (F.size(items) == 1) & well_formed, items[0])
 
     # The one-element array names the parsed value, so that it is parsed once.

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import geodesy
 from sandtable.functions.columns import first_present, last_present, or_else, percent
+from sandtable.functions.dis_layouts import COLLISION, DETONATION, ENTITY_STATE, FIRE
 from sandtable.functions.dis_text import id_text
 from sandtable.functions.times import clock_difference, dis_clock
 from sandtable.functions.vectors import Vector
 from sandtable.operators import graph, recordings
 from sandtable.operators.wire import dis
-from sandtable.operators.wire.dis_layouts import COLLISION, DETONATION, ENTITY_STATE, FIRE
 from sandtable.sources.scratch import materialize
 
 ENTITY_IMPACT = 1

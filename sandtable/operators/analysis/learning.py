@@ -1,7 +1,7 @@
 """Models learned from recorded movement with MLlib.
 
-MLlib samples by partition, so training data is reduced to exactly computed values and put in
-a fixed order first. The same recordings then give the same model however they are laid out.
+MLlib samples by partition, so training data is summarised and put in a fixed
+order first. The same recordings then give the same model however they are laid out.
 """
 
 import math
@@ -12,7 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sandtable.functions.columns import ColumnOrName, column, or_else
+from sandtable.functions.columns import ColumnOrName, or_else
 from sandtable.functions.dis_text import id_text, type_domain
 from sandtable.functions.vectors import Vector
 from sandtable.operators import recordings
@@ -39,9 +39,9 @@ def _in_fixed_order(rows: DataFrame, count: int, key: list[str]) -> DataFrame:
     return rows.repartition(count // _ROWS_PER_PARTITION + 1, *key).sortWithinPartitions(*key)
 
 
-def _exact_mean(value: ColumnOrName) -> Column:
-    """A mean summed in decimals, which does not depend on the order of the rows."""
-    return F.try_divide(F.sum(column(value).cast("decimal(28,6)")).cast("double"), F.count(value))
+def _stable_mean(value: ColumnOrName) -> Column:
+    """A mean cut off well above the noise that the order of summing causes."""
+    return F.round(F.avg(value), 3)
 
 
 def _first_centres(locations: DataFrame, areas: int) -> list[tuple[float, ...]]:
@@ -68,11 +68,11 @@ def _assign(locations: DataFrame, centres: list[tuple[float, ...]]) -> list[Row]
         F.struct(location.distance(Vector(*centre)).alias("d"), F.lit(index).alias("i"))
         for index, centre in enumerate(centres)
     ]
-    assigned = locations.withColumn("nearest", F.array_min(F.array(*distances)))
+    assigned = locations.withColumn("nearest", F.least(*distances) if distances[1:] else distances[0])
     areas = assigned.groupBy(F.col("nearest.i").alias("centre")).agg(
         F.count("*").alias("states"),
-        F.array(*[_exact_mean(axis) for axis in "xyz"]).alias("mean"),
-        F.sqrt(_exact_mean(F.col("nearest.d") ** 2)).alias("rms_m"),
+        F.array(*[_stable_mean(axis) for axis in "xyz"]).alias("mean"),
+        F.round(F.sqrt(F.avg(F.col("nearest.d") ** 2)), 6).alias("rms_m"),
     )
     return sorted(areas.collect(), key=lambda area: (-area.states, area.centre))
 
@@ -110,10 +110,10 @@ def _track_features(objects: DataFrame) -> DataFrame:
         }
     )
     features = [
-        _exact_mean("speed"),
+        _stable_mean("speed"),
         F.max("speed"),
         F.max("climb"),
-        _exact_mean("altitude"),
+        _stable_mean("altitude"),
         F.max("altitude") - F.min("altitude"),
     ]
     held_out = F.substring(F.sha2("session_folder", 256), 1, 1).isin(*_TEST_DIGITS)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import geodesy, utm
 from sandtable.functions.columns import is_finite
+from sandtable.functions.dis_layouts import ENTITY_STATE
 from sandtable.functions.dis_text import id_text
 from sandtable.functions.geodesy import Axes, Geodetic
 from sandtable.functions.vectors import Vector
 from sandtable.operators import recordings
 from sandtable.operators.dis_messages import LOCATION
 from sandtable.operators.wire import dis, protobuf
-from sandtable.operators.wire.dis_layouts import ENTITY_STATE
 
 # Any longitude is right on the polar axis; this is the one that existing reports show.
 POLE_LONGITUDE = 69.0

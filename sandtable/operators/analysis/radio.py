@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions.columns import or_else, ratio
+from sandtable.functions.dis_layouts import SIGNAL, TRANSMITTER
 from sandtable.operators import recordings
 from sandtable.operators.ordered import Last, running
 from sandtable.operators.wire import dis
-from sandtable.operators.wire.dis_layouts import SIGNAL, TRANSMITTER
 from sandtable.sources.scratch import materialize
 
 UNTUNED = -1

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import geodesy, keys
 from sandtable.functions.columns import last_present, or_else
+from sandtable.functions.dis_layouts import ENTITY_STATE, ENTITY_UPDATE
 from sandtable.functions.dis_text import id_text, marking_text, type_text
 from sandtable.functions.times import HOUR_MS, dis_clock
 from sandtable.functions.vectors import Vector
@@ -19,7 +20,6 @@ from sandtable.operators.analysis.positions import placed_states, with_geodetic,
 from sandtable.operators.dis_messages import LOCATION
 from sandtable.operators.ordered import First, Total, running
 from sandtable.operators.wire import dis
-from sandtable.operators.wire.dis_layouts import ENTITY_STATE, ENTITY_UPDATE
 
 TRACK = ["entity", "session_folder"]
 

@@ -10,6 +10,7 @@ from sandtable.functions import keys
 from sandtable.functions.columns import or_else
 from sandtable.operators import recordings
 from sandtable.operators.catalog import manifest
+from sandtable.operators.hints import lookup
 
 
 def _owner(area: str) -> Column:
@@ -38,7 +39,7 @@ def sizes(listing: DataFrame, area: str) -> DataFrame:
 def remove(listing: DataFrame, area: str, owners: DataFrame) -> DataFrame:
     """The listing without the folders of an area that a one-column DataFrame names."""
     inside, others = _split(listing, area)
-    kept = inside.join(owners.toDF("owner").distinct(), "owner", "left_anti")
+    kept = lookup(inside, owners.toDF("owner").distinct(), "owner", "left_anti")
     return others.unionByName(kept.drop("owner"))
 
 

@@ -7,6 +7,7 @@ from sandtable.functions import keys
 from sandtable.functions.times import iso_text
 from sandtable.operators.catalog import edits, folders, manifest
 from sandtable.operators.catalog.requests import DELETE_STAGING, LINK, NOT_FOUND, accepted, is_kind
+from sandtable.operators.hints import lookup
 
 # The outcomes of a requested path besides a missing exercise, and of a fruitless request.
 MOVED = "moved"
@@ -81,7 +82,7 @@ def resolve(requests: DataFrame, exercises: DataFrame, listing: DataFrame) -> Da
         .when(moved, MOVED)
         .otherwise(NO_SUCH_FOLDER)
     )
-    return paths.join(winners, "folder", "left").select(
+    return lookup(paths, winners, "folder", "left").select(
         "request_id",
         "path_no",
         "exercise_id",

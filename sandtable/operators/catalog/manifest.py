@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sandtable.functions import keys
 from sandtable.functions.columns import ColumnOrName, column, or_else
 from sandtable.functions.times import as_utc
+from sandtable.operators.hints import lookup
 from sandtable.operators.ordered import Total, running
 
 CREATED = "created"
@@ -60,7 +61,7 @@ def entry_data(area: str, entry_id: str, origin: ColumnOrName, created_at: Colum
 def remove(entries: DataFrame, ids: DataFrame, *lists: str) -> DataFrame:
     """Take the ids of a one-column DataFrame out of the named lists."""
     matches = (F.col("entry_id") == F.col("removed_id")) & F.col("list_name").isin(*lists)
-    return entries.join(ids.toDF("removed_id").distinct(), matches, "left_anti")
+    return lookup(entries, ids.toDF("removed_id").distinct(), matches, "left_anti")
 
 
 def append(
@@ -88,20 +89,19 @@ def with_positions(entries: DataFrame) -> DataFrame:
     )
 
 
-def with_content(exercises: DataFrame) -> DataFrame:
-    """The exercises that list at least one document and one simulation."""
+def _with_content(exercises: DataFrame) -> DataFrame:
     return exercises.where("size(documents) > 0 AND size(simulations) > 0")
 
 
 def ready(entries: DataFrame, exercises: DataFrame) -> DataFrame:
-    """The exercises with content that stand in the created list, with their last entry."""
+    """The created exercises that list a document and a simulation, with their last entry."""
     created = last_entries(entries, CREATED).withColumnRenamed("entry_id", "exercise_id")
-    return with_content(exercises).join(created, "exercise_id")
+    return _with_content(exercises).join(created, "exercise_id")
 
 
 def ready_entries(entries: DataFrame, exercises: DataFrame) -> DataFrame:
     """Every created entry of a ready exercise, marking the one that is picked next."""
-    sizes = with_content(exercises).select(
+    sizes = _with_content(exercises).select(
         "exercise_id", *[F.size(name).alias(name) for name in ("documents", "simulations")]
     )
     created = in_lists(entries, CREATED).select("entry_no", F.col("entry_id").alias("exercise_id"))
@@ -117,16 +117,14 @@ def ready_entries(entries: DataFrame, exercises: DataFrame) -> DataFrame:
     )
 
 
-def mark_processed(entries: DataFrame, exercises: DataFrame, processed_at: datetime) -> DataFrame:
-    """Move exercises out of the created list; the last entry of each ends the processed list."""
-    ids = exercises.select(F.col("exercise_id").alias("entry_id"))
+def mark_processed(entries: DataFrame, done: DataFrame, processed_at: datetime) -> DataFrame:
+    """Take ``ready`` exercises out of the created list, and end the processed list with them."""
     stamped = F.struct(
         "entry_data.origin",
         "entry_data.path",
         "entry_data.created_at",
         F.lit(as_utc(processed_at).replace(tzinfo=None).isoformat()).alias("processed_at"),
     )
-    moved = last_entries(entries, CREATED).join(ids, "entry_id", "left_semi")
-    moved = moved.withColumn("entry_data", stamped)
+    moved = done.withColumns({"entry_id": F.col("exercise_id"), "entry_data": stamped})
     additions = append(entries, moved, PROCESSED, _entry_chunk(), ["entry_no"])
-    return remove(entries, ids, CREATED).unionByName(additions)
+    return remove(entries, done.select("exercise_id"), CREATED).unionByName(additions)

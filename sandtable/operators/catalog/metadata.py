@@ -1,10 +1,12 @@
 """Exercise metadata: between JSON files and typed rows, which are called *exercises* here."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import strict_json
-from sandtable.operators.barrier import compute_once
+from sandtable.operators.hints import compute_once
 
 # Column names and JSON member names of the form fields, and of all text members.
 FORM_FIELDS = {
@@ -24,28 +26,32 @@ LISTS = {
     "simulations": "array<struct<id:string, name:string, path:string, originalPath:string,"
     " movedAt:string>>",
 }
+COLUMNS = (*TEXT_MEMBERS, *LISTS)
 
 
-def parse(files: DataFrame) -> DataFrame:
+def parse(files: DataFrame, only: Collection[str] = COLUMNS) -> DataFrame:
     """One typed row per metadata file. Nothing is salvaged from one that is not ``readable``.
 
+    Spark cannot prune a strict parse, so name the columns that are needed in ``only``.
     ``changed_at`` is null; edits set it, and ``put`` writes back the rows that have it.
     """
-    types = dict.fromkeys(TEXT_MEMBERS.values(), "string") | LISTS
-    fields = ", ".join(f"{member}:{data_type}" for member, data_type in types.items())
-    is_readable = F.isnotnull("json")
-    return compute_once(files, "json", strict_json.parse_object("body", fields)).select(
-        "exercise_id",
-        is_readable.alias("readable"),
-        *[F.col(f"json.{member}").alias(name) for name, member in TEXT_MEMBERS.items()],
-        *[F.when(is_readable, F.coalesce(f"json.{name}", F.array())).alias(name) for name in LISTS],
-        F.lit(None).cast("timestamp").alias("changed_at"),
+    fields, columns = ["id:string"], []
+    for name in only:
+        if name in LISTS:
+            fields.append(f"{name}:{LISTS[name]}")
+            columns.append(f"if(json IS NULL, NULL, coalesce(json.{name}, array())) AS {name}")
+        else:
+            fields.append(f"{TEXT_MEMBERS[name]}:string")
+            columns.append(f"json.{TEXT_MEMBERS[name]} AS {name}")
+    parsed = compute_once(files, "json", strict_json.parse_object("body", ", ".join(fields)))
+    return parsed.selectExpr(
+        "exercise_id", "json IS NOT NULL AS readable", *columns, "timestamp(NULL) AS changed_at"
     )
 
 
-def readable(files: DataFrame) -> DataFrame:
+def readable(files: DataFrame, only: Collection[str] = COLUMNS) -> DataFrame:
     """The exercises whose metadata is one valid JSON object."""
-    return parse(files).where("readable").drop("readable")
+    return parse(files, only).where("readable").drop("readable")
 
 
 def overview(files: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from sandtable.operators.catalog.requests import (
     accepted,
     is_kind,
 )
+from sandtable.operators.hints import lookup
 from sandtable.sources.scratch import materialize
 
 HOLDING_PREFIX = "unassigned-"
@@ -37,12 +38,12 @@ class Catalog(NamedTuple):
 
 def replay(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, Catalog]:
     """Each request with its ``error``, if any, and the catalog after all of them."""
-    stored = metadata.readable(catalog.files)
+    stored = materialize(metadata.readable(catalog.files))
     checked = materialize(requests.admitted_in_order(requests.validated(log), stored))
     paths = materialize(links.resolve(checked, stored, catalog.listing))
     moves = links.moves(paths)
 
-    endings = (
+    endings = materialize(
         accepted(checked, CREATE, DELETE)
         .groupBy("exercise_id")
         .agg(
@@ -52,15 +53,15 @@ def replay(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, Catalog]:
     )
 
     def of_last_life(rows: DataFrame) -> DataFrame:
-        return rows.join(endings, "exercise_id", "left").where("life <=> last_life")
+        return lookup(rows, endings, "exercise_id", "left").where("life <=> last_life")
 
     def after_last_delete(rows: DataFrame, position: str) -> DataFrame:
         survives = F.isnull("last_delete") | (F.col(position) > F.col("last_delete"))
-        return rows.join(endings, "exercise_id", "left").where(survives)
+        return lookup(rows, endings, "exercise_id", "left").where(survives)
 
-    created = edits.new_exercises(of_last_life(accepted(checked, CREATE)))
+    created = materialize(edits.new_exercises(of_last_life(accepted(checked, CREATE))))
     files = catalog.files.join(endings, "exercise_id", "left_anti")
-    exercises = metadata.readable(files).unionByName(created.select(stored.columns))
+    exercises = stored.join(endings, "exercise_id", "left_anti").union(created.select(stored.columns))
     exercises = edits.patch(exercises, of_last_life(accepted(checked, UPDATE)))
     exercises = edits.add_documents(exercises, of_last_life(accepted(checked, UPLOAD)))
     exercises = links.add_simulations(exercises, of_last_life(moves))

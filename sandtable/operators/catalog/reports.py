@@ -11,7 +11,9 @@ from sandtable.functions.text import non_empty
 from sandtable.operators import recordings
 from sandtable.operators.catalog import manifest, metadata
 from sandtable.operators.catalog.manifest import CREATED, PROCESSED
+from sandtable.operators.hints import lookup
 from sandtable.operators.ordered import numbered
+from sandtable.sources.scratch import materialize
 
 # The statuses and the default texts that the listing shows.
 STATUS_PROCESSED = "processado"
@@ -49,9 +51,10 @@ def _object_counts(listing: DataFrame) -> DataFrame:
 
 def exercise_listing(entries: DataFrame, files: DataFrame, listing: DataFrame) -> DataFrame:
     """Every exercise entry with its status, metadata or defaults and counts, newest first."""
+    shown = ("name", "description", "origin", "created_at")
     facts = (
         manifest.entry_counts(entries)
-        .join(metadata.parse(files), "exercise_id", "left")
+        .join(metadata.parse(files, shown), "exercise_id", "left")
         .join(_object_counts(listing), "exercise_id", "left")
     )
     listed = manifest.in_lists(entries, CREATED, PROCESSED)
@@ -68,7 +71,7 @@ def exercise_listing(entries: DataFrame, files: DataFrame, listing: DataFrame) -
         "document_count": (or_else("document_count", 0), 0),
         "simulation_count": (or_else("simulation_count", 0), 0),
     }
-    rows = listed.join(facts, F.col("entry_id") == F.col("exercise_id")).select(
+    rows = lookup(listed, facts, F.col("entry_id") == F.col("exercise_id")).select(
         "entry_no",
         "exercise_id",
         status.otherwise(STATUS_CREATED).alias("status"),
@@ -85,7 +88,7 @@ def exercise_listing(entries: DataFrame, files: DataFrame, listing: DataFrame) -
 
 def audit(entries: DataFrame, files: DataFrame, listing: DataFrame) -> DataFrame:
     """Every disagreement between manifest, metadata and stored objects."""
-    parsed = metadata.parse(files)
+    parsed = materialize(metadata.parse(files, metadata.LISTS))
     exercises = parsed.where("readable")
     objects = recordings.bronze(listing)
 

@@ -10,7 +10,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sandtable.functions import dis_frame
 from sandtable.functions.columns import or_else, percent
+from sandtable.functions.dis_layouts import BODIES, ENTITY_STATE, HEADER
 from sandtable.functions.times import (
     clock_difference,
     dis_clock,
@@ -19,9 +21,9 @@ from sandtable.functions.times import (
     seconds_between,
     utc_date,
 )
+from sandtable.operators.hints import compute_once
 from sandtable.operators.ordered import First, Total, running
-from sandtable.operators.wire import dis, protobuf
-from sandtable.operators.wire.dis_layouts import ENTITY_STATE
+from sandtable.operators.wire import protobuf
 
 DIS_PORT = 3001
 PROTOBUF_PORT = 3002
@@ -46,20 +48,21 @@ def _minute(time: str = "received_at") -> Column:
     return floor_time(time, timedelta(minutes=1))
 
 
-def _payloads(events: DataFrame, port: int, keep: Sequence[str]) -> DataFrame:
-    return events.where(is_message() & (F.col("port") == port)).select(*keep, "payload")
+def _messages(events: DataFrame, port: int) -> DataFrame:
+    return events.where(is_message() & (F.col("port") == port))
 
 
 def live_states(events: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The DIS messages that start with a whole entity state, with its named fields."""
-    payloads = _payloads(events, DIS_PORT, keep)
-    return dis.decode(payloads, [ENTITY_STATE], fields, "payload", True).drop("byte_offset")
+    layout = HEADER | BODIES[ENTITY_STATE].layout
+    values = [dis_frame.read("payload", layout[name]).alias(name) for name in fields]
+    return _messages(events, DIS_PORT).where(dis_frame.is_state("payload")).select(*keep, *values)
 
 
 def live_updates(events: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """The protobuf messages that start with a knowledge update, with its id and named fields."""
-    payloads = _payloads(events, PROTOBUF_PORT, keep)
-    decoded = protobuf.decode(payloads, ["knowledge_id", *fields], "payload", True)
+    payloads = _messages(events, PROTOBUF_PORT).selectExpr(*keep, "payload AS content")
+    decoded = protobuf.decode(payloads, ["knowledge_id", *fields], first_only=True)
     return decoded.where(F.isnotnull("knowledge_id")).drop("byte_offset")
 
 
@@ -158,11 +161,10 @@ def transit_latency(events: DataFrame) -> DataFrame:
     Quantiles are read off a histogram of whole milliseconds. A clock covers one hour, which
     bounds the histogram however many messages a client sends.
     """
-    payloads = _payloads(events, DIS_PORT, [*CLIENT, *EVENT_ORDER])
-    latency = clock_difference(dis_clock("pdu_timestamp"), millis_past_hour("received_at"))
+    sent = dis_clock(dis_frame.read("payload", HEADER["pdu_timestamp"]))
+    latency = F.when(dis_frame.is_frame("payload"), clock_difference(sent, millis_past_hour("received_at")))
     histogram = (
-        dis.headers(payloads, "payload", first_only=True)
-        .select(*CLIENT, "event_id", latency.alias("ms"))
+        compute_once(_messages(events, DIS_PORT), "ms", latency)
         .where(F.isnotnull("ms"))
         .groupBy(*CLIENT, "ms")
         .agg(F.count_distinct("event_id").alias("n"))

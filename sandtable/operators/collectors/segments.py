@@ -92,7 +92,7 @@ def _part_name() -> Column:
 
 
 def as_objects(parts: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Segments and session metadata as bronze objects, and each session's listing in staging.
+    """Segments and session metadata as bronze objects, and their listing in staging.
 
     The objects are keyed by collector and session, so their bytes need no join. If one client
     opens sessions at several collectors in the same second, all folders but the first get the
@@ -118,7 +118,6 @@ def as_objects(parts: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFram
     )
     facts = ("bucket_name", "size_bytes", "modified_at")
     listing = files.join(staged, SESSION).select(
-        *SESSION,
         keys.path(F.col("staging_path"), F.col("name")).alias("object_key"),
         *facts,
         F.col("object_key").alias("source_key"),

@@ -161,3 +161,11 @@ def staging_entries(staged_sessions: DataFrame) -> DataFrame:
     data = manifest.entry_data(keys.STAGING, "entry_id", "origin", iso_text("session_end"))
     named = staged_sessions.withColumn("entry_id", keys.segment("staging_path", 1))
     return named.select(*SESSION, "entry_id", data.alias("entry_data"))
+
+
+def announce(entries: DataFrame, staged_sessions: DataFrame) -> DataFrame:
+    """The manifest with the sessions' entries at the end of its staging list, oldest first."""
+    minute = floor_time("session_start", timedelta(minutes=1))
+    order = ["session_start", "collector_id"]
+    new = manifest.append(entries, staging_entries(staged_sessions), manifest.STAGING, minute, order)
+    return entries.unionByName(new)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
+from sandtable.functions.dis_layouts import BODIES, HEADER, ID, MARKING, TYPE
 from sandtable.functions.dis_text import hex_text, id_text, marking_text, type_text
 from sandtable.functions.times import clock_difference, dis_clock, millis_past_hour
 from sandtable.operators import recordings
 from sandtable.operators.wire import dis
-from sandtable.operators.wire.dis_layouts import BODIES, HEADER, ID, MARKING, TYPE
 
 LOCATION = ("object_key", "byte_offset")
 

@@ -2,14 +2,17 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sandtable.operators.hints import lookup
 from sandtable.sources.scratch import materialize
 
 LOCAL_EDGES = 500_000
 
-NODE = ["graph", "node"]
+_EDGES_PER_BUCKET = 100_000
+_NODE = ["graph", "node"]
 _RESULT_SCHEMA = "graph string, node string, component string, size bigint, degree bigint"
 
 
@@ -21,31 +24,42 @@ def components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     contracted with joins and aggregates, in a number of passes logarithmic in their size.
     """
     edges = materialize(edges.distinct())
-    large = edges.groupBy("graph").count().where(F.col("count") > local_edges)
-    if large.isEmpty():
-        return _solve_in_tasks(edges)
-    small = _solve_in_tasks(edges.join(large, "graph", "left_anti"))
-    return small.unionByName(_contract(edges.join(large, "graph", "left_semi")))
+    sizes = edges.groupBy("graph").count()
+    total, largest = sizes.selectExpr("nvl(sum(count), 0)", "nvl(max(count), 0)").first()
+    buckets = total // _EDGES_PER_BUCKET + 1
+    if largest <= local_edges:
+        return _solve_in_tasks(edges, buckets)
+    large = sizes.where(F.col("count") > local_edges)
+    small = _solve_in_tasks(lookup(edges, large, "graph", "left_anti"), buckets)
+    return small.unionByName(_contract(lookup(edges, large, "graph", "left_semi")))
 
 
-def _solve_in_tasks(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("graph").applyInArrow(_solve_one, _RESULT_SCHEMA)
+def _solve_in_tasks(edges: DataFrame, buckets: int) -> DataFrame:
+    bucket = F.pmod(F.xxhash64("graph"), F.lit(buckets)).alias("bucket")
+    return edges.groupBy(bucket).applyInArrow(_solve_bucket, _RESULT_SCHEMA)
 
 
-def _solve_one(edges: pa.Table) -> pa.Table:
-    ends = np.concatenate([edges["node"].to_numpy(), edges["lower"].to_numpy()])
-    names, index, degree = np.unique(ends, return_inverse=True, return_counts=True)
-    left, right = index.reshape(2, -1)
-    root = np.arange(len(names))
-    while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+def _solve_bucket(edges: pa.Table) -> pa.Table:
+    """Solve all graphs of a bucket at once: hook each root onto a lower one, then shorten paths."""
+    ends = pa.concat_tables(
+        edges.select(["graph", end]).rename_columns(_NODE) for end in ("node", "lower")
+    )
+    rank = pc.rank(ends["graph"], tiebreaker="dense").to_numpy() * np.uint64(len(ends) + 1)
+    rank += pc.rank(ends["node"], tiebreaker="dense").to_numpy()
+    _, example, index, degree = np.unique(
+        rank, return_index=True, return_inverse=True, return_counts=True
+    )
+    pairs, root = index.reshape(2, -1), np.arange(len(example))
+    while (root[pairs[0]] != root[pairs[1]]).any():
+        np.minimum.at(root, root[pairs].max(axis=0), root[pairs].min(axis=0))
         while (root[root] != root).any():
             root = root[root]
+    nodes = ends.take(example)
     return pa.table(
         {
-            "graph": pa.repeat(edges["graph"][0], len(names)),
-            "node": names,
-            "component": names[root],
+            "graph": nodes["graph"],
+            "node": nodes["node"],
+            "component": nodes["node"].take(root),
             "size": np.bincount(root)[root],
             "degree": degree,
         }
@@ -58,9 +72,10 @@ def _contract(edges: DataFrame) -> DataFrame:
     while not _is_forest_of_stars(stars):
         stars = materialize(_small_star(_large_star(stars)))
     sizes = stars.groupBy("graph", "lower").agg((F.count("*") + 1).alias("size"))
-    members = stars.join(sizes, ["graph", "lower"]).unionByName(sizes.withColumn("node", F.col("lower")))
-    degrees = _ends(edges).groupBy(*NODE).agg(F.count("*").alias("degree"))
-    return members.withColumnRenamed("lower", "component").join(degrees, NODE)
+    centres = sizes.withColumn("node", F.col("lower"))
+    members = lookup(stars, sizes, ["graph", "lower"]).unionByName(centres)
+    degrees = _ends(edges).groupBy(*_NODE).agg(F.count("*").alias("degree"))
+    return members.withColumnRenamed("lower", "component").join(degrees, _NODE)
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -68,24 +83,24 @@ def _ends(edges: DataFrame) -> DataFrame:
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(*NODE).agg(F.min("lower").alias("least"))
+    return edges.groupBy(*_NODE).agg(F.min("lower").alias("least"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Re-point each edge at the least neighbour of its lower end."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "lower")
-    joined = edges.join(onward, ["graph", "lower"], "left")
-    return joined.select(*NODE, F.coalesce("least", "lower").alias("lower"))
+    joined = lookup(edges, onward, ["graph", "lower"], "left")
+    return joined.select(*_NODE, F.coalesce("least", "lower").alias("lower"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and all its lower neighbours to the least of them."""
     tied = F.when(F.col("lower") == F.col("least"), F.col("node")).otherwise(F.col("lower"))
-    joined = edges.join(_least_neighbours(edges), NODE)
+    joined = lookup(edges, _least_neighbours(edges), _NODE)
     return joined.select("graph", tied.alias("node"), F.col("least").alias("lower")).distinct()
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    per_node = _ends(edges).groupBy(*NODE).agg(F.count("*").alias("n"), F.min("is_lower").alias("m"))
+    per_node = _ends(edges).groupBy(*_NODE).agg(F.count("*").alias("n"), F.min("is_lower").alias("m"))
     return per_node.where("n > 1 AND m = 0").isEmpty()

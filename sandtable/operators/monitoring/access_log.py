@@ -1,12 +1,14 @@
 """The proxy's access log: JSON lines mixed with lines in the common log format."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import strict_json
 from sandtable.functions.columns import ColumnOrName, or_else, percent
 from sandtable.functions.text import matches, strip
-from sandtable.operators.barrier import compute_once
+from sandtable.operators.hints import compute_once
 from sandtable.operators.ordered import top_per_key
 
 MAX_RESPONSE_SECONDS = 60
@@ -16,31 +18,63 @@ FIRST_TIMES = 5
 # The sketch's rank error is at most one part in this many.
 QUANTILE_ACCURACY = 10_000
 
+# The members of the proxy's own lines, in the order in which it writes them.
 _MEMBERS = {
     "timestamp": "string",
-    "status": "int",
-    "response_time": "double",
     "remote_addr": "string",
     "method": "string",
     "uri": "string",
-    "service": "string",
+    "status": "int",
+    "response_time": "double",
+    "upstream_response_time": "string",
+    "upstream_addr": "string",
     "bytes_sent": "bigint",
+    "service": "string",
 }
+_PLAIN_VALUES = {
+    "string": r'"[ !#-\[\]-\uffff]*+"',
+    "int": r"(?:0|[1-9]\d*+)",
+    "bigint": r"(?:0|[1-9]\d*+)",
+    "double": r"(?:0|[1-9]\d*+)(?:\.\d++)?",
+}
+_PLAIN_MEMBERS = ",".join(f'"{name}":{_PLAIN_VALUES[type_]}' for name, type_ in _MEMBERS.items())
+_PLAIN_LINE = rf"\s*+\{{{_PLAIN_MEMBERS}\}}\s*+"
 _STATUS_AFTER_REQUEST = r'" (\d{3}) '
 _TRAILING_SECONDS = r"(?<!\d)(\d++\.\d++)\z"
 _TIME_WITH_OFFSET = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
+def _plain_members(names: Sequence[str]) -> Column:
+    """Members of a plain line, by their places among the ``pieces`` between its quotes."""
+    values, quotes = {}, 0
+    for name, type_ in _MEMBERS.items():
+        if type_ == "string":
+            quotes += 4
+            values[name] = f"pieces[{quotes - 1}]"
+        else:
+            quotes += 2
+            values[name] = f"try_cast(btrim(pieces[{quotes}], ':,') AS {type_})"
+    return F.struct(*[F.expr(values[name]).alias(name) for name in names])
+
+
 def _classify(log: DataFrame, *members: str) -> DataFrame:
-    """Add ``line_format`` (null for a blank line), ``status``, ``response_time`` and ``json``."""
-    fields = ", ".join(f"{name}:{_MEMBERS[name]}" for name in ("status", "response_time", *members))
-    line, is_json = F.col("line"), F.isnotnull("json")
+    """Add ``line_format`` (null for a blank line), ``status``, ``response_time`` and ``json``.
+
+    Nearly all lines are *plain*: the proxy's members in their order, with nothing escaped. One
+    pattern proves such a line valid, at a third of the cost of the parser that the rest need.
+    """
+    names = ("status", "response_time", *members)
+    line, is_plain, is_json = F.col("line"), F.isnotnull("pieces"), F.isnotnull("json")
+    parsed = strict_json.parse_object(line, ", ".join(f"{n}:{_MEMBERS[n]}" for n in names))
+    pieces = F.when(matches("log_line", _PLAIN_LINE), F.split("log_line", '"'))
+    lines = log.withColumn("pieces", pieces).withColumn("line", F.when(~is_plain, strip("log_line")))
+    lines = compute_once(lines, "json", F.when(is_plain, _plain_members(names)).otherwise(parsed))
+
     in_braces = line.startswith("{") & line.endswith("}")
     line_format = F.when(is_json, "json").when(in_braces, "malformed").when(line != "", "common")
     status = F.regexp_extract(line, _STATUS_AFTER_REQUEST, 1).try_cast("int")
     seconds = F.regexp_extract(line, _TRAILING_SECONDS, 1).try_cast("double")
-    lines = log.withColumn("line", strip("log_line"))
-    return compute_once(lines, "json", strict_json.parse_object(line, fields)).withColumns(
+    return lines.withColumns(
         {
             "line_format": line_format,
             "status": F.when(is_json, F.col("json.status")).otherwise(status),

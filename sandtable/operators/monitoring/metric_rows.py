@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sandtable.functions.columns import ColumnOrName, column
 from sandtable.functions.text import strip, to_number
 from sandtable.functions.times import floor_time, utc_date
-from sandtable.operators.barrier import compute_once
+from sandtable.operators.hints import compute_once
 from sandtable.operators.monitoring.components import unit_of
 
 METRIC_KEY = ["experiment_id", "component", "collection_timestamp", "metric_name"]

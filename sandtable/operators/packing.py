@@ -2,73 +2,71 @@
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from itertools import groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sandtable.operators.wire.blobs import Blobs
 
-PART_BYTES = 32 * 1024 * 1024
+PART_BYTES = 64 * 1024 * 1024
 PART_SCHEMA = "part_no int, content binary, size_bytes bigint, sha256 string"
 
-_PARTS_PER_BATCH = 4096
-
-
-class _Run(NamedTuple):
-    """Neighbouring pieces of one file."""
-
-    key: dict
-    data: bytes
-    counts: np.ndarray
-
-
-def _runs(
-    batches: Iterator[pa.RecordBatch], keys: Sequence[str], counts: Sequence[str], run_bytes: int
-) -> Iterator[_Run]:
+_Batches = Iterator[pa.RecordBatch]
+
+
+def _joined(pieces: pa.RecordBatch, keys: Sequence[str], part_bytes: int) -> pa.RecordBatch:
+    """Join the neighbouring pieces of each part, summing all columns that are not keys."""
+    blobs = Blobs(pieces["content"])
+    opens_file = np.array(pieces["opens_file"])
+    for name in keys:
+        opens_file[1:] |= np.asarray(pc.not_equal(pieces[name][1:], pieces[name][:-1]))
+    offset_in_file = blobs.starts - np.maximum.accumulate(blobs.starts * opens_file)
+    # Cutting at half the limit leaves room for the piece that crosses the cut.
+    crosses_cut = np.diff(offset_in_file // (part_bytes // 2), prepend=-1) > 0
+    first = np.flatnonzero(opens_file | crosses_cut)
+    sizes = np.add.reduceat(blobs.ends - blobs.starts, first)
+    columns = {name: pieces[name].take(first) for name in keys}
+    columns |= {"opens_file": opens_file[first], "content": blobs.cut(blobs.starts[first], sizes)}
+    for name in set(pieces.schema.names) - set(columns):
+        columns[name] = np.add.reduceat(pieces[name].to_numpy(), first)
+    return pa.RecordBatch.from_pydict(columns, pieces.schema)
+
+
+def _parts(batches: _Batches, keys: Sequence[str], part_bytes: int) -> _Batches:
+    """A batch's last part may go on in the next batch, so it is held back and joined again."""
+    held = []
     for batch in batches:
-        blobs = Blobs(batch["content"])
-        begins = np.diff(blobs.starts // run_bytes, prepend=-1) > 0
-        for name in keys:
-            begins[1:] |= np.asarray(pc.not_equal(batch[name][1:], batch[name][:-1]))
-        first = np.flatnonzero(begins)
-        bounds = np.append(blobs.starts[first], blobs.ends[-1:])
-        sums = np.add.reduceat(np.column_stack([batch[name] for name in counts]), first)
-        for index, key in enumerate(batch.select(keys).take(first).to_pylist()):
-            yield _Run(key, blobs.data[bounds[index] : bounds[index + 1]], sums[index])
-
-
-def _filled(runs: Iterator[_Run], part_bytes: int) -> Iterator[list[_Run]]:
-    part, size = [], 0
-    for run in runs:
-        if size and size + len(run.data) > part_bytes:
-            yield part
-            part, size = [], 0
-        part.append(run)
-        size += len(run.data)
-    yield part
-
-
-def _parts(runs: Iterator[_Run], counts: Sequence[str], part_bytes: int) -> Iterator[dict]:
-    for key, of_file in groupby(runs, key=lambda run: run.key):
-        digest = hashlib.sha256()
-        for part_no, part in enumerate(_filled(of_file, part_bytes), start=1):
-            content = b"".join(run.data for run in part)
-            digest.update(content)
-            yield {
-                **key,
-                **dict(zip(counts, sum(run.counts for run in part).tolist())),
-                "part_no": part_no,
-                "content": content,
-                "size_bytes": len(content),
-                "sha256": digest.hexdigest(),
+        opens_file = (np.arange(len(batch)) == 0) & (not held)
+        pieces = pa.concat_batches([*held, batch.append_column("opens_file", pa.array(opens_file))])
+        joined = _joined(pieces, keys, part_bytes)
+        held = [joined.take([len(joined) - 1])]
+        yield joined[:-1]
+    yield from held
+
+
+def _with_digests(batches: _Batches, kept: Sequence[str]) -> _Batches:
+    for parts in batches:
+        numbers, digests = [], []
+        for opens_file, content in zip(parts["opens_file"].to_pylist(), parts["content"]):
+            if opens_file:
+                number, digest = 0, hashlib.sha256()
+            number += 1
+            digest.update(content.as_buffer())
+            numbers.append(number)
+            digests.append(digest.hexdigest())
+        yield pa.RecordBatch.from_pydict(
+            {
+                **{name: parts[name] for name in kept},
+                "part_no": pa.array(numbers, pa.int32()),
+                "content": parts["content"],
+                "size_bytes": pc.binary_length(parts["content"]).cast(pa.int64()),
+                "sha256": pa.array(digests, pa.string()),
             }
+        )
 
 
 def pack(
@@ -81,29 +79,25 @@ def pack(
 ) -> DataFrame:
     """Join the ``content`` of each key's pieces in order; null adds nothing.
 
-    A file comes out as one row, or as several numbered by ``part_no`` if it is larger than
-    about ``part_bytes``; pieces are never split. The ``counts`` columns are summed per part.
+    A file comes out as one row, or as several numbered by ``part_no`` if it is large. Pieces
+    are never split, and a part exceeds ``part_bytes`` only if a piece exceeds half of that.
+    The ``counts`` columns are summed per part.
+
     ``sha256`` covers the file up to the end of the part. That digest cannot be computed in
     parallel, so each file streams through one task, one part at a time. If the pieces are
     already partitioned by some of the keys, name those in ``partition_by`` to save a shuffle.
     """
-    added = StructType.fromDDL(", ".join([*(f"{name} bigint" for name in counts), PART_SCHEMA]))
-    schema = StructType([pieces.schema[name] for name in keys] + added.fields)
-    arrow_schema = to_arrow_schema(schema)
-
-    def pack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ready, size = [], 0
-        for part in _parts(_runs(batches, keys, counts, part_bytes // 8 + 1), counts, part_bytes):
-            ready.append(part)
-            size += len(part["content"])
-            if size >= part_bytes or len(ready) == _PARTS_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(ready, arrow_schema)
-                ready, size = [], 0
-        if ready:
-            yield pa.RecordBatch.from_pylist(ready, arrow_schema)
-
-    arranged = pieces.repartition(*(partition_by or keys)).sortWithinPartitions(*keys, *order)
-    return arranged.select(*keys, *counts, "content").mapInArrow(pack_batches, schema)
+    arranged = (
+        pieces.repartition(*(partition_by or keys))
+        .sortWithinPartitions(*keys, *order)
+        .selectExpr(*keys, *[f"CAST({name} AS bigint) AS {name}" for name in counts], "content")
+    )
+    schema = StructType(arranged.schema.fields[:-1] + StructType.fromDDL(PART_SCHEMA).fields)
+
+    def pack_batches(batches: _Batches) -> _Batches:
+        return _with_digests(_parts(batches, keys, part_bytes), [*keys, *counts])
+
+    return arranged.mapInArrow(pack_batches, schema)
 
 
 def describe(parts: DataFrame, keys: Sequence[str], counts: Sequence[str]) -> DataFrame:

@@ -28,6 +28,14 @@ class Blobs:
         self.starts, self.ends = bounds[:-1], bounds[1:]
         self.data = b"".join((data or b"", _PADDING))
 
+    def walk(self, stops_in: Callable[[bytes, int, int], Iterator[int]]) -> tuple[np.ndarray, ...]:
+        """The row and position of every stop that ``stops_in(data, start, end)`` finds."""
+        stops: list[int] = []
+        for start, end in zip(self.starts.tolist(), self.ends.tolist()):
+            stops.extend(stops_in(self.data, start, end))
+        positions = np.array(stops, np.int64)
+        return np.searchsorted(self.ends, positions, side="right"), positions
+
     def read(self, positions: np.ndarray, dtype: str) -> np.ndarray:
         """The number of a NumPy type at each position. Positions past the end read padding."""
         last = len(self.data) - np.dtype(dtype).itemsize
@@ -51,21 +59,21 @@ def places_in_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def expand(
-    rows: DataFrame, source: str, schema: str, decode: Callable[[Blobs], tuple[np.ndarray, Columns]]
+    rows: DataFrame, schema: str, decode: Callable[[Blobs], tuple[np.ndarray, Columns]]
 ) -> DataFrame:
-    """Replace the binary column ``source`` by the rows decoded from it.
+    """Replace the binary column ``content`` by the rows decoded from it.
 
     ``decode`` returns the input row of each output row, and at least the columns of
     ``schema``. The other input columns are repeated, so select only those that are needed.
     """
-    kept = [name for name in rows.columns if name != source]
+    kept = [name for name in rows.columns if name != "content"]
     added = StructType.fromDDL(schema)
     result = StructType([rows.schema[name] for name in kept] + added.fields)
     added_fields = list(to_arrow_schema(added))
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origin, columns = decode(Blobs(batch[source]))
+            origin, columns = decode(Blobs(batch["content"]))
             for start in range(0, len(origin), _ROWS_PER_BATCH):
                 piece = slice(start, start + _ROWS_PER_BATCH)
                 repeated = {name: batch[name].take(origin[piece]) for name in kept}

@@ -4,7 +4,7 @@ The walk starts at offset 0. A header with a known type and a length that fits t
 frame; anything else skips 12 bytes, so damage costs only the bytes around it. A frame is
 *whole* if its layout, with all counted records, fits its length.
 
-Every operator takes a DataFrame with a binary column and repeats the other columns.
+Every operator takes files with a binary ``content`` column and repeats their other columns.
 """
 
 import struct
@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.operators.wire import dis_layouts as layouts
+from sandtable.functions import dis_layouts as layouts
+from sandtable.functions.dis_layouts import BODIES, HEADER, HEADER_BYTES, Kind, Layout
 from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups
-from sandtable.operators.wire.dis_layouts import BODIES, HEADER, HEADER_BYTES, Kind, Layout
 
 # What the walk found at a stop. The first two are frames.
 VERDICTS = ("whole", "short_body", "unknown_type", "bad_length", "past_end", "tail")
@@ -113,16 +113,9 @@ def _fits(blobs: Blobs, pdu_type: int, at: np.ndarray, length: np.ndarray) -> np
     return fits
 
 
-def _scan(blobs: Blobs, checked: Sequence[int], first_only: bool = False) -> _Stops:
+def _scan(blobs: Blobs, checked: Sequence[int]) -> _Stops:
     """Walk every value. Only frames of the ``checked`` types are tested for being whole."""
-    if first_only:
-        at = blobs.starts[blobs.ends > blobs.starts]
-    else:
-        stops: list[int] = []
-        for start, end in zip(blobs.starts.tolist(), blobs.ends.tolist()):
-            stops.extend(_walk(blobs.data, start, end))
-        at = np.array(stops, np.int64)
-    row = np.searchsorted(blobs.ends, at, side="right")
+    row, at = blobs.walk(_walk)
     rest = blobs.ends[row] - at
     pdu_type = _read(blobs, at, HEADER["pdu_type"])
     length = _read(blobs, at, HEADER["frame_length"])
@@ -140,17 +133,17 @@ def _scan(blobs: Blobs, checked: Sequence[int], first_only: bool = False) -> _St
 
 
 def _expand_stops(
-    rows: DataFrame, source: str, schema: str, decode: Callable[[Blobs], tuple[_Stops, Columns]]
+    rows: DataFrame, schema: str, decode: Callable[[Blobs], tuple[_Stops, Columns]]
 ) -> DataFrame:
     def with_offsets(blobs: Blobs) -> tuple[np.ndarray, Columns]:
         stops, columns = decode(blobs)
         return stops.row, {"byte_offset": stops.at - blobs.starts[stops.row], **columns}
 
-    return expand(rows, source, f"byte_offset bigint, {schema}", with_offsets)
+    return expand(rows, f"byte_offset bigint, {schema}", with_offsets)
 
 
-def _whole(blobs: Blobs, types: Sequence[int], first_only: bool = False) -> _Stops:
-    stops = _scan(blobs, types, first_only)
+def _whole(blobs: Blobs, types: Sequence[int]) -> _Stops:
+    stops = _scan(blobs, types)
     return stops.pick((stops.verdict == WHOLE) & np.isin(stops.pdu_type, types))
 
 
@@ -175,24 +168,21 @@ def _field(blobs: Blobs, frames: _Stops, types: Sequence[int], name: str) -> pa.
     return values if present.all() else values.take(pa.array(np.cumsum(present) - 1, mask=~present))
 
 
-def headers(files: DataFrame, source: str = "content", first_only: bool = False) -> DataFrame:
-    """One row per frame, whole or not: its number in the file and its header fields.
-
-    With ``first_only``, only a frame at offset 0 counts, as for a message from the live feed.
-    """
+def headers(files: DataFrame) -> DataFrame:
+    """One row per frame, whole or not: its number in the file and its header fields."""
 
     def decode_headers(blobs: Blobs) -> tuple[_Stops, Columns]:
-        stops = _scan(blobs, list(BODIES), first_only)
+        stops = _scan(blobs, list(BODIES))
         frames = stops.pick(stops.verdict <= SHORT_BODY)
         _, place = places_in_groups(np.bincount(frames.row))
         extras = {"frame_no": place + 1, "is_whole": frames.verdict == WHOLE}
         return frames, {name: _read(blobs, frames.at, f) for name, f in HEADER.items()} | extras
 
     schema = f"frame_no bigint, {_ddl(HEADER)}, is_whole boolean"
-    return _expand_stops(files, source, schema, decode_headers)
+    return _expand_stops(files, schema, decode_headers)
 
 
-def frame_counts(files: DataFrame, source: str = "content") -> DataFrame:
+def frame_counts(files: DataFrame) -> DataFrame:
     """One row per file, with the number of its ``frames``, whole or not."""
 
     def count(blobs: Blobs) -> tuple[np.ndarray, Columns]:
@@ -200,10 +190,10 @@ def frame_counts(files: DataFrame, source: str = "content") -> DataFrame:
         frames = np.bincount(stops.row[stops.verdict == WHOLE], minlength=rows)
         return np.arange(rows), {"frames": frames}
 
-    return expand(files, source, "frames bigint", count)
+    return expand(files, "frames bigint", count)
 
 
-def type_counts(files: DataFrame, source: str = "content") -> DataFrame:
+def type_counts(files: DataFrame) -> DataFrame:
     """One row per file and PDU type: its ``frames``, whole or not, and their ``total_bytes``."""
 
     def count(blobs: Blobs) -> tuple[np.ndarray, Columns]:
@@ -216,10 +206,10 @@ def type_counts(files: DataFrame, source: str = "content") -> DataFrame:
             "total_bytes": np.bincount(group, frames.size),
         }
 
-    return expand(files, source, "pdu_type int, frames bigint, total_bytes bigint", count)
+    return expand(files, "pdu_type int, frames bigint, total_bytes bigint", count)
 
 
-def rejects(files: DataFrame, source: str = "content") -> DataFrame:
+def rejects(files: DataFrame) -> DataFrame:
     """One row per stretch of bytes that is no whole frame, with its size and reason."""
 
     def decode_rejects(blobs: Blobs) -> tuple[_Stops, Columns]:
@@ -227,10 +217,10 @@ def rejects(files: DataFrame, source: str = "content") -> DataFrame:
         bad = stops.pick(stops.verdict != WHOLE)
         return bad, {"byte_count": bad.size, "reason": pa.array(VERDICTS).take(bad.verdict)}
 
-    return _expand_stops(files, source, "byte_count int, reason string", decode_rejects)
+    return _expand_stops(files, "byte_count int, reason string", decode_rejects)
 
 
-def whole_frames(files: DataFrame, source: str = "content") -> DataFrame:
+def whole_frames(files: DataFrame) -> DataFrame:
     """One row per whole frame of any known type, with its bytes in ``frame``."""
 
     def cut_frames(blobs: Blobs) -> tuple[_Stops, Columns]:
@@ -238,16 +228,10 @@ def whole_frames(files: DataFrame, source: str = "content") -> DataFrame:
         frames = stops.pick(stops.verdict == WHOLE)
         return frames, {"frame": blobs.cut(frames.at, frames.size)}
 
-    return _expand_stops(files, source, "frame binary", cut_frames)
+    return _expand_stops(files, "frame binary", cut_frames)
 
 
-def decode(
-    files: DataFrame,
-    types: Sequence[int],
-    fields: Sequence[str],
-    source: str = "content",
-    first_only: bool = False,
-) -> DataFrame:
+def decode(files: DataFrame, types: Sequence[int], fields: Sequence[str]) -> DataFrame:
     """One row per whole frame of the given types, with only the named fields.
 
     Fields come from the header or from ``BODIES``. Ids and types stay packed in a bigint.
@@ -255,13 +239,13 @@ def decode(
     known = HEADER | {name: f for code in types for name, f in BODIES[code].layout.items()}
 
     def decode_fields(blobs: Blobs) -> tuple[_Stops, Columns]:
-        frames = _whole(blobs, types, first_only)
+        frames = _whole(blobs, types)
         return frames, {name: _field(blobs, frames, types, name) for name in fields}
 
-    return _expand_stops(files, source, _ddl({name: known[name] for name in fields}), decode_fields)
+    return _expand_stops(files, _ddl({name: known[name] for name in fields}), decode_fields)
 
 
-def signals(files: DataFrame, source: str = "content") -> DataFrame:
+def signals(files: DataFrame) -> DataFrame:
     """One row per whole signal frame, with its fields and its ``data`` bytes."""
     body = BODIES[layouts.SIGNAL]
     layout = {"pdu_timestamp": HEADER["pdu_timestamp"]} | body.layout
@@ -272,10 +256,10 @@ def signals(files: DataFrame, source: str = "content") -> DataFrame:
         data = blobs.cut(frames.at + body.size, fields["bit_length"] // 8)
         return frames, fields | {"data": data}
 
-    return _expand_stops(files, source, f"{_ddl(layout)}, data binary", decode_signals)
+    return _expand_stops(files, f"{_ddl(layout)}, data binary", decode_signals)
 
 
-def parameters(files: DataFrame, source: str = "content") -> DataFrame:
+def parameters(files: DataFrame) -> DataFrame:
     """One row per variable parameter record, with the first id of its frame as ``entity``."""
     types = layouts.WITH_PARAMETERS
     first_id = BODIES[layouts.ENTITY_STATE].layout["entity"]
@@ -294,7 +278,7 @@ def parameters(files: DataFrame, source: str = "content") -> DataFrame:
         }
 
     schema = f"parameter_no int, pdu_type int, entity bigint, {_ddl(layouts.PARAMETER)}"
-    return _expand_stops(files, source, schema, decode_parameters)
+    return _expand_stops(files, schema, decode_parameters)
 
 
 def _nested(blobs: Blobs, pdu_type: int, width: int) -> tuple[_Stops, np.ndarray]:
@@ -310,7 +294,7 @@ def _nested(blobs: Blobs, pdu_type: int, width: int) -> tuple[_Stops, np.ndarray
     return frames.pick(table[0]), table[1:]
 
 
-def datums(files: DataFrame, source: str = "content") -> DataFrame:
+def datums(files: DataFrame) -> DataFrame:
     """One row per datum of each whole set-data frame, or one numbered 0 if it has none.
 
     ``datum_word`` is the value of a fixed datum and the bit length of a variable one.
@@ -329,10 +313,10 @@ def datums(files: DataFrame, source: str = "content") -> DataFrame:
         }
 
     schema = f"datum_no int, {_ddl(layout | layouts.DATUM)}, is_variable boolean, data binary"
-    return _expand_stops(files, source, schema, decode_datums)
+    return _expand_stops(files, schema, decode_datums)
 
 
-def beams(files: DataFrame, source: str = "content") -> DataFrame:
+def beams(files: DataFrame) -> DataFrame:
     """One row per beam of each whole emission frame, with its system and its ``targets``.
 
     A system without beams, or a frame without systems, gives one row numbered 0.
@@ -358,7 +342,7 @@ def beams(files: DataFrame, source: str = "content") -> DataFrame:
 
     records = _ddl(layout | layouts.SYSTEM | layouts.BEAM)
     schema = f"system_no int, beam_no int, {records}, targets array<bigint>"
-    return _expand_stops(files, source, schema, decode_beams)
+    return _expand_stops(files, schema, decode_beams)
 
 
 def encode(pdu_type: int, length: int, values: Mapping[str, Column]) -> Column:

@@ -145,4 +145,4 @@ def with_page_text(files: DataFrame, pages: int, extractor: PageExtractor) -> Da
             "failure": pa.array([failure for _, failure in results], pa.string()),
         }
 
-    return expand(files, "content", "page_text string, failure string", read_all)
+    return expand(files, "page_text string, failure string", read_all)

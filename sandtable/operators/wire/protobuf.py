@@ -162,13 +162,10 @@ def _walk(data: bytes, at: int, end: int) -> Iterator[int]:
 def _scan(blobs: Blobs, first_only: bool = False) -> _Frames:
     """Follow the length prefixes, without looking at the bodies."""
     if first_only:
-        at = blobs.starts[blobs.ends > blobs.starts]
+        row = np.flatnonzero(blobs.ends > blobs.starts)
+        at = blobs.starts[row]
     else:
-        stops: list[int] = []
-        for start, end in zip(blobs.starts.tolist(), blobs.ends.tolist()):
-            stops.extend(_walk(blobs.data, start, end))
-        at = np.array(stops, np.int64)
-    row = np.searchsorted(blobs.ends, at, side="right")
+        row, at = blobs.walk(_walk)
     start, length = at + PREFIX_BYTES, blobs.read(at, ">u4")
     rest = blobs.ends[row] - start
     status = np.select(
@@ -211,7 +208,7 @@ def _read_bodies(blobs: Blobs, found: _Frames) -> tuple[np.ndarray, _Messages, C
     return np.where(invalid, INVALID_BODY, found.status), content, fields
 
 
-def frame_counts(files: DataFrame, source: str = "content") -> DataFrame:
+def frame_counts(files: DataFrame) -> DataFrame:
     """One row per file, with the number of its ``frames``, valid or not."""
 
     def count(blobs: Blobs) -> tuple[np.ndarray, Columns]:
@@ -219,10 +216,10 @@ def frame_counts(files: DataFrame, source: str = "content") -> DataFrame:
         framed = np.bincount(found.row[found.status == OK], minlength=rows)
         return np.arange(rows), {"frames": framed}
 
-    return expand(files, source, "frames bigint", count)
+    return expand(files, "frames bigint", count)
 
 
-def frames(files: DataFrame, source: str = "content") -> DataFrame:
+def frames(files: DataFrame) -> DataFrame:
     """One row per frame, and one for the place where reading had to stop, with its status.
 
     ``content_field`` is the lowest field number in a valid body's content: the message's kind.
@@ -243,12 +240,10 @@ def frames(files: DataFrame, source: str = "content") -> DataFrame:
     schema = (
         "byte_offset bigint, frame_no bigint, status string, body_length bigint, content_field int"
     )
-    return expand(files, source, schema, describe)
+    return expand(files, schema, describe)
 
 
-def decode(
-    files: DataFrame, fields: Sequence[str], source: str = "content", first_only: bool = False
-) -> DataFrame:
+def decode(files: DataFrame, fields: Sequence[str], first_only: bool = False) -> DataFrame:
     """One row per frame with a valid body, with the named columns of ``FIELDS``.
 
     With ``first_only``, only a frame at offset 0 counts, as for a message from the live feed.
@@ -262,7 +257,7 @@ def decode(
         return found.row[valid], {"byte_offset": found.offset[valid], **columns}
 
     schema = ", ".join(["byte_offset bigint", *(f"{name} {FIELDS[name]}" for name in fields)])
-    return expand(files, source, schema, decode_fields)
+    return expand(files, schema, decode_fields)
 
 
 def _joined(*parts: pa.Array | pa.Scalar) -> pa.Array:

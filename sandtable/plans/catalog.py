@@ -43,7 +43,7 @@ def list_exercises(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def ready_exercises(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exercises that wait for processing, and the one that would be picked next."""
     space = Workspace(spark, data_dir, out_dir)
-    return manifest.ready_entries(space.entries(), space.exercises())
+    return manifest.ready_entries(space.entries(), space.exercises(metadata.LISTS))
 
 
 def simulation_dataset_kinds(
@@ -51,7 +51,7 @@ def simulation_dataset_kinds(
 ) -> DataFrame:
     """Whether each linked simulation would load as DIS, as protobuf or not at all."""
     space = Workspace(spark, data_dir, out_dir)
-    return ingest.simulation_kinds(space.exercises(), space.listing())
+    return ingest.simulation_kinds(space.exercises(["simulations"]), space.listing())
 
 
 def audit_catalog_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def update_exercises(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Apply the update requests as field-by-field patches, and show every exercise afterwards."""
     space = Workspace(spark, data_dir, out_dir)
     files = space.metadata_files()
-    exercises = metadata.readable(files)
+    exercises = materialize(metadata.readable(files))
     forms = validated(space.pending_requests(UPDATE))
     patched = edits.patch(exercises, accepted(forms, UPDATE))
     space.save(files=metadata.put(files, patched), handled=admitted(forms, exercises))
@@ -95,7 +95,7 @@ def upload_documents(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """List uploaded documents in their exercises' metadata, and show all document lists."""
     space = Workspace(spark, data_dir, out_dir)
     files = space.metadata_files()
-    exercises = metadata.readable(files)
+    exercises = materialize(metadata.readable(files))
     forms = validated(space.pending_requests(UPLOAD))
     uploads = accepted(forms, UPLOAD)
     space.save(
@@ -109,7 +109,7 @@ def link_simulations(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Move staged recordings into exercises, giving a reason for every path that cannot move."""
     space = Workspace(spark, data_dir, out_dir)
     files, listing = space.metadata_files(), space.listing()
-    exercises = metadata.readable(files)
+    exercises = materialize(metadata.readable(files))
     checked = admitted(validated(space.pending_requests(LINK)), exercises)
     paths = materialize(links.resolve(checked, exercises, listing))
     moved = links.moves(paths)
@@ -170,7 +170,7 @@ def mark_exercises_processed(
 ) -> DataFrame:
     """Move all ready exercises to the processed list, and show both lists as written."""
     space = Workspace(spark, data_dir, out_dir)
-    complete = manifest.with_content(space.exercises())
-    space.save(entries=manifest.mark_processed(space.entries(), complete, processed_at))
+    ready = manifest.ready(space.entries(), space.exercises(metadata.LISTS)).drop(*metadata.LISTS)
+    space.save(entries=manifest.mark_processed(space.entries(), materialize(ready), processed_at))
     listed = manifest.with_positions(manifest.in_lists(space.entries(), CREATED, PROCESSED))
     return listed.selectExpr("list_name", "list_position", "entry_id AS exercise_id", "entry_data.*")

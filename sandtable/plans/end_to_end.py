@@ -1,18 +1,17 @@
 """The whole flow in one run, from the live feed to the exercise tables."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.functions.times import floor_time
 from sandtable.operators import ingest, recordings
-from sandtable.operators.catalog import folders, manifest, replay
+from sandtable.operators.catalog import folders, metadata, replay
 from sandtable.operators.collectors import segments, sessions
-from sandtable.operators.collectors.sessions import SESSION
 from sandtable.sources import loader
 from sandtable.sources.inputs import stream_table
+from sandtable.sources.scratch import materialize
 from sandtable.sources.workspace import Workspace
 from sandtable.streaming import recorder
 from sandtable.streaming.runner import await_all
@@ -33,45 +32,34 @@ def recording_to_tables(
     folder, so that everything recorded can be queried; without ``adopt`` it waits in staging.
     Returns one row per session folder in the lake: where it ended up, whether it came from
     the live feed, and how many rows it gave.
+
+    A stopped run is finished by running it again with the same ``out_dir``. Once the segments
+    are staged no more feed is read, because late events would change files already loaded.
     """
     space = Workspace(spark, data_dir, out_dir, namespace)
-    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space.store))
-    recorded = _stage(space)
+    is_staged = space.store.has(HANDED_OVER)
+    if not is_staged:
+        await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space.store))
+    staged = recorder.result(space.store)
+    recorded, listing = segments.as_objects(recorder.segment_parts(space.store), staged)
+    if not is_staged:
+        space.save(
+            entries=sessions.announce(space.entries(), staged),
+            listing=folders.put(space.listing(), materialize(listing)),
+            **{HANDED_OVER: staged},
+        )
 
     checked, catalog = replay.replay(space.pending_requests(), space.catalog())
     space.save(*catalog, handled=checked)
     if adopt:
-        live_folders = recorder.result(space.store).select(keys.segment("staging_path", 1))
-        space.save(*replay.adopt(live_folders, space.catalog()))
+        space.save(*replay.adopt(staged.select(keys.segment("staging_path", 1)), space.catalog()))
 
-    plan = ingest.plan_load(space.exercises(), space.listing())
+    plan = ingest.plan_load(space.exercises(metadata.LISTS), space.listing())
     objects = space.input("lake_objects").unionByName(recorded)
     loader.load(space.warehouse, plan, objects, datetime.now(timezone.utc))
     return _trace(space)
 
 
-def _stage(space: Workspace) -> DataFrame:
-    """List the sessions recorded since the last run in staging; return all recorded objects."""
-    staged = recorder.result(space.store)
-    objects, listing = segments.as_objects(recorder.segment_parts(space.store), staged)
-    earlier = space.store.read(HANDED_OVER, "collector_id bigint, session_start timestamp")
-    new = staged.join(earlier, SESSION, "left_anti")
-    entries = space.entries()
-    announced = manifest.append(
-        entries,
-        sessions.staging_entries(new),
-        manifest.STAGING,
-        floor_time("session_start", timedelta(minutes=1)),
-        ["session_start", "collector_id"],
-    )
-    space.save(
-        entries=entries.unionByName(announced),
-        listing=folders.put(space.listing(), listing.join(earlier, SESSION, "left_anti").drop(*SESSION)),
-        **{HANDED_OVER: new.select(*SESSION)},
-    )
-    return objects
-
-
 def _trace(space: Workspace) -> DataFrame:
     folder = keys.parent("object_key")
     is_live = F.col("source_key").startswith(f"{segments.SOURCE_AREA}/")

@@ -72,14 +72,12 @@ def process_ready_exercises(
     workspace = Workspace(spark, data_dir, out_dir, namespace)
     processed_at = processed_at or datetime.now(timezone.utc)
     entries = workspace.entries()
-    ready = materialize(
-        manifest.ready(entries, workspace.exercises()).select("exercise_id", *metadata.LISTS)
-    )
+    ready = materialize(manifest.ready(entries, workspace.exercises(metadata.LISTS)))
     plan = ingest.plan_load(ready, workspace.listing())
     loader.load(workspace.warehouse, plan, workspace.input("lake_objects"), processed_at)
 
     loaded = F.col("dis_rows") + F.col("protobuf_rows") > 0
-    ids = ready.select("exercise_id")
+    ids = ready.select("exercise_id", "entry_no", "entry_data")
     counts = loader.with_row_counts(workspace.warehouse, ids, "exercise_id", F.col("exercise_id"))
     report = materialize(counts.withColumn("outcome", F.when(loaded, "processed").otherwise("failed")))
     done = report.where(F.col("outcome") == "processed")
@@ -133,7 +131,8 @@ def process_exercise(
         objects = read_bronze_paths(spark, data_dir, [path for path in paths if path])
         listing = recordings.listing(objects)
     warehouse = workspace.warehouse
-    loader.load(warehouse, ingest.plan_load(metadata.readable(file), listing), objects, processed_at)
+    exercise = metadata.readable(file, metadata.LISTS)
+    loader.load(warehouse, ingest.plan_load(exercise, listing), objects, processed_at)
 
     def count_rows(name: str) -> int:
         return warehouse.read(name).where(F.col("exercise_id") == exercise_id).count()
@@ -141,7 +140,9 @@ def process_exercise(
     rows = concurrently(spark, {name: partial(count_rows, name) for name in TABLE_SCHEMAS})
     succeeded = rows[DIS_MESSAGES] + rows[PROTOBUF_MESSAGES] > 0
     if succeeded:
-        workspace.save(entries=manifest.mark_processed(workspace.entries(), file, processed_at))
+        entries = workspace.entries()
+        done = manifest.ready(entries.where(F.col("entry_id") == exercise_id), exercise)
+        workspace.save(entries=manifest.mark_processed(entries, materialize(done), processed_at))
     status = "success" if succeeded else "failed"
     report = [(name, exercise_id, warehouse.exists(name), rows[name], status) for name in rows]
     return small_table(spark, report, _TABLE_REPORT_SCHEMA)
@@ -161,7 +162,7 @@ def _ingest(workspace: Workspace, tables: Sequence[str]) -> None:
     planner = ingest.plan_load
     if len(tables) == 1:
         planner = ingest.plan_documents if tables[0] == DOCUMENTS else ingest.plan_recordings
-    plan = planner(workspace.exercises(), workspace.listing())
+    plan = planner(workspace.exercises(metadata.LISTS), workspace.listing())
     now = datetime.now(timezone.utc)
     loader.load(workspace.warehouse, plan, workspace.input("lake_objects"), now, tables)
 

@@ -7,8 +7,9 @@ as on the wire.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandtable.functions import dis_layouts
 from sandtable.operators import dis_messages, recordings
-from sandtable.operators.wire import dis_layouts, protobuf
+from sandtable.operators.wire import protobuf
 from sandtable.sources.inputs import read_objects
 from sandtable.sources.store import Store
 

@@ -1,6 +1,6 @@
 """A job's view of the catalog: the input tables, until it has written its own."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,9 +60,9 @@ class Workspace:
         """Every exercise's metadata file."""
         return self.store.read(METADATA) if self.store.has(METADATA) else self.optional_input(METADATA)
 
-    def exercises(self) -> DataFrame:
-        """The exercises with readable metadata."""
-        return metadata.readable(self.metadata_files())
+    def exercises(self, only: Collection[str] = metadata.COLUMNS) -> DataFrame:
+        """The exercises with readable metadata, with all or ``only`` some of its members."""
+        return metadata.readable(self.metadata_files(), only)
 
     def entries(self) -> DataFrame:
         """The entries of all manifest lists."""

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sandtable.functions import keys
+from sandtable.functions.dis_layouts import ENTITY_STATE
 from sandtable.functions.dis_text import id_text, type_text
 from sandtable.operators import recordings
 from sandtable.operators.wire import dis, protobuf
-from sandtable.operators.wire.dis_layouts import ENTITY_STATE
 from sandtable.sources.store import Store
 from sandtable.streaming import runner
 

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sandtable.operators.collectors import feed
 from sandtable.operators.collectors.feed import CLIENT, EVENT_ORDER
+from sandtable.operators.hints import lookup
 from sandtable.sources.store import PRECISE_CSV, Store, Version
 from sandtable.streaming import journal, runner
 
@@ -39,7 +40,7 @@ def _measure(version: Version, batch: DataFrame) -> None:
     history = version.read(JOURNAL, _JOURNAL_SCHEMA)
     arrived = journal.record_new(version, JOURNAL, batch)
     earliest = arrived.groupBy(*CLIENT).agg(F.min("received_at").alias("earliest"))
-    history = history.join(earliest, CLIENT)
+    history = lookup(history, earliest, CLIENT)
     overtaken = history.where("received_at >= earliest").drop("earliest")
     last_before = (
         history.where("received_at < earliest")

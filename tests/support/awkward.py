@@ -236,7 +236,14 @@ def _csv_logs() -> list[dict]:
 
 
 def _access_log() -> list[dict]:
+    usual = (
+        '{"timestamp":"2026-03-08T05:00:00+00:00","remote_addr":"","method":"GET","uri":"%s",'
+        '"status":%s,"response_time":0.50,"upstream_response_time":"-","upstream_addr":"-",'
+        '"bytes_sent":0,"service":"wiki"}'
+    )
     lines = [
+        *(usual % (uri, 200) for uri in ["/é😀:,", r"/\"quoted\"", r"/\x22", "/\t", '/"']),
+        *(usual % ("/", status) for status in ["000", "2e2", 10**12]),
         '{"status":200,"response_time":1,"timestamp":"2026-03-08T02:30:00-03:30","service":null}',
         '\t{"status":399.0,"response_time":60,"bytes_sent":"5","timestamp":"soon"}\r',
         '{"status":"200","response_time":"0.5","extra":{"status":204}}',

@@ -3,12 +3,14 @@
 import json
 import math
 import random
+import struct
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sandtable.functions import geodesy, keys, strict_json, times
+from sandtable.functions import dis_frame, geodesy, keys, strict_json, times
+from sandtable.functions.dis_layouts import F32, F64
 from sandtable.functions.geodesy import Axes, Geodetic
 from sandtable.functions.vectors import Vector
 from sandtable.operators.monitoring.metric_rows import reading_value
@@ -114,4 +116,15 @@ def test_poses_survive_a_round_trip(spark):
     )
     angles = geodesy.turn_angles(Axes(*map(Axes.named("local_").to_inner, Axes.named("body_"))))
     back = np.array(tuples(poses.select(*Geodetic._fields, *angles.alias("yaw", "pitch", "roll"))))
-    assert (np.abs(back - bodies).max(axis=0) < [1e-13, 1e-13, 1e-7, 1e-9, 1e-9, 1e-9]).all()
+    errors = np.abs(back - bodies)
+    assert (errors.max(axis=0) < [1e-12, 1e-13, 1e-7, 1e-9, 1e-9, 1e-9]).all()
+    assert errors[np.abs(bodies[:, 2]) < 150_000, 0].max() < 2e-14
+
+
+def test_floats_are_read_from_a_frame_bit_for_bit(spark):
+    special = [0.0, -0.0, 5e-324, 1e-40, -1.5, math.inf, -math.inf, math.nan, 3.4e38]
+    frames = [struct.pack(">df", value, value) for value in special]
+    frames += [random.Random(seed).randbytes(12) for seed in range(2000)]
+    fields = F.array(dis_frame.read("value", (0, F64)), dis_frame.read("value", (8, F32)))
+    read = evaluate(spark, frames, lambda _: fields, "binary")
+    assert repr(read) == repr([list(struct.unpack(">df", frame)) for frame in frames])

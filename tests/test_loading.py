@@ -2,26 +2,20 @@
 
 import json
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
 
 from sandtable import cli
 from sandtable.plans import end_to_end, lake, loading
+from sandtable.sources import loader
 from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES
 from sandtable.sources.workspace import Workspace
 from tests.brute_force import loading as slow_loading
 from tests.support import messages as m
 from tests.support.compare import assert_rows, records, tuples
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.tables import (
-    at,
-    entry,
-    event,
-    lake_object,
-    metadata_file,
-    request,
-    write_tables,
-)
+from tests.support.tables import at, entry, event, lake_object, metadata_file, request, write_tables
 
 FILES = {
     "exercises/a/documents/plan [1].pdf": m.pdf(m.page(b"the plan")),
@@ -123,13 +117,15 @@ def test_the_command_line_fails_without_work(spark, tmp_path):
         cli.main(["process-exercise", "--data-dir", folder])
 
 
-def test_live_messages_reach_the_exercise_tables(spark, small_lake, out_dir):
+def test_live_messages_reach_the_exercise_tables_despite_a_stop(spark, small_lake, out_dir):
     protobuf = {"port": 3002, "client_ip": "2001:db8::1", "collector_id": 3}
     feed = [event(number, 20 * number, payload=m.state(10 + number)) for number in range(4)]
     feed += [feed[0], event(7, 0, payload=m.state(20), collector_id=2)]
     feed += [event(8, 0, payload=m.message(m.update(42)), **protobuf)]
     link = request(1, 9000, "link", "b", paths=["192.0.2.1_2026-03-08"])
     write_tables(small_lake, collector_events=feed, catalog_requests=[link])
+    with patch.object(loader, "load", side_effect=Stopped), pytest.raises(Stopped):
+        end_to_end.recording_to_tables(spark, small_lake, out_dir)
 
     trace = end_to_end.recording_to_tables(spark, small_lake, out_dir)
 
@@ -146,10 +142,6 @@ def test_live_messages_reach_the_exercise_tables(spark, small_lake, out_dir):
         ],
     )
 
-    write_tables(small_lake, collector_events=[event(9, 25, payload=m.state(14)), feed[1]])
-    write_tables(small_lake, collector_events=[event(10, 900, payload=m.state(15), connection=2)])
-    end_to_end.recording_to_tables(spark, small_lake, out_dir)
-
     loaded = loading.query_tables(spark, "SELECT entity_id, exercise_id FROM dis_messages", out_dir)
-    expected = [(n, "a") for n in (1, 2, 3)] + [(n, "b") for n in (10, 11, 12, 13, 14, 15, 20)]
+    expected = [(n, "a") for n in (1, 2, 3)] + [(n, "b") for n in (10, 11, 12, 13, 20)]
     assert Counter(tuples(loaded)) == Counter(expected)

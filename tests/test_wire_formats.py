@@ -1,7 +1,6 @@
 """Known messages, round trips and limits of the binary formats."""
 
 import hashlib
-import struct
 
 import pytest
 from pyspark.sql import functions as F
