@@ -1,5 +1,9 @@
 """Small helpers that the other expression modules share."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,16 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds."""
+    return reduce(operator.or_, conditions, F.lit(False))
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions, F.lit(True))
+
+
 def or_else(value: ColumnOrName, default: object) -> Column:
     """The value, or a literal default where it is null."""
     return F.coalesce(value, F.lit(default))

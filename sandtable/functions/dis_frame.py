@@ -21,7 +21,8 @@ def _integer(data: str, field: tuple[int, Kind]) -> str:
 
 def _float(bits: str, exponent_bits: int, fraction_bits: int) -> str:
     top, hidden = (1 << exponent_bits) - 1, 1 << fraction_bits
-    exponent, fraction = f"(shiftright({bits}, {fraction_bits}) & {top})", f"({bits} & {hidden - 1})"
+    exponent = f"(shiftright({bits}, {fraction_bits}) & {top})"
+    fraction = f"({bits} & {hidden - 1})"
     shift = top // 2 + fraction_bits
     return f"""
         if(shiftright({bits}, {exponent_bits + fraction_bits}) = 0, 1D, -1D) * CASE {exponent}

@@ -97,15 +97,17 @@ def to_ecef(position: Geodetic) -> Vector:
 
 
 def to_geodetic(location: Vector) -> Geodetic:
-    """The geodetic position of an earth-centred location; the centre has no latitude.
+    """The geodetic position of an earth-centred location that is not near the centre.
 
-    This is Bowring's formula of 1985. It needs no iteration: the latitude is good to about 1e-14
-    radians within 150 km of the surface, and to 1e-12 within 1000 km.
+    This is one step of Bowring's formula (1976), from a start that is exact on the surface.
+    The latitude is good to 1e-14 radians within 150 km of it, and to 1e-12 within 1000 km.
     """
     x, y, z = location
     from_axis = F.sqrt(x * x + y * y)
-    lift = F.try_divide(F.lit(SECOND_ECCENTRICITY_SQUARED * SEMI_MINOR), location.length())
-    reduced = F.atan2(SEMI_MINOR * z * (1 + lift), SEMI_MAJOR * from_axis)
+    in_radii = F.sqrt((from_axis / SEMI_MAJOR) ** 2 + (z / SEMI_MINOR) ** 2)
+    reduced = F.atan2(
+        SEMI_MINOR * z * in_radii, SEMI_MAJOR * from_axis * (in_radii - ECCENTRICITY_SQUARED)
+    )
     latitude = F.atan2(
         z + SECOND_ECCENTRICITY_SQUARED * SEMI_MINOR * F.sin(reduced) ** 3,
         from_axis - ECCENTRICITY_SQUARED * SEMI_MAJOR * F.cos(reduced) ** 3,

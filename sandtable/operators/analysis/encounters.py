@@ -83,7 +83,9 @@ def _cells(max_distance_m: float, max_gap_ms: int) -> tuple[dict[str, Column], d
     grid["clock"] = (reach_ms, HOUR_MS / slots)
     home, visited = {}, {}
     for name, (reach, size) in grid.items():
-        lowest, own, highest = (F.floor((F.col(name) + shift) / size) for shift in (-reach, 0, reach))
+        lowest, own, highest = (
+            F.floor((F.col(name) + shift) / size) for shift in (-reach, 0, reach)
+        )
         home[f"cell_{name}"], visited[f"cell_{name}"] = own, F.sequence(lowest, highest)
     home["cell_clock"] %= slots
     around_the_hour = F.transform(visited["cell_clock"], lambda slot: F.pmod(slot, F.lit(slots)))

@@ -84,7 +84,11 @@ def scoreboard(objects: DataFrame) -> DataFrame:
         facts.where(F.isnotnull("shot"))
         .select("session_folder", "shot.*", "hit")
         .groupBy("exercise_id", "session_folder", *_PARTIES)
-        .agg(F.count("*").alias("n"), F.sum("quantity").alias("fired"), F.count_if("hit").alias("hit"))
+        .agg(
+            F.count("*").alias("n"),
+            F.sum("quantity").alias("fired"),
+            F.count_if("hit").alias("hit"),
+        )
     )
     for role in ("firing", "target"):
         forces = facts.where(F.isnotnull("entity")).selectExpr(

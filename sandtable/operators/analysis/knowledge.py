@@ -10,7 +10,9 @@ from sandtable.operators.wire import protobuf
 
 def picture(objects: DataFrame) -> DataFrame:
     """Each knowledge group's last word on each unit. A partial update erases nothing."""
-    updated, destroyed = ["knowledge_id", "knowledge_group_id"], ["destroyed_id", "destroyed_group_id"]
+    updated, destroyed = ["knowledge_id", "knowledge_group_id"], [
+        "destroyed_id", "destroyed_group_id"
+    ]
     place = ["latitude", "longitude", "height"]
     frames = protobuf.decode(
         recordings.files(objects, "PROTO", "session_folder", "file_order"),
@@ -20,10 +22,11 @@ def picture(objects: DataFrame) -> DataFrame:
     subjects = F.stack(F.lit(2), F.lit(True), *updated, F.lit(False), *destroyed)
     news = frames.select("*", subjects.alias("is_update", "unit", "group")).dropna(subset="unit")
     is_update, order = F.col("is_update"), recordings.recording_order()
+    is_located = is_update & F.col("has_position")
     known = news.groupBy("unit", "group", "session_folder").agg(
         F.count_if(is_update).alias("updates"),
         F.max(F.when(is_update, F.struct(order.alias("at"), "pertinence"))).alias("latest"),
-        last_present(F.when(is_update & F.col("has_position"), F.struct(*place)), order).alias("place"),
+        last_present(F.when(is_located, F.struct(*place)), order).alias("place"),
         F.max(F.when(~is_update, order)).alias("destroyed_at"),
     )
     return known.where("updates > 0").select(

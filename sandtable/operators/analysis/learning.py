@@ -5,7 +5,10 @@ order first. The same recordings then give the same model however they are laid
 """
 
 import math
+from collections.abc import Sequence
+from itertools import combinations
 
+import numpy as np
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -28,8 +31,9 @@ LAND, AIR = 1, 2
 _SEED = 7
 _ROWS_PER_PARTITION = 500_000
 _CELL_SIZES_M = (1000.0, 1.0, 0.001)
-_CELLS_PER_AREA = 8
-_SETTLED_M = 1.0
+_CLUSTERS_PER_AREA = 4
+_COARSE_PASSES = 3
+_SETTLED_M = 100.0
 _MAX_REFINEMENTS = 100
 _MAX_SPEED = 10_000.0
 _TEST_DIGITS = ("0", "1", "2", "3")
@@ -44,21 +48,47 @@ def _stable_mean(value: ColumnOrName) -> Column:
     return F.round(F.avg(value), 3)
 
 
-def _first_centres(locations: DataFrame, areas: int) -> list[tuple[float, ...]]:
-    """Cluster grid cells weighted by their states, on the coarsest grid with enough cells."""
+def _grid_summary(locations: DataFrame, enough: int) -> tuple[DataFrame, int]:
+    """The mean and ``count`` of the states in each cell of the coarsest grid with enough cells."""
     for size in _CELL_SIZES_M:
-        middles = [((F.floor(F.col(axis) / size) + 0.5) * size).alias(axis) for axis in "xyz"]
-        cells = materialize(locations.groupBy(*middles).count())
+        cell = F.array(*[F.floor(F.col(axis) / size) for axis in "xyz"]).alias("cell")
+        mean = F.array(*[_stable_mean(axis) for axis in "xyz"]).alias("mean")
+        cells = materialize(locations.groupBy(cell).agg(mean, F.count("*").alias("count")))
         count = cells.count()
-        if count == 0 or count >= areas * _CELLS_PER_AREA:
+        if count == 0 or count >= enough:
             break
-    if count <= areas or areas == 1:
-        return [tuple(cell) for cell in cells.select(*"xyz").orderBy(*"xyz").take(areas)]
-    points = _in_fixed_order(cells, count, [*"xyz"]).select(
-        array_to_vector(F.array(*"xyz")).alias("features"), "count"
-    )
-    model = KMeans(k=areas, seed=_SEED, weightCol="count", tol=size / 10).fit(points)
-    return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    return cells, count
+
+
+def _first_centres(locations: DataFrame, areas: int) -> list[tuple[float, ...]]:
+    """Find several times too many clusters on a grid summary, and merge them.
+
+    Asked for the final number at once, k-means can spend two centres on one large area and
+    none on a small, distant one.
+    """
+    surplus = areas * _CLUSTERS_PER_AREA
+    cells, count = _grid_summary(locations, areas)
+    if count <= surplus:
+        return _merged([(cell.mean, cell["count"]) for cell in sorted(cells.collect())], areas)
+    points = _in_fixed_order(cells, count, ["cell"]).withColumn("features", array_to_vector("mean"))
+    model = KMeans(k=surplus, seed=_SEED, weightCol="count", maxIter=_COARSE_PASSES).fit(points)
+    weights = model.transform(points).groupBy("prediction").sum("count").collect()
+    centres = model.clusterCenters()
+    return _merged([(centres[index], weight) for index, weight in sorted(weights)], areas)
+
+
+def _merged(clusters: list[tuple[Sequence[float], int]], areas: int) -> list[tuple[float, ...]]:
+    """Ward's method: keep merging the two clusters whose union adds the least squared error."""
+
+    def added_error(pair: tuple[int, int]) -> float:
+        (centre, weight), (other, other_weight) = (clusters[index] for index in pair)
+        return math.dist(centre, other) ** 2 / (1 / weight + 1 / other_weight)
+
+    while len(clusters) > areas:
+        first, second = min(combinations(range(len(clusters)), 2), key=added_error)
+        centres, weights = zip(clusters[first], clusters.pop(second))
+        clusters[first] = np.average(centres, axis=0, weights=weights), sum(weights)
+    return [tuple(np.round(centre, 3).tolist()) for centre, _ in clusters]
 
 
 def _assign(locations: DataFrame, centres: list[tuple[float, ...]]) -> list[Row]:
@@ -68,7 +98,9 @@ def _assign(locations: DataFrame, centres: list[tuple[float, ...]]) -> list[Row]
         F.struct(location.distance(Vector(*centre)).alias("d"), F.lit(index).alias("i"))
         for index, centre in enumerate(centres)
     ]
-    assigned = locations.withColumn("nearest", F.least(*distances) if distances[1:] else distances[0])
+    assigned = locations.withColumn(
+        "nearest", F.least(*distances) if distances[1:] else distances[0]
+    )
     areas = assigned.groupBy(F.col("nearest.i").alias("centre")).agg(
         F.count("*").alias("states"),
         F.array(*[_stable_mean(axis) for axis in "xyz"]).alias("mean"),
@@ -81,13 +113,13 @@ def activity_areas(objects: DataFrame, areas: int = AREAS) -> DataFrame:
     """The centres of activity among all placed states, found by k-means.
 
     Centres are found on a grid summary and then refined on every state until they settle,
-    which usually takes two scans. Only one row per centre is ever collected.
+    which takes one scan if the areas lie apart. Only one row per centre is ever collected.
     """
     locations = materialize(placed_states(recordings.files(objects, "DIS")).select(*"xyz"))
     centres = _first_centres(locations, areas)
     found = _assign(locations, centres) if centres else []
     for _ in range(_MAX_REFINEMENTS):
-        if all(math.dist(area.mean, centre) <= _SETTLED_M for area, centre in zip(found, centres)):
+        if all(math.dist(area.mean, centres[area.centre]) <= _SETTLED_M for area in found):
             break
         centres = [tuple(area.mean) for area in found]
         found = _assign(locations, centres)
@@ -131,7 +163,9 @@ def entity_domains(objects: DataFrame) -> DataFrame:
     A quarter of the sessions is held out whole, so the test tracks measure real accuracy.
     Both domains weigh the same in training, however rare aircraft are.
     """
-    tracks = materialize(_track_features(objects)).withColumn("features", array_to_vector("movement"))
+    tracks = materialize(_track_features(objects)).withColumn(
+        "features", array_to_vector("movement")
+    )
     training = tracks.where(F.col("split") == "train")
     sizes = dict(training.groupBy("declared_domain").count().collect())
     if len(sizes) < 2:

@@ -1,6 +1,6 @@
 """Recorded positions and attitudes in other coordinate systems."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from sandtable.operators.wire import dis, protobuf
 POLE_LONGITUDE = 69.0
 CELLS_PER_DEGREE = 100
 
+ORIENTATION = ("psi", "theta", "phi")
+ATTITUDE = ("yaw", "pitch", "roll")
+
 
 def placed_states(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """The entity states with a plausible location: ``x``, ``y``, ``z`` and the named fields."""
@@ -27,7 +30,7 @@ def placed_states(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
 
 
 def with_geodetic(rows: DataFrame, prefix: str = "") -> DataFrame:
-    """Add ``latitude`` and ``longitude`` in radians and ``altitude`` for an earth-centred vector."""
+    """Add ``latitude``, ``longitude`` (radians) and ``altitude`` of an earth-centred vector."""
     return rows.withColumns(geodesy.to_geodetic(Vector.named(prefix))._asdict())
 
 
@@ -37,6 +40,27 @@ def with_local_axes(rows: DataFrame) -> tuple[DataFrame, Axes]:
     return rows.withColumns(axes.columns("local_")), Axes.named("local_")
 
 
+def _turned(
+    rows: DataFrame, angles: Vector, convert: Callable[[Axes, Vector], Vector], names: Sequence[str]
+) -> DataFrame:
+    staged, local = with_local_axes(rows.withColumns(geodesy.turned_axes(angles).columns("body_")))
+    axes = Axes(*(convert(local, axis) for axis in Axes.named("body_")))
+    return staged.select(*rows.drop(*names).columns, *geodesy.turn_angles(axes).alias(*names))
+
+
+def with_attitude(rows: DataFrame, orientation: Vector) -> DataFrame:
+    """Add local ``yaw``, ``pitch`` and ``roll`` for an earth-centred orientation.
+
+    The rows need ``latitude`` and ``longitude``. All angles are in radians.
+    """
+    return _turned(rows, orientation, Axes.to_inner, ATTITUDE)
+
+
+def with_orientation(rows: DataFrame, attitude: Vector) -> DataFrame:
+    """The inverse of ``with_attitude``: add earth-centred ``psi``, ``theta`` and ``phi``."""
+    return _turned(rows, attitude, Axes.to_outer, ORIENTATION)
+
+
 def _dis_files(objects: DataFrame) -> DataFrame:
     return recordings.files(objects, "DIS", "object_key")
 
@@ -66,14 +90,12 @@ def geodetic_positions(objects: DataFrame) -> DataFrame:
 
 def attitudes(objects: DataFrame) -> DataFrame:
     """Yaw, pitch and roll in degrees, against the local horizon, of every placed state."""
-    angles = Vector.of("psi", "theta", "phi")
-    states = placed_states(_dis_files(objects), ["entity", "psi", "theta", "phi"])
-    states = states.where(angles.is_finite()).withColumns(geodesy.turned_axes(angles).columns("body_"))
-    states, local = with_local_axes(with_geodetic(states))
-    seen_locally = Axes(*(local.to_inner(axis) for axis in Axes.named("body_")))
-    turns = Vector(*(F.degrees(angle) for angle in geodesy.turn_angles(seen_locally)))
-    return states.select(
-        *LOCATION, id_text("entity").alias("entity"), *turns.alias("yaw", "pitch", "roll")
+    orientation = Vector.of(*ORIENTATION)
+    states = placed_states(_dis_files(objects), ["entity", *ORIENTATION])
+    return with_attitude(with_geodetic(states.where(orientation.is_finite())), orientation).select(
+        *LOCATION,
+        id_text("entity").alias("entity"),
+        *[F.degrees(name).alias(name) for name in ATTITUDE],
     )
 
 
@@ -123,15 +145,11 @@ def knowledge_locations(objects: DataFrame, scene_origin: str) -> DataFrame:
 
 def knowledge_poses(objects: DataFrame) -> DataFrame:
     """DIS orientation angles of level protobuf units, and the point one second ahead of them."""
-    units, local = with_local_axes(_units(objects, ["heading", "speed"]))
-    level = geodesy.turned_axes(Vector(F.radians(F.col("heading") % 360), F.lit(0.0), F.lit(0.0)))
-    units = units.withColumns(Axes(*(local.to_outer(axis) for axis in level)).columns("body_"))
-    body = Axes.named("body_")
-    ahead = Vector.named() + body.x * F.col("speed")
-    return units.select(
-        *LOCATION,
-        *geodesy.turn_angles(body).alias("psi", "theta", "phi"),
-        *ahead.alias("ahead_x", "ahead_y", "ahead_z"),
+    level = Vector(F.radians(F.col("heading") % 360), F.lit(0.0), F.lit(0.0))
+    forward = geodesy.turned_axes(Vector.of(*ORIENTATION)).x
+    ahead = Vector.named() + forward * F.col("speed")
+    return with_orientation(_units(objects, ["heading", "speed"]), level).select(
+        *LOCATION, *ORIENTATION, *ahead.alias("ahead_x", "ahead_y", "ahead_z")
     )
 
 
@@ -146,9 +164,11 @@ def density(objects: DataFrame) -> DataFrame:
 
     states = with_geodetic(placed_states(recordings.exercise_files(objects, "DIS"), ["entity"]))
     updates = _located_updates(recordings.exercise_files(objects, "PROTO"))
-    points = states.select(
+    dis_points = states.select(
         "exercise_id", *in_cells(F.degrees("latitude"), F.degrees("longitude")), "entity"
-    ).union(updates.select("exercise_id", *in_cells(updates.latitude, updates.longitude), F.lit(None)))
+    )
+    protobuf_points = updates.select("exercise_id", *in_cells(updates.latitude, updates.longitude))
+    points = dis_points.unionByName(protobuf_points, allowMissingColumns=True)
     return points.groupBy("exercise_id", "lat_cell", "lon_cell").agg(
         F.count("entity").alias("dis_points"),
         F.count_if(F.isnull("entity")).alias("protobuf_points"),

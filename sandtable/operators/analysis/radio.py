@@ -21,7 +21,9 @@ def net_usage(objects: DataFrame) -> DataFrame:
         ["entity", "radio", "frequency", "bit_length", "samples", "sample_rate"],
     )
     radio = ["entity", "radio", "session_folder"]
-    tuned = running(materialize(frames), radio, "file_order", ["byte_offset"], tuned=Last("frequency"))
+    tuned = running(
+        materialize(frames), radio, "file_order", ["byte_offset"], tuned=Last("frequency")
+    )
     return (
         tuned.where(F.isnotnull("bit_length"))
         .groupBy("session_folder", or_else("tuned", UNTUNED).alias("frequency"))

@@ -41,7 +41,9 @@ def local_tracks(objects: DataFrame) -> DataFrame:
     points, local = with_local_axes(with_geodetic(points, "origin."))
     offset = local.to_inner(Vector.named() - Vector.named("origin."))
     # Adding 0 turns -0 into 0, which would otherwise point the origin's azimuth south.
-    points = points.select("*", *Vector(*(part + 0.0 for part in offset)).alias("north", "east", "down"))
+    points = points.select(
+        "*", *Vector(*(part + 0.0 for part in offset)).alias("north", "east", "down")
+    )
     polar = geodesy.range_and_bearing(Vector.of("north", "east", "down"))
     return points.select(
         *LOCATION,
@@ -83,7 +85,10 @@ def _summarize_steps(
             *[F.max(value).alias(name) for name, value in maxima.items()],
         )
         .withColumns(
-            {"session_folder": keys.parent("object_key"), "file_order": keys.file_order("object_key")}
+            {
+                "session_folder": keys.parent("object_key"),
+                "file_order": keys.file_order("object_key"),
+            }
         )
     )
     in_track = Window.partitionBy(*TRACK).orderBy("file_order")

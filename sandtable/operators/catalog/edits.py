@@ -40,7 +40,9 @@ def list_as_created(entries: DataFrame, created: DataFrame) -> DataFrame:
     additions = created.withColumns(
         {
             "entry_id": F.col("exercise_id"),
-            "entry_data": manifest.entry_data(keys.EXERCISES, "exercise_id", "origin", "created_at"),
+            "entry_data": manifest.entry_data(
+                keys.EXERCISES, "exercise_id", "origin", "created_at"
+            ),
         }
     )
     return manifest.remove(entries, created.select("exercise_id"), manifest.CREATED).unionByName(
@@ -50,7 +52,9 @@ def list_as_created(entries: DataFrame, created: DataFrame) -> DataFrame:
 
 def created_list_changes(before: DataFrame, after: DataFrame, created: DataFrame) -> DataFrame:
     """Each id of the created list, and whether it was inserted, replaced or kept."""
-    stored = manifest.last_entries(before, manifest.CREATED).selectExpr("entry_id", "true AS stored")
+    stored = manifest.last_entries(before, manifest.CREATED).selectExpr(
+        "entry_id", "true AS stored"
+    )
     winners = created.selectExpr("exercise_id AS entry_id", "request_id", "name")
     change = F.when(F.isnull("request_id"), "kept").when(F.col("stored"), "replaced")
     return (

@@ -61,7 +61,9 @@ def replay(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, Catalog]:
 
     created = materialize(edits.new_exercises(of_last_life(accepted(checked, CREATE))))
     files = catalog.files.join(endings, "exercise_id", "left_anti")
-    exercises = stored.join(endings, "exercise_id", "left_anti").union(created.select(stored.columns))
+    exercises = stored.join(endings, "exercise_id", "left_anti").union(
+        created.select(stored.columns)
+    )
     exercises = edits.patch(exercises, of_last_life(accepted(checked, UPDATE)))
     exercises = edits.add_documents(exercises, of_last_life(accepted(checked, UPLOAD)))
     exercises = links.add_simulations(exercises, of_last_life(moves))

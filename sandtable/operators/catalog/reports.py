@@ -114,7 +114,7 @@ def audit(entries: DataFrame, files: DataFrame, listing: DataFrame) -> DataFrame
     )
     simulations = metadata.simulation_paths(exercises).withColumnRenamed("simulation_path", "item")
     stored_keys = objects.select(F.col("object_key").alias("item"))
-    stored_folders = objects.select(F.explode(keys.ancestors("object_key")).alias("item")).distinct()
+    stored_folders = stored_keys.select(F.explode(keys.ancestors("item")).alias("item")).distinct()
     about_paths = {
         "missing_document": listed.join(stored_keys, "item", "left_anti"),
         "orphan_document": stored_documents.join(listed, ["exercise_id", "item"], "left_anti"),

@@ -90,7 +90,12 @@ def message_counters(events: DataFrame) -> DataFrame:
         collector_bytes=Total("bytes"),
     )
     counted = running(
-        counted, connection, _minute(), EVENT_ORDER, packet_no=Total(one), opened=First("received_at")
+        counted,
+        connection,
+        _minute(),
+        EVENT_ORDER,
+        packet_no=Total(one),
+        opened=First("received_at"),
     )
     return counted.where(F.isnotnull("bytes")).select(
         "event_id",
@@ -162,7 +167,9 @@ def transit_latency(events: DataFrame) -> DataFrame:
     bounds the histogram however many messages a client sends.
     """
     sent = dis_clock(dis_frame.read("payload", HEADER["pdu_timestamp"]))
-    latency = F.when(dis_frame.is_frame("payload"), clock_difference(sent, millis_past_hour("received_at")))
+    latency = F.when(
+        dis_frame.is_frame("payload"), clock_difference(sent, millis_past_hour("received_at"))
+    )
     histogram = (
         compute_once(_messages(events, DIS_PORT), "ms", latency)
         .where(F.isnotnull("ms"))

@@ -82,7 +82,9 @@ def assemble(index: DataFrame, events: DataFrame) -> DataFrame:
 
 def describe(parts: DataFrame) -> DataFrame:
     """One row per written segment with its size and digest."""
-    return packing.describe(parts, [*SESSION, "segment_no", "window_start", "file_name"], ["messages"])
+    return packing.describe(
+        parts, [*SESSION, "segment_no", "window_start", "file_name"], ["messages"]
+    )
 
 
 def _part_name() -> Column:
@@ -111,7 +113,9 @@ def as_objects(parts: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFram
     )
     home = keys.path(SOURCE_AREA, F.col("collector_id"), F.unix_micros("session_start"))
     files = (
-        segment_files.selectExpr(*SESSION, "name", "first_at AS modified_at", "size_bytes", "content")
+        segment_files.selectExpr(
+            *SESSION, "name", "first_at AS modified_at", "size_bytes", "content"
+        )
         .union(metadata_files)
         .withColumn("object_key", keys.path(home, F.col("name")))
         .withColumn("bucket_name", F.lit(keys.BRONZE))

@@ -125,7 +125,9 @@ def event_times(objects: DataFrame) -> DataFrame:
     step = clock_difference(F.lag("clock_ms").over(in_file), "clock_ms")
     frames = frames.withColumn("step", F.coalesce(step, F.lit(0)))
 
-    in_session = Window.partitionBy(keys.parent("object_key")).orderBy(keys.file_order("object_key"))
+    in_session = Window.partitionBy(keys.parent("object_key")).orderBy(
+        keys.file_order("object_key")
+    )
     clock_before = F.coalesce(F.lag("last_clock").over(in_session), millis_past_hour(start))
     to_file_end = F.sum(F.col("lead_in") + F.col("span")).over(in_session)
     file_starts = (
@@ -136,7 +138,9 @@ def event_times(objects: DataFrame) -> DataFrame:
             F.sum("step").alias("span"),
         )
         .withColumn("lead_in", clock_difference(clock_before, "first_clock"))
-        .select("object_key", (F.unix_millis(start) + to_file_end - F.col("span")).alias("start_ms"))
+        .select(
+            "object_key", (F.unix_millis(start) + to_file_end - F.col("span")).alias("start_ms")
+        )
     )
     event_ms = F.col("start_ms") + F.sum("step").over(in_file)
     return frames.join(file_starts, "object_key").select(

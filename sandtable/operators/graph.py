@@ -102,5 +102,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:
     """Whether every node with a lower neighbour has no other neighbour."""
-    per_node = _ends(edges).groupBy(*_NODE).agg(F.count("*").alias("n"), F.min("is_lower").alias("m"))
+    per_node = _ends(edges).groupBy(*_NODE).agg(
+        F.count("*").alias("n"), F.min("is_lower").alias("m")
+    )
     return per_node.where("n > 1 AND m = 0").isEmpty()

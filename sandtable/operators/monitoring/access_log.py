@@ -67,7 +67,9 @@ def _classify(log: DataFrame, *members: str) -> DataFrame:
     line, is_plain, is_json = F.col("line"), F.isnotnull("pieces"), F.isnotnull("json")
     parsed = strict_json.parse_object(line, ", ".join(f"{n}:{_MEMBERS[n]}" for n in names))
     pieces = F.when(matches("log_line", _PLAIN_LINE), F.split("log_line", '"'))
-    lines = log.withColumn("pieces", pieces).withColumn("line", F.when(~is_plain, strip("log_line")))
+    lines = log.withColumn("pieces", pieces).withColumn(
+        "line", F.when(~is_plain, strip("log_line"))
+    )
     lines = compute_once(lines, "json", F.when(is_plain, _plain_members(names)).otherwise(parsed))
 
     in_braces = line.startswith("{") & line.endswith("}")

@@ -29,7 +29,8 @@ from sandtable.operators.monitoring.components import (
 from sandtable.operators.monitoring.metric_rows import METRIC_TYPE, melt
 
 # A null experiment marks a measurement that holds for all of them.
-MEASUREMENT_SCHEMA = "experiment_id string, component string, metric_name string, metric_value double"
+MEASUREMENT_SCHEMA = """
+    experiment_id string, component string, metric_name string, metric_value double"""
 
 # Decimal places with which metrics are stored.
 DEFAULT_PLACES = 2
@@ -58,7 +59,9 @@ def measure_runs(history: DataFrame, as_of: datetime) -> DataFrame:
 def measure_objects(objects: DataFrame, as_of: datetime) -> DataFrame:
     """The object store's metrics, which all experiments share."""
     usage = storage.hourly_usage(objects, as_of)
-    return _measurements(usage.withColumn("experiment_id", F.lit(None).cast("string")), OBJECT_STORE)
+    return _measurements(
+        usage.withColumn("experiment_id", F.lit(None).cast("string")), OBJECT_STORE
+    )
 
 
 def measure_polls(answers: DataFrame, as_of: datetime) -> DataFrame:
@@ -66,7 +69,9 @@ def measure_polls(answers: DataFrame, as_of: datetime) -> DataFrame:
     last = polls.latest(answers, as_of)
     parts = [
         _measurements(polls.cluster_capacity(last), CLUSTER, ["read_speed", "write_speed"]),
-        _measurements(polls.applications(last), CLUSTER, ["proexecjob_success", "proexec_job_time"]),
+        _measurements(
+            polls.applications(last), CLUSTER, ["proexecjob_success", "proexec_job_time"]
+        ),
         _measurements(polls.query_jobs(last), SQL_ENGINE),
         melt(polls.containers(last), ["experiment_id", "component"], CONTAINER_METRICS),
     ]
@@ -85,7 +90,9 @@ def complete(measured: DataFrame) -> DataFrame:
         for component, own in OWN_METRICS.items()
         for name in (*own, *CONTAINER_METRICS)
     ]
-    value = F.coalesce(F.try_element_at("own", label), F.try_element_at("shared", label), F.lit(0.0))
+    value = F.coalesce(
+        F.try_element_at("own", label), F.try_element_at("shared", label), F.lit(0.0)
+    )
     return (
         measured.where(F.isnotnull("experiment_id"))
         .groupBy("experiment_id")

@@ -73,7 +73,9 @@ def system_totals(values: DataFrame, by: Sequence[str]) -> DataFrame:
     status = (
         F.when(F.col("cpu") > MAX_CPU_PERCENT, CPU_CRITICAL)
         .when(F.col("memory") > MAX_MEMORY_GB, MEMORY_HIGH)
-        .when(F.col("success") < MIN_SUCCESS_PERCENT * F.greatest("rates", F.lit(1)), PERFORMANCE_LOW)
+        .when(
+            F.col("success") < MIN_SUCCESS_PERCENT * F.greatest("rates", F.lit(1)), PERFORMANCE_LOW
+        )
         .when(F.col("active_components") < MIN_ACTIVE_COMPONENTS, COMPONENTS_OFFLINE)
         .otherwise(HEALTHY)
     )

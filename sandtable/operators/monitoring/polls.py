@@ -74,7 +74,9 @@ def applications(polls: DataFrame) -> DataFrame:
     """
     attempts = "attempts:array<struct<startTime:string, endTime:string, completed:boolean>>"
     histories = strict_json.parse_array("body", attempts)["attempts"]
-    recent = F.filter(histories, lambda tries: _in_lookback(_epoch_ms(F.get(tries, 0)["startTime"])))
+    recent = F.filter(
+        histories, lambda tries: _in_lookback(_epoch_ms(F.get(tries, 0)["startTime"]))
+    )
     last_tries = F.transform("recent", lambda tries: F.element_at(tries, -1))
     durations = F.transform("done", lambda t: _epoch_ms(t["endTime"]) - _epoch_ms(t["startTime"]))
     return (

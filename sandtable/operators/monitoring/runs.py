@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.functions.columns import percent, ratio
+from sandtable.functions.columns import or_else, percent, ratio
 from sandtable.functions.times import MICROS_PER_DAY, floor_div, instant, micros, seconds_between
 from sandtable.operators.monitoring.components import LOOKBACK
 from sandtable.operators.ordered import top_per_key
@@ -55,6 +55,20 @@ def lookback_metrics(runs: DataFrame, as_of: datetime, days: int = 1) -> DataFra
     )
 
 
+def recent_metrics(runs: DataFrame, as_of: datetime, limit: int = LATEST_RUNS) -> DataFrame:
+    """Success rate and mean minutes of each experiment's ``latest`` runs only."""
+    return (
+        latest(runs, as_of, limit)
+        .groupBy("experiment_id")
+        .agg(
+            F.count("*").alias("runs"),
+            F.count_if(_succeeded()).alias("successful_runs"),
+            percent(F.count_if(_succeeded()), F.count("*")).alias("proexec_success"),
+            or_else(F.avg("duration_minutes"), 0.0).alias("proexec_time"),
+        )
+    )
+
+
 def latest(runs: DataFrame, as_of: datetime, limit: int = LATEST_RUNS) -> DataFrame:
     """Each experiment's most recent runs among those that started in the lookback or later."""
     candidates = runs.where(F.col("start_date") >= instant(as_of - LOOKBACK))

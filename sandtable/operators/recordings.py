@@ -1,9 +1,12 @@
 """Choosing files from the object store, and describing them without reading them."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
+from sandtable.functions.columns import any_of
 
 _FROM_KEY = {
     "object_key": F.col,
@@ -18,6 +21,15 @@ def bronze(objects: DataFrame) -> DataFrame:
     return objects.where(F.col("bucket_name") == keys.BRONZE)
 
 
+def near(objects: DataFrame, paths: Iterable[str]) -> DataFrame:
+    """The objects that share an exercise or staging folder with any of the paths.
+
+    The filter is a few prefixes, which Parquet statistics and file listings can prune by.
+    """
+    prefixes = sorted({"/".join(path.split("/")[:2]) for path in paths})
+    return objects.where(any_of(F.col("object_key").startswith(prefix) for prefix in prefixes))
+
+
 def is_oversized() -> Column:
     """Whether an object is too large to be read into one row."""
     return F.col("size_bytes") > keys.MAX_FILE_BYTES

@@ -10,7 +10,32 @@ from sandtable.operators.wire import dis, protobuf
 
 COMPACTION_COUNTS = ("source_files", "source_bytes", "frames_kept", "repeats_dropped")
 
-_DECLARATION = "pdus:bigint, protoMsgs:bigint, pduFiles:array<string>, protoFiles:array<string>"
+_DECLARATION = """
+    sessionStart:string, sessionEnd:string, port:int, connections:bigint, sources:array<string>,
+    pdus:bigint, protoMsgs:bigint, pduFiles:array<string>, protoFiles:array<string>"""
+
+
+def declarations(objects: DataFrame) -> DataFrame:
+    """What each session's metadata file declares; all null if it is not ``readable``."""
+    return (
+        recordings.bronze(objects)
+        .where(keys.file_name("object_key") == keys.SESSION_METADATA)
+        .select(
+            keys.parent("object_key").alias("session_folder"),
+            strict_json.parse_object(F.try_validate_utf8("content"), _DECLARATION).alias("json"),
+        )
+        .selectExpr(
+            "session_folder",
+            "json IS NOT NULL AS readable",
+            "try_cast(json.sessionStart AS timestamp) AS session_start",
+            "try_cast(json.sessionEnd AS timestamp) AS session_end",
+            "json.port",
+            "json.connections",
+            "json.sources",
+            "coalesce(json.pdus, json.protoMsgs) AS declared_messages",
+            "coalesce(json.pduFiles || json.protoFiles, json.pduFiles, json.protoFiles) AS files",
+        )
+    )
 
 
 def audit_uploads(objects: DataFrame) -> DataFrame:
@@ -18,25 +43,14 @@ def audit_uploads(objects: DataFrame) -> DataFrame:
     stored = (
         dis.frame_counts(recordings.files(objects, "DIS", "object_key"))
         .union(protobuf.frame_counts(recordings.files(objects, "PROTO", "object_key")))
+        .withColumn("session_folder", keys.parent("object_key"))
         .withColumn("name", keys.file_name("object_key"))
     )
-    declaration = strict_json.parse_object(F.try_validate_utf8("content"), _DECLARATION)
-    names = [F.coalesce(f"declared.{member}", F.array()) for member in ("pduFiles", "protoFiles")]
-    listed = (
-        recordings.bronze(objects)
-        .where(keys.file_name("object_key") == keys.SESSION_METADATA)
-        .select("object_key", declaration.alias("declared"))
-        .select(
-            "object_key",
-            F.col("declared").isNotNull().alias("readable"),
-            F.coalesce("declared.pdus", "declared.protoMsgs").alias("declared_messages"),
-            F.explode_outer(F.concat(*names)).alias("name"),
-        )
-    )
+    listed = declarations(objects).withColumn("name", F.explode_outer("files"))
     session = [F.max(name).alias(name) for name in ("readable", "declared_messages")]
     per_name = (
         stored.unionByName(listed, allowMissingColumns=True)
-        .groupBy(keys.parent("object_key").alias("session_folder"), "name")
+        .groupBy("session_folder", "name")
         .agg(F.max("frames").alias("frames"), *session)
     )
     is_stored, is_listed = F.isnotnull("frames"), F.isnotnull("readable") & F.isnotnull("name")
@@ -84,7 +98,7 @@ def compact(objects: DataFrame, part_bytes: int = packing.PART_BYTES) -> DataFra
     sources = files.selectExpr(
         "session_folder", "file_order", "1 AS source_files", "length(content) AS source_bytes"
     )
-    pieces = first_copies.unionByName(sources, allowMissingColumns=True).fillna(0, COMPACTION_COUNTS)
+    pieces = first_copies.unionByName(sources, allowMissingColumns=True).fillna(0)
     per_file = packing.pack(
         pieces, ["session_folder", "file_order"], ["byte_offset"], COMPACTION_COUNTS, part_bytes
     )

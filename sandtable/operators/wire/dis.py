@@ -153,7 +153,9 @@ def _ddl(layout: Layout) -> str:
 
 def _record(blobs: Blobs, at: np.ndarray, layout: Layout) -> Columns:
     """The numeric fields of a record at each position; null where it is absent."""
-    return {name: np.ma.array(_read(blobs, at, f), mask=at == _ABSENT) for name, f in layout.items()}
+    return {
+        name: np.ma.array(_read(blobs, at, f), mask=at == _ABSENT) for name, f in layout.items()
+    }
 
 
 def _field(blobs: Blobs, frames: _Stops, types: Sequence[int], name: str) -> pa.Array:

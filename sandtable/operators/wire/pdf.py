@@ -96,7 +96,9 @@ class _Document:
     def _stream(self, number: int) -> bytes:
         found = self._object(number)
         linked = _links(found[1], b"Length")
-        (length,) = [self._object(n)[1] for n in linked] or re.findall(rb"/Length\s+(\d+)", found[1])
+        (length,) = [self._object(n)[1] for n in linked] or re.findall(
+            rb"/Length\s+(\d+)", found[1]
+        )
         data = self._data[found.end() : found.end() + int(length)]
         for name in re.findall(rb"/(\w+)Decode\b", found[1]):
             if name != b"Flate":

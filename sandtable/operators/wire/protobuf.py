@@ -52,6 +52,7 @@ FIELDS = {
 
 _VARINT, _FIXED64, _DELIMITED, _GROUP_START, _GROUP_END, _FIXED32 = range(6)
 _OVERRUN = 1 << 60
+_FRAMES_PER_SLICE = 16_384
 
 
 def _varints(blobs: Blobs, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -176,8 +177,18 @@ def _scan(blobs: Blobs, first_only: bool = False) -> _Frames:
     return _Frames(row, at - blobs.starts[row], length, status)
 
 
-def _read_bodies(blobs: Blobs, found: _Frames) -> tuple[np.ndarray, _Messages, Columns]:
-    """Each frame's final status, its content, and the columns of ``FIELDS``."""
+def _read_bodies(blobs: Blobs, found: _Frames, names: Sequence[str]) -> Columns:
+    """The named columns of every frame, read in slices that keep the scratch arrays small."""
+    slices = []
+    for start in range(0, max(len(found.row), 1), _FRAMES_PER_SLICE):
+        some = _Frames(*(values[start : start + _FRAMES_PER_SLICE] for values in found))
+        columns = _read_slice(blobs, some)
+        slices.append([columns[name] for name in names])
+    return {name: np.ma.concatenate(parts) for name, parts in zip(names, zip(*slices))}
+
+
+def _read_slice(blobs: Blobs, found: _Frames) -> Columns:
+    """The columns of ``FIELDS``, with each frame's final ``status`` and ``content_field``."""
     invalid, framed = np.zeros(len(found.row), bool), np.flatnonzero(found.status == OK)
     start = (blobs.starts[found.row] + found.offset + PREFIX_BYTES)[framed]
     body = _Messages(blobs, invalid, framed, start, start + found.length[framed])
@@ -198,14 +209,16 @@ def _read_bodies(blobs: Blobs, found: _Frames) -> tuple[np.ndarray, _Messages, C
         "destroyed_id": destruction.nested(KNOWLEDGE).integer(WRAPPED, np.uint32),
         "destroyed_group_id": destruction.nested(KNOWLEDGE_GROUP).integer(WRAPPED, np.uint32),
     }
-    fields = {
+    status = np.where(invalid, INVALID_BODY, found.status)
+    return {
+        "status": status,
+        "content_field": np.ma.array(content.lowest_field(), mask=status != OK),
         "context": body.integer(CONTEXT),
         "client_id": body.integer(CLIENT_ID),
         "has_position": position.present,
         **{name: np.ma.array(v, mask=~update.present) for name, v in of_update.items()},
         **{name: np.ma.array(v, mask=~destruction.present) for name, v in of_destruction.items()},
     }
-    return np.where(invalid, INVALID_BODY, found.status), content, fields
 
 
 def frame_counts(files: DataFrame) -> DataFrame:
@@ -227,14 +240,14 @@ def frames(files: DataFrame) -> DataFrame:
 
     def describe(blobs: Blobs) -> tuple[np.ndarray, Columns]:
         found = _scan(blobs)
-        status, content, _ = _read_bodies(blobs, found)
+        bodies = _read_bodies(blobs, found, ["status", "content_field"])
         _, place = places_in_groups(np.bincount(found.row))
         return found.row, {
             "byte_offset": found.offset,
             "frame_no": place + 1,
-            "status": pa.array(STATUSES).take(status),
+            "status": pa.array(STATUSES).take(bodies["status"]),
             "body_length": np.ma.array(found.length, mask=found.status == SHORT_PREFIX),
-            "content_field": np.ma.array(content.lowest_field(), mask=status != OK),
+            "content_field": bodies["content_field"],
         }
 
     schema = (
@@ -251,9 +264,9 @@ def decode(files: DataFrame, fields: Sequence[str], first_only: bool = False) ->
 
     def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
         found = _scan(blobs, first_only)
-        status, _, values = _read_bodies(blobs, found)
-        valid = status == OK
-        columns = {name: values[name][valid] for name in fields}
+        bodies = _read_bodies(blobs, found, ["status", *fields])
+        valid = np.flatnonzero(bodies["status"] == OK)
+        columns = {name: bodies[name][valid] for name in fields}
         return found.row[valid], {"byte_offset": found.offset[valid], **columns}
 
     schema = ", ".join(["byte_offset bigint", *(f"{name} {FIELDS[name]}" for name in fields)])

@@ -29,7 +29,9 @@ from sandtable.sources.scratch import materialize
 from sandtable.sources.workspace import HANDLED_REQUESTS, Workspace
 
 
-def read_exercise_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def read_exercise_metadata(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """All metadata files as one typed table, with the unreadable ones flagged."""
     return metadata.overview(Workspace(spark, data_dir, out_dir).metadata_files())
 
@@ -40,6 +42,14 @@ def list_exercises(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return reports.exercise_listing(space.entries(), space.metadata_files(), space.listing())
 
 
+def list_staged_recordings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The staging folders that wait to be linked, with their entries and sizes."""
+    space = Workspace(spark, data_dir, out_dir)
+    return folders.staging_overview(space.entries(), space.listing())
+
+
 def ready_exercises(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The exercises that wait for processing, and the one that would be picked next."""
     space = Workspace(spark, data_dir, out_dir)
@@ -54,7 +64,9 @@ def simulation_dataset_kinds(
     return ingest.simulation_kinds(space.exercises(["simulations"]), space.listing())
 
 
-def audit_catalog_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def audit_catalog_objects(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Where manifest, metadata and stored objects disagree, before a load trips over it."""
     space = Workspace(spark, data_dir, out_dir)
     return reports.audit(space.entries(), space.metadata_files(), space.listing())
@@ -173,4 +185,6 @@ def mark_exercises_processed(
     ready = manifest.ready(space.entries(), space.exercises(metadata.LISTS)).drop(*metadata.LISTS)
     space.save(entries=manifest.mark_processed(space.entries(), materialize(ready), processed_at))
     listed = manifest.with_positions(manifest.in_lists(space.entries(), CREATED, PROCESSED))
-    return listed.selectExpr("list_name", "list_position", "entry_id AS exercise_id", "entry_data.*")
+    return listed.selectExpr(
+        "list_name", "list_position", "entry_id AS exercise_id", "entry_data.*"
+    )

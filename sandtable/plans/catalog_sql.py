@@ -187,7 +187,7 @@ FROM targets
 LEFT JOIN ({FILE_INVENTORY}) ON starts_with(object_key, 'exercises/' || target_id || '/')
 GROUP BY target_id, requests"""
 
-REMAINING_STAGING_FOLDERS = f"""
+STAGING_FOLDERS = f"""
 WITH filled AS (
     SELECT owner, count(*) AS n, sum(size_bytes)::BIGINT AS bytes FROM ({FILE_INVENTORY})
     WHERE area = 'staging' AND owner IS NOT NULL GROUP BY 1
@@ -196,6 +196,8 @@ SELECT coalesce(owner, entry_id) AS folder, coalesce(repeats, 0) AS entries,
     entry_data.origin AS origin, entry_data.created_at AS created_at, coalesce(n, 0) AS objects,
     coalesce(bytes, 0) AS total_bytes
 FROM filled
-FULL JOIN (SELECT * FROM ({_LAST_ENTRIES}) WHERE list_name = 'staging') ON entry_id = owner
-ANTI JOIN catalog_requests
-    ON request_kind = 'delete_staging' AND target_id = coalesce(owner, entry_id)"""
+FULL JOIN (SELECT * FROM ({_LAST_ENTRIES}) WHERE list_name = 'staging') ON entry_id = owner"""
+
+REMAINING_STAGING_FOLDERS = f"""
+SELECT * FROM ({STAGING_FOLDERS})
+ANTI JOIN catalog_requests ON request_kind = 'delete_staging' AND target_id = folder"""

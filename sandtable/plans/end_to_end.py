@@ -74,4 +74,5 @@ def _trace(space: Workspace) -> DataFrame:
             F.sum("size_bytes").alias("total_bytes"),
         )
     )
-    return loader.with_row_counts(space.warehouse, stored, "session_folder", folder).drop("document_rows")
+    counted = loader.with_row_counts(space.warehouse, stored, "session_folder", folder)
+    return counted.drop("document_rows")

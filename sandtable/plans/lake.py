@@ -20,6 +20,11 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return recordings.inventory(read_objects(spark, data_dir))
 
 
+def read_session_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata files that collectors uploaded with their sessions, as one typed table."""
+    return session_files.declarations(read_objects(spark, data_dir))
+
+
 def audit_session_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each session's metadata against the segments and messages that arrived."""
     return session_files.audit_uploads(read_objects(spark, data_dir))

@@ -14,3 +14,19 @@ SELECT bucket_name, count(*) AS objects_before, sum(size_bytes)::BIGINT AS bytes
     if(bucket_name IN ('bronze', 'warehouse'), 0, objects_before) AS objects_after,
     if(bucket_name IN ('bronze', 'warehouse'), 0, bytes_before) AS bytes_after
 FROM lake_objects GROUP BY bucket_name"""
+
+SESSION_METADATA = r"""
+SELECT regexp_replace(object_key, '/?[^/]*$', '') AS session_folder, doc IS NOT NULL AS readable,
+    TRY_CAST(doc ->> 'sessionStart' AS TIMESTAMPTZ) AS session_start,
+    TRY_CAST(doc ->> 'sessionEnd' AS TIMESTAMPTZ) AS session_end,
+    (doc ->> 'port')::INTEGER AS port, (doc ->> 'connections')::BIGINT AS connections,
+    (doc -> 'sources')::VARCHAR[] AS sources,
+    coalesce(doc ->> 'pdus', doc ->> 'protoMsgs')::BIGINT AS declared_messages,
+    CASE WHEN coalesce(doc ->> 'pduFiles', doc ->> 'protoFiles') IS NOT NULL THEN
+        list_concat((doc -> 'pduFiles')::VARCHAR[], (doc -> 'protoFiles')::VARCHAR[]) END AS files
+FROM (
+    SELECT object_key, try(decode(content)) AS body,
+        CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\{') THEN body END AS doc
+    FROM lake_objects
+    WHERE bucket_name = 'bronze' AND string_split(object_key, '/')[-1] = 'session-metadata.json'
+)"""

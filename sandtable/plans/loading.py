@@ -51,9 +51,9 @@ EXERCISE_OVERVIEW = """
     FROM documents FULL JOIN dis USING (exercise_id) FULL JOIN protobuf USING (exercise_id)
 """
 
-_TABLE_REPORT_SCHEMA = (
-    "table_name string, exercise_id string, table_exists boolean, row_count bigint, job_status string"
-)
+_TABLE_REPORT_SCHEMA = """
+    table_name string, exercise_id string, table_exists boolean, row_count bigint,
+    job_status string"""
 
 
 def process_ready_exercises(
@@ -69,27 +69,33 @@ def process_ready_exercises(
     created list and does not stop the others. The manifest is rewritten last and the tables
     take no row twice, so a stopped run is finished by running it again.
     """
-    workspace = Workspace(spark, data_dir, out_dir, namespace)
+    space = Workspace(spark, data_dir, out_dir, namespace)
     processed_at = processed_at or datetime.now(timezone.utc)
-    entries = workspace.entries()
-    ready = materialize(manifest.ready(entries, workspace.exercises(metadata.LISTS)))
-    plan = ingest.plan_load(ready, workspace.listing())
-    loader.load(workspace.warehouse, plan, workspace.input("lake_objects"), processed_at)
+    entries = space.entries()
+    ready = materialize(manifest.ready(entries, space.exercises(metadata.LISTS)))
+    plan = ingest.plan_load(ready, space.listing())
+    loader.load(space.warehouse, plan, space.input("lake_objects"), processed_at)
 
     loaded = F.col("dis_rows") + F.col("protobuf_rows") > 0
     ids = ready.select("exercise_id", "entry_no", "entry_data")
-    counts = loader.with_row_counts(workspace.warehouse, ids, "exercise_id", F.col("exercise_id"))
-    report = materialize(counts.withColumn("outcome", F.when(loaded, "processed").otherwise("failed")))
+    counts = loader.with_row_counts(space.warehouse, ids, "exercise_id", F.col("exercise_id"))
+    report = materialize(
+        counts.withColumn("outcome", F.when(loaded, "processed").otherwise("failed"))
+    )
     done = report.where(F.col("outcome") == "processed")
-    workspace.save(entries=manifest.mark_processed(entries, done, processed_at))
-    return report.join(manifest.entry_counts(workspace.entries()), "exercise_id").select(
-        "exercise_id", "outcome", *loader.COUNT_COLUMNS.values(), "created_entries", "processed_entries"
+    space.save(entries=manifest.mark_processed(entries, done, processed_at))
+    return report.join(manifest.entry_counts(space.entries()), "exercise_id").select(
+        "exercise_id",
+        "outcome",
+        *loader.COUNT_COLUMNS.values(),
+        "created_entries",
+        "processed_entries",
     )
 
 
 def select_exercise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str | None:
     """The last ready exercise as JSON with its id, metadata and manifest entry; None if none is."""
-    workspace = Workspace(spark, data_dir, out_dir)
+    space = Workspace(spark, data_dir, out_dir)
     entry = F.struct(
         F.col("exercise_id").alias("id"), F.col("entry_data").cast(ENTRY_DATA_JSON).alias("data")
     )
@@ -98,7 +104,7 @@ def select_exercise(spark: SparkSession, data_dir: str, out_dir: str | None = No
         metadata.members().alias("metadata"),
         entry.alias("manifest_entry"),
     )
-    ready = manifest.ready(workspace.entries(), workspace.exercises())
+    ready = manifest.ready(space.entries(), space.exercises())
     last = ready.orderBy(F.desc("entry_no")).select(F.to_json(selection)).first()
     return last[0] if last else None
 
@@ -116,21 +122,23 @@ def process_exercise(
     Only that exercise's files are listed and read. Returns one row per table; the manifest
     entry moves to the processed list only if the simulation gave rows.
     """
-    workspace = Workspace(spark, data_dir, out_dir, namespace)
+    space = Workspace(spark, data_dir, out_dir, namespace)
     processed_at = processed_at or datetime.now(timezone.utc)
     chosen = json.loads(selection)
     exercise_id, members = chosen["id"], chosen["metadata"]
     members["simulations"] = (members.get("simulations") or [])[:1]
-    file = small_table(spark, [(exercise_id, json.dumps(members))], "exercise_id string, body string")
+    file = small_table(
+        spark, [(exercise_id, json.dumps(members))], "exercise_id string, body string"
+    )
 
-    if workspace.store.has(LISTING):
-        objects, listing = workspace.input("lake_objects"), workspace.listing()
+    if space.store.has(LISTING):
+        objects, listing = space.input("lake_objects"), space.listing()
     else:
         listed = filter(None, [*(members.get("documents") or []), *members["simulations"]])
         paths = [(item.get("path") or "").rstrip("/") for item in listed]
         objects = read_bronze_paths(spark, data_dir, [path for path in paths if path])
         listing = recordings.listing(objects)
-    warehouse = workspace.warehouse
+    warehouse = space.warehouse
     exercise = metadata.readable(file, metadata.LISTS)
     loader.load(warehouse, ingest.plan_load(exercise, listing), objects, processed_at)
 
@@ -140,9 +148,9 @@ def process_exercise(
     rows = concurrently(spark, {name: partial(count_rows, name) for name in TABLE_SCHEMAS})
     succeeded = rows[DIS_MESSAGES] + rows[PROTOBUF_MESSAGES] > 0
     if succeeded:
-        entries = workspace.entries()
+        entries = space.entries()
         done = manifest.ready(entries.where(F.col("entry_id") == exercise_id), exercise)
-        workspace.save(entries=manifest.mark_processed(entries, materialize(done), processed_at))
+        space.save(entries=manifest.mark_processed(entries, materialize(done), processed_at))
     status = "success" if succeeded else "failed"
     report = [(name, exercise_id, warehouse.exists(name), rows[name], status) for name in rows]
     return small_table(spark, report, _TABLE_REPORT_SCHEMA)
@@ -151,25 +159,25 @@ def process_exercise(
 def process_selected_exercise(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
-    """Pick the last ready exercise and hand it to ``process_exercise``; no rows if none is ready."""
+    """Pick the last ready exercise and hand it to ``process_exercise``; no rows without one."""
     selection = select_exercise(spark, data_dir, out_dir)
     if selection is None:
         return empty_table(spark, _TABLE_REPORT_SCHEMA)
     return process_exercise(spark, data_dir, selection, out_dir, namespace)
 
 
-def _ingest(workspace: Workspace, tables: Sequence[str]) -> None:
+def _ingest(space: Workspace, tables: Sequence[str]) -> None:
     planner = ingest.plan_load
     if len(tables) == 1:
         planner = ingest.plan_documents if tables[0] == DOCUMENTS else ingest.plan_recordings
-    plan = planner(workspace.exercises(metadata.LISTS), workspace.listing())
+    plan = planner(space.exercises(metadata.LISTS), space.listing())
     now = datetime.now(timezone.utc)
-    loader.load(workspace.warehouse, plan, workspace.input("lake_objects"), now, tables)
+    loader.load(space.warehouse, plan, space.input("lake_objects"), now, tables)
 
 
-def _ingested(workspace: Workspace, table: str) -> DataFrame:
-    _ingest(workspace, [table])
-    return workspace.warehouse.read(table).drop("processed_at")
+def _ingested(space: Workspace, table: str) -> DataFrame:
+    _ingest(space, [table])
+    return space.warehouse.read(table).drop("processed_at")
 
 
 def ingest_dis_messages(
@@ -204,16 +212,16 @@ def sql_exercise_overview(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Bring the three tables up to date, and sum up each exercise across them with SQL."""
-    workspace = Workspace(spark, data_dir, out_dir, namespace)
-    _ingest(workspace, list(TABLE_SCHEMAS))
-    return workspace.warehouse.sql(EXERCISE_OVERVIEW)
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    _ingest(space, list(TABLE_SCHEMAS))
+    return space.warehouse.sql(EXERCISE_OVERVIEW)
 
 
 def search_documents(
     spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS
 ) -> DataFrame:
     """Find the exercise documents that mention the terms, ranked per term."""
-    workspace = Workspace(spark, data_dir)
-    plan = ingest.plan_documents(workspace.exercises(), workspace.listing())
-    documents = ingest.document_rows(plan, workspace.input("lake_objects"))
+    space = Workspace(spark, data_dir)
+    plan = ingest.plan_documents(space.exercises(), space.listing())
+    documents = ingest.document_rows(plan, space.input("lake_objects"))
     return search.rank_hits(materialize(search.count_terms(documents, terms)))

@@ -75,6 +75,13 @@ def latest_runs(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS
     return runs.latest(read_table(spark, data_dir, "dag_runs"), as_of)
 
 
+def recent_run_metrics(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The scheduler's current health, from each experiment's hundred most recent runs."""
+    return runs.recent_metrics(read_table(spark, data_dir, "dag_runs"), as_of)
+
+
 def application_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rate and mean duration of cluster applications, from polled histories."""
     return polls.applications(read_table(spark, data_dir, "service_polls"))
@@ -131,7 +138,9 @@ def upsert_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
-def delete_probe_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def delete_probe_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The metric table's self-check: insert a probe row, then delete all probe rows."""
     table = MetricTable(Workspace(spark, data_dir, out_dir))
     table.self_check()
@@ -147,7 +156,9 @@ def _stored_metrics(spark: SparkSession, data_dir: str, out_dir: str | None) ->
     return None
 
 
-def profile_metrics_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def profile_metrics_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The metric table's columns with their null and distinct counts; no rows if it is absent."""
     stored = _stored_metrics(spark, data_dir, out_dir)
     if stored is None:
@@ -156,7 +167,9 @@ def profile_metrics_table(spark: SparkSession, data_dir: str, out_dir: str | Non
     return profile(stored)
 
 
-def metric_daily_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def metric_daily_trends(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Dashboard series: the daily level and change of every stored metric."""
     stored = _stored_metrics(spark, data_dir, out_dir)
     if stored is None:
@@ -164,7 +177,9 @@ def metric_daily_trends(spark: SparkSession, data_dir: str, out_dir: str | None
     return metric_rows.daily_trends(stored)
 
 
-def system_health_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def system_health_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """System totals and a health status per cycle. The totals are also stored as metrics."""
     values = health.cycle_values(read_table(spark, data_dir, "metric_reports"))
     report = materialize(health.system_totals(values, ["experiment_id", "cycle_at"]))

@@ -89,6 +89,12 @@ SELECT experiment_id,
     run_id, dag_id, state, start_date, duration AS duration_minutes
 FROM ({_RUNS}) WHERE start_date >= {_AS_OF} - INTERVAL 168 HOUR QUALIFY run_rank <= 100"""
 
+RECENT_RUN_METRICS = f"""
+SELECT experiment_id, count(*) AS runs, count(*) FILTER (state = 'success') AS successful_runs,
+    100 * successful_runs / count(*) AS proexec_success,
+    coalesce(avg(duration_minutes), 0) AS proexec_time
+FROM ({LATEST_RUNS}) GROUP BY experiment_id"""
+
 _POLLS = """
 SELECT *, CASE WHEN json_valid(body) THEN body END AS doc,
     epoch_us(polled_at) / 1000 - 604800000 AS since_ms

@@ -32,6 +32,11 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._fs.exists(self._child(name))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it."""
+        found = self._fs.globStatus(self._to_path(f"{escape_glob(self.path)}/{pattern}")) or []
+        return [status.getPath().toString().removeprefix(f"{self.path}/") for status in found]
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._fs.open(self._child(name))

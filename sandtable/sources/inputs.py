@@ -4,14 +4,12 @@ A table is ``NAME.parquet``, a file or a folder of files. Where that is missing,
 that the platform lands are read instead (see ``landed``).
 """
 
-import operator
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sandtable.functions.keys import BRONZE
+from sandtable.operators import recordings
 from sandtable.sources import landed
 from sandtable.sources.filesystem import Folder, escape_glob
 from sandtable.sources.schemas import SCHEMAS
@@ -65,19 +63,14 @@ def stream_table(
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
 
 
-def read_bronze_paths(spark: SparkSession, data_dir: str, paths: Sequence[str]) -> DataFrame:
-    """The bronze objects at or below a few paths, without scanning the rest of the lake."""
+def read_bronze_paths(spark: SparkSession, data_dir: str, paths: Collection[str]) -> DataFrame:
+    """The bronze objects at or below a few paths, without going through the rest of the lake."""
     folder = Folder(spark, data_dir)
-    wanted = set(paths)
-    outermost = sorted(
-        path
-        for path in wanted
-        if not any(path[:cut] in wanted for cut, letter in enumerate(path) if letter == "/")
-    )
-    if _is_landed(folder, "lake_objects"):
-        return landed.lake_objects(spark, folder.path, [f"{BRONZE}/{path}" for path in outermost])
-    # One prefix per exercise keeps the pushed-down filter short however many paths there are.
-    key = F.col("object_key")
-    prefixes = sorted({"/".join(path.split("/")[:2]) for path in outermost})
-    nearby = reduce(operator.or_, [key.startswith(prefix) for prefix in prefixes], F.lit(False))
-    return read_objects(spark, data_dir).where((F.col("bucket_name") == BRONZE) & nearby)
+    if not _is_landed(folder, "lake_objects"):
+        return recordings.near(recordings.bronze(read_objects(spark, data_dir)), paths)
+    outermost = {
+        f"{BRONZE}/{path}"
+        for path in paths
+        if not any(path[:cut] in paths for cut, letter in enumerate(path) if letter == "/")
+    }
+    return landed.lake_objects(spark, folder.path, sorted(outermost))

@@ -28,6 +28,10 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 _ENTRY = f"id:string, data:{ENTRY_DATA_JSON}"
 
 
+def _file_path() -> Column:
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _files(
     spark: SparkSession,
     root: str,
@@ -35,7 +39,11 @@ def _files(
     name_pattern: str = "*",
     stream_options: dict | None = None,
 ) -> DataFrame:
-    """Files at any depth, keyed by their path below the root. Bytes are read only if used."""
+    """Files at any depth, keyed by their path below the root.
+
+    The key comes from file metadata, so a filter on it prunes the listing and the files that
+    fail it are never opened. Neither are any if the content is not used.
+    """
     folder = Folder(spark, root)
     if stream_options is not None:
         reader, paths = spark.readStream.options(**stream_options), escape_glob(folder.path)
@@ -47,7 +55,7 @@ def _files(
         paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern
     )
     return found.select(
-        F.substr("path", F.lit(len(folder.path) + 2)).alias("key"),
+        F.substr(_file_path(), F.lit(len(folder.path) + 2)).alias("key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         "content",
@@ -131,9 +139,8 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_lines(text: DataFrame) -> DataFrame:
-    folder_name = F.element_at(F.split("_metadata.file_path", "/"), -2)
     return text.select(
-        F.url_decode(F.replace(folder_name, F.lit("+"), F.lit("%2B"))).alias("experiment_id"),
+        keys.file_name(keys.parent(_file_path())).alias("experiment_id"),
         F.col("_metadata.file_modification_time").alias("shipped_at"),
         F.col("value").alias("log_line"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),

@@ -1,5 +1,6 @@
 """Carrying out a load plan: decoding its files into the exercise tables."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial, reduce
@@ -8,17 +9,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions.times import instant
-from sandtable.operators import ingest
+from sandtable.operators import ingest, recordings
 from sandtable.session import concurrently
 from sandtable.sources.scratch import materialize
 from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES, Warehouse
 
+log = logging.getLogger(__name__)
+
 COUNT_COLUMNS = {
     DOCUMENTS: "document_rows",
     DIS_MESSAGES: "dis_rows",
     PROTOBUF_MESSAGES: "protobuf_rows",
 }
 
+_FEW_FOLDERS = 64
 _SOURCES = {
     DOCUMENTS: ("PDF", ingest.document_rows),
     DIS_MESSAGES: ("DIS", ingest.dis_rows),
@@ -36,16 +40,22 @@ def load(
     """Append the plan's rows to the tables, side by side; return how many were new in each.
 
     The plan is written out first so that Spark knows its size. A small plan is broadcast and
-    the recordings are decoded where they are read; a large one is joined by a shuffle.
+    the recordings are decoded where they are read; a large one is joined by a shuffle. A plan
+    for few exercises, as in a routine run, reads only their part of the lake.
     """
     plan = materialize(plan)
+    folders = plan.select(F.substring_index("source_key", "/", 2)).distinct().take(_FEW_FOLDERS + 1)
+    if len(folders) <= _FEW_FOLDERS:
+        objects = recordings.near(objects, [folder for (folder,) in folders])
 
     def fill(table: str) -> int:
         kind, decode = _SOURCES[table]
         rows = decode(plan, objects).withColumn("processed_at", instant(processed_at))
         return warehouse.append_new(table, rows, ingest.planned(plan, kind))
 
-    return concurrently(warehouse.spark, {table: partial(fill, table) for table in tables})
+    written = concurrently(warehouse.spark, {table: partial(fill, table) for table in tables})
+    log.info("rows written to %s: %s", warehouse.namespace, written)
+    return written
 
 
 def with_row_counts(warehouse: Warehouse, groups: DataFrame, key: str, of_row: Column) -> DataFrame:

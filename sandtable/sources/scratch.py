@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sandtable.sources.filesystem import escape_glob
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -33,4 +35,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))

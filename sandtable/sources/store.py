@@ -39,6 +39,7 @@ CSV = {
 }
 PRECISE_CSV = {**CSV, "timestampFormat": _MICROS}
 
+_PIECE_PREFIX = "piece-"
 _RECORD = "_versions/{:010d}.json"
 
 
@@ -64,6 +65,13 @@ class Store:
         """The table as last published; see ``Version.read``."""
         return self.latest().read(name, schema)
 
+    def unused_folders(self) -> list[str]:
+        """Pieces that were replaced or never published. Safe to delete while no job is running."""
+        tables = self.latest().tables.values()
+        used = {piece["folder"] for table in tables for piece in table["pieces"]}
+        pieces = self._folder.matching(f"*/{_PIECE_PREFIX}*")
+        return [f"{self.path}/{piece}" for piece in pieces if piece not in used]
+
     @contextmanager
     def change(self) -> Iterator[Version]:
         """Write to any tables; the writes are published together if the block succeeds."""
@@ -191,7 +199,7 @@ class Version:
         return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
 
     def _write(self, name: str, rows: DataFrame, layout: dict) -> tuple[dict, DataFrame]:
-        folder = f"{name}/{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        folder = f"{name}/{_PIECE_PREFIX}{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"
         path = f"{self._store.path}/{folder}"
         rows.write.save(path, **layout)
         written = self._store.spark.read.load(escape_glob(path), schema=rows.schema, **layout)

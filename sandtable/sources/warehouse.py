@@ -1,7 +1,6 @@
 """The namespace of catalog tables that analysts query."""
 
 import hashlib
-import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,6 @@ from sandtable.session import empty_table
 from sandtable.sources.filesystem import Folder, escape_glob
 from sandtable.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 DOCUMENTS = "pdf_documents"
 DIS_MESSAGES = "dis_messages"
 PROTOBUF_MESSAGES = "protobuf_messages"
@@ -99,7 +96,6 @@ class Warehouse:
         if written:
             self.create(name)
             self.spark.catalog.refreshTable(self._qualified(name))
-        log.info("wrote %d rows to %s", written, self._qualified(name))
         return written
 
     def sql(self, text: str) -> DataFrame:

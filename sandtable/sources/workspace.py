@@ -58,7 +58,9 @@ class Workspace:
 
     def metadata_files(self) -> DataFrame:
         """Every exercise's metadata file."""
-        return self.store.read(METADATA) if self.store.has(METADATA) else self.optional_input(METADATA)
+        if self.store.has(METADATA):
+            return self.store.read(METADATA)
+        return self.optional_input(METADATA)
 
     def exercises(self, only: Collection[str] = metadata.COLUMNS) -> DataFrame:
         """The exercises with readable metadata, with all or ``only`` some of its members."""

@@ -55,12 +55,15 @@ def _merge(version: Version, histories: DataFrame) -> None:
     def current(update: str, member: str, stored: str) -> Column:
         follows_base = or_else(F.col(f"{update}.position") > F.col("base.position"), ~has_base)
         unpatched = F.when(has_base, F.col(f"base.{member}")).otherwise(F.col(stored))
-        return F.coalesce(F.when(follows_base, F.col(f"{update}.{member}")), unpatched).alias(stored)
+        patched = F.when(follows_base, F.col(f"{update}.{member}"))
+        return F.coalesce(patched, unpatched).alias(stored)
 
     histories.persist()
     try:
         existing = (
-            histories.join(version.read(CATALOG).withColumn("stored", F.lit(True)), "exercise_id", "left")
+            histories.join(
+                version.read(CATALOG).withColumn("stored", F.lit(True)), "exercise_id", "left"
+            )
             .where(F.coalesce(F.col("base.request_kind") == CREATE, "stored"))
             .select(
                 "exercise_id",

@@ -31,7 +31,9 @@ _PROTOBUF_FIELDS = (
 def start(objects: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Append the entity states and protobuf messages of every landed recording to two tables."""
     states = dis.decode(recordings.files(objects, "DIS", "object_key"), [ENTITY_STATE], _DIS_FIELDS)
-    states = states.withColumns({"entity": id_text("entity"), "entity_type": type_text("entity_type")})
+    states = states.withColumns(
+        {"entity": id_text("entity"), "entity_type": type_text("entity_type")}
+    )
     messages = protobuf.decode(recordings.files(objects, "PROTO", "object_key"), _PROTOBUF_FIELDS)
     queries = []
     for name, rows in ((DIS_TABLE, states), (PROTOBUF_TABLE, messages)):

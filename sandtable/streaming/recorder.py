@@ -28,7 +28,6 @@ SESSION_METADATA = "session_metadata"
 STAGING_ENTRIES = "staging_entries"
 SEGMENTS = "segments"
 
-_CONNECTION_SCHEMA = "collector_id bigint, connection_id bigint, seen_at timestamp"
 _SEGMENT_SCHEMA = f"{INDEX_SCHEMA}, {PART_SCHEMA}"
 
 
@@ -56,9 +55,12 @@ def segment_parts(store: Store) -> DataFrame:
 
 def _record(version: Version, batch: DataFrame) -> None:
     events = journal.record_new(version, JOURNAL, batch)
-    known = version.read(CONNECTIONS, _CONNECTION_SCHEMA)
-    spans = sessions.continued(sessions.connections(events), known)
-    reopened = sessions.reopened(version.read(SESSIONS, SESSION_SCHEMA), spans)
+    spans, reopened = sessions.connections(events), version.read(SESSIONS, SESSION_SCHEMA)
+    if version.has(SESSIONS):
+        active = events.select(*CONNECTION).distinct()
+        known = version.read(CONNECTIONS).join(active, CONNECTION, "left_semi")
+        spans = materialize(sessions.continued(spans, known))
+        reopened = materialize(sessions.reopened(reopened, spans))
     merged = sessions.merge_spans(reopened.unionByName(spans.drop("connection_id")))
     revised = version.upsert(SESSIONS, merged, SESSION, stale=reopened)
 

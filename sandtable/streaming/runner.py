@@ -47,7 +47,9 @@ def apply_batches(
                 version.compact(table, above=PIECES_BEFORE_COMPACTION)
             version.batches[name] = batch_id
 
-    return launch(stream.writeStream.outputMode("update").foreachBatch(apply_once), store, name, every)
+    return launch(
+        stream.writeStream.outputMode("update").foreachBatch(apply_once), store, name, every
+    )
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

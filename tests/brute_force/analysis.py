@@ -71,12 +71,14 @@ def geo_entity_attitudes(tables):
 def geo_local_tracks(tables):
     for (_, entity), states in tracks(tables).items():
         origin = states[0].location
+        axes = north_east_down(*geodetic(*origin))
         for number, f in enumerate(states, start=1):
-            north, east, down = np.subtract(f.location, origin) @ north_east_down(*geodetic(*origin))
+            north, east, down = np.subtract(f.location, origin) @ axes
             reach, angles = math.dist(f.location, origin), (0, 0)
             if reach:
                 angles = math.atan2(east, north), math.atan2(-down, math.hypot(north, east))
-            yield f.key, f.offset, entity, number, north, east, down, reach, *map(math.degrees, angles)
+            polar = reach, *map(math.degrees, angles)
+            yield f.key, f.offset, entity, number, north, east, down, *polar
 
 
 def _transverse_mercator(latitude, offset):
@@ -97,7 +99,9 @@ def _transverse_mercator(latitude, offset):
         angle -= (isometric(angle) - target) * parallel_radius(angle) / meridian_radius(angle)
     nodes, weights = np.polynomial.legendre.leggauss(12)
     arc = 0.9996 * angle / 2 * (weights @ meridian_radius(angle * (nodes + 1) / 2))
-    return 500_000 + arc.imag, arc.real, 0.9996 * abs(parallel_radius(angle) / parallel_radius(latitude))
+    return 500_000 + arc.imag, arc.real, 0.9996 * abs(
+        parallel_radius(angle) / parallel_radius(latitude)
+    )
 
 
 def geo_utm_positions(tables):
@@ -110,7 +114,9 @@ def geo_utm_positions(tables):
             zone = 31 + 2 * int((longitude + 3) // 12)
         letter = "CDEFGHJKLMNPQRSTUVWX"[int(latitude + 80) // 8] if -80 <= latitude < 80 else "Z"
         offset = math.radians(longitude - 6 * zone + 183)
-        yield f.key, f.offset, f"{zone}{letter}", *_transverse_mercator(math.radians(latitude), offset)
+        yield f.key, f.offset, f"{zone}{letter}", *_transverse_mercator(
+            math.radians(latitude), offset
+        )
 
 
 def _located(tables):
@@ -129,7 +135,8 @@ def geo_knowledge_ecef(tables):
     for f in units(tables):
         point, s = earth_centred(*f.update.place), math.sin(math.radians(f.update.place[0])) ** 2
         gravity = 9.7803267715 * (1 + 0.001931851353 * s) / math.sqrt(1 - 0.0066943800229 * s)
-        yield f.key, f.offset, f.update.unit, *point, *(point - earth_centred(-25, -50, 100)), gravity
+        in_scene = point - earth_centred(-25, -50, 100)
+        yield f.key, f.offset, f.update.unit, *point, *in_scene, gravity
 
 
 def position_density(tables):
@@ -166,7 +173,9 @@ def dead_reckoning_error(tables):
 def entity_final_states(tables):
     for track, frames in grouped(whole(tables, 1, 67), lambda f: (f.folder, f.id(12))).items():
         full, last = [f for f in frames if f.pdu_type == 1], frames[-1]
-        identity = (full[-1].raw[18], full[-1].type_at(20), full[-1].marking) if full else [None] * 3
+        identity = [None] * 3
+        if full:
+            identity = full[-1].raw[18], full[-1].type_at(20), full[-1].marking
         appearance = last.get(84 if last.pdu_type == 1 else 68, "I")
         yield *track, len(full), len(frames) - len(full), *identity, *last.location, *appearance
 

@@ -24,8 +24,8 @@ def _time(request):
 
 
 def _valid(request):
-    origins, types = ("CA-SUL", "CA-LESTE"), ("viva", "virtual", "construtiva")
-    return request["origin"] in (None, "", *origins) and request["simulation_type"] in (None, "", *types)
+    origins, types = (None, "", "CA-SUL", "CA-LESTE"), (None, "", "viva", "virtual", "construtiva")
+    return request["origin"] in origins and request["simulation_type"] in types
 
 
 class Catalog:
@@ -36,7 +36,9 @@ class Catalog:
         self.files = {row["exercise_id"] for row in tables["exercise_metadata"]}
         entries = sorted(tables["manifest_entries"], key=lambda row: row["entry_no"])
         self.entries = [(row["list_name"], row["entry_id"]) for row in entries]
-        stored = [row["object_key"] for row in tables["lake_objects"] if row["bucket_name"] == "bronze"]
+        stored = [
+            row["object_key"] for row in tables["lake_objects"] if row["bucket_name"] == "bronze"
+        ]
         self.sources = {key: key for key in stored}
         self.applied, self.last_request, self.paths = {}, {}, []
         log = {(row["requested_at"], row["request_id"]): row for row in tables["catalog_requests"]}
@@ -47,7 +49,9 @@ class Catalog:
 
     def _take(self, folder, *lists):
         name = folder.split("/", 1)[1]
-        self.entries = [entry for entry in self.entries if entry[1] != name or entry[0] not in lists]
+        self.entries = [
+            entry for entry in self.entries if entry[1] != name or entry[0] not in lists
+        ]
         below = [key for key in self.sources if key.startswith(f"{folder}/")]
         return {key.removeprefix(folder): self.sources.pop(key) for key in below}
 

@@ -19,7 +19,9 @@ def _live(tables, port, walk):
 
 
 def live_states(tables):
-    return [(row, f) for row, f in _live(tables, 3001, walk_dis) if not f.reason and f.pdu_type == 1]
+    return [
+        (row, f) for row, f in _live(tables, 3001, walk_dis) if not f.reason and f.pdu_type == 1
+    ]
 
 
 def transit_latency(tables):
@@ -50,7 +52,9 @@ def _logs(tables, protocol):
             lines = []
             for line in log["content"].split("\n"):
                 with suppress(ValueError):
-                    lines.append([to(text) for to, text in zip(types, line.split(","), strict=True)])
+                    lines.append(
+                        [to(text) for to, text in zip(types, line.split(","), strict=True)]
+                    )
             yield log, [line for line in lines if all(map(math.isfinite, line))]
 
 

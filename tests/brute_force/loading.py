@@ -21,7 +21,9 @@ def ingest_dis_messages(tables):
 
 
 def ingest_protobuf_messages(tables):
-    files, dis_keys = grouped(valid_messages(tables), lambda f: f.key), dict(recordings(tables, ".bin"))
+    files, dis_keys = grouped(valid_messages(tables), lambda f: f.key), dict(
+        recordings(tables, ".bin")
+    )
     for name, exercise in readable_metadata(tables).items():
         paths = tuple(p for p in _paths(exercise) if not any(key.startswith(p) for key in dis_keys))
         for f in (f for key in files if key.startswith(paths) for f in files[key]):
@@ -44,7 +46,9 @@ def documents(tables):
 
 
 def search_documents(tables):
-    texts = [(d[:3], re.findall(r"[^\W_]+", d[3].lower())) for d in documents(tables) if d[4] != "ERROR"]
+    texts = [
+        (d[:3], re.findall(r"[^\W_]+", d[3].lower())) for d in documents(tables) if d[4] != "ERROR"
+    ]
     for term in ("munição", "ponte", "comboio"):
         hits = {document: words.count(term) for document, words in texts if term in words}
         for document, count in hits.items():

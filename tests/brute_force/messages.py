@@ -3,7 +3,7 @@
 import hashlib
 import json
 from contextlib import suppress
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timedelta
 
 from tests.brute_force.reading import (
     bronze,
@@ -111,12 +111,14 @@ def dis_event_times(tables):
     clocked = [f for f in dis_frames(tables) if f.clock is not None]
     for folder, frames in grouped(clocked, lambda f: f.folder).items():
         try:
-            time = datetime.strptime(folder[-20:], "_%Y-%m-%d/%H-%M.%S").replace(tzinfo=timezone.utc)
+            time = datetime.strptime(f"{folder[-20:]}Z", "_%Y-%m-%d/%H-%M.%S%z")
         except ValueError:
             continue
         for f in frames:
             hour = time.replace(minute=0, second=0, microsecond=0)
-            options = [hour + timedelta(hours=shift, milliseconds=f.clock) for shift in range(-2, 3)]
+            options = [
+                hour + timedelta(hours=shift, milliseconds=f.clock) for shift in range(-2, 3)
+            ]
             time = min((abs(option - time), option) for option in options)[1]
             yield f.key, f.offset, f.clock, time
 
@@ -166,7 +168,8 @@ def audit_session_uploads(tables):
         with suppress(KeyError, ValueError):
             declared = json.loads(declarations[folder].decode())
         if not isinstance(declared, dict):
-            yield folder, "unreadable" if folder in declarations else "missing", *counts, *[None] * 4
+            state = "unreadable" if folder in declarations else "missing"
+            yield folder, state, *counts, *[None] * 4
             continue
         names = {key.rpartition("/")[2] for key, _ in stored[folder]}
         listed = {*declared.get("pduFiles", []), *declared.get("protoFiles", [])} - {None}

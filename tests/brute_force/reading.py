@@ -8,7 +8,9 @@ import zlib
 from collections import defaultdict
 from types import SimpleNamespace
 
-KNOWN_TYPES = set(range(1, 70)) - {8, 28, 30, 33, 34, 35, 38, 39, 42, *range(46, 51), 53, 64, 65, 68}
+KNOWN_TYPES = set(range(1, 70)) - {
+    8, 28, 30, 33, 34, 35, 38, 39, 42, *range(46, 51), 53, 64, 65, 68
+}
 
 
 def grouped(items, key):
@@ -19,7 +21,9 @@ def grouped(items, key):
 
 
 def bronze(tables):
-    return {row["object_key"]: row for row in tables["lake_objects"] if row["bucket_name"] == "bronze"}
+    return {
+        row["object_key"]: row for row in tables["lake_objects"] if row["bucket_name"] == "bronze"
+    }
 
 
 def recordings(tables, ending):
@@ -260,6 +264,7 @@ def pdf_text(data):
         stream = data[head.end() :][: int(head[1])]
         stream = zlib.decompress(stream) if b"Flate" in head[2] else stream
         for line in re.findall(rb"^\((.*)\) Tj", stream, re.M):
-            words += codecs.escape_decode(re.sub(rb"\\([()])", rb"\1", line))[0].decode("cp1252").split()
+            plain, _ = codecs.escape_decode(re.sub(rb"\\([()])", rb"\1", line))
+            words += plain.decode("cp1252").split()
     text = " ".join(words) or "[VAZIO]"
     return text if len(text) <= 1_000_000 else text[:1_000_000] + "...[TRUNCADO]"

@@ -18,13 +18,14 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a time zone with a half-hour offset and summer time, to expose reliance on UTC."""
+    """A session whose time zone has an odd offset and summer time, to expose reliance on UTC."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
         "tests",
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),

@@ -36,7 +36,9 @@ def _dis_objects() -> list[dict]:
         + m.emission([], [[], [7, 7, 0]])
         + m.state(parameters=2, marking=b"\0a \xe9\0b")
     )
-    arctic = [(3.1e6, 2.7e5, 5.55e6), (1.3e6, 3.5e5, 6.22e6), (9e5, 4e5, 6.28e6), (4e5, -1.0, -6.35e6)]
+    arctic = [
+        (3.1e6, 2.7e5, 5.55e6), (1.3e6, 3.5e5, 6.22e6), (9e5, 4e5, 6.28e6), (4e5, -1.0, -6.35e6)
+    ]
     off_earth = [(0, 0, 0), (0, 0, -6.4e6), (math.nan, 1, 1), (math.inf, 0, 0), (-3e7, -5e7, 0)]
     files = {
         "session-pdus_2.bin": m.state(1, clock=3_599_000, velocity=(3, 0, 0))
@@ -99,15 +101,21 @@ def _protobuf_objects() -> list[dict]:
         b"\x00\x00",
     ]
     files = {
-        "a_1.pb": m.message(full) + m.message(m.update(position=(10, 20))) + m.message(m.destruction()),
-        "a_2.PB": m.message(m.update(pertinence=8)) + m.message(m.destruction(2**32 - 1, 2)) + b"\0\0",
+        "a_1.pb": m.message(full)
+        + m.message(m.update(position=(10, 20)))
+        + m.message(m.destruction()),
+        "a_2.PB": m.message(m.update(pertinence=8))
+        + m.message(m.destruction(2**32 - 1, 2))
+        + b"\0\0",
         "a_3.pb": m.message(m.update(5, position=(91, 0))) + bytes(4) + m.message(full),
         "a_4.pb": m.message(m.update(6, position=(1, 1), height=math.inf)) + m.message(full)[:-1],
         "a_5.pb": b"".join(map(m.framed, bodies)) + (1_000_001).to_bytes(4, "big"),
         "a_6.pb": b"".join(m.framed(_mutated(m.message(full)[4:], n)) for n in range(300)),
         "a_7.pb": b"",
     }
-    objects = [lake_object(f"{_HOME}/simulations/pb/1/{name}", data) for name, data in files.items()]
+    objects = [
+        lake_object(f"{_HOME}/simulations/pb/1/{name}", data) for name, data in files.items()
+    ]
     declared = json.dumps({"protoMsgs": 1, "protoFiles": ["a_1.pb", "a_1.pb", None]}).encode()
     return objects + [
         lake_object(f"{_SESSION}/ignored_1.pb", m.message(full)),
@@ -225,7 +233,8 @@ def _csv_logs() -> list[dict]:
         "proto-sender-msg-2.csv": "Context, Client_id\n",
         "dis-sender-metrics-007.csv": "1,5,0.5,160,3\n",
         "proto-sender-metrics-2.csv": "PacketCount\n1,1d,1,1,1\n",
-        "reestablishment_time.csv": f"{time}, ::1 ,2\r\n{time}, ,2\n\n{time},x,Infinity\n{time},x,3",
+        "reestablishment_time.csv": f"{time}, ::1 ,2\r\n{time}, ,2\n\n"
+        f"{time},x,Infinity\n{time},x,3",
         "upload_time.csv": f"2026-02-30T00:00:00.000Z,1\n{time},1\n{time},1\n{time}",
         "my_upload_time.csv": f"{time},1",
     }
@@ -322,7 +331,9 @@ def _polls() -> list[dict]:
 
 
 def _reports() -> list[dict]:
-    values = ["1s2%", "-0.0000005", "999999999.9999995", "1e-30", "1e30", "Infinity", "1_0", ".5 GB"]
+    values = [
+        "1s2%", "-0.0000005", "999999999.9999995", "1e-30", "1e30", "Infinity", "1_0", ".5 GB"
+    ]
     readings = [
         ("SPARK", [("cpu_usage", "99")]),
         ("Spark", [("cpu_usage", "79.9"), ("cpu_usage", "n/a"), (None, "1"), None]),

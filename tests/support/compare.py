@@ -46,7 +46,9 @@ def assert_rows(
 
 
 def _order(row: tuple) -> tuple:
-    exact = [v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)]
+    exact = [
+        v.timestamp() if isinstance(v, datetime) else v for v in row if not isinstance(v, float)
+    ]
     return repr(exact), [f"{v:.4f}" for v in row if isinstance(v, float)]
 
 

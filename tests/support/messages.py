@@ -84,7 +84,9 @@ def emission(*systems, emitter=1, event=2, power=1.0):
 
 def transmitter(frequency, entity=1, radio=1, bandwidth=0.0, power=0.0):
     """A transmitter message."""
-    return pdu(25, ids(entity) + struct.pack(">H8xB43xq2f16x", radio, 2, frequency, bandwidth, power))
+    return pdu(
+        25, ids(entity) + struct.pack(">H8xB43xq2f16x", radio, 2, frequency, bandwidth, power)
+    )
 
 
 def signal(data=b"ab", entity=1, radio=1, rate=8000, samples=16, bits=None):
@@ -143,7 +145,9 @@ def pdf(*pages: bytes, flate: bool = False) -> bytes:
     for number, page in sorted(zip(numbers, pages)):
         stream, option = (zlib.compress(page), b"/Filter /FlateDecode") if flate else (page, b"")
         objects.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (number + 1))
-        objects.append(b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(stream), option, stream))
+        objects.append(
+            b"<< /Length %d %s >>\nstream\n%s\nendstream" % (len(stream), option, stream)
+        )
     data, table = b"%PDF-1.4\n", b"xref\n0 %d\n0000000000 65535 f \n" % (len(objects) + 1)
     for number, content in enumerate(objects, start=1):
         table += b"%010d 00000 n \n" % len(data)

@@ -58,7 +58,9 @@ def test_a_second_run_applies_only_new_uploads(spark, tmp_path, out_dir):
 
     lists = catalog.upload_documents(spark, folder, out_dir)
 
-    assert_rows(lists.select("document_no", "name", "request_id"), [(1, "x.pdf", None), (2, "z.pdf", 3)])
+    assert_rows(
+        lists.select("document_no", "name", "request_id"), [(1, "x.pdf", None), (2, "z.pdf", 3)]
+    )
     space = Workspace(spark, folder, out_dir)
     assert_rows(
         space.store.read(HANDLED_REQUESTS).select("request_id", "error"),
@@ -80,5 +82,10 @@ def test_the_manifest_is_written_as_json_and_a_second_run_moves_nothing(spark, t
         assert tuples(moved) == [("processed", 1, "a", None, None, None, "2026-03-16T00:00:00")]
     lines = {line for file in tmp_path.glob("out/manifest/*/*.json") for line in file.open()}
     assert [json.loads(line) for line in lines] == [
-        {"list": "processed", "number": 8, "id": "a", "data": {"processedAt": "2026-03-16T00:00:00"}}
+        {
+            "list": "processed",
+            "number": 8,
+            "id": "a",
+            "data": {"processedAt": "2026-03-16T00:00:00"},
+        }
     ]

@@ -11,8 +11,15 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import dis_frame, geodesy, keys, strict_json, times
 from sandtable.functions.dis_layouts import F32, F64
-from sandtable.functions.geodesy import Axes, Geodetic
+from sandtable.functions.geodesy import Geodetic
 from sandtable.functions.vectors import Vector
+from sandtable.operators.analysis.positions import (
+    ATTITUDE,
+    ORIENTATION,
+    with_attitude,
+    with_geodetic,
+    with_orientation,
+)
 from sandtable.operators.monitoring.metric_rows import reading_value
 from sandtable.session import small_table
 from tests.brute_force.analysis import turned
@@ -36,7 +43,7 @@ def is_json_object(text):
 
 def test_strict_json_agrees_with_a_strict_parser(spark):
     # Deliberately corrupted JSON, made up for the test.
-    valid = '{"n": 10, "s": "a\\u00e9", "list": [{"n": 1}, {"n": "x"}], "other": {"k": [1.5, null]}}'
+    valid = '{"n": 10, "s": "a\\u00e9", "list": [{"n": 1}, {"n": "x"}], "o": {"k": [1.5, null]}}'
     texts = [valid, "{}", " {}\n", '{"n":1,"n":2}', '{"n":NaN}', '{"list":[1,[2]]}', '{},{}', '{}]']
     texts += ['{"s":"open\n}', "null", "", '{"n":1,}', '{"list":{"n":1}}', '{}],[{}', '{}],[']
     chance = random.Random(3)
@@ -51,7 +58,9 @@ def test_strict_json_agrees_with_a_strict_parser(spark):
 
 
 def test_files_sort_by_number_then_name(spark):
-    names = ["b_0.bin", "a_02.bin", "a_2.bin", "a_9.pb", "a_10.bin", f"a_{10**30}.bin", "a.bin", "b_.bin"]
+    names = [
+        "b_0.bin", "a_02.bin", "a_2.bin", "a_9.pb", "a_10.bin", f"a_{10**30}.bin", "a.bin", "b_.bin"
+    ]
     order = evaluate(spark, [f"x_1.y/{name}" for name in names], keys.file_order)
     assert order == sorted(order)
 
@@ -65,7 +74,9 @@ def test_ancestors_and_parents(spark):
 def test_a_dis_timestamp_loses_at_most_a_millisecond(spark):
     millis = [0, 1, 1_800_000, 3_599_999]
     instants = [at(ms / 1000) for ms in millis]
-    clocks = evaluate(spark, instants, lambda t: times.dis_clock(times.dis_timestamp(t)), "timestamp")
+    clocks = evaluate(
+        spark, instants, lambda t: times.dis_clock(times.dis_timestamp(t)), "timestamp"
+    )
     assert all(0 <= ms - clock <= 1 for ms, clock in zip(millis, clocks))
 
 
@@ -80,13 +91,9 @@ def test_extreme_exponents_in_readings(spark):
 
 
 def to_earth_centred(bodies):
-    position = Geodetic(*map(F.col, Geodetic._fields))
-    local = geodesy.local_axes("latitude", "longitude").columns("local_")
-    body = geodesy.turned_axes(Vector.of("yaw", "pitch", "roll")).columns("body_")
-    angles = geodesy.turn_angles(Axes(*map(Axes.named("local_").to_outer, Axes.named("body_"))))
-    return bodies.withColumns(local | body).select(
-        *geodesy.to_ecef(position).alias("x", "y", "z"), *angles.alias("psi", "theta", "phi")
-    )
+    location = geodesy.to_ecef(Geodetic(*map(F.col, Geodetic._fields)))
+    oriented = with_orientation(bodies, Vector.of(*ATTITUDE))
+    return oriented.select(*location.alias("x", "y", "z"), *ORIENTATION)
 
 
 def test_known_poses(spark):
@@ -101,7 +108,9 @@ def test_known_poses(spark):
         ),
     }
     bodies = [(*np.radians(pose[:2]), pose[2], *np.radians(pose[3:])) for pose in poses]
-    for got, wanted in zip(tuples(to_earth_centred(small_table(spark, bodies, BODY))), poses.values()):
+    for got, wanted in zip(
+        tuples(to_earth_centred(small_table(spark, bodies, BODY))), poses.values()
+    ):
         assert got[:3] == pytest.approx(wanted[:3], abs=0.01)
         assert turned(*got[3:]) == pytest.approx(turned(*np.radians(wanted[3:])), abs=2e-4)
 
@@ -110,12 +119,8 @@ def test_poses_survive_a_round_trip(spark):
     limits = np.array([math.pi / 2, math.pi, 1e6, math.pi, math.pi / 2, math.pi])
     bodies = np.random.default_rng(5).uniform(-limits, limits, (10_000, 6))
     poses = to_earth_centred(small_table(spark, list(map(tuple, bodies)), BODY))
-    poses = poses.withColumns(geodesy.to_geodetic(Vector.named())._asdict()).withColumns(
-        geodesy.local_axes("latitude", "longitude").columns("local_")
-        | geodesy.turned_axes(Vector.of("psi", "theta", "phi")).columns("body_")
-    )
-    angles = geodesy.turn_angles(Axes(*map(Axes.named("local_").to_inner, Axes.named("body_"))))
-    back = np.array(tuples(poses.select(*Geodetic._fields, *angles.alias("yaw", "pitch", "roll"))))
+    poses = with_attitude(with_geodetic(poses), Vector.of(*ORIENTATION))
+    back = np.array(tuples(poses.select(*Geodetic._fields, *ATTITUDE)))
     errors = np.abs(back - bodies)
     assert (errors.max(axis=0) < [1e-12, 1e-13, 1e-7, 1e-9, 1e-9, 1e-9]).all()
     assert errors[np.abs(bodies[:, 2]) < 150_000, 0].max() < 2e-14

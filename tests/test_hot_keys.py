@@ -19,7 +19,9 @@ from tests.support.tables import lake_object, write_tables
 def test_running_measures_carry_across_chunks(spark):
     chance = random.Random(2)
     values = [chance.choice([None, None, None, n]) for n in range(300)]
-    rows = small_table(spark, [("hot", *row) for row in enumerate(values)], "key string, n int, v int")
+    rows = small_table(
+        spark, [("hot", *row) for row in enumerate(values)], "key string, n int, v int"
+    )
 
     result = running(
         rows.repartition(5),
@@ -59,7 +61,9 @@ def test_large_graphs_are_contracted_to_the_same_components(spark):
 
     in_chain = [(node, min(chain), 80, 1 if node in (chain[0], chain[-1]) else 2) for node in chain]
     in_star = [(node, min(hub, *spokes), 40, 39 if node == hub else 1) for node in names[80:]]
-    expected = [("large", *row) for row in in_chain + in_star] + [("small", *row) for row in in_chain]
+    expected = [("large", *row) for row in in_chain + in_star] + [
+        ("small", *row) for row in in_chain
+    ]
     assert_rows(result, expected)
 
 

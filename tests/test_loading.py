@@ -87,7 +87,9 @@ def test_the_selected_exercise_loads_only_its_first_simulation(spark, small_lake
     )
 
 
-def test_the_command_line_processes_an_exercise_from_a_folder_tree(spark, tmp_path, out_dir, capsys):
+def test_the_command_line_processes_an_exercise_from_a_folder_tree(
+    spark, tmp_path, out_dir, capsys
+):
     files = FILES | {
         f"exercises/{row['exercise_id']}/exercise-metadata.json": row["body"].encode()
         for row in METADATA
@@ -110,7 +112,9 @@ def test_the_command_line_processes_an_exercise_from_a_folder_tree(spark, tmp_pa
 
 
 def test_the_command_line_fails_without_work(spark, tmp_path):
-    folder = write_tables(tmp_path, lake_objects=[], exercise_metadata=METADATA, manifest_entries=[])
+    folder = write_tables(
+        tmp_path, lake_objects=[], exercise_metadata=METADATA, manifest_entries=[]
+    )
     assert cli.main(["process-ready-exercises", "--data-dir", folder]) == 1
     assert cli.main(["process-selected-exercise", "--data-dir", folder]) == 1
     with pytest.raises(SystemExit, match="2"):

@@ -2,14 +2,15 @@
 
 import json
 import os
+import shutil
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from sandtable.plans import collectors, lake, monitoring, streams
-from sandtable.session import small_table
+from sandtable.plans import collectors, lake, messages, monitoring, streams
+from sandtable.session import empty_table, small_table
 from sandtable.sources.inputs import read_table
 from sandtable.sources.metric_table import MetricTable
 from sandtable.sources.schemas import SCHEMAS
@@ -44,6 +45,10 @@ def test_a_table_follows_upserts_appends_and_deletes(spark, tmp_path):
     with store.change() as version:
         version.append("t", pairs(spark, (2, "f")))
         version.delete_where("t", F.col("value") == "e")
+    unused = store.unused_folders()
+    assert len(unused) == len(list(tmp_path.glob("*/t/*"))) - 1
+    for folder in unused:
+        shutil.rmtree(folder.removeprefix("file:"))
     assert_rows(store.read("t"), [(1, "d"), (2, "f"), (3, None)])
 
 
@@ -104,7 +109,7 @@ def test_disconnect_counts_are_appended_once_and_revised_by_late_closes(spark, t
         folder = write_tables(tmp_path, collector_events=[close])
         result = collectors.disconnect_counts(spark, folder, out_dir)
         assert_rows(result.select("event_id", "disconnect_count"), enumerate(counts, start=1))
-    (appended,) = Path(out_dir).glob("disconnect_count/0000000002-*/*.csv")
+    (appended,) = Path(out_dir).glob("disconnect_count/piece-0000000002-*/*.csv")
     assert appended.read_text().splitlines() == [
         "event_id,collector_id,client_ip,closed_at,disconnect_count",
         "2,1,::ffff:192.0.2.1,2026-03-08T05:00:20.000Z,2",
@@ -134,14 +139,25 @@ def test_landed_files_read_like_the_tables(spark, tmp_path):
         ],
     )
     entries = read_table(spark, folder, "manifest_entries")
-    assert_rows(entries.select("list_name", "entry_id", "entry_data.created_at"), [("staging", "f", "then")])
+    assert_rows(
+        entries.select("list_name", "entry_id", "entry_data.created_at"), [("staging", "f", "then")]
+    )
     lines = read_table(spark, folder, "access_log").select("line_id", F.length("log_line"))
     assert_rows(lines, [(1, 17), (2, 0), (3, 17)])
     metrics = collectors.read_collector_csvs(spark, folder)
     assert_rows(metrics, [("h/logs/upload_time.csv", 2, "h", "upload_time", at(0), None, 1.5)])
     for name in ("lake_objects", "exercise_metadata", "manifest_entries", "service_polls"):
-        assert read_table(spark, folder, name).dtypes == small_table(spark, [], SCHEMAS[name]).dtypes
+        assert read_table(spark, folder, name).dtypes == empty_table(spark, SCHEMAS[name]).dtypes
     decoded = streams.stream_decode_segments(spark, folder)
     assert_rows(decoded, [("staging/f/deep/er/a_1.BIN", "DIS", None, 1, 1, 0, 0)])
     windows = streams.stream_access_windows(spark, folder).drop("window_start")
     assert_rows(windows, [("x", 2, 50.0, 1.0)])
+
+
+def test_landed_files_that_a_job_does_not_need_are_not_opened(spark, tmp_path):
+    unneeded = {"objects/bronze/a/b.pdf": b"x", "objects/warehouse/a/b.bin": b"x"}
+    folder = land(tmp_path / "a lake", {"objects/bronze/a/100% b+c.bin": m.state(), **unneeded})
+    headers = messages.dis_frame_headers(spark, folder)
+    for name in unneeded:
+        Path(folder, name).unlink()
+    assert tuples(headers.select("object_key")) == [("a/100% b+c.bin",)]

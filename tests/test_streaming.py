@@ -46,7 +46,9 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, tables, tmp_path,
 
     result = job(spark, folder, out_dir, files_per_batch=1)
 
-    assert_rows(result, run_sql(folder, expected) if isinstance(expected, str) else expected(tables))
+    assert_rows(
+        result, run_sql(folder, expected) if isinstance(expected, str) else expected(tables)
+    )
     if job is streams.stream_write_segments:
         sessions = recorder.result(Store(spark, out_dir))
         assert_rows(sessions, run_sql(folder, streams_sql.RECORDED_SESSIONS))
@@ -54,7 +56,9 @@ def test_shuffled_batches_and_a_restart_change_nothing(spark, tables, tmp_path,
 
 def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
     early = [event(1, 0, payload=b"a"), event(2, 100, payload=b"b", connection=2)]
-    folder = write_tables(tmp_path, collector_events=[*early, event(3, 120, payload=b"d", connection=3)])
+    folder = write_tables(
+        tmp_path, collector_events=[*early, event(3, 120, payload=b"d", connection=3)]
+    )
     assert streams.stream_write_segments(spark, folder, out_dir).count() == 3
     write_tables(folder, collector_events=[event(4, 110, payload=b"c", connection=4), early[1]])
     with stop_before_publishing(), pytest.raises(StreamingQueryException):
@@ -63,7 +67,9 @@ def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
     streams.stream_write_segments(spark, folder, out_dir)
 
     store = Store(spark, out_dir)
-    written = recorder.segment_parts(store).select("session_start", "file_name", "content", "sha256")
+    written = recorder.segment_parts(store).select(
+        "session_start", "file_name", "content", "sha256"
+    )
     assert_rows(
         written,
         [

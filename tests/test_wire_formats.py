@@ -83,7 +83,7 @@ def test_replays_decode_to_the_logged_values(spark):
 def test_a_large_file_is_packed_in_bounded_parts_and_exported_whole(spark, tmp_path):
     count = 25_000
     pieces = spark.range(count).selectExpr(
-        "if(id = 7, 'small file', 'a/large') AS name", "id", "1 AS n", "binary(id || ';') AS content"
+        "if(id = 7, 'small file', 'a/large') name", "id", "1 n", "binary(id || ';') content"
     )
     whole = {"a/large": b"".join(b"%d;" % n for n in range(count) if n != 7), "small file": b"7;"}
 
