@@ -54,10 +54,12 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, required=True)
     elif kind is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
+    elif kind is datetime:
+        # A scheduled run must not fall back on the library's fixed reporting time.
+        parser.add_argument(option, type=datetime.fromisoformat, required=default is not None)
     else:
-        convert = datetime.fromisoformat if kind is datetime else kind
         count = "+" if get_origin(hint) is Sequence else None
-        parser.add_argument(option, type=convert, nargs=count, default=default)
+        parser.add_argument(option, type=kind, nargs=count, default=default)
 
 
 def build_parser() -> argparse.ArgumentParser:

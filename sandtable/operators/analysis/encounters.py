@@ -1,9 +1,9 @@
 """Entities of different forces that came close to each other: an exact grid join.
 
 Every state lives in one cell of space and time, and visits the cells within its reach. A
-visit goes on only where the cell holds a higher force, so each pair is examined once and a
-crowd of one force is never compared with itself. Crowded cells are split into shares, which
-spreads their work over many tasks.
+visit goes on only where the cell holds a higher force whose bounding box is in range. So each
+pair is examined at most once, and a crowd of one force is never compared with itself. Repeated
+states are weights rather than rows, and crowded cells are split into shares for many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from sandtable.functions.times import HOUR_MS, clock_difference, dis_clock
 from sandtable.functions.vectors import Vector
 from sandtable.operators import recordings
 from sandtable.operators.analysis.positions import placed_states
+from sandtable.operators.hints import lookup
 from sandtable.sources.scratch import materialize
 
 MAX_DISTANCE_M = 100.0
@@ -46,17 +47,21 @@ def close_encounters(
         {name: f"host_{name}" for name in (*_STATE, "copies")}
     )
     crowds = hosts.groupBy(*_CELL, "host_force_id").agg(
-        F.ceil(F.count("*") / states_per_share).alias("shares")
+        F.ceil(F.count("*") / states_per_share).alias("shares"),
+        *[F.min(f"host_{axis}").alias(f"least_{axis}") for axis in "xyz"],
+        *[F.max(f"host_{axis}").alias(f"greatest_{axis}") for axis in "xyz"],
     )
     own_share = F.pmod(F.xxhash64(*[f"host_{name}" for name in _STATE]), "shares")
-    hosts = hosts.join(crowds, [*_CELL, "host_force_id"]).withColumn("share", own_share)
+    hosts = lookup(hosts, crowds, [*_CELL, "host_force_id"]).withColumn("share", own_share)
 
     visitors = states
     for name, cells in visited.items():
         visitors = visitors.withColumn(name, F.explode(cells))
+    nearest_in_box = Vector(*(F.least(F.greatest(a, f"least_{a}"), f"greatest_{a}") for a in "xyz"))
     visitors = (
         visitors.join(crowds, _CELL)
         .where("force_id < host_force_id")
+        .where(Vector.named().distance(nearest_in_box) <= max_distance_m)
         .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
     )
 

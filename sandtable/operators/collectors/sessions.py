@@ -23,7 +23,7 @@ SESSION = ["collector_id", "session_start"]
 SESSION_SCHEMA = """
     collector_id bigint, session_start timestamp, session_end timestamp,
     opening struct<received_at:timestamp, event_id:bigint, client_ip:string, port:int>,
-    connections bigint, messages bigint, total_bytes bigint"""
+    connections bigint, messages bigint, total_bytes bigint, addresses array<string>"""
 
 _MERGE = {
     "session_start": F.min,
@@ -32,6 +32,7 @@ _MERGE = {
     "connections": F.sum,
     "messages": F.sum,
     "total_bytes": F.sum,
+    "addresses": lambda name: F.array_distinct(F.flatten(F.collect_set(name))),
     "sources": lambda name: F.flatten(F.collect_list(name)),
 }
 
@@ -44,13 +45,15 @@ def sized(events: DataFrame, *also: str) -> DataFrame:
 
 def connections(distinct_sized: DataFrame) -> DataFrame:
     """One span per connection, from its first to its last event of any kind."""
+    opening = F.min(F.struct(*EVENT_ORDER, "client_ip", "port"))
     return distinct_sized.groupBy(*CONNECTION).agg(
         F.min("received_at").alias("session_start"),
         F.max("received_at").alias("session_end"),
-        F.min(F.struct(*EVENT_ORDER, "client_ip", "port")).alias("opening"),
+        opening.alias("opening"),
         F.lit(1).cast("bigint").alias("connections"),
         F.count("bytes").alias("messages"),
         or_else(F.sum("bytes"), 0).alias("total_bytes"),
+        F.array(opening["client_ip"]).alias("addresses"),
     )
 
 
@@ -129,6 +132,7 @@ def staged(sessions: DataFrame) -> DataFrame:
         "messages",
         "total_bytes",
         keys.session_path("opening.client_ip", "session_start").alias("staging_path"),
+        "addresses",
     )
 
 
@@ -144,7 +148,7 @@ def metadata_members(file_names: Column | None = None) -> Column:
         "protoMsgs": F.when(~is_dis, F.col("messages")),
         "totalKB": F.col("total_bytes") / 1000,
         "connections": F.col("connections"),
-        "sources": F.array("origin"),
+        "sources": F.array_union(F.array("origin"), F.sort_array("addresses")),
         "parentFolder": keys.segment("staging_path", 1),
         "childFolder": keys.file_name("staging_path"),
         "metadataFile": F.lit(keys.SESSION_METADATA),

@@ -1,5 +1,6 @@
 """Turning a binary column into rows, one Arrow batch at a time."""
 
+from array import array
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -30,7 +31,7 @@ class Blobs:
 
     def walk(self, stops_in: Callable[[bytes, int, int], Iterator[int]]) -> tuple[np.ndarray, ...]:
         """The row and position of every stop that ``stops_in(data, start, end)`` finds."""
-        stops: list[int] = []
+        stops = array("q")
         for start, end in zip(self.starts.tolist(), self.ends.tolist()):
             stops.extend(stops_in(self.data, start, end))
         positions = np.array(stops, np.int64)

@@ -8,7 +8,7 @@ from sandtable.operators import packing, recordings, session_files
 from sandtable.operators.monitoring import storage
 from sandtable.sources.export import export_files
 from sandtable.sources.inputs import read_objects
-from sandtable.sources.store import Store
+from sandtable.sources.store import BLOBS, Store
 from sandtable.sources.workspace import Workspace
 
 RESET_LAYERS = (keys.BRONZE, "warehouse")
@@ -39,7 +39,7 @@ def compact_session_segments(
     """
     compacted = session_files.compact(read_objects(spark, data_dir))
     with Store(spark, out_dir).change() as version:
-        parts = version.replace("compacted_recordings", compacted)
+        parts = version.replace("compacted_recordings", compacted, BLOBS)
     if export_dir:
         path = F.concat_ws("/", F.nullif("session_folder", F.lit("")), F.lit(COMPACTED_FILE))
         export_files(parts, path, export_dir)

@@ -1,19 +1,17 @@
 """Loading exercises' documents and recordings into the three exercise tables."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandtable.operators import ingest, recordings, search
+from sandtable.operators import ingest, search
 from sandtable.operators.catalog import manifest, metadata
 from sandtable.session import concurrently, empty_table, small_table
 from sandtable.sources import loader
-from sandtable.sources.inputs import read_bronze_paths
-from sandtable.sources.schemas import ENTRY_DATA_JSON
+from sandtable.sources.schemas import ENTRY_DATA_JSON, SCHEMAS
 from sandtable.sources.scratch import materialize
 from sandtable.sources.warehouse import (
     DIS_MESSAGES,
@@ -22,7 +20,7 @@ from sandtable.sources.warehouse import (
     TABLE_SCHEMAS,
     Warehouse,
 )
-from sandtable.sources.workspace import LISTING, WAREHOUSE, Workspace
+from sandtable.sources.workspace import METADATA, WAREHOUSE, Workspace
 
 DEFAULT_SEARCH_TERMS = ("munição", "ponte", "comboio")
 
@@ -127,35 +125,32 @@ def process_exercise(
     chosen = json.loads(selection)
     exercise_id, members = chosen["id"], chosen["metadata"]
     members["simulations"] = (members.get("simulations") or [])[:1]
-    file = small_table(
-        spark, [(exercise_id, json.dumps(members))], "exercise_id string, body string"
-    )
-
-    if space.store.has(LISTING):
-        objects, listing = space.input("lake_objects"), space.listing()
-    else:
-        listed = filter(None, [*(members.get("documents") or []), *members["simulations"]])
-        paths = [(item.get("path") or "").rstrip("/") for item in listed]
-        objects = read_bronze_paths(spark, data_dir, [path for path in paths if path])
-        listing = recordings.listing(objects)
-    warehouse = space.warehouse
+    file = small_table(spark, [(exercise_id, json.dumps(members), None)], SCHEMAS[METADATA])
     exercise = metadata.readable(file, metadata.LISTS)
-    loader.load(warehouse, ingest.plan_load(exercise, listing), objects, processed_at)
-
-    def count_rows(name: str) -> int:
-        return warehouse.read(name).where(F.col("exercise_id") == exercise_id).count()
 
-    rows = concurrently(spark, {name: partial(count_rows, name) for name in TABLE_SCHEMAS})
+    listing, objects = space.objects_below(_listed_paths(members))
+    plan = loader.load(space.warehouse, ingest.plan_load(exercise, listing), objects, processed_at)
+    rows = concurrently(
+        spark, {name: space.warehouse.rows_of(name, plan).count for name in TABLE_SCHEMAS}
+    )
     succeeded = rows[DIS_MESSAGES] + rows[PROTOBUF_MESSAGES] > 0
     if succeeded:
         entries = space.entries()
         done = manifest.ready(entries.where(F.col("entry_id") == exercise_id), exercise)
         space.save(entries=manifest.mark_processed(entries, materialize(done), processed_at))
     status = "success" if succeeded else "failed"
-    report = [(name, exercise_id, warehouse.exists(name), rows[name], status) for name in rows]
+    report = [
+        (name, exercise_id, space.warehouse.exists(name), count, status)
+        for name, count in rows.items()
+    ]
     return small_table(spark, report, _TABLE_REPORT_SCHEMA)
 
 
+def _listed_paths(members: dict) -> set[str]:
+    elements = [element for name in metadata.LISTS for element in members.get(name) or []]
+    return {(element.get("path") or "").rstrip("/") for element in elements if element} - {""}
+
+
 def process_selected_exercise(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -166,39 +161,40 @@ def process_selected_exercise(
     return process_exercise(spark, data_dir, selection, out_dir, namespace)
 
 
-def _ingest(space: Workspace, tables: Sequence[str]) -> None:
-    planner = ingest.plan_load
-    if len(tables) == 1:
-        planner = ingest.plan_documents if tables[0] == DOCUMENTS else ingest.plan_recordings
+def _ingest(
+    space: Workspace, planner: Callable[[DataFrame, DataFrame], DataFrame], *tables: str
+) -> Warehouse:
     plan = planner(space.exercises(metadata.LISTS), space.listing())
     now = datetime.now(timezone.utc)
     loader.load(space.warehouse, plan, space.input("lake_objects"), now, tables)
-
-
-def _ingested(space: Workspace, table: str) -> DataFrame:
-    _ingest(space, [table])
-    return space.warehouse.read(table).drop("processed_at")
+    return space.warehouse
 
 
 def ingest_dis_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the entity states of every exercise's DIS recordings into ``dis_messages``."""
-    return _ingested(Workspace(spark, data_dir, out_dir, namespace), DIS_MESSAGES)
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    warehouse = _ingest(space, ingest.plan_recordings, DIS_MESSAGES)
+    return warehouse.read(DIS_MESSAGES).drop("processed_at")
 
 
 def ingest_protobuf_messages(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the messages of every exercise's protobuf recordings into ``protobuf_messages``."""
-    return _ingested(Workspace(spark, data_dir, out_dir, namespace), PROTOBUF_MESSAGES)
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    warehouse = _ingest(space, ingest.plan_recordings, PROTOBUF_MESSAGES)
+    return warehouse.read(PROTOBUF_MESSAGES).drop("processed_at")
 
 
 def ingest_pdf_documents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
 ) -> DataFrame:
     """Load the text of every exercise's PDF documents into ``pdf_documents``."""
-    return _ingested(Workspace(spark, data_dir, out_dir, namespace), DOCUMENTS)
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    warehouse = _ingest(space, ingest.plan_documents, DOCUMENTS)
+    return warehouse.read(DOCUMENTS).drop("processed_at")
 
 
 def query_tables(
@@ -213,8 +209,7 @@ def sql_exercise_overview(
 ) -> DataFrame:
     """Bring the three tables up to date, and sum up each exercise across them with SQL."""
     space = Workspace(spark, data_dir, out_dir, namespace)
-    _ingest(space, list(TABLE_SCHEMAS))
-    return space.warehouse.sql(EXERCISE_OVERVIEW)
+    return _ingest(space, ingest.plan_load, *TABLE_SCHEMAS).sql(EXERCISE_OVERVIEW)
 
 
 def search_documents(
@@ -222,6 +217,6 @@ def search_documents(
 ) -> DataFrame:
     """Find the exercise documents that mention the terms, ranked per term."""
     space = Workspace(spark, data_dir)
-    plan = ingest.plan_documents(space.exercises(), space.listing())
-    documents = ingest.document_rows(plan, space.input("lake_objects"))
+    plan = ingest.plan_documents(space.exercises(["documents"]), space.listing())
+    documents = ingest.document_rows(materialize(plan), space.input("lake_objects"))
     return search.rank_hits(materialize(search.count_terms(documents, terms)))

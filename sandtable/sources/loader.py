@@ -36,8 +36,8 @@ def load(
     objects: DataFrame,
     processed_at: datetime,
     tables: Sequence[str] = tuple(_SOURCES),
-) -> dict[str, int]:
-    """Append the plan's rows to the tables, side by side; return how many were new in each.
+) -> DataFrame:
+    """Append the plan's rows to the tables, side by side, and return the plan as used.
 
     The plan is written out first so that Spark knows its size. A small plan is broadcast and
     the recordings are decoded where they are read; a large one is joined by a shuffle. A plan
@@ -55,7 +55,7 @@ def load(
 
     written = concurrently(warehouse.spark, {table: partial(fill, table) for table in tables})
     log.info("rows written to %s: %s", warehouse.namespace, written)
-    return written
+    return plan
 
 
 def with_row_counts(warehouse: Warehouse, groups: DataFrame, key: str, of_row: Column) -> DataFrame:

@@ -25,6 +25,12 @@ _MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # File layouts, as the options that both writing and reading use.
 PARQUET = {"format": "parquet"}
+# Parquet measures its buffers only every 100 to 10,000 rows, too seldom for rows of megabytes.
+BLOBS = {
+    **PARQUET,
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "4",
+}
 JSON = {"format": "json", "timestampFormat": _MICROS, "timeZone": "UTC"}
 CSV = {
     "format": "csv",

@@ -54,6 +54,9 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) LOCATION {_quoted(self._folder.path)}",
             [self.namespace],
         )
+        home = spark.catalog.getDatabase(self.namespace).locationUri
+        if Folder(spark, home).path != self._folder.path:
+            raise ValueError(f"the namespace {self.namespace} already belongs to {home}")
         for name in TABLE_SCHEMAS:
             if not self.exists(name) and self._holds_rows(name):
                 self.create(name)
@@ -76,6 +79,10 @@ class Warehouse:
             return empty_table(self.spark, TABLE_SCHEMAS[name])
         return self.spark.table(self._qualified(name))
 
+    def rows_of(self, name: str, files: DataFrame) -> DataFrame:
+        """The table's rows that came from the files, given by exercise and key."""
+        return self.read(name).join(files, ["exercise_id", "object_key"], "left_semi")
+
     def append_new(self, name: str, rows: DataFrame, files: DataFrame) -> int:
         """Append the rows whose key is not stored yet, and return how many those were.
 
@@ -87,8 +94,7 @@ class Warehouse:
             return 0
         if self.exists(name):
             key = TABLE_KEYS[name]
-            stored = self.read(name).join(files, ["exercise_id", "object_key"], "left_semi")
-            rows = rows.join(materialize(stored.select(*key)), key, "left_anti")
+            rows = rows.join(materialize(self.rows_of(name, files).select(*key)), key, "left_anti")
         counted = Observation()
         rows = rows.observe(counted, F.count("*").alias("rows"))
         rows.write.mode("append").parquet(self._location(name))

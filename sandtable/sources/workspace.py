@@ -10,7 +10,8 @@ from sandtable.operators import recordings
 from sandtable.operators.catalog import metadata, requests
 from sandtable.operators.catalog.replay import Catalog
 from sandtable.session import concurrently, empty_table
-from sandtable.sources.inputs import has_table, read_table
+from sandtable.sources.filesystem import Folder
+from sandtable.sources.inputs import has_table, read_bronze_paths, read_table
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
 from sandtable.sources.store import JSON, Store
 from sandtable.sources.warehouse import Warehouse
@@ -36,6 +37,8 @@ class Workspace:
         out_dir: str | None = None,
         namespace: str | None = None,
     ):
+        if not Folder(spark, data_dir).has(""):
+            raise FileNotFoundError(f"no data folder {data_dir}")
         self.spark = spark
         self.store = Store(spark, out_dir)
         self._data_dir = data_dir
@@ -83,6 +86,13 @@ class Workspace:
             return self.store.read(LISTING)
         return recordings.listing(self.input("lake_objects"))
 
+    def objects_below(self, paths: Collection[str]) -> tuple[DataFrame, DataFrame]:
+        """A listing that covers these bronze paths, and the objects that hold its bytes."""
+        if self.store.has(LISTING):
+            return recordings.near(self.listing(), paths), self.input("lake_objects")
+        objects = read_bronze_paths(self.spark, self._data_dir, paths)
+        return recordings.listing(objects), objects
+
     def catalog(self) -> Catalog:
         """Metadata files, manifest entries and listing together."""
         return Catalog(self.metadata_files(), self.entries(), self.listing())

@@ -18,7 +18,7 @@ from sandtable.operators.collectors.sessions import CONNECTION, SESSION, SESSION
 from sandtable.operators.packing import PART_SCHEMA
 from sandtable.session import concurrently
 from sandtable.sources.scratch import materialize
-from sandtable.sources.store import JSON, Store, Version
+from sandtable.sources.store import BLOBS, JSON, Store, Version
 from sandtable.streaming import journal, runner
 
 JOURNAL = "feed_journal"
@@ -89,7 +89,7 @@ def _write_segments(
     written = segments.index_of(parts.join(reopened, SESSION, "left_semi"))
     wanted = segments.revised_index(written, events, revised)
     if not version.has(SEGMENTS):
-        version.replace(SEGMENTS, segments.assemble(wanted, events))
+        version.replace(SEGMENTS, segments.assemble(wanted, events), BLOBS)
         return
     wanted = materialize(wanted)
     changed = wanted.join(written, written.columns, "left_anti")

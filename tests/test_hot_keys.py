@@ -1,18 +1,20 @@
 """The paths that only large groups take, forced on small input."""
 
 import random
+from contextlib import ExitStack
 from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from sandtable.operators import graph
 from sandtable.operators.analysis import encounters
+from sandtable.operators.hints import lookup
 from sandtable.operators.ordered import First, Last, Total, numbered, running
 from sandtable.session import overriding, small_table
 from sandtable.sources.inputs import read_objects
 from tests.brute_force import analysis as slow_analysis
 from tests.support import messages as m
-from tests.support.compare import assert_rows
+from tests.support.compare import assert_rows, plan_of, tuples
 from tests.support.tables import lake_object, write_tables
 
 
@@ -82,3 +84,20 @@ def test_no_encounter_is_missed_in_a_crowd(spark, tmp_path):
     objects = read_objects(spark, write_tables(tmp_path, **tables))
     result = encounters.close_encounters(objects, states_per_share=7)
     assert_rows(result, slow_analysis.close_encounters(tables))
+
+
+def test_a_lookup_lets_spark_split_a_hot_key(spark):
+    rows = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id % 50) key", "hash(id) v")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with ExitStack() as stack:
+        for setting in settings.items():
+            stack.enter_context(overriding(spark, *setting))
+        facts = rows.groupBy("key").count()
+        plain, split = rows.join(facts, "key"), lookup(rows, facts, "key")
+        assert_rows(split, tuples(plain))
+    assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)

@@ -60,13 +60,14 @@ def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
         tmp_path, collector_events=[*early, event(3, 120, payload=b"d", connection=3)]
     )
     assert streams.stream_write_segments(spark, folder, out_dir).count() == 3
-    write_tables(folder, collector_events=[event(4, 110, payload=b"c", connection=4), early[1]])
+    bridge = event(4, 110, payload=b"c", connection=4, client_ip="10.0.0.1")
+    write_tables(folder, collector_events=[bridge, early[1]])
     with stop_before_publishing(), pytest.raises(StreamingQueryException):
         streams.stream_write_segments(spark, folder, out_dir)
 
     streams.stream_write_segments(spark, folder, out_dir)
 
-    store = Store(spark, out_dir)
+    store, origin = Store(spark, out_dir), early[0]["client_ip"]
     written = recorder.segment_parts(store).select(
         "session_start", "file_name", "content", "sha256"
     )
@@ -78,10 +79,16 @@ def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
         ],
     )
     assert_rows(
-        store.read(recorder.SESSION_METADATA).select("object_key", "metadata.pdus"),
+        store.read(recorder.SESSION_METADATA).select(
+            "object_key", "metadata.pdus", "metadata.sources"
+        ),
         [
-            ("staging/192.0.2.1_2026-03-08/05-00.00/session-metadata.json", 1),
-            ("staging/192.0.2.1_2026-03-08/05-01.40/session-metadata.json", 3),
+            ("staging/192.0.2.1_2026-03-08/05-00.00/session-metadata.json", 1, [origin]),
+            (
+                "staging/192.0.2.1_2026-03-08/05-01.40/session-metadata.json",
+                3,
+                [origin, "10.0.0.1"],
+            ),
         ],
     )
     entries = store.read(recorder.STAGING_ENTRIES).select("entry_data.path")
