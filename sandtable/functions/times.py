@@ -44,6 +44,11 @@ def floor_time(time: ColumnOrName, step: timedelta) -> Column:
     return F.timestamp_micros(value - F.pmod(value, F.lit(micros(step))))
 
 
+def minute_of(time: ColumnOrName) -> Column:
+    """The minute that holds the time: the usual chunk for order-dependent work."""
+    return floor_time(time, timedelta(minutes=1))
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """``end - start`` in whole microseconds."""
     return F.unix_micros(end) - F.unix_micros(start)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from sandtable.functions import keys
 from sandtable.functions.columns import last_present, or_else
 from sandtable.functions.text import non_empty
-from sandtable.functions.times import iso_text
+from sandtable.functions.times import iso_text, minute_of
 from sandtable.operators.catalog import manifest
 from sandtable.operators.catalog.metadata import FORM_FIELDS, LISTS
-from sandtable.operators.catalog.requests import REQUEST_ORDER, request_chunk
+from sandtable.operators.catalog.requests import REQUEST_ORDER
 from sandtable.operators.ordered import Total, running
 
 
@@ -37,16 +37,11 @@ def new_exercises(creates: DataFrame) -> DataFrame:
 
 def list_as_created(entries: DataFrame, created: DataFrame) -> DataFrame:
     """The manifest with one created entry per new exercise, in place of any it had."""
-    additions = created.withColumns(
-        {
-            "entry_id": F.col("exercise_id"),
-            "entry_data": manifest.entry_data(
-                keys.EXERCISES, "exercise_id", "origin", "created_at"
-            ),
-        }
-    )
-    return manifest.remove(entries, created.select("exercise_id"), manifest.CREATED).unionByName(
-        manifest.append(entries, additions, manifest.CREATED, request_chunk(), REQUEST_ORDER)
+    data = manifest.entry_data(keys.EXERCISES, "exercise_id", "origin", "created_at")
+    additions = created.withColumns({"entry_id": F.col("exercise_id"), "entry_data": data})
+    kept = manifest.remove(entries, created.select("exercise_id"), manifest.CREATED)
+    return kept.unionByName(
+        manifest.new_entries(entries, additions, manifest.CREATED, REQUEST_ORDER)
     )
 
 
@@ -135,7 +130,9 @@ def document_lists(exercises: DataFrame, uploads: DataFrame) -> DataFrame:
     """The lists that ``add_documents`` makes, one row per element with the request behind it."""
     stored = exercises.select("exercise_id", F.posexplode("documents").alias("before", "document"))
     added = (
-        running(uploads, ["exercise_id"], request_chunk(), ["position"], turn=Total(F.lit(1)))
+        running(
+            uploads, ["exercise_id"], minute_of("requested_at"), ["position"], turn=Total(F.lit(1))
+        )
         .join(exercises.select("exercise_id", F.size("documents").alias("stored")), "exercise_id")
         .select(
             "exercise_id",

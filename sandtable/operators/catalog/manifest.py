@@ -1,5 +1,6 @@
 """The manifests, held as one table of entries in three lists."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +10,7 @@ from sandtable.functions import keys
 from sandtable.functions.columns import ColumnOrName, column, or_else
 from sandtable.functions.times import as_utc
 from sandtable.operators.hints import lookup
-from sandtable.operators.ordered import Total, running
+from sandtable.operators.ordered import Total, numbered, running
 
 CREATED = "created"
 PROCESSED = "processed"
@@ -64,29 +65,24 @@ def remove(entries: DataFrame, ids: DataFrame, *lists: str) -> DataFrame:
     return lookup(entries, ids.toDF("removed_id").distinct(), matches, "left_anti")
 
 
-def append(
-    entries: DataFrame, additions: DataFrame, list_name: str, chunk: Column, order: list[str]
+def new_entries(
+    entries: DataFrame, additions: DataFrame, list_name: str, order: Sequence[str]
 ) -> DataFrame:
-    """New entries for ``additions`` (``entry_id``, ``entry_data``), numbered after all entries.
-
-    ``chunk`` and ``order`` give their sequence, as for ``ordered.running``.
-    """
+    """Entries for ``additions`` (``entry_id``, ``entry_data``), numbered after all ``entries``."""
     last = entries.agg(or_else(F.max("entry_no"), 0)).scalar()
-    listed = additions.withColumn("list_name", F.lit(list_name))
-    return running(listed, ["list_name"], chunk, order, place=Total(F.lit(1))).select(
-        (last + F.col("place")).alias("entry_no"), "list_name", "entry_id", "entry_data"
+    in_order, _ = numbered(additions.select("entry_id", "entry_data", *order), order, "place")
+    return in_order.select(
+        (last + F.col("place")).alias("entry_no"),
+        F.lit(list_name).alias("list_name"),
+        "entry_id",
+        "entry_data",
     )
 
 
-def _entry_chunk() -> Column:
-    return F.floor(F.col("entry_no") / _ENTRIES_PER_CHUNK)
-
-
 def with_positions(entries: DataFrame) -> DataFrame:
     """Add each entry's ``list_position``, counted from 1 without gaps."""
-    return running(
-        entries, ["list_name"], _entry_chunk(), ["entry_no"], list_position=Total(F.lit(1))
-    )
+    chunk = F.floor(F.col("entry_no") / _ENTRIES_PER_CHUNK)
+    return running(entries, ["list_name"], chunk, ["entry_no"], list_position=Total(F.lit(1)))
 
 
 def _with_content(exercises: DataFrame) -> DataFrame:
@@ -126,5 +122,5 @@ def mark_processed(entries: DataFrame, done: DataFrame, processed_at: datetime)
         F.lit(as_utc(processed_at).replace(tzinfo=None).isoformat()).alias("processed_at"),
     )
     moved = done.withColumns({"entry_id": F.col("exercise_id"), "entry_data": stamped})
-    additions = append(entries, moved, PROCESSED, _entry_chunk(), ["entry_no"])
+    additions = new_entries(entries, moved, PROCESSED, ["entry_no"])
     return remove(entries, done.select("exercise_id"), CREATED).unionByName(additions)

@@ -86,7 +86,7 @@ def put(files: DataFrame, exercises: DataFrame) -> DataFrame:
 
 def simulation_paths(exercises: DataFrame) -> DataFrame:
     """Each exercise's distinct simulation paths, without trailing slashes."""
-    trimmed = F.transform("simulations.path", lambda path: F.rtrim(path, F.lit("/")))
+    trimmed = F.expr("transform(simulations.path, path -> trim(TRAILING '/' FROM path))")
     return exercises.select(
         "exercise_id", F.explode(F.array_distinct(trimmed)).alias("simulation_path")
     ).where(F.col("simulation_path") != "")

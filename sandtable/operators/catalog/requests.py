@@ -1,13 +1,11 @@
 """Checking catalog requests before they are applied."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions.columns import or_else
 from sandtable.functions.text import non_empty
-from sandtable.functions.times import floor_time, utc_date
+from sandtable.functions.times import minute_of, utc_date
 from sandtable.operators.ordered import Last, running
 
 CREATE = "create"
@@ -46,11 +44,6 @@ def accepted(requests: DataFrame, *kinds: str) -> DataFrame:
     return requests.where(is_kind(*kinds) & F.isnull("error"))
 
 
-def request_chunk() -> Column:
-    """Chunks of a minute, for order-dependent work over requests."""
-    return floor_time("requested_at", timedelta(minutes=1))
-
-
 def validated(requests: DataFrame) -> DataFrame:
     """Each request once, with the columns of ``check_forms``."""
     return check_forms(requests.dropDuplicates(["request_id"]))
@@ -109,7 +102,9 @@ def admitted_in_order(requests: DataFrame, exercises: DataFrame) -> DataFrame:
     the stored exercise is the one that requests act on.
     """
     turn = F.when(is_kind(CREATE, DELETE), F.struct("request_id", "request_kind"))
-    timeline = running(requests, ["exercise_id"], request_chunk(), ["position"], turn=Last(turn))
+    timeline = running(
+        requests, ["exercise_id"], minute_of("requested_at"), ["position"], turn=Last(turn)
+    )
     exists = F.coalesce(F.col("turn.request_kind") == CREATE, "is_stored")
     return (
         _with_stored(timeline, exercises)

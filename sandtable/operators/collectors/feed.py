@@ -18,6 +18,7 @@ from sandtable.functions.times import (
     dis_clock,
     floor_time,
     millis_past_hour,
+    minute_of,
     seconds_between,
     utc_date,
 )
@@ -44,10 +45,6 @@ def message_bytes() -> Column:
     return F.when(is_message(), or_else(F.octet_length("payload"), 0))
 
 
-def _minute(time: str = "received_at") -> Column:
-    return floor_time(time, timedelta(minutes=1))
-
-
 def _messages(events: DataFrame, port: int) -> DataFrame:
     return events.where(is_message() & (F.col("port") == port))
 
@@ -70,7 +67,11 @@ def disconnect_counts(events: DataFrame) -> DataFrame:
     """Every close with the number of closes that its collector has seen so far."""
     closes = events.where(F.col("event_kind") == "close").select(*CLIENT, *EVENT_ORDER).distinct()
     counted = running(
-        closes, ["collector_id"], _minute(), EVENT_ORDER, disconnect_count=Total(F.lit(1))
+        closes,
+        ["collector_id"],
+        minute_of("received_at"),
+        EVENT_ORDER,
+        disconnect_count=Total(F.lit(1)),
     )
     closed_at = floor_time("received_at", timedelta(milliseconds=1))
     return counted.select("event_id", *CLIENT, closed_at.alias("closed_at"), "disconnect_count")
@@ -84,7 +85,7 @@ def message_counters(events: DataFrame) -> DataFrame:
     counted = running(
         sized,
         ["collector_id"],
-        _minute(),
+        minute_of("received_at"),
         EVENT_ORDER,
         collector_messages=Total(one),
         collector_bytes=Total("bytes"),
@@ -92,7 +93,7 @@ def message_counters(events: DataFrame) -> DataFrame:
     counted = running(
         counted,
         connection,
-        _minute(),
+        minute_of("received_at"),
         EVENT_ORDER,
         packet_no=Total(one),
         opened=First("received_at"),
@@ -121,7 +122,7 @@ def reconnect_times(turns: DataFrame) -> DataFrame:
     """
     event = F.struct(*EVENT_ORDER, "event_kind")
     in_minute = Window.partitionBy(*CLIENT, "minute").orderBy("event")
-    turns = turns.select(*CLIENT, _minute().alias("minute"), event.alias("event"))
+    turns = turns.select(*CLIENT, minute_of("received_at").alias("minute"), event.alias("event"))
     inner = turns.select(*CLIENT, "event", F.lag("event").over(in_minute).alias("before"))
     across = (
         turns.groupBy(*CLIENT, "minute")
@@ -146,7 +147,7 @@ def upload_success_rates(attempts: DataFrame) -> DataFrame:
     counted = running(
         attempts.where(F.isnotnull("succeeded")).distinct(),
         ["collector_id"],
-        _minute("started_at"),
+        minute_of("started_at"),
         ["started_at", "upload_id"],
         attempt_no=Total(F.lit(1)),
         successes=Total(F.col("succeeded").cast("int")),

@@ -1,12 +1,12 @@
 """Cutting each session's messages into numbered binary segments."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.functions.times import floor_time
+from sandtable.functions.times import floor_time, instant
 from sandtable.operators import packing
 from sandtable.operators.collectors import sessions
 from sandtable.operators.collectors.feed import DIS_PORT, EVENT_ORDER
@@ -69,15 +69,14 @@ def revised_index(index: DataFrame, new_events: DataFrame, revised: DataFrame) -
 
 def assemble(index: DataFrame, events: DataFrame) -> DataFrame:
     """The bytes of the segments in a ``revised_index``, as packed parts."""
-    window = ["collector_id", "window_start"]
     pieces = (
         _with_payload(events)
         .withColumn("window_start", floor_time("received_at", FLUSH_INTERVAL))
-        .join(index, window)
+        .join(index, ["collector_id", "window_start"])
         .where(F.col("received_at").between(F.col("session_start"), F.col("session_end")))
         .withColumns({"content": F.col("payload"), "messages": F.lit(1)})
     )
-    return packing.pack(pieces, _DESCRIPTION, EVENT_ORDER, ["messages"], partition_by=window)
+    return packing.pack(pieces, _DESCRIPTION, EVENT_ORDER, ["messages"])
 
 
 def describe(parts: DataFrame) -> DataFrame:
@@ -93,16 +92,20 @@ def _part_name() -> Column:
     return F.when(F.col("part_no") == 1, F.col("file_name")).otherwise(marked)
 
 
-def as_objects(parts: DataFrame, staged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def as_objects(
+    parts: DataFrame, staged: DataFrame, ended_before: datetime | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Segments and session metadata as bronze objects, and their listing in staging.
 
     The objects are keyed by collector and session, so their bytes need no join. If one client
     opens sessions at several collectors in the same second, all folders but the first get the
-    collector's id as a suffix.
+    collector's id as a suffix. With ``ended_before``, later sessions are not listed yet.
     """
     rivals = Window.partitionBy("staging_path").orderBy("collector_id")
     suffix = F.when(F.row_number().over(rivals) > 1, F.col("collector_id"))
     staged = staged.withColumn("staging_path", F.concat_ws("-", "staging_path", suffix))
+    if ended_before:
+        staged = staged.where(F.col("session_end") < instant(ended_before))
 
     segment_files = parts.withColumn("name", _part_name())
     in_order = F.sort_array(F.collect_list(F.struct("segment_no", "name")))["name"]

@@ -169,9 +169,5 @@ def staging_entries(staged_sessions: DataFrame) -> DataFrame:
 
 def announce(entries: DataFrame, staged_sessions: DataFrame) -> DataFrame:
     """The manifest with the sessions' entries at the end of its staging list, oldest first."""
-    minute = floor_time("session_start", timedelta(minutes=1))
-    order = ["session_start", "collector_id"]
-    new = manifest.append(
-        entries, staging_entries(staged_sessions), manifest.STAGING, minute, order
-    )
-    return entries.unionByName(new)
+    additions, order = staging_entries(staged_sessions), ["session_start", "collector_id"]
+    return entries.unionByName(manifest.new_entries(entries, additions, manifest.STAGING, order))

@@ -1,4 +1,4 @@
-"""Everyday operations, written so that the optimizer picks the plan that scales."""
+"""Everyday operations, written so that the optimizer keeps to a plan that is right at scale."""
 
 from collections.abc import Sequence
 
@@ -25,3 +25,12 @@ def lookup(
     leaving the hot key to one task. Rebalancing the facts, the small side, avoids that.
     """
     return rows.join(facts.hint("rebalance"), on, how)
+
+
+def clustered(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Put each key's rows next to each other and in order, for a function over partitions.
+
+    Spark drops a repartition by the keys if a join below already provides it, and may then turn
+    that join into a broadcast, which does not. A repartition by the keys' hash always stays.
+    """
+    return rows.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sandtable.operators.hints import clustered
 from sandtable.operators.wire.blobs import Blobs
 
 PART_BYTES = 64 * 1024 * 1024
@@ -75,7 +76,6 @@ def pack(
     order: Sequence[str],
     counts: Sequence[str],
     part_bytes: int = PART_BYTES,
-    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join the ``content`` of each key's pieces in order; null adds nothing.
 
@@ -84,13 +84,10 @@ def pack(
     The ``counts`` columns are summed per part.
 
     ``sha256`` covers the file up to the end of the part. That digest cannot be computed in
-    parallel, so each file streams through one task, one part at a time. If the pieces are
-    already partitioned by some of the keys, name those in ``partition_by`` to save a shuffle.
+    parallel, so each file streams through one task, one part at a time.
     """
-    arranged = (
-        pieces.repartition(*(partition_by or keys))
-        .sortWithinPartitions(*keys, *order)
-        .selectExpr(*keys, *[f"CAST({name} AS bigint) AS {name}" for name in counts], "content")
+    arranged = clustered(pieces, keys, order).selectExpr(
+        *keys, *[f"CAST({name} AS bigint) AS {name}" for name in counts], "content"
     )
     schema = StructType(arranged.schema.fields[:-1] + StructType.fromDDL(PART_SCHEMA).fields)
 

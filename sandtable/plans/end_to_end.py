@@ -1,4 +1,4 @@
-"""The whole flow in one run, from the live feed to the exercise tables."""
+"""Flows that go all the way from the live feed to the exercise tables, or to files."""
 
 from datetime import datetime, timezone
 
@@ -10,8 +10,10 @@ from sandtable.operators import ingest, recordings
 from sandtable.operators.catalog import folders, metadata, replay
 from sandtable.operators.collectors import segments, sessions
 from sandtable.sources import loader
+from sandtable.sources.export import export_files
 from sandtable.sources.inputs import stream_table
 from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Store
 from sandtable.sources.workspace import Workspace
 from sandtable.streaming import recorder
 from sandtable.streaming.runner import await_all
@@ -40,7 +42,7 @@ def recording_to_tables(
     is_staged = space.store.has(HANDED_OVER)
     if not is_staged:
         await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space.store))
-    staged = recorder.result(space.store)
+    staged = recorder.staged_sessions(space.store)
     recorded, listing = segments.as_objects(recorder.segment_parts(space.store), staged)
     if not is_staged:
         space.save(
@@ -60,6 +62,34 @@ def recording_to_tables(
     return _trace(space)
 
 
+def recording_to_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_dir: str | None = None,
+    ended_before: datetime | None = None,
+) -> DataFrame:
+    """Record the feed and upload each session's segments and metadata as ordinary files.
+
+    ``export_dir`` stands for the bronze bucket. Uploaded files are never revised, so a job that
+    runs repeatedly should pass an ``ended_before`` that leaves late events enough time. Returns
+    one row per session folder with the files and bytes that were uploaded for it.
+    """
+    store = Store(spark, out_dir)
+    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), store))
+    staged = recorder.staged_sessions(store)
+    objects, listing = segments.as_objects(recorder.segment_parts(store), staged, ended_before)
+    contents = objects.selectExpr("object_key AS source_key", "1 AS part_no", "content")
+    uploaded = export_files(
+        listing.join(contents, "source_key"),
+        F.col("object_key"),
+        export_dir or f"{store.path}/objects/{keys.BRONZE}",
+    )
+    return uploaded.groupBy(keys.parent("path").alias("session_folder")).agg(
+        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+    )
+
+
 def _trace(space: Workspace) -> DataFrame:
     folder = keys.parent("object_key")
     is_live = F.col("source_key").startswith(f"{segments.SOURCE_AREA}/")

@@ -216,4 +216,5 @@ def collect_platform_metrics(
     with space.store.change() as version:
         statuses = totals.withColumn("as_of", instant(as_of))
         version.upsert(EXPERIMENT_HEALTH, statuses, ["experiment_id", "as_of"])
+        version.tidy(EXPERIMENT_HEALTH)
     return rows

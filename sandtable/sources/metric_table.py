@@ -41,6 +41,7 @@ class MetricTable:
             repeated = written.groupBy(*METRIC_KEY).count().where("count > 1").first()
             if repeated:
                 raise ValueError(f"the metric key would not be unique: {repeated}")
+            version.tidy(NAME)
 
     def self_check(self) -> None:
         """Prove that the table takes writes: insert a probe, read it, and delete all probes."""

@@ -35,6 +35,7 @@ JSON = {"format": "json", "timestampFormat": _MICROS, "timeZone": "UTC"}
 CSV = {
     "format": "csv",
     "header": "true",
+    "enforceSchema": "false",
     "timestampFormat": _MILLIS,
     "timeZone": "UTC",
     "escape": '"',
@@ -45,6 +46,7 @@ CSV = {
 }
 PRECISE_CSV = {**CSV, "timestampFormat": _MICROS}
 
+_MANY_PIECES = 64
 _PIECE_PREFIX = "piece-"
 _RECORD = "_versions/{:010d}.json"
 
@@ -122,15 +124,10 @@ class Version:
         ]
         if not table["key"]:
             return spark.read.load(folders, schema=fields, **table["layout"])
-
-        key = table["key"]
-        marked = StructType(list(fields)).add("_piece", "integer").add("_removed", "boolean")
+        marked = StructType(list(fields)).add("_removed", "boolean").add("_piece", "integer")
         base = spark.read.load(folders[0], schema=fields, **table["layout"])
         changes = spark.read.load(folders[1:], schema=marked, **table["layout"])
-        newest = changes.groupBy(*key).agg(F.max("_piece").alias("_piece"))
-        current = changes.where(~F.col("_removed")).join(newest, [*key, "_piece"], "left_semi")
-        untouched = base.join(newest, key, "left_anti")
-        return untouched.select(*fields.names).union(current.select(*fields.names))
+        return _with_changes(base, changes, table["key"])
 
     def replace(self, name: str, rows: DataFrame, layout: dict = PARQUET) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
@@ -150,7 +147,7 @@ class Version:
             written = self.replace(name, rows, layout)
         else:
             if self.tables[name]["key"]:
-                self.compact(name)
+                self._compact(name)
             layout = self.tables[name]["layout"]
             piece, written = self._write(name, self._conformed(name, rows), layout)
             self.tables[name]["pieces"].append(piece)
@@ -175,16 +172,13 @@ class Version:
         if not self.has(name):
             return self.replace(name, rows, layout)
         if self.tables[name]["key"] != list(key):
-            self.compact(name)
+            self._compact(name)
         table = self.tables[name]
-        changes = self._conformed(name, rows).withColumns(
-            {"_piece": F.lit(len(table["pieces"])), "_removed": F.lit(False)}
-        )
+        changes = self._conformed(name, rows).withColumn("_removed", F.lit(False))
         if stale is not None:
-            removals = stale.select(*key).withColumns(
-                {"_piece": F.lit(len(table["pieces"])), "_removed": F.lit(True)}
-            )
+            removals = stale.select(*key).withColumn("_removed", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
+        changes = changes.withColumn("_piece", F.lit(len(table["pieces"])))
         piece, written = self._write(name, changes, table["layout"])
         table["pieces"].append(piece)
         table["key"] = list(key)
@@ -195,9 +189,13 @@ class Version:
         kept = self.read(name).where(~condition.eqNullSafe(True))
         self.replace(name, kept, self.tables[name]["layout"])
 
-    def compact(self, name: str, above: int = 1) -> None:
-        """Rewrite a table as one piece if it has more than ``above``, to keep reads fast."""
-        if self.has(name) and len(self.tables[name]["pieces"]) > above:
+    def tidy(self, *names: str) -> None:
+        """Rewrite as one piece each table that has gathered many, to keep reads fast."""
+        for name in names:
+            self._compact(name, above=_MANY_PIECES)
+
+    def _compact(self, name: str, above: int = 1) -> None:
+        if len(self.tables[name]["pieces"]) > above:
             self.replace(name, self.read(name), self.tables[name]["layout"])
 
     def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
@@ -210,3 +208,11 @@ class Version:
         rows.write.save(path, **layout)
         written = self._store.spark.read.load(escape_glob(path), schema=rows.schema, **layout)
         return {"folder": folder}, written
+
+
+def _with_changes(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    """A table after its upserts: for each key, the last piece that mentions it decides."""
+    newest = changes.groupBy(*key).agg(F.max("_piece").alias("_piece"))
+    current = changes.where(~F.col("_removed")).join(newest, [*key, "_piece"], "left_semi")
+    untouched = base.join(newest, key, "left_anti")
+    return untouched.select(base.columns).union(current.select(base.columns))

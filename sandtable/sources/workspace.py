@@ -150,7 +150,9 @@ class Workspace:
                 writes[LISTING] = partial(version.replace, LISTING, listing)
             if entries is not None:
                 writes[MANIFEST] = partial(version.replace, MANIFEST, _as_json(entries), JSON)
-            return concurrently(self.spark, writes)
+            written = concurrently(self.spark, writes)
+            version.tidy(*logs)
+        return written
 
 
 def _as_json(entries: DataFrame) -> DataFrame:

@@ -45,6 +45,11 @@ def start(
 
 def result(store: Store) -> DataFrame:
     """The sessions so far, including those that are still open."""
+    return staged_sessions(store).drop("addresses")
+
+
+def staged_sessions(store: Store) -> DataFrame:
+    """The sessions so far, with all that their metadata files need."""
     return sessions.staged(store.read(SESSIONS, SESSION_SCHEMA))
 
 

@@ -7,8 +7,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sandtable.sources.store import Store, Version
 
-PIECES_BEFORE_COMPACTION = 64
-
 
 def checkpoint_path(store: Store, name: str) -> str:
     """Where a stream keeps its progress: beside the tables that it writes."""
@@ -43,8 +41,7 @@ def apply_batches(
             return
         with store.change() as version:
             step(version, batch)
-            for table in compact:
-                version.compact(table, above=PIECES_BEFORE_COMPACTION)
+            version.tidy(*compact)
             version.batches[name] = batch_id
 
     return launch(

@@ -8,9 +8,19 @@ import pytest
 
 from sandtable.session import build_session
 from sandtable.sources.schemas import SCHEMAS
-from tests.support import awkward
+from tests.support import awkward, tangled
 from tests.support.tables import load_tables, write_tables
 
+# Small input would otherwise sit in one partition and one Arrow batch, with every join planned
+# as a broadcast, which hides mistakes about where rows are.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "37",
+}
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
@@ -26,11 +36,11 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.ui.showConsoleProgress": "false",
+            **AS_IF_LARGE,
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -48,9 +58,9 @@ def samples() -> Path:
 def tables(samples, pytestconfig) -> dict[str, list[dict]]:
     """The sample tables with awkward rows mixed in, in shuffled order."""
     loaded = load_tables(samples / pytestconfig.getoption("--tables"))
-    extra = awkward.rows()
+    edge_cases, clashes = awkward.rows(), tangled.rows()
     for name in SCHEMAS:
-        loaded[name] += extra[name]
+        loaded[name] += edge_cases[name] + clashes[name]
         random.Random(1).shuffle(loaded[name])
     return loaded
 

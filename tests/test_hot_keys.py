@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from sandtable.operators import graph
 from sandtable.operators.analysis import encounters
-from sandtable.operators.hints import lookup
+from sandtable.operators.hints import clustered, lookup
 from sandtable.operators.ordered import First, Last, Total, numbered, running
 from sandtable.session import overriding, small_table
 from sandtable.sources.inputs import read_objects
@@ -43,8 +43,7 @@ def test_running_measures_carry_across_chunks(spark):
 
 def test_numbering_spans_ranges_with_a_hot_value(spark):
     rows = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id % 100) AS value", "id")
-    with overriding(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        result, total = numbered(rows, [F.desc("value"), "id"], "place")
+    result, total = numbered(rows, [F.desc("value"), "id"], "place")
     expected = sorted((-(n % 100 if n % 3 else 0), n) for n in range(3000))
     assert len(result.inputFiles()) > 1 and total == 3000
     assert_rows(result, [(-value, n, place) for place, (value, n) in enumerate(expected, start=1)])
@@ -89,7 +88,7 @@ def test_no_encounter_is_missed_in_a_crowd(spark, tmp_path):
 def test_a_lookup_lets_spark_split_a_hot_key(spark):
     rows = spark.range(0, 90_000, 1, 6).selectExpr("if(id % 3 = 0, 0, id % 50) key", "hash(id) v")
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
@@ -101,3 +100,12 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark):
         plain, split = rows.join(facts, "key"), lookup(rows, facts, "key")
         assert_rows(split, tuples(plain))
     assert "skew=true" in plan_of(split) and "skew=true" not in plan_of(plain)
+
+
+def test_a_key_stays_together_when_a_join_below_becomes_a_broadcast(spark):
+    pieces = spark.range(0, 6000, 1, 3).selectExpr("id % 5 AS key", "id")
+    joined = pieces.join(spark.range(5).toDF("key"), "key")
+    with overriding(spark, "spark.sql.adaptive.autoBroadcastJoinThreshold", "1k"):
+        rows = clustered(joined, ["key"], ["id"]).mapInArrow(lambda batches: batches, joined.schema)
+        places = set(tuples(rows.select("key", F.spark_partition_id())))
+    assert len(places) == 5

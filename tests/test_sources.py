@@ -109,10 +109,12 @@ def test_disconnect_counts_are_appended_once_and_revised_by_late_closes(spark, t
         folder = write_tables(tmp_path, collector_events=[close])
         result = collectors.disconnect_counts(spark, folder, out_dir)
         assert_rows(result.select("event_id", "disconnect_count"), enumerate(counts, start=1))
-    (appended,) = Path(out_dir).glob("disconnect_count/piece-0000000002-*/*.csv")
-    assert appended.read_text().splitlines() == [
-        "event_id,collector_id,client_ip,closed_at,disconnect_count",
-        "2,1,::ffff:192.0.2.1,2026-03-08T05:00:20.000Z,2",
+    appended = Path(out_dir).glob("disconnect_count/piece-0000000002-*/*.csv")
+    files = [file.read_text().splitlines() for file in appended]
+    header = "event_id,collector_id,client_ip,closed_at,disconnect_count"
+    assert {lines[0] for lines in files} == {header}
+    assert [line for lines in files for line in lines[1:]] == [
+        "2,1,::ffff:192.0.2.1,2026-03-08T05:00:20.000Z,2"
     ]
 
 

@@ -2,11 +2,12 @@
 
 import hashlib
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from sandtable.plans import streams, streams_sql
+from sandtable.plans import end_to_end, lake, streams, streams_sql
 from sandtable.sources.store import Store
 from sandtable.streaming import bursts, recorder
 from tests.brute_force import catalog as slow_catalog
@@ -35,6 +36,7 @@ def forget_last_commit(out_dir):
 
 
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
+@patch("sandtable.sources.store._MANY_PIECES", 2)
 def test_shuffled_batches_and_a_restart_change_nothing(spark, tables, tmp_path, out_dir, job):
     name, expected = CASES[job]
     folder = write_tables(tmp_path / "data", exercise_metadata=tables["exercise_metadata"])
@@ -112,3 +114,17 @@ def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path
     assert_rows(result, [first, (1, at(70), at(70), 1, 0), (1, at(100), at(100), 1, 0)])
     assert_rows(bursts.published(store), [first])
     assert records(store.read(bursts.LATE_MESSAGES)) == [late]
+
+
+def test_uploaded_files_are_the_segments_and_agree_with_their_metadata(spark, data_dir, out_dir):
+    settled = end_to_end.recording_to_files(spark, data_dir, out_dir, ended_before=at(100)).count()
+
+    uploaded = end_to_end.recording_to_files(spark, data_dir, out_dir)
+
+    assert 0 < settled < uploaded.count() == len(run_sql(data_dir, streams_sql.RECORDED_SESSIONS))
+    files = Path(out_dir, "objects").rglob("session-p*")
+    digests = run_sql(data_dir, streams_sql.RECORDED_SEGMENTS)["sha256"].to_pylist()
+    assert sorted(hashlib.sha256(f.read_bytes()).hexdigest() for f in files) == sorted(digests)
+    audit = lake.audit_session_uploads(spark, out_dir).where("missing_files + unlisted_files = 0")
+    found = audit.selectExpr("session_folder", "stored_files + 1")
+    assert_rows(found, tuples(uploaded.select("session_folder", "files")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sandtable.operators import ingest, packing
 from sandtable.operators.collectors import senders
 from sandtable.operators.wire import dis, pdf, protobuf
-from sandtable.plans import messages
+from sandtable.plans import collectors, lake, messages
 from sandtable.session import small_table
 from sandtable.sources.export import export_files
 from sandtable.sources.inputs import read_objects
@@ -96,7 +96,8 @@ def test_a_large_file_is_packed_in_bounded_parts_and_exported_whole(spark, tmp_p
     )
     target = tmp_path / "an export"
     for _ in range(2):
-        assert export_files(parts, F.col("name"), str(target)) == 2
+        receipts = export_files(parts, F.col("name"), str(target))
+        assert_rows(receipts, [(name, len(data)) for name, data in whole.items()])
     files = [path for path in target.rglob("*") if path.is_file()]
     assert {str(path.relative_to(target)): path.read_bytes() for path in files} == whole
 
@@ -142,3 +143,10 @@ def test_overlong_text_from_any_extractor_is_cut_and_marked(spark, tmp_path):
     rows = ingest.document_rows(plan, objects, lambda data: [" ", "é" * int(data)])
     texts = dict(tuples(rows.select("object_key", "extracted_text")))
     assert texts == {"fits": "é" * 1_000_000, "over": "é" * 1_000_000 + "...[TRUNCADO]"}
+
+
+@pytest.mark.parametrize("job", [lake.compact_session_segments, collectors.encode_protobuf_replay])
+def test_exported_files_have_the_reported_digests(spark, data_dir, tmp_path, job):
+    reported = job(spark, data_dir, export_dir=str(tmp_path)).select("sha256")
+    files = [path for path in tmp_path.rglob("*") if path.is_file()]
+    assert_rows(reported, [(hashlib.sha256(path.read_bytes()).hexdigest(),) for path in files])
