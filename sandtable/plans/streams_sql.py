@@ -4,10 +4,14 @@ from sandtable.plans.collectors_sql import CONNECTIONS, EVENTS
 from sandtable.plans.monitoring_sql import LOG_LINES
 
 _SESSION_EVENTS = f"""
-SELECT *, min(received_at) OVER whole AS session_start, first(client_ip) OVER whole AS origin,
-    first(port) OVER whole AS first_port
-FROM ({EVENTS}) JOIN ({CONNECTIONS}) USING (collector_id, connection_id)
-WINDOW whole AS (PARTITION BY collector_id, session_no ORDER BY received_at, event_id)"""
+WITH placed AS (
+    SELECT * FROM ({EVENTS}) JOIN ({CONNECTIONS}) USING (collector_id, connection_id)
+), openings AS (
+    SELECT DISTINCT ON (collector_id, session_no) collector_id, session_no,
+        received_at AS session_start, client_ip AS origin, port AS first_port
+    FROM placed ORDER BY received_at, event_id
+)
+SELECT * FROM placed JOIN openings USING (collector_id, session_no)"""
 
 RECORDED_SESSIONS = f"""
 SELECT collector_id, session_start, max(received_at) AS session_end, origin, first_port AS port,
@@ -44,16 +48,16 @@ QUALIFY event_kind = 'open' AND lag(event_kind) OVER client = 'close'"""
 MESSAGE_BURSTS = f"""
 WITH punctual AS (
     SELECT *, received_at > INTERVAL 10 SECOND + lag(received_at) OVER (
-        PARTITION BY collector_id ORDER BY received_at) AS after_silence
+        PARTITION BY collector_id ORDER BY received_at, event_id) AS after_silence
     FROM ({EVENTS}) WHERE event_kind = 'message' AND landed_at <= received_at + INTERVAL 60 SECOND
 ), numbered AS (
-    SELECT *, count(*) FILTER (after_silence) OVER (
-        PARTITION BY collector_id ORDER BY received_at) AS burst
+    SELECT *, sum(after_silence::INTEGER) OVER (
+        PARTITION BY collector_id ORDER BY received_at, event_id ROWS UNBOUNDED PRECEDING) AS burst
     FROM punctual
 )
 SELECT collector_id, min(received_at) AS burst_start, max(received_at) AS burst_end,
     count(*) AS messages, sum(bytes)::BIGINT AS total_bytes
-FROM numbered GROUP BY collector_id, burst"""
+FROM numbered GROUP BY collector_id, coalesce(burst, 0)"""
 
 ACCESS_WINDOWS = f"""
 SELECT experiment_id, to_timestamp(floor(epoch(shipped_at) / 1200) * 1200) AS window_start,

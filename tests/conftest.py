@@ -2,6 +2,7 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -74,6 +75,16 @@ def data_dir(tables, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """A future result for the ``job`` of each selected test in a module, run side by side."""
+    tests = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=4)
+    jobs = [item.callspec.params["job"] for item in tests]
+    yield {job: pool.submit(lambda job: job(spark, data_dir).toArrow(), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     """A folder for a job's results."""

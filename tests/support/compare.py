@@ -41,11 +41,11 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_rows(
-    actual: DataFrame, expected: pa.Table | Iterable[tuple], tolerance: float = 1e-7
+    actual: DataFrame | pa.Table, expected: pa.Table | Iterable[tuple], tolerance: float = 1e-7
 ) -> None:
     """Fail unless the rows are the same, and there are some. Floats may differ slightly."""
     if isinstance(expected, pa.Table):
-        assert actual.columns == expected.column_names
+        assert actual.schema.names == expected.schema.names
         expected = tuples(expected)
     got, wanted = sorted(tuples(actual), key=_order), sorted(expected, key=_order)
     assert wanted

@@ -34,9 +34,10 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
         target = Path(folder) / f"{name}.parquet"
         target.mkdir(parents=True, exist_ok=True)
         number = len(list(target.iterdir()))
-        file = target / f"part-{number:03d}.parquet"
-        pq.write_table(pa.Table.from_pylist(rows, _schema(name)), file)
-        os.utime(file, (time.time() + number,) * 2)
+        draft = target / "_draft"
+        pq.write_table(pa.Table.from_pylist(rows, _schema(name)), draft)
+        os.utime(draft, (time.time() + number,) * 2)
+        draft.rename(target / f"part-{number:03d}.parquet")
     return str(folder)
 
 

@@ -8,8 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sandtable.plans import end_to_end, lake, streams, streams_sql
+from sandtable.sources.inputs import stream_table
 from sandtable.sources.store import Store
-from sandtable.streaming import bursts, recorder
+from sandtable.streaming import bursts, reconnects, recorder
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
 from tests.brute_force import messages as slow_messages
@@ -128,3 +129,17 @@ def test_uploaded_files_are_the_segments_and_agree_with_their_metadata(spark, da
     audit = lake.audit_session_uploads(spark, out_dir).where("missing_files + unlisted_files = 0")
     found = audit.selectExpr("session_folder", "stored_files + 1")
     assert_rows(found, tuples(uploaded.select("session_folder", "files")))
+
+
+def test_a_continuous_stream_picks_up_files_as_they_land(spark, tmp_path, out_dir):
+    folder = write_tables(tmp_path, collector_events=[event(1, 0, "close")])
+    store = Store(spark, out_dir)
+    (query,) = reconnects.start(stream_table(spark, folder, "collector_events"), store, "1 second")
+    try:
+        query.processAllAvailable()
+        assert reconnects.result(store).isEmpty()
+        write_tables(folder, collector_events=[event(2, 2.5, "open", connection=2)])
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert tuples(reconnects.result(store).select("reestablishment_seconds")) == [(2.5,)]
