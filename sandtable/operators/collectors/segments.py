@@ -97,7 +97,7 @@ def as_objects(
 ) -> tuple[DataFrame, DataFrame]:
     """Segments and session metadata as bronze objects, and their listing in staging.
 
-    The objects are keyed by collector and session, so their bytes need no join. If one client
+    The objects keep their keys, by collector and session, when the listing moves. If one client
     opens sessions at several collectors in the same second, all folders but the first get the
     collector's id as a suffix. With ``ended_before``, later sessions are not listed yet.
     """

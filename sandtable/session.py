@@ -63,3 +63,13 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep a micro-batch in the cache while a ``with`` block uses it more than once."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()

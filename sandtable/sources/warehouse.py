@@ -1,6 +1,7 @@
 """The namespace of catalog tables that analysts query."""
 
 import hashlib
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ class Warehouse:
             f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) LOCATION {_quoted(self._folder.path)}",
             [self.namespace],
         )
-        home = spark.catalog.getDatabase(self.namespace).locationUri
+        home = unquote(spark.catalog.getDatabase(self.namespace).locationUri)
         if Folder(spark, home).path != self._folder.path:
             raise ValueError(f"the namespace {self.namespace} already belongs to {home}")
         for name in TABLE_SCHEMAS:

@@ -65,7 +65,10 @@ def published(store: Store) -> DataFrame:
 
 
 def result(store: Store) -> DataFrame:
-    """The published bursts and those still open in the state of the stopped stream."""
+    """The published bursts and those still open in the state of the stopped stream.
+
+    Spark's state reader cannot open a path that needs escaping in a URI, such as one with spaces.
+    """
     if not _has_run(store):
         return published(store)
     state = store.spark.read.format("statestore").load(runner.checkpoint_path(store, BURSTS))

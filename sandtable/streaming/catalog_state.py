@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sandtable.functions.columns import or_else
 from sandtable.operators.catalog import requests
 from sandtable.operators.catalog.requests import CREATE, DELETE, UPDATE, is_kind
+from sandtable.session import cached
 from sandtable.sources.store import Store, Version
 from sandtable.streaming import runner
 
@@ -53,18 +54,17 @@ def _merge(version: Version, histories: DataFrame) -> None:
     has_base = F.isnotnull("base")
 
     def current(update: str, member: str, stored: str) -> Column:
+        """The update's value if it follows the last create, else the create's or the stored."""
         follows_base = or_else(F.col(f"{update}.position") > F.col("base.position"), ~has_base)
         unpatched = F.when(has_base, F.col(f"base.{member}")).otherwise(F.col(stored))
         patched = F.when(follows_base, F.col(f"{update}.{member}"))
         return F.coalesce(patched, unpatched).alias(stored)
 
-    histories.persist()
-    try:
+    before = version.read(CATALOG).withColumn("is_stored", F.lit(True))
+    with cached(histories):
         existing = (
-            histories.join(
-                version.read(CATALOG).withColumn("stored", F.lit(True)), "exercise_id", "left"
-            )
-            .where(F.coalesce(F.col("base.request_kind") == CREATE, "stored"))
+            histories.join(before, "exercise_id", "left")
+            .where(F.coalesce(F.col("base.request_kind") == CREATE, "is_stored"))
             .select(
                 "exercise_id",
                 *[current(f"new_{field}", field, field) for field in FIELDS],
@@ -73,5 +73,3 @@ def _merge(version: Version, histories: DataFrame) -> None:
         )
         deleted = histories.where(F.col("base.request_kind") == DELETE)
         version.upsert(CATALOG, existing, ["exercise_id"], stale=deleted)
-    finally:
-        histories.unpersist()

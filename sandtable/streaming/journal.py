@@ -8,6 +8,7 @@ of the journal that is at least as new as the batch's oldest event.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sandtable.session import cached
 from sandtable.sources.store import Version
 
 
@@ -26,12 +27,9 @@ def record_new(version: Version, name: str, batch: DataFrame) -> DataFrame:
     """Journal the events of the batch that were not seen before, and return them."""
     if not version.has(name):
         return _append(version, name, batch)
-    batch.persist()
-    try:
+    with cached(batch):
         seen = read_since(version, name, earliest_micros(batch, "received_at"))
         return _append(version, name, batch.join(seen, "event_id", "left_anti"))
-    finally:
-        batch.unpersist()
 
 
 def _append(version: Version, name: str, events: DataFrame) -> DataFrame:

@@ -87,5 +87,5 @@ def results(request, spark, data_dir):
 
 @pytest.fixture
 def out_dir(tmp_path) -> str:
-    """A folder for a job's results."""
-    return str(tmp_path / "out")
+    """A folder for a job's results, with a name that needs escaping in a URI."""
+    return str(tmp_path / "out put")

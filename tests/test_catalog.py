@@ -1,6 +1,7 @@
 """What the catalog jobs leave behind equals what handling requests one by one leaves."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -80,7 +81,7 @@ def test_the_manifest_is_written_as_json_and_a_second_run_moves_nothing(spark, t
     for _ in range(2):
         moved = catalog.mark_exercises_processed(spark, folder, out_dir)
         assert tuples(moved) == [("processed", 1, "a", None, None, None, "2026-03-16T00:00:00")]
-    lines = {line for file in tmp_path.glob("out/manifest/*/*.json") for line in file.open()}
+    lines = {line for file in Path(out_dir).glob("manifest/*/*.json") for line in file.open()}
     assert [json.loads(line) for line in lines] == [
         {
             "list": "processed",

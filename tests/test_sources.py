@@ -5,6 +5,7 @@ import os
 import shutil
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from sandtable.session import empty_table, small_table
 from sandtable.sources.inputs import read_table
 from sandtable.sources.metric_table import MetricTable
 from sandtable.sources.schemas import SCHEMAS
-from sandtable.sources.scratch import materialize
+from sandtable.sources.scratch import materialize, new_folder
 from sandtable.sources.store import Store
+from sandtable.sources.warehouse import Warehouse
 from sandtable.sources.workspace import Workspace
 from tests.support import messages as m
 from tests.support.compare import assert_rows, tuples
@@ -163,3 +165,32 @@ def test_landed_files_that_a_job_does_not_need_are_not_opened(spark, tmp_path):
     for name in unneeded:
         Path(folder, name).unlink()
     assert tuples(headers.select("object_key")) == [("a/100% b+c.bin",)]
+
+
+def test_a_namespace_belongs_to_one_folder(spark, tmp_path):
+    folder = str(tmp_path / "the team's tables")
+    Warehouse(spark, folder, "taken")
+    assert Warehouse(spark, folder, "taken").sql("SELECT * FROM dis_messages").isEmpty()
+    with pytest.raises(ValueError, match="already belongs"):
+        Warehouse(spark, str(tmp_path / "other"), "taken")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        new_folder(cluster, "run")
+
+
+def test_health_totals_are_stored_as_metrics(spark, data_dir, out_dir):
+    report = monitoring.system_health_report(spark, data_dir, out_dir)
+    stored = MetricTable(Workspace(spark, data_dir, out_dir)).read()
+    totals = stored.where("component = 'system_aggregate' AND created_at = collection_timestamp")
+    assert totals.count() == 5 * report.count()
+    assert_rows(
+        totals.where("metric_name = 'cpu_total'").selectExpr(
+            "experiment_id", "collection_timestamp", "double(metric_value)"
+        ),
+        tuples(report.select("experiment_id", "cycle_at", "cpu_total")),
+    )

@@ -7,10 +7,15 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sandtable.functions import keys
+from sandtable.operators.collectors import segments, sessions
+from sandtable.operators.packing import PART_SCHEMA
 from sandtable.plans import end_to_end, lake, streams, streams_sql
-from sandtable.sources.inputs import stream_table
+from sandtable.session import small_table
+from sandtable.sources.inputs import read_table, stream_table
 from sandtable.sources.store import Store
-from sandtable.streaming import bursts, reconnects, recorder
+from sandtable.streaming import access_windows, bursts, reconnects, recorder
+from sandtable.streaming.runner import await_all
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
 from tests.brute_force import messages as slow_messages
@@ -100,7 +105,8 @@ def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
         streams.stream_record_sessions(spark, folder, out_dir)
 
 
-def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path, out_dir):
+def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path):
+    out_dir = str(tmp_path / "out")
     late = event(9, 15, payload=b"late", delay=61)
     folder = write_tables(tmp_path, collector_events=[event(1, 0, payload=b"a"), event(2, 70)])
     store = Store(spark, out_dir)
@@ -143,3 +149,34 @@ def test_a_continuous_stream_picks_up_files_as_they_land(spark, tmp_path, out_di
     finally:
         query.stop()
     assert tuples(reconnects.result(store).select("reestablishment_seconds")) == [(2.5,)]
+
+
+def test_the_parts_of_a_large_segment_are_staged_in_recording_order(spark, tmp_path):
+    folder = write_tables(tmp_path, collector_events=[event(1, 0)])
+    events = sessions.sized(read_table(spark, folder, "collector_events"))
+    staged = sessions.staged(sessions.merge_spans(sessions.connections(events)))
+    places = [(9, 1), (9, 2), (9, 10), (10, 1)]
+    parts = small_table(
+        spark,
+        [
+            (1, at(0), at(0), segment, f"session-pdus_{segment}.bin", at(0), 1, part, b"", size, "")
+            for size, (segment, part) in enumerate(places)
+        ],
+        f"{segments.INDEX_SCHEMA}, {PART_SCHEMA}",
+    )
+    _, listing = segments.as_objects(parts, staged)
+    ordered = listing.where(keys.has_kind("object_key", "DIS")).sort(keys.file_order("object_key"))
+    assert tuples(ordered.select("size_bytes")) == [(0,), (1,), (2,), (3,)]
+
+
+def test_access_windows_can_forget_what_is_too_late(spark, tmp_path, out_dir):
+    store = Store(spark, out_dir)
+    for times in ([0, 9000], [1, 9001]):
+        lines = [
+            {"line_id": time, "experiment_id": "x", "shipped_at": at(time), "log_line": "-"}
+            for time in times
+        ]
+        log = stream_table(spark, write_tables(tmp_path, access_log=lines), "access_log")
+        await_all(access_windows.start(log, store, lateness="1 hour"))
+    counts = access_windows.result(store).select("window_start", "requests")
+    assert_rows(counts, [(at(0), 1), (at(8400), 2)])
