@@ -80,6 +80,8 @@ def disconnect_counts(events: DataFrame) -> DataFrame:
 def message_counters(events: DataFrame) -> DataFrame:
     """Every message with its connection's packet number and rate and its collector's totals."""
     connection = ["collector_id", "connection_id"]
+    # Stated up front, this condition is the same in both passes, so they share one scan.
+    events = events.where(F.isnotnull("connection_id"))
     sized = events.select(*connection, *EVENT_ORDER, message_bytes().alias("bytes")).distinct()
     one = F.isnotnull("bytes").cast("int")
     counted = running(

@@ -83,22 +83,19 @@ def compact(objects: DataFrame, part_bytes: int = packing.PART_BYTES) -> DataFra
     session's last task only has to pass on a few large pieces. Returns ``packing.pack`` parts.
     """
     files = recordings.files(objects, "DIS", "session_folder", "file_order")
-    first_copies = (
+    # The rows that describe files have no frame, so each session's end up in a group of their own.
+    pieces = (
         dis.whole_frames(files)
-        .groupBy("frame", "session_folder")
-        .agg(F.min(recordings.recording_order()).alias("place"), F.count("*").alias("copies"))
-        .selectExpr(
-            "session_folder",
-            "place.*",
-            "frame AS content",
-            "1 AS frames_kept",
-            "copies - 1 AS repeats_dropped",
+        .groupBy(F.col("frame").alias("content"), "session_folder")
+        .agg(
+            F.min(recordings.recording_order()).alias("place"),
+            F.count("file_bytes").alias("source_files"),
+            or_else(F.sum("file_bytes"), 0).alias("source_bytes"),
+            F.least(F.count("byte_offset"), F.lit(1)).alias("frames_kept"),
+            F.greatest(F.count("byte_offset") - 1, F.lit(0)).alias("repeats_dropped"),
         )
+        .select("*", "place.*")
     )
-    sources = files.selectExpr(
-        "session_folder", "file_order", "1 AS source_files", "length(content) AS source_bytes"
-    )
-    pieces = first_copies.unionByName(sources, allowMissingColumns=True).fillna(0)
     per_file = packing.pack(
         pieces, ["session_folder", "file_order"], ["byte_offset"], COMPACTION_COUNTS, part_bytes
     )

@@ -223,14 +223,25 @@ def rejects(files: DataFrame) -> DataFrame:
 
 
 def whole_frames(files: DataFrame) -> DataFrame:
-    """One row per whole frame of any known type, with its bytes in ``frame``."""
+    """One row per whole frame of any known type, with its ``byte_offset`` and its ``frame`` bytes.
 
-    def cut_frames(blobs: Blobs) -> tuple[_Stops, Columns]:
+    Each file also gives one row that has only its ``file_bytes``, so that files can be counted
+    and measured without being read again.
+    """
+
+    def cut_frames(blobs: Blobs) -> tuple[np.ndarray, Columns]:
         stops = _scan(blobs, list(BODIES))
         frames = stops.pick(stops.verdict == WHOLE)
-        return frames, {"frame": blobs.cut(frames.at, frames.size)}
+        of_frames = {
+            "byte_offset": frames.at - blobs.starts[frames.row],
+            "frame": blobs.cut(frames.at, frames.size),
+        }
+        of_files = {"file_bytes": blobs.ends - blobs.starts}
+        both = pa.concat_tables(map(pa.table, (of_frames, of_files)), promote_options="default")
+        origin = np.append(frames.row, np.arange(len(blobs.starts)))
+        return origin, {name: both[name].combine_chunks() for name in both.column_names}
 
-    return _expand_stops(files, "frame binary", cut_frames)
+    return expand(files, "byte_offset bigint, frame binary, file_bytes bigint", cut_frames)
 
 
 def decode(files: DataFrame, types: Sequence[int], fields: Sequence[str]) -> DataFrame:
