@@ -13,13 +13,13 @@ LOCAL_EDGES = 500_000
 
 _EDGES_PER_BUCKET = 100_000
 _NODE = ["graph", "node"]
-_RESULT_SCHEMA = "graph string, node string, component string, size bigint, degree bigint"
+_RESULT_SCHEMA = "graph string, node {0}, component {0}, size bigint, degree bigint"
 
 
 def components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
     """Each node's ``component`` (its least node), that component's ``size``, and its ``degree``.
 
-    ``edges`` has the text columns ``graph``, ``node`` and ``lower``, with ``lower < node``.
+    ``edges`` has a text ``graph`` and the ends ``lower < node``, as text, bytes or numbers.
     A graph of up to ``local_edges`` edges is solved inside one task. Larger ones are
     contracted with joins and aggregates, in a number of passes logarithmic in their size.
     """
@@ -36,7 +36,8 @@ def components(edges: DataFrame, local_edges: int = LOCAL_EDGES) -> DataFrame:
 
 def _solve_in_tasks(edges: DataFrame, buckets: int) -> DataFrame:
     bucket = F.pmod(F.xxhash64("graph"), F.lit(buckets)).alias("bucket")
-    return edges.groupBy(bucket).applyInArrow(_solve_bucket, _RESULT_SCHEMA)
+    schema = _RESULT_SCHEMA.format(dict(edges.dtypes)["node"])
+    return edges.groupBy(bucket).applyInArrow(_solve_bucket, schema)
 
 
 def _solve_bucket(edges: pa.Table) -> pa.Table:
