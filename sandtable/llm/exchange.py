@@ -94,7 +94,10 @@ class Exchange:
         matrix = np.empty((self.width, planes.shape[2], 8), np.uint8)
         for byte in range(8):
             matrix[:, :, byte] = planes[:, byte]
-        return matrix.view(np.int64)[:, :, 0]
+        columns = matrix.view(np.int64)[:, :, 0]
+        for differences in np.split(columns[0], np.cumsum([blob.shape[2] for blob in blobs])):
+            np.cumsum(differences, out=differences)
+        return columns
 
     def receive(
         self, packed: DataFrame, reduce: Callable[..., pa.RecordBatch], schema: str
