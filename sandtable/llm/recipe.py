@@ -20,9 +20,17 @@ MAX_EPOCHS = 2
 # fades, one that is steady and one that is phased in, with mean weights of 5, 2 and 1.
 SCHEDULES = ((7.0, 5.0, 3.0), (2.0, 2.0, 2.0), (0.25, 0.75, 2.25))
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table of a data folder."""
+    """A table of a data folder.
+
+    Spark's default would hand texts to Python 64 MB at a time. Unless the session sets its own
+    size, it is given one that keeps each worker within a few hundred megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
     return spark.read.parquet(escape_glob(f"{data_dir}/{table}.parquet"))
 
 
