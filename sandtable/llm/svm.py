@@ -3,6 +3,7 @@
 import numpy as np
 
 _MAX_STEPS = 100
+_RIDGE = 0.01
 _SMALLEST_EIGENVALUE = 1e-4
 
 
@@ -40,16 +41,15 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def fit_sigmoid(margins: np.ndarray, positive: np.ndarray) -> tuple[float, float]:
-    """The slope and offset that turn margins into probabilities (Platt, 1999)."""
+def fit_sigmoid(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
+    """The weights that turn rows of margins into log-odds (Platt, 1999)."""
     targets = np.where(positive, 1 - 1 / (positive.sum() + 2), 1 / ((~positive).sum() + 2))
-    rows = np.column_stack([margins, np.ones(len(margins))])
-    line = np.zeros(2)
+    weights = np.zeros(rows.shape[1])
     for _ in range(_MAX_STEPS):
-        fitted = sigmoid(rows @ line)
-        curvature = rows.T * (fitted * (1 - fitted)) @ rows + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, rows.T @ (targets - fitted))
-        line += step / max(np.abs(step).max(), 1)
+        fitted = sigmoid(rows @ weights)
+        curvature = rows.T * (fitted * (1 - fitted)) @ rows + _RIDGE * np.eye(len(weights))
+        step = np.linalg.solve(curvature, rows.T @ (targets - fitted) - _RIDGE * weights)
+        weights += step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-8:
             break
-    return float(line[0]), float(line[1])
+    return weights

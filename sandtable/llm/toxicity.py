@@ -3,20 +3,29 @@
 The kernel of two sentences is the sum of a subsequence kernel over their pairs of words, and is
 approximated through landmark words (Williams and Seeger, 2001). Letters slipped into an insult
 only weaken its match. Other characters within a word are ignored, and letters that are set apart
-by spaces are read as one word. A text is as toxic as its worst sentence.
+by spaces are read as one word. A text is judged by its worst few sentences and its length.
 """
 
 import math
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import first_maxima, offsets_of, owners_of, ranges, reduce_segments
+from sandtable.llm.arrays import (
+    first_maxima,
+    offsets_of,
+    owners_of,
+    ranges,
+    reduce_segments,
+    run_offsets,
+    to_lists,
+)
 from sandtable.llm.corpus import annotate, identified, settle
 from sandtable.llm.string_kernel import SLOT_BITS, SLOTS, SubsequenceKernel
 from sandtable.llm.svm import fit_sigmoid, fit_svm, sigmoid, whitening
@@ -27,34 +36,43 @@ _BATCH_BYTES = 8 << 20
 _LONGEST_SENTENCE = 24
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PRIOR_TEXTS = 3
+_WORST_SENTENCES = 6
+_STEEPNESS = 3.0
+_COMPARABLE = 0.5
+_CLEAN_SENTENCES = 2
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The machine's weights on the kernel's features, and the line from margin to log-odds."""
+    """The machine's weights on the kernel's features, and those that give a text's log-odds from
+    the logarithms of its numbers of toxic and of all sentences, and a constant."""
 
     kernel: SubsequenceKernel
     slots: np.ndarray
     weights: np.ndarray
     bias: float = 0.0
-    slope: float = 1.0
-    offset: float = 0.0
+    calibration: np.ndarray = field(default_factory=lambda: np.zeros(3))
+
+    def with_odds(self, factor: float) -> "ToxicityModel":
+        """The model that finds every text so many times likelier to be toxic."""
+        return replace(self, calibration=self.calibration + [0, 0, math.log(factor)])
 
 
 def train(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 6000,
+    max_examples: int = 3000,
     landmarks: int = 512,
-    cost: float = 10.0,
-    passes: int = 3,
+    cost: float = 0.5,
+    passes: int = 2,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic``) on at most ``max_examples`` texts per class.
 
     A labelled text may be one sentence or a whole document. Every sentence of a clean text is
-    clean, and the worst sentence of a toxic text is toxic (Andrews et al., 2002). In each of the
-    ``passes`` Spark finds every example's worst sentence, and the machine is fitted to those.
+    clean. A toxic text passes its label to its worst sentence, and to a few more if they look
+    nearly as bad (after Andrews et al., 2002). In each of the ``passes`` Spark finds
+    the examples' worst sentences, and the machine is fitted to those.
 
     Null labels and ids are ignored, and a document that any label calls toxic is toxic. Unless
     there are words of both classes, every text gets the share of toxic labels as its score.
@@ -71,53 +89,31 @@ def train(
 
     model, clean = _first_guess(examples, kernel), set()
     for _ in range(passes):
-        worst = score(examples, model).select("toxic", "sentence", "word").dropna().collect()
-        toxic = {(row["sentence"], row["word"]) for row in worst if row["toxic"]}
-        clean |= {(row["sentence"], row["word"]) for row in worst if not row["toxic"]}
+        toxic, more_clean = _labelled_sentences(examples, model)
+        clean |= more_clean
         if not (toxic and clean):
-            odds = max(totals[True], 1e-12) / max(totals[False], 1e-6)
-            return replace(model, slope=0.0, offset=math.log(odds))
+            return model.with_odds(max(totals[True], 1e-12) / max(totals[False], 1e-6))
         model = _fit(sorted(toxic), sorted(clean), kernel, landmarks, cost)
-
-    judged = score(examples, model).select("margin", "toxic").toArrow().sort_by("margin")
-    slope, offset = fit_sigmoid(judged["margin"].to_numpy(), judged["toxic"].to_numpy())
     left_out = {label: max(count / max_examples, 1) for label, count in totals.items()}
-    return replace(model, slope=slope, offset=offset + math.log(left_out[True] / left_out[False]))
+    return _calibrated(examples, model).with_odds(left_out[True] / left_out[False])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add each row's ``score`` from 0 to 1, and its worst ``sentence``, ``word`` and ``margin``.
+    """Add each row's ``score`` from 0 to 1, and its worst ``sentence`` and ``word``.
 
     A text that is null or has no word is scored as an empty sentence, with a null ``sentence``
-    and ``word``. Long sentences are judged in parts of 24 words, and ties go to the first. Only
-    ``text`` is read, and repeated rows get equal results.
+    and ``word``. Long sentences are judged in parts of 24 words, a word counts once per sentence,
+    and ties go to the first. Only ``text`` is read, and repeated rows get equal results.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
-        vector = np.zeros(SLOTS, np.float32)
-        vector[model.slots] = model.weights
-        words = _words(texts)
-        spelled = substrings(words.data, words.starts, words.ends)
-        distinct = spelled.dictionary_encode()
-        values = model.kernel.project(distinct.dictionary, vector)[distinct.indices.to_numpy()]
-
-        sentences = _sentence_offsets(words)
-        sums = reduce_segments(np.add, values, sentences)
-        by_text = np.searchsorted(sentences, words.offsets)
-        margins = reduce_segments(np.maximum, sums, by_text) + model.bias
-        worst = first_maxima(sums, by_text)
-        bounds = words.starts[sentences[worst]], words.ends[sentences[worst + 1] - 1]
-        has_words = np.diff(words.offsets) > 0
-        rows = pa.array(offsets_of(has_words)[:-1], mask=~has_words)
-        return [
-            pa.array(sigmoid(model.slope * margins + model.offset)),
-            substrings(words.data, *bounds).take(rows),
-            spelled.take(first_maxima(values, sentences)[worst]).take(rows),
-            pa.array(margins),
-        ]
-
-    schema = "score double, sentence string, word string, margin double"
-    return annotate(docs, describe, schema, _BATCH_BYTES)
+        worst, evidence = _examine(texts, model)
+        worst = worst.filter(pc.equal(worst["rank"], 0))
+        rows = pc.index_in(np.arange(len(texts)), worst["row"])
+        scores = pa.array(sigmoid(evidence @ model.calibration))
+        return [scores, worst["sentence"].take(rows), worst["word"].take(rows)]
+
+    return annotate(docs, describe, "score double, sentence string, word string", _BATCH_BYTES)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
@@ -149,6 +145,75 @@ def _sentence_offsets(words: Words) -> np.ndarray:
     return np.flatnonzero(opens)
 
 
+def _examine(texts: pa.Array, model: ToxicityModel) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The worst sentences of each text by ``row`` and ``rank``, and the inputs of its score."""
+    vector = np.zeros(SLOTS, np.float32)
+    vector[model.slots] = model.weights
+    words = _words(texts)
+    spelled = substrings(words.data, words.starts, words.ends).dictionary_encode()
+    codes, sentences = spelled.indices.to_numpy(), _sentence_offsets(words)
+    values = model.kernel.project(spelled.dictionary, vector)[codes]
+    margins = reduce_segments(np.add, values * _once_each(sentences, codes), sentences) + model.bias
+
+    by_text = np.searchsorted(sentences, words.offsets)
+    counts = np.minimum(np.diff(by_text), _WORST_SENTENCES)
+    rows, ranks = owners_of(offsets_of(counts)), ranges(0, counts)
+    worst = np.lexsort([-margins, owners_of(by_text)])[by_text[rows] + ranks]
+    bounds = words.starts[sentences[:-1]], words.ends[sentences[1:] - 1]
+    found = {
+        "row": rows,
+        "rank": ranks,
+        "margin": margins[worst],
+        "sentence": substrings(words.data, *bounds).take(worst),
+        "word": spelled.dictionary.take(codes[first_maxima(values, sentences)[worst]]),
+    }
+    highest = np.full((len(texts), _WORST_SENTENCES), -1.0)
+    highest[rows, ranks] = np.maximum(margins[worst], -1)
+    soft_count = sigmoid(_STEEPNESS * highest).sum(axis=1)
+    sizes = np.log([soft_count, np.maximum(np.diff(by_text), 1)])
+    return pa.record_batch(found), np.column_stack([*sizes, np.ones(len(texts))])
+
+
+def _once_each(offsets: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """Marks one occurrence of each code in each segment."""
+    marks = np.zeros(len(codes), bool)
+    keys = owners_of(offsets) << 32 | codes
+    order = np.argsort(keys, kind="stable")
+    marks[order[run_offsets(keys[order])[:-1]]] = True
+    return marks
+
+
+def _labelled_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[set, set]:
+    """The toxic and the clean sentences to learn from, each with its worst word."""
+
+    def worst_sentences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, _BATCH_BYTES):
+            worst, _ = _examine(batch["text"], model)
+            ranks, excess = worst["rank"].to_numpy(), worst["margin"].to_numpy() - model.bias
+            bar = excess[np.arange(len(ranks)) - ranks] * _COMPARABLE
+            toxic = np.asarray(batch["toxic"])[worst["row"]]
+            telling = (ranks == 0) | ((excess > bar) & (toxic | (ranks < _CLEAN_SENTENCES)))
+            yield worst.select(["sentence", "word"]).append_column("toxic", toxic).filter(telling)
+
+    schema = "sentence string, word string, toxic boolean"
+    found = examples.mapInArrow(worst_sentences, schema).collect()
+    return {row[:2] for row in found if row["toxic"]}, {row[:2] for row in found if not row["toxic"]}
+
+
+def _calibrated(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
+    def describe(texts: pa.Array) -> list[pa.Array]:
+        _, evidence = _examine(texts, model)
+        return [to_lists(np.arange(len(texts) + 1) * evidence.shape[1], evidence.ravel())]
+
+    judged = annotate(examples, describe, "evidence array<double>", _BATCH_BYTES)
+    evidence, toxic = map(np.array, zip(*sorted(judged.select("evidence", "toxic").collect())))
+    weights = fit_sigmoid(evidence, toxic)
+    if weights[1] > 0:
+        # Length can excuse a chance match, but must not make a long text toxic by itself.
+        weights = fit_sigmoid(evidence * [1, 0, 1], toxic)
+    return replace(model, calibration=weights)
+
+
 def _first_guess(examples: DataFrame, kernel: SubsequenceKernel) -> ToxicityModel:
     """A model that suspects the runs of letters which are mostly found in toxic texts."""
     unbroken = SubsequenceKernel((max(kernel.lengths),), max_gap=0)
@@ -168,7 +233,8 @@ def _first_guess(examples: DataFrame, kernel: SubsequenceKernel) -> ToxicityMode
     counts = examples.mapInArrow(count_texts, "slot long, texts long, toxic long")
     counts = counts.groupBy("slot").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
-    lift = (F.col("toxic") - F.col("texts") * usual) / (F.col("texts") + _PRIOR_TEXTS)
+    # One toxic text is left out, or every rare word of a toxic text would vouch against itself.
+    lift = (F.col("toxic") - 1 - (F.col("texts") - 1) * usual) / (F.col("texts") + _PRIOR_TEXTS)
     suspects = counts.where(lift > 0).select("slot", F.pow(lift, 4).alias("weight")).toArrow()
     return ToxicityModel(unbroken, suspects["slot"].to_numpy(), suspects["weight"].to_numpy())
 
@@ -189,7 +255,8 @@ def _fit(
 
     words = _words(pa.array([sentence for sentence, _ in toxic + clean]))
     spelled = substrings(words.data, words.starts, words.ends)
-    features = kernel.between(spelled, words.offsets, marks) @ whiten
+    once = _once_each(words.offsets, spelled.dictionary_encode().indices.to_numpy())
+    features = kernel.between(spelled.filter(once), offsets_of(once)[words.offsets], marks) @ whiten
     weights, bias = fit_svm(features, np.arange(len(features)) < len(toxic), cost)
     vector = kernel.combine(marks, whiten @ weights)
     slots = np.flatnonzero(vector)
