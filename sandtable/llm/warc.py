@@ -54,7 +54,7 @@ def derive(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for record in read_records(content.as_py() or b""):
-                    for row in _derivatives(record):
+                    for row in derivatives(record):
                         rows.append({"path": path, "source_offset": record.offset, **row})
                         size += len(row.get("block", "")) + _PRESCAN_BYTES
                     if size > _BATCH_CHARACTERS:
@@ -73,7 +73,8 @@ def write_archives(derived: DataFrame, folder: str) -> None:
     lines.write.partitionBy("record_type").text(folder, compression="gzip", lineSep=CRLF * 2)
 
 
-def _derivatives(record: Record) -> list[dict]:
+def derivatives(record: Record) -> list[dict]:
+    """The rows that ``derive`` makes of one record."""
     warc = record.headers
     source = {"refers_to": warc.get("warc-record-id"), "target_uri": warc.get("warc-target-uri")}
     if record.problem:
