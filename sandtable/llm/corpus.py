@@ -30,6 +30,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return rows.where(F.col("doc_id").isNotNull())
 
 
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts together."""
+    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def unused_name() -> str:
     """A name for a helper column that no input column has."""
     return f"_{uuid.uuid4().hex}"

@@ -18,12 +18,19 @@ from sandtable.llm.arrays import mix, reduce_segments, run_offsets
 PACKED = "bucket long, salt long, entries binary"
 BUCKET_ENTRIES = 1 << 20
 HOP_BITS = 13
+SETTLED = 0
 
 _FEWEST_ENTRIES = 1 << 14
 
 Columns = Sequence[np.ndarray]
 
 
+def by_last_column(doc: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """A route by the hash in the last column. An entry that its sender has already ``SETTLED``
+    has that value there instead, and is only passed through, spread by its document."""
+    return np.where(columns[-1] == SETTLED, mix(doc), columns[-1].view(np.uint64))
+
+
 @dataclass(frozen=True)
 class Exchange:
     """Brings together the entries whose ``route`` agrees in its first ``bits`` bits.

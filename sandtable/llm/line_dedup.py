@@ -1,14 +1,13 @@
 """Removal of lines that repeat across the corpus, exactly or with small changes.
 
 Lines are compared in a normal form: lower case, every digit a zero, and words separated by one
-space in place of anything else. Each distinct line gets a 64-bit SimHash of its character 4-grams.
-Hashes that differ in few bits agree in most of their blocks (Manku et al., 2007), so lines are
-joined on each choice of that many blocks, and the candidates are verified by edit distance.
+space in place of anything else. Equal lines are reduced to their first occurrence. Those are
+joined on the blocks of their SimHashes, and the candidates are verified by edit distance.
 """
 
 import unicodedata
 from collections.abc import Iterator
-from itertools import combinations, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,27 +16,26 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import mix, offsets_of, ranges, reduce_segments, rolling_hash
+from sandtable.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_offsets, to_lists
 from sandtable.llm.corpus import (
     attach,
     identified,
     settle,
     split_by,
+    text_bytes,
     text_of,
     unused_name,
     with_fields,
 )
-from sandtable.llm.exchange import Exchange
+from sandtable.llm.edit_distance import is_similar
+from sandtable.llm.exchange import SETTLED, Columns, Exchange, by_last_column
 from sandtable.llm.linkage import linked_groups, with_both
+from sandtable.llm.simhash import shared_keys, simhashes
 from sandtable.llm.texts import fold, sliced
-from sandtable.operators.hints import compute_once, lookup
 
-_GRAM = 4
-_BATCH_BYTES = 1 << 18
-_ONE_PER_BYTE = np.uint64(0x0101010101010101)
-_BYTE_COUNTER_LIMIT = 255
-_FEWEST_KEY_BITS = 32
-_SPARE_KEY_BITS = 4
+_BYTES_PER_LINE = 64
+_BATCH_BYTES = 8 << 20
+_SKETCH_BYTES = 1 << 17
 
 
 def repeated_lines(docs: DataFrame, max_distance: int = 3, similarity: float = 0.8) -> DataFrame:
@@ -51,34 +49,24 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, similarity: float = 0
     document, and null texts and rows without an id take no part.
     """
     docs = identified(docs)
-    occurrences = settle(
-        docs.mapInArrow(
-            lambda batches: map(_sketch_lines, sliced(batches, _BATCH_BYTES)),
-            "doc_id long, line_no int, node binary, simhash long",
-        )
-    )
-    place = F.struct("doc_id", "line_no")
-    lines = settle(
-        occurrences.groupBy("simhash", "node").agg(
-            F.min(place).alias("first"), F.count("*").alias("uses")
-        )
-    )
-    postings = _block_postings(lines, max_distance)
-    texts = _line_texts(docs, postings.select("node", "first.*").distinct())
+    occurrences = settle(_occurrences(docs))
+    firsts = occurrences.where(F.isnotnull("simhash"))
+    keys = settle(shared_keys(firsts, max_distance))
+    postings = split_by(firsts, keys, "simhash")[0].join(keys, "simhash")
+    postings = settle(postings.withColumn("node", _place()))
+
+    texts = settle(_line_texts(docs, postings).withColumn("node", _place()))
     groups = linked_groups(
         postings.select("key", "node", F.col("simhash").alias("traits")),
         lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance,
-        lambda pairs: with_both(pairs, texts).mapInArrow(
+        lambda pairs: with_both(pairs, texts.select("node", "text")).mapInArrow(
             lambda batches: _verify(batches, similarity), "node binary, lower binary"
         ),
     )
-
-    rivals = lines.join(groups, "node", "left").where("uses > 1 OR component IS NOT NULL")
-    rivals = settle(rivals.select("node", "first", F.coalesce("component", "node").alias("group")))
-    keepers = rivals.groupBy("group").agg(F.min("first").alias("keeper"))
-    judged = occurrences.join(lookup(rivals, keepers, "group"), "node")
+    similar = texts.join(groups.where("node != component"), "node", "left_semi")
+    lost = occurrences.where(F.isnull("simhash")).unionByName(similar, allowMissingColumns=True)
     numbers = F.sort_array(F.collect_set("line_no")).alias("line_numbers")
-    return settle(judged.where(place != F.col("keeper")).groupBy("doc_id").agg(numbers))
+    return settle(lost.groupBy("doc_id").agg(numbers))
 
 
 def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -87,73 +75,27 @@ def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     A null or empty text gives an empty one, of no lines. Repeated rows lose the same lines, and
     rows without an id lose none.
     """
-    lost, lines, kept = unused_name(), unused_name(), unused_name()
-    rows = attach(docs, repeats.toDF("doc_id", lost))
-    rows = compute_once(rows, lines, F.when(text_of() == "", F.array()).otherwise(_lines()))
-    numbers = F.transform(lines, lambda line, number: number)
-    rows = rows.withColumn(kept, F.array_except(numbers, F.coalesce(lost, F.array())))
-    result = F.struct(
-        F.array_join(F.transform(kept, lambda number: F.col(lines)[number]), "\n").alias("text"),
-        F.size(lines).cast("long").alias("n_lines"),
-        (F.size(lines) - F.size(kept)).cast("long").alias("n_removed"),
-    )
-    return with_fields(rows, result).drop(lost, lines, kept)
-
-
-def simhashes(offsets: np.ndarray, points: np.ndarray) -> np.ndarray:
-    """The SimHash of each non-empty segment of code points."""
-    lengths = np.diff(offsets)
-    padded = np.insert(points, np.repeat(offsets[1:], _GRAM - 1), 0)
-    hashes = mix(rolling_hash(padded, _GRAM)[padded[: 1 - _GRAM] != 0])
-    # Eight bits are counted at once, one in each byte, over stretches too short to overflow it.
-    stretches = -(-lengths // _BYTE_COUNTER_LIMIT)
-    starts = np.repeat(offsets[:-1], stretches) + ranges(0, stretches) * _BYTE_COUNTER_LIMIT
-    counters = [np.add.reduceat(hashes >> np.uint64(bit) & _ONE_PER_BYTE, starts) for bit in range(8)]
-    ones = np.column_stack(counters).view(np.uint8).astype(np.int64)
-    majority = 2 * reduce_segments(np.add, ones, offsets_of(stretches)) > lengths[:, None]
-    return np.packbits(majority, axis=1).view(np.int64).ravel()
 
+    @F.arrow_udf("text string, n_lines long, n_removed long")
+    def remove(texts: pa.Array, numbers: pa.Array) -> pa.Array:
+        lines, offsets, lost = _chosen_lines(texts, numbers)
+        kept = np.ones(len(lines), bool)
+        kept[lost] = False
+        kept_offsets = offsets_of(kept)[offsets]
+        rest = pc.binary_join(to_lists(kept_offsets, lines.filter(kept)), "\n")
+        counts = np.diff(offsets) * (pc.binary_length(texts).to_numpy() > 0)
+        columns = [rest, counts, np.diff(offsets - kept_offsets)]
+        return pa.StructArray.from_arrays(columns, ["text", "n_lines", "n_removed"])
+
+    lost = unused_name()
+    rows = attach(docs, repeats.toDF("doc_id", lost))
+    return with_fields(rows, remove.asNondeterministic()(text_of(), lost)).drop(lost)
 
-def block_masks(max_distance: int, lines: int) -> list[int]:
-    """Masks such that two hashes within ``max_distance`` bits agree under at least one.
 
-    The hash is cut into enough blocks that few of so many lines agree by chance, unless that
-    would take more blocks than three per bit of distance.
-    """
-    key_bits = max(_FEWEST_KEY_BITS if max_distance <= 3 else 0, lines.bit_length() + _SPARE_KEY_BITS)
-    count = max_distance + 1
-    while 64 * (count - max_distance) // count < key_bits and count < 3 * max_distance:
-        count += 1
-    blocks = [sum(1 << bit for bit in range(first, 64, count)) for first in range(count)]
-    masks = [sum(chosen) for chosen in combinations(blocks, count - max_distance)]
-    return np.array(masks, np.uint64).view(np.int64).tolist()
-
-
-def edit_distance(a: np.ndarray, b: np.ndarray) -> int:
-    """The Levenshtein distance of two sequences, by the bit-parallel method of Myers (1999)."""
-    for _ in ("common start", "common end"):
-        shorter = min(len(a), len(b))
-        same = np.argmax(np.append(a[:shorter] != b[:shorter], True))
-        a, b = a[same:][::-1], b[same:][::-1]
-    if len(a) < len(b):
-        a, b = b, a
-    places = {
-        symbol: int.from_bytes(np.packbits(a == symbol, bitorder="little"), "little")
-        for symbol in set(b.tolist())
-    }
-    full = (1 << len(a)) - 1
-    rises, falls = full, 0
-    for symbol in b.tolist():
-        matches = places[symbol] | falls
-        diagonal = ((matches & rises) + rises ^ rises) | matches
-        gains = (falls | ~(diagonal | rises)) << 1 | 1
-        losses = (rises & diagonal) << 1
-        rises, falls = (losses | ~(diagonal | gains)) & full, gains & diagonal & full
-    return len(b) + rises.bit_count() - falls.bit_count()
-
-
-def _lines() -> Column:
-    return F.split(text_of(), "\n")
+def _place() -> Column:
+    """A line's id and number as bytes that sort the same way, so a group's least is its first."""
+    unsigned = F.col("doc_id").bitwiseXOR(-(2**63))
+    return F.unhex(F.concat(F.lpad(F.hex(unsigned), 16, "0"), F.lpad(F.hex("line_no"), 8, "0")))
 
 
 def _normal_character(character: str) -> str:
@@ -161,73 +103,75 @@ def _normal_character(character: str) -> str:
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
-def _sketch_lines(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """A row per line that is not blank, with the 128-bit name and SimHash of its normal form."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each line that is not blank, with its ``simhash`` if it is the first of its normal form."""
+
+    def entries(batch: pa.RecordBatch) -> Columns:
+        sketches = map(_sketch, sliced([batch], _SKETCH_BYTES))
+        doc, line, simhash, name = map(np.concatenate, zip(*sketches))
+        repeats = _is_repeat(doc, line, simhash, name)
+        simhash[repeats] = name[repeats] = SETTLED
+        return doc, line, simhash, name
+
+    def judge(doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+        repeats = _is_repeat(doc, line, simhash, name) | (name == SETTLED)
+        columns = [doc, line, pa.array(simhash, mask=repeats)]
+        return pa.record_batch(columns, ["doc_id", "line_no", "simhash"])
+
+    by_name = Exchange.sized(docs.sparkSession, text_bytes(docs) // _BYTES_PER_LINE, 4, by_last_column)
+    sent = by_name.send(docs, "doc_id", lambda batches: map(entries, sliced(batches, _BATCH_BYTES)))
+    return by_name.receive(sent, judge, "doc_id long, line_no long, simhash long")
+
+
+def _sketch(batch: pa.RecordBatch) -> Columns:
+    """Each line's document, number, SimHash and name. The last two identify its normal form."""
     split = pc.split_pattern(batch["text"], "\n")
     counts = split.value_lengths().to_numpy()
     offsets, points = fold(split.flatten(), _normal_character)
     filled = np.diff(offsets) > 0
     offsets = offsets[np.append(filled, True)]
-    names = [xxhash.xxh3_128_digest(points[start:end]) for start, end in pairwise(offsets.tolist())]
-    return pa.record_batch(
-        {
-            "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)[filled],
-            "line_no": ranges(0, counts)[filled].astype(np.int32),
-            "node": pa.array(names, pa.binary()),
-            "simhash": simhashes(offsets, points),
-        }
-    )
+    names = [xxhash.xxh3_64_intdigest(points[a:b]) | 1 for a, b in pairwise(offsets.tolist())]
+    doc, line = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(0, counts)
+    return doc[filled], line[filled], simhashes(offsets, points), np.array(names, np.uint64)
 
 
-def _block_postings(lines: DataFrame, max_distance: int) -> DataFrame:
-    """The lines under each ``key`` of blocks that several lines have.
+def _is_repeat(doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray) -> np.ndarray:
+    order = np.lexsort([line, doc, simhash, name])
+    offsets = np.union1d(run_offsets(name[order]), run_offsets(simhash[order]))
+    first = np.empty_like(order)
+    first[order] = np.repeat(order[offsets[:-1]], np.diff(offsets))
+    return (doc != doc[first]) | (line != line[first])
 
-    Nearly all keys belong to one line. They are weeded out in packed form, where a batch sends
-    no key more than twice.
-    """
-    count = lines.count()
-    masks = block_masks(max_distance, count)
-    keys = F.array(*[F.xxhash64(F.lit(mask), F.col("simhash").bitwiseAND(mask)) for mask in masks])
-    by_key = Exchange.sized(lines.sparkSession, count * len(masks), 1, lambda key: key)
 
-    def at_most_twice(batch: pa.RecordBatch) -> list[np.ndarray]:
-        key = np.sort(batch["keys"].flatten().to_numpy())
-        return [np.append(key[:2], key[2:][key[2:] != key[:-2]])]
+def _chosen_lines(texts: pa.Array, numbers: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The lines of all texts, the texts' offsets in them, and the places of the numbered ones."""
+    split = pc.split_pattern(texts, "\n")
+    offsets, (by_text, numbers) = split.offsets.to_numpy().astype(np.int64), from_lists(numbers)
+    rows = owners_of(by_text)
+    places = offsets[rows] + numbers
+    return split.flatten(), offsets, places[places < offsets[rows + 1]]
 
-    def repeated(key: np.ndarray) -> pa.RecordBatch:
-        distinct, counts = np.unique(key, return_counts=True)
-        return pa.record_batch({"key": distinct[counts > 1]})
 
-    keyed = lines.select("simhash", keys.alias("keys"))
-    sent = by_key.send(keyed, "simhash", lambda batches: map(at_most_twice, batches))
-    shared = settle(by_key.receive(sent, repeated, "key long"))
-    postings = lines.select("node", "simhash", "first", F.explode(keys).alias("key"))
-    return settle(split_by(postings, shared, "key")[0].join(shared, "key", "left_semi"))
+def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The normal form of the lines at some places."""
 
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            lines, offsets, chosen = _chosen_lines(batch["text"], batch["numbers"])
+            rows = np.searchsorted(offsets, chosen, side="right") - 1
+            cuts, points = fold(lines.take(chosen), _normal_character)
+            joined = str(points, "utf-32-le")
+            texts = pa.array([joined[a:b].rstrip() for a, b in pairwise(cuts.tolist())], pa.string())
+            columns = [batch["doc_id"].take(rows), chosen - offsets[rows], texts]
+            yield pa.record_batch(columns, ["doc_id", "line_no", "text"])
 
-def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The ``text`` of each ``node``, read at one of its places."""
-    wanted = F.collect_list(F.struct("node", "line_no")).alias("wanted")
-    wanted = settle(places.groupBy("doc_id").agg(wanted))
-    rows = compute_once(split_by(docs, wanted, "doc_id")[0].join(wanted, "doc_id"), "all", _lines())
-    picked = F.transform(
-        "wanted", lambda at: F.struct(at["node"], F.get("all", at["line_no"]).alias("text"))
-    )
-    return settle(rows.select(F.inline(picked).alias("node", "text")).dropna())
+    wanted = settle(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
+    rows = split_by(docs, wanted, "doc_id")[0].join(wanted, "doc_id")
+    return rows.mapInArrow(pick, "doc_id long, line_no long, text string")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    def normal_forms(texts: pa.Array) -> list[np.ndarray]:
-        offsets, points = fold(texts, _normal_character)
-        return [points[start:end][:-1] for start, end in pairwise(offsets.tolist())]
-
-    def is_similar(a: np.ndarray, b: np.ndarray) -> bool:
-        longer = max(len(a), len(b), 1)
-        return (
-            min(len(a), len(b)) / longer >= similarity
-            and (longer - edit_distance(a, b)) / longer >= similarity
-        )
-
-    for batch in sliced(each.append_column("text", each["a"].field("text")) for each in batches):
-        linked = map(is_similar, normal_forms(batch["text"]), normal_forms(batch["b"].field("text")))
+    for batch in batches:
+        texts = [batch[side].field("text").to_pylist() for side in "ab"]
+        linked = [is_similar(a, b, similarity) for a, b in zip(*texts)]
         yield batch.select(["node", "lower"]).filter(pa.array(linked, pa.bool_()))

@@ -34,16 +34,16 @@ from sandtable.llm.corpus import (
     identified,
     settle,
     split_by,
+    text_bytes,
     text_of,
     unused_name,
     with_fields,
 )
-from sandtable.llm.exchange import PACKED, Columns, Exchange
+from sandtable.llm.exchange import PACKED, SETTLED, Columns, Exchange, by_last_column
 from sandtable.llm.recompression import anchors
 from sandtable.llm.texts import Words, from_utf8, sliced, slices
 
 _SPANS = "doc_id long, starts array<long>, ends array<long>"
-_SETTLED = 0
 _BYTES_PER_ANCHOR = 16
 _PLACE_BITS = 32
 
@@ -57,11 +57,10 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     repeated rows do not count, and neither do rows without an id or with a shorter or null text.
     """
     docs = identified(docs)
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     suspects = _match(
         docs,
         lambda batch: _symbol_entries(batch, window),
-        size // _BYTES_PER_ANCHOR,
+        text_bytes(docs) // _BYTES_PER_ANCHOR,
         lambda doc, start, windows, symbol: (_in_several(doc, symbol), windows),
     )
     spans = F.explode(F.arrays_zip("starts", "ends")).alias("span")
@@ -103,22 +102,18 @@ def _match(
     ``judge`` says which entries make a span, and how long it is.
     """
     spark = docs.sparkSession
-    by_key = Exchange.sized(spark, expected, 4, _route)
+    by_key = Exchange.sized(spark, expected, 4, by_last_column)
     by_doc = Exchange.sized(spark, expected, 3, lambda doc, start, length: mix(doc))
 
     def answer(doc: np.ndarray, start: np.ndarray, *rest: np.ndarray) -> pa.RecordBatch:
         found, length = judge(doc, start, *rest)
-        found |= rest[-1] == _SETTLED
+        found |= rest[-1] == SETTLED
         return by_doc.pack([doc[found], start[found], np.broadcast_to(length, len(doc))[found]])
 
     sent = by_key.send(docs, "doc_id", lambda batches: map(entries, sliced(batches)))
     return settle(by_doc.receive(by_key.receive(sent, answer, PACKED), _merge_spans, _SPANS))
 
 
-def _route(doc: np.ndarray, start: np.ndarray, detail: np.ndarray, key: np.ndarray) -> np.ndarray:
-    return np.where(key == _SETTLED, mix(doc), key.view(np.uint64))
-
-
 def _extreme(function: np.ufunc, doc: np.ndarray, key: np.ndarray) -> np.ndarray:
     """For each entry, the least or greatest document with its key."""
     codes, examples = factorize(key)
@@ -145,7 +140,7 @@ def _symbol_entries(batch: pa.RecordBatch, window: int) -> Columns:
     heads = stretches[:-1]
     doc, symbol = batch["doc_id"].to_numpy()[row[heads]], symbol[heads]
     between = (_extreme(np.minimum, doc, symbol) < doc) & (doc < _extreme(np.maximum, doc, symbol))
-    symbol[between] = _SETTLED
+    symbol[between] = SETTLED
     return doc, start[heads], np.diff(stretches), symbol
 
 
@@ -159,7 +154,7 @@ def _window_entries(batch: pa.RecordBatch, window: int) -> Columns:
     check = rolling_hash(mix(hashes), window)[place]
     doc = batch["doc_id"].to_numpy()[row]
     settled = _seen_earlier(doc, check, name)
-    check[settled] = name[settled] = _SETTLED
+    check[settled] = name[settled] = SETTLED
     return doc, place - words.offsets[row], check, name
 
 

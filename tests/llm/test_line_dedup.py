@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -9,7 +10,7 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sandtable.llm import line_dedup
+from sandtable.llm import edit_distance, line_dedup, simhash
 from sandtable.llm.arrays import mix, rolling_hash
 from tests.llm.corpora import ODD_ROWS, corpus, least_reachable, mutated, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -62,11 +63,11 @@ def brute_force(rows, distance, similarity):
         yield doc_id, "\n".join(kept), len(lines), len(lines) - len(kept)
 
 
-@pytest.mark.parametrize(("distance", "similarity"), [(3, 0.8), (6, 0.98)])
-def test_removal_matches_all_pairs(spark, distance, similarity):
+@pytest.mark.parametrize(("distance", "similarity", "crowd"), [(3, 0.8, 2), (6, 0.98, 32)])
+def test_removal_matches_all_pairs(spark, distance, similarity, crowd):
     chance = random.Random(6)
     bases = [prose(chance, 50) for _ in range(8)]
-    lines = [mutated(chance, chance.choice(bases), chance.randrange(3)) for _ in range(120)]
+    lines = [mutated(chance, chance.choice(bases), chance.randrange(3)) for _ in range(180)]
     lines += [f"{base[120:]} {base[:120]}" for base in bases] + ["", "---", " \r"] * 5
     lines += [f"Page {number:03d} of 200." for number in range(80)] + ["PAGE 000, of 000"]
     lines += [prose(chance, 10) for _ in range(60)]
@@ -74,7 +75,9 @@ def test_removal_matches_all_pairs(spark, distance, similarity):
     rows = [(n, "\n".join(lines[n::70])) for n in range(70)] + [(None, bases[0]), *ODD_ROWS]
     docs = with_clashes(corpus(spark, rows))
 
-    cleaned = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs, distance, similarity))
+    with patch.object(simhash, "CROWD", crowd):
+        repeats = line_dedup.repeated_lines(docs, distance, similarity)
+    cleaned = line_dedup.remove_lines(docs, repeats)
 
     expected = brute_force(rows, distance, similarity)
     assert_rows(cleaned.select("doc_id", "text", "n_lines", "n_removed"), expected)
@@ -91,10 +94,11 @@ def test_very_long_lines_very_many_lines_and_no_rows(spark):
 
 @given(st.text("abc", max_size=80), st.text("abc", max_size=80))
 def test_edit_distance(a, b):
-    assert line_dedup.edit_distance(points(a), points(b)) == plain_edit_distance(a, b)
+    assert edit_distance.distance(a, b) == plain_edit_distance(a, b)
+    assert edit_distance.upper_bound(a + b + a, b + a) >= plain_edit_distance(a + b + a, b + a)
 
 
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([0, 10**6, 10**12]))
 def test_close_hashes_agree_under_some_mask(flipped, lines):
     difference = sum(1 << bit for bit in flipped)
-    assert any(difference & mask == 0 for mask in line_dedup.block_masks(len(flipped), lines))
+    assert any(difference & mask == 0 for mask in simhash.block_masks(len(flipped), lines).tolist())
