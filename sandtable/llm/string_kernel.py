@@ -28,9 +28,9 @@ class SubsequenceKernel:
     hashed into ``SLOTS`` features, and a word's weights are scaled to a square sum of one.
     """
 
-    lengths: tuple[int, ...] = (5,)
+    lengths: tuple[int, ...] = (3, 5)
     max_gap: int = 2
-    decay: float = 0.85
+    decay: float = 0.7
 
     def _subsequences(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' offsets, and a slot and weight for each pattern of gaps and each start."""

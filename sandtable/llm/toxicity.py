@@ -33,11 +33,14 @@ from sandtable.llm.texts import Words, sliced, substrings
 from sandtable.operators.ordered import top_per_key
 
 _BATCH_BYTES = 8 << 20
-_LONGEST_SENTENCE = 24
+_LONGEST_SENTENCE = 12
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PRIOR_TEXTS = 3
 _WORST_SENTENCES = 6
-_STEEPNESS = 3.0
+_STEEPNESS = 4.0
+_ATTESTED = 20
+_FOREIGN_LETTER = "ʬ"
+_CLEAR_MARGIN = -0.8
 _COMPARABLE = 0.5
 _CLEAN_SENTENCES = 2
 
@@ -63,7 +66,7 @@ def train(
     labels: DataFrame,
     max_examples: int = 3000,
     landmarks: int = 512,
-    cost: float = 0.5,
+    cost: float = 1.0,
     passes: int = 2,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
@@ -102,7 +105,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score`` from 0 to 1, and its worst ``sentence`` and ``word``.
 
     A text that is null or has no word is scored as an empty sentence, with a null ``sentence``
-    and ``word``. Long sentences are judged in parts of 24 words, a word counts once per sentence,
+    and ``word``. Long sentences are judged in parts of 12 words, a word counts once per sentence,
     and ties go to the first. Only ``text`` is read, and repeated rows get equal results.
     """
 
@@ -167,8 +170,8 @@ def _examine(texts: pa.Array, model: ToxicityModel) -> tuple[pa.RecordBatch, np.
         "sentence": substrings(words.data, *bounds).take(worst),
         "word": spelled.dictionary.take(codes[first_maxima(values, sentences)[worst]]),
     }
-    highest = np.full((len(texts), _WORST_SENTENCES), -1.0)
-    highest[rows, ranks] = np.maximum(margins[worst], -1)
+    highest = np.full((len(texts), _WORST_SENTENCES), _CLEAR_MARGIN)
+    highest[rows, ranks] = np.maximum(margins[worst], _CLEAR_MARGIN)
     soft_count = sigmoid(_STEEPNESS * highest).sum(axis=1)
     sizes = np.log([soft_count, np.maximum(np.diff(by_text), 1)])
     return pa.record_batch(found), np.column_stack([*sizes, np.ones(len(texts))])
@@ -239,6 +242,17 @@ def _first_guess(examples: DataFrame, kernel: SubsequenceKernel) -> ToxicityMode
     return ToxicityModel(unbroken, suspects["slot"].to_numpy(), suspects["weight"].to_numpy())
 
 
+def _partly_disguised(toxic: list[tuple[str, str]]) -> Iterator[str]:
+    """The sentences, with a foreign letter slipped into every third use of a frequent insult."""
+    counts, uses = Counter(word for _, word in toxic), Counter()
+    for sentence, word in toxic:
+        uses[word] += 1
+        if counts[word] >= _ATTESTED and uses[word] % 3 == 0:
+            cut = uses[word] // 3 % len(word)
+            sentence = sentence.replace(word, f"{word[:cut]}{_FOREIGN_LETTER}{word[cut:]}")
+        yield sentence
+
+
 def _fit(
     toxic: list[tuple[str, str]],
     clean: list[tuple[str, str]],
@@ -253,7 +267,7 @@ def _fit(
     marks = pa.array([word for word, _ in marks + innocents.most_common(landmarks - len(marks))])
     whiten = whitening(kernel.between(marks, np.arange(len(marks) + 1), marks))
 
-    words = _words(pa.array([sentence for sentence, _ in toxic + clean]))
+    words = _words(pa.array([*_partly_disguised(toxic), *(sentence for sentence, _ in clean)]))
     spelled = substrings(words.data, words.starts, words.ends)
     once = _once_each(words.offsets, spelled.dictionary_encode().indices.to_numpy())
     features = kernel.between(spelled.filter(once), offsets_of(once)[words.offsets], marks) @ whiten

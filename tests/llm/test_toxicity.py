@@ -23,18 +23,18 @@ def sentences(chance, count, insult=None):
     parts = [prose(chance, chance.randint(2, 14)).split() for _ in range(count)]
     if insult:
         chance.choice(parts).insert(1, insult)
-    return " ".join(" ".join(words).capitalize() + "." for words in parts)
+    return " ".join(" ".join(words) + "." for words in parts)
 
 
 @pytest.fixture(scope="module", params=[1, 12], ids=["sentences", "documents"])
 def model(spark, request):
-    chance = random.Random(7)
-    insults = [chance.choice(INSULTS) if number % 5 == 0 else None for number in range(500)]
+    chance, clean_texts = random.Random(7), 4800 // request.param
+    insults = chance.choices(INSULTS, k=100) + [None] * clean_texts
     rows = [(n, sentences(chance, request.param, insult)) for n, insult in enumerate(insults)]
     labels = [(n, int(bool(insult))) for n, insult in enumerate(insults)]
     labels += [(0, 0), (1, None), (None, 1), (-5, 0), (9999, 1)]
     docs = with_clashes(corpus(spark, rows + ODD_ROWS))
-    return toxicity.train(docs, corpus(spark, labels, LABELS), max_examples=300)
+    return toxicity.train(docs, corpus(spark, labels, LABELS), max_examples=clean_texts * 3 // 4)
 
 
 def test_held_out_and_disguised_insults_are_caught(spark, model):
