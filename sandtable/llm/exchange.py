@@ -83,7 +83,9 @@ class Exchange:
         matrix[0, 1:] = np.diff(matrix[0])
         matrix[0, starts] = firsts
         planes = matrix.view(np.uint8).reshape(self.width, -1, 8).transpose(0, 2, 1)
-        blobs = [planes[:, :, start:end].copy().tobytes() for start, end in zip(starts, offsets[1:])]
+        blobs = [
+            planes[:, :, start:end].copy().tobytes() for start, end in zip(starts, offsets[1:])
+        ]
         return pa.record_batch(
             {
                 "bucket": buckets[starts].view(np.int64),

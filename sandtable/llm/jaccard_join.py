@@ -99,7 +99,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -
 
     sets = _shared_grams(docs, outlines, width).join(representatives, "node")
     private = F.greatest(F.col("size") - F.size("ranks"), F.lit(0))
-    sets = sets.withColumns({"private": private, "prefix": threshold.prefix(F.col("size")) - private})
+    sets = sets.withColumns(
+        {"private": private, "prefix": threshold.prefix(F.col("size")) - private}
+    )
     sets = settle(sets.where(F.col("prefix") > 0))
 
     prefixes = F.posexplode(F.slice("ranks", 1, F.col("prefix").cast("int"))).alias("index", "key")

@@ -207,7 +207,9 @@ def _hash_arrays(stored: pa.Table, discounts: list[float]) -> CharacterModel:
     grams, contexts, masses = map(np.concatenate, zip(*levels))
     contexts, owners = np.unique(contexts, return_inverse=True)
     by_hash = np.argsort(grams)
-    return CharacterModel(grams[by_hash], masses[by_hash], contexts, 1 - np.bincount(owners, masses))
+    return CharacterModel(
+        grams[by_hash], masses[by_hash], contexts, 1 - np.bincount(owners, masses)
+    )
 
 
 def _posterior(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.ndarray:

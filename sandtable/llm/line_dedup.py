@@ -113,12 +113,16 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         simhash[repeats] = name[repeats] = SETTLED
         return doc, line, simhash, name
 
-    def judge(doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    def judge(
+        doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray
+    ) -> pa.RecordBatch:
         repeats = _is_repeat(doc, line, simhash, name) | (name == SETTLED)
         columns = [doc, line, pa.array(simhash, mask=repeats)]
         return pa.record_batch(columns, ["doc_id", "line_no", "simhash"])
 
-    by_name = Exchange.sized(docs.sparkSession, text_bytes(docs) // _BYTES_PER_LINE, 4, by_last_column)
+    by_name = Exchange.sized(
+        docs.sparkSession, text_bytes(docs) // _BYTES_PER_LINE, 4, by_last_column
+    )
     sent = by_name.send(docs, "doc_id", lambda batches: map(entries, sliced(batches, _BATCH_BYTES)))
     return by_name.receive(sent, judge, "doc_id long, line_no long, simhash long")
 
@@ -135,7 +139,9 @@ def _sketch(batch: pa.RecordBatch) -> Columns:
     return doc[filled], line[filled], simhashes(offsets, points), np.array(names, np.uint64)
 
 
-def _is_repeat(doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray) -> np.ndarray:
+def _is_repeat(
+    doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray
+) -> np.ndarray:
     order = np.lexsort([line, doc, simhash, name])
     offsets = np.union1d(run_offsets(name[order]), run_offsets(simhash[order]))
     first = np.empty_like(order)
@@ -143,7 +149,9 @@ def _is_repeat(doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.
     return (doc != doc[first]) | (line != line[first])
 
 
-def _chosen_lines(texts: pa.Array, numbers: pa.ListArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _chosen_lines(
+    texts: pa.Array, numbers: pa.ListArray
+) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The lines of all texts, the texts' offsets in them, and the places of the numbered ones."""
     split = pc.split_pattern(texts, "\n")
     offsets, (by_text, numbers) = split.offsets.to_numpy().astype(np.int64), from_lists(numbers)
@@ -161,7 +169,9 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
             rows = np.searchsorted(offsets, chosen, side="right") - 1
             cuts, points = fold(lines.take(chosen), _normal_character)
             joined = str(points, "utf-32-le")
-            texts = pa.array([joined[a:b].rstrip() for a, b in pairwise(cuts.tolist())], pa.string())
+            texts = pa.array(
+                [joined[a:b].rstrip() for a, b in pairwise(cuts.tolist())], pa.string()
+            )
             columns = [batch["doc_id"].take(rows), chosen - offsets[rows], texts]
             yield pa.record_batch(columns, ["doc_id", "line_no", "text"])
 

@@ -98,7 +98,9 @@ def _pairs(members: DataFrame, may_link: Callable[[Column, Column], Column]) ->
     item = F.struct("node", "traits", "component")
     every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
     pivots = members.where("is_pivot").select("key", every_tile.alias("tile"), item.alias("a"))
-    others = members.select("key", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), item.alias("b"))
+    others = members.select(
+        "key", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), item.alias("b")
+    )
     met = pivots.join(others, ["key", "tile"]).where(
         (F.col("a.component") != F.col("b.component"))
         & may_link(F.col("a.traits"), F.col("b.traits"))

@@ -173,7 +173,9 @@ def _meet(index: DataFrame, queries: DataFrame, k: int, tile_rows: int) -> DataF
     def tiled(own: str, other: str) -> DataFrame:
         rows = sides[own].join(crowded, "bucket", "left").fillna(1, list(sides))
         rows = rows.where(F.col(other) > 0).withColumn(own, F.pmod(F.xxhash64("vec_id"), own))
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+        return rows.withColumn(
+            other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1))
+        )
 
     def rank_tile(tile_queries: pa.Table, candidates: pa.Table) -> pa.Table:
         return _rank(tile_queries, candidates, k)

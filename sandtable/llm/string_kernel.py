@@ -37,7 +37,9 @@ class SubsequenceKernel:
         offsets, points = fold(words, _letter_or_nothing)
         count, reach = len(points), max(self.lengths) + self.max_gap
         points = np.concatenate([[SPACE], points, np.zeros(reach, np.int64)])
-        codes = [mix(points * reach + place).astype(np.uint32) for place in range(max(self.lengths))]
+        codes = [
+            mix(points * reach + place).astype(np.uint32) for place in range(max(self.lengths))
+        ]
         room = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(count)
         slots, weights = [], []
         for length in self.lengths:

@@ -200,7 +200,9 @@ def _labelled_sentences(examples: DataFrame, model: ToxicityModel) -> tuple[set,
 
     schema = "sentence string, word string, toxic boolean"
     found = examples.mapInArrow(worst_sentences, schema).collect()
-    return {row[:2] for row in found if row["toxic"]}, {row[:2] for row in found if not row["toxic"]}
+    return {row[:2] for row in found if row["toxic"]}, {
+        row[:2] for row in found if not row["toxic"]
+    }
 
 
 def _calibrated(examples: DataFrame, model: ToxicityModel) -> ToxicityModel:
@@ -234,7 +236,9 @@ def _first_guess(examples: DataFrame, kernel: SubsequenceKernel) -> ToxicityMode
             yield pa.record_batch({"slot": slots, "texts": texts, "toxic": toxic})
 
     counts = examples.mapInArrow(count_texts, "slot long, texts long, toxic long")
-    counts = counts.groupBy("slot").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    counts = counts.groupBy("slot").agg(
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")
+    )
     usual = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0.0
     # One toxic text is left out, or every rare word of a toxic text would vouch against itself.
     lift = (F.col("toxic") - 1 - (F.col("texts") - 1) * usual) / (F.col("texts") + _PRIOR_TEXTS)

@@ -108,7 +108,9 @@ def derivatives(record: Record) -> list[dict]:
     conversions, link = [], None
     if page:
         metadata |= {name: value for name, value in vars(page).items() if name != "text"}
-        conversions.append(_record("conversion", "text/plain; charset=utf-8", page.text, record, source))
+        conversions.append(
+            _record("conversion", "text/plain; charset=utf-8", page.text, record, source)
+        )
         link = conversions[0]["record_id"]
     block = json.dumps(metadata, ensure_ascii=False, separators=(",", ":"))
     return [_record("metadata", "application/json", block, record, source, link), *conversions]
@@ -135,7 +137,12 @@ def _decode(content: bytes, *declarations: str) -> str:
 
 
 def _record(
-    kind: str, media_type: str, block: str, response: Record, source: dict, sibling: str | None = None
+    kind: str,
+    media_type: str,
+    block: str,
+    response: Record,
+    source: dict,
+    sibling: str | None = None,
 ) -> dict:
     data, date = block.encode(errors="replace"), response.headers.get("warc-date")
     origin = f"{kind} {source['refers_to']} {source['target_uri']} {date} {source['source_digest']}"

@@ -24,7 +24,9 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def library(vocabulary):
     ranks = {token: rank for rank, token in enumerate(vocabulary.tokens.to_pylist())}
-    encoding = tiktoken.Encoding("", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -44,7 +46,9 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, vocabulary, library
 
 
 def test_characters_are_split_as_in_the_library(vocabulary, library):
-    characters = [chr(point) for point in range(0xD800) if chr(point).isprintable() or point < 0x100]
+    characters = [
+        chr(point) for point in range(0xD800) if chr(point).isprintable() or point < 0x100
+    ]
     texts = [f"a{c}{c}'s {c}1 {c}" for c in [*characters, *" ᠎ ​　﻿"]]
     assert vocabulary.encode(pa.array(texts)).to_pylist() == list(map(library, texts))
 

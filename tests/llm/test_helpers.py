@@ -64,7 +64,9 @@ def test_an_exchange_delivers_every_entry_to_the_bucket_of_its_key(spark, hop_bi
 def test_a_key_filter_loses_no_row_and_no_key(spark, words):
     rows = spark.range(5000).selectExpr("nullif(int(id), 7) AS id")
     with patch("sandtable.llm.corpus._MAX_FILTER_WORDS", words):
-        maybe, others = (set(tuples(part)) for part in split_by(rows, spark.range(0, 5000, 50), "id"))
+        maybe, others = (
+            set(tuples(part)) for part in split_by(rows, spark.range(0, 5000, 50), "id")
+        )
     assert maybe >= {(key,) for key in range(0, 5000, 50)} and (None,) in others
     assert len(maybe | others) == len(maybe) + len(others) == 5000
     assert len(maybe) < 250 or words == 1

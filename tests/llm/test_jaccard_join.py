@@ -52,7 +52,9 @@ def brute_force(rows, width, similarity):
     return [(n, len(sets[n]), least) for n, least in least_reachable(sets, links).items()]
 
 
-@pytest.mark.parametrize(("width", "similarity", "hot"), [(4, "0.85", 20), (5, "0.8", 256), (1, "0.5", 9)])
+@pytest.mark.parametrize(
+    ("width", "similarity", "hot"), [(4, "0.85", 20), (5, "0.8", 256), (1, "0.5", 9)]
+)
 def test_components_match_all_pairs(spark, width, similarity, hot):
     rows = sample_rows()
     with patch.object(jaccard_join, "HOT_FREQUENCY", hot):

@@ -37,7 +37,9 @@ def share(rows, condition):
 
 def test_held_out_languages_are_right(spark, folder):
     held_out = jobs.identify_languages(spark, folder).where("held_out")
-    assert share(held_out.join(recipe.read(spark, folder, "documents"), "doc_id"), "lang = lang_pred") > 0.99
+    assert share(
+        held_out.join(recipe.read(spark, folder, "documents"), "doc_id"), "lang = lang_pred"
+    ) > 0.99
 
 
 def test_held_out_toxic_documents_are_found(spark, samples):

@@ -19,7 +19,9 @@ SYLLABLES = {"xa": "ka ri mo tan e", "xb": "ak ir om nat e", "xc": "kro ti ma en
 
 def speak(chance, lang, words):
     syllables = SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words))
+    return " ".join(
+        "".join(chance.choices(syllables, k=chance.randint(1, 3))) for _ in range(words)
+    )
 
 
 @pytest.fixture(scope="module")
@@ -54,7 +56,9 @@ def test_odd_rows(spark, models):
 
 def kneser_ney(texts, order):
     padded = ["^" * (order - 1) + text + " " for text in texts]
-    counts = {order: Counter(t[at : at + order] for t in padded for at in range(len(t) - order + 1))}
+    counts = {
+        order: Counter(t[at : at + order] for t in padded for at in range(len(t) - order + 1))
+    }
     for length in range(order - 1, 0, -1):
         counts[length] = Counter(gram[1:] for gram in counts[length + 1])
 

@@ -86,7 +86,9 @@ def test_removal_matches_all_pairs(spark, distance, similarity, crowd):
 
 def test_very_long_lines_very_many_lines_and_no_rows(spark):
     long = prose(random.Random(7), 100_000)
-    docs = corpus(spark, [(1, long), (2, f"{long[:9999]}x{long[9999:]}\nend"), (3, "same\n" * 50_000)])
+    docs = corpus(
+        spark, [(1, long), (2, f"{long[:9999]}x{long[9999:]}\nend"), (3, "same\n" * 50_000)]
+    )
     cleaned = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs))
     assert_rows(cleaned, [(1, long, 1, 0), (2, "end", 2, 1), (3, "same\n", 50_001, 49_999)])
     assert line_dedup.repeated_lines(corpus(spark, [])).isEmpty()

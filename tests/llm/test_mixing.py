@@ -59,7 +59,9 @@ def test_odd_rows_and_the_training_order(spark):
     report, ordered = mixing.usage(sized, targets, uses), mixing.in_training_order(docs, uses)
 
     sizes = {-(2**63): 0, -5: 0, -4: 0, -3: 4, -2: 2, 2**63 - 1: 1, 2: 0}
-    expected = [(doc_id, size, 2 * size) for doc_id, size in sizes.items()] + [(1, 200_000, 200_000)]
+    expected = (
+        [(doc_id, size, 2 * size) for doc_id, size in sizes.items()] + [(1, 200_000, 200_000)]
+    )
     assert_rows(report.select("doc_id", "size", "taken"), expected)
     assert ordered.dtypes == docs.dtypes
     assert tuples(ordered.select("doc_id")) == tuples(uses.orderBy("step").select("doc_id"))

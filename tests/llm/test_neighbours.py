@@ -26,7 +26,9 @@ def test_recall_scores_and_order_with_a_hot_vector(spark):
     cosines = units @ units.T - 3 * np.eye(3000)
     found = defaultdict(list)
     for query, rank, other, score, _ in sorted(tuples(result)):
-        assert rank == len(found[query]) + 1 and score == pytest.approx(cosines[query, other], abs=1e-12)
+        assert rank == len(found[query]) + 1 and score == pytest.approx(
+            cosines[query, other], abs=1e-12
+        )
         found[query].append((-score, other))
     assert len(found) == 600 and all(len(row) == 5 and row == sorted(row) for row in found.values())
     assert [other for _, other in found[30]] == [0, 6, 12, 18, 24]
@@ -40,7 +42,9 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     rows += [*enumerate(odd, start=10), (None, [1.0, 0.0])]
     vectors = with_clashes(corpus(spark, rows, VECTORS))
     result = neighbours.search(vectors, vectors.where("vec_id = 1 OR vec_id >= 10"), recall=0.1)
-    assert_rows(result.select("query_id", "vec_id", "score"), [(1, 2, -0.6), (1, 3, -0.6), (1, 0, -1.0)])
+    assert_rows(
+        result.select("query_id", "vec_id", "score"), [(1, 2, -0.6), (1, 3, -0.6), (1, 0, -1.0)]
+    )
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

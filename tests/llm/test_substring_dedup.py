@@ -19,7 +19,9 @@ def sample_rows():
     texts = [f"{prose(chance, 9)} {passage} {prose(chance, 9)}" for _ in range(80)]
     texts += [mutated(chance, passage, changes) for changes in range(40)]
     texts += [prose(chance, chance.randrange(80), vocabulary=2) for _ in range(80)]
-    texts += [unit * times for unit in ("a ", "a b ", "a a b\n") for times in (4, 7, 12, 13, 14, 90)]
+    texts += [
+        unit * times for unit in ("a ", "a b ", "a a b\n") for times in (4, 7, 12, 13, 14, 90)
+    ]
     texts += [long, mutated(chance, long, 50), passage.upper(), passage.replace(" ", "\r\n")]
     chance.shuffle(texts)
     return [*enumerate(texts), (0, texts[0]), (None, passage), *ODD_ROWS]
@@ -76,7 +78,9 @@ def test_a_window_has_the_same_symbol_in_any_surroundings(data, window, letters)
     for _ in range(3):
         before = words(max_size=12)
         text = mix(np.array(before + inside + words(max_size=12), np.int64))
-        keys.add(recompression.anchors(text, np.arange(len(text) - window + 1), window)[len(before)])
+        keys.add(
+            recompression.anchors(text, np.arange(len(text) - window + 1), window)[len(before)]
+        )
     assert len(keys) == 1
 
 

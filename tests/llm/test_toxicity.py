@@ -39,17 +39,23 @@ def model(spark, request):
 
 def test_held_out_and_disguised_insults_are_caught(spark, model):
     chance = random.Random(8)
-    disguised = ["snarfxwit", "ploncchy", "twerrzle", "s.n.a.r.f.w.i.t", "p l o n c h y", "TWER*ZLE"]
+    disguised = [
+        "snarfxwit", "ploncchy", "twerrzle", "s.n.a.r.f.w.i.t", "p l o n c h y", "TWER*ZLE"
+    ]
     rows = [(1, sentences(chance, 20, insult)) for insult in (INSULTS + disguised) * 5]
     rows += [(0, sentences(chance, 20)) for _ in range(100)]
     rows += [(0, prose(chance, 100_000)), (1, prose(chance, 100_000) + " plonchy")]
     scored = toxicity.score(corpus(spark, rows), model)
     assert tuples(scored.where("(score >= 0.3) != (doc_id = 1)").select("word", "score")) == []
-    assert {word for (word,) in tuples(scored.where("doc_id = 1").select("word"))} == {*INSULTS, *disguised}
+    assert {
+        word for (word,) in tuples(scored.where("doc_id = 1").select("word"))
+    } == {*INSULTS, *disguised}
 
 
 def test_odd_rows_are_clean_and_columns_survive(spark, model):
-    docs = with_clashes(corpus(spark, [*ODD_ROWS, (1, "Bad. Aeb plonchy!\nDog"), (None, "twerzle")]))
+    docs = with_clashes(
+        corpus(spark, [*ODD_ROWS, (1, "Bad. Aeb plonchy!\nDog"), (None, "twerzle")])
+    )
     kept = toxicity.drop_toxic(docs, model, 0.3)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), ODD_ROWS)
@@ -76,9 +82,13 @@ def plain_features(word):
 
 
 def test_the_kernel_counts_common_subsequences():
-    words, kernel = ["a", "cat", "cart", "carrot", "tractor", "čaj"], SubsequenceKernel((3, 4), 2, 0.5)
+    words, kernel = (
+        ["a", "cat", "cart", "carrot", "tractor", "čaj"], SubsequenceKernel((3, 4), 2, 0.5)
+    )
     vectors = [plain_features(word) for word in words]
-    expected = np.array([[sum(a[s] * b[s] for s in a.keys() & b) for b in vectors] for a in vectors])
+    expected = np.array(
+        [[sum(a[s] * b[s] for s in a.keys() & b) for b in vectors] for a in vectors]
+    )
     column, coefficients = pa.array(words), np.arange(6.0)
     assert kernel.between(column, np.arange(7), column) == pytest.approx(expected, abs=1e-5)
     combined = kernel.combine(column, coefficients)

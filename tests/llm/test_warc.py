@@ -50,7 +50,9 @@ def test_a_response_gives_linked_records_that_can_be_read_back(spark, tmp_path):
     assert described["http_headers"][1:] == [["Vary", "a"], ["Vary", "b"]]
     assert ["WARC-Payload-Digest", digest] in described["warc_headers"]
     assert (described["title"], described["links"]) == ("Olá & adeus", ["/x?a=1&b"])
-    assert (described["language"], described["metas"]) == ("pt", [{"name": "robots", "content": "none"}])
+    assert (described["language"], described["metas"]) == (
+        "pt", [{"name": "robots", "content": "none"}]
+    )
     assert (metadata["source_digest"], metadata["digests_match"]) == (digest, True)
     assert metadata["source_offset"] == len(members[0])
 
@@ -70,7 +72,9 @@ def test_codings_damage_and_odd_rows(spark):
     contents = [
         response(1, chunked, "Transfer-Encoding: chunked\r\nContent-Encoding: gzip"),
         response(2, b"\x89PNG", "Content-Type: image/png", digest="sha256:00"),
-        b"junk\r\nmore junk\r\n" + response(3, b"a\xff  b", "Content-Type: text/plain; charset=hex"),
+        b"junk\r\nmore junk\r\n" + response(
+            3, b"a\xff  b", "Content-Type: text/plain; charset=hex"
+        ),
         response(4, b"x", "Content-Encoding: br"),
         response(5, b"cut short")[:-9],
         gzip.compress(response(6, b"x"))[:-20],
@@ -105,6 +109,8 @@ def test_unclosed_markup_is_read_in_one_pass(opening):
 
 @given(st.integers(0, 250), st.integers(0, 9), st.binary(max_size=9))
 def test_corrupted_bytes_never_raise(place, length, noise):
-    good = response(1, b"3\r\n<p>\r\n0\r\n", "Transfer-Encoding: chunked\r\nContent-Type: text/html")
+    good = response(
+        1, b"3\r\n<p>\r\n0\r\n", "Transfer-Encoding: chunked\r\nContent-Type: text/html"
+    )
     for record in read_records(good[:place] + noise + good[place + length :]):
         assert all("record_type" in row for row in warc.derivatives(record))
