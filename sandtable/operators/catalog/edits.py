@@ -12,7 +12,7 @@ from sandtable.functions.columns import last_present, or_else
 from sandtable.functions.text import non_empty
 from sandtable.functions.times import iso_text, minute_of
 from sandtable.operators.catalog import manifest
-from sandtable.operators.catalog.metadata import FORM_FIELDS, LISTS
+from sandtable.operators.catalog.metadata import FORM_FIELDS, LISTS, members
 from sandtable.operators.catalog.requests import REQUEST_ORDER
 from sandtable.operators.ordered import Total, running
 
@@ -32,6 +32,7 @@ def new_exercises(creates: DataFrame) -> DataFrame:
                 "changed_at": F.col("requested_at"),
             }
         )
+        .withColumns({"patches": F.array(F.to_json(members())), "is_new": F.lit(True)})
     )
 
 
@@ -69,16 +70,26 @@ def created_list_changes(before: DataFrame, after: DataFrame, created: DataFrame
 
 
 def _edit(
-    exercises: DataFrame, requests: DataFrame, summary: list[Column], changes: dict[str, Column]
+    exercises: DataFrame,
+    requests: DataFrame,
+    summary: list[Column],
+    changes: dict[str, Column],
+    patch_members: list[Column],
 ) -> DataFrame:
-    """Join a summary of each exercise's requests as ``edit``, apply it and note the time."""
+    """Join a summary of each exercise's requests as ``edit``, apply it and note it as a patch."""
     edit = F.struct(F.max("requested_at").alias("at"), *summary)
     edits = requests.groupBy("exercise_id").agg(edit.alias("edit"))
     latest = F.greatest("changed_at", "edit.at")
     updated_at = F.when(F.isnotnull("edit"), iso_text(latest)).otherwise(F.col("updated_at"))
+    new_patch = F.to_json(F.struct(*patch_members, iso_text(latest).alias("updatedAt")))
+    patches = F.when(F.isnull("edit"), F.col("patches")).otherwise(
+        F.array_append("patches", new_patch)
+    )
     return (
         exercises.join(edits, "exercise_id", "left")
-        .withColumns({**changes, "changed_at": latest, "updated_at": updated_at})
+        .withColumns(
+            {**changes, "changed_at": latest, "updated_at": updated_at, "patches": patches}
+        )
         .drop("edit")
     )
 
@@ -92,6 +103,7 @@ def patch(exercises: DataFrame, updates: DataFrame) -> DataFrame:
         updates,
         [*summary, F.count("*").alias("requests")],
         {**changes, "updates_applied": or_else("edit.requests", 0)},
+        [F.col(f"edit.{name}").alias(member) for name, member in FORM_FIELDS.items()],
     )
 
 
@@ -102,7 +114,8 @@ def extend_list(exercises: DataFrame, requests: DataFrame, name: str, element: C
     """
     placed = F.sort_array(F.collect_list(F.struct("position", element.alias("element"))))
     longer = F.coalesce(F.concat(name, "edit.added.element"), name)
-    return _edit(exercises, requests, [placed.alias("added")], {name: longer})
+    added = F.col("edit.added.element").alias(name)
+    return _edit(exercises, requests, [placed.alias("added")], {name: longer}, [added])
 
 
 def _document_path() -> Column:

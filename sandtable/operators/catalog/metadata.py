@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import strict_json
+from sandtable.functions.json_patch import patched
 from sandtable.operators.hints import compute_once
 
 # Column names and JSON member names of the form fields, and of all text members.
@@ -33,7 +34,7 @@ def parse(files: DataFrame, only: Collection[str] = COLUMNS) -> DataFrame:
     """One typed row per metadata file. Nothing is salvaged from one that is not ``readable``.
 
     Spark cannot prune a strict parse, so name the columns that are needed in ``only``.
-    ``changed_at`` is null; edits set it, and ``put`` writes back the rows that have it.
+    Edits note their time in ``changed_at`` and their effect in ``patches``, for ``put`` to apply.
     """
     fields, columns = ["id:string"], []
     for name in only:
@@ -45,7 +46,12 @@ def parse(files: DataFrame, only: Collection[str] = COLUMNS) -> DataFrame:
             columns.append(f"json.{TEXT_MEMBERS[name]} AS {name}")
     parsed = compute_once(files, "json", strict_json.parse_object("body", ", ".join(fields)))
     return parsed.selectExpr(
-        "exercise_id", "json IS NOT NULL AS readable", *columns, "timestamp(NULL) AS changed_at"
+        "exercise_id",
+        "json IS NOT NULL AS readable",
+        *columns,
+        "timestamp(NULL) AS changed_at",
+        "CAST(array() AS array<string>) AS patches",
+        "false AS is_new",
     )
 
 
@@ -73,13 +79,14 @@ def members() -> Column:
 
 
 def put(files: DataFrame, exercises: DataFrame) -> DataFrame:
-    """The metadata files after writing the changed exercises; the others keep their bytes."""
-    changed = exercises.where(F.isnotnull("changed_at")).select(
-        "exercise_id", F.to_json(members()).alias("new_body"), "changed_at"
-    )
+    """The metadata files after the exercises' edits. Whatever no edit has set keeps its text,
+    including members that are unknown or of the wrong type."""
+    changed = exercises.where(F.isnotnull("changed_at"))
+    changed = changed.select("exercise_id", "changed_at", "patches", "is_new")
+    base = F.when(F.col("is_new"), "{}").when(~F.col("is_new"), F.col("body"))
     return files.join(changed, "exercise_id", "full").select(
         "exercise_id",
-        F.coalesce("new_body", "body").alias("body"),
+        F.coalesce(patched(F.make_valid_utf8(base), "patches"), "body").alias("body"),
         F.coalesce("changed_at", "modified_at").alias("modified_at"),
     )
 
