@@ -34,7 +34,6 @@ _CELL_SIZES_M = (1000.0, 1.0, 0.001)
 _CLUSTERS_PER_AREA = 4
 _COARSE_PASSES = 3
 _SETTLED_M = 100.0
-_MAX_REFINEMENTS = 100
 _MAX_SPEED = 10_000.0
 _TEST_DIGITS = ("0", "1", "2", "3")
 
@@ -118,9 +117,7 @@ def activity_areas(objects: DataFrame, areas: int = AREAS) -> DataFrame:
     locations = materialize(placed_states(recordings.files(objects, "DIS")).select(*"xyz"))
     centres = _first_centres(locations, areas)
     found = _assign(locations, centres) if centres else []
-    for _ in range(_MAX_REFINEMENTS):
-        if all(math.dist(area.mean, centres[area.centre]) <= _SETTLED_M for area in found):
-            break
+    while any(math.dist(area.mean, centres[area.centre]) > _SETTLED_M for area in found):
         centres = [tuple(area.mean) for area in found]
         found = _assign(locations, centres)
     rows = [

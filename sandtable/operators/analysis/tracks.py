@@ -20,6 +20,7 @@ from sandtable.operators.analysis.positions import placed_states, with_geodetic,
 from sandtable.operators.dis_messages import LOCATION
 from sandtable.operators.ordered import First, Total, running
 from sandtable.operators.wire import dis
+from sandtable.sources.scratch import materialize
 
 TRACK = ["entity", "session_folder"]
 
@@ -31,7 +32,7 @@ def local_tracks(objects: DataFrame) -> DataFrame:
     """Every track point in north, east and down, and as range and bearing, from the first."""
     files = recordings.files(objects, "DIS", "object_key", "session_folder", "file_order")
     points = running(
-        placed_states(files, ["entity"]),
+        materialize(placed_states(files, ["entity"])),
         TRACK,
         "file_order",
         ["byte_offset"],

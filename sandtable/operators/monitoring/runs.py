@@ -56,9 +56,9 @@ def lookback_metrics(runs: DataFrame, as_of: datetime, days: int = 1) -> DataFra
 
 
 def recent_metrics(runs: DataFrame, as_of: datetime, limit: int = LATEST_RUNS) -> DataFrame:
-    """Success rate and mean minutes of each experiment's ``latest`` runs only."""
+    """Success rate and mean minutes of each experiment's ``latest`` runs before ``as_of``."""
     return (
-        latest(runs, as_of, limit)
+        latest(runs.where(F.col("start_date") < instant(as_of)), as_of, limit)
         .groupBy("experiment_id")
         .agg(
             F.count("*").alias("runs"),

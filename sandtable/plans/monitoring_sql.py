@@ -82,18 +82,20 @@ FROM reports LEFT JOIN ({_RUNS}) r ON r.experiment_id = reports.experiment_id
     AND start_date >= as_of - INTERVAL 168 HOUR AND start_date < as_of
 GROUP BY reports.experiment_id, as_of"""
 
-LATEST_RUNS = f"""
+_RANKED_RUNS = f"""
 SELECT experiment_id,
     row_number() OVER (PARTITION BY experiment_id ORDER BY start_date DESC, run_id DESC)::INTEGER
         AS run_rank,
     run_id, dag_id, state, start_date, duration AS duration_minutes
-FROM ({_RUNS}) WHERE start_date >= {_AS_OF} - INTERVAL 168 HOUR QUALIFY run_rank <= 100"""
+FROM ({_RUNS}) WHERE start_date >= {_AS_OF} - INTERVAL 168 HOUR"""
+
+LATEST_RUNS = f"{_RANKED_RUNS} QUALIFY run_rank <= 100"
 
 RECENT_RUN_METRICS = f"""
 SELECT experiment_id, count(*) AS runs, count(*) FILTER (state = 'success') AS successful_runs,
     100 * successful_runs / count(*) AS proexec_success,
     coalesce(avg(duration_minutes), 0) AS proexec_time
-FROM ({LATEST_RUNS}) GROUP BY experiment_id"""
+FROM ({_RANKED_RUNS} AND start_date < {_AS_OF} QUALIFY run_rank <= 100) GROUP BY experiment_id"""
 
 _POLLS = """
 SELECT *, CASE WHEN json_valid(body) THEN body END AS doc,
