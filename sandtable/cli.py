@@ -3,12 +3,15 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+import pkgutil
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from types import ModuleType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sandtable.operators.limits import Limits
 from sandtable.plans import (
     analysis,
     catalog,
@@ -24,14 +27,20 @@ from sandtable.session import build_session
 
 log = logging.getLogger(__name__)
 
-_MODULES = (loading, end_to_end, catalog, lake, messages, analysis, collectors, monitoring, streams)
 
-JOBS: dict[str, Callable] = {
-    name.replace("_", "-"): function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions of some modules, by the names of their subcommands."""
+    return {
+        name.replace("_", "-"): function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(
+    loading, end_to_end, catalog, lake, messages, analysis, collectors, monitoring, streams
+)
 
 # Jobs that a scheduler must see fail unless some result row meets a condition.
 _MUST_FIND = {
@@ -52,6 +61,10 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(parameter.name)
     elif default is parameter.empty:
         parser.add_argument(option, required=True)
+    elif kind is Limits:
+        parser.add_argument(option, type=Limits.parse, default=default, help="none, or NAME=N,...")
+    elif get_origin(hint) is Callable:
+        parser.add_argument(option, type=pkgutil.resolve_name, default=default, help="MODULE:NAME")
     elif kind is bool:
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif kind is datetime:
@@ -62,11 +75,11 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, type=kind, nargs=count, default=default)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser for all jobs."""
     parser = argparse.ArgumentParser(prog="sandtable", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name, help=description.split("\n")[0], description=description
@@ -78,14 +91,14 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save_to, show = (options.pop(key) for key in ("job", "save_to", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("sandtable").setLevel(logging.INFO)
 
-    job = JOBS[name]
+    job = jobs[name]
     result = job(SparkSession.getActiveSession() or build_session(f"sandtable {name}"), **options)
     if result is None:
         log.error("%s found nothing", name)

@@ -13,6 +13,8 @@ from sandtable.functions.times import format_utc
 BRONZE = "bronze"
 EXERCISES = "exercises"
 STAGING = "staging"
+# Keys of the bytes that the recorder keeps. A real key never starts with a slash.
+RECORDED = "/recorded"
 SESSION_METADATA = "session-metadata.json"
 MAX_FILE_BYTES = 100 * 1024 * 1024
 

@@ -59,9 +59,14 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     return micros_between(start, end) / MICROS_PER_SECOND
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Whole UTC days since the epoch: the partition of tables that are kept by time."""
+    return floor_div(F.unix_micros(time), MICROS_PER_DAY).cast("int")
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The UTC calendar day of an instant."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(time), MICROS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(day_number(time))
 
 
 def format_utc(time: ColumnOrName, pattern: str) -> Column:

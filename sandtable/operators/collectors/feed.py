@@ -63,11 +63,15 @@ def live_updates(events: DataFrame, keep: Sequence[str], fields: Sequence[str])
     return decoded.where(F.isnotnull("knowledge_id")).drop("byte_offset")
 
 
+def closes(events: DataFrame) -> DataFrame:
+    """The distinct closes."""
+    return opens_and_closes(events).where(F.col("event_kind") == "close").distinct()
+
+
 def disconnect_counts(events: DataFrame) -> DataFrame:
     """Every close with the number of closes that its collector has seen so far."""
-    closes = events.where(F.col("event_kind") == "close").select(*CLIENT, *EVENT_ORDER).distinct()
     counted = running(
-        closes,
+        closes(events),
         ["collector_id"],
         minute_of("received_at"),
         EVENT_ORDER,
@@ -144,7 +148,7 @@ def reconnect_times(turns: DataFrame) -> DataFrame:
     )
 
 
-def upload_success_rates(attempts: DataFrame) -> DataFrame:
+def upload_success_rates(attempts: DataFrame, *also: str) -> DataFrame:
     """Every finished upload with its duration and its collector's success rate so far."""
     counted = running(
         attempts.where(F.isnotnull("succeeded")).distinct(),
@@ -160,6 +164,7 @@ def upload_success_rates(attempts: DataFrame) -> DataFrame:
         "attempt_no",
         seconds_between("started_at", "finished_at").alias("upload_seconds"),
         percent("successes", "attempt_no").alias("success_rate"),
+        *also,
     )
 
 

@@ -1,57 +1,67 @@
 """Cutting each session's messages into numbered binary segments."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.functions.times import floor_time, instant
+from sandtable.functions.times import floor_time
 from sandtable.operators import packing
-from sandtable.operators.collectors import sessions
 from sandtable.operators.collectors.feed import DIS_PORT, EVENT_ORDER
 from sandtable.operators.collectors.sessions import GRACE, SESSION
 
 FLUSH_INTERVAL = timedelta(seconds=30)
-SOURCE_AREA = "collectors"
+# Parts are cut at half this size, so only a segment that is oversized has several.
+PART_BYTES = 2 * keys.MAX_FILE_BYTES
 
 SEGMENT = [*SESSION, "window_start"]
 INDEX_SCHEMA = """
     collector_id bigint, session_start timestamp, window_start timestamp, segment_no int,
-    file_name string, first_at timestamp, messages bigint"""
+    file_name string, first_at timestamp, messages bigint, size_bytes bigint, source_key string"""
 
-_DESCRIPTION = [*SEGMENT, "segment_no", "file_name", "first_at"]
 
+def file_name(port: str, number: Column) -> Column:
+    """The name of a session's segment."""
+    name = F.when(F.col(port) == DIS_PORT, "session-pdus_%d.bin").otherwise("session-proto_%d.pb")
+    return F.printf(name, number)
 
-def _with_payload(events: DataFrame) -> DataFrame:
-    return events.where(F.col("bytes") > 0)
+
+def source_key(time: str, revision: Column, ending: Column) -> Column:
+    """A key for recorded bytes. It starts with their time, so that recent ones are neighbours."""
+    name = F.concat_ws("-", F.unix_micros(time), "collector_id", revision)
+    return keys.path(keys.RECORDED, F.concat(name, ending))
 
 
-def index_of(parts: DataFrame) -> DataFrame:
-    """One row per written segment, without its bytes."""
-    return parts.groupBy(*_DESCRIPTION).agg(F.sum("messages").alias("messages"))
+def _with_payload(events: DataFrame) -> DataFrame:
+    return events.where(F.col("bytes") > 0)
 
 
 def revised_index(index: DataFrame, new_events: DataFrame, revised: DataFrame) -> DataFrame:
     """The segments that the ``revised`` sessions need for their indexed and their new messages.
 
     Messages of one grace-long slot share both session and segment, so only one row per slot
-    is matched with the session that started last before it.
+    is matched with the session that started last before it. A segment only ever gains messages,
+    so its first time and their number identify its bytes.
     """
-    slots = (
-        _with_payload(new_events)
-        .groupBy("collector_id", floor_time("received_at", GRACE))
-        .agg(F.min("received_at").alias("first_at"), F.count("*").alias("messages"))
-    )
-    counted = ("collector_id", "first_at", "messages")
+    totals = [
+        F.min("first_at").alias("first_at"),
+        F.sum("messages").alias("messages"),
+        F.sum("size_bytes").alias("size_bytes"),
+    ]
+    counted = ("collector_id", "first_at", "messages", "size_bytes")
+    arrived = _with_payload(new_events).selectExpr("collector_id", "received_at", "1", "bytes")
+    slots = arrived.toDF(*counted).groupBy(
+        "collector_id", floor_time("first_at", GRACE)
+    ).agg(*totals)
     starts = revised.select(
         "collector_id",
         F.col("session_start").alias("first_at"),
-        F.struct("session_start", "session_end", "opening.port").alias("session"),
+        F.struct("session_start", "session_end", "opening.port", "folder").alias("session"),
     )
     timeline = Window.partitionBy("collector_id").orderBy("first_at")
     segment_no = F.row_number().over(Window.partitionBy(*SESSION).orderBy("window_start"))
-    name = F.when(F.col("port") == DIS_PORT, "session-pdus_%d.bin").otherwise("session-proto_%d.pb")
+    ending = F.regexp_extract("file_name", r"\.\w+", 0)
     return (
         slots.select(*counted)
         .union(index.select(*counted))
@@ -60,73 +70,21 @@ def revised_index(index: DataFrame, new_events: DataFrame, revised: DataFrame) -
         .where(F.isnotnull("messages"))
         .withColumn("window_start", floor_time("first_at", FLUSH_INTERVAL))
         .groupBy("collector_id", "session", "window_start")
-        .agg(F.min("first_at").alias("first_at"), F.sum("messages").alias("messages"))
-        .select("collector_id", "session.*", "window_start", "first_at", "messages")
+        .agg(*totals)
+        .select(*counted, "session.*", "window_start")
         .withColumn("segment_no", segment_no)
-        .withColumn("file_name", F.printf(name, "segment_no"))
+        .withColumn("file_name", file_name("port", F.col("segment_no")))
+        .withColumn("source_key", source_key("first_at", F.col("messages"), ending))
     )
 
 
 def assemble(index: DataFrame, events: DataFrame) -> DataFrame:
-    """The bytes of the segments in a ``revised_index``, as packed parts."""
+    """The bytes of the segments in a ``revised_index``, as packed parts by ``source_key``."""
     pieces = (
         _with_payload(events)
         .withColumn("window_start", floor_time("received_at", FLUSH_INTERVAL))
         .join(index, ["collector_id", "window_start"])
         .where(F.col("received_at").between(F.col("session_start"), F.col("session_end")))
-        .withColumns({"content": F.col("payload"), "messages": F.lit(1)})
-    )
-    return packing.pack(pieces, _DESCRIPTION, EVENT_ORDER, ["messages"])
-
-
-def describe(parts: DataFrame) -> DataFrame:
-    """One row per written segment with its size and digest."""
-    return packing.describe(
-        parts, [*SESSION, "segment_no", "window_start", "file_name"], ["messages"]
-    )
-
-
-def _part_name() -> Column:
-    """A segment's later parts get names that sort right after its first."""
-    marked = F.replace("file_name", F.lit("_"), F.printf(F.lit("_part%06d_"), "part_no"))
-    return F.when(F.col("part_no") == 1, F.col("file_name")).otherwise(marked)
-
-
-def as_objects(
-    parts: DataFrame, staged: DataFrame, ended_before: datetime | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Segments and session metadata as bronze objects, and their listing in staging.
-
-    The objects keep their keys, by collector and session, when the listing moves. If one client
-    opens sessions at several collectors in the same second, all folders but the first get the
-    collector's id as a suffix. With ``ended_before``, later sessions are not listed yet.
-    """
-    rivals = Window.partitionBy("staging_path").orderBy("collector_id")
-    suffix = F.when(F.row_number().over(rivals) > 1, F.col("collector_id"))
-    staged = staged.withColumn("staging_path", F.concat_ws("-", "staging_path", suffix))
-    if ended_before:
-        staged = staged.where(F.col("session_end") < instant(ended_before))
-
-    segment_files = parts.withColumn("name", _part_name())
-    in_order = F.sort_array(F.collect_list(F.struct("segment_no", "name")))["name"]
-    names = segment_files.groupBy(*SESSION).agg(in_order.alias("names"))
-    body = F.to_json(sessions.metadata_members(F.coalesce("names", F.array()))).cast("binary")
-    metadata_files = staged.join(names, SESSION, "left").select(
-        *SESSION, F.lit(keys.SESSION_METADATA), "session_end", F.octet_length(body), body
-    )
-    home = keys.path(SOURCE_AREA, F.col("collector_id"), F.unix_micros("session_start"))
-    files = (
-        segment_files.selectExpr(
-            *SESSION, "name", "first_at AS modified_at", "size_bytes", "content"
-        )
-        .union(metadata_files)
-        .withColumn("object_key", keys.path(home, F.col("name")))
-        .withColumn("bucket_name", F.lit(keys.BRONZE))
-    )
-    facts = ("bucket_name", "size_bytes", "modified_at")
-    listing = files.join(staged, SESSION).select(
-        keys.path(F.col("staging_path"), F.col("name")).alias("object_key"),
-        *facts,
-        F.col("object_key").alias("source_key"),
+        .withColumnRenamed("payload", "content")
     )
-    return files.select("object_key", *facts, "content"), listing
+    return packing.pack(pieces, ["source_key"], EVENT_ORDER, [], PART_BYTES)

@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import keys
 from sandtable.functions.columns import ColumnOrName, or_else
-from sandtable.functions.times import floor_time, iso_text, micros, micros_between, seconds_between
-from sandtable.operators.catalog import manifest
-from sandtable.operators.collectors.feed import DIS_PORT, EVENT_ORDER, message_bytes
+from sandtable.functions.times import floor_time, micros, micros_between, seconds_between
+from sandtable.operators.collectors.feed import EVENT_ORDER, message_bytes
 
 GRACE = timedelta(seconds=10)
 
@@ -29,6 +28,8 @@ _MERGE = {
     "session_start": F.min,
     "session_end": F.max,
     "opening": F.min,
+    "place": F.min,
+    "is_new": F.max,
     "connections": F.sum,
     "messages": F.sum,
     "total_bytes": F.sum,
@@ -77,6 +78,13 @@ def reopened(stored: DataFrame, spans: DataFrame) -> DataFrame:
     return stored.join(earliest, "collector_id").where(in_reach).drop("earliest")
 
 
+def changed(stored: DataFrame, spans: DataFrame) -> DataFrame:
+    """The stored sessions that new spans do extend or merge."""
+    near, extent = reopened(stored, spans), [*SESSION, "session_end"]
+    both = near.selectExpr(*extent, "false AS is_new").union(spans.selectExpr(*extent, "true"))
+    return near.join(merge_spans(both).where("NOT is_new"), SESSION, "left_anti")
+
+
 def _merge_by(spans: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:
     merged = [merge(name).alias(name) for name, merge in _MERGE.items() if name in spans.columns]
     return spans.groupBy(*group).agg(*merged)
@@ -103,13 +111,13 @@ def rebuild(events: DataFrame) -> DataFrame:
     """All sessions of the feed, numbered per collector, with the source of each connection."""
     source = F.array(F.struct("session_start", "connection_id", "opening.client_ip"))
     in_time = Window.partitionBy("collector_id").orderBy("session_start")
-    spans = connections(sized(events).distinct()).withColumn("sources", source)
+    spans = connections(sized(events).distinct()).withColumn("sources", source).drop("addresses")
     return merge_spans(spans).select(
         "collector_id",
         F.row_number().over(in_time).cast("bigint").alias("session_no"),
         "session_start",
         "session_end",
-        _minutes().alias("duration_minutes"),
+        minutes().alias("duration_minutes"),
         F.sort_array("sources")["client_ip"].alias("sources"),
         "messages",
         (F.col("total_bytes") / 1000).alias("total_kb"),
@@ -117,7 +125,8 @@ def rebuild(events: DataFrame) -> DataFrame:
     )
 
 
-def _minutes() -> Column:
+def minutes() -> Column:
+    """How long a session lasted."""
     return seconds_between("session_start", "session_end") / 60
 
 
@@ -132,42 +141,4 @@ def staged(sessions: DataFrame) -> DataFrame:
         "messages",
         "total_bytes",
         keys.session_path("opening.client_ip", "session_start").alias("staging_path"),
-        "addresses",
     )
-
-
-def metadata_members(file_names: Column | None = None) -> Column:
-    """The members of a staged session's metadata file; some are named after its protocol."""
-    is_dis = F.col("port") == DIS_PORT
-    members = {
-        "sessionStart": iso_text("session_start"),
-        "sessionEnd": iso_text("session_end"),
-        "DurationInMinutes": _minutes().cast("decimal(18,2)").cast("string"),
-        "port": F.col("port"),
-        "pdus": F.when(is_dis, F.col("messages")),
-        "protoMsgs": F.when(~is_dis, F.col("messages")),
-        "totalKB": F.col("total_bytes") / 1000,
-        "connections": F.col("connections"),
-        "sources": F.array_union(F.array("origin"), F.sort_array("addresses")),
-        "parentFolder": keys.segment("staging_path", 1),
-        "childFolder": keys.file_name("staging_path"),
-        "metadataFile": F.lit(keys.SESSION_METADATA),
-        "dir": F.col("staging_path"),
-    }
-    if file_names is not None:
-        members["pduFiles"] = F.when(is_dis, file_names)
-        members["protoFiles"] = F.when(~is_dis, file_names)
-    return F.struct(*[value.alias(name) for name, value in members.items()])
-
-
-def staging_entries(staged_sessions: DataFrame) -> DataFrame:
-    """The staging manifest entry that announces each session, dated at the session's end."""
-    data = manifest.entry_data(keys.STAGING, "entry_id", "origin", iso_text("session_end"))
-    named = staged_sessions.withColumn("entry_id", keys.segment("staging_path", 1))
-    return named.select(*SESSION, "entry_id", data.alias("entry_data"))
-
-
-def announce(entries: DataFrame, staged_sessions: DataFrame) -> DataFrame:
-    """The manifest with the sessions' entries at the end of its staging list, oldest first."""
-    additions, order = staging_entries(staged_sessions), ["session_start", "collector_id"]
-    return entries.unionByName(manifest.new_entries(entries, additions, manifest.STAGING, order))

@@ -4,11 +4,11 @@ Each source is measured on its own into rows of ``MEASUREMENT_SCHEMA``. ``comple
 fills in what is missing, so the collection has the same shape whichever sources answered.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions.times import instant
@@ -79,6 +79,19 @@ def measure_polls(answers: DataFrame, as_of: datetime) -> DataFrame:
     return reduce(DataFrame.union, parts).unionByName(experiments, allowMissingColumns=True)
 
 
+def rests_on(sources: Collection[str]) -> Column:
+    """Whether a metric row is measured from any of these input tables. Totals rest on them all."""
+    component = F.col("component")
+    source = (
+        F.when(F.col("metric_name").isin(*CONTAINER_METRICS), "service_polls")
+        .when(component == PROXY, "access_log")
+        .when(component == SCHEDULER, "dag_runs")
+        .when(component == OBJECT_STORE, "lake_objects")
+        .otherwise("service_polls")
+    )
+    return source.isin(*sources) | (component == SYSTEM)
+
+
 def complete(measured: DataFrame) -> DataFrame:
     """Every component metric of every experiment that was seen; a missing value is 0."""
     label = F.concat_ws("/", "component", "metric_name")

@@ -86,7 +86,14 @@ def pack(
     ``sha256`` covers the file up to the end of the part. That digest cannot be computed in
     parallel, so each file streams through one task, one part at a time.
     """
-    arranged = clustered(pieces, keys, order).selectExpr(
+    return pack_arranged(clustered(pieces, keys, order), keys, counts, part_bytes)
+
+
+def pack_arranged(
+    pieces: DataFrame, keys: Sequence[str], counts: Sequence[str], part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Like ``pack``, for pieces that are already next to each other and in order."""
+    arranged = pieces.selectExpr(
         *keys, *[f"CAST({name} AS bigint) AS {name}" for name in counts], "content"
     )
     schema = StructType(arranged.schema.fields[:-1] + StructType.fromDDL(PART_SCHEMA).fields)

@@ -1,12 +1,19 @@
 """Upkeep of stored session folders: checking uploads and compacting segments."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys, strict_json
 from sandtable.functions.columns import or_else
 from sandtable.operators import packing, recordings
+from sandtable.operators.hints import clustered
 from sandtable.operators.wire import dis, protobuf
+from sandtable.operators.wire.blobs import Blobs
 
 COMPACTION_COUNTS = ("source_files", "source_bytes", "frames_kept", "repeats_dropped")
 
@@ -79,26 +86,51 @@ def audit_uploads(objects: DataFrame) -> DataFrame:
 def compact(objects: DataFrame, part_bytes: int = packing.PART_BYTES) -> DataFrame:
     """Each session's whole DIS frames in recording order, without byte-for-byte repeats.
 
-    Surviving frames are first put back together per source file, in parallel, so that a long
-    session's last task only has to pass on a few large pieces. Returns ``packing.pack`` parts.
+    First copies are found in parallel on the frames' digests and positions. The bytes are then
+    shuffled once, to the task that cuts them out. Returns ``packing.pack`` parts.
     """
-    files = recordings.files(objects, "DIS", "session_folder", "file_order")
-    # The rows that describe files have no frame, so each session's end up in a group of their own.
-    pieces = (
-        dis.whole_frames(files)
-        .groupBy(F.col("frame").alias("content"), "session_folder")
+    file = ["session_folder", "file_order"]
+    files = recordings.files(objects, "DIS", *file)
+    survivors = (
+        dis.frame_digests(files)
+        .groupBy("digest", "length", "session_folder")
+        .agg(F.min(recordings.recording_order()).alias("place"), F.count("*").alias("copies"))
+        .groupBy("session_folder", F.col("place.file_order").alias("file_order"))
         .agg(
-            F.min(recordings.recording_order()).alias("place"),
-            F.count("file_bytes").alias("source_files"),
-            or_else(F.sum("file_bytes"), 0).alias("source_bytes"),
-            F.least(F.count("byte_offset"), F.lit(1)).alias("frames_kept"),
-            F.greatest(F.count("byte_offset") - 1, F.lit(0)).alias("repeats_dropped"),
+            F.sort_array(F.collect_list(F.struct("place.byte_offset", "length"))).alias("frames"),
+            F.sum(F.col("copies") - 1).alias("repeats"),
         )
-        .select("*", "place.*")
-    )
-    per_file = packing.pack(
-        pieces, ["session_folder", "file_order"], ["byte_offset"], COMPACTION_COUNTS, part_bytes
     )
-    return packing.pack(
-        per_file, ["session_folder"], ["file_order", "part_no"], COMPACTION_COUNTS, part_bytes
+    both = files.unionByName(survivors, allowMissingColumns=True)
+    arranged = clustered(
+        both.withColumn("is_file", F.isnull("frames")), file[:1], ["file_order", "is_file"]
     )
+    counts = ", ".join(f"{name} bigint" for name in COMPACTION_COUNTS)
+    pieces = arranged.mapInArrow(_cut_survivors, f"session_folder string, {counts}, content binary")
+    return packing.pack_arranged(pieces, file[:1], COMPACTION_COUNTS, part_bytes)
+
+
+def _cut_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut from each file the frames that the row before it lists, and give them to that row."""
+    held = []
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        held = [] if rows["is_file"][-1].as_py() else [rows.take([len(rows) - 1])]
+        rows = rows[: len(rows) - len(held)]
+        if not len(rows):
+            continue
+        blobs, frames = Blobs(rows["content"]), rows["frames"].flatten()
+        kept = rows["frames"].value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        starts = np.repeat(blobs.ends, kept) + frames.field("byte_offset").to_numpy()
+        cut = blobs.cut(starts, frames.field("length").to_numpy())
+        by_row = pa.LargeListArray.from_arrays(np.append(0, kept.cumsum()), cut)
+        yield pa.record_batch(
+            {
+                "session_folder": rows["session_folder"],
+                "source_files": rows["is_file"].cast(pa.int64()),
+                "source_bytes": blobs.ends - blobs.starts,
+                "frames_kept": kept,
+                "repeats_dropped": rows["repeats"].fill_null(0),
+                "content": pc.binary_join(by_row, pa.scalar(b"", cut.type)).cast(pa.binary()),
+            }
+        )

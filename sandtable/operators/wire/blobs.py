@@ -59,6 +59,15 @@ def places_in_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return group, np.arange(len(group)) - (np.cumsum(sizes) - sizes)[group]
 
 
+def with_totals(
+    blobs: Blobs, origin: np.ndarray, of_rows: Columns, of_values: Columns
+) -> tuple[np.ndarray, Columns]:
+    """Decoded rows, then one row per input value. Each kind is null in the other's columns."""
+    both = pa.concat_tables(map(pa.table, (of_rows, of_values)), promote_options="default")
+    origin = np.append(origin, np.arange(len(blobs.starts)))
+    return origin, {name: both[name].combine_chunks() for name in both.column_names}
+
+
 def expand(
     rows: DataFrame, schema: str, decode: Callable[[Blobs], tuple[np.ndarray, Columns]]
 ) -> DataFrame:

@@ -7,9 +7,10 @@ frame; anything else skips 12 bytes, so damage costs only the bytes around it. A
 Every operator takes files with a binary ``content`` column and repeats their other columns.
 """
 
+import hashlib
 import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import NamedTuple
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sandtable.functions import dis_layouts as layouts
 from sandtable.functions.dis_layouts import BODIES, HEADER, HEADER_BYTES, Kind, Layout
-from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups
+from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups, with_totals
 
 # What the walk found at a stop. The first two are frames.
 VERDICTS = ("whole", "short_body", "unknown_type", "bad_length", "past_end", "tail")
@@ -26,6 +27,7 @@ WHOLE, SHORT_BODY, UNKNOWN_TYPE, BAD_LENGTH, PAST_END, TAIL = range(len(VERDICTS
 
 _IS_KNOWN = bytes(code in layouts.KNOWN_TYPES for code in range(256))
 _ABSENT = -1
+_LONGEST_FRAME = 0xFFFF
 
 
 class _Stops(NamedTuple):
@@ -51,6 +53,24 @@ def _walk(data: bytes, at: int, end: int) -> Iterator[int]:
         yield at
 
 
+def split(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
+    """A file in pieces of about that size, cut where the walk through the whole file stops."""
+    data = b""
+    while more := file.read(piece_bytes):
+        data += more
+        # Whether a header is a frame is certain only if its longest possible body is at hand.
+        certain, cut, before = len(data) - _LONGEST_FRAME, 0, 0
+        if len(more) == piece_bytes and certain > 0:
+            for at in _walk(data, 0, len(data)):
+                if at > certain:
+                    break
+                # The walk ignores a bare header at the very end, so a piece should not end in one.
+                cut, before = at if at - before > HEADER_BYTES else cut, at
+            yield data[: cut or before]
+            data = data[cut or before :]
+    yield data
+
+
 def _read(blobs: Blobs, at: np.ndarray, field: tuple[int, Kind]) -> np.ndarray | pa.Array:
     offset, kind = field
     if kind.dtype is None:
@@ -222,26 +242,38 @@ def rejects(files: DataFrame) -> DataFrame:
     return _expand_stops(files, "byte_count int, reason string", decode_rejects)
 
 
-def whole_frames(files: DataFrame) -> DataFrame:
-    """One row per whole frame of any known type, with its ``byte_offset`` and its ``frame`` bytes.
+def frame_digests(files: DataFrame) -> DataFrame:
+    """One row per whole frame of any known type: its ``byte_offset``, ``length`` and ``digest``."""
 
-    Each file also gives one row that has only its ``file_bytes``, so that files can be counted
-    and measured without being read again.
-    """
-
-    def cut_frames(blobs: Blobs) -> tuple[np.ndarray, Columns]:
+    def digest_frames(blobs: Blobs) -> tuple[_Stops, Columns]:
         stops = _scan(blobs, list(BODIES))
         frames = stops.pick(stops.verdict == WHOLE)
-        of_frames = {
-            "byte_offset": frames.at - blobs.starts[frames.row],
-            "frame": blobs.cut(frames.at, frames.size),
+        spans = zip(frames.at.tolist(), (frames.at + frames.size).tolist())
+        digests = [hashlib.sha256(blobs.data[start:end]).digest() for start, end in spans]
+        return frames, {"length": frames.size, "digest": pa.array(digests, pa.binary())}
+
+    return _expand_stops(files, "length int, digest binary", digest_frames)
+
+
+def decode_with_totals(files: DataFrame, pdu_type: int, fields: Sequence[str]) -> DataFrame:
+    """Like ``decode`` for one type. Each file also gives a row without a ``byte_offset``, which
+    has the ``used_bytes`` of those frames and the ``other_bytes`` of all other whole frames."""
+    layout = {name: (HEADER | BODIES[pdu_type].layout)[name] for name in fields}
+
+    def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
+        stops = _scan(blobs, list(BODIES))
+        whole, wanted = stops.verdict == WHOLE, stops.pdu_type == pdu_type
+        used, others = stops.pick(whole & wanted), stops.pick(whole & ~wanted)
+        columns = {name: _read(blobs, used.at, field) for name, field in layout.items()}
+        columns["byte_offset"] = used.at - blobs.starts[used.row]
+        totals = {
+            name: np.bincount(frames.row, frames.size, len(blobs.starts))
+            for name, frames in (("used_bytes", used), ("other_bytes", others))
         }
-        of_files = {"file_bytes": blobs.ends - blobs.starts}
-        both = pa.concat_tables(map(pa.table, (of_frames, of_files)), promote_options="default")
-        origin = np.append(frames.row, np.arange(len(blobs.starts)))
-        return origin, {name: both[name].combine_chunks() for name in both.column_names}
+        return with_totals(blobs, used.row, columns, totals)
 
-    return expand(files, "byte_offset bigint, frame binary, file_bytes bigint", cut_frames)
+    schema = f"byte_offset bigint, {_ddl(layout)}, used_bytes bigint, other_bytes bigint"
+    return expand(files, schema, decode_fields)
 
 
 def decode(files: DataFrame, types: Sequence[int], fields: Sequence[str]) -> DataFrame:

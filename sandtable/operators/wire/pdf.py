@@ -7,7 +7,8 @@ files, give ``with_page_text`` an extractor that wraps a full library.
 import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from contextlib import suppress
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +18,11 @@ from sandtable.operators.wire.blobs import Blobs, Columns, expand
 
 PageExtractor = Callable[[bytes], Iterable[str]]
 
-_MAX_NESTING = 8
-_MAX_STREAM_BYTES = 1 << 29
+_INFLATED_BYTES = 1 << 22
 
-
-def _literal_pattern(depth: int) -> bytes:
-    inner = b"|" + _literal_pattern(depth - 1) if depth else b""
-    return rb"\([^()\\]*(?:(?:\\." + inner + rb")[^()\\]*)*\)"
-
-
-_STRING = rb"(?:%s|<[0-9A-Fa-f\s]*>)" % _literal_pattern(_MAX_NESTING)
-_STRINGS = re.compile(_STRING, re.S)
-_OPERAND = re.compile(rb"(%s|\[(?:%s|[-+.\d\s])*\])\s*(Tj|TJ|'|\")?" % (_STRING, _STRING), re.S)
+_TOKEN = re.compile(rb"\(|<[0-9A-Fa-f\s]*>?|/?[A-Za-z*]+|[^-+.\d\s\]]")
+_PARENTHESIS = re.compile(rb"\\.|[()]", re.S)
+_SHOW_OPERATORS = (b"Tj", b"TJ", b"'", b'"')
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.S)
 _LINK = re.compile(rb"(\d+)\s+\d+\s+R\b")
 _OBJECT = re.compile(rb"\s*\d+\s+\d+\s+obj\b(.*?)(?:endobj|\bstream\r?\n)", re.S)
@@ -78,7 +72,7 @@ class _Document:
             raise ValueError(f"object {number} is missing")
         return found
 
-    def pages(self) -> Iterator[bytes]:
+    def pages(self) -> Iterator[Iterator[bytes]]:
         (root, *_) = _links(self._trailers, b"Root")
         (tree,) = _links(self._object(root)[1], b"Pages")
         waiting, branches = [tree], set()
@@ -86,28 +80,35 @@ class _Document:
             number = waiting.pop()
             node = self._object(number)[1]
             if b"/Kids" not in node:
-                yield b"\n".join(self._stream(part) for part in _links(node, b"Contents"))
+                yield chain.from_iterable(map(self._stream, _links(node, b"Contents")))
             elif number in branches:
                 raise ValueError("the page tree has a cycle")
             else:
                 branches.add(number)
                 waiting += reversed(_links(node, b"Kids"))
 
-    def _stream(self, number: int) -> bytes:
+    def _stream(self, number: int) -> Iterator[bytes]:
         found = self._object(number)
         linked = _links(found[1], b"Length")
         (length,) = [self._object(n)[1] for n in linked] or re.findall(
             rb"/Length\s+(\d+)", found[1]
         )
-        data = self._data[found.end() : found.end() + int(length)]
+        pieces = [self._data[found.end() : found.end() + int(length)]]
         for name in re.findall(rb"/(\w+)Decode\b", found[1]):
             if name != b"Flate":
                 raise ValueError(f"unsupported stream filter {name.decode()}")
-            inflater = zlib.decompressobj()
-            data = inflater.decompress(data, _MAX_STREAM_BYTES)
-            if not inflater.eof:
-                raise ValueError("a compressed stream is cut or implausibly large")
-        return data
+            pieces = _inflate(pieces)
+        return chain(pieces, [b"\n"])
+
+
+def _inflate(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    inflater = zlib.decompressobj()
+    for data in pieces:
+        while not inflater.eof and (inflated := inflater.decompress(data, _INFLATED_BYTES)):
+            yield inflated
+            data = inflater.unconsumed_tail
+    if not inflater.eof:
+        raise ValueError("a compressed stream is cut")
 
 
 def _unescape(escape: re.Match) -> bytes:
@@ -118,33 +119,74 @@ def _unescape(escape: re.Match) -> bytes:
 def _string_bytes(token: bytes) -> bytes:
     if token.startswith(b"("):
         return _ESCAPE.sub(_unescape, token[1:-1])
-    if token.startswith(b"["):
-        return b"".join(_string_bytes(part) for part in _STRINGS.findall(token))
     digits = b"".join(token[1:-1].split()).decode()
     return bytes.fromhex(digits + "0" * (len(digits) % 2))
 
 
+def _literal_end(data: bytes, start: int) -> int:
+    depth = 0
+    for mark in _PARENTHESIS.finditer(data, start):
+        depth += (mark[0] == b"(") - (mark[0] == b")")
+        if not depth:
+            return mark.end()
+    return len(data)
+
+
+def _tokens(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    """Strings, operators and other marks. One that reaches a piece's end may go on in the next."""
+    rest = b""
+    for piece in pieces:
+        data, at, rest = rest + piece, 0, b""
+        while found := _TOKEN.search(data, at):
+            at = _literal_end(data, found.start()) if found[0] == b"(" else found.end()
+            if at == len(data):
+                rest = data[found.start() :]
+            else:
+                yield data[found.start() : at]
+    if rest.startswith(b"("):
+        raise ValueError("a string is not closed")
+
+
+def _lines(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    strings = []
+    for token in _tokens(pieces):
+        if token.startswith(b"(") or (token.startswith(b"<") and token.endswith(b">")):
+            strings.append(token)
+            continue
+        if strings and token in _SHOW_OPERATORS:
+            yield b"".join(map(_string_bytes, strings))
+        strings = []
+
+
 def simple_pages(data: bytes) -> Iterator[str]:
     """The text of each page in order. Raises an exception for a file that it cannot read."""
-    for content in _Document(data).pages():
-        lines = [_string_bytes(operand) for operand, shown in _OPERAND.findall(content) if shown]
-        yield b"\n".join(lines).decode("cp1252", "replace")
+    for pieces in _Document(data).pages():
+        yield b"\n".join(_lines(pieces)).decode("cp1252", "replace")
+
 
+def with_page_text(files: DataFrame, pages: int | None, extractor: PageExtractor) -> DataFrame:
+    """Replace ``content`` by the ``page_text`` of all or its first pages, or by the ``failure``.
 
-def with_page_text(files: DataFrame, pages: int, extractor: PageExtractor) -> DataFrame:
-    """Replace ``content`` by the ``page_text`` of its first pages, or by the ``failure``."""
+    ``more_pages`` counts the readable pages that were left out.
+    """
 
-    def read_one(data: bytes) -> tuple[str | None, str | None]:
+    def read_one(data: bytes) -> tuple[str | None, str | None, int]:
         try:
-            return "\n".join(islice(extractor(data), pages)), None
+            unread = iter(extractor(data))
+            text, more = "\n".join(islice(unread, pages)), 0
         except Exception as error:
-            return None, f"{type(error).__name__}: {error}"
+            return None, f"{type(error).__name__}: {error}", 0
+        with suppress(Exception):
+            for _ in unread:
+                more += 1
+        return text, None, more
 
     def read_all(blobs: Blobs) -> tuple[np.ndarray, Columns]:
         results = [read_one(blobs.data[start:end]) for start, end in zip(blobs.starts, blobs.ends)]
         return np.arange(len(results)), {
-            "page_text": pa.array([text for text, _ in results], pa.large_string()),
-            "failure": pa.array([failure for _, failure in results], pa.string()),
+            "page_text": pa.array([text for text, _, _ in results], pa.large_string()),
+            "failure": pa.array([failure for _, failure, _ in results], pa.string()),
+            "more_pages": pa.array([more for _, _, more in results], pa.int64()),
         }
 
-    return expand(files, "page_text string, failure string", read_all)
+    return expand(files, "page_text string, failure string, more_pages bigint", read_all)

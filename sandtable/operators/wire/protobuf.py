@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups
+from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups, with_totals
 
 PREFIX_BYTES = 4
 MAX_BODY_BYTES = 1_000_000
+LONGEST_POSSIBLE_BODY = 2**31 - 1
 
 # Field numbers: of the body, of its content, of an update or destruction, of a position,
 # and of the one-number messages that wrap an id or a heading.
@@ -91,7 +93,7 @@ class _Messages:
             tag, start = _varints(blobs, at)
             wire = tag & 7
             value, after = _varints(blobs, start)
-            length = np.where((value < 0) | (value > MAX_BODY_BYTES), _OVERRUN, value)
+            length = np.where((value < 0) | (value > LONGEST_POSSIBLE_BODY), _OVERRUN, value)
             ends = [after, start + 8, after + length, start, start, start + 4, _OVERRUN, _OVERRUN]
             at = np.choose(wire, ends)
             depth = depth - (wire == _GROUP_END)
@@ -150,27 +152,49 @@ class _Frames(NamedTuple):
     status: np.ndarray
 
 
-def _walk(data: bytes, at: int, end: int) -> Iterator[int]:
+def _walk(data: bytes, at: int, end: int, longest: int) -> Iterator[int]:
     read_prefix = struct.Struct(">I").unpack_from
     while at < end:
         yield at
         (length,) = read_prefix(data, at)
-        if not 0 < length <= MAX_BODY_BYTES:
+        if not 0 < length <= longest:
             return
         at += PREFIX_BYTES + length
 
 
-def _scan(blobs: Blobs, first_only: bool = False) -> _Frames:
+def split(file: pa.NativeFile, piece_bytes: int, longest: int | None = None) -> Iterator[bytes]:
+    """A file in pieces of about that size, cut between frames.
+
+    What follows a bad length can never be read, and comes as zeros so that it is only counted.
+    """
+    longest, start, size = longest or LONGEST_POSSIBLE_BODY, 0, file.size()
+    while size - start > piece_bytes + PREFIX_BYTES:
+        data = file.read_at(piece_bytes + PREFIX_BYTES, start)
+        last = max(_walk(data, 0, piece_bytes, longest))
+        (length,) = struct.unpack_from(">I", data, last)
+        end = last + PREFIX_BYTES + length
+        if not 0 < length <= longest or start + end > size:
+            yield data[:last]
+            yield from (
+                bytes(min(piece_bytes, size - at)) for at in range(start + last, size, piece_bytes)
+            )
+            return
+        yield data[:last] + file.read_at(end - last, start + last)
+        start += end
+    yield file.read_at(size - start, start)
+
+
+def _scan(blobs: Blobs, first_only: bool = False, longest: int = MAX_BODY_BYTES) -> _Frames:
     """Follow the length prefixes, without looking at the bodies."""
     if first_only:
         row = np.flatnonzero(blobs.ends > blobs.starts)
         at = blobs.starts[row]
     else:
-        row, at = blobs.walk(_walk)
+        row, at = blobs.walk(partial(_walk, longest=longest))
     start, length = at + PREFIX_BYTES, blobs.read(at, ">u4")
     rest = blobs.ends[row] - start
     status = np.select(
-        [rest < 0, (length == 0) | (length > MAX_BODY_BYTES), length > rest],
+        [rest < 0, (length == 0) | (length > longest), length > rest],
         [SHORT_PREFIX, BAD_LENGTH, PAST_END],
         OK,
     )
@@ -273,6 +297,24 @@ def decode(files: DataFrame, fields: Sequence[str], first_only: bool = False) ->
     return expand(files, schema, decode_fields)
 
 
+def decode_with_totals(
+    files: DataFrame, fields: Sequence[str], longest: int | None = None
+) -> DataFrame:
+    """Like ``decode``, for bodies of any length or up to the ``longest``. Each file also gives a
+    row without a ``byte_offset``, which has the ``used_bytes`` of its valid frames."""
+
+    def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
+        found = _scan(blobs, longest=longest or LONGEST_POSSIBLE_BODY)
+        bodies = _read_bodies(blobs, found, ["status", *fields])
+        valid = np.flatnonzero(bodies["status"] == OK)
+        columns = {"byte_offset": found.offset[valid]} | {n: bodies[n][valid] for n in fields}
+        used = np.bincount(found.row[valid], found.length[valid] + PREFIX_BYTES, len(blobs.starts))
+        return with_totals(blobs, found.row[valid], columns, {"used_bytes": used})
+
+    declared = ", ".join(f"{name} {FIELDS[name]}" for name in fields)
+    return expand(files, f"byte_offset bigint, {declared}, used_bytes bigint", decode_fields)
+
+
 def _joined(*parts: pa.Array | pa.Scalar) -> pa.Array:
     return pc.binary_join_element_wise(*parts, pa.scalar(b""))
 

@@ -1,4 +1,7 @@
-"""After-action analysis over all recordings in the lake."""
+"""After-action analysis over all recordings in the lake.
+
+Given an ``out_dir``, a job sees the lake as the links, deletes and recordings saved there left it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,106 +14,125 @@ from sandtable.operators.analysis import (
     radio,
     tracks,
 )
-from sandtable.sources.inputs import read_objects
+from sandtable.sources.workspace import read_lake
 
 # Longitude, latitude and height of the point that scene coordinates are measured from.
 DEFAULT_SCENE_ORIGIN = "-50 -25 100"
 
 
-def geo_entity_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_entity_positions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Recorded earth-centred locations as latitude, longitude and altitude."""
-    return positions.geodetic_positions(read_objects(spark, data_dir))
+    return positions.geodetic_positions(read_lake(spark, data_dir, out_dir))
 
 
-def geo_entity_attitudes(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_entity_attitudes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Recorded earth-centred orientations as local heading, pitch and roll."""
-    return positions.attitudes(read_objects(spark, data_dir))
+    return positions.attitudes(read_lake(spark, data_dir, out_dir))
 
 
-def geo_utm_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_utm_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Recorded locations as UTM zones and map coordinates."""
-    return positions.utm_positions(read_objects(spark, data_dir))
+    return positions.utm_positions(read_lake(spark, data_dir, out_dir))
 
 
-def geo_local_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_local_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every track in local north, east and down, and as range and bearing from its start."""
-    return tracks.local_tracks(read_objects(spark, data_dir))
+    return tracks.local_tracks(read_lake(spark, data_dir, out_dir))
 
 
 def geo_knowledge_ecef(
-    spark: SparkSession, data_dir: str, scene_origin: str = DEFAULT_SCENE_ORIGIN
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    scene_origin: str = DEFAULT_SCENE_ORIGIN,
 ) -> DataFrame:
     """Protobuf unit positions in earth-centred and scene metres, to line up with DIS data."""
-    return positions.knowledge_locations(read_objects(spark, data_dir), scene_origin)
+    return positions.knowledge_locations(read_lake(spark, data_dir, out_dir), scene_origin)
 
 
-def geo_knowledge_poses(spark: SparkSession, data_dir: str) -> DataFrame:
+def geo_knowledge_poses(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Protobuf headings and speeds as DIS orientation angles and a look-ahead point."""
-    return positions.knowledge_poses(read_objects(spark, data_dir))
+    return positions.knowledge_poses(read_lake(spark, data_dir, out_dir))
 
 
-def position_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """A heat map of each exercise's activity on one grid, from both recording formats."""
-    return positions.density(read_objects(spark, data_dir))
+    return positions.density(read_lake(spark, data_dir, out_dir))
 
 
-def entity_track_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_track_summary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Distance covered and top speed of every entity in every session."""
-    return tracks.summaries(read_objects(spark, data_dir))
+    return tracks.summaries(read_lake(spark, data_dir, out_dir))
 
 
-def dead_reckoning_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def dead_reckoning_error(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """How far entities stray from the position that their last reported velocity predicts."""
-    return tracks.dead_reckoning_errors(read_objects(spark, data_dir))
+    return tracks.dead_reckoning_errors(read_lake(spark, data_dir, out_dir))
 
 
-def entity_final_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_final_states(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each entity's state at the end of its session."""
-    return tracks.final_states(read_objects(spark, data_dir))
+    return tracks.final_states(read_lake(spark, data_dir, out_dir))
 
 
 def close_encounters(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: str, out_dir: str | None = None,
     max_distance_m: float = encounters.MAX_DISTANCE_M,
     max_gap_ms: int = encounters.MAX_GAP_MS,
 ) -> DataFrame:
     """Entities of different forces that came close to each other at about the same time."""
-    return encounters.close_encounters(read_objects(spark, data_dir), max_distance_m, max_gap_ms)
+    return encounters.close_encounters(
+        read_lake(spark, data_dir, out_dir), max_distance_m, max_gap_ms
+    )
 
 
-def match_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each shot with its detonation: flight time, distance and result."""
-    return engagements.match_shots(read_objects(spark, data_dir))
+    return engagements.match_shots(read_lake(spark, data_dir, out_dir))
 
 
-def force_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def force_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shots, ammunition and hits between the forces of each exercise."""
-    return engagements.scoreboard(read_objects(spark, data_dir))
+    return engagements.scoreboard(read_lake(spark, data_dir, out_dir))
 
 
-def engagement_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each session's separate fights: entities linked by any chain of shots or collisions."""
-    return engagements.groups(read_objects(spark, data_dir))
+    return engagements.groups(read_lake(spark, data_dir, out_dir))
 
 
-def radio_net_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def radio_net_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Radio traffic by the frequency that its transmitter was last tuned to."""
-    return radio.net_usage(read_objects(spark, data_dir))
+    return radio.net_usage(read_lake(spark, data_dir, out_dir))
 
 
-def knowledge_picture(spark: SparkSession, data_dir: str) -> DataFrame:
+def knowledge_picture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each knowledge group last knew about each unit."""
-    return knowledge.picture(read_objects(spark, data_dir))
+    return knowledge.picture(read_lake(spark, data_dir, out_dir))
 
 
 def learn_activity_areas(
-    spark: SparkSession, data_dir: str, areas: int = learning.AREAS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, areas: int = learning.AREAS
 ) -> DataFrame:
     """The main training areas, found by clustering all recorded locations."""
-    return learning.activity_areas(read_objects(spark, data_dir), areas)
+    return learning.activity_areas(read_lake(spark, data_dir, out_dir), areas)
 
 
-def learn_entity_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_entity_domain(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Tell air from land entities by their movement, to flag wrongly declared types."""
-    return learning.entity_domains(read_objects(spark, data_dir))
+    return learning.entity_domains(read_lake(spark, data_dir, out_dir))

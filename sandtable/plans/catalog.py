@@ -4,9 +4,11 @@ A job that applies requests saves all its changes at once, together with the req
 handled and the reasons for those it rejected. Running it again applies only new requests.
 """
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sandtable.functions import keys
 from sandtable.operators import ingest
@@ -22,12 +24,16 @@ from sandtable.operators.catalog.requests import (
     UPLOAD,
     accepted,
     admitted,
+    is_kind,
     validated,
 )
 from sandtable.plans import DEFAULT_AS_OF
+from sandtable.sources import catalog_files, landed
 from sandtable.sources.scratch import materialize
 from sandtable.sources.workspace import HANDLED_REQUESTS, Workspace
 
+log = logging.getLogger(__name__)
+
 
 def read_exercise_metadata(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -174,6 +180,37 @@ def replay_catalog_requests(
     return space.save(*after, handled=checked)[HANDLED_REQUESTS]
 
 
+def export_catalog_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply all requests, and write the catalog as the platform's metadata and manifest files.
+
+    They go to the highest-numbered ``catalog-N`` in ``out_dir``. Returns each metadata file as
+    read back, whether requests have created or edited it, and its entries in the written manifest.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+    replay_catalog_requests(spark, data_dir, space.store.path)
+    tree = catalog_files.export(space)
+    log.info("the catalog files are in %s", tree)
+
+    applied = space.store.read(HANDLED_REQUESTS).where(F.isnull("error"))
+    change = F.when(F.bool_or(is_kind(CREATE)), "created").otherwise("edited").alias("change")
+    changes = applied.where(is_kind(CREATE, UPDATE, UPLOAD, LINK))
+    changes = changes.groupBy(F.col("subject").alias("exercise_id")).agg(change)
+    ids = space.metadata_files().select("exercise_id", catalog_files.folder_name().alias("folder"))
+    written = metadata.overview(landed.exercise_metadata(spark, tree))
+    counts = manifest.entry_counts(landed.manifest_entries(spark, tree))
+    key = keys.path(keys.EXERCISES, F.col("exercise_id"), landed.METADATA_FILE).alias("object_key")
+    return (
+        written.withColumnRenamed("exercise_id", "folder")
+        .join(ids, "folder")
+        .join(changes, "exercise_id", "left")
+        .join(counts, "exercise_id", "left")
+        .select("exercise_id", key, "change", *written.columns[1:], *counts.columns[1:])
+        .fillna({"change": "kept"} | dict.fromkeys(counts.columns[1:], 0))
+    )
+
+
 def mark_exercises_processed(
     spark: SparkSession,
     data_dir: str,

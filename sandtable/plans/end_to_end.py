@@ -1,24 +1,35 @@
-"""Flows that go all the way from the live feed to the exercise tables, or to files."""
+"""Flows that go all the way from the live feed or the catalog's requests to tables and files."""
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
+from sandtable.functions.columns import or_else
 from sandtable.operators import ingest, recordings
-from sandtable.operators.catalog import folders, metadata, replay
-from sandtable.operators.collectors import segments, sessions
-from sandtable.sources import loader
-from sandtable.sources.export import export_files
+from sandtable.operators.catalog import metadata, replay, requests
+from sandtable.operators.limits import PLATFORM_LIMITS, Limits
+from sandtable.plans import analysis, catalog, lake, loading, messages
+from sandtable.session import empty_table
+from sandtable.sources import loader, recorded
 from sandtable.sources.inputs import stream_table
-from sandtable.sources.scratch import materialize
-from sandtable.sources.store import Store
+from sandtable.sources.schemas import SCHEMAS
+from sandtable.sources.uploads import upload_recordings
 from sandtable.sources.workspace import Workspace
 from sandtable.streaming import recorder
 from sandtable.streaming.runner import await_all
 
-HANDED_OVER = "handed_over_sessions"
+HANDLED_LINKS = "handled_recording_links"
+
+
+def _record(
+    spark: SparkSession, data_dir: str, out_dir: str | None, namespace: str | None = None
+) -> Workspace:
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space))
+    return space
 
 
 def recording_to_tables(
@@ -27,6 +38,7 @@ def recording_to_tables(
     out_dir: str | None = None,
     namespace: str | None = None,
     adopt: bool = True,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Record the feed, stage it, apply the catalog requests and load every exercise.
 
@@ -35,31 +47,35 @@ def recording_to_tables(
     Returns one row per session folder in the lake: where it ended up, whether it came from
     the live feed, and how many rows it gave.
 
-    A stopped run is finished by running it again with the same ``out_dir``. Once the segments
-    are staged no more feed is read, because late events would change files already loaded.
+    With the same ``out_dir`` a later run takes in the feed and requests that have landed since,
+    and replaces the rows of revised segments. That also finishes a run that was stopped.
     """
-    space = Workspace(spark, data_dir, out_dir, namespace)
-    is_staged = space.store.has(HANDED_OVER)
-    if not is_staged:
-        await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space.store))
-    staged = recorder.staged_sessions(space.store)
-    recorded, listing = segments.as_objects(recorder.segment_parts(space.store), staged)
-    if not is_staged:
+    space = _record(spark, data_dir, out_dir, namespace)
+    catalog.replay_catalog_requests(spark, data_dir, space.store.path)
+    if adopt:
+        live = space.listing().where(recorded.is_recorded())
         space.save(
-            entries=sessions.announce(space.entries(), staged),
-            listing=folders.put(space.listing(), materialize(listing)),
-            **{HANDED_OVER: staged},
+            *replay.adopt(live.select(keys.owner_in("object_key", keys.STAGING)), space.catalog())
         )
+    plan = ingest.plan_load(space.exercises(metadata.LISTS), space.listing(), limits)
+    loader.load(space, plan, datetime.now(timezone.utc), limits=limits, is_complete=True)
+    return _trace(space)
 
-    checked, catalog = replay.replay(space.pending_requests(), space.catalog())
-    space.save(*catalog, handled=checked)
-    if adopt:
-        space.save(*replay.adopt(staged.select(keys.segment("staging_path", 1)), space.catalog()))
 
-    plan = ingest.plan_load(space.exercises(metadata.LISTS), space.listing())
-    objects = space.input("lake_objects").unionByName(recorded)
-    loader.load(space.warehouse, plan, objects, datetime.now(timezone.utc))
-    return _trace(space)
+def link_live_recordings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Record the feed, and link its staged folders to the exercises that ``recording_links`` names.
+
+    Returns whether each new request was applied, and why not.
+    """
+    space = _record(spark, data_dir, out_dir)
+    asked = space.unhandled(space.input("recording_links"), HANDLED_LINKS)
+    asked = empty_table(spark, SCHEMAS["catalog_requests"]).unionByName(
+        asked.withColumn("request_kind", F.lit(requests.LINK)), allowMissingColumns=True
+    )
+    checked, after = replay.replay(asked, space.catalog())
+    return space.save(*after, **{HANDLED_LINKS: requests.outcomes(checked)})[HANDLED_LINKS]
 
 
 def recording_to_files(
@@ -71,35 +87,56 @@ def recording_to_files(
 ) -> DataFrame:
     """Record the feed and upload each session's segments and metadata as ordinary files.
 
-    ``export_dir`` stands for the bronze bucket. Uploaded files are never revised, so a job that
-    runs repeatedly should pass an ``ended_before`` that leaves late events enough time. Returns
-    one row per session folder with the files and bytes that were uploaded for it.
+    ``export_dir`` stands for the bronze bucket. Files of sessions that have grown are replaced.
+    With ``ended_before``, later sessions wait. Returns one row per session folder with its files
+    and bytes, and how many more are obsolete because the session was merged, moved or deleted.
+    """
+    space = _record(spark, data_dir, out_dir)
+    export_dir = export_dir or f"{space.store.path}/objects/{keys.BRONZE}"
+    uploaded, is_current = upload_recordings(space, export_dir, ended_before), ~F.col("is_obsolete")
+    return uploaded.groupBy(keys.parent("object_key").alias("session_folder")).agg(
+        F.count_if(is_current).alias("files"),
+        F.sum(F.when(is_current, F.col("size_bytes")).otherwise(0)).alias("total_bytes"),
+        F.count_if(~is_current).alias("obsolete_files"),
+    )
+
+
+def analyse_current_lake(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Apply the catalog requests, then sum up each exercise of the lake that they leave.
+
+    The figures are those of the inventory, traffic, scoreboard, density and search jobs.
     """
-    store = Store(spark, out_dir)
-    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), store))
-    staged = recorder.staged_sessions(store)
-    objects, listing = segments.as_objects(recorder.segment_parts(store), staged, ended_before)
-    contents = objects.selectExpr("object_key AS source_key", "1 AS part_no", "content")
-    uploaded = export_files(
-        listing.join(contents, "source_key"),
-        F.col("object_key"),
-        export_dir or f"{store.path}/objects/{keys.BRONZE}",
+    place = spark, data_dir, Workspace(spark, data_dir, out_dir).store.path
+    catalog.replay_catalog_requests(*place)
+    owned = lake.file_inventory(*place).where(
+        (F.col("area") == keys.EXERCISES) & F.isnotnull("owner")
     )
-    return uploaded.groupBy(keys.parent("path").alias("session_folder")).agg(
-        F.count("*").alias("files"), F.sum("size_bytes").alias("total_bytes")
+    parts = [
+        owned.selectExpr("owner AS exercise_id", "1 AS files", "size_bytes AS total_bytes"),
+        messages.dis_type_histogram(*place).selectExpr("exercise_id", "frames AS dis_frames"),
+        analysis.force_scoreboard(*place).select("exercise_id", "shots", "hits"),
+        analysis.position_density(*place).selectExpr(
+            "exercise_id", "1 AS grid_cells", "dis_points", "protobuf_points"
+        ),
+        loading.search_documents(*place).selectExpr("exercise_id", "occurrences AS term_matches"),
+    ]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return rows.groupBy("exercise_id").agg(
+        *[or_else(F.sum(n), 0).alias(n) for n in rows.columns[1:]]
     )
 
 
 def _trace(space: Workspace) -> DataFrame:
     folder = keys.parent("object_key")
-    is_live = F.col("source_key").startswith(f"{segments.SOURCE_AREA}/")
     stored = (
         recordings.bronze(space.listing())
         .where(keys.file_kind("object_key").isin("DIS", "PROTO"))
         .groupBy(folder.alias("session_folder"))
         .agg(
             F.min(keys.exercise_of("object_key")).alias("exercise_id"),
-            F.bool_or(is_live).alias("from_live_feed"),
+            F.bool_or(recorded.is_recorded()).alias("from_live_feed"),
             F.count("*").alias("segments"),
             F.sum("size_bytes").alias("total_bytes"),
         )

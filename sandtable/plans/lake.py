@@ -3,31 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandtable.functions import keys
 from sandtable.operators import packing, recordings, session_files
 from sandtable.operators.monitoring import storage
+from sandtable.session import small_table
 from sandtable.sources.export import export_files
-from sandtable.sources.inputs import read_objects
 from sandtable.sources.store import BLOBS, Store
-from sandtable.sources.workspace import Workspace
+from sandtable.sources.workspace import Workspace, read_lake
 
-RESET_LAYERS = (keys.BRONZE, "warehouse")
 COMPACTED_FILE = "session-pdus_1.bin"
 
 
-def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every landed file with its area, owner and kind. No content is read."""
-    return recordings.inventory(read_objects(spark, data_dir))
+    return recordings.inventory(read_lake(spark, data_dir, out_dir))
 
 
-def read_session_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_session_metadata(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The metadata files that collectors uploaded with their sessions, as one typed table."""
-    return session_files.declarations(read_objects(spark, data_dir))
+    return session_files.declarations(read_lake(spark, data_dir, out_dir))
 
 
-def audit_session_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_session_uploads(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Check each session's metadata against the segments and messages that arrived."""
-    return session_files.audit_uploads(read_objects(spark, data_dir))
+    return session_files.audit_uploads(read_lake(spark, data_dir, out_dir))
 
 
 def compact_session_segments(
@@ -37,7 +39,7 @@ def compact_session_segments(
 
     The recordings go to the table ``compacted_recordings``, and as files to any ``export_dir``.
     """
-    compacted = session_files.compact(read_objects(spark, data_dir))
+    compacted = session_files.compact(read_lake(spark, data_dir, out_dir))
     with Store(spark, out_dir).change() as version:
         parts = version.replace("compacted_recordings", compacted, BLOBS)
     if export_dir:
@@ -49,21 +51,33 @@ def compact_session_segments(
 def reset_lake_layers(
     spark: SparkSession,
     data_dir: str,
-    out_dir: str | None = None,
+    out_dir: str,
     namespace: str | None = None,
     confirm: bool = False,
 ) -> DataFrame:
-    """Empty the bronze and warehouse layers of a working copy, and compare every bucket.
+    """Empty the bronze and warehouse layers of the lake in ``out_dir``, and compare every bucket.
 
-    Without ``out_dir`` this is a rehearsal on a new copy of the lake. Resetting the copy in an
-    ``out_dir`` loses whatever jobs have saved there, so that needs ``confirm``.
+    This loses whatever jobs have saved there, so it needs ``confirm``.
     """
     space = Workspace(spark, data_dir, out_dir, namespace)
-    before = storage.bucket_totals(space.working_copy())
-    space.reset(RESET_LAYERS, confirm=confirm or out_dir is None)
-    after = storage.bucket_totals(space.listing())
+    before = storage.bucket_totals(space.listing())
+    space.reset(confirm)
+    after = storage.bucket_totals(space.objects())
     return (
         before.toDF("bucket_name", "objects_before", "bytes_before")
         .join(after.toDF("bucket_name", "objects_after", "bytes_after"), "bucket_name", "left")
         .fillna(0)
     )
+
+
+def rehearse_lake_reset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a new copy of the object store, and run ``reset_lake_layers`` on that copy."""
+    space = Workspace(spark, data_dir)
+    space.copy_objects()
+    return reset_lake_layers(spark, data_dir, space.store.path, confirm=True)
+
+
+def list_unused_folders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The folders in ``out_dir`` that changes and resets have left behind, for removal."""
+    folders = Workspace(spark, data_dir, out_dir).unused_folders()
+    return small_table(spark, [(folder,) for folder in folders], "folder string")

@@ -1,23 +1,33 @@
-"""Loading exercises' documents and recordings into the three exercise tables."""
+"""Loading exercises' documents and recordings into the three exercise tables.
+
+A job decodes only the files that are not loaded yet. By default it keeps to the ``limits`` that the
+platform's tables have always had, and whatever it leaves out goes to the table ``load_losses``.
+"""
 
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.operators import ingest, search
 from sandtable.operators.catalog import manifest, metadata
+from sandtable.operators.limits import PLATFORM_LIMITS, Limits
+from sandtable.operators.wire.pdf import PageExtractor, simple_pages
+from sandtable.plans import catalog
 from sandtable.session import concurrently, empty_table, small_table
 from sandtable.sources import loader
 from sandtable.sources.schemas import ENTRY_DATA_JSON, SCHEMAS
 from sandtable.sources.scratch import materialize
+from sandtable.sources.store import bucket_of, partitions_of
 from sandtable.sources.warehouse import (
     DIS_MESSAGES,
     DOCUMENTS,
+    EXERCISE_TABLES,
+    LOSSES,
     PROTOBUF_MESSAGES,
-    TABLE_SCHEMAS,
     Warehouse,
 )
 from sandtable.sources.workspace import METADATA, WAREHOUSE, Workspace
@@ -60,6 +70,8 @@ def process_ready_exercises(
     out_dir: str | None = None,
     namespace: str | None = None,
     processed_at: datetime | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
 ) -> DataFrame:
     """Load every ready exercise into the three tables, then mark it processed.
 
@@ -71,12 +83,15 @@ def process_ready_exercises(
     processed_at = processed_at or datetime.now(timezone.utc)
     entries = space.entries()
     ready = materialize(manifest.ready(entries, space.exercises(metadata.LISTS)))
-    plan = ingest.plan_load(ready, space.listing())
-    loader.load(space.warehouse, plan, space.input("lake_objects"), processed_at)
+    plan = ingest.plan_load(ready, space.listing(), limits)
+    loader.load(space, plan, processed_at, EXERCISE_TABLES, limits, extractor)
 
     loaded = F.col("dis_rows") + F.col("protobuf_rows") > 0
     ids = ready.select("exercise_id", "entry_no", "entry_data")
-    counts = loader.with_row_counts(space.warehouse, ids, "exercise_id", F.col("exercise_id"))
+    buckets = partitions_of(ids, bucket_of("exercise_id"))
+    counts = loader.with_row_counts(
+        space.warehouse, ids, "exercise_id", F.col("exercise_id"), buckets
+    )
     report = materialize(
         counts.withColumn("outcome", F.when(loaded, "processed").otherwise("failed"))
     )
@@ -114,6 +129,8 @@ def process_exercise(
     out_dir: str | None = None,
     namespace: str | None = None,
     processed_at: datetime | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
 ) -> DataFrame:
     """Load the documents and the first simulation of the exercise in a JSON ``selection``.
 
@@ -128,10 +145,11 @@ def process_exercise(
     file = small_table(spark, [(exercise_id, json.dumps(members), None)], SCHEMAS[METADATA])
     exercise = metadata.readable(file, metadata.LISTS)
 
-    listing, objects = space.objects_below(_listed_paths(members))
-    plan = loader.load(space.warehouse, ingest.plan_load(exercise, listing), objects, processed_at)
+    plan = ingest.plan_load(exercise, space.listing_below(_listed_paths(members)), limits)
+    plan = loader.load(space, plan, processed_at, EXERCISE_TABLES, limits, extractor)
+    stored = {name: space.warehouse.rows_of(name, exercise_id) for name in EXERCISE_TABLES}
     rows = concurrently(
-        spark, {name: space.warehouse.rows_of(name, plan).count for name in TABLE_SCHEMAS}
+        spark, {name: of.join(plan, "object_key", "left_semi").count for name, of in stored.items()}
     )
     succeeded = rows[DIS_MESSAGES] + rows[PROTOBUF_MESSAGES] > 0
     if succeeded:
@@ -152,71 +170,135 @@ def _listed_paths(members: dict) -> set[str]:
 
 
 def process_selected_exercise(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Pick the last ready exercise and hand it to ``process_exercise``; no rows without one."""
     selection = select_exercise(spark, data_dir, out_dir)
     if selection is None:
         return empty_table(spark, _TABLE_REPORT_SCHEMA)
-    return process_exercise(spark, data_dir, selection, out_dir, namespace)
+    return process_exercise(spark, data_dir, selection, out_dir, namespace, limits=limits)
 
 
 def _ingest(
-    space: Workspace, planner: Callable[[DataFrame, DataFrame], DataFrame], *tables: str
+    space: Workspace,
+    planner: Callable[[DataFrame, DataFrame, Limits], DataFrame],
+    tables: Sequence[str],
+    limits: Limits,
+    extractor: PageExtractor = simple_pages,
+    is_complete: bool = False,
 ) -> Warehouse:
-    plan = planner(space.exercises(metadata.LISTS), space.listing())
-    now = datetime.now(timezone.utc)
-    loader.load(space.warehouse, plan, space.input("lake_objects"), now, tables)
+    plan = planner(space.exercises(metadata.LISTS), space.listing(), limits)
+    loader.load(space, plan, datetime.now(timezone.utc), tables, limits, extractor, is_complete)
     return space.warehouse
 
 
 def ingest_dis_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Load the entity states of every exercise's DIS recordings into ``dis_messages``."""
     space = Workspace(spark, data_dir, out_dir, namespace)
-    warehouse = _ingest(space, ingest.plan_recordings, DIS_MESSAGES)
+    warehouse = _ingest(space, ingest.plan_recordings, [DIS_MESSAGES], limits)
     return warehouse.read(DIS_MESSAGES).drop("processed_at")
 
 
 def ingest_protobuf_messages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Load the messages of every exercise's protobuf recordings into ``protobuf_messages``."""
     space = Workspace(spark, data_dir, out_dir, namespace)
-    warehouse = _ingest(space, ingest.plan_recordings, PROTOBUF_MESSAGES)
+    warehouse = _ingest(space, ingest.plan_recordings, [PROTOBUF_MESSAGES], limits)
     return warehouse.read(PROTOBUF_MESSAGES).drop("processed_at")
 
 
 def ingest_pdf_documents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
 ) -> DataFrame:
     """Load the text of every exercise's PDF documents into ``pdf_documents``."""
     space = Workspace(spark, data_dir, out_dir, namespace)
-    warehouse = _ingest(space, ingest.plan_documents, DOCUMENTS)
+    warehouse = _ingest(space, ingest.plan_documents, [DOCUMENTS], limits, extractor)
     return warehouse.read(DOCUMENTS).drop("processed_at")
 
 
+def audit_load_losses(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+) -> DataFrame:
+    """Load every exercise, and show what was left out of its recordings and documents, and why."""
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    return _ingest(space, ingest.plan_load, EXERCISE_TABLES, limits).read(LOSSES)
+
+
+def refresh_exercise_tables(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
+) -> DataFrame:
+    """Apply the catalog requests, and bring the three tables in step with what they leave.
+
+    New and replaced files are loaded, and the rows of files that are no longer listed are
+    deleted. Returns how the requests changed each exercise's rows in each table.
+    """
+    space = Workspace(spark, data_dir, out_dir, namespace)
+    load = partial(_ingest, space, ingest.plan_load, EXERCISE_TABLES, limits, extractor, True)
+    before = load().store.latest()
+    catalog.replay_catalog_requests(spark, data_dir, space.store.path)
+    return loader.differences(before, load().store.latest())
+
+
 def query_tables(
     spark: SparkSession, sql: str, out_dir: str, namespace: str | None = None
 ) -> DataFrame:
-    """Run SQL over ``pdf_documents``, ``dis_messages`` and ``protobuf_messages`` as they stand."""
+    """Run SQL over the three exercise tables and ``load_losses`` as they stand."""
     return Warehouse(spark, f"{out_dir}/{WAREHOUSE}", namespace).sql(sql)
 
 
 def sql_exercise_overview(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, namespace: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Bring the three tables up to date, and sum up each exercise across them with SQL."""
     space = Workspace(spark, data_dir, out_dir, namespace)
-    return _ingest(space, ingest.plan_load, *TABLE_SCHEMAS).sql(EXERCISE_OVERVIEW)
+    return _ingest(space, ingest.plan_load, EXERCISE_TABLES, limits).sql(EXERCISE_OVERVIEW)
 
 
 def search_documents(
-    spark: SparkSession, data_dir: str, terms: Sequence[str] = DEFAULT_SEARCH_TERMS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    terms: Sequence[str] = DEFAULT_SEARCH_TERMS,
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
 ) -> DataFrame:
     """Find the exercise documents that mention the terms, ranked per term."""
-    space = Workspace(spark, data_dir)
-    plan = ingest.plan_documents(space.exercises(["documents"]), space.listing())
-    documents = ingest.document_rows(materialize(plan), space.input("lake_objects"))
-    return search.rank_hits(materialize(search.count_terms(documents, terms)))
+    space = Workspace(spark, data_dir, out_dir)
+    plan = materialize(
+        ingest.plan_documents(space.exercises(["documents"]), space.listing(), limits)
+    )
+    rows = ingest.decoded("PDF", plan, space.fetcher(plan, limits), limits, extractor)
+    return search.rank_hits(materialize(search.count_terms(rows.where(F.isnull("account")), terms)))

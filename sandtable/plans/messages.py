@@ -10,87 +10,91 @@ from pyspark.sql import functions as F
 from sandtable.functions import dis_layouts
 from sandtable.operators import dis_messages, recordings
 from sandtable.operators.wire import protobuf
-from sandtable.sources.inputs import read_objects
 from sandtable.sources.store import Store
+from sandtable.sources.workspace import read_lake
 
 DIS_QUARANTINE = "dis_quarantine"
 PROTOBUF_QUARANTINE = "protobuf_quarantine"
 
 
-def dis_frame_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_frame_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The common header of every DIS frame."""
-    return dis_messages.frame_headers(read_objects(spark, data_dir))
+    return dis_messages.frame_headers(read_lake(spark, data_dir, out_dir))
 
 
-def dis_type_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_type_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What each exercise's DIS traffic is made of, by message type."""
-    return dis_messages.type_histogram(read_objects(spark, data_dir))
+    return dis_messages.type_histogram(read_lake(spark, data_dir, out_dir))
 
 
 def dis_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine every stretch of DIS bytes that cannot be decoded, with the reason."""
     with Store(spark, out_dir).change() as version:
-        return version.replace(DIS_QUARANTINE, dis_messages.rejects(read_objects(spark, data_dir)))
+        return version.replace(
+            DIS_QUARANTINE, dis_messages.rejects(read_lake(spark, data_dir, out_dir))
+        )
 
 
-def dis_entity_states(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_entity_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Entity states in full: identity, motion, orientation, dead reckoning and marking."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.ENTITY_STATE)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.ENTITY_STATE)
 
 
-def dis_entity_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_entity_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The short entity state updates."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.ENTITY_UPDATE)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.ENTITY_UPDATE)
 
 
-def dis_fires(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_fires(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weapon fire messages."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.FIRE)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.FIRE)
 
 
-def dis_detonations(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_detonations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Detonation messages."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.DETONATION)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.DETONATION)
 
 
-def dis_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Collision messages."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.COLLISION)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.COLLISION)
 
 
-def dis_transmitters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_transmitters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The fixed fields of radio transmitter messages."""
-    return dis_messages.messages(read_objects(spark, data_dir), dis_layouts.TRANSMITTER)
+    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.TRANSMITTER)
 
 
-def dis_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Radio signal messages with their payload bytes."""
-    return dis_messages.signals(read_objects(spark, data_dir))
+    return dis_messages.signals(read_lake(spark, data_dir, out_dir))
 
 
-def dis_variable_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_variable_parameters(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The parameter records of entity states, updates and detonations, one per row."""
-    return dis_messages.variable_parameters(read_objects(spark, data_dir))
+    return dis_messages.variable_parameters(read_lake(spark, data_dir, out_dir))
 
 
-def dis_set_data(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_set_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The fixed and variable datums of set-data messages, one per row."""
-    return dis_messages.set_data(read_objects(spark, data_dir))
+    return dis_messages.set_data(read_lake(spark, data_dir, out_dir))
 
 
-def dis_emission_beams(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_emission_beams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The beams of electromagnetic emission messages, with their tracked targets."""
-    return dis_messages.emission_beams(read_objects(spark, data_dir))
+    return dis_messages.emission_beams(read_lake(spark, data_dir, out_dir))
 
 
-def dis_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def dis_event_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """DIS timestamps, which restart every hour, as absolute times."""
-    return dis_messages.event_times(read_objects(spark, data_dir))
+    return dis_messages.event_times(read_lake(spark, data_dir, out_dir))
 
 
 def protobuf_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every protobuf frame with its kind; those that cannot be read are also quarantined."""
-    files = recordings.files(read_objects(spark, data_dir), "PROTO", "object_key")
+    files = recordings.files(read_lake(spark, data_dir, out_dir), "PROTO", "object_key")
     with Store(spark, out_dir).change() as version:
         frames = version.replace("protobuf_frames", protobuf.frames(files))
         version.replace(PROTOBUF_QUARANTINE, frames.where(F.col("status") != "ok"))

@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from sandtable.functions.times import instant
+from sandtable.functions.times import day_number, instant
 from sandtable.operators.monitoring import (
     access_log,
     collection,
@@ -21,17 +21,18 @@ from sandtable.operators.monitoring import (
 from sandtable.operators.monitoring.metric_rows import METRIC_KEY
 from sandtable.operators.profile import PROFILE_SCHEMA, profile
 from sandtable.plans import DEFAULT_AS_OF
-from sandtable.session import concurrently, empty_table
+from sandtable.session import concurrently, empty_table, small_table
 from sandtable.sources import metric_table
-from sandtable.sources.inputs import has_table, read_objects, read_table
+from sandtable.sources.inputs import has_table, read_table
 from sandtable.sources.metric_table import MetricTable
 from sandtable.sources.scratch import materialize
-from sandtable.sources.workspace import Workspace
+from sandtable.sources.workspace import Workspace, read_lake
 
 log = logging.getLogger(__name__)
 
 BACKFILL_DAYS = 14
 EXPERIMENT_HEALTH = "experiment_health"
+COLLECTION_FAILURES = "collection_failures"
 
 _MEASURES = {
     "access_log": collection.measure_access_log,
@@ -103,15 +104,21 @@ def container_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def storage_metrics(
-    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, days: int = BACKFILL_DAYS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: datetime = DEFAULT_AS_OF,
+    days: int = BACKFILL_DAYS,
 ) -> DataFrame:
     """The exact size of the bronze and warehouse storage classes, hour by hour."""
-    return storage.hourly_usage(read_objects(spark, data_dir), as_of, days * 24)
+    return storage.hourly_usage(read_lake(spark, data_dir, out_dir), as_of, days * 24)
 
 
-def storage_sample_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+def storage_sample_estimate(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The quick storage estimate from a bucket's first keys, beside its true size."""
-    return storage.sample_estimate(read_objects(spark, data_dir))
+    return storage.sample_estimate(read_lake(spark, data_dir, out_dir))
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,27 +201,35 @@ def collect_platform_metrics(
 ) -> DataFrame:
     """Measure all five components, add system totals, and upsert them into the metric table.
 
-    A source that cannot be read is logged and its metrics are 0; the others are still
-    measured. Each experiment's health status goes to the table ``experiment_health``.
+    A source that cannot be read is noted in the table ``collection_failures``, and the others are
+    still measured. Its metrics are 0, but neither they nor the totals replace stored ones. Each
+    experiment's health status goes to the table ``experiment_health``.
     """
+    space, failures = Workspace(spark, data_dir, out_dir), {}
 
     def measure(source: str) -> DataFrame:
         try:
-            return materialize(_MEASURES[source](read_table(spark, data_dir, source), as_of))
-        except (PySparkException, Py4JJavaError):
+            table = space.listing() if source == "lake_objects" else space.input(source)
+            return materialize(_MEASURES[source](table, as_of))
+        except (PySparkException, Py4JJavaError) as error:
             log.exception("could not measure %s", source)
+            failures[source] = str(error).partition("\n")[0]
             return empty_table(spark, collection.MEASUREMENT_SCHEMA)
 
     measured = concurrently(spark, {source: partial(measure, source) for source in _MEASURES})
     values = materialize(collection.complete(reduce(DataFrame.unionByName, measured.values())))
     totals = health.system_totals(values, ["experiment_id"])
     rows = values.unionByName(collection.system_rows(totals, "experiment_id"))
-    rows = collection.stamped(rows, as_of)
+    rows = materialize(collection.stamped(rows, as_of))
 
-    space = Workspace(spark, data_dir, out_dir)
-    MetricTable(space).upsert(collection.for_storage(rows))
+    is_stand_in = collection.rests_on(failures) if failures else None
+    MetricTable(space).upsert(collection.for_storage(rows), is_stand_in)
     with space.store.change() as version:
-        statuses = totals.withColumn("as_of", instant(as_of))
-        version.upsert(EXPERIMENT_HEALTH, statuses, ["experiment_id", "as_of"])
-        version.tidy(EXPERIMENT_HEALTH)
+        key, statuses = ["experiment_id", "as_of"], totals.withColumn("as_of", instant(as_of))
+        if failures:
+            failed = small_table(spark, sorted(failures.items()), "source string, error string")
+            version.append(COLLECTION_FAILURES, failed.withColumn("as_of", instant(as_of)))
+            if version.has(EXPERIMENT_HEALTH):
+                statuses = statuses.join(version.read(EXPERIMENT_HEALTH), key, "left_anti")
+        version.upsert(EXPERIMENT_HEALTH, statuses, key, day_number("as_of"))
     return rows

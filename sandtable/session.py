@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs of many short steps spend much of their time describing and compiling plans.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -48,7 +53,7 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     """Run independent Spark actions side by side and return their results by name."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         futures = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in futures.items()}
@@ -63,13 +68,3 @@ def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(setting, before)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[None]:
-    """Keep a micro-batch in the cache while a ``with`` block uses it more than once."""
-    rows.persist()
-    try:
-        yield
-    finally:
-        rows.unpersist()

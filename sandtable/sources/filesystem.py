@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+DRAFT_PREFIX = "_draft-"
+
 
 def escape_glob(path: str) -> str:
     """Protect the characters that Spark's readers would treat as a pattern."""
@@ -47,7 +49,7 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that readers see either whole or not at all."""
-        draft = self._child(f"_draft-{uuid.uuid4().hex}")
+        draft = self._child(f"{DRAFT_PREFIX}{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -56,6 +58,10 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def remove(self) -> None:
+        """Delete the folder with all that is in it."""
+        self._fs.delete(self._to_path(self.path), True)
+
     def count_numbered(self, template: str) -> int:
         """How many files ``template.format(n)`` there are, given that n counts up from 1."""
         present, absent = 0, 1

@@ -13,6 +13,7 @@ from sandtable.operators import recordings
 from sandtable.sources import landed
 from sandtable.sources.filesystem import Folder, escape_glob
 from sandtable.sources.schemas import SCHEMAS
+from sandtable.sources.trees import Tree
 
 # For each table that has a landed form: its folder, its batch reader and its stream reader.
 _LANDED = {
@@ -43,9 +44,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(escape_glob(f"{folder.path}/{name}.parquet"))
 
 
-def read_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object store."""
-    return read_table(spark, data_dir, "lake_objects")
+def object_tree(spark: SparkSession, data_dir: str) -> Tree | None:
+    """The object store's folder tree, if the data folder holds it in that form."""
+    is_landed = _is_landed(Folder(spark, data_dir), "lake_objects")
+    return Tree(spark, f"{data_dir}/objects") if is_landed else None
 
 
 def stream_table(
@@ -67,7 +69,9 @@ def read_bronze_paths(spark: SparkSession, data_dir: str, paths: Collection[str]
     """The bronze objects at or below a few paths, without going through the rest of the lake."""
     folder = Folder(spark, data_dir)
     if not _is_landed(folder, "lake_objects"):
-        return recordings.near(recordings.bronze(read_objects(spark, data_dir)), paths)
+        return recordings.near(
+            recordings.bronze(read_table(spark, data_dir, "lake_objects")), paths
+        )
     outermost = {
         f"{BRONZE}/{path}"
         for path in paths

@@ -7,7 +7,8 @@ A data folder may hold these trees in place of the Parquet tables::
     csv_logs/HOST/.../FILE.csv              sender and collector logs
     service_polls/EXPERIMENT/ENDPOINT/FILE  one answer of a monitoring endpoint each
 
-Spark's file sources skip empty files and names that start with ``.`` or ``_``.
+Access logs and streams go through Spark's file sources, which skip empty files and names that
+start with ``.`` or ``_``. All other readers see every file.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from sandtable.operators.ordered import numbered
 from sandtable.session import empty_table
 from sandtable.sources.filesystem import Folder, escape_glob
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
+from sandtable.sources.trees import Tree, dealt_by_size
 
 MANIFEST_FILE = "manifest.json"
 METADATA_FILE = "exercise-metadata.json"
@@ -32,38 +34,8 @@ def _file_path() -> Column:
     return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
 
 
-def _files(
-    spark: SparkSession,
-    root: str,
-    within: Sequence[str] | None = None,
-    name_pattern: str = "*",
-    stream_options: dict | None = None,
-) -> DataFrame:
-    """Files at any depth, keyed by their path below the root.
-
-    The key comes from file metadata, so a filter on it prunes the listing and the files that
-    fail it are never opened. Neither are any if the content is not used.
-    """
-    folder = Folder(spark, root)
-    if stream_options is not None:
-        reader, paths = spark.readStream.options(**stream_options), escape_glob(folder.path)
-    else:
-        names = [""] if within is None else [name for name in within if _stays_inside(name)]
-        paths = [escape_glob(f"{folder.path}/{name}") for name in names if folder.has(name)]
-        reader = spark.read
-    found = reader.load(
-        paths, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern
-    )
-    return found.select(
-        F.substr(_file_path(), F.lit(len(folder.path) + 2)).alias("key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-
-
-def _stays_inside(name: str) -> bool:
-    return ".." not in name.split("/")
+def _texts(tree: Tree, files: DataFrame) -> DataFrame:
+    return dealt_by_size(files, "key").withColumn("text", tree.content(F.col("key")).cast("string"))
 
 
 def _as_objects(files: DataFrame, content: Column) -> DataFrame:
@@ -88,27 +60,31 @@ def lake_objects(
 
     Oversized files are listed but never opened. Manifests and metadata have their own readers.
     """
-    files = _files(spark, f"{data_dir}/objects", within)
-    fits = F.col("size_bytes") <= keys.MAX_FILE_BYTES
-    return _as_objects(files.where(fits), F.col("content")).union(
-        _as_objects(files.where(~fits), F.lit(None).cast("binary"))
-    )
+    tree = Tree(spark, f"{data_dir}/objects")
+    fitting = F.when(F.col("size_bytes") <= keys.MAX_FILE_BYTES, F.col("key"))
+    return _as_objects(dealt_by_size(tree.files(within), "key"), tree.content(fitting))
 
 
 def stream_lake_objects(spark: SparkSession, data_dir: str, options: dict) -> DataFrame:
     """The objects that are not oversized, as they land."""
-    files = _files(spark, f"{data_dir}/objects", stream_options=options)
-    return _as_objects(files.where(F.col("size_bytes") <= keys.MAX_FILE_BYTES), F.col("content"))
+    root = Folder(spark, f"{data_dir}/objects").path
+    reader = spark.readStream.options(**options)
+    found = reader.load(escape_glob(root), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
+    files = found.where(F.col("length") <= keys.MAX_FILE_BYTES).select(
+        F.substr(_file_path(), F.lit(len(root) + 2)).alias("key"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
+    )
+    return _as_objects(files, F.col("content"))
 
 
 def exercise_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exercise's metadata file as one text, under the id of its folder."""
-    root = f"{data_dir}/objects/{keys.BRONZE}/{keys.EXERCISES}"
-    files = _files(spark, root, name_pattern=METADATA_FILE)
-    return files.where(F.size(F.split("key", "/")) == 2).select(
-        keys.segment("key", 0).alias("exercise_id"),
-        F.col("content").cast("string").alias("body"),
-        "modified_at",
+    tree = Tree(spark, f"{data_dir}/objects/{keys.BRONZE}/{keys.EXERCISES}")
+    files = tree.files(depth=2).where(keys.segment("key", 1) == METADATA_FILE)
+    return _texts(tree, files).select(
+        keys.segment("key", 0).alias("exercise_id"), F.col("text").alias("body"), "modified_at"
     )
 
 
@@ -166,20 +142,21 @@ def stream_access_log(spark: SparkSession, data_dir: str, options: dict) -> Data
 
 def csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole CSV files, each under the host that its first folder names."""
-    return _files(spark, f"{data_dir}/csv_logs").select(
+    tree = Tree(spark, f"{data_dir}/csv_logs")
+    return _texts(tree, tree.files()).select(
         F.col("key").alias("file_path"),
         keys.segment("key", 0).alias("host"),
-        F.col("content").cast("string").alias("content"),
+        F.col("text").alias("content"),
     )
 
 
 def service_polls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers of monitoring endpoints, timed by their files and identified by their paths."""
-    files = _files(spark, f"{data_dir}/service_polls")
-    return files.where(keys.folder_segment("key", 1).isNotNull()).select(
+    tree = Tree(spark, f"{data_dir}/service_polls")
+    return _texts(tree, tree.files().where(keys.folder_segment("key", 1).isNotNull())).select(
         F.xxhash64("key").alias("poll_id"),
         keys.segment("key", 0).alias("experiment_id"),
         keys.segment("key", 1).alias("endpoint"),
         F.col("modified_at").alias("polled_at"),
-        F.col("content").cast("string").alias("body"),
+        F.col("text").alias("body"),
     )

@@ -1,67 +1,156 @@
-"""Carrying out a load plan: decoding its files into the exercise tables."""
+"""Carrying out a load plan: decoding its new files into the exercise tables.
+
+A ledger of the loaded files is published together with their rows. The plan is compared with it
+before any bytes are read, so a load costs what is new, and a stopped one has changed nothing.
+"""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import datetime
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sandtable.functions.times import instant
-from sandtable.operators import ingest, recordings
+from sandtable.operators import ingest
+from sandtable.operators.limits import NO_LIMITS, Limits
+from sandtable.operators.wire import pdf
 from sandtable.session import concurrently
 from sandtable.sources.scratch import materialize
-from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES, Warehouse
+from sandtable.sources.store import BUCKETS, Version, bucket_of, partitions_of
+from sandtable.sources.warehouse import (
+    DIS_MESSAGES,
+    DOCUMENTS,
+    EXERCISE_TABLES,
+    LOSSES,
+    PROTOBUF_MESSAGES,
+    TABLE_SCHEMAS,
+    Warehouse,
+    partition_of,
+)
+from sandtable.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+LEDGER = "loaded_files"
 COUNT_COLUMNS = {
     DOCUMENTS: "document_rows",
     DIS_MESSAGES: "dis_rows",
     PROTOBUF_MESSAGES: "protobuf_rows",
 }
 
-_FEW_FOLDERS = 64
-_SOURCES = {
-    DOCUMENTS: ("PDF", ingest.document_rows),
-    DIS_MESSAGES: ("DIS", ingest.dis_rows),
-    PROTOBUF_MESSAGES: ("PROTO", ingest.protobuf_rows),
-}
+_KINDS = {DOCUMENTS: "PDF", DIS_MESSAGES: "DIS", PROTOBUF_MESSAGES: "PROTO"}
+_FILE = ["exercise_id", "object_key", "file_kind"]
+_LOADED = [*_FILE, "revision"]
+_LEDGER_SCHEMA = "exercise_id string, object_key string, file_kind string, revision string"
+_ACCOUNTS = -1
 
 
 def load(
-    warehouse: Warehouse,
+    space: Workspace,
     plan: DataFrame,
-    objects: DataFrame,
     processed_at: datetime,
-    tables: Sequence[str] = tuple(_SOURCES),
+    tables: Sequence[str] = EXERCISE_TABLES,
+    limits: Limits = NO_LIMITS,
+    extractor: pdf.PageExtractor = pdf.simple_pages,
+    is_complete: bool = False,
 ) -> DataFrame:
-    """Append the plan's rows to the tables, side by side, and return the plan as used.
+    """Bring the tables up to date with the plan's files, and return the plan as stored.
 
-    The plan is written out first so that Spark knows its size. A small plan is broadcast and
-    the recordings are decoded where they are read; a large one is joined by a shuffle. A plan
-    for few exercises, as in a routine run, reads only their part of the lake.
+    The rows of a file are replaced if its bytes, its name, the limits or the extractor have
+    changed. If the plan ``is_complete``, the rows of all files that it lacks are deleted.
     """
-    plan = materialize(plan)
-    folders = plan.select(F.substring_index("source_key", "/", 2)).distinct().take(_FEW_FOLDERS + 1)
-    if len(folders) <= _FEW_FOLDERS:
-        objects = recordings.near(objects, [folder for (folder,) in folders])
-
-    def fill(table: str) -> int:
-        kind, decode = _SOURCES[table]
-        rows = decode(plan, objects).withColumn("processed_at", instant(processed_at))
-        return warehouse.append_new(table, rows, ingest.planned(plan, kind))
-
-    written = concurrently(warehouse.spark, {table: partial(fill, table) for table in tables})
-    log.info("rows written to %s: %s", warehouse.namespace, written)
+    kinds = [_KINDS[table] for table in tables]
+    reader = F.when(F.col("file_kind") == "PDF", getattr(extractor, "__name__", ""))
+    state = F.struct(
+        "source_key", "size_bytes", F.unix_micros("modified_at"), "document_name", "skipped", reader
+    )
+    plan = plan.withColumn("revision", F.md5(F.concat(F.to_json(state), F.lit(repr(limits)))))
+    plan = materialize(ingest.planned(plan, *kinds))
+
+    with space.warehouse.store.change() as version:
+        new = plan
+        if version.has(LEDGER):
+            new, stale = _compare(version, plan, kinds, is_complete)
+            kept = _take_out(version, stale)
+        else:
+            kept = {}
+        wanted = new.where(F.isnull("skipped"))
+        found = {kind for (kind,) in new.select("file_kind").distinct().collect()}
+        fetch = space.fetcher(wanted, limits) if found else None
+
+        def fill(table: str) -> DataFrame:
+            files = ingest.planned(new, _KINDS[table])
+            rows = ingest.decoded(_KINDS[table], files, fetch, limits, extractor)
+            rows = rows.withColumn("processed_at", instant(processed_at))
+            return _write_rows(version, table, rows, kept.pop(table, None))
+
+        def write(table: str, rows: DataFrame | None = None) -> None:
+            both = [part for part in (rows, kept.pop(table, None)) if part is not None]
+            version.overwrite(table, reduce(DataFrame.unionByName, both), partition_of(version))
+
+        if found:
+            fills = {table: partial(fill, table) for table in tables if _KINDS[table] in found}
+            done = concurrently(space.spark, fills | {LEDGER: partial(write, LEDGER, new[_LOADED])})
+            write(LOSSES, ingest.losses(new, reduce(DataFrame.union, map(done.get, fills))))
+        concurrently(space.spark, {table: partial(write, table) for table in kept})
+    space.warehouse.register()
     return plan
 
 
-def with_row_counts(warehouse: Warehouse, groups: DataFrame, key: str, of_row: Column) -> DataFrame:
+def _compare(
+    version: Version, plan: DataFrame, kinds: list[str], is_complete: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The plan's files that are not loaded as they are, and the loaded files that must go."""
+    buckets = range(BUCKETS) if is_complete else partitions_of(plan, bucket_of("exercise_id"))
+    ledger = ingest.planned(version.read(LEDGER, only=lambda n: n % BUCKETS in buckets), *kinds)
+    stale = ledger.join(plan, _LOADED, "left_anti")
+    if not is_complete:
+        stale = stale.join(plan, _FILE, "left_semi")
+    return materialize(plan.join(ledger, _LOADED, "left_anti")), materialize(stale)
+
+
+def _take_out(version: Version, stale: DataFrame) -> dict[str, DataFrame]:
+    """Drop the buckets that hold stale files, and return their other rows to be written again."""
+    touched = stale.select("file_kind", bucket_of("exercise_id")).distinct().collect()
+    kept = {}
+    for table in (*EXERCISE_TABLES, LEDGER, LOSSES):
+        kind = _KINDS.get(table)
+        buckets = {bucket for of_file, bucket in touched if kind in (None, of_file)}
+        if numbers := {n for n in version.partitions(table) if n % BUCKETS in buckets}:
+            files = ingest.planned(stale, kind).select(_FILE[:2]) if kind else stale.select(_FILE)
+            rows = version.read(table, only=numbers.__contains__)
+            kept[table] = rows.join(files, files.columns, "left_anti")
+            version.drop_partitions(table, numbers)
+    return kept
+
+
+def _write_rows(version: Version, table: str, rows: DataFrame, kept: DataFrame | None) -> DataFrame:
+    """Write decoded rows, and return their files' accounts, which the same pass sets aside."""
+    counted, is_row = Observation(), F.isnull("account")
+    rows = rows.observe(counted, F.count_if(is_row).alias("rows"))
+    if kept is not None:
+        rows = rows.unionByName(kept)
+    by = F.when(is_row, partition_of(version)).otherwise(_ACCOUNTS)
+    version.overwrite(table, rows, by, gather=False)
+    accounts = version.read(table, only=lambda number: number == _ACCOUNTS)
+    if _ACCOUNTS in version.partitions(table):
+        log.info("%d rows written to %s", counted.get["rows"], table)
+    version.drop_partitions(table, [_ACCOUNTS])
+    return accounts.select(*_FILE[:2], F.lit(_KINDS[table]).alias("file_kind"), "account")
+
+
+def with_row_counts(
+    warehouse: Warehouse,
+    groups: DataFrame,
+    key: str,
+    of_row: Column,
+    buckets: Collection[int] | None = None,
+) -> DataFrame:
     """Add how many rows each table holds per group. ``of_row`` gives a table row's ``key``."""
     tagged = [
-        warehouse.read(table).select(of_row.alias(key), F.lit(table).alias("table"))
+        warehouse.read(table, buckets).select(of_row.alias(key), F.lit(table).alias("table"))
         for table in COUNT_COLUMNS
     ]
     counts = (
@@ -70,3 +159,33 @@ def with_row_counts(warehouse: Warehouse, groups: DataFrame, key: str, of_row: C
         .agg(*[F.count_if(F.col("table") == t).alias(name) for t, name in COUNT_COLUMNS.items()])
     )
     return groups.join(counts, key, "left").fillna(0, list(COUNT_COLUMNS.values()))
+
+
+def differences(before: Version, after: Version) -> DataFrame:
+    """Per table and exercise: the rows before and after, and how many were added and removed.
+
+    Only the rows of files whose ledger entry changed are compared.
+    """
+    ledgers = [version.read(LEDGER, _LEDGER_SCHEMA) for version in (before, after)]
+    changed = materialize(ledgers[0].union(ledgers[1]).groupBy(_LOADED).count().where("count = 1"))
+    figures = []
+    for table, kind in _KINDS.items():
+        old, new = (version.read(table, TABLE_SCHEMAS[table]) for version in (before, after))
+        compared = old.drop("processed_at", "error_detail", "account").columns
+        rows = old.selectExpr(*compared, "-1 AS sign").union(new.selectExpr(*compared, "1"))
+        of_changed = rows.join(ingest.planned(changed, kind), _FILE[:2], "left_semi")
+        surplus = of_changed.groupBy(compared).agg(F.sum("sign").alias("surplus"))
+        both = rows.unionByName(surplus, allowMissingColumns=True)
+        figures.append(
+            both.select(F.lit(table).alias("table_name"), "exercise_id", "sign", "surplus")
+        )
+    return (
+        reduce(DataFrame.union, figures)
+        .groupBy("table_name", "exercise_id")
+        .agg(
+            F.expr("count_if(sign = -1) AS rows_before"),
+            F.expr("sum(greatest(surplus, 0)) AS rows_added"),
+            F.expr("sum(greatest(-surplus, 0)) AS rows_removed"),
+            F.expr("count_if(sign = 1) AS rows_after"),
+        )
+    )

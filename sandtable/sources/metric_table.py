@@ -1,17 +1,18 @@
-"""The stored metric table, which keeps its history across collections."""
+"""The stored metric table, which keeps its history across collections, partitioned by day."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sandtable.functions.times import day_number
 from sandtable.operators.monitoring.metric_rows import METRIC_KEY
-from sandtable.sources.store import Version
+from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Version, partitions_of
 from sandtable.sources.workspace import Workspace
 
 NAME = "metrics_collection"
 
 # The row that the self-check inserts.
 PROBE = {
-    "id": None,
     "experiment_id": "test_experiment",
     "component": "test_component",
     "metric_name": "test_metric",
@@ -20,6 +21,10 @@ PROBE = {
 }
 
 
+def _day() -> Column:
+    return day_number("collection_timestamp")
+
+
 class MetricTable:
     """The workspace's copy of the metric table; its first change creates it from the input."""
 
@@ -31,33 +36,40 @@ class MetricTable:
         """The table as last changed."""
         return self._store.read(NAME)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Store one row per metric key, in place of any stored one, whose ``id`` it keeps."""
+    def upsert(self, rows: DataFrame, is_stand_in: Column | None = None) -> None:
+        """Store one row per metric key, in place of any stored one, whose ``id`` it keeps.
+
+        A row that ``is_stand_in`` for a value that could not be measured never replaces another.
+        Only the days of the rows are read and written again.
+        """
         with self._store.change() as version:
-            stored = self._created(version).select(*METRIC_KEY, "id")
-            ids = stored.join(rows, METRIC_KEY, "left_semi").groupBy(*METRIC_KEY).max("id")
-            with_ids = rows.join(ids.toDF(*METRIC_KEY, "id"), METRIC_KEY, "left")
-            written = version.upsert(NAME, with_ids, METRIC_KEY)
+            written = self._merge(version, rows, is_stand_in)
             repeated = written.groupBy(*METRIC_KEY).count().where("count > 1").first()
             if repeated:
                 raise ValueError(f"the metric key would not be unique: {repeated}")
-            version.tidy(NAME)
 
     def self_check(self) -> None:
         """Prove that the table takes writes: insert a probe, read it, and delete all probes."""
         is_probe = F.col("experiment_id") == PROBE["experiment_id"]
         now = dict.fromkeys(["collection_timestamp", "created_at"], F.current_timestamp())
-        probe = self._store.spark.range(0, 1, 1, 1).select(
-            [F.lit(value).alias(name) for name, value in (PROBE | now).items()]
-        )
+        values = [F.lit(value).alias(name) for name, value in (PROBE | now).items()]
+        probe = materialize(self._store.spark.range(0, 1, 1, 1).select(values))
         with self._store.change() as version:
-            self._created(version)
-            inserted = version.append(NAME, probe)
-            if version.read(NAME).where(is_probe).join(inserted, METRIC_KEY, "left_semi").isEmpty():
+            if self._merge(version, probe).join(probe, METRIC_KEY, "left_semi").isEmpty():
                 raise RuntimeError("the probe row could not be read back from the metric table")
-            version.delete_where(NAME, is_probe)
+            version.delete_where(NAME, is_probe, _day())
 
-    def _created(self, version: Version) -> DataFrame:
-        if not version.has(NAME):
-            version.replace(NAME, self._workspace.optional_input(NAME))
-        return version.read(NAME)
+    def _merge(
+        self, version: Version, rows: DataFrame, is_stand_in: Column | None = None
+    ) -> DataFrame:
+        if version.has(NAME):
+            stored = version.read(NAME, only=partitions_of(rows, _day()).__contains__)
+        else:
+            stored = self._workspace.optional_input(NAME)
+        if is_stand_in is not None:
+            unopposed = rows.where(is_stand_in).join(stored, METRIC_KEY, "left_anti")
+            rows = rows.where(~is_stand_in).unionByName(unopposed)
+        with_ids = rows.join(stored.select(*METRIC_KEY, "id"), METRIC_KEY, "left")
+        typed = with_ids.select([F.col(field.name).cast(field.dataType) for field in stored.schema])
+        merged = typed.unionByName(stored.join(rows, METRIC_KEY, "left_anti"))
+        return version.overwrite(NAME, merged, _day())

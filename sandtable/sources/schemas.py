@@ -22,6 +22,8 @@ SCHEMAS = {
         start_date string, end_date string, trained_force string, wiki_url string,
         upload struct<file_name:string, size_bytes:bigint, mimetype:string>,
         input_paths array<string>""",
+    "recording_links": """
+        request_id bigint, requested_at timestamp, target_id string, input_paths array<string>""",
     "access_log": "line_id bigint, experiment_id string, shipped_at timestamp, log_line string",
     "dag_runs": """
         run_id bigint, experiment_id string, dag_id string, state string,

@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sandtable.sources.filesystem import escape_glob
+from sandtable.sources.filesystem import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# For writes whose success is recorded elsewhere, so that they need no marker file.
+UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_made: ContextVar[list[str]] = ContextVar("made")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -34,5 +41,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
+    _made.get([]).append(folder)
+    rows.write.options(**UNMARKED).parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def temporary(spark: SparkSession) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the folders that ``materialize`` has made in it."""
+    token = _made.set([])
+    try:
+        yield
+    finally:
+        for folder in _made.get():
+            Folder(spark, folder).remove()
+        _made.reset(token)

@@ -1,24 +1,25 @@
 """Result tables that change together or not at all.
 
-Plain Parquet has no transactions, so a job writes each piece to a new folder and then
-publishes one small record that names the folders of every table. A job that stops early has
-published nothing. Files are never overwritten or deleted.
+A table is plain partitioned files. These have no transactions, so a job writes the partitions
+that it changes to new folders, and then publishes one small record that names the current folder
+of each partition. A job that stops early has published nothing, and no file is ever overwritten.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sandtable.functions.columns import ColumnOrName
 from sandtable.session import empty_table
 from sandtable.sources.filesystem import Folder, escape_glob
-from sandtable.sources.scratch import new_folder
+from sandtable.sources.scratch import UNMARKED, new_folder
 
 _MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"
 _MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
@@ -46,24 +47,31 @@ CSV = {
 }
 PRECISE_CSV = {**CSV, "timestampFormat": _MICROS}
 
-_MANY_PIECES = 64
-_PIECE_PREFIX = "piece-"
+BUCKETS = 16
+
+_PART = "part"
+_WRITE_PREFIX = "write-"
 _RECORD = "_versions/{:010d}.json"
 
 
+def bucket_of(key: ColumnOrName) -> Column:
+    """A partition number for tables that are looked up by key rather than by time."""
+    return F.pmod(F.xxhash64(key), F.lit(BUCKETS))
+
+
 class Store:
     """A folder of tables with one writer at a time. Without a path it is a new, empty one."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path or new_folder(spark, "run"))
-        self.path = self._folder.path
+        self.folder = Folder(spark, path or new_folder(spark, "run"))
+        self.path = self.folder.path
 
     def latest(self) -> Version:
         """The tables as last published."""
-        number = self._folder.count_numbered(_RECORD)
-        record = json.loads(self._folder.read_text(_RECORD.format(number))) if number else {}
-        return Version(self, number, record.get("tables", {}), record.get("batches", {}))
+        number = self.folder.count_numbered(_RECORD)
+        record = json.loads(self.folder.read_text(_RECORD.format(number))) if number else {}
+        return Version(self, number, record.get("tables", {}), record.get("marks", {}))
 
     def has(self, name: str) -> bool:
         """Whether the table has been published."""
@@ -74,145 +82,136 @@ class Store:
         return self.latest().read(name, schema)
 
     def unused_folders(self) -> list[str]:
-        """Pieces that were replaced or never published. Safe to delete while no job is running."""
-        tables = self.latest().tables.values()
-        used = {piece["folder"] for table in tables for piece in table["pieces"]}
-        pieces = self._folder.matching(f"*/{_PIECE_PREFIX}*")
-        return [f"{self.path}/{piece}" for piece in pieces if piece not in used]
+        """Partitions that were replaced or never published. Safe to delete while no job runs."""
+        version = self.latest()
+        used = {folder for name in version.tables for folder in version.partitions(name).values()}
+        written = self.folder.matching(f"*/{_WRITE_PREFIX}*/{_PART}=*")
+        return sorted({f"{self.path}/{folder}" for folder in written} - used)
 
     @contextmanager
     def change(self) -> Iterator[Version]:
         """Write to any tables; the writes are published together if the block succeeds."""
         version = self.latest()
         yield version
-        record = json.dumps({"tables": version.tables, "batches": version.batches})
-        self._folder.publish_text(_RECORD.format(version.number + 1), record)
+        record = json.dumps({"tables": version.tables, "marks": version.marks})
+        self.folder.publish_text(_RECORD.format(version.number + 1), record)
 
 
 class Version:
     """The tables of a store at one moment, including the writes of a change in progress.
 
-    ``batches`` holds the last micro-batch that each stream has applied.
+    Partitions are numbered, by day or bucket for example; ``by`` gives a row's number and must
+    not be null. ``marks`` holds counters that change with the tables, like a stream's last batch.
     """
 
-    def __init__(self, store: Store, number: int, tables: dict, batches: dict[str, int]):
-        self._store = store
+    def __init__(self, store: Store, number: int, tables: dict, marks: dict[str, int]):
+        self.store = store
         self.number = number
         self.tables = tables
-        self.batches = batches
+        self.marks = marks
 
     def has(self, name: str) -> bool:
         """Whether the table exists."""
         return name in self.tables
 
-    def read(self, name: str, schema: str | None = None, since: int | None = None) -> DataFrame:
-        """A table's rows. An absent table reads as empty if its ``schema`` is given.
+    def partitions(self, name: str) -> dict[int, str]:
+        """The folder of each of a table's partitions."""
+        folders = self.tables[name]["partitions"] if self.has(name) else {}
+        return {int(number): f"{self.store.path}/{folder}" for number, folder in folders.items()}
 
-        With ``since``, in epoch microseconds, dated pieces that are all older are not opened.
-        """
-        spark = self._store.spark
+    def read(
+        self, name: str, schema: str | None = None, only: Callable[[int], bool] | None = None
+    ) -> DataFrame:
+        """All partitions, or ``only`` some. With a ``schema``, an absent table is empty."""
         if not self.has(name):
             if schema is None:
-                raise LookupError(f"no table {name} in {self._store.path}")
-            return empty_table(spark, schema)
-        table = self.tables[name]
+                raise LookupError(f"no table {name} in {self.store.path}")
+            return empty_table(self.store.spark, schema)
+        table, partitions = self.tables[name], self.partitions(name)
+        folders = [escape_glob(partitions[n]) for n in partitions if only is None or only(n)]
         fields = StructType.fromJson(table["schema"])
-        folders = [
-            escape_glob(f"{self._store.path}/{piece['folder']}")
-            for piece in table["pieces"]
-            if since is None or piece.get("newest", since) >= since
-        ]
-        if not table["key"]:
-            return spark.read.load(folders, schema=fields, **table["layout"])
-        marked = StructType(list(fields)).add("_removed", "boolean").add("_piece", "integer")
-        base = spark.read.load(folders[0], schema=fields, **table["layout"])
-        changes = spark.read.load(folders[1:], schema=marked, **table["layout"])
-        return _with_changes(base, changes, table["key"])
-
-    def replace(self, name: str, rows: DataFrame, layout: dict = PARQUET) -> DataFrame:
+        return self.store.spark.read.load(folders, schema=fields, **table["layout"])
+
+    def replace(
+        self, name: str, rows: DataFrame, layout: dict = PARQUET, by: Column | int = 0
+    ) -> DataFrame:
         """Make the rows the table's whole content, and return them as written."""
-        piece, written = self._write(name, rows, layout)
-        schema = rows.schema.jsonValue()
-        self.tables[name] = {"schema": schema, "layout": layout, "key": [], "pieces": [piece]}
-        return written
+        self.tables.pop(name, None)
+        return self.overwrite(name, rows, by, layout)
 
-    def append(
-        self, name: str, rows: DataFrame, layout: dict = PARQUET, dated_by: str | None = None
+    def append(self, name: str, rows: DataFrame, layout: dict = PARQUET) -> DataFrame:
+        """Add the rows to a log as its next partition, and return them as written."""
+        return self.overwrite(name, rows, max(self.partitions(name), default=-1) + 1, layout)
+
+    def overwrite(
+        self,
+        name: str,
+        rows: DataFrame,
+        by: Column | int,
+        layout: dict = PARQUET,
+        gather: bool = True,
     ) -> DataFrame:
-        """Add rows, creating the table if needed, and return them as written.
+        """Replace the partitions that the rows fall into, and return the rows as written.
 
-        The newest time in the column ``dated_by`` is noted for ``read`` to skip old pieces.
+        To ``gather`` each partition's rows first costs a shuffle and gives fewer, larger files.
         """
-        if not self.has(name):
-            written = self.replace(name, rows, layout)
+        table = self.tables.setdefault(
+            name, {"schema": rows.schema.jsonValue(), "layout": layout, "partitions": {}}
+        )
+        fields = StructType.fromJson(table["schema"]).toNullable()
+        columns = [F.col(field.name).cast(field.dataType) for field in fields]
+        folder = f"{name}/{_WRITE_PREFIX}{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        path, options = f"{self.store.path}/{folder}", table["layout"] | UNMARKED
+        if isinstance(by, int):
+            rows.select(columns).write.save(f"{path}/{_PART}={by}", **options)
         else:
-            if self.tables[name]["key"]:
-                self._compact(name)
-            layout = self.tables[name]["layout"]
-            piece, written = self._write(name, self._conformed(name, rows), layout)
-            self.tables[name]["pieces"].append(piece)
-        if dated_by:
-            newest = written.agg(F.unix_micros(F.max(dated_by))).first()[0]
-            self.tables[name]["pieces"][-1]["newest"] = newest or 0
-        return written
+            rows = rows.select(*columns, by.alias(_PART))
+            rows = rows.hint("rebalance", _PART) if gather else rows
+            rows.write.partitionBy(_PART).save(path, **options)
+        found = self.store.folder.matching(f"{folder}/{_PART}=*")
+        written = {partition.rpartition("=")[2]: partition for partition in found}
+        table["partitions"].update(written)
+        return self.read(name, only=lambda number: str(number) in written)
+
+    def drop_partitions(self, name: str, numbers: Iterable[int]) -> None:
+        """Take partitions out of a table, if it has them."""
+        for number in set(numbers) & set(self.partitions(name)):
+            del self.tables[name]["partitions"][str(number)]
 
     def upsert(
         self,
         name: str,
         rows: DataFrame,
         key: Sequence[str],
+        by: Column,
         stale: DataFrame | None = None,
         layout: dict = PARQUET,
-    ) -> DataFrame:
-        """Let the rows replace whatever is stored under their keys; return them as written.
+    ) -> None:
+        """Let the rows replace whatever is stored under their keys, and remove ``stale`` keys.
 
-        Keys in ``stale`` are removed unless ``rows`` brings them back. Keys must not be null.
-        Only the change is written, so the cost does not depend on the size of the table.
+        Only the partitions that ``rows`` and ``stale`` fall into are read and written again. Both
+        are computed more than once, so they should be stored. Keys must not be null.
         """
-        if not self.has(name):
-            return self.replace(name, rows, layout)
-        if self.tables[name]["key"] != list(key):
-            self._compact(name)
-        table = self.tables[name]
-        changes = self._conformed(name, rows).withColumn("_removed", F.lit(False))
-        if stale is not None:
-            removals = stale.select(*key).withColumn("_removed", F.lit(True))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_piece", F.lit(len(table["pieces"])))
-        piece, written = self._write(name, changes, table["layout"])
-        table["pieces"].append(piece)
-        table["key"] = list(key)
-        return written.where(~F.col("_removed")).drop("_piece", "_removed")
-
-    def delete_where(self, name: str, condition: Column) -> None:
-        """Remove the rows for which the condition is true; a null condition keeps the row."""
-        kept = self.read(name).where(~condition.eqNullSafe(True))
-        self.replace(name, kept, self.tables[name]["layout"])
-
-    def tidy(self, *names: str) -> None:
-        """Rewrite as one piece each table that has gathered many, to keep reads fast."""
-        for name in names:
-            self._compact(name, above=_MANY_PIECES)
-
-    def _compact(self, name: str, above: int = 1) -> None:
-        if len(self.tables[name]["pieces"]) > above:
-            self.replace(name, self.read(name), self.tables[name]["layout"])
-
-    def _conformed(self, name: str, rows: DataFrame) -> DataFrame:
-        fields = StructType.fromJson(self.tables[name]["schema"]).toNullable()
-        return rows.select([F.col(field.name).cast(field.dataType) for field in fields])
-
-    def _write(self, name: str, rows: DataFrame, layout: dict) -> tuple[dict, DataFrame]:
-        folder = f"{name}/{_PIECE_PREFIX}{self.number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        path = f"{self._store.path}/{folder}"
-        rows.write.save(path, **layout)
-        written = self._store.spark.read.load(escape_glob(path), schema=rows.schema, **layout)
-        return {"folder": folder}, written
-
-
-def _with_changes(base: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    """A table after its upserts: for each key, the last piece that mentions it decides."""
-    newest = changes.groupBy(*key).agg(F.max("_piece").alias("_piece"))
-    current = changes.where(~F.col("_removed")).join(newest, [*key, "_piece"], "left_semi")
-    untouched = base.join(newest, key, "left_anti")
-    return untouched.select(base.columns).union(current.select(base.columns))
+        if self.has(name):
+            gone = rows.select(*key, by.alias(_PART))
+            if stale is not None:
+                gone = gone.union(stale.select(*key, by))
+            touched = partitions_of(gone, F.col(_PART))
+            if not touched:
+                return
+            kept = self.read(name, only=touched.__contains__).join(gone, list(key), "left_anti")
+            rows = kept.union(rows.select(kept.columns))
+            self.drop_partitions(name, touched)
+        self.overwrite(name, rows, by, layout)
+
+    def delete_where(self, name: str, condition: Column, by: Column) -> None:
+        """Rewrite the partitions that hold rows for which the condition is true, without those."""
+        touched = partitions_of(self.read(name).where(condition), by)
+        kept = self.read(name, only=touched.__contains__).where(~condition.eqNullSafe(True))
+        self.drop_partitions(name, touched)
+        self.overwrite(name, kept, by)
+
+
+def partitions_of(rows: DataFrame, by: Column) -> set[int]:
+    """The numbers of the partitions that rows fall into."""
+    return {number for (number,) in rows.select(by).distinct().collect()}

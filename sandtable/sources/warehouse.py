@@ -1,19 +1,23 @@
 """The namespace of catalog tables that analysts query."""
 
 import hashlib
+import re
+from collections.abc import Collection
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.session import empty_table
-from sandtable.sources.filesystem import Folder, escape_glob
-from sandtable.sources.scratch import materialize
+from sandtable.sources.filesystem import Folder
+from sandtable.sources.store import BUCKETS, Store, Version, bucket_of
 
 DOCUMENTS = "pdf_documents"
 DIS_MESSAGES = "dis_messages"
 PROTOBUF_MESSAGES = "protobuf_messages"
+LOSSES = "load_losses"
 
+EXERCISE_TABLES = (DOCUMENTS, DIS_MESSAGES, PROTOBUF_MESSAGES)
 TABLE_SCHEMAS = {
     DOCUMENTS: """
         exercise_id string, object_key string, document_name string, extracted_text string,
@@ -27,88 +31,78 @@ TABLE_SCHEMAS = {
         client_id bigint, knowledge_id bigint, knowledge_group_id bigint, latitude double,
         longitude double, altitude double, timestamp bigint, status string,
         processed_at timestamp""",
+    LOSSES: """
+        exercise_id string, source string, object_key string, reason string, amount bigint,
+        unit string""",
 }
-TABLE_KEYS = {
-    DOCUMENTS: ["exercise_id", "object_key"],
-    DIS_MESSAGES: ["exercise_id", "object_key", "byte_offset"],
-    PROTOBUF_MESSAGES: ["exercise_id", "object_key", "byte_offset"],
-}
 
-_RESET_MARK = "_resets/{:06d}"
+
+def partition_of(version: Version) -> Column:
+    """The partition for a row that a change writes: by that change and by the exercise's bucket."""
+    return bucket_of("exercise_id") + (version.number + 1) * BUCKETS
 
 
 class Warehouse:
     """The exercise tables in one folder, registered under one namespace.
 
-    The files are the truth. Tables found in the folder are registered again when it is
-    opened, so a catalog that forgets between sessions loses nothing. Without a ``namespace``
-    one is derived from the path.
+    They are Parquet tables, partitioned by ``exercise_bucket``, which is
+    ``pmod(xxhash64(exercise_id), 16)``, and by ``load_no``. The folder's store is the truth. The
+    catalog is brought in line with it, so one that forgets between sessions loses nothing.
+    Without a ``namespace`` one is derived from the path.
     """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
-        self._generation = self._folder.count_numbered(_RESET_MARK)
-        digest = hashlib.sha256(self._folder.path.encode()).hexdigest()
+        self.store = Store(spark, path)
+        digest = hashlib.sha256(self.store.path.encode()).hexdigest()
         self.namespace = namespace or f"exercises_{digest[:12]}"
         spark.sql(
-            f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) LOCATION {_quoted(self._folder.path)}",
+            f"CREATE NAMESPACE IF NOT EXISTS IDENTIFIER(?) LOCATION {_quoted(self.store.path)}",
             [self.namespace],
         )
         home = unquote(spark.catalog.getDatabase(self.namespace).locationUri)
-        if Folder(spark, home).path != self._folder.path:
+        if Folder(spark, home).path != self.store.path:
             raise ValueError(f"the namespace {self.namespace} already belongs to {home}")
-        for name in TABLE_SCHEMAS:
-            if not self.exists(name) and self._holds_rows(name):
-                self.create(name)
+        self.register()
 
     def exists(self, name: str) -> bool:
         """Whether the table is in the catalog."""
         return self.spark.catalog.tableExists(self._qualified(name))
 
-    def create(self, name: str) -> None:
-        """Register the table unless it exists."""
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLE_SCHEMAS[name]}) "
-            f"USING parquet LOCATION {_quoted(self._location(name))}",
-            [self._qualified(name)],
-        )
-
-    def read(self, name: str) -> DataFrame:
-        """The table's rows; none if it does not exist."""
+    def register(self) -> None:
+        """Give the catalog the store's partitions. A table is created by its first rows."""
+        version = self.store.latest()
+        for name in TABLE_SCHEMAS:
+            folders = version.partitions(name)
+            if not (folders or self.exists(name)):
+                continue
+            known = self._partitions(name) if self.exists(name) else set()
+            self._create(name)
+            if new := [
+                f"{_spec(n)} LOCATION {_quoted(folders[n])}" for n in folders.keys() - known
+            ]:
+                self._run(f"ALTER TABLE IDENTIFIER(?) ADD {' '.join(new)}", name)
+            if gone := known - folders.keys():
+                self._run(f"ALTER TABLE IDENTIFIER(?) DROP {', '.join(map(_spec, gone))}", name)
+
+    def read(self, name: str, buckets: Collection[Column | int] | None = None) -> DataFrame:
+        """The table's rows, or those of some exercise buckets; none if it does not exist."""
         if not self.exists(name):
             return empty_table(self.spark, TABLE_SCHEMAS[name])
-        return self.spark.table(self._qualified(name))
-
-    def rows_of(self, name: str, files: DataFrame) -> DataFrame:
-        """The table's rows that came from the files, given by exercise and key."""
-        return self.read(name).join(files, ["exercise_id", "object_key"], "left_semi")
-
-    def append_new(self, name: str, rows: DataFrame, files: DataFrame) -> int:
-        """Append the rows whose key is not stored yet, and return how many those were.
-
-        ``files`` lists the ``exercise_id`` and ``object_key`` that the rows come from; only
-        stored rows of those files are compared. This makes a load safe to repeat, however far
-        an earlier attempt got. A table is created by its first row, never by an empty write.
-        """
-        if files.isEmpty():
-            return 0
-        if self.exists(name):
-            key = TABLE_KEYS[name]
-            rows = rows.join(materialize(self.rows_of(name, files).select(*key)), key, "left_anti")
-        counted = Observation()
-        rows = rows.observe(counted, F.count("*").alias("rows"))
-        rows.write.mode("append").parquet(self._location(name))
-        written = counted.get["rows"]
-        if written:
-            self.create(name)
-            self.spark.catalog.refreshTable(self._qualified(name))
-        return written
+        rows = self.spark.table(self._qualified(name))
+        if buckets is not None:
+            rows = rows.where(F.col("exercise_bucket").isin(list(buckets)))
+        return rows.drop("exercise_bucket", "load_no")
+
+    def rows_of(self, name: str, exercise_id: str) -> DataFrame:
+        """One exercise's rows of a table, read from its bucket alone."""
+        rows = self.read(name, [bucket_of(F.lit(exercise_id))])
+        return rows.where(F.col("exercise_id") == exercise_id)
 
     def sql(self, text: str) -> DataFrame:
         """Run SQL that names the tables without their namespace; missing ones start empty."""
         for name in TABLE_SCHEMAS:
-            self.create(name)
+            self._create(name)
         before = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.namespace)
         try:
@@ -117,26 +111,34 @@ class Warehouse:
             self.spark.catalog.setCurrentDatabase(before)
 
     def reset(self) -> None:
-        """Drop the tables and start again in a new subfolder. The old files are left unused."""
+        """Drop the tables. Their files are left unused."""
+        with self.store.change() as version:
+            version.tables.clear()
         for name in TABLE_SCHEMAS:
-            self.spark.sql("DROP TABLE IF EXISTS IDENTIFIER(?)", [self._qualified(name)])
-        self._generation += 1
-        self._folder.publish_text(_RESET_MARK.format(self._generation), "")
+            self._run("DROP TABLE IF EXISTS IDENTIFIER(?)", name)
+
+    def _create(self, name: str) -> None:
+        self._run(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLE_SCHEMAS[name]}) USING parquet "
+            "PARTITIONED BY (exercise_bucket int, load_no int) "
+            f"LOCATION {_quoted(f'{self.store.path}/{name}')}",
+            name,
+        )
+
+    def _partitions(self, name: str) -> set[int]:
+        specs = self._run("SHOW PARTITIONS IDENTIFIER(?)", name).collect()
+        numbers = [re.findall(r"\d+", spec) for (spec,) in specs]
+        return {int(bucket) + int(load_no) * BUCKETS for bucket, load_no in numbers}
+
+    def _run(self, statement: str, name: str) -> DataFrame:
+        return self.spark.sql(statement, [self._qualified(name)])
 
     def _qualified(self, name: str) -> str:
         return f"{self.namespace}.{name}"
 
-    def _subfolder(self, name: str) -> str:
-        return f"generation-{self._generation}/{name}"
-
-    def _location(self, name: str) -> str:
-        return f"{self._folder.path}/{self._subfolder(name)}"
 
-    def _holds_rows(self, name: str) -> bool:
-        if not self._folder.has(self._subfolder(name)):
-            return False
-        reader = self.spark.read.schema(TABLE_SCHEMAS[name])
-        return not reader.parquet(escape_glob(self._location(name))).isEmpty()
+def _spec(partition: int) -> str:
+    return f"PARTITION (exercise_bucket = {partition % BUCKETS}, load_no = {partition // BUCKETS})"
 
 
 def _quoted(text: str) -> str:

@@ -1,27 +1,67 @@
 """A job's view of the catalog: the input tables, until it has written its own."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandtable.functions import keys
+from sandtable.functions.columns import or_else
+from sandtable.functions.times import day_number
 from sandtable.operators import recordings
-from sandtable.operators.catalog import metadata, requests
+from sandtable.operators.catalog import manifest, metadata, requests
 from sandtable.operators.catalog.replay import Catalog
+from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.session import concurrently, empty_table
+from sandtable.sources import contents, recorded
 from sandtable.sources.filesystem import Folder
-from sandtable.sources.inputs import has_table, read_bronze_paths, read_table
+from sandtable.sources.inputs import has_table, object_tree, read_bronze_paths, read_table
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
-from sandtable.sources.store import JSON, Store
+from sandtable.sources.store import BLOBS, JSON, Store, Version
+from sandtable.sources.trees import Tree
 from sandtable.sources.warehouse import Warehouse
 
 METADATA = "exercise_metadata"
 MANIFEST = "manifest"
 LISTING = "object_listing"
+OBJECTS = "lake_objects"
 HANDLED_REQUESTS = "handled_requests"
 WAREHOUSE = "warehouse"
 
+LAYERS = (keys.BRONZE, "warehouse")
+# The recorder numbers its manifest entries from here on, after any that the platform has listed.
+FIRST_RECORDED_ENTRY = 10**15
+
+_NOT_RECORDED = -(10**9)
+
+
+def listing_partition() -> Column:
+    """What the recorder lists is kept by day, so that a micro-batch rewrites only recent days."""
+    return F.when(recorded.is_recorded(), day_number("modified_at")).otherwise(_NOT_RECORDED)
+
+
+def manifest_partition() -> Column:
+    """Like ``listing_partition``, for the manifest in its stored form."""
+    is_recorded = (F.col("list") == manifest.STAGING) & (F.col("number") >= FIRST_RECORDED_ENTRY)
+    day = day_number(F.col("data.createdAt").try_cast("timestamp"))
+    return or_else(F.when(is_recorded, day), _NOT_RECORDED)
+
+
+def stored_form(entries: DataFrame) -> DataFrame:
+    """Manifest entries with the names that they have in JSON."""
+    return entries.select(
+        F.col("list_name").alias("list"),
+        F.col("entry_no").alias("number"),
+        F.col("entry_id").alias("id"),
+        F.col("entry_data").cast(ENTRY_DATA_JSON).alias("data"),
+    )
+
+
+def read_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The object store as the jobs that wrote to ``out_dir`` have left it."""
+    return Workspace(spark, data_dir, out_dir).objects()
+
 
 class Workspace:
     """Inputs in ``data_dir``, which are never changed, and results in ``out_dir``.
@@ -84,47 +124,83 @@ class Workspace:
         """The objects of the store, without their bytes."""
         if self.store.has(LISTING):
             return self.store.read(LISTING)
-        return recordings.listing(self.input("lake_objects"))
+        return recordings.listing(self.input(OBJECTS))
 
-    def objects_below(self, paths: Collection[str]) -> tuple[DataFrame, DataFrame]:
-        """A listing that covers these bronze paths, and the objects that hold its bytes."""
+    def listing_below(self, paths: Collection[str]) -> DataFrame:
+        """A listing that covers these bronze paths, made without going through the whole lake."""
         if self.store.has(LISTING):
-            return recordings.near(self.listing(), paths), self.input("lake_objects")
-        objects = read_bronze_paths(self.spark, self._data_dir, paths)
-        return recordings.listing(objects), objects
+            return recordings.near(self.listing(), paths)
+        return recordings.listing(read_bronze_paths(self.spark, self._data_dir, paths))
+
+    def objects(self) -> DataFrame:
+        """The listed objects with their bytes."""
+        version = self.store.latest()
+        if not version.has(LISTING):
+            return self.input(OBJECTS)
+        return contents.current_objects(self.listing(), self._stored(), recorded.parts(version))
+
+    def fetcher(
+        self, files: DataFrame, limits: Limits = NO_LIMITS
+    ) -> Callable[[DataFrame], DataFrame]:
+        """A function that gives any of these listed files their bytes; see ``contents.pieces``."""
+        stored, parts = self._stored(), recorded.parts(self.store.latest())
+        is_near = contents.key_ranges(files)
+        if not isinstance(stored, Tree):
+            stored = stored.where(is_near("object_key"))
+        return partial(
+            contents.pieces, stored=stored, parts=parts.where(is_near("source_key")), limits=limits
+        )
+
+    def _stored(self) -> DataFrame | Tree:
+        if self.store.has(OBJECTS):
+            return self.store.read(OBJECTS)
+        return object_tree(self.spark, self._data_dir) or self.optional_input(OBJECTS)
 
     def catalog(self) -> Catalog:
         """Metadata files, manifest entries and listing together."""
         return Catalog(self.metadata_files(), self.entries(), self.listing())
 
-    def working_copy(self) -> DataFrame:
-        """The workspace's own listing, written now if it has none. The bytes are not copied."""
-        if not self.store.has(LISTING):
-            self.save(listing=self.listing())
-        return self.listing()
+    def copy_objects(self) -> None:
+        """Give the workspace its own copy of the object store, with the ``LAYERS`` kept apart."""
+        in_layers = F.col("bucket_name").isin(*LAYERS).cast("int")
+        with self.store.change() as version:
+            copy = version.replace(OBJECTS, self.input(OBJECTS), BLOBS, in_layers)
+            _save_listing(version, recordings.listing(copy))
 
-    def reset(self, buckets: Sequence[str], confirm: bool = False) -> None:
-        """Empty the buckets, and drop the catalog and the tables that describe their content.
+    def reset(self, confirm: bool = False) -> None:
+        """Empty the ``LAYERS``, and drop the catalog and the tables that describe their content.
 
-        The tables go first, so a stop halfway leaves none that points at missing data.
+        The tables go first, so a stop halfway leaves none that points at missing data. The files
+        that held them are among the ``unused_folders`` afterwards.
         """
         if not confirm:
             raise PermissionError(f"resetting {self.store.path} has to be confirmed")
         self.warehouse.reset()
-        self.save(
-            files=empty_table(self.spark, SCHEMAS[METADATA]),
-            entries=empty_table(self.spark, SCHEMAS["manifest_entries"]),
-            listing=self.listing().where(~F.col("bucket_name").isin(*buckets)),
-        )
+        with self.store.change() as version:
+            recorded.reset(version)
+            version.drop_partitions(OBJECTS, [1])
+            _save_listing(version, self.listing().where(~F.col("bucket_name").isin(*LAYERS)))
+            _save_entries(version, empty_table(self.spark, SCHEMAS["manifest_entries"]))
+            version.replace(METADATA, empty_table(self.spark, SCHEMAS[METADATA]))
+
+    def unused_folders(self) -> list[str]:
+        """The folders in ``out_dir`` that no table needs. Safe to delete while no job runs."""
+        tables = Store(self.spark, f"{self.store.path}/{WAREHOUSE}")
+        recordings_before_reset = recorded.unused_folders(self.store.latest())
+        return self.store.unused_folders() + tables.unused_folders() + recordings_before_reset
 
     def pending_requests(self, *kinds: str) -> DataFrame:
         """The catalog requests, of the given kinds or of all, that no job has handled yet."""
         pending = self.input("catalog_requests")
         if kinds:
             pending = pending.where(requests.is_kind(*kinds))
-        if self.store.has(HANDLED_REQUESTS):
-            pending = pending.join(self.store.read(HANDLED_REQUESTS), "request_id", "left_anti")
-        return pending
+        return self.unhandled(pending, HANDLED_REQUESTS)
+
+    def unhandled(self, pending: DataFrame, log: str) -> DataFrame:
+        """The requests that are not in a log of handled ones."""
+        if not self.store.has(log):
+            return pending
+        return pending.join(self.store.read(log), "request_id", "left_anti")
 
     def save(
         self,
@@ -147,18 +223,27 @@ class Workspace:
             if files is not None:
                 writes[METADATA] = partial(version.replace, METADATA, files)
             if listing is not None:
-                writes[LISTING] = partial(version.replace, LISTING, listing)
+                writes[LISTING] = partial(_save_listing, version, listing)
             if entries is not None:
-                writes[MANIFEST] = partial(version.replace, MANIFEST, _as_json(entries), JSON)
-            written = concurrently(self.spark, writes)
-            version.tidy(*logs)
-        return written
+                writes[MANIFEST] = partial(_save_entries, version, entries)
+            return concurrently(self.spark, writes)
 
+    def take_over_catalog(self, version: Version) -> dict[str, Callable[[], DataFrame]]:
+        """The writes that copy the input's listing and manifest, unless they have been saved."""
+        writes = {}
+        if not version.has(LISTING):
+            listing = recordings.listing(self.optional_input(OBJECTS))
+            writes[LISTING] = partial(_save_listing, version, listing)
+        if not version.has(MANIFEST):
+            writes[MANIFEST] = partial(_save_entries, version, self.entries())
+        return writes
 
-def _as_json(entries: DataFrame) -> DataFrame:
-    return entries.select(
-        F.col("list_name").alias("list"),
-        F.col("entry_no").alias("number"),
-        F.col("entry_id").alias("id"),
-        F.col("entry_data").cast(ENTRY_DATA_JSON).alias("data"),
-    )
+
+def _save_listing(version: Version, listing: DataFrame) -> DataFrame:
+    by = listing_partition() if version.has(recorded.SESSIONS) else _NOT_RECORDED
+    return version.replace(LISTING, listing, by=by)
+
+
+def _save_entries(version: Version, entries: DataFrame) -> DataFrame:
+    by = manifest_partition() if version.has(recorded.SESSIONS) else _NOT_RECORDED
+    return version.replace(MANIFEST, stored_form(entries), JSON, by)

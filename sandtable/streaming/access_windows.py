@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sandtable.functions.times import day_number
 from sandtable.operators.monitoring import access_log
+from sandtable.sources.scratch import materialize
 from sandtable.sources.store import Store, Version
 from sandtable.streaming import runner
 
@@ -37,7 +39,7 @@ def start(
             "response_time",
         )
     )
-    return [runner.apply_batches(windows, store, WINDOWS, _upsert, every, (WINDOWS,))]
+    return [runner.apply_batches(windows, store, WINDOWS, _upsert, every)]
 
 
 def result(store: Store) -> DataFrame:
@@ -45,5 +47,6 @@ def result(store: Store) -> DataFrame:
     return store.read(WINDOWS, _SCHEMA)
 
 
-def _upsert(version: Version, changed: DataFrame) -> None:
-    version.upsert(WINDOWS, changed, ["experiment_id", "window_start"])
+def _upsert(version: Version, changed: DataFrame, batch_id: int) -> None:
+    key = ["experiment_id", "window_start"]
+    version.upsert(WINDOWS, materialize(changed), key, day_number("window_start"))

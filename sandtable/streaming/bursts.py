@@ -1,7 +1,7 @@
 """Bursts of messages, separated by silence, with a lateness limit.
 
-Unlike sessions, bursts are final once published: a message that lands too late goes to a side
-table instead of revising them. The feed must be read in landing order.
+A message that lands too late goes to a side table. Bursts are closed by the time of landing, which
+all collectors share, so one collector's fast clock cannot cut the others' bursts short.
 """
 
 from datetime import timedelta
@@ -10,74 +10,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sandtable.functions.times import micros, micros_between
-from sandtable.operators.collectors import feed
+from sandtable.functions.times import MICROS_PER_DAY, day_number, micros, micros_between
+from sandtable.operators.collectors import feed, sessions
 from sandtable.operators.collectors.feed import EVENT_ORDER
-from sandtable.session import empty_table, overriding
-from sandtable.sources.filesystem import Folder
+from sandtable.operators.collectors.sessions import GRACE, SESSION
+from sandtable.sources.schemas import SCHEMAS
+from sandtable.sources.scratch import materialize
 from sandtable.sources.store import Store, Version
-from sandtable.streaming import journal, runner
+from sandtable.streaming import runner
+from sandtable.streaming.journal import Journal
 
-SILENCE = timedelta(seconds=10)
 LATENESS = timedelta(seconds=60)
 
 BURSTS = "bursts"
 LATE_MESSAGES = "late_messages"
+PUNCTUAL_MESSAGES = "punctual_messages"
 
+_LANDED = "landed_until"
+# Bursts follow the rule for sessions, and are stored under the same names.
 _SCHEMA = """
-    collector_id bigint, burst_start timestamp, burst_end timestamp, messages bigint,
+    collector_id bigint, session_start timestamp, session_end timestamp, messages bigint,
     total_bytes bigint"""
-_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Publish each burst once no punctual message can still extend it."""
-    messages = events.where(feed.is_message())
-    is_late = micros_between("received_at", "landed_at") > micros(LATENESS)
-    # A watermark also drops rows exactly on it, so it trails the limit by a second.
-    bursts = (
-        messages.where(~is_late)
-        .select("collector_id", *EVENT_ORDER, feed.message_bytes().alias("bytes"))
-        .withWatermark("received_at", f"{LATENESS.seconds + 1} seconds")
-        .dropDuplicates(EVENT_ORDER)
-        .groupBy("collector_id", F.session_window("received_at", f"{SILENCE.seconds} seconds"))
-        .agg(
-            F.min("received_at").alias("burst_start"),
-            F.max("received_at").alias("burst_end"),
-            F.count("*").alias("messages"),
-            F.sum("bytes").alias("total_bytes"),
-        )
-        .drop("session_window")
-    )
-    writer = bursts.writeStream.format("parquet").option("path", f"{store.path}/{BURSTS}")
-    # Merging in each input partition first keeps a busy collector's messages out of one task.
-    with overriding(store.spark, _MERGE_BEFORE_SHUFFLE, "true"):
-        punctual = runner.launch(writer, store, BURSTS, every)
-    late = runner.apply_batches(messages.where(is_late), store, LATE_MESSAGES, _set_aside, every)
-    return [punctual, late]
+    """Merge each batch's punctual messages into the bursts within their reach."""
+    return [runner.apply_batches(events.where(feed.is_message()), store, BURSTS, _extend, every)]
 
 
-def published(store: Store) -> DataFrame:
-    """The bursts that are final."""
-    if not _has_run(store):
-        return empty_table(store.spark, _SCHEMA)
-    return store.spark.read.schema(_SCHEMA).parquet(f"{store.path}/{BURSTS}")
+def result(store: Store) -> DataFrame:
+    """The bursts so far, including those that are still open."""
+    names = {"session_start": "burst_start", "session_end": "burst_end"}
+    return store.read(BURSTS, _SCHEMA).withColumnsRenamed(names)
 
 
-def result(store: Store) -> DataFrame:
-    """The published bursts and those still open in the state of the stopped stream.
+def published(store: Store) -> DataFrame:
+    """The bursts that no message can extend any more, if the feed is read in landing order."""
+    closed_before = store.latest().marks.get(_LANDED, 0) - micros(LATENESS + GRACE)
+    return result(store).where(F.unix_micros("burst_end") < closed_before)
 
-    Spark's state reader cannot open a path that needs escaping in a URI, such as one with spaces.
-    """
-    if not _has_run(store):
-        return published(store)
-    state = store.spark.read.format("statestore").load(runner.checkpoint_path(store, BURSTS))
-    return published(store).union(state.select("value.*").drop("session_window"))
 
+def late_messages(store: Store) -> DataFrame:
+    """The messages that were set aside."""
+    return Journal(store, LATE_MESSAGES, SCHEMAS["collector_events"]).read()
 
-def _has_run(store: Store) -> bool:
-    return Folder(store.spark, runner.checkpoint_path(store, BURSTS)).has("state")
 
+def _extend(version: Version, batch: DataFrame, batch_id: int) -> None:
+    is_late = micros_between("received_at", "landed_at") > micros(LATENESS)
+    Journal(version.store, LATE_MESSAGES, batch.schema).record(batch.where(is_late), batch_id)
+    landed = batch.agg(F.unix_micros(F.max("landed_at"))).first()[0] or 0
+    version.marks[_LANDED] = max(version.marks.get(_LANDED, landed), landed)
 
-def _set_aside(version: Version, batch: DataFrame) -> None:
-    journal.record_new(version, LATE_MESSAGES, batch)
+    sized = batch.where(~is_late).select(
+        "collector_id", *EVENT_ORDER, feed.message_bytes().alias("bytes")
+    )
+    arrived, oldest = (
+        Journal(version.store, PUNCTUAL_MESSAGES, sized.schema).record(sized, batch_id)
+    )
+    if oldest is None:
+        return
+    first_day = (oldest - micros(GRACE)) // MICROS_PER_DAY
+    recent = version.read(BURSTS, _SCHEMA, lambda day: day >= first_day)
+    spans = arrived.selectExpr("collector_id", "received_at", "received_at", "1L", "bigint(bytes)")
+    spans = spans.toDF(*recent.columns)
+    reopened = sessions.reopened(recent, spans)
+    merged = materialize(sessions.merge_spans(reopened.unionByName(spans)))
+    version.upsert(BURSTS, merged, SESSION, day_number("session_end"), stale=reopened)

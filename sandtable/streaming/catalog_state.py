@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from sandtable.functions.columns import or_else
 from sandtable.operators.catalog import requests
 from sandtable.operators.catalog.requests import CREATE, DELETE, UPDATE, is_kind
-from sandtable.session import cached
-from sandtable.sources.store import Store, Version
+from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Store, Version, bucket_of, partitions_of
 from sandtable.streaming import runner
 
 CATALOG = "current_catalog"
@@ -27,7 +27,8 @@ def start(
     if not store.has(CATALOG):
         untouched = F.lit(None).cast("bigint").alias("last_request_id")
         with store.change() as version:
-            version.replace(CATALOG, exercises.select("exercise_id", *FIELDS, untouched))
+            stored = exercises.select("exercise_id", *FIELDS, untouched)
+            version.replace(CATALOG, stored, by=bucket_of("exercise_id"))
 
     def latest(condition: Column, *columns: str) -> Column:
         return F.max(F.when(condition, F.struct("position", *columns)))
@@ -42,7 +43,7 @@ def start(
             *[latest(is_kind(UPDATE) & (F.col(f) != ""), f).alias(f"new_{f}") for f in FIELDS],
         )
     )
-    return [runner.apply_batches(histories, store, CATALOG, _merge, every, (CATALOG,))]
+    return [runner.apply_batches(histories, store, CATALOG, _merge, every)]
 
 
 def result(store: Store) -> DataFrame:
@@ -50,7 +51,7 @@ def result(store: Store) -> DataFrame:
     return store.read(CATALOG)
 
 
-def _merge(version: Version, histories: DataFrame) -> None:
+def _merge(version: Version, histories: DataFrame, batch_id: int) -> None:
     has_base = F.isnotnull("base")
 
     def current(update: str, member: str, stored: str) -> Column:
@@ -60,16 +61,16 @@ def _merge(version: Version, histories: DataFrame) -> None:
         patched = F.when(follows_base, F.col(f"{update}.{member}"))
         return F.coalesce(patched, unpatched).alias(stored)
 
-    before = version.read(CATALOG).withColumn("is_stored", F.lit(True))
-    with cached(histories):
-        existing = (
-            histories.join(before, "exercise_id", "left")
-            .where(F.coalesce(F.col("base.request_kind") == CREATE, "is_stored"))
-            .select(
-                "exercise_id",
-                *[current(f"new_{field}", field, field) for field in FIELDS],
-                current("any_update", "position.request_id", "last_request_id"),
-            )
+    histories, bucket = materialize(histories), bucket_of("exercise_id")
+    before = version.read(CATALOG, only=partitions_of(histories, bucket).__contains__)
+    existing = (
+        histories.join(before.withColumn("is_stored", F.lit(True)), "exercise_id", "left")
+        .where(F.coalesce(F.col("base.request_kind") == CREATE, "is_stored"))
+        .select(
+            "exercise_id",
+            *[current(f"new_{field}", field, field) for field in FIELDS],
+            current("any_update", "position.request_id", "last_request_id"),
         )
-        deleted = histories.where(F.col("base.request_kind") == DELETE)
-        version.upsert(CATALOG, existing, ["exercise_id"], stale=deleted)
+    )
+    deleted = histories.where(F.col("base.request_kind") == DELETE)
+    version.upsert(CATALOG, existing, ["exercise_id"], bucket, stale=deleted)

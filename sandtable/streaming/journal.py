@@ -1,15 +1,20 @@
 """Dropping redelivered events exactly, however late they come.
 
-A watermark would bound the state by discarding late rows. Instead, accepted events are kept in
-a journal table. A copy has the time of its original, so a batch is compared only with the part
-of the journal that is at least as new as the batch's oldest event.
+A watermark would bound the state by discarding late rows. Instead, accepted events are appended to
+plain Parquet folders, one per micro-batch, partitioned by the batch's newest event. A copy has the
+time of its original, so a batch opens only the folders that reach its own oldest event.
 """
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sandtable.session import cached
-from sandtable.sources.store import Version
+from sandtable.functions.times import MICROS_PER_DAY
+from sandtable.sources.filesystem import Folder, escape_glob
+from sandtable.sources.recorded import append_missing
+from sandtable.sources.store import Store
 
 
 def earliest_micros(rows: DataFrame, time: str) -> int | None:
@@ -17,20 +22,46 @@ def earliest_micros(rows: DataFrame, time: str) -> int | None:
     return rows.agg(F.unix_micros(F.min(time))).first()[0]
 
 
-def read_since(version: Version, name: str, since: int | None) -> DataFrame:
-    """The journalled events received at or after a time; none if there is no such time."""
-    not_older = F.col("received_at") >= F.timestamp_micros(F.lit(since).cast("bigint"))
-    return version.read(name, since=since).where(not_older)
+class Journal:
+    """The distinct events that a stream has taken in, in a subfolder of its store."""
+
+    def __init__(self, store: Store, name: str, schema: StructType | str):
+        self._spark = store.spark
+        self._folder = Folder(store.spark, f"{store.path}/{name}")
+        self._schema = schema
+
+    def read(self, since: int | None = None, before_batch: int | None = None) -> DataFrame:
+        """All events, or those received ``since`` a time in microseconds."""
+        days = self._folder.matching("day=*")
+        if since is not None:
+            days = [day for day in days if _numbers(day)[0] >= since // MICROS_PER_DAY]
+        paths = []
+        for name in (name for day in days for name in self._folder.matching(f"{day}/batch=*")):
+            _, batch_id, newest = _numbers(name)
+            if (since is None or newest >= since) and (
+                before_batch is None or batch_id < before_batch
+            ):
+                paths.append(escape_glob(f"{self._folder.path}/{name}"))
+        events = self._spark.read.load(paths, "parquet", self._schema)
+        if since is None:
+            return events
+        return events.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
 
+    def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """Add the batch's events that were not seen before, and return them.
 
-def record_new(version: Version, name: str, batch: DataFrame) -> DataFrame:
-    """Journal the events of the batch that were not seen before, and return them."""
-    if not version.has(name):
-        return _append(version, name, batch)
-    with cached(batch):
-        seen = read_since(version, name, earliest_micros(batch, "received_at"))
-        return _append(version, name, batch.join(seen, "event_id", "left_anti"))
+        Also returns the time of the batch's oldest event, or None if it has no events.
+        """
+        times = [F.unix_micros(extreme("received_at")) for extreme in (F.min, F.max)]
+        oldest, newest = batch.agg(*times).first()
+        if oldest is None:
+            return batch, None
+        unseen = batch.distinct()
+        if batch_id:
+            unseen = unseen.join(self.read(oldest, batch_id), "event_id", "left_anti")
+        folder = f"day={newest // MICROS_PER_DAY}/batch={batch_id}_until_{newest}"
+        return append_missing(unseen, f"{self._folder.path}/{folder}", "event_id"), oldest
 
 
-def _append(version: Version, name: str, events: DataFrame) -> DataFrame:
-    return version.append(name, events.distinct(), dated_by="received_at")
+def _numbers(name: str) -> list[int]:
+    return [int(number) for number in re.findall(r"-?\d+", name)]

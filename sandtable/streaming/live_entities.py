@@ -7,8 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sandtable.functions.dis_text import id_text, marking_text
 from sandtable.operators.collectors import feed
 from sandtable.operators.collectors.feed import EVENT_ORDER
-from sandtable.sources.store import Store, Version
-from sandtable.streaming import journal, runner
+from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Store, Version, bucket_of, partitions_of
+from sandtable.streaming import runner
+from sandtable.streaming.journal import Journal
 
 JOURNAL = "live_states"
 PICTURE = "live_picture"
@@ -24,7 +26,7 @@ def start(events: DataFrame, store: Store, every: str | None = None) -> list[Str
     """Keep the picture up to date. A late state is counted but never replaces a newer one."""
     states = feed.live_states(events, ["collector_id", *EVENT_ORDER], ["entity", *_REPORTED])
     states = states.withColumns({"entity": id_text("entity"), "marking": marking_text("marking")})
-    return [runner.apply_batches(states, store, PICTURE, _update, every, (PICTURE,))]
+    return [runner.apply_batches(states, store, PICTURE, _update, every)]
 
 
 def result(store: Store) -> DataFrame:
@@ -32,8 +34,9 @@ def result(store: Store) -> DataFrame:
     return store.read(PICTURE, _SCHEMA).drop("event_id")
 
 
-def _update(version: Version, batch: DataFrame) -> None:
-    arrived = journal.record_new(version, JOURNAL, batch).selectExpr(
+def _update(version: Version, batch: DataFrame, batch_id: int) -> None:
+    states, _ = Journal(version.store, JOURNAL, batch.schema).record(batch, batch_id)
+    arrived = states.selectExpr(
         *_KEY,
         "1L AS states",
         "received_at AS first_seen",
@@ -41,7 +44,9 @@ def _update(version: Version, batch: DataFrame) -> None:
         "event_id",
         *_REPORTED,
     )
-    known = version.read(PICTURE, _SCHEMA).join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
+    bucket = bucket_of("collector_id")
+    known = version.read(PICTURE, _SCHEMA, partitions_of(arrived, bucket).__contains__)
+    known = known.join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
     merged = (
         arrived.unionByName(known)
         .groupBy(*_KEY)
@@ -51,4 +56,5 @@ def _update(version: Version, batch: DataFrame) -> None:
             F.max(F.struct("last_seen", "event_id", *_REPORTED)).alias("latest"),
         )
     )
-    version.upsert(PICTURE, merged.select(*_KEY, "states", "first_seen", "latest.*"), _KEY)
+    changed = materialize(merged.select(*_KEY, "states", "first_seen", "latest.*"))
+    version.upsert(PICTURE, changed, _KEY, bucket)

@@ -1,25 +1,29 @@
 """How long clients take to reconnect, kept as a metric CSV.
 
-A late open or close can fall between two events that were already paired. So a batch pairs
-again each client's events from its earliest new one on, and withdraws the pairs that broke.
+Each client's last open or close is kept apart from history, and is all that a punctual event
+needs. A late one can fall between two events that were already paired. Then the client's events
+from there on are read from the journal and paired again, and the pairs that broke are withdrawn.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sandtable.functions.times import MICROS_PER_DAY, day_number
 from sandtable.operators.collectors import feed
 from sandtable.operators.collectors.feed import CLIENT, EVENT_ORDER
-from sandtable.operators.hints import lookup
-from sandtable.sources.store import PRECISE_CSV, Store, Version
-from sandtable.streaming import journal, runner
+from sandtable.sources.scratch import materialize
+from sandtable.sources.store import PRECISE_CSV, Store, Version, bucket_of, partitions_of
+from sandtable.streaming import runner
+from sandtable.streaming.journal import Journal, earliest_micros
 
 JOURNAL = "opens_and_closes"
+CLIENTS = "last_client_events"
 TIMES = "reestablishment_time"
 
-_JOURNAL_SCHEMA = """
-    collector_id bigint, client_ip string, received_at timestamp, event_id bigint,
-    event_kind string"""
+_CLIENTS_SCHEMA = """
+    collector_id bigint, client_ip string, first_at timestamp,
+    last struct<received_at:timestamp, event_id:bigint, event_kind:string>"""
 _TIMES_SCHEMA = """
     event_id bigint, collector_id bigint, client_ip string, closed_at timestamp,
     reopened_at timestamp, reestablishment_seconds double"""
@@ -27,8 +31,9 @@ _TIMES_SCHEMA = """
 
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Measure reconnect times on the feed."""
-    turns = feed.opens_and_closes(events)
-    return [runner.apply_batches(turns, store, "reconnects", _measure, every, (JOURNAL, TIMES))]
+    return [
+        runner.apply_batches(feed.opens_and_closes(events), store, "reconnects", _measure, every)
+    ]
 
 
 def result(store: Store) -> DataFrame:
@@ -36,17 +41,39 @@ def result(store: Store) -> DataFrame:
     return store.read(TIMES, _TIMES_SCHEMA)
 
 
-def _measure(version: Version, batch: DataFrame) -> None:
-    history = version.read(JOURNAL, _JOURNAL_SCHEMA)
-    arrived = journal.record_new(version, JOURNAL, batch)
-    earliest = arrived.groupBy(*CLIENT).agg(F.min("received_at").alias("earliest"))
-    history = lookup(history, earliest, CLIENT)
-    overtaken = history.where("received_at >= earliest").drop("earliest")
-    last_before = (
-        history.where("received_at < earliest")
-        .groupBy(*CLIENT)
-        .agg(F.max(F.struct(*EVENT_ORDER, "event_kind")).alias("event"))
-        .select(*CLIENT, "event.*")
+def _event() -> Column:
+    return F.struct(*EVENT_ORDER, "event_kind")
+
+
+def _measure(version: Version, batch: DataFrame, batch_id: int) -> None:
+    journal, bucket = Journal(version.store, JOURNAL, batch.schema), bucket_of("collector_id")
+    arrived, oldest = journal.record(batch, batch_id)
+    if oldest is None:
+        return
+    news = arrived.groupBy(*CLIENT).agg(
+        F.min("received_at").alias("earliest"), F.max(_event()).alias("newest")
+    )
+    known = version.read(CLIENTS, _CLIENTS_SCHEMA, partitions_of(arrived, bucket).__contains__)
+    clients = materialize(news.join(known, CLIENT, "left"))
+
+    punctual = clients.where("last.received_at < earliest").select(*CLIENT, "last.*")
+    turns, overtaken = arrived.unionByName(punctual), None
+    late = clients.where("last.received_at >= earliest")
+    if (since := earliest_micros(late, "earliest")) is not None:
+        history = journal.read(since - MICROS_PER_DAY, batch_id).join(late, CLIENT)
+        preceded = history.where("received_at < earliest")
+        if not late.where("first_at < earliest").join(preceded, CLIENT, "left_anti").isEmpty():
+            history = journal.read(before_batch=batch_id).join(late, CLIENT)
+        before = history.where("received_at < earliest").groupBy(*CLIENT).agg(
+            F.max(_event()).alias("event")
+        )
+        after = history.where("received_at >= earliest").select(arrived.columns)
+        turns = turns.unionByName(before.select(*CLIENT, "event.*")).unionByName(after)
+        overtaken = after.withColumnRenamed("received_at", "reopened_at")
+
+    times = materialize(feed.reconnect_times(turns))
+    version.upsert(TIMES, times, ["event_id"], day_number("reopened_at"), overtaken, PRECISE_CSV)
+    latest = clients.selectExpr(
+        *CLIENT, "least(first_at, earliest) AS first_at", "greatest(last, newest) AS last"
     )
-    times = feed.reconnect_times(arrived.unionByName(overtaken).unionByName(last_before))
-    version.upsert(TIMES, times, ["event_id"], stale=overtaken, layout=PRECISE_CSV)
+    version.upsert(CLIENTS, latest, CLIENT, bucket)

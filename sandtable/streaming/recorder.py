@@ -1,103 +1,163 @@
-"""The collector: cuts the live feed into sessions, and their messages into segments.
+"""The collector: cuts the live feed into sessions and segments, and publishes them to staging.
 
 No session is ever final, because a late event can extend it or join it to the next. So each
-batch reopens the sessions within its reach, and what was published for them is revised.
-Sessions out of reach, and segments that did not change, are not written again.
+batch reopens the sessions within its reach, and revises their entries in the workspace's manifest
+and listing. A session that has been linked meanwhile is revised where it now is. All tables are
+partitioned by day, and a batch opens only the days that its sessions span.
 """
 
+from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sandtable.functions import keys
-from sandtable.operators.collectors import segments, sessions
+from sandtable.functions.times import MICROS_PER_DAY, day_number, micros
+from sandtable.operators import packing
+from sandtable.operators.collectors import segments, sessions, staging
 from sandtable.operators.collectors.segments import INDEX_SCHEMA, SEGMENT
-from sandtable.operators.collectors.sessions import CONNECTION, SESSION, SESSION_SCHEMA
-from sandtable.operators.packing import PART_SCHEMA
+from sandtable.operators.collectors.sessions import CONNECTION, GRACE, SESSION
+from sandtable.operators.collectors.staging import PLACED_SCHEMA
+from sandtable.operators.ordered import numbered
 from sandtable.session import concurrently
+from sandtable.sources import recorded, workspace
+from sandtable.sources.recorded import CONNECTIONS, LAST_CONNECTIONS, SEGMENTS, SESSIONS
 from sandtable.sources.scratch import materialize
-from sandtable.sources.store import BLOBS, JSON, Store, Version
-from sandtable.streaming import journal, runner
+from sandtable.sources.store import Store, Version
+from sandtable.sources.workspace import LISTING, MANIFEST, Workspace
+from sandtable.streaming import runner
+from sandtable.streaming.journal import Journal, earliest_micros
 
-JOURNAL = "feed_journal"
-CONNECTIONS = "connections"
-SESSIONS = "sessions"
-SESSION_METADATA = "session_metadata"
-STAGING_ENTRIES = "staging_entries"
-SEGMENTS = "segments"
-
-_SEGMENT_SCHEMA = f"{INDEX_SCHEMA}, {PART_SCHEMA}"
+_LAST_ENTRY = "last_recorded_entry"
 
 
 def start(
-    events: DataFrame, store: Store, every: str | None = None, with_segments: bool = True
+    events: DataFrame, space: Workspace, every: str | None = None, with_segments: bool = True
 ) -> list[StreamingQuery]:
     """Record the feed. Without segments, payloads are dropped right after they are measured."""
-    version = store.latest()
+    version = space.store.latest()
     if version.has(SESSIONS) and version.has(SEGMENTS) != with_segments:
-        raise ValueError(f"the recording in {store.path} cannot switch segments on or off")
+        raise ValueError(f"the recording in {space.store.path} cannot switch segments on or off")
     stream = sessions.sized(events, "payload") if with_segments else sessions.sized(events)
-    compact = (CONNECTIONS, SESSIONS, SESSION_METADATA, STAGING_ENTRIES)
-    return [runner.apply_batches(stream, store, "recorder", _record, every, compact)]
+    return [runner.apply_batches(stream, space.store, "recorder", partial(_record, space), every)]
 
 
 def result(store: Store) -> DataFrame:
     """The sessions so far, including those that are still open."""
-    return staged_sessions(store).drop("addresses")
-
-
-def staged_sessions(store: Store) -> DataFrame:
-    """The sessions so far, with all that their metadata files need."""
-    return sessions.staged(store.read(SESSIONS, SESSION_SCHEMA))
-
-
-def segment_parts(store: Store) -> DataFrame:
-    """The segments so far, with their bytes."""
-    return store.read(SEGMENTS, _SEGMENT_SCHEMA)
-
-
-def _record(version: Version, batch: DataFrame) -> None:
-    events = journal.record_new(version, JOURNAL, batch)
-    spans, reopened = sessions.connections(events), version.read(SESSIONS, SESSION_SCHEMA)
-    if version.has(SESSIONS):
-        active = events.select(*CONNECTION).distinct()
-        known = version.read(CONNECTIONS).join(active, CONNECTION, "left_semi")
-        spans = materialize(sessions.continued(spans, known))
-        reopened = materialize(sessions.reopened(reopened, spans))
-    merged = sessions.merge_spans(reopened.unionByName(spans.drop("connection_id")))
-    revised = version.upsert(SESSIONS, merged, SESSION, stale=reopened)
-
-    staged = sessions.staged(revised)
-    metadata = staged.select(
-        *SESSION,
-        keys.path(F.col("staging_path"), keys.SESSION_METADATA).alias("object_key"),
-        sessions.metadata_members().alias("metadata"),
-    )
-    first_seen = spans.where("connections = 1").selectExpr(*CONNECTION, "session_start AS seen_at")
-    publish = partial(version.upsert, key=SESSION, stale=reopened, layout=JSON)
-    writes = {
-        CONNECTIONS: partial(version.append, CONNECTIONS, first_seen),
-        SESSION_METADATA: partial(publish, SESSION_METADATA, metadata),
-        STAGING_ENTRIES: partial(publish, STAGING_ENTRIES, sessions.staging_entries(staged)),
-    }
-    if "payload" in events.columns:
-        writes[SEGMENTS] = partial(_write_segments, version, events, reopened, revised)
-    concurrently(events.sparkSession, writes)
-
-
-def _write_segments(
-    version: Version, events: DataFrame, reopened: DataFrame, revised: DataFrame
-) -> None:
-    parts = version.read(SEGMENTS, _SEGMENT_SCHEMA)
-    written = segments.index_of(parts.join(reopened, SESSION, "left_semi"))
-    wanted = segments.revised_index(written, events, revised)
-    if not version.has(SEGMENTS):
-        version.replace(SEGMENTS, segments.assemble(wanted, events), BLOBS)
+    return sessions.staged(store.read(SESSIONS, PLACED_SCHEMA))
+
+
+def written_segments(store: Store) -> DataFrame:
+    """The segments so far, described from their stored bytes."""
+    stored = packing.describe(recorded.parts(store.latest()), ["source_key"], [])
+    described = ["segment_no", "window_start", "file_name", "messages", "size_bytes", "sha256"]
+    index = store.read(SEGMENTS, INDEX_SCHEMA).drop("size_bytes")
+    return index.join(stored, "source_key").select(*SESSION, *described)
+
+
+class _Reopened(NamedTuple):
+    """What is stored about the sessions that a batch changes, and the other ``recent`` ones."""
+
+    recent: DataFrame
+    sessions: DataFrame
+    index: DataFrame
+    source_keys: DataFrame
+    listed: DataFrame
+
+
+def _record(space: Workspace, version: Version, batch: DataFrame, batch_id: int) -> None:
+    journal = Journal(space.store, f"{recorded.area(version)}/journal", batch.schema)
+    first_steps = space.take_over_catalog(version)
+    first_steps["journal"] = partial(journal.record, batch, batch_id)
+    events, oldest = concurrently(space.spark, first_steps)["journal"]
+    if oldest is None:
         return
-    wanted = materialize(wanted)
-    changed = wanted.join(written, written.columns, "left_anti")
-    needed = journal.read_since(version, JOURNAL, journal.earliest_micros(changed, "first_at"))
-    gone = written.join(wanted, SEGMENT, "left_anti")
-    version.upsert(SEGMENTS, segments.assemble(changed, needed), SEGMENT, stale=gone)
+    spans, is_first = sessions.connections(events), not version.has(SESSIONS)
+    if not is_first:
+        spans = materialize(sessions.continued(spans, _known_connections(version, spans, oldest)))
+    old = _reopen(version, spans)
+    merged = sessions.merge_spans(staging.with_places(old.sessions, old.listed, spans))
+    revised = _with_entry_numbers(version, staging.placed(merged, old.recent))
+
+    def revise(name: str, rows: DataFrame, former: DataFrame, key: list[str], day: Column) -> None:
+        """Put rows in the place of former ones, leaving alone the days on which they agree."""
+        rows = rows.select(former.columns)
+        if is_first:
+            writes[name] = partial(version.overwrite, name, rows, day)
+        else:
+            new, gone = rows.subtract(former), former.subtract(rows)
+            writes[name] = partial(version.upsert, name, new, key, day, gone)
+
+    writes, index = _connection_writes(version, spans), None
+    if "payload" in events.columns:
+        index = materialize(segments.revised_index(old.index, events, revised))
+        revise(SEGMENTS, index, old.index, SEGMENT, day_number("first_at"))
+        changed = index.join(old.source_keys, "source_key", "left_anti")
+        if not is_first:
+            events = journal.read(earliest_micros(changed, "first_at") or oldest)
+        parts = segments.assemble(changed, events)
+        writes["bytes"] = partial(recorded.add_parts, version, f"segments-{batch_id}", parts)
+
+    revised = materialize(staging.with_metadata(revised, index))
+    parts = revised.join(old.source_keys, "source_key", "left_anti")
+    writes["metadata"] = partial(recorded.add_parts, version, f"metadata-{batch_id}", parts)
+    files = staging.listing(revised, index)
+    entries = [workspace.stored_form(staging.entries(rows)) for rows in (revised, old.sessions)]
+    revise(SESSIONS, revised, old.sessions, SESSION, day_number("session_end"))
+    revise(LISTING, files, old.listed, ["source_key"], workspace.listing_partition())
+    revise(MANIFEST, *entries, ["number"], workspace.manifest_partition())
+    concurrently(space.spark, writes)
+
+
+def _reopen(version: Version, spans: DataFrame) -> _Reopened:
+    days = _since(None)
+    recent = reopened = version.read(SESSIONS, PLACED_SCHEMA, days)
+    if version.has(SESSIONS) and (earliest := earliest_micros(spans, "session_start")) is not None:
+        recent = version.read(SESSIONS, only=_since(earliest - micros(GRACE)))
+        reopened = materialize(sessions.changed(recent, spans))
+        days = _since(earliest_micros(reopened, "session_start"))
+    index = version.read(SEGMENTS, INDEX_SCHEMA, days).join(reopened, SESSION, "left_semi")
+    source_keys = index.select("source_key").union(reopened.select("source_key"))
+    listed = version.read(LISTING, only=days).join(source_keys, "source_key", "left_semi")
+    return _Reopened(recent, reopened, index, source_keys, listed)
+
+
+def _with_entry_numbers(version: Version, placed: DataFrame) -> DataFrame:
+    last = version.marks.get(_LAST_ENTRY, workspace.FIRST_RECORDED_ENTRY)
+    placed, count = numbered(placed, staging.ENTRY_ORDER, "entry_no")
+    version.marks[_LAST_ENTRY] = last + count
+    return placed.withColumn("entry_no", F.col("entry_no") + last)
+
+
+def _since(time: int | None) -> Callable[[int], bool]:
+    """Chooses the day partitions from a time in microseconds on; none if there is no time."""
+    return lambda day: time is not None and day >= time // MICROS_PER_DAY
+
+
+def _known_connections(version: Version, spans: DataFrame, oldest: int) -> DataFrame:
+    """A time at which each of the spans' connections was seen before, if it was.
+
+    Older days are searched only for a connection that is missing from the recent ones although
+    its collector has already given out a greater id.
+    """
+    active = spans.select(CONNECTION)
+    seen = version.read(CONNECTIONS, only=_since(oldest - MICROS_PER_DAY))
+    unexplained = active.join(seen, CONNECTION, "left_anti")
+    unexplained = unexplained.join(version.read(LAST_CONNECTIONS), "collector_id")
+    if not unexplained.where("connection_id <= last_id").isEmpty():
+        seen = version.read(CONNECTIONS)
+    known = seen.join(active, CONNECTION, "left_semi")
+    return known.groupBy(CONNECTION).agg(F.max("seen_at").alias("seen_at"))
+
+
+def _connection_writes(version: Version, spans: DataFrame) -> dict[str, partial]:
+    seen = spans.selectExpr(*CONNECTION, "session_end AS seen_at")
+    ids = version.read(LAST_CONNECTIONS, "collector_id bigint, last_id bigint")
+    ids = ids.union(seen.select(CONNECTION))
+    ids = ids.groupBy("collector_id").agg(F.max("last_id").alias("last_id"))
+    return {
+        CONNECTIONS: partial(version.upsert, CONNECTIONS, seen, CONNECTION, day_number("seen_at")),
+        LAST_CONNECTIONS: partial(version.replace, LAST_CONNECTIONS, ids),
+    }

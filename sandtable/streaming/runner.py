@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sandtable.sources.scratch import temporary
 from sandtable.sources.store import Store, Version
 
 
@@ -24,25 +25,23 @@ def apply_batches(
     stream: DataFrame,
     store: Store,
     name: str,
-    step: Callable[[Version, DataFrame], object],
+    step: Callable[[Version, DataFrame, int], object],
     every: str | None,
-    compact: Sequence[str] = (),
 ) -> StreamingQuery:
     """Let ``step`` write each batch's changes, and publish them together with the batch's id.
 
     A batch that Spark repeats after a restart is recognised by that id and changes nothing.
-    The tables in ``compact`` are rewritten now and then so that their pieces do not pile up.
+    A batch's intermediate results are removed when it ends.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.latest().batches.get(name, -1):
+        if batch_id <= store.latest().marks.get(name, -1):
             # Stateful operators upstream still have to run to save their state.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as version:
-            step(version, batch)
-            version.tidy(*compact)
-            version.batches[name] = batch_id
+        with temporary(store.spark), store.change() as version:
+            step(version, batch, batch_id)
+            version.marks[name] = batch_id
 
     return launch(
         stream.writeStream.outputMode("update").foreachBatch(apply_once), store, name, every

@@ -40,7 +40,7 @@ class Catalog:
             row["object_key"] for row in tables["lake_objects"] if row["bucket_name"] == "bronze"
         ]
         self.sources = {key: key for key in stored}
-        self.applied, self.last_request, self.paths = {}, {}, []
+        self.applied, self.last_request, self.uploads, self.paths = {}, {}, {}, []
         log = {(row["requested_at"], row["request_id"]): row for row in tables["catalog_requests"]}
         for _, request in sorted(log.items()):
             if not kinds or request["request_kind"] in kinds:
@@ -85,8 +85,10 @@ class Catalog:
         if not name or target not in self.exercises:
             return False
         path = f"exercises/{target}/documents/{name}"
-        self._extend(request, "documents", {"path": path})
+        self._extend(request, "documents", {"name": name, "path": path})
         self.sources[path] = None
+        size = request["upload"]["size_bytes"] or 0
+        self.uploads[path] = {"bucket_name": "bronze", "size_bytes": size, "content": None}
         return True
 
     def _link(self, request, target):

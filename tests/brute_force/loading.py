@@ -1,9 +1,11 @@
 """The exercise tables and what is computed from them."""
 
+import json
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-from tests.brute_force.catalog import readable_metadata
+from tests.brute_force import analysis, messages
+from tests.brute_force.catalog import Catalog, readable_metadata
 from tests.brute_force.reading import bronze, grouped, pdf_text, recordings, valid_messages, whole
 
 
@@ -81,3 +83,38 @@ def process_ready_exercises(tables):
                 yield name, "processed", *counts, 0, processed + 1
             else:
                 yield name, "failed", *counts, created, processed
+
+
+def _after_requests(tables):
+    catalog, stored = Catalog(tables), bronze(tables)
+    files = [{"exercise_id": name, "body": json.dumps(e)} for name, e in catalog.exercises.items()]
+    objects = [
+        (stored[source] if source else catalog.uploads[key]) | {"object_key": key}
+        for key, source in catalog.sources.items()
+    ]
+    return tables | {"exercise_metadata": files, "lake_objects": objects}
+
+
+def refresh_exercise_tables(tables):
+    names = "pdf_documents", "dis_messages", "protobuf_messages"
+    for table, before, after in zip(names, *map(_by_exercise, (tables, _after_requests(tables)))):
+        for name in {*before, *after}:
+            old, new = (Counter(map(repr, rows[name])) for rows in (before, after))
+            yield table, name, *(rows.total() for rows in (old, new - old, old - new, new))
+
+
+def analyse_current_lake(tables):
+    tables, totals = _after_requests(tables), defaultdict(Counter)
+    for key, row in bronze(tables).items():
+        if owner := re.match("exercises/([^/]*)/", key):
+            totals[owner[1]].update(files=1, total_bytes=row["size_bytes"])
+    for name, _, _, frames, *_ in messages.dis_type_histogram(tables):
+        totals[name].update(frames=frames)
+    for name, _, _, shots, _, hits, _ in analysis.force_scoreboard(tables):
+        totals[name].update(shots=shots, hits=hits)
+    for name, _, _, dis, protobuf, _ in analysis.position_density(tables):
+        totals[name].update(cells=1, dis=dis, protobuf=protobuf)
+    for _, name, _, _, occurrences, _ in search_documents(tables):
+        totals[name].update(matches=occurrences)
+    figures = "files total_bytes frames shots hits cells dis protobuf matches".split()
+    return [(name, *(counts[figure] for figure in figures)) for name, counts in totals.items()]

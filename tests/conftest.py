@@ -27,6 +27,13 @@ def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder of TEST_DATA_DIR to test on")
 
 
+def pytest_configure(config):
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError(
+            "set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1"
+        )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session whose time zone has an odd offset and summer time, to expose reliance on UTC."""

@@ -383,6 +383,7 @@ def rows() -> dict[str, list[dict]]:
         "manifest_entries": [entry(ID_BASE + n, "created", name) for n, name in enumerate(ids)]
         + [entry(-2, "processed", "edge", origin=""), entry(-1, "staging", "fuzz", origin="x")],
         "catalog_requests": _requests(),
+        "recording_links": [],
         "collector_events": _events(),
         "upload_attempts": [
             upload | {"upload_id": ID_BASE + number, "succeeded": succeeded}

@@ -41,6 +41,14 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def land(folder: Path, files: dict[str, bytes]) -> str:
+    """Write files at relative paths."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content)
+    return str(folder)
+
+
 def lake_object(key, content, bucket="bronze", size=None, modified=0):
     """A row of the object store."""
     return {

@@ -9,7 +9,7 @@ from sandtable.plans import catalog
 from sandtable.sources.workspace import HANDLED_REQUESTS, Workspace
 from tests.brute_force.catalog import Catalog, readable_metadata
 from tests.support.compare import assert_rows, records, tuples
-from tests.support.tables import entry, metadata_file, request, write_tables
+from tests.support.tables import entry, lake_object, metadata_file, request, write_tables
 
 JOBS = {
     catalog.replay_catalog_requests: (),
@@ -81,7 +81,7 @@ def test_the_manifest_is_written_as_json_and_a_second_run_moves_nothing(spark, t
     for _ in range(2):
         moved = catalog.mark_exercises_processed(spark, folder, out_dir)
         assert tuples(moved) == [("processed", 1, "a", None, None, None, "2026-03-16T00:00:00")]
-    lines = {line for file in Path(out_dir).glob("manifest/*/*.json") for line in file.open()}
+    lines = {line for file in Path(out_dir).glob("manifest/*/*/*.json") for line in file.open()}
     assert [json.loads(line) for line in lines] == [
         {
             "list": "processed",
@@ -90,3 +90,43 @@ def test_the_manifest_is_written_as_json_and_a_second_run_moves_nothing(spark, t
             "data": {"processedAt": "2026-03-16T00:00:00"},
         }
     ]
+
+
+def test_edits_keep_unknown_and_mistyped_members_and_are_exported(spark, tmp_path, out_dir):
+    document = '{"name": "a.pdf", "size": "12", "pages": [1, {"x": null}]}'
+    body = f'{{"extra": 1.10e400, "name": 5, "wikiUrl": false, "documents": [{document}]}}'
+    edits = [request(1, 1, "update", "a", name="é"), request(2, 2, "upload", "a", file="b.pdf")]
+    folder = write_tables(
+        tmp_path,
+        exercise_metadata=[metadata_file("a", body=body), metadata_file("../b", body='{"cut')],
+        manifest_entries=[
+            entry(1, "created", "a"), entry(2, "created", "a"), entry(3, "staging", "g")
+        ],
+        lake_objects=[lake_object("staging/f/x", b"")],
+        catalog_requests=[*edits, request(3, 3, "link", "a", paths=["f"]), request(4, 4, "create")],
+    )
+
+    report = catalog.export_catalog_files(spark, folder, out_dir)
+
+    new = "undefined-undefined--2026-03-08"
+    assert_rows(
+        report.select("exercise_id", "change", "readable", "name", "documents", "created_entries"),
+        [
+            ("a", "edited", True, "é", 2, 2),
+            ("../b", "kept", False, None, None, 0),
+            (new, "created", True, None, 0, 1),
+        ],
+    )
+    bucket = Path(out_dir, "catalog-1/objects/bronze")
+    text = (bucket / "exercises/a/exercise-metadata.json").read_text()
+    assert all(part in text for part in ('"extra":1.10e400', '"wikiUrl":false', document))
+    assert json.loads(text)["updatedAt"] == json.loads(text)["simulations"][0]["movedAt"]
+    created = json.loads((bucket / f"exercises/{new}/exercise-metadata.json").read_text())
+    assert created == {
+        "id": new, "createdAt": "2026-03-08T05:00:04.000Z", "documents": [], "simulations": []
+    }
+    assert json.loads((bucket / "staging/manifest.json").read_text()) == [{"id": "g"}]
+
+    write_tables(folder, catalog_requests=[request(5, 5, "delete", "a")])
+    assert catalog.export_catalog_files(spark, folder, out_dir).count() == 2
+    assert len(list(Path(out_dir, "catalog-2").rglob("exercise-metadata.json"))) == 2

@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 
 from sandtable import cli
+from sandtable.operators.limits import Limits
 
 
 def parse(line):
@@ -16,8 +17,11 @@ def test_options_take_the_types_of_the_parameters():
     assert (backfill.as_of, backfill.days) == (datetime(2026, 3, 1, 10), 3)
     assert parse("search-documents --data-dir d --terms a b").terms == ["a", "b"]
     assert parse("close-encounters --data-dir d --max-distance-m 2.5").max_distance_m == 2.5
-    assert parse("reset-lake-layers --data-dir d").confirm is False
+    assert parse("reset-lake-layers --data-dir d --out-dir o").confirm is False
     assert parse("recording-to-tables --data-dir d --no-adopt").adopt is False
+    loading = parse("ingest-pdf-documents --data-dir d --limits pages=9 --extractor builtins:list")
+    assert (loading.limits, loading.extractor) == (Limits(pages=9), list)
+    assert parse("audit-load-losses --data-dir d --limits none").limits == Limits()
 
 
 def test_a_scheduled_collection_must_state_its_time():

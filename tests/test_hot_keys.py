@@ -11,7 +11,7 @@ from sandtable.operators.analysis import encounters
 from sandtable.operators.hints import clustered, lookup
 from sandtable.operators.ordered import First, Last, Total, numbered, running
 from sandtable.session import overriding, small_table
-from sandtable.sources.inputs import read_objects
+from sandtable.sources.workspace import read_lake
 from tests.brute_force import analysis as slow_analysis
 from tests.support import messages as m
 from tests.support.compare import assert_rows, plan_of, tuples
@@ -80,7 +80,7 @@ def test_no_encounter_is_missed_in_a_crowd(spark, tmp_path):
         for _ in range(900)
     )
     tables = {"lake_objects": [lake_object("staging/f/s/a_1.bin", crowd)]}
-    objects = read_objects(spark, write_tables(tmp_path, **tables))
+    objects = read_lake(spark, write_tables(tmp_path, **tables))
     result = encounters.close_encounters(objects, states_per_share=7)
     assert_rows(result, slow_analysis.close_encounters(tables))
 

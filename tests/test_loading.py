@@ -1,21 +1,34 @@
 """Loading exercises: restarts, the single-exercise entry point and the whole flow."""
 
 import json
+import re
 from collections import Counter
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 
 from sandtable import cli
+from sandtable.operators import ingest
+from sandtable.operators.limits import NO_LIMITS
 from sandtable.plans import end_to_end, lake, loading
 from sandtable.sources import loader
 from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES
 from sandtable.sources.workspace import Workspace
 from tests.brute_force import loading as slow_loading
 from tests.support import messages as m
-from tests.support.compare import assert_rows, records, tuples
+from tests.support.compare import assert_rows, plan_of, records, tuples
 from tests.support.faults import Stopped, stop_before_publishing
-from tests.support.tables import at, entry, event, lake_object, metadata_file, request, write_tables
+from tests.support.tables import (
+    at,
+    entry,
+    event,
+    lake_object,
+    land,
+    metadata_file,
+    request,
+    write_tables,
+)
 
 FILES = {
     "exercises/a/documents/plan [1].pdf": m.pdf(m.page(b"the plan")),
@@ -55,6 +68,9 @@ def test_a_stopped_load_is_finished_without_lost_or_doubled_rows(spark, small_la
     space = Workspace(spark, small_lake, out_dir)
     with stop_before_publishing(), pytest.raises(Stopped):
         loading.process_selected_exercise(spark, small_lake, out_dir)
+    assert space.warehouse.read(DIS_MESSAGES).isEmpty()
+    with patch.object(Workspace, "save", side_effect=Stopped), pytest.raises(Stopped):
+        loading.process_selected_exercise(spark, small_lake, out_dir)
     assert space.entries().where("list_name = 'processed'").isEmpty()
     assert space.warehouse.read(DIS_MESSAGES).count() == 2
 
@@ -74,6 +90,60 @@ def test_a_stopped_load_is_finished_without_lost_or_doubled_rows(spark, small_la
     lake.reset_lake_layers(spark, small_lake, out_dir, "restarted", confirm=True)
     assert spark.catalog.listTables("restarted") == []
     assert loading.query_tables(spark, "SELECT * FROM dis_messages", out_dir, "restarted").isEmpty()
+    left_behind = {
+        (f"file:{file.parent}",) for file in Path(out_dir, "warehouse").rglob("*.parquet")
+    }
+    assert left_behind and left_behind <= set(
+        tuples(lake.list_unused_folders(spark, small_lake, out_dir))
+    )
+
+
+def test_a_refresh_loads_only_what_changed_and_a_second_one_nothing(spark, small_lake, out_dir):
+    loading.process_ready_exercises(spark, small_lake, out_dir, processed_at=at(0))
+    changes = [request(1, 0, "link", "a", paths=["f"]), request(2, 0, "delete", "b")]
+    staged = lake_object("staging/f/s/session-pdus_1.bin", m.state(4))
+    write_tables(small_lake, lake_objects=[staged], catalog_requests=changes)
+
+    report = loading.refresh_exercise_tables(spark, small_lake, out_dir)
+
+    expected = [
+        (DOCUMENTS, "a", 1, 0, 0, 1), (DOCUMENTS, "b", 1, 0, 1, 0), (DIS_MESSAGES, "a", 3, 1, 0, 4)
+    ]
+    assert_rows(report, expected)
+    warehouse = Workspace(spark, small_lake, out_dir).warehouse
+    states, tables = warehouse.rows_of(DIS_MESSAGES, "a"), warehouse.store.latest().tables
+    stamps = dict(tuples(states.select("entity_id", "processed_at")))
+    assert stamps[1] == stamps[2] == stamps[3] == at(0) != stamps[4]
+    assert re.search(r"PartitionFilters: .*exercise_bucket", plan_of(states))
+    with patch.object(ingest, "decoded", side_effect=AssertionError):
+        loading.refresh_exercise_tables(spark, small_lake, out_dir)
+    assert warehouse.store.latest().tables == tables
+
+
+def test_lifting_the_limits_loads_what_they_left_out(spark, tmp_path, out_dir):
+    padded = [m.pdu(1, m.state(number)[12:] + bytes(65_000)) for number in range(1700)]
+    long_body = m.message(m.update(1) + m.field(99, bytes(1_000_000))) + m.message(m.update(2))
+    files = {
+        "s/large.bin": b"".join(padded),
+        "t/long.pb": long_body,
+        "book.pdf": m.pdf(*[m.page(b"filler")] * 50, m.page(b"ponte")),
+        "exercises/e/exercise-metadata.json": metadata_file(
+            "e", ["book.pdf"], "st"
+        )["body"].encode(),
+    }
+    folder = land(tmp_path / "tree", {f"objects/bronze/{key}": data for key, data in files.items()})
+    assert_rows(
+        loading.audit_load_losses(spark, folder, out_dir).select("reason", "amount"),
+        [("oversized", 1700 * 65_144), ("damaged", len(long_body)), ("page_limit", 1)],
+    )
+
+    assert loading.audit_load_losses(spark, folder, out_dir, limits=NO_LIMITS).isEmpty()
+
+    states = loading.query_tables(spark, "SELECT entity_id, byte_offset FROM dis_messages", out_dir)
+    assert_rows(states, [(number, number * 65_144) for number in range(1700)])
+    assert loading.query_tables(spark, "TABLE protobuf_messages", out_dir).count() == 2
+    hits = loading.search_documents(spark, folder, limits=NO_LIMITS)
+    assert tuples(hits.select("term", "occurrences")) == [("ponte", 1)]
 
 
 def test_the_selected_exercise_loads_only_its_first_simulation(spark, small_lake):
@@ -149,3 +219,30 @@ def test_live_messages_reach_the_exercise_tables_despite_a_stop(spark, small_lak
     loaded = loading.query_tables(spark, "SELECT entity_id, exercise_id FROM dis_messages", out_dir)
     expected = [(n, "a") for n in (1, 2, 3)] + [(n, "b") for n in (10, 11, 12, 13, 20)]
     assert Counter(tuples(loaded)) == Counter(expected)
+
+    newcomer = event(20, 86_400, payload=m.state(30), collector_id=4)
+    same_folder = event(21, 5000, payload=m.message(m.update(43)), connection=2, **protobuf)
+    write_tables(
+        small_lake, collector_events=[newcomer, same_folder, event(22, 1, payload=m.state(14))]
+    )
+    end_to_end.recording_to_tables(spark, small_lake, out_dir)
+    loaded = loading.query_tables(spark, "SELECT entity_id, exercise_id FROM dis_messages", out_dir)
+    assert_rows(loaded, [*expected, (14, "b"), (30, "unassigned-192.0.2.1_2026-03-09")])
+    units = loading.query_tables(spark, "SELECT knowledge_id FROM protobuf_messages", out_dir)
+    assert_rows(units, [(42,), (43,)])
+
+
+def test_live_recordings_are_linked_on_request(spark, small_lake, out_dir):
+    asked = [
+        request(n, n, "link", name, paths=["192.0.2.1_2026-03-08"]) for n, name in enumerate("xba")
+    ]
+    write_tables(
+        small_lake, collector_events=[event(1, 0, payload=m.state())], recording_links=asked * 2
+    )
+    outcomes = end_to_end.link_live_recordings(spark, small_lake, out_dir).select(
+        "subject", "error"
+    )
+    assert_rows(
+        outcomes, [("x", "Exercise not found"), ("b", None), ("a", "No folders were moved")]
+    )
+    assert lake.file_inventory(spark, small_lake, out_dir).where("owner = 'b'").count() == 3

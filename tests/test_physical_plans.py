@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from sandtable.operators import session_files
 from sandtable.plans import analysis, catalog, collectors, lake, messages, monitoring
+from sandtable.sources.workspace import read_lake
 from tests.support.compare import plan_of
 
 
@@ -64,3 +66,13 @@ def test_feed_jobs_stay_in_the_jvm_and_shuffle_no_payloads(spark, data_dir, job)
     shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert shuffled and not any("payload" in columns for columns in shuffled)
     assert "Arrow" not in plan and "SinglePartition" not in plan
+
+
+def test_local_tracks_come_from_states_that_were_decoded_once(spark, data_dir):
+    assert "Arrow" not in plan_of(analysis.geo_local_tracks(spark, data_dir))
+
+
+def test_compaction_shuffles_the_bytes_once(spark, data_dir):
+    plan = plan_of(session_files.compact(read_lake(spark, data_dir)))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plan)
+    assert sum("content" in columns for columns in shuffled) == 1

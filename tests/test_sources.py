@@ -10,48 +10,44 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from sandtable.plans import collectors, lake, messages, monitoring, streams
+from sandtable.plans import catalog, collectors, lake, messages, monitoring, streams
 from sandtable.session import empty_table, small_table
 from sandtable.sources.inputs import read_table
 from sandtable.sources.metric_table import MetricTable
 from sandtable.sources.schemas import SCHEMAS
-from sandtable.sources.scratch import materialize, new_folder
+from sandtable.sources.scratch import materialize, new_folder, temporary
 from sandtable.sources.store import Store
 from sandtable.sources.warehouse import Warehouse
 from sandtable.sources.workspace import Workspace
 from tests.support import messages as m
-from tests.support.compare import assert_rows, tuples
+from tests.support.compare import assert_rows, plan_of, tuples
 from tests.support.faults import Stopped
-from tests.support.tables import at, event, write_tables
+from tests.support.tables import at, event, lake_object, land, metadata_file, write_tables
 
 
 def pairs(spark, *rows):
     return small_table(spark, rows, "key int, value string")
 
 
-def land(folder, files):
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content)
-    return str(folder)
-
-
-def test_a_table_follows_upserts_appends_and_deletes(spark, tmp_path):
-    store = Store(spark, str(tmp_path / "odd [name]"))
+def test_a_table_follows_upserts_and_deletes_and_rewrites_only_their_partitions(spark, tmp_path):
+    store, tens = Store(spark, str(tmp_path / "odd [name]")), F.floor(F.col("key") / 10)
     with store.change() as version:
-        version.upsert("t", pairs(spark, (1, "a"), (2, "b"), (3, None)), ["key"])
-        version.upsert("t", pairs(spark, (1, "c")), ["key"], stale=pairs(spark, (1, ""), (2, "")))
+        version.upsert("t", pairs(spark, (1, "a"), (2, "b"), (13, None), (-5, "x")), ["key"], tens)
+    untouched = store.latest().partitions("t")[1]
     with store.change() as version:
-        version.upsert("t", pairs(spark, (1, "d"), (4, "e")), ["key"])
-    assert_rows(store.read("t"), [(1, "d"), (3, None), (4, "e")])
+        stale = pairs(spark, (1, ""), (2, ""), (-5, ""))
+        version.upsert("t", pairs(spark, (1, "c")), ["key"], tens, stale)
+        version.upsert("t", pairs(spark, (1, "d"), (4, "e")), ["key"], tens)
+    assert_rows(store.read("t"), [(1, "d"), (13, None), (4, "e")])
     with store.change() as version:
-        version.append("t", pairs(spark, (2, "f")))
-        version.delete_where("t", F.col("value") == "e")
+        version.append("t", pairs(spark, (22, "f")))
+        version.delete_where("t", F.col("value") == "e", tens)
     unused = store.unused_folders()
-    assert len(unused) == len(list(tmp_path.glob("*/t/*"))) - 1
+    assert len(unused) == len(list(tmp_path.glob("*/t/*/part=*"))) - 3
     for folder in unused:
         shutil.rmtree(folder.removeprefix("file:"))
-    assert_rows(store.read("t"), [(1, "d"), (2, "f"), (3, None)])
+    assert_rows(store.read("t"), [(1, "d"), (22, "f"), (13, None)])
+    assert store.latest().partitions("t")[1] == untouched and "Join" not in plan_of(store.read("t"))
 
 
 def test_a_failed_or_overtaken_change_publishes_nothing(spark, out_dir):
@@ -72,6 +68,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_temporary_results_are_removed_and_others_stay(spark):
+    lasting = materialize(spark.range(1))
+    with temporary(spark):
+        (passing, *_) = materialize(spark.range(1)).inputFiles()
+    assert lasting.count() == 1 and not os.path.exists(passing.removeprefix("file:"))
+
+
 def test_a_collection_survives_broken_sources_and_a_retry_adds_nothing(spark, tmp_path, out_dir):
     lines = b'{"status":200,"response_time":0.123456}\n{"status":500}\n{"status":500}\n'
     cluster = json.dumps({"cores": 2, "workers": [{"state": "ALIVE"}]}).encode()
@@ -96,6 +99,13 @@ def test_a_collection_survives_broken_sources_and_a_retry_adds_nothing(spark, tm
     }
     health = space.store.read(monitoring.EXPERIMENT_HEALTH).select("experiment_id", "health_status")
     assert tuples(health) == [("a+b c", "PERFORMANCE BAIXA")]
+    before = tuples(stored)
+    land(tmp_path / "data", {"access_log.parquet": b"broken"})
+    retried = monitoring.collect_platform_metrics(spark, folder, out_dir, as_of=at(60))
+    assert retried.where("component = 'nginx' AND metric_value > 0").isEmpty()
+    assert_rows(MetricTable(space).read(), before)
+    failures = space.store.read(monitoring.COLLECTION_FAILURES).groupBy("source").count()
+    assert_rows(failures, [("dag_runs", 3), ("lake_objects", 3), ("access_log", 1)])
     with pytest.raises(ValueError, match="unique"):
         MetricTable(space).upsert(stored.union(stored).drop("id"))
 
@@ -111,7 +121,7 @@ def test_disconnect_counts_are_appended_once_and_revised_by_late_closes(spark, t
         folder = write_tables(tmp_path, collector_events=[close])
         result = collectors.disconnect_counts(spark, folder, out_dir)
         assert_rows(result.select("event_id", "disconnect_count"), enumerate(counts, start=1))
-    appended = Path(out_dir).glob("disconnect_count/piece-0000000002-*/*.csv")
+    appended = Path(out_dir).glob("disconnect_count/write-0000000002-*/*/*.csv")
     files = [file.read_text().splitlines() for file in appended]
     header = "event_id,collector_id,client_ip,closed_at,disconnect_count"
     assert {lines[0] for lines in files} == {header}
@@ -158,6 +168,50 @@ def test_landed_files_read_like_the_tables(spark, tmp_path):
     assert_rows(windows, [("x", 2, 50.0, 1.0)])
 
 
+def test_a_folder_tree_shows_empty_hidden_and_deep_files(spark, tmp_path):
+    files = {
+        "exercises/e/simulations/s/t/session-pdus_1.bin": b"",
+        "exercises/e/simulations/s/t/session-proto_1.pb": m.message(m.update()),
+        "exercises/e/documents/_plan.pdf": b"x",
+        "staging/__1_2026-03-08/05-00.00/session-pdus_1.bin": m.state(),
+        ".a/b/c/d/e/f/g/h/i/.j.bin": m.state(),
+    }
+    listed = metadata_file("e", simulations=["exercises/e/simulations/s"])
+    objects = [lake_object(key, content) for key, content in files.items()]
+    table = write_tables(tmp_path / "table", lake_objects=objects, exercise_metadata=[listed])
+    files["exercises/e/exercise-metadata.json"] = listed["body"].encode()
+    land(tmp_path / "tree/objects/bronze", files)
+    for job in (lake.file_inventory, catalog.simulation_dataset_kinds, messages.dis_frame_headers):
+        assert_rows(job(spark, str(tmp_path / "tree")), tuples(job(spark, table)))
+
+
+def test_collector_files_have_the_platforms_shape_and_gain_new_lines(spark, tmp_path, out_dir):
+    client = {"client_ip": "a, b"}
+    attempt = {"collector_id": 2, "started_at": at(0), "finished_at": at(0.0005), "succeeded": True}
+    unfinished = attempt | {"upload_id": 1, "finished_at": None, "succeeded": False}
+    events = [event(1, 1, "close", **client), event(2, 3.5, "open", **client)]
+    folder = write_tables(tmp_path, collector_events=events * 2, upload_attempts=[unfinished])
+    assert collectors.write_collector_csvs(spark, folder, out_dir).count() == 2
+    later = [event(3, 1, "close", client_ip=""), event(4, 9, "open", client_ip="")]
+    write_tables(folder, collector_events=later, upload_attempts=[attempt | {"upload_id": 2}] * 2)
+
+    lines = collectors.write_collector_csvs(spark, folder, out_dir)
+
+    assert_rows(
+        lines,
+        [
+            (1, "reestablishment_time", 2, at(3.5), "a__b", 2.5),
+            (1, "reestablishment_time", 3, at(9), "_", 8.0),
+            (1, "disconnect_count", 2, at(1), None, 1.0),
+            (1, "disconnect_count", 3, at(1), None, 2.0),
+            (2, "upload_time", 2, at(0), None, 0.0005),
+            (2, "upload_success_rate", 2, at(0), None, 50.0),
+        ],
+    )
+    text = Path(out_dir, "csv_logs/2/upload_success_rate.csv").read_text()
+    assert text == "timestamp,successRate\n2026-03-08T05:00:00.000Z,50\n"
+
+
 def test_landed_files_that_a_job_does_not_need_are_not_opened(spark, tmp_path):
     unneeded = {"objects/bronze/a/b.pdf": b"x", "objects/warehouse/a/b.bin": b"x"}
     folder = land(tmp_path / "a lake", {"objects/bronze/a/100% b+c.bin": m.state(), **unneeded})

@@ -1,27 +1,28 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
 import hashlib
+import json
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
-from sandtable.functions import keys
-from sandtable.operators.collectors import segments, sessions
-from sandtable.operators.packing import PART_SCHEMA
-from sandtable.plans import end_to_end, lake, streams, streams_sql
-from sandtable.session import small_table
-from sandtable.sources.inputs import read_table, stream_table
+from sandtable.plans import catalog, end_to_end, lake, loading, streams, streams_sql
+from sandtable.session import overriding
+from sandtable.sources.inputs import stream_table
 from sandtable.sources.store import Store
+from sandtable.sources.workspace import Workspace
 from sandtable.streaming import access_windows, bursts, reconnects, recorder
 from sandtable.streaming.runner import await_all
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
 from tests.brute_force import messages as slow_messages
+from tests.support import messages as m
 from tests.support.compare import assert_rows, records, run_sql, tuples
 from tests.support.faults import stop_before_publishing
-from tests.support.tables import at, event, write_tables
+from tests.support.tables import at, entry, event, metadata_file, request, write_tables
 
 CASES = {
     streams.stream_write_segments: ("collector_events", streams_sql.RECORDED_SEGMENTS),
@@ -42,7 +43,6 @@ def forget_last_commit(out_dir):
 
 
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
-@patch("sandtable.sources.store._MANY_PIECES", 2)
 def test_shuffled_batches_and_a_restart_change_nothing(spark, tables, tmp_path, out_dir, job):
     name, expected = CASES[job]
     folder = write_tables(tmp_path / "data", exercise_metadata=tables["exercise_metadata"])
@@ -75,38 +75,30 @@ def test_a_late_event_merges_published_sessions(spark, tmp_path, out_dir):
 
     streams.stream_write_segments(spark, folder, out_dir)
 
-    store, origin = Store(spark, out_dir), early[0]["client_ip"]
-    written = recorder.segment_parts(store).select(
-        "session_start", "file_name", "content", "sha256"
-    )
-    assert_rows(
-        written,
-        [
-            (at(start), f"session-pdus_{number}.bin", content, hashlib.sha256(content).hexdigest())
-            for start, number, content in [(0, 1, b"a"), (100, 1, b"bc"), (100, 2, b"d")]
-        ],
-    )
-    assert_rows(
-        store.read(recorder.SESSION_METADATA).select(
-            "object_key", "metadata.pdus", "metadata.sources"
-        ),
-        [
-            ("staging/192.0.2.1_2026-03-08/05-00.00/session-metadata.json", 1, [origin]),
-            (
-                "staging/192.0.2.1_2026-03-08/05-01.40/session-metadata.json",
-                3,
-                [origin, "10.0.0.1"],
-            ),
-        ],
-    )
-    entries = store.read(recorder.STAGING_ENTRIES).select("entry_data.path")
+    space, origin = Workspace(spark, folder, out_dir), early[0]["client_ip"]
+    files = {
+        key.removeprefix("staging/192.0.2.1_2026-03-08/"): content
+        for key, content in tuples(space.objects().select("object_key", "content"))
+    }
+    declared = [
+        json.loads(files.pop(f"{s}/session-metadata.json")) for s in ("05-00.00", "05-01.40")
+    ]
+    assert [(d["pdus"], d["sources"]) for d in declared] == [
+        (1, [origin]), (3, [origin, "10.0.0.1"])
+    ]
+    assert files == {
+        "05-00.00/session-pdus_1.bin": b"a",
+        "05-01.40/session-pdus_1.bin": b"bc",
+        "05-01.40/session-pdus_2.bin": b"d",
+    }
+    assert space.objects().where("size_bytes = length(content)").count() == 5
+    entries = space.entries().select("entry_data.path")
     assert tuples(entries) == [("staging/192.0.2.1_2026-03-08",)] * 2
     with pytest.raises(ValueError, match="cannot switch"):
         streams.stream_record_sessions(spark, folder, out_dir)
 
 
-def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path):
-    out_dir = str(tmp_path / "out")
+def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path, out_dir):
     late = event(9, 15, payload=b"late", delay=61)
     folder = write_tables(tmp_path, collector_events=[event(1, 0, payload=b"a"), event(2, 70)])
     store = Store(spark, out_dir)
@@ -120,7 +112,16 @@ def test_a_burst_is_published_once_the_lateness_limit_has_passed(spark, tmp_path
     first = (1, at(0), at(10), 2, 3)
     assert_rows(result, [first, (1, at(70), at(70), 1, 0), (1, at(100), at(100), 1, 0)])
     assert_rows(bursts.published(store), [first])
-    assert records(store.read(bursts.LATE_MESSAGES)) == [late]
+    assert records(bursts.late_messages(store)) == [late]
+
+
+def test_a_fast_clock_costs_other_collectors_no_bursts(spark, tmp_path, out_dir):
+    fast = event(2, 3600, collector_id=2, delay=-3599)
+    for row in [event(1, 0), fast, event(3, 5), event(4, 30)]:
+        folder = write_tables(tmp_path, collector_events=[row])
+    result = streams.stream_message_bursts(spark, folder, out_dir, files_per_batch=1)
+    expected = [(1, at(0), at(5), 2, 0), (1, at(30), at(30), 1, 0), (2, at(3600), at(3600), 1, 0)]
+    assert_rows(result, expected)
 
 
 def test_uploaded_files_are_the_segments_and_agree_with_their_metadata(spark, data_dir, out_dir):
@@ -151,22 +152,75 @@ def test_a_continuous_stream_picks_up_files_as_they_land(spark, tmp_path, out_di
     assert tuples(reconnects.result(store).select("reestablishment_seconds")) == [(2.5,)]
 
 
-def test_the_parts_of_a_large_segment_are_staged_in_recording_order(spark, tmp_path):
-    folder = write_tables(tmp_path, collector_events=[event(1, 0)])
-    events = sessions.sized(read_table(spark, folder, "collector_events"))
-    staged = sessions.staged(sessions.merge_spans(sessions.connections(events)))
-    places = [(9, 1), (9, 2), (9, 10), (10, 1)]
-    parts = small_table(
-        spark,
-        [
-            (1, at(0), at(0), segment, f"session-pdus_{segment}.bin", at(0), 1, part, b"", size, "")
-            for size, (segment, part) in enumerate(places)
-        ],
-        f"{segments.INDEX_SCHEMA}, {PART_SCHEMA}",
+def test_a_large_segment_is_one_file(spark, tmp_path, out_dir):
+    payloads = [bytes([number]) * 1_000_000 for number in range(40)]
+    feed = [event(number, number / 10, payload=data) for number, data in enumerate(payloads)]
+    folder, target = write_tables(tmp_path, collector_events=feed), tmp_path / "bronze"
+    streams.stream_write_segments(spark, folder, out_dir, export_dir=str(target))
+    (file,) = target.rglob("*.bin")
+    assert file.name == "session-pdus_1.bin" and file.read_bytes() == b"".join(payloads)
+
+
+def test_a_session_is_staged_linked_extended_and_loaded(spark, tmp_path, out_dir):
+    name = "192.0.2.1_2026-03-08"
+    folder = write_tables(
+        tmp_path,
+        collector_events=[event(1, 0, payload=m.state(1)), event(2, 31, payload=m.state(2))],
+        exercise_metadata=[metadata_file("a", ["plan.pdf"])],
+        manifest_entries=[entry(1, "created", "a"), entry(2, "staging", "earlier")],
+        catalog_requests=[request(1, 40, "link", "a", paths=[name])],
+    )
+    end_to_end.recording_to_files(spark, folder, out_dir)
+    write_tables(folder, collector_events=[event(3, 32, payload=m.state(3))])
+    end_to_end.recording_to_files(spark, folder, out_dir)
+    uploaded = lake.audit_session_uploads(spark, out_dir).select("stored_frames", "is_complete")
+    assert tuples(uploaded) == [(3, True)]
+    staged = catalog.list_staged_recordings(spark, folder, out_dir)
+    assert_rows(staged.select("folder", "entries", "objects"), [("earlier", 1, 0), (name, 1, 3)])
+
+    catalog.link_simulations(spark, folder, out_dir)
+    write_tables(folder, collector_events=[event(4, -5, payload=m.state(4))])
+    assert streams.stream_write_segments(spark, folder, out_dir).count() == 3
+
+    assert tuples(
+        catalog.list_staged_recordings(spark, folder, out_dir).select("folder")
+    ) == [("earlier",)]
+    audit = lake.audit_session_uploads(spark, folder, out_dir)
+    linked = f"exercises/a/simulations/{name}/05-00.00"
+    assert tuples(
+        audit.select("session_folder", "stored_frames", "is_complete")
+    ) == [(linked, 4, True)]
+    assert tuples(loading.process_ready_exercises(spark, folder, out_dir)) == [
+        ("a", "processed", 0, 4, 0, 0, 1)
+    ]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_write_segments, streams.stream_reconnect_times, streams.stream_live_entities],
+    ids=lambda job: job.__name__,
+)
+def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, tmp_path, job):
+    for day in range(5):
+        kinds = enumerate(["open", "message", "close"], start=3 * day)
+        feed = [
+            event(n, 2 * 86_400 * day + n % 3, kind, m.state(), connection=day) for n, kind in kinds
+        ]
+        folder = write_tables(tmp_path, collector_events=feed)
+    store, opened, load = (
+        Store(spark, str(tmp_path / "out")), [set() for _ in range(6)], DataFrameReader.load
     )
-    _, listing = segments.as_objects(parts, staged)
-    ordered = listing.where(keys.has_kind("object_key", "DIS")).sort(keys.file_order("object_key"))
-    assert tuples(ordered.select("size_bytes")) == [(0,), (1,), (2,), (3,)]
+
+    def watch(reader, *arguments, **options):
+        rows = load(reader, *arguments, **options)
+        opened[store.latest().number].update(rows.inputFiles())
+        return rows
+
+    with patch.object(DataFrameReader, "load", watch), overriding(
+        spark, "spark.sql.shuffle.partitions", "1"
+    ):
+        job(spark, folder, store.path, files_per_batch=1)
+    assert 0 < len(opened[4]) <= len(opened[2])
 
 
 def test_access_windows_can_forget_what_is_too_late(spark, tmp_path, out_dir):

@@ -1,36 +1,65 @@
 """Known messages, round trips and limits of the binary formats."""
 
 import hashlib
+import random
+import struct
+from itertools import accumulate
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from sandtable.operators import ingest, packing
+from sandtable.operators import packing
 from sandtable.operators.collectors import senders
 from sandtable.operators.wire import dis, pdf, protobuf
-from sandtable.plans import collectors, lake, messages
+from sandtable.plans import collectors, lake, loading, messages
 from sandtable.session import small_table
 from sandtable.sources.export import export_files
-from sandtable.sources.inputs import read_objects
 from sandtable.sources.schemas import SCHEMAS
 from tests.support import messages as m
 from tests.support.compare import assert_rows, records, tuples
-from tests.support.tables import lake_object, write_tables
+from tests.support.tables import lake_object, land, metadata_file, write_tables
 
 RADIO = (1677, 1678, 169)
 TANK = (4374082.80485589, 1667679.95730107, 4318284.36890269)
+TANK_STATE = m.state(
+    (42, 4, 26),
+    location=TANK,
+    angles=(1.93505, 0, -2.31924),
+    entity_type=(1, 1, 39, 7, 2, 1, 0),
+    marking=b"26",
+)
 
 # For each job: a frame, its size in bytes, and values that it must decode to.
 KNOWN_FRAMES = {
+    messages.dis_frame_headers: (
+        struct.pack(">BBBBIHBB", 6, 7, 1, 1, 0, 144, 0, 0) + TANK_STATE[12:],
+        144,
+        {
+            "version": 6,
+            "exercise_number": 7,
+            "pdu_type": 1,
+            "family": 1,
+            "frame_length": 144,
+            "is_whole": True,
+        },
+    ),
     messages.dis_entity_states: (
-        m.state((42, 4, 26), location=TANK, entity_type=(1, 1, 39, 7, 2, 1, 0), marking=b"26"),
+        TANK_STATE,
         144,
-        {"entity": "42:4:26", "entity_type": "1:1:39:7:2:1:0", "x": TANK[0], "marking": "26"},
+        {"entity": "42:4:26", "force_id": 1, "parameter_count": 0, "marking": "26"}
+        | dict.fromkeys(["entity_type", "alternative_type"], "1:1:39:7:2:1:0")
+        | dict.fromkeys(["vx", "vy", "vz", "theta"], 0)
+        | dict(zip("xyz", TANK))
+        | {"psi": pytest.approx(1.93505, abs=1e-6), "phi": pytest.approx(-2.31924, abs=1e-6)},
     ),
     messages.dis_emission_beams: (
         m.emission([[(23, 1, 1)]], emitter=(23, 1, 2), event=(23, 1, 8), power=70_000),
         108,
-        {"emitting_entity": "23:1:2", "event": "23:1:8", "power": 70_000, "targets": ["23:1:1"]},
+        {"emitting_entity": "23:1:2", "event": "23:1:8", "power": 70_000, "targets": ["23:1:1"]}
+        | {"system_no": 1, "beam_no": 1, "beam_number": 1, "beam_function": 4}
+        | {"frequency": pytest.approx(9e9), "pulse_rate": 0, "pulse_width": 0},
     ),
     messages.dis_transmitters: (
         m.transmitter(10_000_000_000, RADIO, bandwidth=20_000, power=35),
@@ -40,7 +69,7 @@ KNOWN_FRAMES = {
     messages.dis_set_data: (
         m.set_data(variable=[(1, 64, b"allunits")]),
         56,
-        {"datum_id": 1, "bit_length": 64, "data_hex": b"allunits".hex()},
+        {"datum_kind": "variable", "datum_id": 1, "bit_length": 64, "data_hex": b"allunits".hex()},
     ),
     messages.dis_signals: (
         m.signal(bytes(range(256)) * 4, RADIO, rate=22_050, samples=512),
@@ -57,6 +86,22 @@ def test_known_frames(spark, tmp_path, job):
     assert len(frame) == size and {name: row[name] for name in values} == values
 
 
+def test_variable_datums_are_padded_to_whole_words(spark, tmp_path):
+    datums = [
+        (1, 72, b"nine byte".ljust(16)),
+        (2, 128, b"sixteen bytes..."),
+        (3, 80, b"ten bytes.".ljust(16)),
+    ]
+    frame = m.set_data(variable=datums)
+    read = messages.dis_set_data(
+        spark, write_tables(tmp_path, lake_objects=[lake_object("a.bin", frame)])
+    )
+    assert len(frame) == 112
+    assert_rows(
+        read.select("datum_id", "data_hex"), [(n, raw.rstrip().hex()) for n, _, raw in datums]
+    )
+
+
 def test_long_recordings_are_read_to_the_end(spark):
     count = 70_000
     files = [("dis", m.state() * count), ("protobuf", m.message(m.update()) * count)]
@@ -66,6 +111,33 @@ def test_long_recordings_are_read_to_the_end(spark):
     assert tuples(protobuf.frames(files.where("kind <> 'dis'")).agg(*ends)) == [(count, count)]
 
 
+def test_pieces_of_a_recording_decode_like_the_whole(spark):
+    chance = random.Random(1)
+    # Frames mixed with made-up damage.
+    damage = [m.pdu(1, length=60_000), m.pdu(200), m.pdu(9), bytes(12)]
+    states = b"".join(
+        chance.choices([m.state(), m.fire(1, 2), *damage], [2000, 50, 1, 9, 9, 9], k=4000)
+    )
+    updates = (
+        b"".join(m.message(m.update(n) * (n % 70)) for n in range(900)) + bytes(4) + b"lost" * 9000
+    )
+    readers = [
+        (states, dis.split, lambda files: dis.decode(files, [1], ["entity"])),
+        (updates, protobuf.split, lambda files: protobuf.decode(files, ["knowledge_id"])),
+    ]
+    for data, split, decode in readers:
+        pieces = list(split(pa.BufferReader(data), 1000))
+        starts = accumulate(map(len, pieces), initial=0)
+        assert len(pieces) > 100 and sum(map(len, pieces)) == len(data)
+        cut, whole = (
+            decode(small_table(spark, rows, "start long, content binary"))
+            .withColumn("byte_offset", F.expr("start + byte_offset"))
+            .drop("start")
+            for rows in (list(zip(starts, pieces)), [(0, data)])
+        )
+        assert_rows(cut, tuples(whole))
+
+
 def test_replays_decode_to_the_logged_values(spark):
     logs = [
         ("dis-sender-msg-1.csv", "h", "255,65535,1,2,300,4,4294967295,0.1,-3e7,5e-324"),
@@ -95,9 +167,10 @@ def test_a_large_file_is_packed_in_bounded_parts_and_exported_whole(spark, tmp_p
         [(k, v.count(b";"), len(v), hashlib.sha256(v).hexdigest()) for k, v in whole.items()],
     )
     target = tmp_path / "an export"
-    for _ in range(2):
+    land(target, {"a/large": whole["a/large"][:90_000] + b"stale", "small file": b"7;stale"})
+    for written in (True, False):
         receipts = export_files(parts, F.col("name"), str(target))
-        assert_rows(receipts, [(name, len(data)) for name, data in whole.items()])
+        assert_rows(receipts, [(name, len(data), written) for name, data in whole.items()])
     files = [path for path in target.rglob("*") if path.is_file()]
     assert {str(path.relative_to(target)): path.read_bytes() for path in files} == whole
 
@@ -110,10 +183,13 @@ def test_a_large_file_is_packed_in_bounded_parts_and_exported_whole(spark, tmp_p
         (b"(joined \\\nline) Tj (not shown) BDC (next) '", "joined line\nnext"),
         (b"[(ker) -20 (ned) 3.5 <21>] TJ <4869 2> Tj", "kerned!\nHi "),
         (b"(endstream endobj) Tj", "endstream endobj"),
+        (b"(" * 41 + b"deep" + b")" * 41 + b" Tj", "(" * 40 + "deep" + ")" * 40),
     ],
 )
 def test_pdf_strings(stream, text):
     assert list(pdf.simple_pages(m.pdf(stream))) == [text]
+    with patch.object(pdf, "_INFLATED_BYTES", 3):
+        assert list(pdf.simple_pages(m.pdf(stream, flate=True))) == [text]
 
 
 # Deliberately corrupted files, made up for the test.
@@ -135,13 +211,13 @@ def test_damaged_pdfs_are_refused(damage):
 
 def test_overlong_text_from_any_extractor_is_cut_and_marked(spark, tmp_path):
     sizes = {"fits": 1_000_000, "over": 1_000_001}
-    objects = [lake_object(key, b"%d" % size) for key, size in sizes.items()]
-    objects = read_objects(spark, write_tables(tmp_path, lake_objects=objects))
-    plan = objects.drop("content").selectExpr(
-        "*", "object_key source_key", "'e' exercise_id", "'d' document_name", "'PDF' file_kind"
+    objects = [lake_object(f"{key}.pdf", b"%d" % size) for key, size in sizes.items()]
+    listed = metadata_file("e", [row["object_key"] for row in objects])
+    folder = write_tables(tmp_path, lake_objects=objects, exercise_metadata=[listed])
+    rows = loading.ingest_pdf_documents(
+        spark, folder, extractor=lambda data: [" ", "é" * int(data)]
     )
-    rows = ingest.document_rows(plan, objects, lambda data: [" ", "é" * int(data)])
-    texts = dict(tuples(rows.select("object_key", "extracted_text")))
+    texts = dict(tuples(rows.selectExpr("left(object_key, 4)", "extracted_text")))
     assert texts == {"fits": "é" * 1_000_000, "over": "é" * 1_000_000 + "...[TRUNCADO]"}
 
 
