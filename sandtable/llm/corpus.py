@@ -17,6 +17,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _MAX_FILTER_WORDS = 1 << 20
 _MAX_KEYS_PER_WORD = 16
+_MAX_BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 64
 
 
 def text_of(name: str = "text") -> Column:
@@ -77,7 +79,7 @@ def unit_hash(*columns: Column | str) -> Column:
 
 
 def split_by(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
-    """The rows whose integer column ``name`` may be among some keys, and those where it is not.
+    """The rows whose column ``name`` may be among some keys, and those where it is not.
 
     This keeps most texts out of the shuffle of a join that concerns few of them. The test is a
     blocked Bloom filter of at most 2^20 words. If there are too many keys for it, only nulls are
@@ -86,7 +88,7 @@ def split_by(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, Da
     count = keys.count()
     if count > _MAX_FILTER_WORDS * _MAX_KEYS_PER_WORD:
         return rows.where(F.col(name).isNotNull()), rows.where(F.col(name).isNull())
-    hashed = F.xxhash64(F.col(name).cast("long"))
+    hashed = F.xxhash64(F.col(name).cast(keys.schema[name].dataType))
     word = F.pmod(F.shiftright(hashed, 18), F.lit(min(count // 4 + 1, _MAX_FILTER_WORDS)))
     mask = F.lit(0).cast("long")
     for shift in (0, 6, 12):
@@ -98,15 +100,22 @@ def split_by(rows: DataFrame, keys: DataFrame, name: str) -> tuple[DataFrame, Da
     return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")
 
 
-def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
-    """Left-join stored findings by ``doc_id``, shuffling only the texts that may have one."""
+def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join stored findings, which are lists of numbers by ``doc_id``, moving few texts if any.
+
+    The findings are broadcast if they measure under 32 MB. Otherwise only the texts that may
+    have one are shuffled.
+    """
+    key, lists = unused_name(), findings.drop("doc_id").columns
+    size = findings.agg(F.sum(sum(F.size(name) * 8 for name in lists) + _ROW_BYTES)).first()[0]
+    renamed, matches = findings.withColumnRenamed("doc_id", key), F.col("doc_id") == F.col(key)
+    if (size or 0) < _MAX_BROADCAST_BYTES:
+        return docs.join(F.broadcast(renamed), matches, how).drop(key)
     touched, untouched = split_by(docs, findings, "doc_id")
-    key = unused_name()
-    joined = touched.join(
-        findings.withColumnRenamed("doc_id", key), F.col("doc_id") == F.col(key), "left"
-    )
-    nothing = [F.lit(None).alias(name) for name in findings.columns if name != "doc_id"]
-    return joined.drop(key).union(untouched.select("*", *nothing))
+    joined = touched.join(renamed, matches, how).drop(key)
+    if how == "inner":
+        return joined
+    return joined.union(untouched.select("*", *[F.lit(None) for _ in lists]))
 
 
 def keep_one(docs: DataFrame, rivals: DataFrame) -> DataFrame:

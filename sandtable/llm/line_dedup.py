@@ -176,7 +176,7 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "line_no", "text"])
 
     wanted = settle(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    rows = split_by(docs, wanted, "doc_id")[0].join(wanted, "doc_id")
+    rows = attach(docs, wanted, "inner")
     return rows.mapInArrow(pick, "doc_id long, line_no long, text string")
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.corpus import settle, unit_hash
+from sandtable.llm.corpus import settle, split_by, unit_hash
 from sandtable.operators.graph import components
 from sandtable.operators.hints import lookup
 
@@ -111,8 +111,11 @@ def _pairs(members: DataFrame, may_link: Callable[[Column, Column], Column]) ->
 
 
 def with_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add what ``items`` holds on each end of a pair, as the structs ``a`` and ``b``."""
-    details = F.struct(*[name for name in items.columns if name != "node"])
-    return pairs.join(items.select("node", details.alias("a")), "node").join(
-        items.select(F.col("node").alias("lower"), details.alias("b")), "lower"
-    )
+    """Add what ``items`` holds on each end of stored pairs, as the structs ``a`` and ``b``."""
+    details, joined = F.struct(*items.drop("node").columns), pairs
+    for end, name in (("node", "a"), ("lower", "b")):
+        needed, _ = split_by(
+            items.select(F.col("node").alias(end), details.alias(name)), pairs, end
+        )
+        joined = joined.join(needed, end)
+    return joined

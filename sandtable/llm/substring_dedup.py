@@ -33,7 +33,6 @@ from sandtable.llm.corpus import (
     attach,
     identified,
     settle,
-    split_by,
     text_bytes,
     text_of,
     unused_name,
@@ -66,7 +65,7 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     spans = F.explode(F.arrays_zip("starts", "ends")).alias("span")
     windows = suspects.select(spans).agg(F.sum(F.expr("span.ends - span.starts"))).first()[0] or 0
     return _match(
-        split_by(docs, suspects, "doc_id")[0].join(suspects, "doc_id"),
+        attach(docs, suspects, "inner"),
         lambda batch: _window_entries(batch, window),
         windows,
         lambda doc, start, check, name: (_seen_earlier(doc, check, name), window),

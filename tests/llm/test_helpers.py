@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sandtable.llm import linkage
 from sandtable.llm.arrays import mix
-from sandtable.llm.corpus import split_by
+from sandtable.llm.corpus import attach, split_by
 from sandtable.llm.exchange import Exchange
 from sandtable.llm.texts import Words, fold, substrings
 from sandtable.session import small_table
@@ -72,6 +72,15 @@ def test_a_key_filter_loses_no_row_and_no_key(spark, words):
     assert len(maybe) < 250 or words == 1
 
 
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("limit", [0, 1 << 20])
+def test_findings_are_attached_alike_with_and_without_a_broadcast(spark, how, limit):
+    docs = spark.range(300).selectExpr("nullif(int(id % 200), 7) AS doc_id", "string(id) AS text")
+    findings = spark.range(0, 400, 9).selectExpr("id AS doc_id", "array(id, 1L) AS found")
+    with patch("sandtable.llm.corpus._MAX_BROADCAST_BYTES", limit):
+        assert_rows(attach(docs, findings, how), tuples(docs.join(findings, "doc_id", how)))
+
+
 def linked_by_distance(spark, postings, compared):
     def verify(pairs):
         compared.update(tuples(pairs))
