@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sandtable.functions import keys
 from sandtable.functions.columns import any_of
 
+_SIZE_LIMIT = "max_file_bytes"
 _FROM_KEY = {
     "object_key": F.col,
     "session_folder": keys.parent,
@@ -31,13 +32,20 @@ def near(objects: DataFrame, paths: Iterable[str]) -> DataFrame:
 
 
 def is_oversized() -> Column:
-    """Whether an object is too large to be read into one row."""
+    """Whether an object is over the platform's usual limit."""
     return F.col("size_bytes") > keys.MAX_FILE_BYTES
 
 
+def with_size_limit(objects: DataFrame, max_file_bytes: int) -> DataFrame:
+    """The objects, marked so that the operators decode no recording above a size."""
+    return objects.withColumn(_SIZE_LIMIT, F.lit(max_file_bytes))
+
+
 def loadable(objects: DataFrame, kind: str) -> DataFrame:
-    """The bronze files of one kind that are not oversized."""
-    return bronze(objects).where(~is_oversized() & keys.has_kind("object_key", kind))
+    """The bronze files of one kind: all of them, unless the objects have a size limit."""
+    if _SIZE_LIMIT in objects.columns:
+        objects = objects.where(F.col("size_bytes") <= F.col(_SIZE_LIMIT))
+    return bronze(objects).where(keys.has_kind("object_key", kind))
 
 
 def files(objects: DataFrame, kind: str, *columns: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """After-action analysis over all recordings in the lake.
 
 Given an ``out_dir``, a job sees the lake as the links, deletes and recordings saved there left it.
+A recording is read as one value, and only up to ``max_file_bytes``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sandtable.functions.keys import MAX_FILE_BYTES
 from sandtable.operators.analysis import (
     encounters,
     engagements,
@@ -21,27 +23,47 @@ DEFAULT_SCENE_ORIGIN = "-50 -25 100"
 
 
 def geo_entity_positions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Recorded earth-centred locations as latitude, longitude and altitude."""
-    return positions.geodetic_positions(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.geodetic_positions(objects)
 
 
 def geo_entity_attitudes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Recorded earth-centred orientations as local heading, pitch and roll."""
-    return positions.attitudes(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.attitudes(objects)
 
 
-def geo_utm_positions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geo_utm_positions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Recorded locations as UTM zones and map coordinates."""
-    return positions.utm_positions(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.utm_positions(objects)
 
 
-def geo_local_tracks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def geo_local_tracks(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Every track in local north, east and down, and as range and bearing from its start."""
-    return tracks.local_tracks(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return tracks.local_tracks(objects)
 
 
 def geo_knowledge_ecef(
@@ -49,90 +71,154 @@ def geo_knowledge_ecef(
     data_dir: str,
     out_dir: str | None = None,
     scene_origin: str = DEFAULT_SCENE_ORIGIN,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Protobuf unit positions in earth-centred and scene metres, to line up with DIS data."""
-    return positions.knowledge_locations(read_lake(spark, data_dir, out_dir), scene_origin)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.knowledge_locations(objects, scene_origin)
 
 
 def geo_knowledge_poses(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Protobuf headings and speeds as DIS orientation angles and a look-ahead point."""
-    return positions.knowledge_poses(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.knowledge_poses(objects)
 
 
-def position_density(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def position_density(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """A heat map of each exercise's activity on one grid, from both recording formats."""
-    return positions.density(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return positions.density(objects)
 
 
 def entity_track_summary(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Distance covered and top speed of every entity in every session."""
-    return tracks.summaries(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return tracks.summaries(objects)
 
 
 def dead_reckoning_error(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """How far entities stray from the position that their last reported velocity predicts."""
-    return tracks.dead_reckoning_errors(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return tracks.dead_reckoning_errors(objects)
 
 
 def entity_final_states(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Each entity's state at the end of its session."""
-    return tracks.final_states(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return tracks.final_states(objects)
 
 
 def close_encounters(
     spark: SparkSession,
-    data_dir: str, out_dir: str | None = None,
+    data_dir: str,
+    out_dir: str | None = None,
     max_distance_m: float = encounters.MAX_DISTANCE_M,
     max_gap_ms: int = encounters.MAX_GAP_MS,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Entities of different forces that came close to each other at about the same time."""
-    return encounters.close_encounters(
-        read_lake(spark, data_dir, out_dir), max_distance_m, max_gap_ms
-    )
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return encounters.close_encounters(objects, max_distance_m, max_gap_ms)
 
 
-def match_shots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def match_shots(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Each shot with its detonation: flight time, distance and result."""
-    return engagements.match_shots(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return engagements.match_shots(objects)
 
 
-def force_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def force_scoreboard(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Shots, ammunition and hits between the forces of each exercise."""
-    return engagements.scoreboard(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return engagements.scoreboard(objects)
 
 
-def engagement_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def engagement_groups(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Each session's separate fights: entities linked by any chain of shots or collisions."""
-    return engagements.groups(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return engagements.groups(objects)
 
 
-def radio_net_usage(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def radio_net_usage(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Radio traffic by the frequency that its transmitter was last tuned to."""
-    return radio.net_usage(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return radio.net_usage(objects)
 
 
-def knowledge_picture(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def knowledge_picture(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """What each knowledge group last knew about each unit."""
-    return knowledge.picture(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return knowledge.picture(objects)
 
 
 def learn_activity_areas(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, areas: int = learning.AREAS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    areas: int = learning.AREAS,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """The main training areas, found by clustering all recorded locations."""
-    return learning.activity_areas(read_lake(spark, data_dir, out_dir), areas)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return learning.activity_areas(objects, areas)
 
 
 def learn_entity_domain(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Tell air from land entities by their movement, to flag wrongly declared types."""
-    return learning.entity_domains(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return learning.entity_domains(objects)

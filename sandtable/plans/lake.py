@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sandtable.functions.keys import MAX_FILE_BYTES
 from sandtable.operators import packing, recordings, session_files
 from sandtable.operators.monitoring import storage
 from sandtable.session import small_table
@@ -26,20 +27,29 @@ def read_session_metadata(
 
 
 def audit_session_uploads(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Check each session's metadata against the segments and messages that arrived."""
-    return session_files.audit_uploads(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return session_files.audit_uploads(objects)
 
 
 def compact_session_segments(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, export_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    export_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """Merge each session's DIS segments into one recording without damage or repeats.
 
     The recordings go to the table ``compacted_recordings``, and as files to any ``export_dir``.
     """
-    compacted = session_files.compact(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    compacted = session_files.compact(objects)
     with Store(spark, out_dir).change() as version:
         parts = version.replace("compacted_recordings", compacted, BLOBS)
     if export_dir:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import dis_layouts
+from sandtable.functions.keys import MAX_FILE_BYTES
 from sandtable.operators import dis_messages, recordings
 from sandtable.operators.wire import protobuf
 from sandtable.sources.store import Store
@@ -17,84 +18,170 @@ DIS_QUARANTINE = "dis_quarantine"
 PROTOBUF_QUARANTINE = "protobuf_quarantine"
 
 
-def dis_frame_headers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_frame_headers(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """The common header of every DIS frame."""
-    return dis_messages.frame_headers(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.frame_headers(objects)
 
 
-def dis_type_histogram(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_type_histogram(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """What each exercise's DIS traffic is made of, by message type."""
-    return dis_messages.type_histogram(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.type_histogram(objects)
 
 
-def dis_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Quarantine every stretch of DIS bytes that cannot be decoded, with the reason."""
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
     with Store(spark, out_dir).change() as version:
-        return version.replace(
-            DIS_QUARANTINE, dis_messages.rejects(read_lake(spark, data_dir, out_dir))
-        )
+        return version.replace(DIS_QUARANTINE, dis_messages.rejects(objects))
 
 
-def dis_entity_states(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_entity_states(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Entity states in full: identity, motion, orientation, dead reckoning and marking."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.ENTITY_STATE)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.ENTITY_STATE)
 
 
-def dis_entity_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_entity_updates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """The short entity state updates."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.ENTITY_UPDATE)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.ENTITY_UPDATE)
 
 
-def dis_fires(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_fires(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Weapon fire messages."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.FIRE)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.FIRE)
 
 
-def dis_detonations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_detonations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Detonation messages."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.DETONATION)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.DETONATION)
 
 
-def dis_collisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_collisions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Collision messages."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.COLLISION)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.COLLISION)
 
 
-def dis_transmitters(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_transmitters(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """The fixed fields of radio transmitter messages."""
-    return dis_messages.messages(read_lake(spark, data_dir, out_dir), dis_layouts.TRANSMITTER)
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.messages(objects, dis_layouts.TRANSMITTER)
 
 
-def dis_signals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_signals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Radio signal messages with their payload bytes."""
-    return dis_messages.signals(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.signals(objects)
 
 
 def dis_variable_parameters(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
 ) -> DataFrame:
     """The parameter records of entity states, updates and detonations, one per row."""
-    return dis_messages.variable_parameters(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.variable_parameters(objects)
 
 
-def dis_set_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_set_data(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """The fixed and variable datums of set-data messages, one per row."""
-    return dis_messages.set_data(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.set_data(objects)
 
 
-def dis_emission_beams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_emission_beams(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """The beams of electromagnetic emission messages, with their tracked targets."""
-    return dis_messages.emission_beams(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.emission_beams(objects)
 
 
-def dis_event_times(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def dis_event_times(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """DIS timestamps, which restart every hour, as absolute times."""
-    return dis_messages.event_times(read_lake(spark, data_dir, out_dir))
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    return dis_messages.event_times(objects)
 
 
-def protobuf_frames(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def protobuf_frames(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = MAX_FILE_BYTES,
+) -> DataFrame:
     """Every protobuf frame with its kind; those that cannot be read are also quarantined."""
-    files = recordings.files(read_lake(spark, data_dir, out_dir), "PROTO", "object_key")
+    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    files = recordings.files(objects, "PROTO", "object_key")
     with Store(spark, out_dir).change() as version:
         frames = version.replace("protobuf_frames", protobuf.frames(files))
         version.replace(PROTOBUF_QUARANTINE, frames.where(F.col("status") != "ok"))

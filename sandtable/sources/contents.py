@@ -22,21 +22,26 @@ _PIECE_SCHEMA = "start_offset bigint, content binary"
 _KEY_RANGES = 32
 
 
-def current_objects(listing: DataFrame, stored: DataFrame | Tree, parts: DataFrame) -> DataFrame:
+def current_objects(
+    listing: DataFrame, stored: DataFrame | Tree, parts: DataFrame, max_file_bytes: int
+) -> DataFrame:
     """A saved listing in the shape of the object store: each object with its ``content``.
 
-    ``stored`` is the input, as a table or a folder tree, and ``parts`` are the recorder's. The
-    content is null for oversized objects and for those whose bytes are unknown.
+    ``stored`` is the input, as a table or a folder tree, and ``parts`` are the recorder's. Files
+    above the size are not fetched, and the content of those whose bytes are unknown is null.
     """
     columns = ["object_key", "bucket_name", "size_bytes", "modified_at", "content"]
-    first_parts = parts.where("part_no = 1").select("source_key", "content")
-    recorded = listing.where(is_recorded()).join(first_parts, "source_key")
-    recorded = recorded.withColumn("content", F.when(~recordings.is_oversized(), F.col("content")))
+    fits = F.col("size_bytes") <= max_file_bytes
+    whole = parts.where("part_no = 1").select("source_key", "content")
+    if max_file_bytes > keys.MAX_FILE_BYTES:
+        in_order = F.sort_array(F.collect_list(F.struct("part_no", "content")))["content"]
+        joined = F.aggregate(in_order, F.lit(b""), lambda start, part: F.concat(start, part))
+        whole = parts.groupBy("source_key").agg(joined.alias("content"))
+    recorded = listing.where(is_recorded()).join(whole, "source_key")
+    recorded = recorded.withColumn("content", F.when(fits, F.col("content")))
     others = listing.where(~is_recorded())
     if isinstance(stored, Tree):
-        key = F.when(
-            ~recordings.is_oversized(), keys.path(F.col("bucket_name"), F.col("source_key"))
-        )
+        key = F.when(fits, keys.path(F.col("bucket_name"), F.col("source_key")))
         found = dealt_by_size(others, "object_key").withColumn("content", stored.content(key))
     else:
         unknown = others.where(F.isnull("source_key"))

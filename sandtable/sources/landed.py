@@ -54,14 +54,17 @@ def _as_objects(files: DataFrame, content: Column) -> DataFrame:
 
 
 def lake_objects(
-    spark: SparkSession, data_dir: str, within: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    within: Sequence[str] | None = None,
+    max_file_bytes: int = keys.MAX_FILE_BYTES,
 ) -> DataFrame:
     """The object store, or only the given ``BUCKET/PATH`` files and folders of it.
 
-    Oversized files are listed but never opened. Manifests and metadata have their own readers.
+    Larger files are listed but never opened. Manifests and metadata have their own readers.
     """
     tree = Tree(spark, f"{data_dir}/objects")
-    fitting = F.when(F.col("size_bytes") <= keys.MAX_FILE_BYTES, F.col("key"))
+    fitting = F.when(F.col("size_bytes") <= max_file_bytes, F.col("key"))
     return _as_objects(dealt_by_size(tree.files(within), "key"), tree.content(fitting))
 
 

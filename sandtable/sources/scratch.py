@@ -47,12 +47,18 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def temporary(spark: SparkSession) -> Iterator[None]:
-    """At the end of a ``with`` block, remove the folders that ``materialize`` has made in it."""
-    token = _made.set([])
+def temporary(spark: SparkSession, keep_last: bool = False) -> Iterator[None]:
+    """At the end of a ``with`` block, remove the folders that ``materialize`` has made in it.
+
+    With ``keep_last`` the last one is the block's result, and stays.
+    """
+    outer, made = _made.get([]), []
+    token = _made.set(made)
     try:
         yield
+        if keep_last:
+            outer.append(made.pop())
     finally:
-        for folder in _made.get():
-            Folder(spark, folder).remove()
         _made.reset(token)
+        for folder in made:
+            Folder(spark, folder).remove()

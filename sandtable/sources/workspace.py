@@ -14,7 +14,7 @@ from sandtable.operators.catalog import manifest, metadata, requests
 from sandtable.operators.catalog.replay import Catalog
 from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.session import concurrently, empty_table
-from sandtable.sources import contents, recorded
+from sandtable.sources import contents, landed, recorded
 from sandtable.sources.filesystem import Folder
 from sandtable.sources.inputs import has_table, object_tree, read_bronze_paths, read_table
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
@@ -58,9 +58,15 @@ def stored_form(entries: DataFrame) -> DataFrame:
     )
 
 
-def read_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The object store as the jobs that wrote to ``out_dir`` have left it."""
-    return Workspace(spark, data_dir, out_dir).objects()
+def read_lake(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_file_bytes: int = keys.MAX_FILE_BYTES,
+) -> DataFrame:
+    """The object store as the jobs that wrote to ``out_dir`` have left it, with a size limit."""
+    objects = Workspace(spark, data_dir, out_dir).objects(max_file_bytes)
+    return recordings.with_size_limit(objects, max_file_bytes)
 
 
 class Workspace:
@@ -132,12 +138,15 @@ class Workspace:
             return recordings.near(self.listing(), paths)
         return recordings.listing(read_bronze_paths(self.spark, self._data_dir, paths))
 
-    def objects(self) -> DataFrame:
-        """The listed objects with their bytes."""
+    def objects(self, max_file_bytes: int = keys.MAX_FILE_BYTES) -> DataFrame:
+        """The listed objects, with the bytes of at least those up to a size."""
         version = self.store.latest()
-        if not version.has(LISTING):
-            return self.input(OBJECTS)
-        return contents.current_objects(self.listing(), self._stored(), recorded.parts(version))
+        if version.has(LISTING):
+            parts = recorded.parts(version)
+            return contents.current_objects(self.listing(), self._stored(), parts, max_file_bytes)
+        if object_tree(self.spark, self._data_dir):
+            return landed.lake_objects(self.spark, self._data_dir, max_file_bytes=max_file_bytes)
+        return self.input(OBJECTS)
 
     def fetcher(
         self, files: DataFrame, limits: Limits = NO_LIMITS

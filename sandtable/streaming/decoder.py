@@ -30,6 +30,7 @@ _PROTOBUF_FIELDS = (
 
 def start(objects: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Append the entity states and protobuf messages of every landed recording to two tables."""
+    objects = recordings.with_size_limit(objects, keys.MAX_FILE_BYTES)
     states = dis.decode(recordings.files(objects, "DIS", "object_key"), [ENTITY_STATE], _DIS_FIELDS)
     states = states.withColumns(
         {"entity": id_text("entity"), "entity_type": type_text("entity_type")}

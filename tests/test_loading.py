@@ -11,7 +11,7 @@ import pytest
 from sandtable import cli
 from sandtable.operators import ingest
 from sandtable.operators.limits import NO_LIMITS
-from sandtable.plans import end_to_end, lake, loading
+from sandtable.plans import end_to_end, lake, loading, messages
 from sandtable.sources import loader
 from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES
 from sandtable.sources.workspace import Workspace
@@ -142,6 +142,8 @@ def test_lifting_the_limits_loads_what_they_left_out(spark, tmp_path, out_dir):
     states = loading.query_tables(spark, "SELECT entity_id, byte_offset FROM dis_messages", out_dir)
     assert_rows(states, [(number, number * 65_144) for number in range(1700)])
     assert loading.query_tables(spark, "TABLE protobuf_messages", out_dir).count() == 2
+    assert messages.dis_entity_states(spark, folder).isEmpty()
+    assert messages.dis_entity_states(spark, folder, max_file_bytes=2**27).count() == 1700
     hits = loading.search_documents(spark, folder, limits=NO_LIMITS)
     assert tuples(hits.select("term", "occurrences")) == [("ponte", 1)]
 
