@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from sandtable.llm.texts import SLICE_BYTES, slices
 from sandtable.session import overriding
-from sandtable.sources.scratch import materialize
+from sandtable.sources.scratch import materialize, temporary
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -73,6 +74,23 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def tidy(keep_last: bool) -> Callable[[Callable], Callable]:
+    """Makes a function of a DataFrame remove the steps that it has stored when it returns.
+
+    With ``keep_last``, its result is the last of those steps.
+    """
+
+    def decorate(function: Callable) -> Callable:
+        @wraps(function)
+        def tidily(rows: DataFrame, *arguments, **options):
+            with temporary(rows.sparkSession, keep_last):
+                return function(rows, *arguments, **options)
+
+        return tidily
+
+    return decorate
+
+
 def unit_hash(*columns: Column | str) -> Column:
     """A repeatable number in [0, 1) that is spread evenly over the columns' values."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)

@@ -31,7 +31,7 @@ from sandtable.llm.arrays import (
     run_offsets,
     to_lists,
 )
-from sandtable.llm.corpus import identified, keep_one, settle
+from sandtable.llm.corpus import identified, keep_one, settle, tidy
 from sandtable.llm.exchange import PACKED, Columns, Exchange
 from sandtable.llm.linkage import linked_groups, with_both
 from sandtable.llm.texts import Words, sliced
@@ -73,6 +73,7 @@ class Threshold:
         )
 
 
+@tidy(keep_last=True)
 def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's ``doc_id``, ``n_shingles``, ``component_id`` and number of ``rows``.
 
@@ -113,12 +114,13 @@ def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -
             lambda batches: _verify(batches, threshold), "node long, lower long"
         ),
     )
-    return members.join(groups, "node", "left").select(
+    labelled = members.join(groups, "node", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "node").alias("component_id"),
         "rows",
     )
+    return settle(labelled)
 
 
 def drop_near_copies(docs: DataFrame, near_copies: DataFrame) -> DataFrame:

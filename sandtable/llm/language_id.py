@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.llm.arrays import GOLDEN, factorize, look_up, reduce_segments, rolling_hash, to_lists
-from sandtable.llm.corpus import annotate, settle, text_of, unit_hash
+from sandtable.llm.corpus import annotate, settle, text_of, tidy, unit_hash
 from sandtable.llm.texts import fold, sliced, slices
 
 UNDETERMINED = "und"
@@ -70,6 +70,7 @@ class LanguageModels:
         return np.column_stack(totals) / lengths[:, None], lengths
 
 
+@tidy(keep_last=False)
 def train(
     docs: DataFrame,
     order: int = 4,

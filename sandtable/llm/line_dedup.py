@@ -24,6 +24,7 @@ from sandtable.llm.corpus import (
     split_by,
     text_bytes,
     text_of,
+    tidy,
     unused_name,
     with_fields,
 )
@@ -38,6 +39,7 @@ _BATCH_BYTES = 8 << 20
 _SKETCH_BYTES = 1 << 17
 
 
+@tidy(keep_last=True)
 def repeated_lines(docs: DataFrame, max_distance: int = 3, similarity: float = 0.8) -> DataFrame:
     """For each document that loses lines: ``doc_id`` and their ``line_numbers``, from 0.
 

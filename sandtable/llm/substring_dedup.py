@@ -35,6 +35,7 @@ from sandtable.llm.corpus import (
     settle,
     text_bytes,
     text_of,
+    tidy,
     unused_name,
     with_fields,
 )
@@ -47,6 +48,7 @@ _BYTES_PER_ANCHOR = 16
 _PLACE_BITS = 32
 
 
+@tidy(keep_last=True)
 def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     """For each document with repeats: ``doc_id`` and the ``starts`` and ``ends`` of its spans.
 

@@ -26,7 +26,7 @@ from sandtable.llm.arrays import (
     run_offsets,
     to_lists,
 )
-from sandtable.llm.corpus import annotate, identified, settle
+from sandtable.llm.corpus import annotate, identified, settle, tidy
 from sandtable.llm.string_kernel import SLOT_BITS, SLOTS, SubsequenceKernel
 from sandtable.llm.svm import fit_sigmoid, fit_svm, sigmoid, whitening
 from sandtable.llm.texts import Words, sliced, substrings
@@ -34,6 +34,7 @@ from sandtable.operators.ordered import top_per_key
 
 _BATCH_BYTES = 8 << 20
 _LONGEST_SENTENCE = 12
+_LONGEST_WORD_BYTES = 96
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PRIOR_TEXTS = 3
 _WORST_SENTENCES = 6
@@ -61,6 +62,7 @@ class ToxicityModel:
         return replace(self, calibration=self.calibration + [0, 0, math.log(factor)])
 
 
+@tidy(keep_last=False)
 def train(
     docs: DataFrame,
     labels: DataFrame,
@@ -105,8 +107,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score`` from 0 to 1, and its worst ``sentence`` and ``word``.
 
     A text that is null or has no word is scored as an empty sentence, with a null ``sentence``
-    and ``word``. Long sentences are judged in parts of 12 words, a word counts once per sentence,
-    and ties go to the first. Only ``text`` is read, and repeated rows get equal results.
+    and ``word``. Sentences are judged in parts of 12 words, and words in parts of 96 bytes. A word
+    counts once per sentence, and ties go to the first. Only ``text`` is read, and repeated rows
+    get equal results.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -137,7 +140,19 @@ def _words(texts: pa.Array) -> Words:
     opens = np.ones(len(single) + 1, bool)
     opens[middles] = opens[middles + 1] = False
     starts, ends = words.starts[opens[:-1]], words.ends[opens[1:]]
-    return replace(words, starts=starts, ends=ends, offsets=offsets_of(opens)[words.offsets])
+    offsets = offsets_of(opens)[words.offsets]
+    return _in_bounded_parts(replace(words, starts=starts, ends=ends, offsets=offsets))
+
+
+def _in_bounded_parts(words: Words) -> Words:
+    """Cut very long words, such as text without spaces, between two characters."""
+    parts = -((words.starts - words.ends) // _LONGEST_WORD_BYTES)
+    starts = np.repeat(words.starts, parts) + ranges(0, parts) * _LONGEST_WORD_BYTES
+    while (inside_character := words.data[starts] >> 6 == 0b10).any():
+        starts -= inside_character
+    ends, by_word = np.roll(starts, -1), offsets_of(parts)
+    ends[by_word[1:] - 1] = words.ends
+    return replace(words, starts=starts, ends=ends, offsets=by_word[words.offsets])
 
 
 def _sentence_offsets(words: Words) -> np.ndarray:

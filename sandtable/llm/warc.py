@@ -24,17 +24,20 @@ from sandtable.llm.warc_format import (
     unchunk,
 )
 
+MAX_INFLATED_BYTES = 1 << 28
+
 _SCHEMA = """
     path string, source_offset long, record_type string, record_id string, refers_to string,
     target_uri string, source_digest string, digests_match boolean, problem string,
     header string, block string"""
-_BATCH_CHARACTERS = 1 << 22
+_BATCH_BYTES = 1 << 22
+_ROW_BYTES = 1024
 _UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _PRESCAN_BYTES = 1024
 
 
-def derive(archives: DataFrame) -> DataFrame:
+def derive(archives: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
     """The derived records of archives given as ``path`` and ``content``, plain or gzipped.
 
     Every response gives a ``metadata`` record, whose JSON block keeps all its WARC and HTTP
@@ -44,6 +47,7 @@ def derive(archives: DataFrame) -> DataFrame:
 
     Damage gives a row of type ``unreadable`` with a ``problem``; other kinds of record, and null
     or empty archives, give none. ``digests_match`` is null if the response declares no digest.
+    A payload that inflates to over ``max_inflated_bytes`` gives metadata with a ``problem``.
     Record ids depend only on the response, so repeated rows and retried tasks give equal records.
     No other column is read, and nothing is shuffled.
     """
@@ -54,10 +58,10 @@ def derive(archives: DataFrame) -> DataFrame:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 for record in read_records(content.as_py() or b""):
-                    for row in derivatives(record):
+                    for row in derivatives(record, max_inflated_bytes):
                         rows.append({"path": path, "source_offset": record.offset, **row})
-                        size += len(row.get("block", "")) + _PRESCAN_BYTES
-                    if size > _BATCH_CHARACTERS:
+                        size += len(row.get("block", "")) + _ROW_BYTES
+                    if size > _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, schema)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, schema)
@@ -73,7 +77,7 @@ def write_archives(derived: DataFrame, folder: str) -> None:
     lines.write.partitionBy("record_type").text(folder, compression="gzip", lineSep=CRLF * 2)
 
 
-def derivatives(record: Record) -> list[dict]:
+def derivatives(record: Record, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> list[dict]:
     """The rows that ``derive`` makes of one record."""
     warc = record.headers
     source = {"refers_to": warc.get("warc-record-id"), "target_uri": warc.get("warc-target-uri")}
@@ -84,7 +88,7 @@ def derivatives(record: Record) -> list[dict]:
 
     status, http, body = split_response(record.block)
     payload = unchunk(body) if "chunked" in (http.get("transfer-encoding") or "").lower() else body
-    content = inflate(payload, (http.get("content-encoding") or "").lower())
+    content = inflate(payload, (http.get("content-encoding") or "").lower(), max_inflated_bytes)
     media_type = (http if status else warc).get("content-type") or ""
     page = None if content is None else _read(content, media_type.lower())
     checks = {

@@ -7,6 +7,7 @@ import io
 import re
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 
 CRLF = "\r\n"
@@ -112,16 +113,16 @@ def unchunk(body: bytes) -> bytes:
     return b"".join(pieces) if pieces or line else body
 
 
-def inflate(payload: bytes, coding: str) -> bytes | None:
-    """A payload without its content coding, or None if that cannot be undone."""
+def inflate(payload: bytes, coding: str, max_bytes: int) -> bytes | None:
+    """A payload without its content coding, or None if that cannot be undone within a size."""
     if coding in ("", "identity"):
         return payload
     if coding in ("gzip", "x-gzip", "deflate"):
         for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
-            try:
-                return zlib.decompress(payload, framing)
-            except zlib.error:
-                continue
+            with suppress(zlib.error):
+                inflater = zlib.decompressobj(framing)
+                content = inflater.decompress(payload, max_bytes)
+                return content if inflater.eof else None
     return None
 
 

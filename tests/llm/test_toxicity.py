@@ -44,6 +44,7 @@ def test_held_out_and_disguised_insults_are_caught(spark, model):
     ]
     rows = [(1, sentences(chance, 20, insult)) for insult in (INSULTS + disguised) * 5]
     rows += [(0, sentences(chance, 20)) for _ in range(100)]
+    rows += [(0, "x漢" * 2_000_000), (0, "a b " * 500_000)]
     rows += [(0, prose(chance, 100_000)), (1, prose(chance, 100_000) + " plonchy")]
     scored = toxicity.score(corpus(spark, rows), model)
     assert tuples(scored.where("(score >= 0.3) != (doc_id = 1)").select("word", "score")) == []
