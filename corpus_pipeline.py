@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sandtable.llm import bpe, exact_dedup, jaccard_join, mixing, recipe, toxicity
 from sandtable.llm.corpus import settle
+from sandtable.sources.scratch import temporary
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to the folder's documents, storing each result as Parquet for the next.
+
+    Spark reads files in any order, so each row's file and place in the sorted mix are passed on
+    to the last stage as ``training_order``.
+    """
     docs = recipe.read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    for _, stage in earlier:
+        with temporary(spark, keep_last=True):
+            docs = settle(stage(spark, docs, sf_dir))
+    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file")
+    ordered = docs.withColumn("training_order", F.struct(file, "_metadata.row_index"))
+    return settle(last(spark, ordered, sf_dir))
