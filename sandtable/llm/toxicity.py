@@ -30,7 +30,6 @@ from sandtable.llm.corpus import annotate, identified, settle, tidy
 from sandtable.llm.string_kernel import SLOT_BITS, SLOTS, SubsequenceKernel
 from sandtable.llm.svm import fit_sigmoid, fit_svm, sigmoid, whitening
 from sandtable.llm.texts import Words, sliced, substrings
-from sandtable.operators.ordered import top_per_key
 
 _BATCH_BYTES = 8 << 20
 _LONGEST_SENTENCE = 12
@@ -87,8 +86,11 @@ def train(
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     labels = settle(labels.join(docs, "doc_id", "left_semi"))
     totals = Counter(dict(labels.groupBy("toxic").count().collect()))
-    chosen = top_per_key(labels, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], max_examples, "draw")
-    examples = docs.join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    toxic, clean = (
+        labels.where(of_class).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+        for of_class in ("toxic", "NOT toxic")
+    )
+    examples = docs.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic")
     cores = docs.sparkSession.sparkContext.defaultParallelism
     examples = settle(examples.repartition(cores, "text").distinct())
 
