@@ -1,6 +1,7 @@
 """The corpus jobs and the pipeline on the sample tables."""
 
 from collections import Counter
+from hashlib import sha256
 
 import duckdb
 import pytest
@@ -31,6 +32,28 @@ def test_job_matches_its_sql(spark, folder, job):
         assert_rows(job(spark, folder), connection.sql(STATEMENTS[job]).to_arrow_table())
 
 
+def test_token_digests_describe_the_ids_and_the_text(spark, folder):
+    docs = recipe.read(spark, folder, "documents").select("doc_id", "text").toArrow()
+    encoded = recipe.vocabulary().encode(docs["text"].combine_chunks()).to_pylist()
+    expected = [
+        (
+            doc_id,
+            len(ids),
+            *(sha256(s.encode()).hexdigest() for s in (" ".join(map(str, ids)), text)),
+        )
+        for (doc_id, text), ids in zip(tuples(docs), encoded)
+    ]
+    assert_rows(jobs.tokenize_documents(spark, folder), expected)
+
+
+def test_every_source_comes_within_half_a_document_of_its_target(spark, folder):
+    by_source = jobs.mix_sources(spark, folder).groupBy("source", "source_size", "target")
+    sources = tuples(by_source.agg(F.sum("taken"), F.max("size"), F.max(F.expr("taken / size"))))
+    assert sum(row[2] for row in sources) == pytest.approx(1.5 * sum(row[1] for row in sources))
+    for _, size, target, taken, largest, epochs in sources:
+        assert target <= 2 * size and abs(taken - target) <= largest / 2 and epochs <= 2
+
+
 def share(rows, condition):
     return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
 
