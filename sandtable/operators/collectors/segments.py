@@ -51,9 +51,8 @@ def revised_index(index: DataFrame, new_events: DataFrame, revised: DataFrame) -
     ]
     counted = ("collector_id", "first_at", "messages", "size_bytes")
     arrived = _with_payload(new_events).selectExpr("collector_id", "received_at", "1", "bytes")
-    slots = arrived.toDF(*counted).groupBy(
-        "collector_id", floor_time("first_at", GRACE)
-    ).agg(*totals)
+    slot = floor_time("first_at", GRACE)
+    slots = arrived.toDF(*counted).groupBy("collector_id", slot).agg(*totals)
     starts = revised.select(
         "collector_id",
         F.col("session_start").alias("first_at"),

@@ -77,19 +77,11 @@ def pieces(
     A large recording comes in several pieces, each of which can be decoded on its own. Files
     whose bytes are unknown give none.
     """
-    earlier = Window.partitionBy("source_key").orderBy("part_no").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    part, so_far = ["source_key", "part_no"], Window.partitionBy("source_key").orderBy("part_no")
+    start = (F.sum("size_bytes").over(so_far) - F.col("size_bytes")).alias("start_offset")
     ours = files.where(is_recorded())
-    starts = parts.join(ours, "source_key", "left_semi").select(
-        "source_key",
-        "part_no",
-        F.coalesce(F.sum("size_bytes").over(earlier), F.lit(0)).alias("start_offset"),
-    )
-    wanted = ours.join(starts, "source_key")
-    recorded = parts.select("source_key", "part_no", "content").join(
-        wanted, ["source_key", "part_no"]
-    )
+    wanted = parts.join(ours, "source_key", "left_semi").select(*part, start)
+    recorded = parts.select(*part, "content").join(ours.join(wanted, "source_key"), part)
 
     others = files.where(~is_recorded() & F.isnotnull("source_key"))
     if isinstance(stored, Tree):

@@ -144,12 +144,13 @@ def stream_access_log(spark: SparkSession, data_dir: str, options: dict) -> Data
 
 
 def csv_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole CSV files, each under the host that its first folder names."""
+    """CSV files in blocks of lines, each under the host that its first folder names."""
     tree = Tree(spark, f"{data_dir}/csv_logs")
-    return _texts(tree, tree.files()).select(
+    return tree.line_blocks(tree.files()).select(
         F.col("key").alias("file_path"),
         keys.segment("key", 0).alias("host"),
         F.col("text").alias("content"),
+        "lines_before",
     )
 
 

@@ -7,6 +7,7 @@ their listing on the driver. An object store has such names, and may have too ma
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
@@ -19,6 +20,9 @@ from sandtable.session import small_table
 from sandtable.sources.filesystem import DRAFT_PREFIX, Folder
 from sandtable.sources.scratch import materialize
 
+BLOCK_BYTES = 1 << 18
+
+_BLOCK_SCHEMA = "key string, text binary, lines_before bigint"
 _ENTRY_SCHEMA = "key string, size_bytes bigint, modified_at timestamp, is_folder boolean"
 _LEVELS_PER_PASS = 3
 _FOLDERS_PER_TASK = 256
@@ -89,6 +93,21 @@ class Tree:
 
         return read_files(key)
 
+    def line_blocks(self, files: DataFrame) -> DataFrame:
+        """Text files as rows of ``key``, a ``text`` of whole lines, and the ``lines_before`` it."""
+        uri, size = self.uri, BLOCK_BYTES
+        schema = to_arrow_schema(StructType.fromDDL(_BLOCK_SCHEMA))
+
+        def read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            filesystem, base = connect(uri)
+            names = (name for batch in batches for name in batch["key"].to_pylist())
+            blocks = (block for name in names for block in _blocks(filesystem, base, name, size))
+            while some := list(islice(blocks, _BYTES_PER_BATCH // size)):
+                yield pa.RecordBatch.from_pylist(some, schema)
+
+        found = dealt_by_size(files, "key").mapInArrow(read_blocks, _BLOCK_SCHEMA)
+        return found.withColumn("text", F.col("text").cast("string"))
+
 
 def dealt_by_size(files: DataFrame, key: str) -> DataFrame:
     """Spread a stored listing over enough tasks to read its ``size_bytes``."""
@@ -104,6 +123,18 @@ def _read(filesystem: FileSystem, path: str) -> bytes:
         return file.read()
 
 
+def _blocks(filesystem: FileSystem, base: str, key: str, size: int) -> Iterator[dict]:
+    with filesystem.open_input_file(f"{base}/{key}") as file:
+        rest, lines_before = file.read(size), 0
+        while more := file.read(size):
+            text, line_end, rest = rest.rpartition(b"\n")
+            if line_end:
+                yield {"key": key, "text": text, "lines_before": lines_before}
+                lines_before += text.count(b"\n") + 1
+            rest += more
+        yield {"key": key, "text": rest, "lines_before": lines_before}
+
+
 def _below(filesystem: FileSystem, base: str, start: str, depth: int | None) -> Iterator[dict]:
     found = [filesystem.get_file_info(f"{base}/{start}" if start else base)]
     for level in range(_LEVELS_PER_PASS + 1):

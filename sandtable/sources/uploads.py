@@ -29,9 +29,7 @@ def upload_recordings(
     ledger = f"uploads_{hashlib.sha256(target.encode()).hexdigest()[:12]}"
     with space.store.change() as version:
         uploaded = version.read(ledger, _SCHEMA)
-        listed = version.read(LISTING, _SCHEMA).where(recorded.is_recorded()).select(
-            uploaded.columns
-        )
+        listed = version.read(LISTING, _SCHEMA).where(recorded.is_recorded())[uploaded.columns]
         due = listed.join(uploaded, ["object_key", "source_key"], "left_anti")
         if ended_before:
             folder = keys.parent("object_key")

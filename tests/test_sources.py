@@ -5,7 +5,7 @@ import os
 import shutil
 from decimal import Decimal
 from pathlib import Path
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -195,7 +195,8 @@ def test_collector_files_have_the_platforms_shape_and_gain_new_lines(spark, tmp_
     later = [event(3, 1, "close", client_ip=""), event(4, 9, "open", client_ip="")]
     write_tables(folder, collector_events=later, upload_attempts=[attempt | {"upload_id": 2}] * 2)
 
-    lines = collectors.write_collector_csvs(spark, folder, out_dir)
+    with patch("sandtable.sources.trees.BLOCK_BYTES", 20):
+        lines = collectors.write_collector_csvs(spark, folder, out_dir)
 
     assert_rows(
         lines,

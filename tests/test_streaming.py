@@ -216,9 +216,8 @@ def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, tmp_path, job
         opened[store.latest().number].update(rows.inputFiles())
         return rows
 
-    with patch.object(DataFrameReader, "load", watch), overriding(
-        spark, "spark.sql.shuffle.partitions", "1"
-    ):
+    one_file_per_step = overriding(spark, "spark.sql.shuffle.partitions", "1")
+    with patch.object(DataFrameReader, "load", watch), one_file_per_step:
         job(spark, folder, store.path, files_per_batch=1)
     assert 0 < len(opened[4]) <= len(opened[2])
 
