@@ -69,9 +69,10 @@ def test_held_out_toxic_documents_are_found(spark, samples):
     folder = str(samples / "sf0.1")
     held_out = settle(jobs.score_toxicity(spark, folder).where("held_out"))
     judged = held_out.join(recipe.read(spark, folder, "labels"), "doc_id")
-    # One in twenty of these documents is labelled toxic without holding any insult.
-    assert share(judged.where("toxic = 1"), "predicted = 1") >= 0.95
-    assert share(judged.where("toxic = 0"), "predicted = 0") > 0.99
+    # The bounds are what knowing every insult would reach: of these documents, 6 toxic ones in
+    # 120 hold none, and 12 clean ones in 870 hold one.
+    assert share(judged.where("toxic = 1"), "predicted = 1") >= 114 / 120
+    assert share(judged.where("toxic = 0"), "predicted = 0") >= 858 / 870
 
 
 def test_the_pipeline_gives_the_tokens_of_a_mix_without_copies(spark, folder):

@@ -67,7 +67,7 @@ def brute_force(rows, distance, similarity):
 def test_removal_matches_all_pairs(spark, distance, similarity, crowd):
     chance = random.Random(6)
     bases = [prose(chance, 50) for _ in range(8)]
-    lines = [mutated(chance, chance.choice(bases), chance.randrange(3)) for _ in range(180)]
+    lines = [mutated(chance, chance.choice(bases), chance.randrange(3)) for _ in range(240)]
     lines += [f"{base[120:]} {base[:120]}" for base in bases] + ["", "---", " \r"] * 5
     lines += [f"Page {number:03d} of 200." for number in range(80)] + ["PAGE 000, of 000"]
     lines += [prose(chance, 10) for _ in range(60)]
