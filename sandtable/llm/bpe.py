@@ -3,7 +3,7 @@
 import base64
 from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +13,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import look_up, offsets_of, to_lists
+from sandtable.llm.arrays import look_up, offsets_of, run_offsets, to_lists
 from sandtable.llm.corpus import annotate
 from sandtable.llm.rank_queue import merge
 from sandtable.llm.texts import from_utf8, slices, utf8
@@ -23,6 +23,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _MERGE_BYTES = 8 << 20
 _SPLIT_BYTES = 1 << 18
+_DECODE_IDS = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,11 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids; null if the list is null or holds a null or unknown id."""
+        starts = offsets_of(ids.value_lengths().fill_null(0).to_numpy())[:-1]
+        cuts = pairwise([0, *run_offsets(starts // _DECODE_IDS).tolist()])
+        return pa.concat_arrays([self._decode(ids[start:end]) for start, end in cuts])
+
+    def _decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         flat = ids.flatten()
         known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self.tokens)))
         tokens = self.tokens.take(pc.if_else(known, flat, None))

@@ -8,9 +8,10 @@ from collections.abc import Callable
 
 import numpy as np
 
-from sandtable.llm.arrays import offsets_of, owners_of, run_offsets
+from sandtable.llm.arrays import offsets_of, run_offsets
 
 _WORD_BITS = 64
+_PAIRS_AT_ONCE = 1 << 16
 
 
 class RankQueue:
@@ -70,13 +71,14 @@ def merge(
     ``pair_rank`` gives the token that two tokens merge into, or ``none``, which exceeds all ranks.
     """
     edge = len(tokens)
-    segment = owners_of(offsets)
     tokens = np.append(tokens, none)
-    after, before = np.arange(1, edge + 2), np.arange(-1, edge)
+    positions = np.arange(edge + 1, dtype=np.int32)
+    after, before = positions + 1, positions - 1
     after[offsets - 1] = before[offsets] = edge
-    ranks = pair_rank(tokens, tokens[after])
+    parts = np.array_split(positions, edge // _PAIRS_AT_ONCE + 1)
+    ranks = np.concatenate([pair_rank(tokens[at], tokens[after[at]]) for at in parts], dtype="i4")
     queue = RankQueue(none)
-    queue.push(ranks, np.arange(edge + 1))
+    queue.push(ranks, positions)
 
     while queue:
         rank, entries = queue.pop()
@@ -96,8 +98,9 @@ def merge(
         urgent = np.minimum(left_ranks, right_ranks) < rank
         if urgent.any():
             # A merge has made a pair of lower rank, for which the rest of its segment must wait.
-            halted = np.maximum.accumulate(np.where(urgent, segment[heads], -1))
-            now = np.append(True, halted[:-1] != segment[heads[1:]])
+            segments = np.searchsorted(offsets, heads, side="right")
+            halted = np.maximum.accumulate(np.where(urgent, segments, -1))
+            now = np.append(True, halted[:-1] != segments[1:])
             heads, tails, left, right = heads[now], tails[now], left[now], right[now]
             left_ranks, right_ranks = left_ranks[now], right_ranks[now]
             queue.push(ranks[due], due)
