@@ -1,7 +1,7 @@
 """Listing and reading folder trees in tasks.
 
 Spark's own file sources skip empty files and names that start with ``_`` or ``.``, and gather
-their listing on the driver. An object store has such names, and may have too many of them.
+their listing in one process. An object store has such names, and may have too many of them.
 """
 
 import re
