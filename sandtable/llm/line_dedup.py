@@ -115,7 +115,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         simhash[repeats] = name[repeats] = SETTLED
         return doc, line, simhash, name
 
-    def judge(
+    def decide(
         doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray
     ) -> pa.RecordBatch:
         repeats = _is_repeat(doc, line, simhash, name) | (name == SETTLED)
@@ -126,7 +126,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         docs.sparkSession, text_bytes(docs) // _BYTES_PER_LINE, 4, by_last_column
     )
     sent = by_name.send(docs, "doc_id", lambda batches: map(entries, sliced(batches, _BATCH_BYTES)))
-    return by_name.receive(sent, judge, "doc_id long, line_no long, simhash long")
+    return by_name.receive(sent, decide, "doc_id long, line_no long, simhash long")
 
 
 def _sketch(batch: pa.RecordBatch) -> Columns:

@@ -61,7 +61,7 @@ def schedule(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """One row per use of a document: ``doc_id``, ``source``, ``size``, ``epoch`` from 0,
     ``position`` between 0 and 1, and ``step``, its rank from 1 in the training order.
 
-    Each source goes round and round its documents in one order fixed by ``seed``. Documents are
+    Each source cycles through its documents in one order fixed by ``seed``. Documents are
     used whole, for as long as their middle lies within the target, so a source misses its target
     by at most half a document. Empty documents are never used. Ties go to the smaller id.
     """

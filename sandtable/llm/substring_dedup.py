@@ -96,18 +96,18 @@ def _match(
     docs: DataFrame,
     entries: Callable[[pa.RecordBatch], Columns],
     expected: int,
-    judge: Callable[..., tuple[np.ndarray, np.ndarray | int]],
+    decide: Callable[..., tuple[np.ndarray, np.ndarray | int]],
 ) -> DataFrame:
     """Group entries ``(doc, start, detail, key)`` by key, and give each document its spans.
 
-    ``judge`` says which entries make a span, and how long it is.
+    ``decide`` says which entries make a span, and how long it is.
     """
     spark = docs.sparkSession
     by_key = Exchange.sized(spark, expected, 4, by_last_column)
     by_doc = Exchange.sized(spark, expected, 3, lambda doc, start, length: mix(doc))
 
     def answer(doc: np.ndarray, start: np.ndarray, *rest: np.ndarray) -> pa.RecordBatch:
-        found, length = judge(doc, start, *rest)
+        found, length = decide(doc, start, *rest)
         found |= rest[-1] == SETTLED
         return by_doc.pack([doc[found], start[found], np.broadcast_to(length, len(doc))[found]])
 
