@@ -2,7 +2,9 @@
 
 Each document's n-grams are ordered rarest first. Two documents that are similar enough must
 share an n-gram in the short prefixes of these lists, so only prefixes are joined. The length and
-positional filters act in that join, and the suffix filter just before a pair is verified.
+positional filters act in that join, and the suffix filter just before a pair is verified. The join
+also compares bitmaps of the sets' parities (Sandes et al., 2020): each differing bit proves an
+unmatched n-gram, which rules out most pairs of a large group that fall just short.
 
 N-grams that occur in one document come first and can match nothing. They are only counted, and a
 document whose prefix holds no others, as most do, never enters the join.
@@ -43,6 +45,7 @@ _MAX_HOT_GRAMS = 1 << 20
 _HOT_IN_BATCH = 3
 _BATCH_BYTES = 4 << 20
 _SUFFIX_DEPTH = 2
+_PARITY_WORDS = 8
 # An n-gram's rank in the order is its frequency class followed by its fingerprint.
 _FINGERPRINT_BITS = 56
 _CLASSES_PER_OCTAVE = 3
@@ -65,12 +68,13 @@ class Threshold:
         return overlap * (self.whole + self.part) >= sizes * self.part
 
     def may_link(self, a: Column, b: Column) -> Column:
-        """The length and positional filters, for two sets that first meet at some positions."""
+        """The length, positional and bitmap filters, for sets that first meet at some positions."""
         smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
         remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
-        return (smaller * self.whole >= larger * self.part) & self.reached(
-            remaining, smaller + larger
-        )
+        flipped = [a["parity"][i].bitwiseXOR(b["parity"][i]) for i in range(_PARITY_WORDS)]
+        unmatched = sum(map(F.bit_count, flipped)) + a["private"] + b["private"]
+        most = F.least(remaining, F.shiftright(smaller + larger - unmatched, 1))
+        return (smaller * self.whole >= larger * self.part) & self.reached(most, smaller + larger)
 
 
 @tidy(keep_last=True)
@@ -106,11 +110,12 @@ def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -
     sets = settle(sets.where(F.col("prefix") > 0))
 
     prefixes = F.posexplode(F.slice("ranks", 1, F.col("prefix").cast("int"))).alias("index", "key")
-    traits = F.struct((F.col("private") + F.col("index")).alias("position"), "size")
+    position = (F.col("private") + F.col("index")).alias("position")
+    traits = F.struct(position, "size", "private", "parity")
     groups = linked_groups(
         sets.select("*", prefixes).select("key", "node", traits.alias("traits")),
         threshold.may_link,
-        lambda pairs: with_both(pairs, sets.drop("private")).mapInArrow(
+        lambda pairs: with_both(pairs, sets.drop("private", "parity")).mapInArrow(
             lambda batches: _verify(batches, threshold), "node long, lower long"
         ),
     )
@@ -219,14 +224,19 @@ def _shared_grams(docs: DataFrame, outlines: DataFrame, width: int) -> DataFrame
         return by_doc.pack([doc[shared], rarity << _FINGERPRINT_BITS | gram[shared]])
 
     ranked = by_gram.receive(by_gram.send(docs, "doc_id", entries), rank, PACKED)
-    return by_doc.receive(ranked, _gather, "node long, ranks array<long>")
+    return by_doc.receive(ranked, _gather, "node long, ranks array<long>, parity array<long>")
 
 
 def _gather(doc: np.ndarray, rank: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(doc)
     offsets = run_offsets(doc[order])
-    ranks = to_lists(*_as_sets(offsets, rank[order]))
-    return pa.record_batch({"node": doc[order[offsets[:-1]]], "ranks": ranks})
+    nodes = doc[order[offsets[:-1]]]
+    offsets, ranks = _as_sets(offsets, rank[order])
+    parity = np.zeros(len(nodes) * _PARITY_WORDS, np.int64)
+    words = owners_of(offsets) * _PARITY_WORDS + (ranks >> 6) % _PARITY_WORDS
+    np.bitwise_xor.at(parity, words, 1 << (ranks & 63))
+    parities = to_lists(np.arange(len(nodes) + 1) * _PARITY_WORDS, parity)
+    return pa.record_batch({"node": nodes, "ranks": to_lists(offsets, ranks), "parity": parities})
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: Threshold) -> Iterator[pa.RecordBatch]:
