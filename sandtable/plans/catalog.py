@@ -180,6 +180,18 @@ def replay_catalog_requests(
     return space.save(*after, handled=checked)[HANDLED_REQUESTS]
 
 
+def take_in_landed_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, prefer_input: bool = False
+) -> DataFrame:
+    """Bring a saved catalog up to date with what has landed in, or left, the input since.
+
+    Returns each object, metadata file and manifest id that was added, changed or removed. Edits,
+    moves and deletes made by jobs stay. Where a job and the input have changed the same file or
+    entry, the job's stays and a conflict is reported, unless ``prefer_input`` is set.
+    """
+    return Workspace(spark, data_dir, out_dir).take_in(prefer_input)
+
+
 def export_catalog_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

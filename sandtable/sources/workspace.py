@@ -1,7 +1,7 @@
 """A job's view of the catalog: the input tables, until it has written its own."""
 
 from collections.abc import Callable, Collection
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from sandtable.functions import keys
 from sandtable.functions.columns import or_else
 from sandtable.functions.times import day_number
 from sandtable.operators import recordings
-from sandtable.operators.catalog import manifest, metadata, requests
+from sandtable.operators.catalog import arrivals, manifest, metadata, requests
 from sandtable.operators.catalog.replay import Catalog
 from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.session import concurrently, empty_table
@@ -18,6 +18,7 @@ from sandtable.sources import contents, landed, recorded
 from sandtable.sources.filesystem import Folder
 from sandtable.sources.inputs import has_table, object_tree, read_bronze_paths, read_table
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
+from sandtable.sources.scratch import materialize
 from sandtable.sources.store import BLOBS, JSON, Store, Version
 from sandtable.sources.trees import Tree
 from sandtable.sources.warehouse import Warehouse
@@ -34,6 +35,13 @@ LAYERS = (keys.BRONZE, "warehouse")
 FIRST_RECORDED_ENTRY = 10**15
 
 _NOT_RECORDED = -(10**9)
+# Beside each part of the catalog lie the states that the input had when it was last taken in.
+_SEEN = "seen_{}"
+_STATES = {
+    METADATA: arrivals.file_states,
+    MANIFEST: arrivals.entry_states,
+    LISTING: arrivals.object_states,
+}
 
 
 def listing_partition() -> Column:
@@ -73,7 +81,8 @@ class Workspace:
     """Inputs in ``data_dir``, which are never changed, and results in ``out_dir``.
 
     Once a job has saved the metadata, manifest or object listing, later jobs with the same
-    ``out_dir`` continue from the saved one. Without an ``out_dir`` the job starts afresh.
+    ``out_dir`` continue from the saved one, which ``take_in`` brings up to date with the input.
+    Without an ``out_dir`` the job starts afresh.
     """
 
     def __init__(
@@ -89,6 +98,8 @@ class Workspace:
         self.store = Store(spark, out_dir)
         self._data_dir = data_dir
         self._namespace = namespace
+        self._is_rehearsal = out_dir is None
+        self._first_read: dict[str, DataFrame] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
@@ -105,11 +116,20 @@ class Workspace:
             return self.input(name)
         return empty_table(self.spark, SCHEMAS[name])
 
+    def _landed(self, part: str) -> DataFrame:
+        """A part of the catalog as the input has it."""
+        if part == LISTING:
+            rows = recordings.listing(self.optional_input(OBJECTS))
+        else:
+            rows = self.optional_input("manifest_entries" if part == MANIFEST else part)
+        self._first_read.setdefault(part, rows)
+        return rows
+
     def metadata_files(self) -> DataFrame:
         """Every exercise's metadata file."""
         if self.store.has(METADATA):
             return self.store.read(METADATA)
-        return self.optional_input(METADATA)
+        return self._landed(METADATA)
 
     def exercises(self, only: Collection[str] = metadata.COLUMNS) -> DataFrame:
         """The exercises with readable metadata, with all or ``only`` some of its members."""
@@ -118,7 +138,7 @@ class Workspace:
     def entries(self) -> DataFrame:
         """The entries of all manifest lists."""
         if not self.store.has(MANIFEST):
-            return self.optional_input("manifest_entries")
+            return self._landed(MANIFEST)
         return self.store.read(MANIFEST).select(
             F.col("number").alias("entry_no"),
             F.col("list").alias("list_name"),
@@ -130,7 +150,9 @@ class Workspace:
         """The objects of the store, without their bytes."""
         if self.store.has(LISTING):
             return self.store.read(LISTING)
-        return recordings.listing(self.input(OBJECTS))
+        listing = recordings.listing(self.input(OBJECTS))
+        self._first_read.setdefault(LISTING, listing)
+        return listing
 
     def listing_below(self, paths: Collection[str]) -> DataFrame:
         """A listing that covers these bronze paths, made without going through the whole lake."""
@@ -186,6 +208,7 @@ class Workspace:
             raise PermissionError(f"resetting {self.store.path} has to be confirmed")
         self.warehouse.reset()
         with self.store.change() as version:
+            concurrently(self.spark, self._note_input(version, _STATES))
             recorded.reset(version)
             version.drop_partitions(OBJECTS, [1])
             _save_listing(version, self.listing().where(~F.col("bucket_name").isin(*LAYERS)))
@@ -235,17 +258,71 @@ class Workspace:
                 writes[LISTING] = partial(_save_listing, version, listing)
             if entries is not None:
                 writes[MANIFEST] = partial(_save_entries, version, entries)
-            return concurrently(self.spark, writes)
+            return concurrently(self.spark, writes | self._note_input(version, writes))
+
+    def take_in(self, prefer_input: bool = False) -> DataFrame:
+        """Merge what has changed in the input into the saved catalog, all or nothing.
+
+        Returns the ``part``, ``place``, ``name`` and ``change`` of each item; see ``arrivals``.
+        A part that was never saved is copied as it is, and all its items count as added.
+        """
+        if self.store.has(OBJECTS):
+            raise ValueError(f"{self.store.path} has its own copy of the object store")
+        merge_entries = partial(arrivals.merge_entries, staging_below=FIRST_RECORDED_ENTRY)
+        parts = {
+            METADATA: (self.metadata_files, arrivals.merge_files, _save_files),
+            MANIFEST: (self.entries, merge_entries, _save_entries),
+            LISTING: (self.listing, arrivals.merge_objects, _save_listing),
+        }
+
+        def take_in_part(version: Version, part: str) -> DataFrame:
+            (read, merge, save), states = parts[part], _STATES[part]
+            rows = materialize(self._landed(part))
+            if version.has(part):
+                saved = read()
+                ours = None if prefer_input or part == LISTING else states(saved)
+                seen = version.read(_SEEN.format(part))
+                compared = materialize(arrivals.compare(states(rows), seen, ours))
+                if not compared.where(F.col("change") != arrivals.CONFLICT).isEmpty():
+                    save(version, merge(saved, rows, compared))
+            else:
+                compared = states(rows).withColumn("change", F.lit(arrivals.ADDED))
+                save(version, rows)
+            version.replace(_SEEN.format(part), arrivals.remembered(compared))
+            changes = compared.where(F.isnotnull("change"))
+            return changes.select(F.lit(part).alias("part"), "place", "name", "change")
+
+        with self.store.change() as version:
+            steps = {part: partial(take_in_part, version, part) for part in parts}
+            return reduce(DataFrame.union, concurrently(self.spark, steps).values())
+
+    def _note_input(
+        self, version: Version, tables: Collection[str]
+    ) -> dict[str, Callable[[], DataFrame]]:
+        """The writes that note the input's states for the parts that are about to be first saved.
+
+        They describe the input as the job first read it, so nothing that lands later is missed.
+        """
+        writes = {}
+        for part, states in _STATES.items():
+            if part in tables and not (version.has(part) or self._is_rehearsal):
+                rows = self._first_read[part] if part in self._first_read else self._landed(part)
+                name = _SEEN.format(part)
+                writes[name] = partial(version.replace, name, states(rows))
+        return writes
 
     def take_over_catalog(self, version: Version) -> dict[str, Callable[[], DataFrame]]:
         """The writes that copy the input's listing and manifest, unless they have been saved."""
         writes = {}
         if not version.has(LISTING):
-            listing = recordings.listing(self.optional_input(OBJECTS))
-            writes[LISTING] = partial(_save_listing, version, listing)
+            writes[LISTING] = partial(_save_listing, version, self._landed(LISTING))
         if not version.has(MANIFEST):
             writes[MANIFEST] = partial(_save_entries, version, self.entries())
-        return writes
+        return writes | self._note_input(version, writes)
+
+
+def _save_files(version: Version, files: DataFrame) -> DataFrame:
+    return version.replace(METADATA, files)
 
 
 def _save_listing(version: Version, listing: DataFrame) -> DataFrame:
