@@ -35,7 +35,7 @@ from sandtable.llm.arrays import (
 )
 from sandtable.llm.corpus import identified, keep_one, settle, tidy
 from sandtable.llm.exchange import PACKED, Columns, Exchange
-from sandtable.llm.linkage import linked_groups, with_both
+from sandtable.llm.linkage import Traits, linked_groups, with_both
 from sandtable.llm.texts import Words, sliced
 from sandtable.operators.hints import lookup
 
@@ -46,6 +46,7 @@ _HOT_IN_BATCH = 3
 _BATCH_BYTES = 4 << 20
 _SUFFIX_DEPTH = 2
 _PARITY_WORDS = 8
+_PARITY_FIELDS = [f"parity_{word}" for word in range(_PARITY_WORDS)]
 # An n-gram's rank in the order is its frequency class followed by its fingerprint.
 _FINGERPRINT_BITS = 56
 _CLASSES_PER_OCTAVE = 3
@@ -67,14 +68,18 @@ class Threshold:
         """Whether an overlap is enough for two sets whose sizes add up to ``sizes``."""
         return overlap * (self.whole + self.part) >= sizes * self.part
 
-    def may_link(self, a: Column, b: Column) -> Column:
+    def may_link(self, a: Traits, b: Traits) -> Column:
         """The length, positional and bitmap filters, for sets that first meet at some positions."""
         smaller, larger = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
+        sizes = a["size"] + b["size"]
         remaining = F.least(a["size"] - a["position"], b["size"] - b["position"])
-        flipped = [a["parity"][i].bitwiseXOR(b["parity"][i]) for i in range(_PARITY_WORDS)]
-        unmatched = sum(map(F.bit_count, flipped)) + a["private"] + b["private"]
-        most = F.least(remaining, F.shiftright(smaller + larger - unmatched, 1))
-        return (smaller * self.whole >= larger * self.part) & self.reached(most, smaller + larger)
+        flipped = sum(F.bit_count(a[word].bitwiseXOR(b[word])) for word in _PARITY_FIELDS)
+        matched = F.shiftright(sizes - flipped - a["private"] - b["private"], 1)
+        return (
+            (smaller * self.whole >= larger * self.part)
+            & self.reached(remaining, sizes)
+            & self.reached(matched, sizes)
+        )
 
 
 @tidy(keep_last=True)
@@ -109,11 +114,8 @@ def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -
     )
     sets = settle(sets.where(F.col("prefix") > 0))
 
-    prefixes = F.posexplode(F.slice("ranks", 1, F.col("prefix").cast("int"))).alias("index", "key")
-    position = (F.col("private") + F.col("index")).alias("position")
-    traits = F.struct(position, "size", "private", "parity")
     groups = linked_groups(
-        sets.select("*", prefixes).select("key", "node", traits.alias("traits")),
+        _postings(sets, threshold),
         threshold.may_link,
         lambda pairs: with_both(pairs, sets.drop("private", "parity")).mapInArrow(
             lambda batches: _verify(batches, threshold), "node long, lower long"
@@ -137,6 +139,20 @@ def drop_near_copies(docs: DataFrame, near_copies: DataFrame) -> DataFrame:
     return keep_one(docs, judged.where(~F.col("kept") | (F.col("rows") > 1)))
 
 
+def _postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
+    """A row for each prefix n-gram of a set, unless too little of the set follows it to match
+    even the smallest set with that n-gram in its prefix."""
+    prefixes = F.posexplode(F.slice("ranks", 1, F.col("prefix").cast("int"))).alias("index", "key")
+    rows = sets.select("*", prefixes).withColumn("position", F.col("private") + F.col("index"))
+    lists = rows.groupBy("key").agg(F.min("size").alias("smallest"), F.count("*").alias("sets"))
+    rows = lookup(rows, settle(lists.where(F.col("sets") > 1).drop("sets")), "key")
+    size = F.col("size")
+    rows = rows.where(threshold.reached(size - F.col("position"), size + F.col("smallest")))
+    parity = [F.col("parity")[word].alias(name) for word, name in enumerate(_PARITY_FIELDS)]
+    traits = F.struct("position", "size", "private", *parity)
+    return rows.select("key", "node", traits.alias("traits"))
+
+
 def _gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and distinct n-gram fingerprints of texts."""
     words = Words.of(pc.ascii_lower(texts))

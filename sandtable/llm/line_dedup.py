@@ -59,8 +59,8 @@ def repeated_lines(docs: DataFrame, max_distance: int = 3, similarity: float = 0
 
     texts = settle(_line_texts(docs, postings).withColumn("node", _place()))
     groups = linked_groups(
-        postings.select("key", "node", F.col("simhash").alias("traits")),
-        lambda a, b: F.bit_count(a.bitwiseXOR(b)) <= max_distance,
+        postings.select("key", "node", F.struct("simhash").alias("traits")),
+        lambda a, b: F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance,
         lambda pairs: with_both(pairs, texts.select("node", "text")).mapInArrow(
             lambda batches: _verify(batches, similarity), "node binary, lower binary"
         ),

@@ -4,11 +4,14 @@ Similar items are known to share a key. Rather than pair up all items of a key,
 few pivots with those items that are not yet connected to them. A pivot has then met everyone and
 leaves the key's list, and a list whose items are all connected is finished. A dense group of any
 size thus costs a number of comparisons in proportion to its size.
+
+Near copies share many keys, but need to meet only at the first. Most items of a list come from
+the same previous key. These are acquainted, and are not paired with each other again.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.llm.corpus import settle, split_by, unit_hash
@@ -16,37 +19,39 @@ from sandtable.operators.graph import components
 from sandtable.operators.hints import lookup
 
 PIVOT_GROWTH = 64
+TILE_ITEMS = 512
+MANY_PAIRS = 100_000
+
+Traits = Mapping[str, Column]
 
-_TILE_ITEMS = 128
+_ENDS = ["node", "lower"]
 
 
 def linked_groups(
     postings: DataFrame,
-    may_link: Callable[[Column, Column], Column],
+    may_link: Callable[[Traits, Traits], Column],
     verify: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The ``component``, that is the least reachable node, of every ``node`` that has a link.
 
-    ``postings`` is a stored table of ``key``, ``node`` and ``traits``; the node with the least
-    traits is a key's first pivot. Linked nodes must share a key at which their traits pass
-    ``may_link``. Of keys with the same nodes, only the one with the least traits is used.
+    ``postings`` has ``key``, ``node`` and a struct of ``traits``, and is read twice. Ordering by
+    traits and then by key must put two keys in the same order for every node that has both.
+    Linked nodes must share a key, and at the first one their traits must pass ``may_link``.
 
     ``verify`` gets stored pairs ``(node, lower)`` and returns those that are linked. It never
     gets a pair twice.
     """
-    waiting = _distinct_lists(postings).withColumn("component", F.col("node"))
+    waiting = _with_acquaintance(_distinct_lists(postings)).withColumn("component", F.col("node"))
     groups = waiting.select("node", "component").limit(0)
-    tried = groups.toDF("node", "lower")
+    tried = groups.toDF(*_ENDS)
     pivots = 0
     while not (lists := settle(_unfinished_lists(waiting))).isEmpty():
         members = settle(_with_pivots(waiting.join(lists, "key"), pivots))
-        pairs = settle(_pairs(members, may_link).join(tried, ["node", "lower"], "left_anti"))
+        pairs = settle(_pairs(members, may_link).join(tried, _ENDS, "left_anti"))
         if not pairs.isEmpty():
-            tried = tried.union(pairs)
-            links = verify(pairs).select("node", "lower").union(groups.where("node != component"))
-            found = components(links.withColumn("graph", F.lit("")))
-            groups = settle(found.select("node", "component"))
-        waiting = members.where(~F.col("is_pivot")).select("key", "node", "traits")
+            tried = tried.union(pairs.select(*_ENDS))
+            groups = _connect(groups, pairs, verify)
+        waiting = members.where(~F.col("is_pivot")).select("key", "node", "traits", "acquainted")
         waiting = waiting.join(groups, "node", "left")
         waiting = waiting.withColumn("component", F.coalesce("component", "node"))
         pivots = max(pivots, 1) * PIVOT_GROWTH
@@ -54,7 +59,8 @@ def linked_groups(
 
 
 def _distinct_lists(postings: DataFrame) -> DataFrame:
-    """The postings of one key for each set of two or more nodes."""
+    """The postings of the first key for each set of two or more nodes, with the node's
+    ``previous`` such key."""
     lists = postings.groupBy("key").agg(
         F.count("*").alias("size"),
         F.bit_xor(F.xxhash64(F.lit(1), "node")).alias("nodes"),
@@ -63,53 +69,103 @@ def _distinct_lists(postings: DataFrame) -> DataFrame:
     )
     chosen = lists.where(F.col("size") > 1).groupBy("size", "nodes", "check")
     keys = chosen.agg(F.min(F.struct("traits", "key"))["key"].alias("key")).select("key")
-    return settle(lookup(postings, keys, "key", "left_semi"))
+    previous = F.lag("key").over(Window.partitionBy("node").orderBy("traits", "key"))
+    return settle(lookup(postings, keys, "key", "left_semi").withColumn("previous", previous))
+
+
+def _with_acquaintance(postings: DataFrame) -> DataFrame:
+    """Mark the nodes that come from their list's commonest previous key as ``acquainted``."""
+    arrivals = postings.where(F.isnotnull("previous")).groupBy("key", "previous").count()
+    commonest = F.max(F.struct("count", "previous"))["previous"].alias("commonest")
+    marked = lookup(postings, arrivals.groupBy("key").agg(commonest), "key", "left")
+    acquainted = F.coalesce(F.col("previous") == F.col("commonest"), F.lit(False))
+    return marked.select("key", "node", "traits", acquainted.alias("acquainted"))
 
 
 def _unfinished_lists(postings: DataFrame) -> DataFrame:
-    """Keys with several components: their ``size``, ``largest`` component and ``leader``."""
+    """Keys that may still hold a new link: their ``size``, number of ``strangers``, ``largest``
+    component and ``leader``, which is the node with the least traits."""
     parts = postings.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.min(F.struct("traits", "node")).alias("leader")
+        F.count("*").alias("size"),
+        F.count_if(~F.col("acquainted")).alias("strangers"),
+        F.min(F.struct("traits", "node")).alias("leader"),
     )
     lists = parts.groupBy("key").agg(
         F.sum("size").alias("size"),
+        F.sum("strangers").alias("strangers"),
         F.max(F.struct("size", "component")).alias("largest"),
         F.min("leader")["node"].alias("leader"),
     )
-    return lists.where(F.col("size") > F.col("largest.size"))
+    return lists.where((F.col("size") > F.col("largest.size")) & (F.col("strangers") > 0))
 
 
 def _with_pivots(members: DataFrame, pivots: int) -> DataFrame:
-    """Mark each list's leader, and about ``pivots`` of the nodes outside its largest component."""
+    """Mark each list's leader, and about ``pivots`` of the nodes outside its largest component.
+
+    A list is cut into tiles, those of its strangers first. Each node lies in one ``tile``, and as
+    a pivot it visits the first so many ``tiles``.
+    """
     outside = F.col("component") != F.col("largest.component")
     drawn = unit_hash(F.lit(pivots), "node") * (F.col("size") - F.col("largest.size")) < pivots
+    first = F.ceil(F.col("strangers") / TILE_ITEMS)
+    further = F.ceil((F.col("size") - F.col("strangers")) / TILE_ITEMS)
+    acquainted, spread = F.col("acquainted"), F.xxhash64("node")
+    tile = F.when(acquainted, first + F.pmod(spread, further)).otherwise(F.pmod(spread, first))
     return members.select(
         "key",
         "node",
         "traits",
         "component",
-        F.ceil(F.col("size") / _TILE_ITEMS).alias("tiles"),
+        "acquainted",
+        tile.alias("tile"),
+        F.when(acquainted, first).otherwise(first + further).alias("tiles"),
         ((F.col("node") == F.col("leader")) | (outside & drawn)).alias("is_pivot"),
     )
 
 
-def _pairs(members: DataFrame, may_link: Callable[[Column, Column], Column]) -> DataFrame:
-    """Pivots with the members of other components. A long list is split over many tasks."""
-    item = F.struct("node", "traits", "component")
-    every_tile = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1))
-    pivots = members.where("is_pivot").select("key", every_tile.alias("tile"), item.alias("a"))
-    others = members.select(
-        "key", F.pmod(F.xxhash64("node"), "tiles").alias("tile"), item.alias("b")
-    )
-    met = pivots.join(others, ["key", "tile"]).where(
-        (F.col("a.component") != F.col("b.component"))
-        & may_link(F.col("a.traits"), F.col("b.traits"))
-    )
+def _pairs(members: DataFrame, may_link: Callable[[Traits, Traits], Column]) -> DataFrame:
+    """Pivots with the members of other components, and the two ``components`` of each pair."""
+    # A join condition would unpack a struct anew for each field that it reads.
+    item = ["key", "node", "component", "traits.*"]
+    visited = F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile")
+    pivots = members.where("is_pivot").select(*item, visited).alias("a")
+    others = members.select(*item, "tile").alias("b")
+    a, b = ({name: F.col(f"{side}.{name}") for name in others.columns} for side in "ab")
+    # The work lies in the tiles, so they are spread over tasks even where one side is small.
+    met = pivots.join(others.hint("merge"), ["key", "tile"])
+    met = met.where((a["component"] != b["component"]) & may_link(a, b))
     return met.select(
-        F.greatest("a.node", "b.node").alias("node"), F.least("a.node", "b.node").alias("lower")
+        F.greatest(a["node"], b["node"]).alias("node"),
+        F.least(a["node"], b["node"]).alias("lower"),
+        F.sort_array(F.array(a["component"], b["component"])).alias("components"),
     ).distinct()
 
 
+def _connect(
+    groups: DataFrame, pairs: DataFrame, verify: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The groups after some stored pairs. Of many pairs, one per component is verified first,
+    which mostly connects the ends of the others too and spares them their verification."""
+
+    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+        links = verify(pairs).select(*_ENDS).union(groups.where("node != component"))
+        return settle(components(links.withColumn("graph", F.lit(""))).select("node", "component"))
+
+    if pairs.count() < MANY_PAIRS:
+        return merged(groups, pairs.select(*_ENDS))
+    lot = F.min(F.struct(F.xxhash64(*_ENDS), *_ENDS)).alias("lot")
+    ends = pairs.withColumn("component", F.explode("components"))
+    first = settle(ends.groupBy("component").agg(lot).select("lot.node", "lot.lower").distinct())
+    groups = merged(groups, first)
+
+    rest = pairs.join(first, _ENDS, "left_anti")
+    for end in _ENDS:
+        rest = rest.join(groups.toDF(end, f"of_{end}"), end, "left")
+    apart = F.coalesce("of_node", "node") != F.coalesce("of_lower", "lower")
+    rest = settle(rest.where(apart).select(*_ENDS))
+    return groups if rest.isEmpty() else merged(groups, rest)
+
+
 def with_both(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add what ``items`` holds on each end of stored pairs, as the structs ``a`` and ``b``."""
     details, joined = F.struct(*items.drop("node").columns), pairs

@@ -86,7 +86,8 @@ def linked_by_distance(spark, postings, compared):
         compared.update(tuples(pairs))
         return pairs.where("node - lower <= 10")
 
-    rows = small_table(spark, postings, "key long, node long, traits long")
+    rows = small_table(spark, postings, "key long, node long, trait long")
+    rows = rows.select("key", "node", F.struct("trait").alias("traits"))
     return linkage.linked_groups(rows, lambda a, b: F.lit(True), verify)
 
 
@@ -101,6 +102,18 @@ def test_linkage_finds_all_chains_and_compares_no_pair_twice(spark):
     assert max(compared.values()) == 1
 
 
+@patch.multiple(linkage, PIVOT_GROWTH=1000, TILE_ITEMS=16, MANY_PAIRS=0)
+def test_overlapping_lists_in_many_tiles_lose_no_link(spark):
+    chance, compared = random.Random(2), Counter()
+    crowd = chance.sample(range(2000), 250)
+    lists = [chance.sample(crowd, size) for size in (120, 200, 200, 230, 3)]
+    postings = [(key, node, node % 7) for key, nodes in enumerate(lists) for node in nodes]
+    links = [(a, b) for nodes in lists for a, b in combinations(nodes, 2) if abs(a - b) <= 10]
+    expected = least_reachable({node for link in links for node in link}, links)
+    assert_rows(linked_by_distance(spark, postings, compared), expected.items())
+    assert max(compared.values()) == 1
+
+
 def test_a_dense_group_costs_one_comparison_per_member(spark):
     compared = []
 
@@ -108,6 +121,8 @@ def test_a_dense_group_costs_one_comparison_per_member(spark):
         compared.extend(tuples(pairs))
         return pairs
 
-    postings = spark.range(3000).selectExpr("explode(array(1L, 2L)) key", "id node", "-id traits")
+    postings = spark.range(3000).selectExpr(
+        "explode(array(1L, 2L)) key", "id node", "struct(-id AS trait) traits"
+    )
     groups = linkage.linked_groups(postings, lambda a, b: F.lit(True), verify)
     assert tuples(groups.groupBy("component").count()) == [(0, 3000)] and len(compared) == 2999
