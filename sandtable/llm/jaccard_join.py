@@ -150,7 +150,7 @@ def _postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
     rows = rows.where(threshold.reached(size - F.col("position"), size + F.col("smallest")))
     parity = [F.col("parity")[word].alias(name) for word, name in enumerate(_PARITY_FIELDS)]
     traits = F.struct("position", "size", "private", *parity)
-    return rows.select("key", "node", traits.alias("traits"))
+    return settle(rows.select("key", "node", traits.alias("traits")))
 
 
 def _gram_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

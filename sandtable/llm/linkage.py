@@ -34,7 +34,7 @@ def linked_groups(
 ) -> DataFrame:
     """The ``component``, that is the least reachable node, of every ``node`` that has a link.
 
-    ``postings`` has ``key``, ``node`` and a struct of ``traits``, and is read twice. Ordering by
+    ``postings`` is a stored table of ``key``, ``node`` and a struct of ``traits``. Ordering by
     traits and then by key must put two keys in the same order for every node that has both.
     Linked nodes must share a key, and at the first one their traits must pass ``may_link``.
 
@@ -74,12 +74,16 @@ def _distinct_lists(postings: DataFrame) -> DataFrame:
 
 
 def _with_acquaintance(postings: DataFrame) -> DataFrame:
-    """Mark the nodes that come from their list's commonest previous key as ``acquainted``."""
+    """Mark the nodes that come from their list's commonest previous key as ``acquainted``.
+
+    The result is stored, or the next aggregate would reuse the join's partitioning by key and
+    give all of a hot key to one task.
+    """
     arrivals = postings.where(F.isnotnull("previous")).groupBy("key", "previous").count()
     commonest = F.max(F.struct("count", "previous"))["previous"].alias("commonest")
     marked = lookup(postings, arrivals.groupBy("key").agg(commonest), "key", "left")
     acquainted = F.coalesce(F.col("previous") == F.col("commonest"), F.lit(False))
-    return marked.select("key", "node", "traits", acquainted.alias("acquainted"))
+    return settle(marked.select("key", "node", "traits", acquainted.alias("acquainted")))
 
 
 def _unfinished_lists(postings: DataFrame) -> DataFrame:
