@@ -1,21 +1,40 @@
 """Deciding whether two texts are within some Levenshtein distance of each other."""
 
 from collections import defaultdict
+from collections.abc import Sequence
+
+import numpy as np
+
+from sandtable.llm.arrays import factorize, ranges
 
 _ANCHOR = 8
+_FEWEST_SIDE_BY_SIDE = 32
+_CHARACTERS_AT_ONCE = 1 << 20
 
 
-def is_similar(a: str, b: str, similarity: float) -> bool:
-    """Whether one minus the edit distance over the longer length is at least ``similarity``.
+def are_similar(pairs: Sequence[tuple[str, str]], similarity: float) -> np.ndarray:
+    """Whether one minus each pair's edit distance over its longer length reaches ``similarity``.
 
     The distance itself is computed only if its lower and upper bounds leave that open.
     """
-    longer = max(len(a), len(b), 1)
+    lengths = np.array([(len(a), len(b)) for a, b in pairs], np.int64).reshape(-1, 2)
+    longer = lengths.max(axis=1, initial=1)
 
-    def allows(distance: int) -> bool:
-        return (longer - distance) / longer >= similarity
+    def allows(edits: np.ndarray) -> np.ndarray:
+        return (longer - edits) / longer >= similarity
 
-    return allows(abs(len(a) - len(b))) and (allows(upper_bound(a, b)) or allows(distance(a, b)))
+    edits = np.array([upper_bound(a, b) for a, b in pairs], np.int64)
+    undecided = np.flatnonzero(allows(np.ptp(lengths, axis=1)) & ~allows(edits))
+    undecided = undecided[np.argsort(-longer[undecided])]
+    while len(undecided):
+        longest = longer[undecided[0]]
+        alike = np.count_nonzero(longer[undecided] > longest // 2)
+        some, undecided = np.split(undecided, [min(alike, _CHARACTERS_AT_ONCE // 2 // longest + 1)])
+        if len(some) < _FEWEST_SIDE_BY_SIDE * (longest // 64 + 1):
+            edits[some] = [distance(*pairs[at]) for at in some]
+        else:
+            edits[some] = distances([pairs[at] for at in some])
+    return allows(edits)
 
 
 def upper_bound(a: str, b: str) -> int:
@@ -44,3 +63,35 @@ def distance(a: str, b: str) -> int:
         losses = (rises & diagonal) << 1
         rises, falls = (losses | ~(diagonal | gains)) & full, gains & diagonal & full
     return len(b) + rises.bit_count() - falls.bit_count()
+
+
+def distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+    """The ``distance`` of many pairs side by side, in words of 64 bits (Hyyrö, 2003)."""
+    texts = [text for side in zip(*pairs) for text in side]
+    lengths = np.array([*map(len, texts)])
+    heights, widths = lengths.reshape(2, -1)
+    pair, place = np.repeat(np.tile(np.arange(len(pairs)), 2), lengths), ranges(0, lengths)
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    codes, examples = factorize(pair << 21 | points)
+    cut, words = heights.sum(), heights.max() // 64 + 1
+    places = np.zeros((words, len(examples)), np.uint64)
+    bits = (1 << (place[:cut] & 63)).view(np.uint64)
+    np.add.at(places.ravel(), (place[:cut] >> 6) * len(examples) + codes[:cut], bits)
+    columns = np.zeros((widths.max(), len(pairs)), np.int64)
+    columns[place[cut:], pair[cut:]] = codes[cut:]
+
+    unused = (64 * np.arange(1, words + 1)[:, None] - heights).clip(0, 64).astype(np.uint64)
+    all_rises, all_falls, result = ~np.zeros_like(unused), np.zeros_like(unused), heights.copy()
+    for width, column in enumerate(columns, 1):
+        gained, lost = np.uint64(1), np.uint64(0)
+        for word, rises, falls in zip(places, all_rises, all_falls):
+            matches = word.take(column) | falls | lost
+            diagonal = ((matches & rises) + rises ^ rises) | matches
+            gains, losses = falls | ~(diagonal | rises), rises & diagonal
+            gains, gained = gains << 1 | gained, gains >> 63
+            losses, lost = losses << 1 | lost, losses >> 63
+            rises[:], falls[:] = losses | ~(diagonal | gains), gains & diagonal
+        done = np.flatnonzero(widths == width)
+        up, down = (np.bitwise_count(v[:, done] << unused[:, done]) for v in (all_rises, all_falls))
+        result[done] = width + up.sum(axis=0) - down.sum(axis=0)
+    return result

@@ -2,7 +2,8 @@
 
 Lines are compared in a normal form: lower case, every digit a zero, and words separated by one
 space in place of anything else. Equal lines are reduced to their first occurrence. Those are
-joined on the blocks of their SimHashes, and the candidates are verified by edit distance.
+joined on the blocks of their SimHashes, which finds the closest copies, and on MinHash bands,
+because one changed word can move a SimHash far. All candidates are verified by edit distance.
 """
 
 import unicodedata
@@ -28,47 +29,69 @@ from sandtable.llm.corpus import (
     unused_name,
     with_fields,
 )
-from sandtable.llm.edit_distance import is_similar
+from sandtable.llm.edit_distance import are_similar
 from sandtable.llm.exchange import SETTLED, Columns, Exchange, by_last_column
-from sandtable.llm.linkage import linked_groups, with_both
+from sandtable.llm.linkage import Traits, linked_groups, with_both
+from sandtable.llm.minhash import band_keys, shared_bands
 from sandtable.llm.simhash import shared_keys, simhashes
 from sandtable.llm.texts import fold, sliced
 
 _BYTES_PER_LINE = 64
 _BATCH_BYTES = 8 << 20
+_BAND_BATCH_BYTES = 3 << 20
 _SKETCH_BYTES = 1 << 17
+_BAND_SKETCH_BYTES = 1 << 19
+_CLOSE_BITS = 3
 
 
 @tidy(keep_last=True)
-def repeated_lines(docs: DataFrame, max_distance: int = 3, similarity: float = 0.8) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, max_distance: int | None = None, similarity: float = 0.8
+) -> DataFrame:
     """For each document that loses lines: ``doc_id`` and their ``line_numbers``, from 0.
 
-    Two lines are linked if their SimHashes differ in at most ``max_distance`` bits and one minus
-    their edit distance over the longer length is at least ``similarity``. Of each connected
-    group only the first occurrence, by id and then line number, stays.
+    Two lines are linked if one minus their edit distance over the longer length is at least
+    ``similarity``. Of each connected group only the first occurrence, by id and then line number,
+    stays. No link is false, and those between SimHashes within 3 bits are always found. Others
+    are found with the probability that ``minhash`` states, which suits a similarity from 0.8 up.
+    With ``max_distance``, just the lines whose SimHashes are within so many bits are linked.
 
     Lines end at line feeds. Those without a letter or digit always stay. Repeated rows are one
     document, and null texts and rows without an id take no part.
     """
+
+    def may_link(a: Traits, b: Traits) -> Column:
+        if max_distance is not None:
+            return F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance
+        lengths = a["length"], b["length"]
+        return F.least(*lengths) / F.greatest(*lengths) >= similarity
+
     docs = identified(docs)
-    occurrences = settle(_occurrences(docs))
+    size = text_bytes(docs)
+    occurrences = settle(_occurrences(docs, size))
     firsts = occurrences.where(F.isnotnull("simhash"))
-    keys = settle(shared_keys(firsts, max_distance))
+    copies = occurrences.where(F.isnull("simhash"))
+    keys = settle(shared_keys(firsts, _CLOSE_BITS if max_distance is None else max_distance))
     postings = split_by(firsts, keys, "simhash")[0].join(keys, "simhash")
+    if max_distance is None:
+        postings = postings.drop("simhash").unionByName(_bands(docs, size, copies, similarity))
     postings = settle(postings.withColumn("node", _place()))
 
     texts = settle(_line_texts(docs, postings).withColumn("node", _place()))
+    if max_distance is None:
+        lengths = texts.select("node", F.length("text").alias("length")).distinct()
+        postings = settle(postings.select("key", "node").join(lengths, "node"))
+    traits = F.struct("length" if max_distance is None else "simhash")
     groups = linked_groups(
-        postings.select("key", "node", F.struct("simhash").alias("traits")),
-        lambda a, b: F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance,
+        postings.select("key", "node", traits.alias("traits")),
+        may_link,
         lambda pairs: with_both(pairs, texts.select("node", "text")).mapInArrow(
             lambda batches: _verify(batches, similarity), "node binary, lower binary"
         ),
     )
     similar = texts.join(groups.where("node != component"), "node", "left_semi")
-    lost = occurrences.where(F.isnull("simhash")).unionByName(similar, allowMissingColumns=True)
-    numbers = F.sort_array(F.collect_set("line_no")).alias("line_numbers")
-    return settle(lost.groupBy("doc_id").agg(numbers))
+    lost = copies.unionByName(similar, allowMissingColumns=True)
+    return _by_document(lost, "line_numbers")
 
 
 def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -100,12 +123,16 @@ def _place() -> Column:
     return F.unhex(F.concat(F.lpad(F.hex(unsigned), 16, "0"), F.lpad(F.hex("line_no"), 8, "0")))
 
 
+def _by_document(places: DataFrame, name: str) -> DataFrame:
+    return settle(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(name)))
+
+
 def _normal_character(character: str) -> str:
     kind = unicodedata.category(character)[0]
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
+def _occurrences(docs: DataFrame, size: int) -> DataFrame:
     """Each line that is not blank, with its ``simhash`` if it is the first of its normal form."""
 
     def entries(batch: pa.RecordBatch) -> Columns:
@@ -122,9 +149,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         columns = [doc, line, pa.array(simhash, mask=repeats)]
         return pa.record_batch(columns, ["doc_id", "line_no", "simhash"])
 
-    by_name = Exchange.sized(
-        docs.sparkSession, text_bytes(docs) // _BYTES_PER_LINE, 4, by_last_column
-    )
+    by_name = Exchange.sized(docs.sparkSession, size // _BYTES_PER_LINE, 4, by_last_column)
     sent = by_name.send(docs, "doc_id", lambda batches: map(entries, sliced(batches, _BATCH_BYTES)))
     return by_name.receive(sent, decide, "doc_id long, line_no long, simhash long")
 
@@ -162,6 +187,23 @@ def _chosen_lines(
     return split.flatten(), offsets, places[places < offsets[rows + 1]]
 
 
+def _bands(docs: DataFrame, size: int, copies: DataFrame, similarity: float) -> DataFrame:
+    """The ``shared_bands`` of all lines but the exact copies."""
+
+    def sketch(batch: pa.RecordBatch) -> Columns:
+        lines, offsets, copied = _chosen_lines(batch["text"], batch["numbers"])
+        firsts = np.delete(np.arange(len(lines)), copied)
+        rows = owners_of(offsets)[firsts]
+        owners, keys = band_keys(*fold(lines.take(firsts), _normal_character), similarity)
+        return batch["doc_id"].to_numpy()[rows][owners], (firsts - offsets[rows])[owners], keys
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in sliced(batches, _BAND_BATCH_BYTES):
+            yield [*map(np.concatenate, zip(*map(sketch, sliced([batch], _BAND_SKETCH_BYTES))))]
+
+    return shared_bands(attach(docs, _by_document(copies, "numbers")), size, keyed)
+
+
 def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
     """The normal form of the lines at some places."""
 
@@ -177,13 +219,12 @@ def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
             columns = [batch["doc_id"].take(rows), chosen - offsets[rows], texts]
             yield pa.record_batch(columns, ["doc_id", "line_no", "text"])
 
-    wanted = settle(places.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers")))
-    rows = attach(docs, wanted, "inner")
+    rows = attach(docs, _by_document(places, "numbers"), "inner")
     return rows.mapInArrow(pick, "doc_id long, line_no long, text string")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [batch[side].field("text").to_pylist() for side in "ab"]
-        linked = [is_similar(a, b, similarity) for a, b in zip(*texts)]
+        linked = are_similar([*zip(*texts)], similarity)
         yield batch.select(["node", "lower"]).filter(pa.array(linked, pa.bool_()))

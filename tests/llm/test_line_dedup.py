@@ -10,7 +10,7 @@ import regex
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sandtable.llm import edit_distance, line_dedup, simhash
+from sandtable.llm import edit_distance, line_dedup, minhash, simhash
 from sandtable.llm.arrays import mix, rolling_hash
 from tests.llm.corpora import ODD_ROWS, corpus, least_reachable, mutated, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -84,6 +84,20 @@ def test_removal_matches_all_pairs(spark, distance, similarity, crowd):
     assert set(cleaned.columns) == {*docs.columns, "n_lines"}
 
 
+@patch.object(minhash, "CROWD", 2)
+def test_by_default_edit_similarity_alone_decides(spark):
+    chance = random.Random(8)
+    bases = [prose(chance, words) for words in (2, 3, 4, 6, 8, 11, 14, 20, 30, 45, 100) * 2]
+    # Made-up lines, each with changed words and with a deliberate typing error.
+    lines = [mutated(chance, base, n + len(base) // 80) for base in bases for n in (1, 2)]
+    lines += bases + [f"{base[:3]}x{base[4:]}" for base in bases]
+    chance.shuffle(lines)
+    rows = [(n, "\n".join(lines[n::5])) for n in range(5)] + ODD_ROWS
+    docs = corpus(spark, rows)
+    cleaned = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs))
+    assert_rows(cleaned, brute_force(rows, 64, 0.8))
+
+
 def test_very_long_lines_very_many_lines_and_no_rows(spark):
     long = prose(random.Random(7), 100_000)
     docs = corpus(
@@ -100,6 +114,16 @@ def test_edit_distance(a, b):
     assert edit_distance.upper_bound(a + b + a, b + a) >= plain_edit_distance(a + b + a, b + a)
 
 
+@given(st.lists(st.tuples(*[st.text("ab漢", max_size=40)] * 2), min_size=1), st.integers(1, 9))
+def test_edit_distances_side_by_side(pairs, times):
+    pairs = [(a * times + b, b * times + a[1:]) for a, b in pairs]
+    expected = [plain_edit_distance(a, b) for a, b in pairs]
+    assert edit_distance.distances(pairs).tolist() == expected
+    similar = [2 * edits <= max(map(len, pair)) for edits, pair in zip(expected, pairs)]
+    with patch.object(edit_distance, "_FEWEST_SIDE_BY_SIDE", 1):
+        assert edit_distance.are_similar(pairs, 0.5).tolist() == similar
+
+
 @given(st.sets(st.integers(0, 63), max_size=4), st.sampled_from([0, 10**6, 10**12]))
 def test_close_hashes_agree_under_some_mask(flipped, lines):
     difference = sum(1 << bit for bit in flipped)
