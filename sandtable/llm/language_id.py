@@ -2,7 +2,8 @@
 
 Spark counts the character n-grams of all labelled texts and derives the continuation counts of
 Chen and Goodman (1998). Each language's model is then held as sorted arrays of hashes, and a text
-gets the language under which it has the fewest bits per character.
+gets the language under which it has the fewest bits per character. Models of more than
+``HELD_GRAMS`` n-grams stay in a table instead, and joins compute the same bits.
 """
 
 import unicodedata
@@ -13,15 +14,37 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import GOLDEN, factorize, look_up, reduce_segments, rolling_hash, to_lists
-from sandtable.llm.corpus import annotate, settle, text_of, tidy, unit_hash
+from sandtable.llm.arrays import (
+    GOLDEN,
+    factorize,
+    look_up,
+    owners_of,
+    reduce_segments,
+    rolling_hash,
+    to_lists,
+)
+from sandtable.llm.corpus import (
+    annotate,
+    settle,
+    text_of,
+    tidy,
+    unit_hash,
+    unused_name,
+    with_fields,
+)
 from sandtable.llm.texts import fold, sliced, slices
+from sandtable.operators.hints import lookup
+from sandtable.session import small_table
+from sandtable.sources.filesystem import escape_glob
+from sandtable.sources.scratch import new_folder
 
 UNDETERMINED = "und"
+HELD_GRAMS = 2_000_000
 
+_CONTEXT = "left(gram, length(gram) - 1)"
 _START = ord("^")
 _CODE_POINTS = 0x110000
 _FALLBACK_DISCOUNT = 0.75
@@ -51,16 +74,21 @@ class CharacterModel:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """The models by language, and how to turn their cross-entropies into a verdict."""
+    """The models by language, and how to turn their cross-entropies into a verdict.
+
+    Models that are too large to hold are None, and lie in a ``table`` of ``lang``, ``gram`` and
+    ``mass``.
+    """
 
     order: int
-    models: dict[str, CharacterModel]
+    models: dict[str, CharacterModel | None]
     typical_bits: dict[str, float]
     tolerance: float = np.inf
     sharpness: float = 1.0
+    table: DataFrame | None = None
 
     def cross_entropies(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Bits per character of each text under each model, and each text's length."""
+        """Bits per character of each text under each held model, and each text's length."""
         offsets, codes, grams = _grams(texts, self.order)
         lengths = np.maximum(np.diff(offsets), 1)
         totals = [
@@ -74,14 +102,14 @@ class LanguageModels:
 def train(
     docs: DataFrame,
     order: int = 4,
-    max_grams: int = 2_000_000,
+    max_grams: int | None = None,
     reject_rate: float = 0.01,
     calibration_share: float = 1 / 16,
 ) -> LanguageModels:
     """Learn from the ``text`` and ``lang`` of every row that has both; repeats count again.
 
-    All n-grams are counted. If there are more than ``max_grams`` different ones, the rarest are
-    not stored and their probability goes to the next lower order, which bounds the models' size.
+    All n-grams are counted and used. For smaller, less exact models pass ``max_grams``: the rarest
+    beyond that number are then not stored, and their probability goes to the next lower order.
 
     Confidence and rejection are calibrated on ``calibration_share`` of the texts with models
     that have not seen them, so that about ``reject_rate`` of texts in a known language are
@@ -98,6 +126,10 @@ def train(
         .agg(F.sum("n").alias("n"), F.sum(F.when(~F.col("aside"), F.col("n"))).alias("trial_n"))
     )
     final = _estimate(counts.drop("trial_n"), order, max_grams)
+    if final.table is not None:
+        folder = new_folder(docs.sparkSession, "language-models")
+        final.table.write.parquet(folder)
+        final = replace(final, table=docs.sparkSession.read.parquet(escape_glob(folder)))
     trial_counts = counts.select("lang", "gram", F.col("trial_n").alias("n")).dropna()
     trial = _estimate(trial_counts, order, max_grams)
     unseen = labelled.where(F.col("aside") & F.col("lang").isin(list(trial.models)))
@@ -114,14 +146,18 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """
     languages = pa.array([*models.models, UNDETERMINED])
     typical = np.array([models.typical_bits.get(name, np.inf) for name in models.models])
+    table, models = models.table, replace(models, table=None)
 
-    def describe(texts: pa.Array) -> list[pa.Array]:
+    def describe(texts: pa.Array, joined: pa.Array | None = None) -> list[pa.Array]:
         known = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         known = known & bool(models.models)
         best, rejected = np.full(len(texts), len(models.models)), ~known
         scores, fewest = np.zeros((2, len(texts)))
         if known.any():
-            bits, lengths = models.cross_entropies(texts.filter(known))
+            if joined is None:
+                bits, lengths = models.cross_entropies(texts.filter(known))
+            else:
+                bits, lengths = _unpacked(joined.filter(known))
             best[known], fewest[known] = bits.argmin(axis=1), bits.min(axis=1)
             scores[known] = _posterior(bits, lengths, models.sharpness).max(axis=1)
             excess = (fewest[known] - typical[best[known]]) / np.sqrt(1 + _SHORT_TEXT / lengths)
@@ -130,7 +166,71 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return [languages.take(best), *map(pa.array, columns)]
 
     schema = "lang_pred string, score double, cross_entropy double, rejected boolean"
-    return annotate(docs, describe, schema)
+    if table is None:
+        return annotate(docs, describe, schema)
+
+    @F.arrow_udf(schema)
+    def judge(texts: pa.Array, joined: pa.Array) -> pa.Array:
+        names = [field.split()[0] for field in schema.split(",")]
+        return pa.StructArray.from_arrays(describe(texts, joined), names)
+
+    name = unused_name()
+    rows = _with_entropies(docs, models, table, name)
+    return with_fields(rows, judge.asNondeterministic()(text_of(), name)).drop(name)
+
+
+def _with_entropies(
+    docs: DataFrame, models: LanguageModels, table: DataFrame, name: str
+) -> DataFrame:
+    """Add a struct of each text's ``bits`` by language and its ``length``; null without a word."""
+    key, digest = unused_name(), F.unhex(F.sha2(text_of(), 256))
+    found = _joined_entropies(docs.select(digest, text_of()).toDF("digest", "text"), models, table)
+    return lookup(docs.withColumn(key, digest), found.toDF(key, name), key, "left").drop(key)
+
+
+@tidy(keep_last=True)
+def _joined_entropies(texts: DataFrame, models: LanguageModels, table: DataFrame) -> DataFrame:
+    """Score each distinct n-gram of the texts from the lowest order up, and sum by ``digest``."""
+    order, languages = models.order, F.array(*map(F.lit, models.models))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            offsets, codes, grams = _grams(batch["text"], order)
+            pairs, n = np.unique(owners_of(offsets) << 32 | codes, return_counts=True)
+            names = pa.array(grams.view(f"<U{order}").ravel().tolist(), pa.string())
+            columns = [batch["digest"].take(pairs >> 32), names.take(pairs & 0xFFFFFFFF), n]
+            yield pa.record_batch(columns, ["digest", "gram", "n"])
+
+    def by_language(rows: DataFrame, key: str, value: str) -> DataFrame:
+        entries = F.collect_list(F.struct("lang", value))
+        return rows.groupBy(key).agg(F.map_from_entries(entries).alias(value))
+
+    def interpolate(lower: Column, lang: Column) -> Column:
+        backoff, mass = (F.try_element_at(name, lang) for name in ("backoff", "mass"))
+        return lower * F.coalesce(backoff, F.lit(1)) + F.coalesce(mass, F.lit(0))
+
+    counts = settle(texts.mapInArrow(count, "digest binary, gram string, n long").distinct())
+    uniform = F.array_repeat(F.lit(1 / _CODE_POINTS), len(models.models))
+    scored = counts.select("gram").distinct().withColumn("p", uniform)
+    for length in range(1, order + 1):
+        level, start = table.where(F.length("gram") == length), order - length + 1
+        backoffs = level.groupBy("lang", F.expr(_CONTEXT).alias("context"))
+        backoffs = backoffs.agg((1 - F.sum("mass")).alias("backoff"))
+        masses = level.withColumnRenamed("gram", "tail")
+        scored = scored.withColumn("context", F.substring("gram", start, length - 1))
+        scored = lookup(scored, by_language(backoffs, "context", "backoff"), "context", "left")
+        scored = scored.withColumn("tail", F.substring("gram", start, length))
+        scored = lookup(scored, by_language(masses, "tail", "mass"), "tail", "left")
+        scored = scored.select("gram", F.zip_with("p", languages, interpolate).alias("p"))
+    surprises = [-F.log2(F.col("p")[index]) for index in range(len(models.models))]
+    bits = F.array(*[F.sum(F.col("n") * surprise) / F.sum("n") for surprise in surprises])
+    entropies = F.struct(bits.alias("bits"), F.sum("n").alias("length")).alias("entropies")
+    return settle(lookup(counts, scored, "gram").groupBy("digest").agg(entropies))
+
+
+def _unpacked(entropies: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    bits = entropies.field("bits").flatten().to_numpy().reshape(len(entropies), -1)
+    return bits, entropies.field("length").to_numpy()
 
 
 def _letter_or_space(character: str) -> str:
@@ -170,12 +270,12 @@ def _count_grams(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.R
                 )
 
 
-def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
+def _estimate(counts: DataFrame, order: int, max_grams: int | None) -> LanguageModels:
     """Models from the counts of the longest n-grams. A shorter one counts its left neighbours."""
     tails = F.array(*[F.substring("gram", start, order) for start in range(1, order)])
     extended = counts.select("lang", F.explode(tails).alias("gram")).distinct()
     shorter = extended.groupBy("lang", F.substring("gram", 2, order)).count()
-    context = Window.partitionBy("lang", F.expr("left(gram, length(gram) - 1)"))
+    context = Window.partitionBy("lang", F.expr(_CONTEXT))
     grams = settle(
         counts.union(shorter).withColumns(
             {"total": F.sum("n").over(context), "octave": F.ceil(F.log2("n"))}
@@ -183,18 +283,28 @@ def _estimate(counts: DataFrame, order: int, max_grams: int) -> LanguageModels:
     )
     census = grams.groupBy("lang", F.length("gram"), "octave").count().collect()
     kinds = Counter({(lang, length, octave): count for lang, length, octave, count in census})
-    lowest = 0
-    while sum(row["count"] for row in census if row["octave"] >= lowest) > max_grams:
+    lowest, size = 0, kinds.total()
+    while max_grams is not None and size > max_grams:
+        size -= sum(row["count"] for row in census if row["octave"] == lowest)
         lowest += 1
-    stored = grams.where(F.col("octave") >= lowest).drop("octave").toArrow()
-
-    models = {}
-    for lang in sorted({row["lang"] for row in census}):
-        discounts = []
-        for length in range(1, order + 1):
-            once, twice = kinds[lang, length, 0], kinds[lang, length, 1]
-            discounts.append(once / (once + 2 * twice) if once and twice else _FALLBACK_DISCOUNT)
-        models[lang] = _hash_arrays(stored.filter(pc.field("lang") == lang), discounts)
+    stored = grams.where(F.col("octave") >= lowest).drop("octave")
+
+    def discount(lang: str, length: int) -> float:
+        once, twice = kinds[lang, length, 0], kinds[lang, length, 1]
+        return once / (once + 2 * twice) if once and twice else _FALLBACK_DISCOUNT
+
+    models, lengths = dict.fromkeys(sorted({row["lang"] for row in census})), range(1, order + 1)
+    if size > HELD_GRAMS:
+        rows = [(lang, length, discount(lang, length)) for lang in models for length in lengths]
+        levels = small_table(counts.sparkSession, rows, "lang string, length int, discount double")
+        table = stored.withColumn("length", F.length("gram"))
+        table = table.join(F.broadcast(levels), ["lang", "length"])
+        table = table.selectExpr("lang", "gram", "(n - discount) / total AS mass")
+        return LanguageModels(order, models, typical_bits={}, table=table)
+    held = stored.toArrow()
+    for lang in models:
+        discounts = [discount(lang, length) for length in lengths]
+        models[lang] = _hash_arrays(held.filter(pc.field("lang") == lang), discounts)
     return LanguageModels(order, models, typical_bits={})
 
 
@@ -221,10 +331,16 @@ def _posterior(bits: np.ndarray, lengths: np.ndarray, sharpness: float) -> np.nd
 def _calibrate(unseen: DataFrame, trial: LanguageModels, reject_rate: float) -> dict:
     """The sharpness with the least log loss, and how many bits a language's own texts need."""
     languages = pa.array(list(trial.models), pa.string())
+    if joined := trial.table is not None:
+        unseen = _with_entropies(unseen, trial, trial.table, "joined").where(F.isnotnull("joined"))
+        trial = replace(trial, table=None)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            bits, lengths = trial.cross_entropies(batch["text"])
+            if joined:
+                bits, lengths = _unpacked(batch["joined"])
+            else:
+                bits, lengths = trial.cross_entropies(batch["text"])
             truth = np.arange(len(batch)), pc.index_in(batch["lang"], languages).to_numpy()
             right = [_posterior(bits, lengths, sharpness)[truth] for sharpness in _SHARPNESSES]
             losses = -np.log(np.column_stack(right).clip(1e-12))

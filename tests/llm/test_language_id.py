@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -96,6 +97,23 @@ def test_a_pruned_model_is_bounded_and_still_sums_to_one(spark):
     assert np.exp2(-model.bits(grams.astype(np.uint32))).sum() == pytest.approx(1)
 
 
+def test_models_too_large_to_hold_lose_nothing(spark):
+    chance = random.Random(4)
+    rows = [(speak(chance, lang, 8), lang) for lang in ["xa", "xb"] * 300 + ["xc"]]
+    labelled = corpus(spark, rows, LABELLED)
+    texts = [(n, speak(chance, lang, n + 1)) for n, lang in enumerate([*SYLLABLES] * 5)]
+    docs = with_clashes(corpus(spark, texts + ODD_ROWS))
+    held = language_id.train(labelled)
+    with patch.object(language_id, "HELD_GRAMS", 60):
+        stored = language_id.train(labelled)
+    assert stored.table.count() == sum(len(model.grams) for model in held.models.values()) > 60
+    assert stored.tolerance == pytest.approx(held.tolerance) and held.tolerance < np.inf
+    found, expected = (
+        records(language_id.identify(docs, models).orderBy("doc_id")) for models in (stored, held)
+    )
+    assert found == [pytest.approx(row) for row in expected]
+
+
 def test_without_training_rows_nothing_is_determined(spark, models):
     untrained = language_id.train(corpus(spark, [], LABELLED))
     judged = language_id.identify(corpus(spark, [(1, "text")]), untrained)
