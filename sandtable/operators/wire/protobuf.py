@@ -280,14 +280,20 @@ def frames(files: DataFrame) -> DataFrame:
     return expand(files, schema, describe)
 
 
-def decode(files: DataFrame, fields: Sequence[str], first_only: bool = False) -> DataFrame:
+def decode(
+    files: DataFrame,
+    fields: Sequence[str],
+    first_only: bool = False,
+    longest: int | None = MAX_BODY_BYTES,
+) -> DataFrame:
     """One row per frame with a valid body, with the named columns of ``FIELDS``.
 
     With ``first_only``, only a frame at offset 0 counts, as for a message from the live feed.
+    A body over the ``longest`` ends its file; None allows any length.
     """
 
     def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        found = _scan(blobs, first_only)
+        found = _scan(blobs, first_only, longest or LONGEST_POSSIBLE_BODY)
         bodies = _read_bodies(blobs, found, ["status", *fields])
         valid = np.flatnonzero(bodies["status"] == OK)
         columns = {name: bodies[name][valid] for name in fields}

@@ -85,7 +85,7 @@ def pieces(
 
     others = files.where(~is_recorded() & F.isnotnull("source_key"))
     if isinstance(stored, Tree):
-        found = _read_pieces(dealt_by_size(others, "source_key"), stored.uri, limits.body_bytes)
+        found = read_pieces(dealt_by_size(others, "source_key"), stored.uri, limits.body_bytes)
     else:
         contents = recordings.bronze(stored).where(~limits.is_oversized() & F.isnotnull("content"))
         contents = contents.selectExpr("object_key AS source_key", "0L AS start_offset", "content")
@@ -94,7 +94,8 @@ def pieces(
     return found.select(columns).union(recorded.select(columns))
 
 
-def _read_pieces(files: DataFrame, uri: str, body_bytes: int | None) -> DataFrame:
+def read_pieces(files: DataFrame, uri: str, body_bytes: int | None) -> DataFrame:
+    """The pieces of a folder tree's bronze files, given by ``source_key`` and ``file_kind``."""
     size = PIECE_BYTES
     cutters = {
         "DIS": lambda file: dis.split(file, size),

@@ -51,15 +51,16 @@ def object_tree(spark: SparkSession, data_dir: str) -> Tree | None:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, **settings
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it."""
+    """An input table as a stream of the files that land in it. A landed form's reader also gets
+    the ``settings``."""
     folder = Folder(spark, data_dir)
     options = {"maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
     if _is_landed(folder, name) and _LANDED[name][2]:
-        return _LANDED[name][2](spark, folder.path, options)
+        return _LANDED[name][2](spark, folder.path, options, **settings)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = f"{escape_glob(folder.path)}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
+from sandtable.operators import recordings
+from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.operators.ordered import numbered
 from sandtable.session import empty_table
 from sandtable.sources.filesystem import Folder, escape_glob
@@ -68,18 +70,22 @@ def lake_objects(
     return _as_objects(dealt_by_size(tree.files(within), "key"), tree.content(fitting))
 
 
-def stream_lake_objects(spark: SparkSession, data_dir: str, options: dict) -> DataFrame:
-    """The objects that are not oversized, as they land."""
+def stream_lake_objects(
+    spark: SparkSession, data_dir: str, options: dict, limits: Limits = NO_LIMITS
+) -> DataFrame:
+    """The objects as they land. Those over the limit or too large for a row are only listed."""
     root = Folder(spark, f"{data_dir}/objects").path
     reader = spark.readStream.options(**options)
     found = reader.load(escape_glob(root), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    files = found.where(F.col("length") <= keys.MAX_FILE_BYTES).select(
+    files = found.select(
         F.substr(_file_path(), F.lit(len(root) + 2)).alias("key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         "content",
     )
-    return _as_objects(files, F.col("content"))
+    is_large = limits.is_oversized() | recordings.is_oversized()
+    listed = _as_objects(files.where(is_large), F.lit(None).cast("binary"))
+    return _as_objects(files.where(~is_large), F.col("content")).union(listed)
 
 
 def exercise_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

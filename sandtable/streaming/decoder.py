@@ -1,6 +1,6 @@
 """Decoding recordings as they land. The file sink's log makes each file count exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -8,12 +8,16 @@ from sandtable.functions import keys
 from sandtable.functions.dis_layouts import ENTITY_STATE
 from sandtable.functions.dis_text import id_text, type_text
 from sandtable.operators import recordings
+from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.operators.wire import dis, protobuf
+from sandtable.sources.contents import read_pieces
 from sandtable.sources.store import Store
+from sandtable.sources.trees import Tree
 from sandtable.streaming import runner
 
 DIS_TABLE = "landed_dis_states"
 PROTOBUF_TABLE = "landed_protobuf_messages"
+LOSS_TABLE = "landed_losses"
 
 _DIS_FIELDS = ("pdu_timestamp", "entity", "force_id", "entity_type", "x", "y", "z")
 _PROTOBUF_FIELDS = (
@@ -28,21 +32,75 @@ _PROTOBUF_FIELDS = (
 )
 
 
-def start(objects: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Append the entity states and protobuf messages of every landed recording to two tables."""
-    objects = recordings.with_size_limit(objects, keys.MAX_FILE_BYTES)
-    states = dis.decode(recordings.files(objects, "DIS", "object_key"), [ENTITY_STATE], _DIS_FIELDS)
-    states = states.withColumns(
+def start(
+    objects: DataFrame,
+    store: Store,
+    every: str | None = None,
+    limits: Limits = NO_LIMITS,
+    tree: Tree | None = None,
+) -> list[StreamingQuery]:
+    """Append the entity states and protobuf messages of every landed recording to two tables,
+    and what is left out to a third. Recordings too large for a row are read from the ``tree``."""
+    files = recordings.bronze(objects).withColumn("file_kind", keys.file_kind("object_key"))
+    files = files.where(F.col("file_kind").isin("DIS", "PROTO"))
+    of_dis, of_protobuf = (_pieces(files, kind, limits, tree) for kind in ("DIS", "PROTO"))
+    states = dis.decode(of_dis, [ENTITY_STATE], _DIS_FIELDS).withColumns(
         {"entity": id_text("entity"), "entity_type": type_text("entity_type")}
     )
-    messages = protobuf.decode(recordings.files(objects, "PROTO", "object_key"), _PROTOBUF_FIELDS)
+    messages = protobuf.decode(of_protobuf, _PROTOBUF_FIELDS, longest=limits.body_bytes)
+    tables = {
+        DIS_TABLE: _placed_in_file(states),
+        PROTOBUF_TABLE: _placed_in_file(messages),
+        LOSS_TABLE: _unread(files, limits, tree).union(_undecoded(of_dis, of_protobuf, limits)),
+    }
     queries = []
-    for name, rows in ((DIS_TABLE, states), (PROTOBUF_TABLE, messages)):
+    for name, rows in tables.items():
         writer = rows.writeStream.format("parquet").option("path", f"{store.path}/{name}")
         queries.append(runner.launch(writer, store, name, every))
     return queries
 
 
+def _lacks_content() -> Column:
+    return recordings.is_oversized() & F.isnull("content")
+
+
+def _pieces(files: DataFrame, kind: str, limits: Limits, tree: Tree | None) -> DataFrame:
+    files = files.where((F.col("file_kind") == kind) & ~limits.is_oversized())
+    whole = files.where(F.isnotnull("content"))
+    whole = whole.selectExpr("object_key", "0L AS start_offset", "content")
+    if tree is None:
+        return whole
+    large = files.where(_lacks_content()).selectExpr("object_key AS source_key", "file_kind")
+    return whole.union(read_pieces(large, tree.uri, limits.body_bytes).drop("file_kind"))
+
+
+def _placed_in_file(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("byte_offset", F.expr("start_offset + byte_offset")).drop("start_offset")
+
+
+def _unread(files: DataFrame, limits: Limits, tree: Tree | None) -> DataFrame:
+    """The ``reason`` and ``lost_bytes`` of each recording that is not opened."""
+    reason = F.when(limits.is_oversized(), "oversized")
+    if tree is None:
+        reason = reason.when(_lacks_content(), "not_fetched")
+    rows = files.withColumn("reason", reason).where(F.isnotnull("reason"))
+    return rows.selectExpr("object_key", "reason", "size_bytes AS lost_bytes")
+
+
+def _undecoded(of_dis: DataFrame, of_protobuf: DataFrame, limits: Limits) -> DataFrame:
+    """The bytes of each piece that give no row. As in a load, a body over the limit and all that
+    follows it count as ``damaged``."""
+    size = {"bytes": F.octet_length("content")}
+    states = dis.decode_with_totals(of_dis.withColumns(size), ENTITY_STATE, ["force_id"])
+    messages = protobuf.decode_with_totals(
+        of_protobuf.withColumns(size), ["context"], limits.body_bytes
+    )
+    totals = states.unionByName(messages, allowMissingColumns=True).fillna(0, ["other_bytes"])
+    amounts = "stack(2, 'damaged', bytes - used_bytes - other_bytes, 'other_types', other_bytes)"
+    rows = totals.where(F.isnull("byte_offset"))
+    return rows.selectExpr("object_key", f"{amounts} AS (reason, lost)").where("lost > 0")
+
+
 def result(store: Store) -> DataFrame:
     """One row per decoded file, describing its rows in the two tables."""
     return _per_file(store, DIS_TABLE, "DIS", "entity string, pdu_timestamp bigint").union(

@@ -9,12 +9,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrameReader
 
+from sandtable.operators.limits import NO_LIMITS, PLATFORM_LIMITS
 from sandtable.plans import catalog, end_to_end, lake, loading, streams, streams_sql
 from sandtable.session import overriding
 from sandtable.sources.inputs import stream_table
 from sandtable.sources.store import Store
 from sandtable.sources.workspace import Workspace
-from sandtable.streaming import access_windows, bursts, reconnects, recorder
+from sandtable.streaming import access_windows, bursts, decoder, reconnects, recorder
 from sandtable.streaming.runner import await_all
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
@@ -22,7 +23,16 @@ from tests.brute_force import messages as slow_messages
 from tests.support import messages as m
 from tests.support.compare import assert_rows, records, run_sql, tuples
 from tests.support.faults import stop_before_publishing
-from tests.support.tables import at, entry, event, metadata_file, request, write_tables
+from tests.support.tables import (
+    at,
+    entry,
+    event,
+    lake_object,
+    land,
+    metadata_file,
+    request,
+    write_tables,
+)
 
 CASES = {
     streams.stream_write_segments: ("collector_events", streams_sql.RECORDED_SEGMENTS),
@@ -233,3 +243,34 @@ def test_access_windows_can_forget_what_is_too_late(spark, tmp_path, out_dir):
         await_all(access_windows.start(log, store, lateness="1 hour"))
     counts = access_windows.result(store).select("window_start", "requests")
     assert_rows(counts, [(at(0), 1), (at(8400), 2)])
+
+
+@pytest.mark.parametrize("limits", [PLATFORM_LIMITS, NO_LIMITS])
+def test_large_recordings_are_decoded_or_listed_as_losses(spark, tmp_path, out_dir, limits):
+    short, long = m.message(m.update()), m.message(m.update() + m.field(99, bytes(1_000_000)))
+    files = {
+        "large.pb": long * 105 + short,
+        "long.pb": short + long + short,
+        "cut.bin": m.state() + m.state()[:20],
+    }
+    folder = land(tmp_path / "in", {f"objects/bronze/{key}": data for key, data in files.items()})
+    streams.stream_decode_segments(spark, folder, out_dir, limits=limits)
+    path = Store(spark, out_dir).path
+    offsets, losses = [("long.pb", 0)], [("cut.bin", "damaged", 20)]
+    if limits == NO_LIMITS:
+        offsets += [("long.pb", len(short)), ("long.pb", len(short + long))]
+        offsets += [("large.pb", n * len(long)) for n in range(106)]
+    else:
+        losses += [("large.pb", "oversized", len(files["large.pb"]))]
+        losses += [("long.pb", "damaged", len(long + short))]
+    messages = spark.read.parquet(f"{path}/{decoder.PROTOBUF_TABLE}")
+    assert_rows(messages.select("object_key", "byte_offset"), offsets)
+    assert_rows(spark.read.parquet(f"{path}/{decoder.LOSS_TABLE}"), losses)
+
+
+def test_unfetched_recordings_are_listed_as_losses_once(spark, tmp_path, out_dir):
+    write_tables(tmp_path, lake_objects=[lake_object("huge.bin", None, size=2**30)])
+    for _ in range(2):
+        streams.stream_decode_segments(spark, str(tmp_path), out_dir, limits=NO_LIMITS)
+    losses = spark.read.parquet(f"{Store(spark, out_dir).path}/{decoder.LOSS_TABLE}")
+    assert_rows(losses, [("huge.bin", "not_fetched", 2**30)])
