@@ -12,6 +12,7 @@ from sandtable.operators.ordered import numbered
 from sandtable.sources.filesystem import escape_glob
 
 TOXIC_FROM = 0.3
+GOOD_FROM = 0.3
 RANK_FILE = "byte_bpe_50k.tiktoken"
 MIX_BUDGET = 1.5
 MAX_EPOCHS = 2
