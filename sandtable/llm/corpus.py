@@ -2,16 +2,19 @@
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sandtable.llm.texts import SLICE_BYTES, slices
 from sandtable.session import overriding
-from sandtable.sources.scratch import materialize, temporary
+from sandtable.sources.filesystem import Folder, escape_glob
+from sandtable.sources.scratch import materialize, new_folder, temporary
+from sandtable.sources.store import BLOBS
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -20,6 +23,8 @@ _MAX_FILTER_WORDS = 1 << 20
 _MAX_KEYS_PER_WORD = 16
 _MAX_BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 64
+# Spark reads thousands of rows at once, so it is the row group that bounds a reader's memory.
+_LARGE_ROWS = BLOBS | {"parquet.block.size": str(16 << 20)}
 
 
 def text_of(name: str = "text") -> Column:
@@ -74,6 +79,28 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+@contextmanager
+def successive(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function that stores the state of an iteration, whose rows may be megabytes each.
+
+    It removes the state before, and the last one is removed at the end of the ``with`` block.
+    """
+    folders = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(new_folder(spark, "step"))
+        rows.write.save(folders[-1], **_LARGE_ROWS)
+        if len(folders) > 1:
+            Folder(spark, folders.pop(0)).remove()
+        return spark.read.schema(rows.schema).parquet(escape_glob(folders[0]))
+
+    try:
+        yield store
+    finally:
+        for folder in folders:
+            Folder(spark, folder).remove()
+
+
 def tidy(keep_last: bool) -> Callable[[Callable], Callable]:
     """Makes a function of a DataFrame remove the steps that it has stored when it returns.
 

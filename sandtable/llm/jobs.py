@@ -1,7 +1,8 @@
 """The corpus jobs. Each applies one operator, with its usual settings, to a data folder.
 
 The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``, ``source``),
-``labels.parquet`` (``doc_id``, ``toxic``) and ``embeddings.parquet`` (``vec_id``, ``embedding``).
+``labels.parquet`` (``doc_id``, ``toxic``, ``quality``) and ``embeddings.parquet`` (``vec_id``,
+``embedding``).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from sandtable.llm import (
     bpe,
+    clustering,
+    divergence,
     exact_dedup,
     jaccard_join,
     language_id,
     line_dedup,
     mixing,
     neighbours,
+    quality,
     recipe,
     substring_dedup,
     toxicity,
@@ -97,5 +101,34 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, every: int = 50) -> D
     return neighbours.search(vectors, vectors.where(F.col("vec_id") % every == 0), k=5)
 
 
+def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document for quality, having learned from four fifths of the labels."""
+    docs = read(spark, data_dir, "documents")
+    network = quality.train(docs, read(spark, data_dir, "labels").where(~_in_fold(0, 5)))
+    return quality.score(docs, network).select(
+        "doc_id",
+        _in_fold(0, 5).alias("held_out"),
+        "score",
+        (F.col("score") >= recipe.GOOD_FROM).cast("int").alias("predicted"),
+    )
+
+
+def audit_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each language and source, the other sources and the terms that set it apart."""
+    return divergence.audit(read(spark, data_dir, "documents"), min_documents=3, top_terms=200)
+
+
+def cluster_embeddings(
+    spark: SparkSession, data_dir: str, k: int = 40, dimensions: int = 64, rounds: int = 5
+) -> DataFrame:
+    """Give each embedding its k-means cluster, with the inertias and a digest of the centroid."""
+    found = clustering.cluster(read(spark, data_dir, "embeddings"), k, dimensions, rounds, seed=2)
+    digest = F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)
+    clusters = found.clusters().withColumn("centroid_sha256", digest)
+    return found.assigned.join(F.broadcast(clusters), "cluster", "left").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256"
+    )
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -55,3 +55,68 @@ WITH RECURSIVE shingles AS (
 )
 SELECT doc_id, n_shingles, min(target) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL"""
+
+SOURCE_DIVERGENCE = rf"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        regexp_extract_all(coalesce({_ASCII_LOWER}, ''), '[^\x00-\x40\x5B-\x60\x7B-\x7F]+') AS terms
+    FROM documents
+), uses AS (
+    SELECT doc, lang, source, unnest(terms) AS term FROM docs
+), kept AS (
+    SELECT lang, term,
+        1 + 1000000000 * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang) AS q
+    FROM uses GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), shares AS (
+    SELECT lang, source, term, q, count(doc) AS used,
+        1 + 1000000000 * (used + 1) // sum(count(doc) + 1) OVER (PARTITION BY lang, source) AS p
+    FROM (SELECT DISTINCT lang, source FROM docs)
+        LEFT JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY lang, source, term, q
+), priced AS (
+    SELECT a.lang, a.source, 'pair' AS part, b.source AS item,
+        sum((a.p - b.p) * (a.p - b.p) // b.p)::BIGINT AS value
+    FROM shares a JOIN shares b
+        ON a.lang = b.lang AND a.term IS NOT DISTINCT FROM b.term AND a.source <> b.source
+    GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // q)::BIGINT
+    FROM shares WHERE used > 0 AND p > q
+)
+SELECT *,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INTEGER AS rank
+FROM priced QUALIFY part = 'pair' OR rank <= 200"""
+
+_ASSIGNMENT = """, assigned{0} AS MATERIALIZED (
+    SELECT vec_id, cluster, sum((x - centre) * (x - centre))::BIGINT AS distance
+    FROM points JOIN centroids{0} USING (place) GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)"""
+_UPDATE = """, centroids{1} AS MATERIALIZED (
+    SELECT cluster, place, coalesce((total - (total % n + n) % n) // n, centre)::BIGINT AS centre
+    FROM centroids{0} LEFT JOIN (
+        SELECT cluster, place, sum(x) AS total, count(*) AS n
+        FROM assigned{0} JOIN points USING (vec_id) GROUP BY ALL
+    ) USING (cluster, place)
+)"""
+_ROUNDS = "".join((_ASSIGNMENT + _UPDATE).format(n, n + 1) for n in range(5))
+
+EMBEDDING_CLUSTERS = f"""
+WITH kept AS (
+    SELECT vec_id, embedding, row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1 AS lot
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64
+), points AS MATERIALIZED (
+    SELECT vec_id, lot, generate_subscripts(embedding, 1) AS place,
+        floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM kept
+), centroids0 AS (
+    SELECT lot::INTEGER AS cluster, place, x AS centre FROM points WHERE lot < 40
+){_ROUNDS}{_ASSIGNMENT.format(5)}
+SELECT vec_id, cluster, distance,
+    sum(distance) OVER (PARTITION BY cluster)::BIGINT AS cluster_inertia,
+    sum(distance) OVER ()::BIGINT AS inertia, centroid_sha256
+FROM assigned5 JOIN (
+    SELECT cluster, sha256(string_agg(centre, ',' ORDER BY place)) AS centroid_sha256
+    FROM centroids5 GROUP BY cluster
+) USING (cluster)"""

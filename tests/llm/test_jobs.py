@@ -17,6 +17,8 @@ STATEMENTS = {
     jobs.find_exact_copies: jobs_sql.EXACT_COPIES,
     jobs.remove_repeated_passages: jobs_sql.REPEATED_PASSAGES,
     jobs.group_near_copies: jobs_sql.NEAR_COPY_GROUPS,
+    jobs.audit_source_divergence: jobs_sql.SOURCE_DIVERGENCE,
+    jobs.cluster_embeddings: jobs_sql.EMBEDDING_CLUSTERS,
 }
 
 
@@ -28,7 +30,8 @@ def folder(samples):
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_sql(spark, folder, job):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         assert_rows(job(spark, folder), connection.sql(STATEMENTS[job]).to_arrow_table())
 
 
