@@ -57,6 +57,7 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
     hint, default = parameter.annotation, parameter.default
     kind = (get_args(hint) or (hint,))[0]
     option = "--" + parameter.name.replace("_", "-")
+    count = "+" if get_origin(hint) is Sequence else None
     if default is parameter.empty and not parameter.name.endswith("_dir"):
         parser.add_argument(parameter.name)
     elif default is parameter.empty:
@@ -69,9 +70,8 @@ def _add_parameter(parser: argparse.ArgumentParser, parameter: inspect.Parameter
         parser.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
     elif kind is datetime:
         # A scheduled run must not fall back on the library's fixed reporting time.
-        parser.add_argument(option, type=datetime.fromisoformat, required=default is not None)
+        parser.add_argument(option, type=kind.fromisoformat, nargs=count, required=bool(default))
     else:
-        count = "+" if get_origin(hint) is Sequence else None
         parser.add_argument(option, type=kind, nargs=count, default=default)
 
 

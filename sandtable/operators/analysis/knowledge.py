@@ -8,7 +8,7 @@ from sandtable.operators import recordings
 from sandtable.operators.wire import protobuf
 
 
-def picture(objects: DataFrame) -> DataFrame:
+def picture(objects: DataFrame, body_bytes: int | None = None) -> DataFrame:
     """Each knowledge group's last word on each unit. A partial update erases nothing."""
     updated, destroyed = ["knowledge_id", "knowledge_group_id"], [
         "destroyed_id", "destroyed_group_id"
@@ -17,6 +17,7 @@ def picture(objects: DataFrame) -> DataFrame:
     frames = protobuf.decode(
         recordings.files(objects, "PROTO", "session_folder", "file_order"),
         [*updated, *destroyed, "pertinence", "has_position", *place],
+        longest=body_bytes,
     )
     # One message may carry both an update and a destruction, each about its own unit.
     subjects = F.stack(F.lit(2), F.lit(True), *updated, F.lit(False), *destroyed)

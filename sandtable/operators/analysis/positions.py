@@ -118,23 +118,26 @@ def utm_positions(objects: DataFrame) -> DataFrame:
     )
 
 
-def _located_updates(files: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
-    updates = protobuf.decode(files, ["has_position", "latitude", "longitude", *fields])
+def _located_updates(files: DataFrame, body_bytes: int | None, *fields: str) -> DataFrame:
+    wanted = ["has_position", "latitude", "longitude", *fields]
+    updates = protobuf.decode(files, wanted, longest=body_bytes)
     return updates.where("has_position AND abs(latitude) <= 90 AND abs(longitude) <= 180")
 
 
-def _units(objects: DataFrame, fields: Sequence[str]) -> DataFrame:
+def _units(objects: DataFrame, fields: Sequence[str], body_bytes: int | None) -> DataFrame:
     """Located updates with their position in radians and as earth-centred ``x``, ``y``, ``z``."""
     files = recordings.files(objects, "PROTO", "object_key")
     position = Geodetic.from_degrees("latitude", "longitude", "height")
-    updates = _located_updates(files, ["height", *fields]).where(is_finite("height"))
+    updates = _located_updates(files, body_bytes, "height", *fields).where(is_finite("height"))
     return updates.withColumns(position._asdict() | geodesy.to_ecef(position).columns())
 
 
-def knowledge_locations(objects: DataFrame, scene_origin: str) -> DataFrame:
+def knowledge_locations(
+    objects: DataFrame, scene_origin: str, body_bytes: int | None = None
+) -> DataFrame:
     """Protobuf positions as earth-centred metres, also relative to a scene's origin."""
     in_scene = Vector.named() - geodesy.to_ecef(Geodetic.from_text(scene_origin))
-    return _units(objects, ["knowledge_id"]).select(
+    return _units(objects, ["knowledge_id"], body_bytes).select(
         *LOCATION,
         "knowledge_id",
         *Vector.named(),
@@ -143,17 +146,17 @@ def knowledge_locations(objects: DataFrame, scene_origin: str) -> DataFrame:
     )
 
 
-def knowledge_poses(objects: DataFrame) -> DataFrame:
+def knowledge_poses(objects: DataFrame, body_bytes: int | None = None) -> DataFrame:
     """DIS orientation angles of level protobuf units, and the point one second ahead of them."""
     level = Vector(F.radians(F.col("heading") % 360), F.lit(0.0), F.lit(0.0))
     forward = geodesy.turned_axes(Vector.of(*ORIENTATION)).x
     ahead = Vector.named() + forward * F.col("speed")
-    return with_orientation(_units(objects, ["heading", "speed"]), level).select(
+    return with_orientation(_units(objects, ["heading", "speed"], body_bytes), level).select(
         *LOCATION, *ORIENTATION, *ahead.alias("ahead_x", "ahead_y", "ahead_z")
     )
 
 
-def density(objects: DataFrame) -> DataFrame:
+def density(objects: DataFrame, body_bytes: int | None = None) -> DataFrame:
     """Points of both recording formats per exercise and grid cell."""
 
     def in_cells(latitude: Column, longitude: Column) -> list[Column]:
@@ -163,7 +166,7 @@ def density(objects: DataFrame) -> DataFrame:
         ]
 
     states = with_geodetic(placed_states(recordings.exercise_files(objects, "DIS"), ["entity"]))
-    updates = _located_updates(recordings.exercise_files(objects, "PROTO"))
+    updates = _located_updates(recordings.exercise_files(objects, "PROTO"), body_bytes)
     dis_points = states.select(
         "exercise_id", *in_cells(F.degrees("latitude"), F.degrees("longitude")), "entity"
     )

@@ -1,37 +1,65 @@
 """Merging what has landed in the input into a catalog that jobs have changed in the meantime.
 
-This is a three-way merge. Each object, metadata file and manifest id is reduced to its ``place``
+This is a three-way merge. Each object, metadata file and manifest entry is reduced to its ``place``
 (bucket or list), its ``name`` and a hash of its ``state``. The states that the input had when it
-was last seen tell which side has changed since, so a delete or a move is never undone.
+was last seen tell which side has changed since, so a delete or a move is never undone. The
+entries of one id are told apart by their ``variant``.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
+from sandtable.functions.times import as_utc, instant
 from sandtable.operators.catalog import manifest
 
 ADDED, CHANGED, REMOVED, CONFLICT = "added", "changed", "removed", "conflict"
 
-_ITEM = ["place", "name"]
+_ITEM = ["place", "name", "variant"]
+
+
+def _only_variant() -> Column:
+    return F.lit(0).cast("bigint")
+
+
+def _entry_variant() -> Column:
+    """A hash of an entry's data and of how often its id stands in the list with that data so far."""
+    alike = Window.partitionBy("list_name", "entry_id", "entry_data").orderBy("entry_no")
+    return F.xxhash64(F.to_json("entry_data"), F.row_number().over(alike))
+
+
+def before(rows: DataFrame, moment: datetime) -> DataFrame:
+    """The objects, metadata files or manifest entries that had landed before a moment.
+
+    An entry's times are compared as ISO text without trailing zeros, and a null is no obstacle.
+    """
+    if "entry_data" in rows.columns:
+        text = re.sub(r"(T00)?(:00)*\Z", "", as_utc(moment).replace(tzinfo=None).isoformat())
+        latest = F.greatest("entry_data.created_at", "entry_data.processed_at")
+        return rows.where(latest.isNull() | (latest < text))
+    return rows.where(F.col("modified_at") < instant(moment)) if "modified_at" in rows.columns else rows
 
 
 def object_states(listing: DataFrame) -> DataFrame:
     """The state of each listed object: its size and time of change."""
     state = F.xxhash64("size_bytes", "modified_at")
-    return listing.select("bucket_name", "object_key", state).toDF(*_ITEM, "state")
+    return listing.select("bucket_name", "object_key", _only_variant(), state).toDF(*_ITEM, "state")
 
 
 def file_states(files: DataFrame) -> DataFrame:
     """The state of each metadata file: its text."""
     state = F.xxhash64("body")
-    return files.select(F.lit(keys.EXERCISES), "exercise_id", state).toDF(*_ITEM, "state")
+    item = F.lit(keys.EXERCISES), "exercise_id", _only_variant()
+    return files.select(*item, state).toDF(*_ITEM, "state")
 
 
 def entry_states(entries: DataFrame) -> DataFrame:
-    """The state of each id in a list: how often it stands there, and with which data last."""
-    state = F.xxhash64(F.count("*"), F.to_json(F.max_by("entry_data", "entry_no")))
-    return entries.groupBy("list_name", "entry_id").agg(state).toDF(*_ITEM, "state")
+    """The state of each entry. It never changes: an entry with other data is another entry."""
+    item = "list_name", "entry_id", _entry_variant()
+    return entries.select(*item, F.lit(0)).toDF(*_ITEM, "state")
 
 
 def compare(landed: DataFrame, seen: DataFrame, saved: DataFrame | None = None) -> DataFrame:
@@ -102,5 +130,6 @@ def _touched(
 ) -> DataFrame:
     """The rows of the items that are to follow the input, or with ``left_anti`` the others."""
     items = compared.where(F.col("change") != CONFLICT).select(_ITEM)
-    named = rows.select("*", place, name).toDF(*rows.columns, *_ITEM)
+    variant = _entry_variant() if name == "entry_id" else _only_variant()
+    named = rows.select("*", place, name, variant).toDF(*rows.columns, *_ITEM)
     return named.join(items, _ITEM, how).drop(*_ITEM)

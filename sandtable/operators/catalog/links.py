@@ -16,9 +16,20 @@ NO_SUCH_FOLDER = "Simulation data folder not found or empty"
 NOTHING_MOVED = "No folders were moved"
 
 
+def _folder(path: Column) -> Column:
+    return F.when(path.startswith(keys.STAGING), path).otherwise(keys.path(keys.STAGING, path))
+
+
+def named_folders(requests: DataFrame) -> DataFrame:
+    """Each staging ``folder`` that a request asks to link or delete, with its ``requested_at``."""
+    deleted = F.array(keys.path(keys.STAGING, F.col("target_id")))
+    named = F.when(is_kind(LINK), F.transform("input_paths", _folder))
+    named = named.when(is_kind(DELETE_STAGING), deleted)
+    return requests.select("requested_at", F.explode(named).alias("folder"))
+
+
 def _requested_paths(requests: DataFrame) -> DataFrame:
-    path = F.col("path")
-    folder = F.when(path.startswith(keys.STAGING), path).otherwise(keys.path(keys.STAGING, path))
+    folder = _folder(F.col("path"))
     return (
         requests.where(is_kind(LINK))
         .select("*", F.posexplode("input_paths").alias("place", "path"))
@@ -55,34 +66,44 @@ def resolve(requests: DataFrame, exercises: DataFrame, listing: DataFrame) -> Da
     A folder moves at most once, so the sequence comes down to one aggregate: its first
     eligible claim wins, unless a request to delete the folder came before.
     """
+    paths = claims(requests, exercises)
+    winners = (
+        paths.where("has_exercise AND NOT was_linked")
+        .groupBy("folder")
+        .agg(F.min(F.struct("position", "exercise_id", "life")).alias("winner"))
+        .join(_staged_folders(requests, listing), "folder")
+        .where("deleted_at IS NULL OR winner.position.request < deleted_at")
+    )
+    return outcomes(paths, winners.select("folder", "winner.*", "objects"))
+
+
+def claims(requests: DataFrame, exercises: DataFrame) -> DataFrame:
+    """Every path of the link requests, and whether the stored exercise ``was_linked`` to it."""
     stored_links = exercises.select(
         "exercise_id",
         F.explode(F.array_distinct("simulations.originalPath")).alias("folder"),
         F.lit(True).alias("is_stored"),
     )
-    paths = (
+    return (
         _requested_paths(requests)
         .join(stored_links, ["exercise_id", "folder"], "left")
         .withColumn("was_linked", F.isnotnull("is_stored") & F.isnull("life"))
     )
-    winners = (
-        paths.where("has_exercise AND NOT was_linked")
-        .groupBy("folder")
-        .agg(F.min(F.struct("position", "exercise_id", "life")).alias("winner"))
-        .join(_staged_folders(requests, listing), "folder")
-        .where("deleted_at IS NULL OR winner.position.request < deleted_at")
-    )
-    moved = F.expr("winner.position <=> position")
-    moved_here_before = F.expr(
-        "winner.position < position AND winner.exercise_id = exercise_id AND winner.life <=> life"
-    )
+
+
+def outcomes(paths: DataFrame, winners: DataFrame) -> DataFrame:
+    """The outcome of all ``claims``, given the ``position`` at which a folder moves to a life of an
+    exercise, and how many of the listing's ``objects`` move then."""
+    claim = F.struct("folder", "exercise_id", "life").alias("claim")
+    winners = winners.select(claim, F.col("position").alias("won_at"), "objects")
+    moved, moved_here_before = F.expr("won_at <=> position"), F.expr("won_at < position")
     outcome = (
         F.when(~F.col("has_exercise"), NOT_FOUND)
         .when(F.col("was_linked") | moved_here_before, ALREADY_LINKED)
         .when(moved, MOVED)
         .otherwise(NO_SUCH_FOLDER)
     )
-    return lookup(paths, winners, "folder", "left").select(
+    return lookup(paths.select("*", claim), winners, "claim", "left").select(
         "request_id",
         "path_no",
         "exercise_id",

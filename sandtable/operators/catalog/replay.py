@@ -38,9 +38,21 @@ class Catalog(NamedTuple):
 
 def replay(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, Catalog]:
     """Each request with its ``error``, if any, and the catalog after all of them."""
-    stored = materialize(metadata.readable(catalog.files))
-    checked = materialize(requests.admitted_in_order(requests.validated(log), stored))
+    stored, checked = admit(log, catalog.files)
     paths = materialize(links.resolve(checked, stored, catalog.listing))
+    return apply(checked, stored, paths, catalog)
+
+
+def admit(log: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored exercises, and the requests as checked against them and each other."""
+    stored = materialize(metadata.readable(files))
+    return stored, materialize(requests.admitted_in_order(requests.validated(log), stored))
+
+
+def apply(
+    checked: DataFrame, stored: DataFrame, paths: DataFrame, catalog: Catalog
+) -> tuple[DataFrame, Catalog]:
+    """The rest of ``replay``, once the outcomes of the link requests' ``paths`` are known."""
     moves = links.moves(paths)
 
     endings = materialize(
@@ -76,7 +88,8 @@ def replay(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, Catalog]:
     )
     entries = manifest.remove(entries, unstaged, manifest.STAGING)
 
-    arrived = folders.moved_objects(catalog.listing, after_last_delete(moves, "position.request"))
+    lasting = after_last_delete(moves.where("objects_moved > 0"), "position.request")
+    arrived = folders.moved_objects(catalog.listing, lasting)
     uploaded = edits.uploaded_objects(after_last_delete(accepted(checked, UPLOAD), "position"))
     listing = folders.remove(catalog.listing, keys.EXERCISES, deleted)
     listing = folders.remove(listing, keys.STAGING, unstaged)

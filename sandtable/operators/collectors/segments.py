@@ -2,24 +2,18 @@
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
 from sandtable.functions.times import floor_time
 from sandtable.operators import packing
 from sandtable.operators.collectors.feed import DIS_PORT, EVENT_ORDER
-from sandtable.operators.collectors.sessions import GRACE, SESSION
 
 FLUSH_INTERVAL = timedelta(seconds=30)
 # Parts are cut at half this size, so only a segment that is oversized has several.
 PART_BYTES = 2 * keys.MAX_FILE_BYTES
 
-SEGMENT = [*SESSION, "window_start"]
-INDEX_SCHEMA = """
-    collector_id bigint, session_start timestamp, window_start timestamp, segment_no int,
-    file_name string, first_at timestamp, messages bigint, size_bytes bigint, source_key string"""
-
 
 def file_name(port: str, number: Column) -> Column:
     """The name of a session's segment."""
@@ -27,63 +21,24 @@ def file_name(port: str, number: Column) -> Column:
     return F.printf(name, number)
 
 
-def source_key(time: str, revision: Column, ending: Column) -> Column:
-    """A key for recorded bytes. It starts with their time, so that recent ones are neighbours."""
-    name = F.concat_ws("-", F.unix_micros(time), "collector_id", revision)
-    return keys.path(keys.RECORDED, F.concat(name, ending))
-
-
-def _with_payload(events: DataFrame) -> DataFrame:
-    return events.where(F.col("bytes") > 0)
-
-
-def revised_index(index: DataFrame, new_events: DataFrame, revised: DataFrame) -> DataFrame:
-    """The segments that the ``revised`` sessions need for their indexed and their new messages.
-
-    Messages of one grace-long slot share both session and segment, so only one row per slot
-    is matched with the session that started last before it. A segment only ever gains messages,
-    so its first time and their number identify its bytes.
-    """
-    totals = [
-        F.min("first_at").alias("first_at"),
-        F.sum("messages").alias("messages"),
-        F.sum("size_bytes").alias("size_bytes"),
-    ]
-    counted = ("collector_id", "first_at", "messages", "size_bytes")
-    arrived = _with_payload(new_events).selectExpr("collector_id", "received_at", "1", "bytes")
-    slot = floor_time("first_at", GRACE)
-    slots = arrived.toDF(*counted).groupBy("collector_id", slot).agg(*totals)
-    starts = revised.select(
-        "collector_id",
-        F.col("session_start").alias("first_at"),
-        F.struct("session_start", "session_end", "opening.port", "folder").alias("session"),
-    )
-    timeline = Window.partitionBy("collector_id").orderBy("first_at")
-    segment_no = F.row_number().over(Window.partitionBy(*SESSION).orderBy("window_start"))
-    ending = F.regexp_extract("file_name", r"\.\w+", 0)
-    return (
-        slots.select(*counted)
-        .union(index.select(*counted))
-        .unionByName(starts, allowMissingColumns=True)
-        .withColumn("session", F.last("session", ignorenulls=True).over(timeline))
-        .where(F.isnotnull("messages"))
-        .withColumn("window_start", floor_time("first_at", FLUSH_INTERVAL))
-        .groupBy("collector_id", "session", "window_start")
-        .agg(*totals)
-        .select(*counted, "session.*", "window_start")
-        .withColumn("segment_no", segment_no)
-        .withColumn("file_name", file_name("port", F.col("segment_no")))
-        .withColumn("source_key", source_key("first_at", F.col("messages"), ending))
-    )
+def source_key(time: str, kind: str) -> Column:
+    """A key for the bytes that a ``batch`` records. It starts with their time, so that recent
+    ones are neighbours."""
+    name = F.concat_ws("-", F.unix_micros(time), "collector_id", "batch", F.lit(kind))
+    return keys.path(keys.RECORDED, name)
 
 
 def assemble(index: DataFrame, events: DataFrame) -> DataFrame:
-    """The bytes of the segments in a ``revised_index``, as packed parts by ``source_key``."""
+    """The bytes of indexed segments as packed parts, from the events of the batches up to each
+    segment's ``intake``."""
+    file = ["source_key", "object_key", "file_bytes"]
+    index = index.withColumnRenamed("size_bytes", "file_bytes")
+    index = index.select(*file, "collector_id", "window_start", "first_at", "session_end", "intake")
     pieces = (
-        _with_payload(events)
+        events.where(F.col("bytes") > 0)
         .withColumn("window_start", floor_time("received_at", FLUSH_INTERVAL))
         .join(index, ["collector_id", "window_start"])
-        .where(F.col("received_at").between(F.col("session_start"), F.col("session_end")))
+        .where("received_at BETWEEN first_at AND session_end AND batch <= intake")
         .withColumnRenamed("payload", "content")
     )
-    return packing.pack(pieces, ["source_key"], EVENT_ORDER, [], PART_BYTES)
+    return packing.pack(pieces, file, EVENT_ORDER, [], PART_BYTES)

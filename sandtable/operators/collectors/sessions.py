@@ -1,7 +1,7 @@
 """Recording sessions: a collector's connections that overlap or follow each other closely.
 
 Connections and sessions share one shape, the *span*, whose columns can all be merged. So the
-same two aggregates build sessions from scratch and fold a micro-batch into stored ones.
+same two aggregates build sessions from scratch and fold a micro-batch into stored bursts.
 """
 
 from collections.abc import Sequence
@@ -28,12 +28,9 @@ _MERGE = {
     "session_start": F.min,
     "session_end": F.max,
     "opening": F.min,
-    "place": F.min,
-    "is_new": F.max,
     "connections": F.sum,
     "messages": F.sum,
     "total_bytes": F.sum,
-    "addresses": lambda name: F.array_distinct(F.flatten(F.collect_set(name))),
     "sources": lambda name: F.flatten(F.collect_list(name)),
 }
 
@@ -54,23 +51,9 @@ def connections(distinct_sized: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("connections"),
         F.count("bytes").alias("messages"),
         or_else(F.sum("bytes"), 0).alias("total_bytes"),
-        F.array(opening["client_ip"]).alias("addresses"),
     )
 
 
-def continued(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """Stretch the spans of new events to the time ``seen_at`` of connections already known.
-
-    That ties them to the session that holds the connection, which has counted it already.
-    """
-    tied = {
-        "session_start": F.least("session_start", "seen_at"),
-        "session_end": F.greatest("session_end", "seen_at"),
-        "connections": F.isnull("seen_at").cast("bigint"),
-    }
-    return arrived.join(known, CONNECTION, "left").withColumns(tied).drop("seen_at")
-
-
 def reopened(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored sessions that new spans could extend or merge."""
     earliest = spans.groupBy("collector_id").agg(F.min("session_start").alias("earliest"))
@@ -78,13 +61,6 @@ def reopened(stored: DataFrame, spans: DataFrame) -> DataFrame:
     return stored.join(earliest, "collector_id").where(in_reach).drop("earliest")
 
 
-def changed(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored sessions that new spans do extend or merge."""
-    near, extent = reopened(stored, spans), [*SESSION, "session_end"]
-    both = near.selectExpr(*extent, "false AS is_new").union(spans.selectExpr(*extent, "true"))
-    return near.join(merge_spans(both).where("NOT is_new"), SESSION, "left_anti")
-
-
 def _merge_by(spans: DataFrame, group: Sequence[ColumnOrName]) -> DataFrame:
     merged = [merge(name).alias(name) for name, merge in _MERGE.items() if name in spans.columns]
     return spans.groupBy(*group).agg(*merged)
@@ -111,7 +87,7 @@ def rebuild(events: DataFrame) -> DataFrame:
     """All sessions of the feed, numbered per collector, with the source of each connection."""
     source = F.array(F.struct("session_start", "connection_id", "opening.client_ip"))
     in_time = Window.partitionBy("collector_id").orderBy("session_start")
-    spans = connections(sized(events).distinct()).withColumn("sources", source).drop("addresses")
+    spans = connections(sized(events).distinct()).withColumn("sources", source)
     return merge_spans(spans).select(
         "collector_id",
         F.row_number().over(in_time).cast("bigint").alias("session_no"),

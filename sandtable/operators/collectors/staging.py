@@ -1,69 +1,67 @@
-"""What recorded sessions put into the lake: a folder, its files and a manifest entry."""
+"""What recorded sessions put into the lake: a folder, its files and a manifest entry.
+
+The recorder logs *changes*: a session as some ``batch`` left it, with the segments that were new in
+that batch. A session is identified by its first event, so one that gains an earlier event or joins
+the session before is withdrawn.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.functions.times import iso_text
-from sandtable.operators.catalog import manifest
+from sandtable.functions.times import floor_time, iso_text
+from sandtable.operators.catalog import folders, manifest
 from sandtable.operators.collectors import segments, sessions
 from sandtable.operators.collectors.feed import DIS_PORT
 from sandtable.operators.collectors.sessions import SESSION, SESSION_SCHEMA
+from sandtable.sources.batch_log import latest
+
+REVISED, WITHDRAWN, CLOSED = "revised", "withdrawn", "closed"
 
-# A session with its place in the lake. ``source_key`` is that of its metadata file.
-PLACED_SCHEMA = f"{SESSION_SCHEMA}, folder string, entry_no bigint, source_key string"
-ENTRY_ORDER = ["session_start", "collector_id"]
+# ``source_key`` and ``size_bytes`` are those of the session's metadata file.
+CHANGE_SCHEMA = f"""{SESSION_SCHEMA},
+    session_id bigint, segments int, status string, is_closed boolean, since timestamp,
+    new_segments array<struct<
+        segment_no:int, first_at:timestamp, messages:bigint, size_bytes:bigint>>,
+    holder bigint, folder string, entry_no bigint, source_key string, size_bytes bigint,
+    batch bigint"""
+ENTRY_ORDER = ["session_start", "collector_id", "session_id", "status"]
 
 
 def _own_path() -> Column:
     return keys.session_path("opening.client_ip", "session_start")
 
 
-def with_places(reopened: DataFrame, listed: DataFrame, spans: DataFrame) -> DataFrame:
-    """Reopened sessions, with the ``place`` where the listing now has them, and the new spans."""
-    now = listed.select("source_key", keys.parent("object_key").alias("listed_in"))
-    folder = F.coalesce(
-        "listed_in", F.when(F.col("folder").startswith(keys.STAGING), F.col("folder"))
-    )
-    is_linked = folder.startswith(f"{keys.EXERCISES}/").eqNullSafe(True)
-    place = F.struct(
-        (~is_linked).alias("waits"),
-        "session_start",
-        _own_path().alias("path"),
-        folder.alias("folder"),
-    )
-    spans = spans.drop("connection_id")
-    known = reopened.join(now, "source_key", "left").select(*spans.columns, place.alias("place"))
-    return known.unionByName(spans, allowMissingColumns=True)
+def _has(status: str) -> Column:
+    return F.col("status") == status
 
 
-def placed(merged: DataFrame, stored: DataFrame) -> DataFrame:
-    """Give each merged session its ``folder``.
+def _segment_names() -> Column:
+    slots = F.array_repeat(F.lit(0), "segments")
+    return F.transform(slots, lambda _, place: segments.file_name("opening.port", place + 1))
 
-    It stays where its first linked part is, or where it was if it still opens the same way. If one
-    client opens sessions at several collectors in the same second, all folders but the first get
-    the collector's id as a suffix.
+
+def placed(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Give each change its ``folder``, given the ``earlier`` ones that reach back to its start.
+
+    If one client opens sessions at several collectors in the same second, the first to be logged is
+    the ``holder`` of the path, and each other gets a folder inside it.
     """
-    taken = stored.groupBy(F.col("folder").alias("path")).agg(F.min("collector_id").alias("holder"))
+    taken = earlier.where(~_has(CLOSED)).groupBy(_own_path().alias("path"))
+    named = changes.withColumn("path", _own_path())
+    named = named.join(taken.agg(F.min("holder").alias("holder")), "path", "left")
     holder = F.coalesce("holder", F.min("collector_id").over(Window.partitionBy("path")))
-    fresh = F.concat_ws("-", "path", F.nullif(F.col("collector_id"), holder))
-    kept = F.when(
-        ~F.col("place.waits") | (F.col("place.path") == F.col("path")), F.col("place.folder")
-    )
-    named = merged.withColumn("path", _own_path()).join(taken, "path", "left")
-    return named.withColumn("folder", F.coalesce(kept, fresh)).drop("path", "holder", "place")
+    inner = F.concat(F.lit("collector-"), F.nullif("collector_id", "holder"))
+    named = named.withColumn("holder", holder)
+    return named.withColumn("folder", F.concat_ws("/", "path", inner)).drop("path")
 
 
-def with_metadata(placed_sessions: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """Add each session's metadata file as a packed part, under a ``source_key`` for its content.
+def with_metadata(changes: DataFrame, with_segments: bool) -> DataFrame:
+    """Add the ``content``, ``source_key`` and ``size_bytes`` of each session's metadata file.
 
     Some members are named after the session's protocol.
     """
-    is_dis, names = F.col("opening.port") == DIS_PORT, F.lit(None).cast("array<string>")
-    if index is not None:
-        placed_sessions = placed_sessions.join(index.groupBy(SESSION).count(), SESSION, "left")
-        slots = F.array_repeat(F.lit(0), F.coalesce("count", F.lit(0)).cast("int"))
-        names = F.transform(slots, lambda _, place: segments.file_name("opening.port", place + 1))
+    is_dis, names = F.col("opening.port") == DIS_PORT, F.when(F.lit(with_segments), _segment_names())
     members = {
         "sessionStart": iso_text("session_start"),
         "sessionEnd": iso_text("session_end"),
@@ -82,47 +80,121 @@ def with_metadata(placed_sessions: DataFrame, index: DataFrame | None = None) ->
         "protoFiles": F.when(~is_dis, names),
     }
     body = F.to_json(F.struct(*[value.alias(name) for name, value in members.items()]))
-    digest = F.sha2("content", 256)
-    return placed_sessions.withColumn("content", body.cast("binary")).withColumns(
+    return changes.withColumn("content", body.cast("binary")).withColumns(
         {
-            "source_key": segments.source_key(
-                "session_end", F.left(digest, F.lit(16)), F.lit(".json")
-            ),
-            "part_no": F.lit(1),
+            "source_key": F.when(_has(REVISED), segments.source_key("session_end", "metadata")),
             "size_bytes": F.octet_length("content").cast("bigint"),
-            "sha256": digest,
         }
     )
 
 
-def listing(placed_sessions: DataFrame, index: DataFrame | None = None) -> DataFrame:
-    """The listing rows of the sessions' metadata files and of the segments in their ``index``."""
-    files = placed_sessions.select(
-        "folder",
-        F.lit(keys.SESSION_METADATA).alias("file_name"),
-        F.col("session_end").alias("at"),
+def small_files(changes: DataFrame) -> DataFrame:
+    """As packed parts: the metadata of revised sessions, and each file of a withdrawn one, empty."""
+    metadata = F.array(F.lit(keys.SESSION_METADATA))
+    names = F.when(_has(REVISED), metadata).when(_has(WITHDRAWN), F.concat(metadata, _segment_names()))
+    content = F.when(_has(REVISED), F.col("content")).otherwise(b"")
+    size = F.octet_length(content).cast("bigint")
+    return changes.withColumn("file_name", F.explode(names)).select(
         "source_key",
-        "size_bytes",
+        _object_key(),
+        size.alias("file_bytes"),
+        F.lit(1).alias("part_no"),
+        F.lit(0).cast("bigint").alias("start_offset"),
+        content.alias("content"),
+        size.alias("size_bytes"),
+        F.sha2(content, 256).alias("sha256"),
     )
-    if index is not None:
-        files = files.union(
-            index.select("folder", "file_name", "first_at", "source_key", "size_bytes")
-        )
-    return files.select(
-        keys.path(F.col("folder"), F.col("file_name")).alias("object_key"),
-        F.lit(keys.BRONZE).alias("bucket_name"),
-        "size_bytes",
-        F.col("at").alias("modified_at"),
-        "source_key",
+
+
+def _object_key() -> Column:
+    return keys.path(F.col("folder"), F.col("file_name")).alias("object_key")
+
+
+def _logged_segments(changes: DataFrame, *also: str) -> DataFrame:
+    rows = changes.select("session_id", "collector_id", "batch", *also, F.inline("new_segments"))
+    return rows.withColumn("source_key", segments.source_key("first_at", "segment"))
+
+
+def _named(index: DataFrame) -> DataFrame:
+    window = floor_time("first_at", segments.FLUSH_INTERVAL)
+    name = segments.file_name("opening.port", F.col("segment_no"))
+    return index.withColumns({"window_start": window, "file_name": name}).select("*", _object_key())
+
+
+def new_segments(changes: DataFrame) -> DataFrame:
+    """A row for each segment whose bytes one batch's changes call for."""
+    return _named(_logged_segments(changes, "session_end", "opening", "folder", "intake"))
+
+
+def current_sessions(changes: DataFrame) -> DataFrame:
+    """Each session that has not been withdrawn, as it was last revised."""
+    revisions = changes.where(~_has(CLOSED)).drop("new_segments")
+    return latest(revisions, ["session_id"]).where(_has(REVISED))
+
+
+def closed_sessions(changes: DataFrame) -> DataFrame:
+    """The current sessions that have not grown since they were closed."""
+    closings = changes.where("is_closed")
+    return current_sessions(changes).join(closings, ["session_id", "session_end"], "left_semi")
+
+
+def current_segments(changes: DataFrame, current: DataFrame) -> DataFrame:
+    """The segments of some ``current`` sessions."""
+    index = latest(_logged_segments(changes).drop("collector_id"), ["session_id", "segment_no"])
+    return _named(index.join(current.select("session_id", *SESSION, "opening", "folder"), "session_id"))
+
+
+def published(
+    listing: DataFrame, entries: DataFrame, changes: DataFrame, included: int
+) -> tuple[DataFrame, DataFrame]:
+    """A listing and a manifest that have ``included`` so many batches, with the later ones too.
+
+    A session that has been linked meanwhile is revised where it now is.
+    """
+    current = current_sessions(changes)
+    changed = current.where(F.col("batch") >= included)
+    if included:
+        earlier = changes.where(F.col("batch") < included)
+        former = current_sessions(earlier).join(current, ["session_id", "batch"], "left_anti")
+        changed = _where_linked(changed, former, listing)
+        old_segments = _logged_segments(earlier).join(former, "session_id", "left_semi")
+        outdated = former.select("source_key").union(old_segments.select("source_key"))
+        listing = listing.join(outdated, "source_key", "left_anti").select(listing.columns)
+        entries = entries.join(_entries(former), ["entry_no", "list_name"], "left_anti")
+    return folders.put(listing, _listing(changes, changed)), entries.unionByName(_entries(changed))
+
+
+def _where_linked(changed: DataFrame, former: DataFrame, listing: DataFrame) -> DataFrame:
+    """Give each session the folder of its first former part that is listed in an exercise."""
+    linked = listing.where(F.col("object_key").startswith(f"{keys.EXERCISES}/"))
+    parts = former.join(linked, "source_key").select(*SESSION, keys.parent("object_key").alias("in"))
+    in_time = Window.partitionBy("collector_id").orderBy("session_start", F.isnull("session_id"))
+    places = (
+        parts.unionByName(changed.select(*SESSION, "session_id"), allowMissingColumns=True)
+        .withColumn("session_id", F.last("session_id", ignorenulls=True).over(in_time))
+        .where(F.isnotnull("in"))
+        .groupBy("session_id")
+        .agg(F.min_by("in", "session_start").alias("in"))
     )
+    return changed.join(places, "session_id", "left").withColumn("folder", F.coalesce("in", "folder"))
+
+
+def _listing(changes: DataFrame, current: DataFrame) -> DataFrame:
+    def listed(files: DataFrame, time: str) -> DataFrame:
+        bucket, modified = F.lit(keys.BRONZE).alias("bucket_name"), F.col(time).alias("modified_at")
+        return files.select(_object_key(), bucket, "size_bytes", modified, "source_key")
+
+    metadata = current.withColumn("file_name", F.lit(keys.SESSION_METADATA))
+    index = current_segments(changes, current)
+    return listed(metadata, "session_end").union(listed(index, "first_at"))
 
 
-def entries(placed_sessions: DataFrame) -> DataFrame:
+def _entries(current: DataFrame) -> DataFrame:
     """The manifest entry of each session in staging, dated at the session's end."""
     data = manifest.entry_data(
         keys.STAGING, "entry_id", "opening.client_ip", iso_text("session_end")
     )
-    waiting = placed_sessions.withColumn("entry_id", keys.owner_in("folder", keys.STAGING))
+    waiting = current.withColumn("entry_id", keys.owner_in("folder", keys.STAGING))
     return waiting.where(F.isnotnull("entry_id")).select(
         "entry_no", F.lit(manifest.STAGING).alias("list_name"), "entry_id", data.alias("entry_data")
     )

@@ -1,5 +1,7 @@
 """Readable tables of the DIS messages in the object store."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +30,11 @@ def frame_headers(objects: DataFrame) -> DataFrame:
 
 def type_histogram(objects: DataFrame) -> DataFrame:
     """Frames, bytes and files per exercise and PDU type, and each type's share of the frames."""
-    per_file = dis.type_counts(recordings.exercise_files(objects, "DIS"))
+    per_file = dis.type_counts(recordings.exercise_files(objects, "DIS", "object_key"))
     per_type = per_file.groupBy("exercise_id", "pdu_type").agg(
         F.sum("frames").alias("frames"),
         F.sum("total_bytes").alias("total_bytes"),
-        F.count("*").alias("files"),
+        F.count_distinct("object_key").alias("files"),
     )
     names = [F.when(F.col("pdu_type") == code, body.name) for code, body in BODIES.items()]
     return per_type.select(
@@ -109,18 +111,29 @@ def emission_beams(objects: DataFrame) -> DataFrame:
 
 
 def event_times(objects: DataFrame) -> DataFrame:
-    """The absolute time of every frame with a clock, in sessions whose folder names a start.
+    """The absolute time of every frame with a clock, in sessions whose folder names a start."""
+    event_time = F.timestamp_millis("event_ms").alias("event_time")
+    return with_event_times(clocked_frames(objects)).select(*LOCATION, "clock_ms", event_time)
+
+
+def clocked_frames(objects: DataFrame, state_fields: Sequence[str] = ()) -> DataFrame:
+    """The frames that ``event_times`` can place, with some fields of those that are states."""
+    dated = objects.where(keys.session_start(keys.parent("object_key")).isNotNull())
+    return (
+        dis.timestamps(_files(dated), state_fields)
+        .select(*LOCATION, dis_clock("pdu_timestamp").alias("clock_ms"), *state_fields)
+        .where("object_key IS NOT NULL AND clock_ms IS NOT NULL")
+    )
+
+
+def with_event_times(frames: DataFrame) -> DataFrame:
+    """Add to all ``clocked_frames`` their ``event_ms`` since the epoch.
 
     Clocks restart every hour, so each frame is placed nearest to the one before it, and the
     first nearest to the session's start. These steps are summed within each file; only one
     row per file is then followed through the session.
     """
     start = keys.session_start(keys.parent("object_key"))
-    frames = (
-        dis.headers(_files(objects.where(start.isNotNull())))
-        .select(*LOCATION, dis_clock("pdu_timestamp").alias("clock_ms"))
-        .where("object_key IS NOT NULL AND clock_ms IS NOT NULL")
-    )
     in_file = Window.partitionBy("object_key").orderBy("byte_offset")
     step = clock_difference(F.lag("clock_ms").over(in_file), "clock_ms")
     frames = frames.withColumn("step", F.coalesce(step, F.lit(0)))
@@ -143,6 +156,5 @@ def event_times(objects: DataFrame) -> DataFrame:
         )
     )
     event_ms = F.col("start_ms") + F.sum("step").over(in_file)
-    return frames.join(file_starts, "object_key").select(
-        *LOCATION, "clock_ms", F.timestamp_millis(event_ms).alias("event_time")
-    )
+    timed = frames.join(file_starts, "object_key").withColumn("event_ms", event_ms)
+    return timed.drop("step", "start_ms")

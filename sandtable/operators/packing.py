@@ -14,7 +14,7 @@ from sandtable.operators.hints import clustered
 from sandtable.operators.wire.blobs import Blobs
 
 PART_BYTES = 64 * 1024 * 1024
-PART_SCHEMA = "part_no int, content binary, size_bytes bigint, sha256 string"
+PART_SCHEMA = "part_no int, start_offset bigint, content binary, size_bytes bigint, sha256 string"
 
 _Batches = Iterator[pa.RecordBatch]
 
@@ -51,18 +51,21 @@ def _parts(batches: _Batches, keys: Sequence[str], part_bytes: int) -> _Batches:
 
 def _with_digests(batches: _Batches, kept: Sequence[str]) -> _Batches:
     for parts in batches:
-        numbers, digests = [], []
+        numbers, starts, digests = [], [], []
         for opens_file, content in zip(parts["opens_file"].to_pylist(), parts["content"]):
             if opens_file:
-                number, digest = 0, hashlib.sha256()
+                number, start, digest = 0, 0, hashlib.sha256()
             number += 1
             digest.update(content.as_buffer())
             numbers.append(number)
+            starts.append(start)
+            start += content.as_buffer().size
             digests.append(digest.hexdigest())
         yield pa.RecordBatch.from_pydict(
             {
                 **{name: parts[name] for name in kept},
                 "part_no": pa.array(numbers, pa.int32()),
+                "start_offset": pa.array(starts, pa.int64()),
                 "content": parts["content"],
                 "size_bytes": pc.binary_length(parts["content"]).cast(pa.int64()),
                 "sha256": pa.array(digests, pa.string()),

@@ -36,8 +36,10 @@ def is_oversized() -> Column:
     return F.col("size_bytes") > keys.MAX_FILE_BYTES
 
 
-def with_size_limit(objects: DataFrame, max_file_bytes: int) -> DataFrame:
+def with_size_limit(objects: DataFrame, max_file_bytes: int | None) -> DataFrame:
     """The objects, marked so that the operators decode no recording above a size."""
+    if max_file_bytes is None:
+        return objects
     return objects.withColumn(_SIZE_LIMIT, F.lit(max_file_bytes))
 
 
@@ -55,7 +57,8 @@ def files(objects: DataFrame, kind: str, *columns: str) -> DataFrame:
     They are derived once per file here, rather than once per frame later.
     """
     derived = [_FROM_KEY[name]("object_key").alias(name) for name in columns]
-    return loadable(objects, kind).select(*derived, "content")
+    held = [name for name in ("piece", "content") if name in objects.columns]
+    return loadable(objects, kind).select(*derived, *held)
 
 
 def exercise_files(objects: DataFrame, kind: str, *columns: str) -> DataFrame:

@@ -45,11 +45,11 @@ def declarations(objects: DataFrame) -> DataFrame:
     )
 
 
-def audit_uploads(objects: DataFrame) -> DataFrame:
+def audit_uploads(objects: DataFrame, body_bytes: int | None = None) -> DataFrame:
     """Compare what each session's metadata declares with the files and frames that arrived."""
     stored = (
         dis.frame_counts(recordings.files(objects, "DIS", "object_key"))
-        .union(protobuf.frame_counts(recordings.files(objects, "PROTO", "object_key")))
+        .union(protobuf.frame_counts(recordings.files(objects, "PROTO", "object_key"), body_bytes))
         .withColumn("session_folder", keys.parent("object_key"))
         .withColumn("name", keys.file_name("object_key"))
     )
@@ -58,7 +58,7 @@ def audit_uploads(objects: DataFrame) -> DataFrame:
     per_name = (
         stored.unionByName(listed, allowMissingColumns=True)
         .groupBy("session_folder", "name")
-        .agg(F.max("frames").alias("frames"), *session)
+        .agg(F.sum("frames").alias("frames"), *session)
     )
     is_stored, is_listed = F.isnotnull("frames"), F.isnotnull("readable") & F.isnotnull("name")
     per_session = per_name.groupBy("session_folder").agg(
@@ -91,8 +91,12 @@ def compact(objects: DataFrame, part_bytes: int = packing.PART_BYTES) -> DataFra
     """
     file = ["session_folder", "file_order"]
     files = recordings.files(objects, "DIS", *file)
+    # Each piece of a large file takes a place of its own in the recording order.
+    start = or_else("piece.start_offset", 0) if "piece" in files.columns else F.lit(0)
+    place = {"file_order": F.struct("file_order", start.alias("start")), "opens_file": start == 0}
+    files = files.withColumns(place).drop("piece")
     survivors = (
-        dis.frame_digests(files)
+        dis.frame_digests(files.drop("opens_file"))
         .groupBy("digest", "length", "session_folder")
         .agg(F.min(recordings.recording_order()).alias("place"), F.count("*").alias("copies"))
         .groupBy("session_folder", F.col("place.file_order").alias("file_order"))
@@ -127,7 +131,7 @@ def _cut_survivors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(
             {
                 "session_folder": rows["session_folder"],
-                "source_files": rows["is_file"].cast(pa.int64()),
+                "source_files": rows["opens_file"].fill_null(False).cast(pa.int64()),
                 "source_bytes": blobs.ends - blobs.starts,
                 "frames_kept": kept,
                 "repeats_dropped": rows["repeats"].fill_null(0),

@@ -1,14 +1,24 @@
-"""Turning a binary column into rows, one Arrow batch at a time."""
+"""Turning a binary column into rows, one Arrow batch at a time.
+
+A value is a whole file, unless its row has a ``piece``. That says where in its file the value starts,
+how many bytes it answers for, how many frames precede it and how many bytes follow it.
+"""
 
 from array import array
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PIECE_TYPE = "struct<start_offset:bigint, span:bigint, frames_before:bigint, bytes_after:bigint>"
+
+# Decoded columns that count within a value, and the member of a piece that they continue.
+_CONTINUED = {"byte_offset": "start_offset", "frame_no": "frames_before"}
 _PADDING = bytes(32)
 _ROWS_PER_BATCH = 32_768
 
@@ -19,14 +29,16 @@ class Blobs:
     """The values of a binary column laid end to end; null reads as empty.
 
     Positions refer to the joined ``data``, so one NumPy call reads a field of every frame of
-    every file in the batch. Value ``i`` spans ``starts[i]`` to ``ends[i]``.
+    every file in the batch. Value ``i`` spans ``starts[i]`` to ``ends[i]``, and its file would
+    end at ``file_ends[i]``.
     """
 
-    def __init__(self, values: pa.Array):
+    def __init__(self, values: pa.Array, bytes_after: np.ndarray | int = 0):
         values = values.fill_null(b"").cast(pa.large_binary())
         _, offsets, data = values.buffers()
         bounds = np.frombuffer(offsets, np.int64)[values.offset :][: len(values) + 1]
         self.starts, self.ends = bounds[:-1], bounds[1:]
+        self.file_ends = self.ends + bytes_after
         self.data = b"".join((data or b"", _PADDING))
 
     def walk(self, stops_in: Callable[[bytes, int, int], Iterator[int]]) -> tuple[np.ndarray, ...]:
@@ -53,6 +65,14 @@ class Blobs:
         return ranges_and_gaps.take(np.arange(0, len(bounds) - 1, 2))
 
 
+Decoder = Callable[[Blobs], tuple[np.ndarray, Columns]]
+
+
+def covered_bytes(whole: Column) -> Column:
+    """How many bytes of its file a row answers for, given that number for a ``whole`` file."""
+    return F.coalesce("piece.span", whole)
+
+
 def places_in_groups(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For consecutive groups of these sizes, each member's group and its place in it from 0."""
     group = np.repeat(np.arange(len(sizes)), sizes)
@@ -68,30 +88,48 @@ def with_totals(
     return origin, {name: both[name].combine_chunks() for name in both.column_names}
 
 
-def expand(
-    rows: DataFrame, schema: str, decode: Callable[[Blobs], tuple[np.ndarray, Columns]]
-) -> DataFrame:
+def expand(rows: DataFrame, schema: str, decode: Decoder | Mapping[str, Decoder]) -> DataFrame:
     """Replace the binary column ``content`` by the rows decoded from it.
 
-    ``decode`` returns the input row of each output row, and at least the columns of
-    ``schema``. The other input columns are repeated, so select only those that are needed.
+    ``decode`` returns the input row of each output row, and columns of ``schema``; the rest are
+    null. There may be one for each ``file_kind``. The other input columns are repeated, so select
+    only those that are needed.
     """
-    kept = [name for name in rows.columns if name != "content"]
+    kept = [name for name in rows.columns if name not in ("content", "piece")]
     added = StructType.fromDDL(schema)
     result = StructType([rows.schema[name] for name in kept] + added.fields)
-    added_fields = list(to_arrow_schema(added))
+    fields = to_arrow_schema(added)
 
     def expand_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            origin, columns = decode(Blobs(batch["content"]))
-            for start in range(0, len(origin), _ROWS_PER_BATCH):
-                piece = slice(start, start + _ROWS_PER_BATCH)
-                repeated = {name: batch[name].take(origin[piece]) for name in kept}
-                decoded = {f.name: _as_arrow(columns[f.name][piece], f.type) for f in added_fields}
-                yield pa.RecordBatch.from_pydict(repeated | decoded)
+            if callable(decode):
+                yield from decoded_batches(batch, kept, fields, decode)
+                continue
+            for kind, of_kind in decode.items():
+                files = batch.filter(pc.equal(batch["file_kind"], kind))
+                yield from decoded_batches(files, kept, fields, of_kind)
 
     return rows.mapInArrow(expand_batches, result)
 
 
-def _as_arrow(values: np.ndarray | pa.Array, data_type: pa.DataType) -> pa.Array:
-    return (values if isinstance(values, pa.Array) else pa.array(values)).cast(data_type)
+def decoded_batches(
+    files: pa.RecordBatch, kept: Sequence[str], fields: pa.Schema, decode: Decoder
+) -> Iterator[pa.RecordBatch]:
+    """What ``expand`` makes of one batch."""
+    if not len(files):
+        return
+    piece = {}
+    if "piece" in files.schema.names:
+        members = zip(files["piece"].type.names, files["piece"].flatten())
+        piece = {name: values.fill_null(0).to_numpy() for name, values in members}
+    origin, columns = decode(Blobs(files["content"], piece.get("bytes_after", 0)))
+    for start in range(0, len(origin), _ROWS_PER_BATCH):
+        some = slice(start, start + _ROWS_PER_BATCH)
+        result = {name: files[name].take(origin[some]) for name in kept}
+        for name, data_type in zip(fields.names, fields.types):
+            values = columns[name][some] if name in columns else pa.nulls(len(origin[some]))
+            values = (values if isinstance(values, pa.Array) else pa.array(values)).cast(data_type)
+            if piece and name in _CONTINUED:
+                values = pc.add(values, piece[_CONTINUED[name]][origin[some]])
+            result[name] = values
+        yield pa.RecordBatch.from_pydict(result)

@@ -4,13 +4,15 @@ The walk starts at offset 0. A header with a known type and a length that fits t
 frame; anything else skips 12 bytes, so damage costs only the bytes around it. A frame is
 *whole* if its layout, with all counted records, fits its length.
 
-Every operator takes files with a binary ``content`` column and repeats their other columns.
+Every operator takes files with a binary ``content`` column and repeats their other columns. For a
+file that comes in pieces, what is counted per file is counted per piece.
 """
 
 import hashlib
 import struct
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import BinaryIO, NamedTuple
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from sandtable.functions import dis_layouts as layouts
 from sandtable.functions.dis_layouts import BODIES, HEADER, HEADER_BYTES, Kind, Layout
 from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups, with_totals
+from sandtable.operators.wire.ranges import Framing
 
 # What the walk found at a stop. The first two are frames.
 VERDICTS = ("whole", "short_body", "unknown_type", "bad_length", "past_end", "tail")
@@ -27,7 +30,6 @@ WHOLE, SHORT_BODY, UNKNOWN_TYPE, BAD_LENGTH, PAST_END, TAIL = range(len(VERDICTS
 
 _IS_KNOWN = bytes(code in layouts.KNOWN_TYPES for code in range(256))
 _ABSENT = -1
-_LONGEST_FRAME = 0xFFFF
 
 
 class _Stops(NamedTuple):
@@ -53,22 +55,14 @@ def _walk(data: bytes, at: int, end: int) -> Iterator[int]:
         yield at
 
 
-def split(file: BinaryIO, piece_bytes: int) -> Iterator[bytes]:
-    """A file in pieces of about that size, cut where the walk through the whole file stops."""
-    data = b""
-    while more := file.read(piece_bytes):
-        data += more
-        # Whether a header is a frame is certain only if its longest possible body is at hand.
-        certain, cut, before = len(data) - _LONGEST_FRAME, 0, 0
-        if len(more) == piece_bytes and certain > 0:
-            for at in _walk(data, 0, len(data)):
-                if at > certain:
-                    break
-                # The walk ignores a bare header at the very end, so a piece should not end in one.
-                cut, before = at if at - before > HEADER_BYTES else cut, at
-            yield data[: cut or before]
-            data = data[cut or before :]
-    yield data
+def _possible_frames(data: np.ndarray, size: int, remaining: int) -> tuple[np.ndarray, np.ndarray]:
+    at = np.flatnonzero(np.frombuffer(_IS_KNOWN, bool)[data[2 : size + 2]])
+    length = data[at + 8].astype(np.int64) << 8 | data[at + 9]
+    is_frame = (length >= HEADER_BYTES) & (at + np.maximum(length, HEADER_BYTES + 1) <= remaining)
+    return at[is_frame], (at + length)[is_frame]
+
+
+FRAMING = Framing(_possible_frames, skip=HEADER_BYTES)
 
 
 def _read(blobs: Blobs, at: np.ndarray, field: tuple[int, Kind]) -> np.ndarray | pa.Array:
@@ -136,7 +130,7 @@ def _fits(blobs: Blobs, pdu_type: int, at: np.ndarray, length: np.ndarray) -> np
 def _scan(blobs: Blobs, checked: Sequence[int]) -> _Stops:
     """Walk every value. Only frames of the ``checked`` types are tested for being whole."""
     row, at = blobs.walk(_walk)
-    rest = blobs.ends[row] - at
+    rest = blobs.file_ends[row] - at
     pdu_type = _read(blobs, at, HEADER["pdu_type"])
     length = _read(blobs, at, HEADER["frame_length"])
     is_known = np.frombuffer(_IS_KNOWN, bool)[pdu_type]
@@ -255,25 +249,42 @@ def frame_digests(files: DataFrame) -> DataFrame:
     return _expand_stops(files, "length int, digest binary", digest_frames)
 
 
+def schema_of(types: Sequence[int], fields: Sequence[str]) -> str:
+    """The columns that ``decode`` adds."""
+    known = HEADER | {name: f for code in types for name, f in BODIES[code].layout.items()}
+    return f"byte_offset bigint, {_ddl({name: known[name] for name in fields})}"
+
+
+def read_with_totals(
+    blobs: Blobs, pdu_type: int, fields: Sequence[str]
+) -> tuple[np.ndarray, Columns]:
+    """``decode_with_totals`` for one batch."""
+    layout, stops = HEADER | BODIES[pdu_type].layout, _scan(blobs, list(BODIES))
+    whole, wanted = stops.verdict == WHOLE, stops.pdu_type == pdu_type
+    used, others = stops.pick(whole & wanted), stops.pick(whole & ~wanted)
+    columns = {name: _read(blobs, used.at, layout[name]) for name in fields}
+    columns["byte_offset"] = used.at - blobs.starts[used.row]
+    totals = {
+        name: np.bincount(frames.row, frames.size, len(blobs.starts))
+        for name, frames in (("used_bytes", used), ("other_bytes", others))
+    }
+    return with_totals(blobs, used.row, columns, totals)
+
+
 def decode_with_totals(files: DataFrame, pdu_type: int, fields: Sequence[str]) -> DataFrame:
     """Like ``decode`` for one type. Each file also gives a row without a ``byte_offset``, which
     has the ``used_bytes`` of those frames and the ``other_bytes`` of all other whole frames."""
-    layout = {name: (HEADER | BODIES[pdu_type].layout)[name] for name in fields}
+    schema = f"{schema_of([pdu_type], fields)}, used_bytes bigint, other_bytes bigint"
+    return expand(files, schema, partial(read_with_totals, pdu_type=pdu_type, fields=fields))
 
-    def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        stops = _scan(blobs, list(BODIES))
-        whole, wanted = stops.verdict == WHOLE, stops.pdu_type == pdu_type
-        used, others = stops.pick(whole & wanted), stops.pick(whole & ~wanted)
-        columns = {name: _read(blobs, used.at, field) for name, field in layout.items()}
-        columns["byte_offset"] = used.at - blobs.starts[used.row]
-        totals = {
-            name: np.bincount(frames.row, frames.size, len(blobs.starts))
-            for name, frames in (("used_bytes", used), ("other_bytes", others))
-        }
-        return with_totals(blobs, used.row, columns, totals)
 
-    schema = f"byte_offset bigint, {_ddl(layout)}, used_bytes bigint, other_bytes bigint"
-    return expand(files, schema, decode_fields)
+def read_fields(
+    blobs: Blobs, types: Sequence[int], fields: Sequence[str]
+) -> tuple[np.ndarray, Columns]:
+    """``decode`` for one batch."""
+    frames = _whole(blobs, types)
+    columns = {name: _field(blobs, frames, types, name) for name in fields}
+    return frames.row, {"byte_offset": frames.at - blobs.starts[frames.row], **columns}
 
 
 def decode(files: DataFrame, types: Sequence[int], fields: Sequence[str]) -> DataFrame:
@@ -281,13 +292,23 @@ def decode(files: DataFrame, types: Sequence[int], fields: Sequence[str]) -> Dat
 
     Fields come from the header or from ``BODIES``. Ids and types stay packed in a bigint.
     """
-    known = HEADER | {name: f for code in types for name, f in BODIES[code].layout.items()}
+    return expand(files, schema_of(types, fields), partial(read_fields, types=types, fields=fields))
 
-    def decode_fields(blobs: Blobs) -> tuple[_Stops, Columns]:
-        frames = _whole(blobs, types)
-        return frames, {name: _field(blobs, frames, types, name) for name in fields}
 
-    return _expand_stops(files, _ddl({name: known[name] for name in fields}), decode_fields)
+def timestamps(files: DataFrame, state_fields: Sequence[str] = ()) -> DataFrame:
+    """One row per frame, whole or not: its ``pdu_timestamp`` and, if it is a whole entity state,
+    the named numeric fields."""
+    stamp = {"pdu_timestamp": HEADER["pdu_timestamp"]}
+    layout = {name: BODIES[layouts.ENTITY_STATE].layout[name] for name in state_fields}
+
+    def decode_frames(blobs: Blobs) -> tuple[_Stops, Columns]:
+        stops = _scan(blobs, [layouts.ENTITY_STATE])
+        frames = stops.pick(stops.verdict <= SHORT_BODY)
+        is_state = (frames.verdict == WHOLE) & (frames.pdu_type == layouts.ENTITY_STATE)
+        states = _record(blobs, np.where(is_state, frames.at, _ABSENT), layout)
+        return frames, _record(blobs, frames.at, stamp) | states
+
+    return _expand_stops(files, _ddl(stamp | layout), decode_frames)
 
 
 def signals(files: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.operators.wire.blobs import Blobs, Columns, expand, places_in_groups, with_totals
+from sandtable.operators.wire.ranges import Framing
 
 PREFIX_BYTES = 4
 MAX_BODY_BYTES = 1_000_000
@@ -162,30 +163,21 @@ def _walk(data: bytes, at: int, end: int, longest: int) -> Iterator[int]:
         at += PREFIX_BYTES + length
 
 
-def split(file: pa.NativeFile, piece_bytes: int, longest: int | None = None) -> Iterator[bytes]:
-    """A file in pieces of about that size, cut between frames.
+def framing(longest: int | None) -> Framing:
+    """How files are walked whose bodies have any length, or up to the ``longest``."""
 
-    What follows a bad length can never be read, and comes as zeros so that it is only counted.
-    """
-    longest, start, size = longest or LONGEST_POSSIBLE_BODY, 0, file.size()
-    while size - start > piece_bytes + PREFIX_BYTES:
-        data = file.read_at(piece_bytes + PREFIX_BYTES, start)
-        last = max(_walk(data, 0, piece_bytes, longest))
-        (length,) = struct.unpack_from(">I", data, last)
-        end = last + PREFIX_BYTES + length
-        if not 0 < length <= longest or start + end > size:
-            yield data[:last]
-            yield from (
-                bytes(min(piece_bytes, size - at)) for at in range(start + last, size, piece_bytes)
-            )
-            return
-        yield data[:last] + file.read_at(end - last, start + last)
-        start += end
-    yield file.read_at(size - start, start)
+    def possible_frames(data: np.ndarray, size: int, remaining: int) -> tuple[np.ndarray, ...]:
+        lengths = np.ndarray(size, ">u4", data, strides=(1,)).astype(np.uint32)
+        at = np.flatnonzero((lengths > 0) & (lengths <= (longest or LONGEST_POSSIBLE_BODY)))
+        ends = at + PREFIX_BYTES + lengths[at]
+        return at[ends <= remaining], ends[ends <= remaining]
+
+    return Framing(possible_frames, skip=None)
 
 
-def _scan(blobs: Blobs, first_only: bool = False, longest: int = MAX_BODY_BYTES) -> _Frames:
+def _scan(blobs: Blobs, longest: int | None, first_only: bool = False) -> _Frames:
     """Follow the length prefixes, without looking at the bodies."""
+    longest = longest or LONGEST_POSSIBLE_BODY
     if first_only:
         row = np.flatnonzero(blobs.ends > blobs.starts)
         at = blobs.starts[row]
@@ -245,25 +237,25 @@ def _read_slice(blobs: Blobs, found: _Frames) -> Columns:
     }
 
 
-def frame_counts(files: DataFrame) -> DataFrame:
+def frame_counts(files: DataFrame, longest: int | None = MAX_BODY_BYTES) -> DataFrame:
     """One row per file, with the number of its ``frames``, valid or not."""
 
     def count(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        found, rows = _scan(blobs), len(blobs.starts)
+        found, rows = _scan(blobs, longest), len(blobs.starts)
         framed = np.bincount(found.row[found.status == OK], minlength=rows)
         return np.arange(rows), {"frames": framed}
 
     return expand(files, "frames bigint", count)
 
 
-def frames(files: DataFrame) -> DataFrame:
+def frames(files: DataFrame, longest: int | None = MAX_BODY_BYTES) -> DataFrame:
     """One row per frame, and one for the place where reading had to stop, with its status.
 
     ``content_field`` is the lowest field number in a valid body's content: the message's kind.
     """
 
     def describe(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        found = _scan(blobs)
+        found = _scan(blobs, longest)
         bodies = _read_bodies(blobs, found, ["status", "content_field"])
         _, place = places_in_groups(np.bincount(found.row))
         return found.row, {
@@ -280,6 +272,22 @@ def frames(files: DataFrame) -> DataFrame:
     return expand(files, schema, describe)
 
 
+def schema_of(fields: Sequence[str]) -> str:
+    """The declarations of some ``FIELDS``."""
+    return ", ".join(f"{name} {FIELDS[name]}" for name in fields)
+
+
+def read_fields(
+    blobs: Blobs, fields: Sequence[str], longest: int | None, first_only: bool = False
+) -> tuple[np.ndarray, Columns]:
+    """``decode`` for one batch; each row also has its ``frame_bytes``."""
+    found = _scan(blobs, longest, first_only)
+    bodies = _read_bodies(blobs, found, ["status", *fields])
+    valid = np.flatnonzero(bodies["status"] == OK)
+    place = {"byte_offset": found.offset[valid], "frame_bytes": found.length[valid] + PREFIX_BYTES}
+    return found.row[valid], place | {name: bodies[name][valid] for name in fields}
+
+
 def decode(
     files: DataFrame,
     fields: Sequence[str],
@@ -291,16 +299,17 @@ def decode(
     With ``first_only``, only a frame at offset 0 counts, as for a message from the live feed.
     A body over the ``longest`` ends its file; None allows any length.
     """
+    read = partial(read_fields, fields=fields, longest=longest, first_only=first_only)
+    return expand(files, f"byte_offset bigint, {schema_of(fields)}", read)
 
-    def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        found = _scan(blobs, first_only, longest or LONGEST_POSSIBLE_BODY)
-        bodies = _read_bodies(blobs, found, ["status", *fields])
-        valid = np.flatnonzero(bodies["status"] == OK)
-        columns = {name: bodies[name][valid] for name in fields}
-        return found.row[valid], {"byte_offset": found.offset[valid], **columns}
 
-    schema = ", ".join(["byte_offset bigint", *(f"{name} {FIELDS[name]}" for name in fields)])
-    return expand(files, schema, decode_fields)
+def read_with_totals(
+    blobs: Blobs, fields: Sequence[str], longest: int | None
+) -> tuple[np.ndarray, Columns]:
+    """``decode_with_totals`` for one batch."""
+    origin, columns = read_fields(blobs, fields, longest)
+    used = np.bincount(origin, columns["frame_bytes"], len(blobs.starts))
+    return with_totals(blobs, origin, columns, {"used_bytes": used})
 
 
 def decode_with_totals(
@@ -308,17 +317,8 @@ def decode_with_totals(
 ) -> DataFrame:
     """Like ``decode``, for bodies of any length or up to the ``longest``. Each file also gives a
     row without a ``byte_offset``, which has the ``used_bytes`` of its valid frames."""
-
-    def decode_fields(blobs: Blobs) -> tuple[np.ndarray, Columns]:
-        found = _scan(blobs, longest=longest or LONGEST_POSSIBLE_BODY)
-        bodies = _read_bodies(blobs, found, ["status", *fields])
-        valid = np.flatnonzero(bodies["status"] == OK)
-        columns = {"byte_offset": found.offset[valid]} | {n: bodies[n][valid] for n in fields}
-        used = np.bincount(found.row[valid], found.length[valid] + PREFIX_BYTES, len(blobs.starts))
-        return with_totals(blobs, found.row[valid], columns, {"used_bytes": used})
-
-    declared = ", ".join(f"{name} {FIELDS[name]}" for name in fields)
-    return expand(files, f"byte_offset bigint, {declared}, used_bytes bigint", decode_fields)
+    read = partial(read_with_totals, fields=fields, longest=longest)
+    return expand(files, f"byte_offset bigint, {schema_of(fields)}, used_bytes bigint", read)
 
 
 def _joined(*parts: pa.Array | pa.Scalar) -> pa.Array:

@@ -1,22 +1,23 @@
 """After-action analysis over all recordings in the lake.
 
 Given an ``out_dir``, a job sees the lake as the links, deletes and recordings saved there left it.
-A recording is read as one value, and only up to ``max_file_bytes``.
+Recordings over the ``limits`` are noted; ``lake.list_left_out`` shows them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sandtable.functions.keys import MAX_FILE_BYTES
 from sandtable.operators.analysis import (
     encounters,
     engagements,
     knowledge,
     learning,
+    playback,
     positions,
     radio,
     tracks,
 )
-from sandtable.sources.workspace import read_lake
+from sandtable.operators.limits import PLATFORM_LIMITS, Limits
+from sandtable.sources.workspace import read_recordings
 
 # Longitude, latitude and height of the point that scene coordinates are measured from.
 DEFAULT_SCENE_ORIGIN = "-50 -25 100"
@@ -26,10 +27,10 @@ def geo_entity_positions(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Recorded earth-centred locations as latitude, longitude and altitude."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return positions.geodetic_positions(objects)
 
 
@@ -37,10 +38,10 @@ def geo_entity_attitudes(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Recorded earth-centred orientations as local heading, pitch and roll."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return positions.attitudes(objects)
 
 
@@ -48,10 +49,10 @@ def geo_utm_positions(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Recorded locations as UTM zones and map coordinates."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return positions.utm_positions(objects)
 
 
@@ -59,10 +60,10 @@ def geo_local_tracks(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Every track in local north, east and down, and as range and bearing from its start."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return tracks.local_tracks(objects)
 
 
@@ -71,43 +72,43 @@ def geo_knowledge_ecef(
     data_dir: str,
     out_dir: str | None = None,
     scene_origin: str = DEFAULT_SCENE_ORIGIN,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Protobuf unit positions in earth-centred and scene metres, to line up with DIS data."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
-    return positions.knowledge_locations(objects, scene_origin)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "PROTO")
+    return positions.knowledge_locations(objects, scene_origin, limits.body_bytes)
 
 
 def geo_knowledge_poses(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Protobuf headings and speeds as DIS orientation angles and a look-ahead point."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
-    return positions.knowledge_poses(objects)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "PROTO")
+    return positions.knowledge_poses(objects, limits.body_bytes)
 
 
 def position_density(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """A heat map of each exercise's activity on one grid, from both recording formats."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
-    return positions.density(objects)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS", "PROTO")
+    return positions.density(objects, limits.body_bytes)
 
 
 def entity_track_summary(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Distance covered and top speed of every entity in every session."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return tracks.summaries(objects)
 
 
@@ -115,10 +116,10 @@ def dead_reckoning_error(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """How far entities stray from the position that their last reported velocity predicts."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return tracks.dead_reckoning_errors(objects)
 
 
@@ -126,23 +127,36 @@ def entity_final_states(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Each entity's state at the end of its session."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return tracks.final_states(objects)
 
 
+def playback_positions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tick_ms: int = playback.TICK_MS,
+    max_gap_ms: int = playback.MAX_GAP_MS,
+    limits: Limits = PLATFORM_LIMITS,
+) -> DataFrame:
+    """Every entity's position at each tick of one common clock, for playing a session back."""
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
+    return playback.positions(objects, tick_ms, max_gap_ms)
+
+
 def close_encounters(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
     max_distance_m: float = encounters.MAX_DISTANCE_M,
     max_gap_ms: int = encounters.MAX_GAP_MS,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Entities of different forces that came close to each other at about the same time."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return encounters.close_encounters(objects, max_distance_m, max_gap_ms)
 
 
@@ -150,10 +164,10 @@ def match_shots(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Each shot with its detonation: flight time, distance and result."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return engagements.match_shots(objects)
 
 
@@ -161,10 +175,10 @@ def force_scoreboard(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Shots, ammunition and hits between the forces of each exercise."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return engagements.scoreboard(objects)
 
 
@@ -172,10 +186,10 @@ def engagement_groups(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Each session's separate fights: entities linked by any chain of shots or collisions."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return engagements.groups(objects)
 
 
@@ -183,10 +197,10 @@ def radio_net_usage(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Radio traffic by the frequency that its transmitter was last tuned to."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return radio.net_usage(objects)
 
 
@@ -194,11 +208,11 @@ def knowledge_picture(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """What each knowledge group last knew about each unit."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
-    return knowledge.picture(objects)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "PROTO")
+    return knowledge.picture(objects, limits.body_bytes)
 
 
 def learn_activity_areas(
@@ -206,10 +220,10 @@ def learn_activity_areas(
     data_dir: str,
     out_dir: str | None = None,
     areas: int = learning.AREAS,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The main training areas, found by clustering all recorded locations."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return learning.activity_areas(objects, areas)
 
 
@@ -217,8 +231,8 @@ def learn_entity_domain(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Tell air from land entities by their movement, to flag wrongly declared types."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return learning.entity_domains(objects)

@@ -30,6 +30,7 @@ from sandtable.operators.catalog.requests import (
 from sandtable.plans import DEFAULT_AS_OF
 from sandtable.sources import catalog_files, landed
 from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Store
 from sandtable.sources.workspace import HANDLED_REQUESTS, Workspace
 
 log = logging.getLogger(__name__)
@@ -197,7 +198,7 @@ def export_catalog_files(
 ) -> DataFrame:
     """Apply all requests, and write the catalog as the platform's metadata and manifest files.
 
-    They go to the highest-numbered ``catalog-N`` in ``out_dir``. Returns each metadata file as
+    They go to the folder that ``current_catalog_export`` names. Returns each metadata file as
     read back, whether requests have created or edited it, and its entries in the written manifest.
     """
     space = Workspace(spark, data_dir, out_dir)
@@ -223,6 +224,11 @@ def export_catalog_files(
     )
 
 
+def current_catalog_export(spark: SparkSession, out_dir: str) -> str | None:
+    """The folder that holds the latest catalog files. Earlier ones count as unused folders."""
+    return catalog_files.current_folder(Store(spark, out_dir))
+
+
 def mark_exercises_processed(
     spark: SparkSession,
     data_dir: str,

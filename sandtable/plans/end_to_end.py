@@ -17,18 +17,16 @@ from sandtable.sources import loader, recorded
 from sandtable.sources.inputs import stream_table
 from sandtable.sources.schemas import SCHEMAS
 from sandtable.sources.uploads import upload_recordings
-from sandtable.sources.workspace import Workspace
+from sandtable.sources.workspace import HANDLED_LINKS, Workspace
 from sandtable.streaming import recorder
 from sandtable.streaming.runner import await_all
 
-HANDLED_LINKS = "handled_recording_links"
-
 
 def _record(
     spark: SparkSession, data_dir: str, out_dir: str | None, namespace: str | None = None
 ) -> Workspace:
     space = Workspace(spark, data_dir, out_dir, namespace)
-    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space))
+    await_all(recorder.start(stream_table(spark, data_dir, "collector_events"), space.store))
     return space
 
 
@@ -58,7 +56,7 @@ def recording_to_tables(
             *replay.adopt(live.select(keys.owner_in("object_key", keys.STAGING)), space.catalog())
         )
     plan = ingest.plan_load(space.exercises(metadata.LISTS), space.listing(), limits)
-    loader.load(space, plan, datetime.now(timezone.utc), limits=limits, is_complete=True)
+    loader.load(space, plan, datetime.now(timezone.utc), limits=limits, complete_for=loader.ALL)
     return _trace(space)
 
 
@@ -102,7 +100,7 @@ def recording_to_files(
 
 
 def analyse_current_lake(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limits: Limits = PLATFORM_LIMITS
 ) -> DataFrame:
     """Apply the catalog requests, then sum up each exercise of the lake that they leave.
 
@@ -113,14 +111,21 @@ def analyse_current_lake(
     owned = lake.file_inventory(*place).where(
         (F.col("area") == keys.EXERCISES) & F.isnotnull("owner")
     )
+    traffic, scores, density, matches = (
+        job(*place, limits=limits)
+        for job in (
+            messages.dis_type_histogram,
+            analysis.force_scoreboard,
+            analysis.position_density,
+            loading.search_documents,
+        )
+    )
     parts = [
         owned.selectExpr("owner AS exercise_id", "1 AS files", "size_bytes AS total_bytes"),
-        messages.dis_type_histogram(*place).selectExpr("exercise_id", "frames AS dis_frames"),
-        analysis.force_scoreboard(*place).select("exercise_id", "shots", "hits"),
-        analysis.position_density(*place).selectExpr(
-            "exercise_id", "1 AS grid_cells", "dis_points", "protobuf_points"
-        ),
-        loading.search_documents(*place).selectExpr("exercise_id", "occurrences AS term_matches"),
+        traffic.selectExpr("exercise_id", "frames AS dis_frames"),
+        scores.select("exercise_id", "shots", "hits"),
+        density.selectExpr("exercise_id", "1 AS grid_cells", "dis_points", "protobuf_points"),
+        matches.selectExpr("exercise_id", "occurrences AS term_matches"),
     ]
     rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
     return rows.groupBy("exercise_id").agg(

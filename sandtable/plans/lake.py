@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandtable.functions.keys import MAX_FILE_BYTES
 from sandtable.operators import packing, recordings, session_files
+from sandtable.operators.limits import PLATFORM_LIMITS, Limits
 from sandtable.operators.monitoring import storage
 from sandtable.session import small_table
+from sandtable.sources import catalog_files, left_out
 from sandtable.sources.export import export_files
 from sandtable.sources.store import BLOBS, Store
-from sandtable.sources.workspace import Workspace, read_lake
+from sandtable.sources.workspace import Workspace, read_lake, read_recordings
 
 COMPACTED_FILE = "session-pdus_1.bin"
 
@@ -30,11 +31,11 @@ def audit_session_uploads(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Check each session's metadata against the segments and messages that arrived."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
-    return session_files.audit_uploads(objects)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS", "PROTO")
+    return session_files.audit_uploads(objects, limits.body_bytes)
 
 
 def compact_session_segments(
@@ -42,13 +43,13 @@ def compact_session_segments(
     data_dir: str,
     out_dir: str | None = None,
     export_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Merge each session's DIS segments into one recording without damage or repeats.
 
     The recordings go to the table ``compacted_recordings``, and as files to any ``export_dir``.
     """
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     compacted = session_files.compact(objects)
     with Store(spark, out_dir).change() as version:
         parts = version.replace("compacted_recordings", compacted, BLOBS)
@@ -89,5 +90,11 @@ def rehearse_lake_reset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_unused_folders(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """The folders in ``out_dir`` that changes and resets have left behind, for removal."""
-    folders = Workspace(spark, data_dir, out_dir).unused_folders()
+    space = Workspace(spark, data_dir, out_dir)
+    folders = space.unused_folders() + catalog_files.outdated_folders(space.store)
     return small_table(spark, [(folder,) for folder in folders], "folder string")
+
+
+def list_left_out(spark: SparkSession, out_dir: str) -> DataFrame:
+    """What their limits have kept from the message, analysis and search jobs, and why."""
+    return left_out.read(Store(spark, out_dir))

@@ -18,10 +18,10 @@ from sandtable.operators.limits import PLATFORM_LIMITS, Limits
 from sandtable.operators.wire.pdf import PageExtractor, simple_pages
 from sandtable.plans import catalog
 from sandtable.session import concurrently, empty_table, small_table
-from sandtable.sources import loader
+from sandtable.sources import contents, left_out, loader
 from sandtable.sources.schemas import ENTRY_DATA_JSON, SCHEMAS
 from sandtable.sources.scratch import materialize
-from sandtable.sources.store import bucket_of, partitions_of
+from sandtable.sources.store import Store, bucket_of, partitions_of
 from sandtable.sources.warehouse import (
     DIS_MESSAGES,
     DOCUMENTS,
@@ -33,6 +33,8 @@ from sandtable.sources.warehouse import (
 from sandtable.sources.workspace import METADATA, WAREHOUSE, Workspace
 
 DEFAULT_SEARCH_TERMS = ("munição", "ponte", "comboio")
+DEFAULT_CUTOFF = datetime(2026, 3, 9, tzinfo=timezone.utc)
+SCHEDULED_RUNS = "scheduled_runs"
 
 EXERCISE_OVERVIEW = """
     WITH documents AS (
@@ -75,16 +77,52 @@ def process_ready_exercises(
 ) -> DataFrame:
     """Load every ready exercise into the three tables, then mark it processed.
 
-    An exercise whose recordings give no rows has failed: it keeps its documents, stays in the
-    created list and does not stop the others. The manifest is rewritten last and the tables
-    take no row twice, so a stopped run is finished by running it again.
+    A run first takes in what has landed since the catalog in ``out_dir`` was saved. An exercise
+    whose recordings give no rows has failed: it keeps its documents, stays in the created list and
+    does not stop the others. The manifest is rewritten last and the tables take no row twice, so a
+    stopped run is finished by running it again.
     """
     space = Workspace(spark, data_dir, out_dir, namespace)
+    report, entries = _process_ready(space, processed_at, limits, extractor)
+    space.save(entries=entries)
+    return _with_entry_counts(report, space.entries())
+
+
+def process_scheduled_arrivals(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    namespace: str | None = None,
+    cutoffs: Sequence[datetime] = (DEFAULT_CUTOFF,),
+    limits: Limits = PLATFORM_LIMITS,
+    extractor: PageExtractor = simple_pages,
+) -> DataFrame:
+    """Catch up on a schedule: run the main job as of each cutoff, and then on all that has landed.
+
+    Each run loads the new arrivals and tries earlier failures again. Returns the reports by
+    ``run_no``. A run's report is saved with its manifest, so a restart skips the finished runs.
+    """
+    store = Store(spark, out_dir)
+    finished = len(store.latest().partitions(SCHEDULED_RUNS))
+    for run_no, cutoff in enumerate([*sorted(cutoffs), None][finished:], finished + 1):
+        space = Workspace(spark, data_dir, store.path, namespace, cutoff)
+        report, entries = _process_ready(space, None, limits, extractor)
+        entries = materialize(entries)
+        report = _with_entry_counts(report, entries).select(F.lit(run_no).alias("run_no"), "*")
+        space.save(entries=entries, **{SCHEDULED_RUNS: report})
+    return store.read(SCHEDULED_RUNS)
+
+
+def _process_ready(
+    space: Workspace, processed_at: datetime | None, limits: Limits, extractor: PageExtractor
+) -> tuple[DataFrame, DataFrame]:
+    """Load the ready exercises. Returns a report on them, and the manifest that is to be saved."""
     processed_at = processed_at or datetime.now(timezone.utc)
+    space.catch_up()
     entries = space.entries()
     ready = materialize(manifest.ready(entries, space.exercises(metadata.LISTS)))
     plan = ingest.plan_load(ready, space.listing(), limits)
-    loader.load(space, plan, processed_at, EXERCISE_TABLES, limits, extractor)
+    loader.load(space, plan, processed_at, EXERCISE_TABLES, limits, extractor, complete_for=ready)
 
     loaded = F.col("dis_rows") + F.col("protobuf_rows") > 0
     ids = ready.select("exercise_id", "entry_no", "entry_data")
@@ -96,8 +134,11 @@ def process_ready_exercises(
         counts.withColumn("outcome", F.when(loaded, "processed").otherwise("failed"))
     )
     done = report.where(F.col("outcome") == "processed")
-    space.save(entries=manifest.mark_processed(entries, done, processed_at))
-    return report.join(manifest.entry_counts(space.entries()), "exercise_id").select(
+    return report, manifest.mark_processed(entries, done, processed_at)
+
+
+def _with_entry_counts(report: DataFrame, entries: DataFrame) -> DataFrame:
+    return report.join(manifest.entry_counts(entries), "exercise_id").select(
         "exercise_id",
         "outcome",
         *loader.COUNT_COLUMNS.values(),
@@ -109,6 +150,7 @@ def process_ready_exercises(
 def select_exercise(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str | None:
     """The last ready exercise as JSON with its id, metadata and manifest entry; None if none is."""
     space = Workspace(spark, data_dir, out_dir)
+    space.catch_up()
     entry = F.struct(
         F.col("exercise_id").alias("id"), F.col("entry_data").cast(ENTRY_DATA_JSON).alias("data")
     )
@@ -189,10 +231,9 @@ def _ingest(
     tables: Sequence[str],
     limits: Limits,
     extractor: PageExtractor = simple_pages,
-    is_complete: bool = False,
 ) -> Warehouse:
     plan = planner(space.exercises(metadata.LISTS), space.listing(), limits)
-    loader.load(space, plan, datetime.now(timezone.utc), tables, limits, extractor, is_complete)
+    loader.load(space, plan, datetime.now(timezone.utc), tables, limits, extractor, loader.ALL)
     return space.warehouse
 
 
@@ -262,7 +303,7 @@ def refresh_exercise_tables(
     deleted. Returns how the requests changed each exercise's rows in each table.
     """
     space = Workspace(spark, data_dir, out_dir, namespace)
-    load = partial(_ingest, space, ingest.plan_load, EXERCISE_TABLES, limits, extractor, True)
+    load = partial(_ingest, space, ingest.plan_load, EXERCISE_TABLES, limits, extractor)
     before = load().store.latest()
     catalog.replay_catalog_requests(spark, data_dir, space.store.path)
     return loader.differences(before, load().store.latest())
@@ -300,5 +341,9 @@ def search_documents(
     plan = materialize(
         ingest.plan_documents(space.exercises(["documents"]), space.listing(), limits)
     )
-    rows = ingest.decoded("PDF", plan, space.fetcher(plan, limits), limits, extractor)
+    fetch = space.fetcher(contents.key_ranges(plan), limits)
+    rows = materialize(ingest.decoded("PDF", plan, fetch, limits, extractor))
+    accounts = rows.where(F.isnotnull("account")).withColumn("file_kind", F.lit("PDF"))
+    losses = ingest.losses(plan, accounts).select("object_key", "reason", "amount", "unit")
+    left_out.note(losses.distinct(), out_dir)
     return search.rank_hits(materialize(search.count_terms(rows.where(F.isnull("account")), terms)))

@@ -1,31 +1,52 @@
 """Every recording in the lake, staged or linked, decoded into a table per kind of message.
 
 Rows are located by ``object_key`` and ``byte_offset``. Repeated frames stay, and values are
-as on the wire.
+as on the wire. Files over the ``limits`` are noted; ``lake.list_left_out`` shows them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import dis_layouts
-from sandtable.functions.keys import MAX_FILE_BYTES
-from sandtable.operators import dis_messages, recordings
+from sandtable.operators import dis_messages, recordings, sql_functions
+from sandtable.operators.limits import PLATFORM_LIMITS, Limits
 from sandtable.operators.wire import protobuf
 from sandtable.sources.store import Store
-from sandtable.sources.workspace import read_lake
+from sandtable.sources.workspace import Workspace, read_recordings
 
 DIS_QUARANTINE = "dis_quarantine"
 PROTOBUF_QUARANTINE = "protobuf_quarantine"
 
+RECORDING_SIDES = """
+    WITH files AS (
+        SELECT object_key, content FROM lake_objects WHERE bucket_name = 'bronze'
+    ), reports AS (
+        SELECT object_key, 'DIS' AS protocol, bigint(force_id) AS side, entity AS unit
+        FROM files, LATERAL dis_states(content)
+        WHERE object_key ILIKE '%.bin'
+        UNION ALL
+        SELECT object_key, 'PROTO', knowledge_group_id, string(knowledge_id)
+        FROM files, LATERAL protobuf_messages(content)
+        WHERE object_key ILIKE '%.pb' AND knowledge_id IS NOT NULL
+    ), per_file AS (
+        SELECT object_key, protocol, side, unit, count(*) AS reports FROM reports GROUP BY ALL
+    )
+    SELECT regexp_extract(object_key, '(?s)^(.*)/') AS session_folder, protocol, side,
+           if(object_key LIKE 'exercises/%', split_part(object_key, '/', 2), NULL) AS exercise_id,
+           sum(reports) AS reports, count(DISTINCT unit) AS units,
+           count(DISTINCT object_key) AS files
+    FROM per_file GROUP BY ALL
+"""
+
 
 def dis_frame_headers(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The common header of every DIS frame."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.frame_headers(objects)
 
 
@@ -33,10 +54,10 @@ def dis_type_histogram(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """What each exercise's DIS traffic is made of, by message type."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.type_histogram(objects)
 
 
@@ -44,10 +65,10 @@ def dis_rejects(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Quarantine every stretch of DIS bytes that cannot be decoded, with the reason."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     with Store(spark, out_dir).change() as version:
         return version.replace(DIS_QUARANTINE, dis_messages.rejects(objects))
 
@@ -56,10 +77,10 @@ def dis_entity_states(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Entity states in full: identity, motion, orientation, dead reckoning and marking."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.ENTITY_STATE)
 
 
@@ -67,10 +88,10 @@ def dis_entity_updates(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The short entity state updates."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.ENTITY_UPDATE)
 
 
@@ -78,10 +99,10 @@ def dis_fires(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Weapon fire messages."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.FIRE)
 
 
@@ -89,10 +110,10 @@ def dis_detonations(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Detonation messages."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.DETONATION)
 
 
@@ -100,10 +121,10 @@ def dis_collisions(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Collision messages."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.COLLISION)
 
 
@@ -111,10 +132,10 @@ def dis_transmitters(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The fixed fields of radio transmitter messages."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.messages(objects, dis_layouts.TRANSMITTER)
 
 
@@ -122,10 +143,10 @@ def dis_signals(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Radio signal messages with their payload bytes."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.signals(objects)
 
 
@@ -133,10 +154,10 @@ def dis_variable_parameters(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The parameter records of entity states, updates and detonations, one per row."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.variable_parameters(objects)
 
 
@@ -144,10 +165,10 @@ def dis_set_data(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The fixed and variable datums of set-data messages, one per row."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.set_data(objects)
 
 
@@ -155,10 +176,10 @@ def dis_emission_beams(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """The beams of electromagnetic emission messages, with their tracked targets."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.emission_beams(objects)
 
 
@@ -166,10 +187,10 @@ def dis_event_times(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """DIS timestamps, which restart every hour, as absolute times."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "DIS")
     return dis_messages.event_times(objects)
 
 
@@ -177,12 +198,42 @@ def protobuf_frames(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None = None,
-    max_file_bytes: int = MAX_FILE_BYTES,
+    limits: Limits = PLATFORM_LIMITS,
 ) -> DataFrame:
     """Every protobuf frame with its kind; those that cannot be read are also quarantined."""
-    objects = read_lake(spark, data_dir, out_dir, max_file_bytes)
+    objects = read_recordings(spark, data_dir, out_dir, limits, "PROTO")
     files = recordings.files(objects, "PROTO", "object_key")
     with Store(spark, out_dir).change() as version:
-        frames = version.replace("protobuf_frames", protobuf.frames(files))
+        frames = version.replace("protobuf_frames", protobuf.frames(files, limits.body_bytes))
         version.replace(PROTOBUF_QUARANTINE, frames.where(F.col("status") != "ok"))
     return frames
+
+
+def query_recordings(
+    spark: SparkSession,
+    sql: str,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+) -> DataFrame:
+    """Run a SQL query over ``lake_objects`` that may decode recordings; see ``sql_functions``.
+
+    The ``content`` of a file over the limit is null.
+    """
+    space = Workspace(spark, data_dir, out_dir)
+    objects = space.objects(limits)
+    space.note_oversized(objects, limits, "DIS", "PROTO")
+    objects = objects.withColumn("content", F.when(~limits.is_oversized(), F.col("content")))
+    sql_functions.register(spark, limits.body_bytes)
+    query = sql.replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH lake_objects AS (TABLE {{objects}}) ({query}\n)", objects=objects)
+
+
+def sql_recording_sides(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    limits: Limits = PLATFORM_LIMITS,
+) -> DataFrame:
+    """Which sides and how many units each session holds, from SQL over the raw recordings."""
+    return query_recordings(spark, RECORDING_SIDES, data_dir, out_dir, limits)

@@ -9,6 +9,7 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -35,6 +36,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def register_format(spark: SparkSession, source: type[DataSource]) -> str:
+    """Make a Python data source usable in this thread, and return its name."""
+    spark.dataSource.register(source)
+    # Spark looks a format up in the thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+    return source.name()
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """No rows. The optimizer knows that, and removes the joins and unions that use them."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>)) LIMIT 0")
@@ -62,9 +71,12 @@ def concurrently(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
 @contextmanager
 def overriding(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a session setting for the length of a ``with`` block."""
-    before = spark.conf.get(setting)
+    before = spark.conf.get(setting, None)
     spark.conf.set(setting, value)
     try:
         yield
     finally:
-        spark.conf.set(setting, before)
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

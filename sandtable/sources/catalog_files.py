@@ -10,6 +10,7 @@ from sandtable.operators.catalog.manifest import CREATED, PROCESSED, STAGING, in
 from sandtable.session import small_table
 from sandtable.sources.export import export_files
 from sandtable.sources.landed import MANIFEST_FILE, METADATA_FILE
+from sandtable.sources.store import Store
 from sandtable.sources.trees import Tree
 from sandtable.sources.workspace import Workspace, stored_form
 
@@ -46,7 +47,18 @@ def export(space: Workspace) -> str:
         parts = files.union(_manifest_parts(space.entries()))
         export_files(parts, F.col("key"), _bucket(space, number))
         version.marks[_TREE_NUMBER] = number
-    return f"{space.store.path}/catalog-{number}"
+    return current_folder(space.store)
+
+
+def current_folder(store: Store) -> str | None:
+    """The data folder of the last export, if there was one."""
+    number = store.latest().marks.get(_TREE_NUMBER)
+    return number and f"{store.path}/catalog-{number}"
+
+
+def outdated_folders(store: Store) -> list[str]:
+    """The folders of the exports before that one."""
+    return [f"{store.path}/catalog-{n}" for n in range(1, store.latest().marks.get(_TREE_NUMBER, 1))]
 
 
 def _bucket(space: Workspace, number: int) -> str:

@@ -1,52 +1,56 @@
 """Finding the bytes of listed objects: in the input, or among what the recorder has written."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sandtable.functions import keys
 from sandtable.functions.columns import any_of
 from sandtable.operators import recordings
 from sandtable.operators.limits import Limits
-from sandtable.operators.wire import dis, protobuf
+from sandtable.operators.wire.blobs import PIECE_TYPE
+from sandtable.sources import pieces, recorded
 from sandtable.sources.recorded import is_recorded
 from sandtable.sources.scratch import materialize
-from sandtable.sources.trees import Tree, connect, dealt_by_size
+from sandtable.sources.trees import Tree
 
-PIECE_BYTES = 32 << 20
-
-_PIECE_SCHEMA = "start_offset bigint, content binary"
 _KEY_RANGES = 32
 
 
 def current_objects(
-    listing: DataFrame, stored: DataFrame | Tree, parts: DataFrame, max_file_bytes: int
+    listing: DataFrame,
+    stored: DataFrame | Tree,
+    parts: DataFrame,
+    limits: Limits,
+    kinds: Sequence[str] = (),
 ) -> DataFrame:
-    """A saved listing in the shape of the object store: each object with its ``content``.
+    """A listing in the shape of the object store: each object with its ``content``.
 
     ``stored`` is the input, as a table or a folder tree, and ``parts`` are the recorder's. Files
-    above the size are not fetched, and the content of those whose bytes are unknown is null.
+    over the limit are not fetched, and the content of those whose bytes are unknown is null. A
+    tree's large bronze recordings of the given ``kinds`` come as a row per ``piece``.
     """
     columns = ["object_key", "bucket_name", "size_bytes", "modified_at", "content"]
-    fits = F.col("size_bytes") <= max_file_bytes
+    fits = ~limits.is_oversized()
     whole = parts.where("part_no = 1").select("source_key", "content")
-    if max_file_bytes > keys.MAX_FILE_BYTES:
+    if limits.file_bytes is None or limits.file_bytes > keys.MAX_FILE_BYTES:
         in_order = F.sort_array(F.collect_list(F.struct("part_no", "content")))["content"]
         joined = F.aggregate(in_order, F.lit(b""), lambda start, part: F.concat(start, part))
         whole = parts.groupBy("source_key").agg(joined.alias("content"))
-    recorded = listing.where(is_recorded()).join(whole, "source_key")
-    recorded = recorded.withColumn("content", F.when(fits, F.col("content")))
+    ours = listing.where(is_recorded()).join(whole, "source_key")
+    ours = ours.withColumn("content", F.when(fits, F.col("content"))).select(columns)
     others = listing.where(~is_recorded())
     if isinstance(stored, Tree):
         key = F.when(fits, keys.path(F.col("bucket_name"), F.col("source_key")))
-        found = dealt_by_size(others, "object_key").withColumn("content", stored.content(key))
+        kind = keys.file_kind("object_key")
+        kind = F.when((F.col("bucket_name") == keys.BRONZE) & kind.isin(list(kinds)), kind)
+        found = pieces.read(others, stored, key, kind, limits.body_bytes)
+        found = found.select(*columns, "piece") if kinds else found.select(columns)
     else:
         unknown = others.where(F.isnull("source_key"))
-        found = _renamed(stored, others).unionByName(unknown, allowMissingColumns=True)
-    return found.select(columns).union(recorded.select(columns))
+        found = _renamed(stored, others).unionByName(unknown, allowMissingColumns=True)[columns]
+    return found.unionByName(ours, allowMissingColumns=True)
 
 
 def _renamed(stored: DataFrame, listing: DataFrame) -> DataFrame:
@@ -60,75 +64,34 @@ def _renamed(stored: DataFrame, listing: DataFrame) -> DataFrame:
     return present.withColumn("object_key", F.coalesce("new_key", "object_key"))
 
 
-def key_ranges(files: DataFrame) -> Callable[[str], Column]:
-    """Filters on a column of keys that pass the sources of the files and let Parquet skip most
-    others. However many the files are, a filter is a fixed number of ranges."""
+def key_ranges(files: DataFrame) -> list[tuple[str, str]]:
+    """A fixed number of ranges that cover the files' sources and let Parquet skip most others."""
     sources = files.select("source_key").dropna().repartitionByRange(_KEY_RANGES, "source_key")
     spans = sources.groupBy(F.spark_partition_id()).agg(F.min("source_key"), F.max("source_key"))
-    bounds = spans.collect()
-    return lambda name: any_of(F.col(name).between(low, high) for _, low, high in bounds)
+    return [(low, high) for _, low, high in spans.collect()]
 
 
-def pieces(
-    files: DataFrame, stored: DataFrame | Tree, parts: DataFrame, limits: Limits
-) -> DataFrame:
-    """The bronze files' bytes, as rows of ``start_offset`` and ``content`` beside their columns.
+def is_within(key: str, ranges: Sequence[tuple[str, str]]) -> Column:
+    """Whether a key lies in any of the ranges."""
+    return any_of(F.col(key).between(low, high) for low, high in ranges)
+
+
+def fetch(files: DataFrame, stored: DataFrame | Tree, parts: DataFrame, limits: Limits) -> DataFrame:
+    """The bronze files' bytes, as rows of ``piece`` and ``content`` beside their columns.
 
     A large recording comes in several pieces, each of which can be decoded on its own. Files
     whose bytes are unknown give none.
     """
-    part, so_far = ["source_key", "part_no"], Window.partitionBy("source_key").orderBy("part_no")
-    start = (F.sum("size_bytes").over(so_far) - F.col("size_bytes")).alias("start_offset")
-    ours = files.where(is_recorded())
-    wanted = parts.join(ours, "source_key", "left_semi").select(*part, start)
-    recorded = parts.select(*part, "content").join(ours.join(wanted, "source_key"), part)
-
+    parts = parts.select("source_key", recorded.part_as_piece(), "content")
+    ours = parts.join(files.where(is_recorded()), "source_key")
     others = files.where(~is_recorded() & F.isnotnull("source_key"))
     if isinstance(stored, Tree):
-        found = read_pieces(dealt_by_size(others, "source_key"), stored.uri, limits.body_bytes)
+        key = keys.path(keys.BRONZE, F.col("source_key"))
+        found = pieces.read(others, stored, key, F.col("file_kind"), limits.body_bytes)
     else:
         contents = recordings.bronze(stored).where(~limits.is_oversized() & F.isnotnull("content"))
-        contents = contents.selectExpr("object_key AS source_key", "0L AS start_offset", "content")
+        whole = f"CAST(NULL AS {PIECE_TYPE}) AS piece"
+        contents = contents.selectExpr("object_key AS source_key", whole, "content")
         found = contents.join(others, "source_key")
-    columns = [*files.columns, "start_offset", "content"]
-    return found.select(columns).union(recorded.select(columns))
-
-
-def read_pieces(files: DataFrame, uri: str, body_bytes: int | None) -> DataFrame:
-    """The pieces of a folder tree's bronze files, given by ``source_key`` and ``file_kind``."""
-    size = PIECE_BYTES
-    cutters = {
-        "DIS": lambda file: dis.split(file, size),
-        "PROTO": lambda file: protobuf.split(file, size, body_bytes),
-        "PDF": lambda file: [file.read()],
-    }
-
-    def cut(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
-        filesystem, base = connect(uri)
-        names = zip(batch["source_key"].to_pylist(), batch["file_kind"].to_pylist())
-        for row, (key, kind) in enumerate(names):
-            with filesystem.open_input_file(f"{base}/{keys.BRONZE}/{key}") as file:
-                start = 0
-                for piece in cutters[kind](file):
-                    yield row, start, piece
-                    start += len(piece)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held, held_bytes = [], 0
-            for piece in cut(batch):
-                held.append(piece)
-                held_bytes += len(piece[-1])
-                if held_bytes >= size // 2:
-                    yield _with_pieces(batch, held)
-                    held, held_bytes = [], 0
-            if held:
-                yield _with_pieces(batch, held)
-
-    return files.mapInArrow(read, StructType([*files.schema, *StructType.fromDDL(_PIECE_SCHEMA)]))
-
-
-def _with_pieces(files: pa.RecordBatch, found: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
-    rows, starts, contents = zip(*found)
-    placed = files.take(list(rows)).append_column("start_offset", pa.array(starts, pa.int64()))
-    return placed.append_column("content", pa.array(contents, pa.binary()))
+    columns = [*files.columns, "piece", "content"]
+    return found.select(columns).union(ours.select(columns))

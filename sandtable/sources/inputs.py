@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from sandtable.functions.keys import BRONZE
 from sandtable.operators import recordings
 from sandtable.sources import landed
+from sandtable.sources.batch_log import ANY_AGE
 from sandtable.sources.filesystem import Folder, escape_glob
 from sandtable.sources.schemas import SCHEMAS
 from sandtable.sources.trees import Tree
 
 # For each table that has a landed form: its folder, its batch reader and its stream reader.
 _LANDED = {
-    "lake_objects": ("objects", landed.lake_objects, landed.stream_lake_objects),
+    "lake_objects": ("objects", landed.lake_objects, None),
     "exercise_metadata": ("objects", landed.exercise_metadata, None),
     "manifest_entries": ("objects", landed.manifest_entries, None),
     "access_log": ("access_logs", landed.access_log, landed.stream_access_log),
@@ -51,16 +52,17 @@ def object_tree(spark: SparkSession, data_dir: str) -> Tree | None:
 
 
 def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None, **settings
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """An input table as a stream of the files that land in it. A landed form's reader also gets
-    the ``settings``."""
+    """An input table as a stream of the files that land in it."""
     folder = Folder(spark, data_dir)
-    options = {"maxFileAge": "36500d"}
+    options = dict(ANY_AGE)
     if files_per_batch:
         options["maxFilesPerTrigger"] = str(files_per_batch)
-    if _is_landed(folder, name) and _LANDED[name][2]:
-        return _LANDED[name][2](spark, folder.path, options, **settings)
+    if _is_landed(folder, name):
+        if not _LANDED[name][2]:
+            raise ValueError(f"{name} is a folder tree here; follow it with tree_stream.changes")
+        return _LANDED[name][2](spark, folder.path, options)
     # A file stream refuses the path of a single file, but accepts a pattern that matches it.
     pattern = f"{escape_glob(folder.path)}/{{{name}.parquet}}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)

@@ -7,8 +7,8 @@ A data folder may hold these trees in place of the Parquet tables::
     csv_logs/HOST/.../FILE.csv              sender and collector logs
     service_polls/EXPERIMENT/ENDPOINT/FILE  one answer of a monitoring endpoint each
 
-Access logs and streams go through Spark's file sources, which skip empty files and names that
-start with ``.`` or ``_``. All other readers see every file.
+Access logs go through Spark's text source, which skips files whose own names start with ``.`` or
+``_``. All other readers see every file.
 """
 
 from collections.abc import Sequence
@@ -17,18 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.operators import recordings
-from sandtable.operators.limits import NO_LIMITS, Limits
+from sandtable.operators.hints import compute_once
 from sandtable.operators.ordered import numbered
-from sandtable.session import empty_table
-from sandtable.sources.filesystem import Folder, escape_glob
-from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
+from sandtable.sources import json_lists
+from sandtable.sources.filesystem import escape_glob
+from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON
 from sandtable.sources.trees import Tree, dealt_by_size
 
 MANIFEST_FILE = "manifest.json"
 METADATA_FILE = "exercise-metadata.json"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _ENTRY = f"id:string, data:{ENTRY_DATA_JSON}"
 
 
@@ -56,38 +54,17 @@ def _as_objects(files: DataFrame, content: Column) -> DataFrame:
 
 
 def lake_objects(
-    spark: SparkSession,
-    data_dir: str,
-    within: Sequence[str] | None = None,
-    max_file_bytes: int = keys.MAX_FILE_BYTES,
+    spark: SparkSession, data_dir: str, within: Sequence[str] | None = None
 ) -> DataFrame:
     """The object store, or only the given ``BUCKET/PATH`` files and folders of it.
 
-    Larger files are listed but never opened. Manifests and metadata have their own readers.
+    Oversized files are listed but never opened. Manifests and metadata have their own readers.
     """
     tree = Tree(spark, f"{data_dir}/objects")
-    fitting = F.when(F.col("size_bytes") <= max_file_bytes, F.col("key"))
+    fitting = F.when(F.col("size_bytes") <= keys.MAX_FILE_BYTES, F.col("key"))
     return _as_objects(dealt_by_size(tree.files(within), "key"), tree.content(fitting))
 
 
-def stream_lake_objects(
-    spark: SparkSession, data_dir: str, options: dict, limits: Limits = NO_LIMITS
-) -> DataFrame:
-    """The objects as they land. Those over the limit or too large for a row are only listed."""
-    root = Folder(spark, f"{data_dir}/objects").path
-    reader = spark.readStream.options(**options)
-    found = reader.load(escape_glob(root), "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True)
-    files = found.select(
-        F.substr(_file_path(), F.lit(len(root) + 2)).alias("key"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
-    is_large = limits.is_oversized() | recordings.is_oversized()
-    listed = _as_objects(files.where(is_large), F.lit(None).cast("binary"))
-    return _as_objects(files.where(~is_large), F.col("content")).union(listed)
-
-
 def exercise_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every exercise's metadata file as one text, under the id of its folder."""
     tree = Tree(spark, f"{data_dir}/objects/{keys.BRONZE}/{keys.EXERCISES}")
@@ -98,29 +75,27 @@ def exercise_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lists of both manifests, one row per entry. An absent file or list is empty."""
-    bucket = Folder(spark, f"{data_dir}/objects/{keys.BRONZE}")
-    entries = f"array<struct<{_ENTRY}>>"
-    exercise_lists = F.from_json("value", f"created {entries}, processed {entries}")
-    lists = [
-        (keys.EXERCISES, "created", exercise_lists["created"]),
-        (keys.EXERCISES, "processed", exercise_lists["processed"]),
-        (keys.STAGING, "staging", F.from_json("value", entries)),
-    ]
-    rows = empty_table(spark, SCHEMAS["manifest_entries"])
-    for index, (area, list_name, elements) in enumerate(lists):
-        if bucket.has(f"{area}/{MANIFEST_FILE}"):
-            path = escape_glob(f"{bucket.path}/{area}/{MANIFEST_FILE}")
-            listed = spark.read.text(path, wholetext=True).select(F.posexplode(elements))
-            rows = rows.union(
-                listed.where(F.col("col.id").isNotNull()).select(
-                    F.col("pos") * len(lists) + index + 1,
-                    F.lit(list_name),
-                    F.col("col.id"),
-                    F.col("col.data").cast(ENTRY_DATA),
-                )
-            )
-    return rows
+    """The lists of both manifests, one row per entry, numbered by its place in its file.
+
+    An absent or cut file and an absent list are empty. A large file is read by many tasks.
+    """
+    tree = Tree(spark, f"{data_dir}/objects/{keys.BRONZE}")
+    files = tree.files([f"{area}/{MANIFEST_FILE}" for area in (keys.EXERCISES, keys.STAGING)])
+    is_staging, name = F.col("key").startswith(keys.STAGING), F.col("list_name")
+    found = json_lists.elements(tree, files, F.when(is_staging, 1).otherwise(2))
+    listed = found.where(F.when(is_staging, name == "").otherwise(name.isin("created", "processed")))
+    entries = compute_once(listed, "entry", F.from_json("text", f"struct<{_ENTRY}>"))
+    return entries.where(F.isnotnull("entry.id")).select(
+        (F.col("start") * 2 + is_staging.cast("int")).alias("entry_no"),
+        F.when(is_staging, keys.STAGING).otherwise(name).alias("list_name"),
+        F.col("entry.id").alias("entry_id"),
+        F.col("entry.data").cast(ENTRY_DATA).alias("entry_data"),
+    )
+
+
+def _experiment_folders(data_dir: str) -> str:
+    """Spark reads a folder that a pattern matches, whatever its name starts with."""
+    return f"{escape_glob(data_dir)}/access_logs/*"
 
 
 def _log_lines(text: DataFrame) -> DataFrame:
@@ -134,7 +109,7 @@ def _log_lines(text: DataFrame) -> DataFrame:
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log lines, numbered through the files from the oldest to the newest."""
-    text = spark.read.text(escape_glob(f"{data_dir}/access_logs"), recursiveFileLookup=True)
+    text = spark.read.text(_experiment_folders(data_dir), recursiveFileLookup=True)
     lines = _log_lines(text).withColumn("read_order", F.monotonically_increasing_id())
     lines, _ = numbered(lines, ["shipped_at", "block", "read_order"], "line_id")
     return lines.select("line_id", "experiment_id", "shipped_at", "log_line")
@@ -143,7 +118,7 @@ def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_access_log(spark: SparkSession, data_dir: str, options: dict) -> DataFrame:
     """Log lines as their files land. A stream has no overall order, so they have no number."""
     reader = spark.readStream.options(**options)
-    text = reader.text(escape_glob(f"{data_dir}/access_logs"), recursiveFileLookup=True)
+    text = reader.text(_experiment_folders(data_dir), recursiveFileLookup=True)
     return _log_lines(text).select(
         F.lit(None).cast("bigint").alias("line_id"), "experiment_id", "shipped_at", "log_line"
     )

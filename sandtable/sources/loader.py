@@ -2,6 +2,9 @@
 
 A ledger of the loaded files is published together with their rows. The plan is compared with it
 before any bytes are read, so a load costs what is new, and a stopped one has changed nothing.
+
+A load deals its files to slices of bounded size, and each slice has a partition per bucket of
+exercises. The ledger knows each file's partition, so replacing a file rewrites only that one.
 """
 
 import logging
@@ -17,8 +20,9 @@ from sandtable.operators import ingest
 from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.operators.wire import pdf
 from sandtable.session import concurrently
+from sandtable.sources import contents
 from sandtable.sources.scratch import materialize
-from sandtable.sources.store import BUCKETS, Version, bucket_of, partitions_of
+from sandtable.sources.store import BUCKETS, Version, bucket_of
 from sandtable.sources.warehouse import (
     DIS_MESSAGES,
     DOCUMENTS,
@@ -27,13 +31,14 @@ from sandtable.sources.warehouse import (
     PROTOBUF_MESSAGES,
     TABLE_SCHEMAS,
     Warehouse,
-    partition_of,
 )
 from sandtable.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+ALL = "all exercises"
 LEDGER = "loaded_files"
+SLICE_BYTES = 4 << 30
 COUNT_COLUMNS = {
     DOCUMENTS: "document_rows",
     DIS_MESSAGES: "dis_rows",
@@ -45,6 +50,7 @@ _FILE = ["exercise_id", "object_key", "file_kind"]
 _LOADED = [*_FILE, "revision"]
 _LEDGER_SCHEMA = "exercise_id string, object_key string, file_kind string, revision string"
 _ACCOUNTS = -1
+_SLICES = "slices"
 
 
 def load(
@@ -54,12 +60,13 @@ def load(
     tables: Sequence[str] = EXERCISE_TABLES,
     limits: Limits = NO_LIMITS,
     extractor: pdf.PageExtractor = pdf.simple_pages,
-    is_complete: bool = False,
+    complete_for: DataFrame | str | None = None,
 ) -> DataFrame:
     """Bring the tables up to date with the plan's files, and return the plan as stored.
 
     The rows of a file are replaced if its bytes, its name, the limits or the extractor have
-    changed. If the plan ``is_complete``, the rows of all files that it lacks are deleted.
+    changed. The plan may be ``complete_for`` the exercises in a DataFrame, or for ``ALL``. Their
+    rows of any files that it lacks are then deleted.
     """
     kinds = [_KINDS[table] for table in tables]
     reader = F.when(F.col("file_kind") == "PDF", getattr(extractor, "__name__", ""))
@@ -67,31 +74,37 @@ def load(
         "source_key", "size_bytes", F.unix_micros("modified_at"), "document_name", "skipped", reader
     )
     plan = plan.withColumn("revision", F.md5(F.concat(F.to_json(state), F.lit(repr(limits)))))
-    plan = materialize(ingest.planned(plan, *kinds))
+    plan = ingest.planned(plan, *kinds)
 
     with space.warehouse.store.change() as version:
-        new = plan
-        if version.has(LEDGER):
-            new, stale = _compare(version, plan, kinds, is_complete)
-            kept = _take_out(version, stale)
+        is_first, kept = not version.has(LEDGER), {}
+        if is_first:
+            plan, extent = _measured(plan)
+            new = plan
         else:
-            kept = {}
-        wanted = new.where(F.isnull("skipped"))
-        found = {kind for (kind,) in new.select("file_kind").distinct().collect()}
-        fetch = space.fetcher(wanted, limits) if found else None
-
-        def fill(table: str) -> DataFrame:
+            plan = materialize(plan)
+            new, stale = _compare(version, plan, kinds, complete_for)
+            (new, extent), kept = _measured(new), _take_out(version, materialize(stale))
+        filled = [table for table in tables if _KINDS[table] in extent["kinds"]]
+        slices = -(-extent["bytes"] // SLICE_BYTES) or len(filled[:1])
+        partition = _partition(version.marks.get(_SLICES, 0), slices)
+        version.marks[_SLICES] = version.marks.get(_SLICES, 0) + slices
+
+        def fill(table: str, fetch: ingest.Fetch) -> DataFrame:
             files = ingest.planned(new, _KINDS[table])
             rows = ingest.decoded(_KINDS[table], files, fetch, limits, extractor)
-            rows = rows.withColumn("processed_at", instant(processed_at))
-            return _write_rows(version, table, rows, kept.pop(table, None))
-
-        def write(table: str, rows: DataFrame | None = None) -> None:
-            both = [part for part in (rows, kept.pop(table, None)) if part is not None]
-            version.overwrite(table, reduce(DataFrame.unionByName, both), partition_of(version))
-
-        if found:
-            fills = {table: partial(fill, table) for table in tables if _KINDS[table] in found}
+            rows = rows.select("*", instant(processed_at).alias("processed_at"), partition)
+            return _write_rows(version, table, rows, kept.pop(table, None), gather=slices > 1)
+
+        def write(table: str, *added: DataFrame) -> None:
+            parts = [rows.select("*", partition) for rows in added]
+            rows = reduce(DataFrame.unionByName, [*parts, kept.pop(table)] if table in kept else parts)
+            version.overwrite(table, rows, _holding(table, F.col("partition_no")), gather=slices > 1)
+
+        if filled:
+            wanted = new.where(F.isnull("skipped"))
+            ranges = [extent["sources"]] if is_first else contents.key_ranges(wanted)
+            fills = {table: partial(fill, table, space.fetcher(ranges, limits)) for table in filled}
             done = concurrently(space.spark, fills | {LEDGER: partial(write, LEDGER, new[_LOADED])})
             write(LOSSES, ingest.losses(new, reduce(DataFrame.union, map(done.get, fills))))
         concurrently(space.spark, {table: partial(write, table) for table in kept})
@@ -99,26 +112,49 @@ def load(
     return plan
 
 
+def _measured(files: DataFrame) -> tuple[DataFrame, dict]:
+    """The files as stored, and their ``kinds``, ``bytes`` to read and range of ``sources``."""
+    files = materialize(files)
+    extent = files.agg(
+        F.collect_set("file_kind").alias("kinds"),
+        F.expr("nvl(sum(size_bytes) FILTER (WHERE skipped IS NULL), 0) AS bytes"),
+        F.array(F.min("source_key"), F.max("source_key")).alias("sources"),
+    )
+    return files, extent.first().asDict()
+
+
+def _partition(first_slice: int, slices: int) -> Column:
+    """The partition of the rows of a file that is loaded now."""
+    own = F.pmod(F.xxhash64("object_key"), F.lit(slices)) if slices > 1 else F.lit(0)
+    return ((own + first_slice) * BUCKETS + bucket_of("exercise_id")).alias("partition_no")
+
+
+def _holding(table: str, partition: Column | int) -> Column | int:
+    """Where a table keeps what concerns a file. The ledger and the losses have no buckets."""
+    return partition if table in _KINDS else partition - partition % BUCKETS
+
+
 def _compare(
-    version: Version, plan: DataFrame, kinds: list[str], is_complete: bool
+    version: Version, plan: DataFrame, kinds: list[str], complete_for: DataFrame | str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The plan's files that are not loaded as they are, and the loaded files that must go."""
-    buckets = range(BUCKETS) if is_complete else partitions_of(plan, bucket_of("exercise_id"))
-    ledger = ingest.planned(version.read(LEDGER, only=lambda n: n % BUCKETS in buckets), *kinds)
+    ledger = ingest.planned(version.read(LEDGER), *kinds)
     stale = ledger.join(plan, _LOADED, "left_anti")
-    if not is_complete:
+    if complete_for is None:
         stale = stale.join(plan, _FILE, "left_semi")
-    return materialize(plan.join(ledger, _LOADED, "left_anti")), materialize(stale)
+    elif isinstance(complete_for, DataFrame):
+        stale = stale.join(complete_for, "exercise_id", "left_semi")
+    return plan.join(ledger, _LOADED, "left_anti"), stale
 
 
 def _take_out(version: Version, stale: DataFrame) -> dict[str, DataFrame]:
-    """Drop the buckets that hold stale files, and return their other rows to be written again."""
-    touched = stale.select("file_kind", bucket_of("exercise_id")).distinct().collect()
+    """Drop the partitions that hold stale files, and return their other rows to be written again."""
+    touched = stale.select("file_kind", "partition_no").distinct().collect()
     kept = {}
     for table in (*EXERCISE_TABLES, LEDGER, LOSSES):
         kind = _KINDS.get(table)
-        buckets = {bucket for of_file, bucket in touched if kind in (None, of_file)}
-        if numbers := {n for n in version.partitions(table) if n % BUCKETS in buckets}:
+        numbers = {_holding(table, n) for of_file, n in touched if kind in (None, of_file)}
+        if numbers & version.partitions(table).keys():
             files = ingest.planned(stale, kind).select(_FILE[:2]) if kind else stale.select(_FILE)
             rows = version.read(table, only=numbers.__contains__)
             kept[table] = rows.join(files, files.columns, "left_anti")
@@ -126,14 +162,16 @@ def _take_out(version: Version, stale: DataFrame) -> dict[str, DataFrame]:
     return kept
 
 
-def _write_rows(version: Version, table: str, rows: DataFrame, kept: DataFrame | None) -> DataFrame:
+def _write_rows(
+    version: Version, table: str, rows: DataFrame, kept: DataFrame | None, gather: bool
+) -> DataFrame:
     """Write decoded rows, and return their files' accounts, which the same pass sets aside."""
     counted, is_row = Observation(), F.isnull("account")
     rows = rows.observe(counted, F.count_if(is_row).alias("rows"))
     if kept is not None:
         rows = rows.unionByName(kept)
-    by = F.when(is_row, partition_of(version)).otherwise(_ACCOUNTS)
-    version.overwrite(table, rows, by, gather=False)
+    by = F.when(is_row, F.col("partition_no")).otherwise(_ACCOUNTS)
+    version.overwrite(table, rows, by, gather=gather)
     accounts = version.read(table, only=lambda number: number == _ACCOUNTS)
     if _ACCOUNTS in version.partitions(table):
         log.info("%d rows written to %s", counted.get["rows"], table)

@@ -1,28 +1,32 @@
 """Where a workspace keeps what its recorder has written.
 
 Segments and session metadata are immutable objects, appended as plain Parquet with a folder per
-micro-batch. A revised one is a new object under a new key, and the listing says which are current.
+micro-batch. A revised one is a new object under a new key, and the log of session changes says
+which are current.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sandtable.functions import keys
+from sandtable.operators.collectors import staging
 from sandtable.operators.packing import PART_SCHEMA
+from sandtable.operators.wire.blobs import PIECE_TYPE
 from sandtable.session import empty_table
-from sandtable.sources.filesystem import Folder, escape_glob
-from sandtable.sources.scratch import UNMARKED
-from sandtable.sources.store import BLOBS, PARQUET, Version
+from sandtable.sources.batch_log import ANY_AGE, BatchLog
+from sandtable.sources.filesystem import escape_glob
+from sandtable.sources.store import BLOBS, VERSIONS, Store, Version
 
-CONNECTIONS = "connections"
-LAST_CONNECTIONS = "last_connections"
-SESSIONS = "sessions"
-SEGMENTS = "segments"
-TABLES = (CONNECTIONS, LAST_CONNECTIONS, SESSIONS, SEGMENTS)
+# The recorder numbers its manifest entries from here on, after any that the platform has listed.
+FIRST_ENTRY = 10**15
+# The mark that says how many of the recorder's batches the saved listing and manifest include.
+INCLUDED = "recorded_batches"
 
 _RESETS = "resets"
-_OBJECT_SCHEMA = f"source_key string, {PART_SCHEMA}"
+_AREA = "recording-{}"
+_OBJECTS = "objects"
+_OBJECT_SCHEMA = f"""
+    source_key string, object_key string, file_bytes bigint, {PART_SCHEMA}, batch bigint"""
 
 
 def is_recorded() -> Column:
@@ -30,47 +34,54 @@ def is_recorded() -> Column:
     return F.col("source_key").startswith(f"{keys.RECORDED}/").eqNullSafe(True)
 
 
-def area(version: Version) -> str:
-    """The recorder's folder within the store, which a reset leaves behind."""
-    return f"recording-{version.marks.get(_RESETS, 0)}"
+def part_as_piece() -> Column:
+    """The ``piece`` that a part is of its file. Parts are cut between messages."""
+    return F.expr("struct(start_offset, size_bytes, 0, 0)").cast(PIECE_TYPE).alias("piece")
 
 
 def reset(version: Version) -> None:
     """Forget all that was recorded. The stream keeps its place in the feed."""
-    version.marks[_RESETS] = version.marks.get(_RESETS, 0) + 1
-    for name in TABLES:
-        version.tables.pop(name, None)
-
-
-def unused_folders(version: Version) -> list[str]:
-    """The recorder's folders from before a reset."""
-    found = version.store.folder.matching("recording-*")
-    return [f"{version.store.path}/{name}" for name in found if name != area(version)]
-
-
-def parts(version: Version) -> DataFrame:
-    """The packed parts of all recorded objects, by ``source_key``."""
-    store, name = version.store, f"{area(version)}/objects"
-    if not store.folder.has(name):
-        return empty_table(store.spark, _OBJECT_SCHEMA)
-    reader = store.spark.read.schema(_OBJECT_SCHEMA)
-    return reader.parquet(escape_glob(f"{store.path}/{name}"), recursiveFileLookup=True)
-
-
-def add_parts(version: Version, name: str, new_parts: DataFrame) -> None:
-    """Store objects that a micro-batch has made, in a folder named after the batch."""
-    path = f"{version.store.path}/{area(version)}/objects/{name}"
-    columns = StructType.fromDDL(_OBJECT_SCHEMA).names
-    append_missing(new_parts.select(columns), path, "source_key", BLOBS)
-
-
-def append_missing(rows: DataFrame, path: str, key: str, layout: dict = PARQUET) -> DataFrame:
-    """Write a micro-batch's folder, or complete what a stopped attempt left, and read it back."""
-    spark = rows.sparkSession
-
-    def stored() -> DataFrame:
-        return spark.read.load(escape_glob(path), schema=rows.schema, **layout)
-
-    missing = rows.join(stored(), key, "left_anti") if Folder(spark, path).has("") else rows
-    missing.write.save(path, mode="append", **layout, **UNMARKED)
-    return stored()
+    version.marks |= {_RESETS: version.marks.get(_RESETS, 0) + 1, INCLUDED: 0}
+
+
+class Recording:
+    """What the recorder of a store has published by now, since the last reset."""
+
+    def __init__(self, store: Store):
+        self._outer = store
+        self.name = _AREA.format(store.latest().marks.get(_RESETS, 0))
+        self.store = store.inner(self.name)
+        self.batches = self.store.latest().marks.get(self.name, -1) + 1
+        self.change_log = BatchLog(self.store, "sessions", staging.CHANGE_SCHEMA)
+        self.object_log = BatchLog(self.store, _OBJECTS, _OBJECT_SCHEMA, BLOBS)
+
+    def changes(self, since_batch: int = 0) -> DataFrame:
+        """The changes of sessions; see ``staging``."""
+        return self.change_log.read(range(since_batch, self.batches))
+
+    def sessions(self) -> DataFrame:
+        """The current sessions."""
+        return staging.current_sessions(self.changes())
+
+    def parts(self) -> DataFrame:
+        """The packed parts of all recorded objects, by ``source_key``."""
+        if not self.batches:
+            return empty_table(self.store.spark, f"source_key string, {PART_SCHEMA}")
+        return self.object_log.read(range(self.batches)).drop("object_key", "file_bytes", "batch")
+
+    def revisions(self) -> DataFrame:
+        """A stream of the parts, across resets. A key's greatest ``revision`` is its content."""
+        pattern = f"{escape_glob(self._outer.path)}/{_AREA.format('*')}/{_OBJECTS}/*/*"
+        reader = self.store.spark.readStream.options(**ANY_AGE)
+        parts = reader.schema(_OBJECT_SCHEMA).parquet(pattern)
+        return parts.withColumn("revision", F.expr("2 * batch + int(file_bytes > 0)"))
+
+    def announcements(self) -> DataFrame:
+        """A stream with a row whenever the recorder has published a batch."""
+        pattern = f"{escape_glob(self._outer.path)}/{_AREA.format('*')}/{VERSIONS}/*.json"
+        return self.store.spark.readStream.options(**ANY_AGE).text(pattern).select()
+
+    def unused_folders(self) -> list[str]:
+        """The recorder's folders from before a reset."""
+        found = self._outer.folder.matching(_AREA.format("*"))
+        return [f"{self._outer.path}/{name}" for name in found if name != self.name]

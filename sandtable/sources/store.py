@@ -48,10 +48,11 @@ CSV = {
 PRECISE_CSV = {**CSV, "timestampFormat": _MICROS}
 
 BUCKETS = 16
+VERSIONS = "_versions"
 
 _PART = "part"
 _WRITE_PREFIX = "write-"
-_RECORD = "_versions/{:010d}.json"
+_RECORD = VERSIONS + "/{:010d}.json"
 
 
 def bucket_of(key: ColumnOrName) -> Column:
@@ -67,6 +68,10 @@ class Store:
         self.folder = Folder(spark, path or new_folder(spark, "run"))
         self.path = self.folder.path
 
+    def inner(self, name: str) -> Store:
+        """The store in a subfolder, which can have a writer of its own."""
+        return Store(self.spark, f"{self.path}/{name}")
+
     def latest(self) -> Version:
         """The tables as last published."""
         number = self.folder.count_numbered(_RECORD)
@@ -150,10 +155,12 @@ class Version:
         by: Column | int,
         layout: dict = PARQUET,
         gather: bool = True,
+        order: Sequence[ColumnOrName] = (),
     ) -> DataFrame:
         """Replace the partitions that the rows fall into, and return the rows as written.
 
         To ``gather`` each partition's rows first costs a shuffle and gives fewer, larger files.
+        Within each file the rows can be given an ``order``.
         """
         table = self.tables.setdefault(
             name, {"schema": rows.schema.jsonValue(), "layout": layout, "partitions": {}}
@@ -167,6 +174,7 @@ class Version:
         else:
             rows = rows.select(*columns, by.alias(_PART))
             rows = rows.hint("rebalance", _PART) if gather else rows
+            rows = rows.sortWithinPartitions(_PART, *order) if order else rows
             rows.write.partitionBy(_PART).save(path, **options)
         found = self.store.folder.matching(f"{folder}/{_PART}=*")
         written = {partition.rpartition("=")[2]: partition for partition in found}
@@ -204,12 +212,12 @@ class Version:
             self.drop_partitions(name, touched)
         self.overwrite(name, rows, by, layout)
 
-    def delete_where(self, name: str, condition: Column, by: Column) -> None:
+    def delete_where(self, name: str, condition: Column, by: Column, **options) -> None:
         """Rewrite the partitions that hold rows for which the condition is true, without those."""
         touched = partitions_of(self.read(name).where(condition), by)
         kept = self.read(name, only=touched.__contains__).where(~condition.eqNullSafe(True))
         self.drop_partitions(name, touched)
-        self.overwrite(name, kept, by)
+        self.overwrite(name, kept, by, **options)
 
 
 def partitions_of(rows: DataFrame, by: Column) -> set[int]:

@@ -6,6 +6,7 @@ their listing in one process. An object store has such names, and may have too m
 
 import re
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import reduce
 from itertools import islice
 
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sandtable.functions.columns import ColumnOrName, column
 from sandtable.session import small_table
 from sandtable.sources.filesystem import DRAFT_PREFIX, Folder
 from sandtable.sources.scratch import materialize
@@ -74,24 +76,37 @@ class Tree:
             waiting = waiting.repartition(self._spark.sparkContext.defaultParallelism, "key")
         return reduce(DataFrame.union, passes).where("NOT is_folder").drop("is_folder")
 
-    def content(self, key: Column) -> Column:
-        """The bytes of each file; null for a null key. Unless they are used, none is opened."""
-        uri = self.uri
+    def content(
+        self,
+        key: Column,
+        start: Column | None = None,
+        length: Column | None = None,
+        missing_ok: bool = False,
+    ) -> Column:
+        """The bytes of each file, or ``length`` of them from a ``start``; null for a null key.
+
+        Unless they are used, no file is opened. One that is gone raises, or gives null if that is
+        ``missing_ok``.
+        """
+        uri, tolerated = self.uri, (FileNotFoundError,) if missing_ok else ()
 
         @F.arrow_udf("binary")
-        def read_files(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def read_files(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             filesystem, base = connect(uri)
-            for keys in columns:
+            for columns in batches:
                 contents, size = [], 0
-                for name in keys.to_pylist():
+                for name, offset, count in zip(*(values.to_pylist() for values in columns)):
                     if size > _BYTES_PER_BATCH:
                         yield pa.array(contents, pa.binary())
                         contents, size = [], 0
-                    contents.append(name and _read(filesystem, f"{base}/{name}"))
+                    contents.append(None)
+                    if name:
+                        with suppress(*tolerated):
+                            contents[-1] = _read(filesystem, f"{base}/{name}", offset, count)
                     size += len(contents[-1] or b"")
                 yield pa.array(contents, pa.binary())
 
-        return read_files(key)
+        return read_files(key, F.lit(start).cast("bigint"), F.lit(length).cast("bigint"))
 
     def line_blocks(self, files: DataFrame) -> DataFrame:
         """Text files as rows of ``key``, a ``text`` of whole lines, and the ``lines_before`` it."""
@@ -109,18 +124,18 @@ class Tree:
         return found.withColumn("text", F.col("text").cast("string"))
 
 
-def dealt_by_size(files: DataFrame, key: str) -> DataFrame:
-    """Spread a stored listing over enough tasks to read its ``size_bytes``."""
-    total = files.agg(F.sum(F.col("size_bytes") + _COST_OF_OPENING)).first()[0] or 0
+def dealt_by_size(files: DataFrame, *keys: str, size: ColumnOrName = "size_bytes") -> DataFrame:
+    """Spread a stored listing over enough tasks to read each row's ``size``."""
+    total = files.agg(F.sum(column(size) + _COST_OF_OPENING)).first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism
     return files.repartition(
-        max(total // _BYTES_PER_TASK, min(total // _BYTES_PER_BATCH, cores), 1), key
+        max(total // _BYTES_PER_TASK, min(total // _BYTES_PER_BATCH, cores), 1), *keys
     )
 
 
-def _read(filesystem: FileSystem, path: str) -> bytes:
+def _read(filesystem: FileSystem, path: str, start: int | None, length: int | None) -> bytes:
     with filesystem.open_input_file(path) as file:
-        return file.read()
+        return file.read() if start is None else file.read_at(length, start)
 
 
 def _blocks(filesystem: FileSystem, base: str, key: str, size: int) -> Iterator[dict]:

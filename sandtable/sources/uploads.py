@@ -12,7 +12,7 @@ from sandtable.sources import recorded
 from sandtable.sources.export import export_files
 from sandtable.sources.filesystem import Folder
 from sandtable.sources.scratch import materialize
-from sandtable.sources.workspace import LISTING, Workspace
+from sandtable.sources.workspace import Workspace
 
 _SCHEMA = "object_key string, source_key string, size_bytes bigint, modified_at timestamp"
 
@@ -29,7 +29,7 @@ def upload_recordings(
     ledger = f"uploads_{hashlib.sha256(target.encode()).hexdigest()[:12]}"
     with space.store.change() as version:
         uploaded = version.read(ledger, _SCHEMA)
-        listed = version.read(LISTING, _SCHEMA).where(recorded.is_recorded())[uploaded.columns]
+        listed = materialize(space.listing().where(recorded.is_recorded())[uploaded.columns])
         due = listed.join(uploaded, ["object_key", "source_key"], "left_anti")
         if ended_before:
             folder = keys.parent("object_key")
@@ -38,7 +38,7 @@ def upload_recordings(
                 still_open.select(folder.alias("open")), folder == F.col("open"), "left_anti"
             )
         due = materialize(due)
-        export_files(recorded.parts(version).join(due, "source_key"), F.col("object_key"), target)
+        export_files(space.recording.parts().join(due, "source_key"), F.col("object_key"), target)
         uploaded = version.replace(
             ledger, uploaded.join(due, "object_key", "left_anti").unionByName(due)
         )

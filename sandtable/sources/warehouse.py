@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sandtable.session import empty_table
 from sandtable.sources.filesystem import Folder
-from sandtable.sources.store import BUCKETS, Store, Version, bucket_of
+from sandtable.sources.store import BUCKETS, Store, bucket_of
 
 DOCUMENTS = "pdf_documents"
 DIS_MESSAGES = "dis_messages"
@@ -36,17 +36,15 @@ TABLE_SCHEMAS = {
         unit string""",
 }
 
-
-def partition_of(version: Version) -> Column:
-    """The partition for a row that a change writes: by that change and by the exercise's bucket."""
-    return bucket_of("exercise_id") + (version.number + 1) * BUCKETS
+_SPEC = "PARTITION (exercise_bucket = {}, slice_no = {}, load_no = {})"
 
 
 class Warehouse:
     """The exercise tables in one folder, registered under one namespace.
 
     They are Parquet tables, partitioned by ``exercise_bucket``, which is
-    ``pmod(xxhash64(exercise_id), 16)``, and by ``load_no``. The folder's store is the truth. The
+    ``pmod(xxhash64(exercise_id), 16)`` but always 0 for losses, by the ``slice_no`` of the files,
+    and by the ``load_no`` that last wrote the partition. The folder's store is the truth. The
     catalog is brought in line with it, so one that forgets between sessions loses nothing.
     Without a ``namespace`` one is derived from the path.
     """
@@ -73,17 +71,13 @@ class Warehouse:
         """Give the catalog the store's partitions. A table is created by its first rows."""
         version = self.store.latest()
         for name in TABLE_SCHEMAS:
-            folders = version.partitions(name)
-            if not (folders or self.exists(name)):
-                continue
+            folders = {_spec(*partition): partition[1] for partition in version.partitions(name).items()}
             known = self._partitions(name) if self.exists(name) else set()
-            self._create(name)
-            if new := [
-                f"{_spec(n)} LOCATION {_quoted(folders[n])}" for n in folders.keys() - known
-            ]:
+            if new := [f"{spec} LOCATION {_quoted(folders[spec])}" for spec in folders.keys() - known]:
+                self._create(name)
                 self._run(f"ALTER TABLE IDENTIFIER(?) ADD {' '.join(new)}", name)
             if gone := known - folders.keys():
-                self._run(f"ALTER TABLE IDENTIFIER(?) DROP {', '.join(map(_spec, gone))}", name)
+                self._run(f"ALTER TABLE IDENTIFIER(?) DROP {', '.join(gone)}", name)
 
     def read(self, name: str, buckets: Collection[Column | int] | None = None) -> DataFrame:
         """The table's rows, or those of some exercise buckets; none if it does not exist."""
@@ -92,7 +86,7 @@ class Warehouse:
         rows = self.spark.table(self._qualified(name))
         if buckets is not None:
             rows = rows.where(F.col("exercise_bucket").isin(list(buckets)))
-        return rows.drop("exercise_bucket", "load_no")
+        return rows.drop("exercise_bucket", "slice_no", "load_no")
 
     def rows_of(self, name: str, exercise_id: str) -> DataFrame:
         """One exercise's rows of a table, read from its bucket alone."""
@@ -120,15 +114,14 @@ class Warehouse:
     def _create(self, name: str) -> None:
         self._run(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) ({TABLE_SCHEMAS[name]}) USING parquet "
-            "PARTITIONED BY (exercise_bucket int, load_no int) "
+            "PARTITIONED BY (exercise_bucket int, slice_no int, load_no int) "
             f"LOCATION {_quoted(f'{self.store.path}/{name}')}",
             name,
         )
 
-    def _partitions(self, name: str) -> set[int]:
+    def _partitions(self, name: str) -> set[str]:
         specs = self._run("SHOW PARTITIONS IDENTIFIER(?)", name).collect()
-        numbers = [re.findall(r"\d+", spec) for (spec,) in specs]
-        return {int(bucket) + int(load_no) * BUCKETS for bucket, load_no in numbers}
+        return {_SPEC.format(*re.findall(r"\d+", spec)) for (spec,) in specs}
 
     def _run(self, statement: str, name: str) -> DataFrame:
         return self.spark.sql(statement, [self._qualified(name)])
@@ -137,8 +130,9 @@ class Warehouse:
         return f"{self.namespace}.{name}"
 
 
-def _spec(partition: int) -> str:
-    return f"PARTITION (exercise_bucket = {partition % BUCKETS}, load_no = {partition // BUCKETS})"
+def _spec(number: int, folder: str) -> str:
+    load_no = int(re.search(r"-(\d+)-\w+/[^/]+\Z", folder)[1])
+    return _SPEC.format(number % BUCKETS, number // BUCKETS, load_no)
 
 
 def _quoted(text: str) -> str:

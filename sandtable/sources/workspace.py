@@ -1,22 +1,23 @@
 """A job's view of the catalog: the input tables, until it has written its own."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sandtable.functions import keys
-from sandtable.functions.columns import or_else
-from sandtable.functions.times import day_number
 from sandtable.operators import recordings
-from sandtable.operators.catalog import arrivals, manifest, metadata, requests
+from sandtable.operators.catalog import arrivals, metadata, requests
 from sandtable.operators.catalog.replay import Catalog
-from sandtable.operators.limits import NO_LIMITS, Limits
+from sandtable.operators.collectors import staging
+from sandtable.operators.limits import NO_LIMITS, PLATFORM_LIMITS, Limits
 from sandtable.session import concurrently, empty_table
-from sandtable.sources import contents, landed, recorded
+from sandtable.sources import contents, left_out, recorded
 from sandtable.sources.filesystem import Folder
 from sandtable.sources.inputs import has_table, object_tree, read_bronze_paths, read_table
+from sandtable.sources.recorded import Recording
 from sandtable.sources.schemas import ENTRY_DATA, ENTRY_DATA_JSON, SCHEMAS
 from sandtable.sources.scratch import materialize
 from sandtable.sources.store import BLOBS, JSON, Store, Version
@@ -28,13 +29,12 @@ MANIFEST = "manifest"
 LISTING = "object_listing"
 OBJECTS = "lake_objects"
 HANDLED_REQUESTS = "handled_requests"
+HANDLED_LINKS = "handled_recording_links"
 WAREHOUSE = "warehouse"
 
+CATALOG_PARTS = (METADATA, MANIFEST, LISTING)
 LAYERS = (keys.BRONZE, "warehouse")
-# The recorder numbers its manifest entries from here on, after any that the platform has listed.
-FIRST_RECORDED_ENTRY = 10**15
 
-_NOT_RECORDED = -(10**9)
 # Beside each part of the catalog lie the states that the input had when it was last taken in.
 _SEEN = "seen_{}"
 _STATES = {
@@ -43,17 +43,7 @@ _STATES = {
     LISTING: arrivals.object_states,
 }
 
-
-def listing_partition() -> Column:
-    """What the recorder lists is kept by day, so that a micro-batch rewrites only recent days."""
-    return F.when(recorded.is_recorded(), day_number("modified_at")).otherwise(_NOT_RECORDED)
-
-
-def manifest_partition() -> Column:
-    """Like ``listing_partition``, for the manifest in its stored form."""
-    is_recorded = (F.col("list") == manifest.STAGING) & (F.col("number") >= FIRST_RECORDED_ENTRY)
-    day = day_number(F.col("data.createdAt").try_cast("timestamp"))
-    return or_else(F.when(is_recorded, day), _NOT_RECORDED)
+_Writes = dict[str, Callable[[], DataFrame]]
 
 
 def stored_form(entries: DataFrame) -> DataFrame:
@@ -66,15 +56,21 @@ def stored_form(entries: DataFrame) -> DataFrame:
     )
 
 
-def read_lake(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    max_file_bytes: int = keys.MAX_FILE_BYTES,
+def read_lake(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The object store as the jobs that wrote to ``out_dir`` have left it, a row per object."""
+    objects = Workspace(spark, data_dir, out_dir).objects()
+    return recordings.with_size_limit(objects, keys.MAX_FILE_BYTES)
+
+
+def read_recordings(
+    spark: SparkSession, data_dir: str, out_dir: str | None, limits: Limits, *kinds: str
 ) -> DataFrame:
-    """The object store as the jobs that wrote to ``out_dir`` have left it, with a size limit."""
-    objects = Workspace(spark, data_dir, out_dir).objects(max_file_bytes)
-    return recordings.with_size_limit(objects, max_file_bytes)
+    """Like ``read_lake``, for decoding some kinds of recording. Those that are large in a folder
+    tree come in pieces, and those over the limit are noted as left out."""
+    space = Workspace(spark, data_dir, out_dir)
+    objects = space.objects(limits, kinds)
+    space.note_oversized(objects, limits, *kinds)
+    return recordings.with_size_limit(objects, limits.file_bytes)
 
 
 class Workspace:
@@ -82,7 +78,8 @@ class Workspace:
 
     Once a job has saved the metadata, manifest or object listing, later jobs with the same
     ``out_dir`` continue from the saved one, which ``take_in`` brings up to date with the input.
-    Without an ``out_dir`` the job starts afresh.
+    Without an ``out_dir`` the job starts afresh. Listing and manifest also show what a recorder
+    has published there. With ``landed_before``, later parts of the input's catalog are not seen.
     """
 
     def __init__(
@@ -91,6 +88,7 @@ class Workspace:
         data_dir: str,
         out_dir: str | None = None,
         namespace: str | None = None,
+        landed_before: datetime | None = None,
     ):
         if not Folder(spark, data_dir).has(""):
             raise FileNotFoundError(f"no data folder {data_dir}")
@@ -98,17 +96,25 @@ class Workspace:
         self.store = Store(spark, out_dir)
         self._data_dir = data_dir
         self._namespace = namespace
-        self._is_rehearsal = out_dir is None
+        self._out_dir = out_dir
+        self._landed_before = landed_before
         self._first_read: dict[str, DataFrame] = {}
+        self._last_read: dict[str, dict[int, str]] = {}
 
     @cached_property
     def warehouse(self) -> Warehouse:
         """The exercise tables."""
         return Warehouse(self.spark, f"{self.store.path}/{WAREHOUSE}", self._namespace)
 
+    @cached_property
+    def recording(self) -> Recording:
+        """What the recorder had published when this job first looked."""
+        return Recording(self.store)
+
     def input(self, name: str) -> DataFrame:
         """An input table."""
-        return read_table(self.spark, self._data_dir, name)
+        rows = read_table(self.spark, self._data_dir, name)
+        return arrivals.before(rows, self._landed_before) if self._landed_before else rows
 
     def optional_input(self, name: str) -> DataFrame:
         """An input table that a new deployment does not have yet; empty until it does."""
@@ -125,71 +131,100 @@ class Workspace:
         self._first_read.setdefault(part, rows)
         return rows
 
-    def metadata_files(self) -> DataFrame:
+    def _reading(self, part: str, version: Version | None) -> Version:
+        """The version to read a part from, noting for ``save`` what the part then was."""
+        version = version or self.store.latest()
+        self._last_read[part] = version.partitions(part)
+        return version
+
+    def metadata_files(self, version: Version | None = None) -> DataFrame:
         """Every exercise's metadata file."""
-        if self.store.has(METADATA):
-            return self.store.read(METADATA)
-        return self._landed(METADATA)
+        return self._saved(self._reading(METADATA, version), METADATA)
 
     def exercises(self, only: Collection[str] = metadata.COLUMNS) -> DataFrame:
         """The exercises with readable metadata, with all or ``only`` some of its members."""
         return metadata.readable(self.metadata_files(), only)
 
-    def entries(self) -> DataFrame:
+    def entries(self, version: Version | None = None) -> DataFrame:
         """The entries of all manifest lists."""
-        if not self.store.has(MANIFEST):
-            return self._landed(MANIFEST)
-        return self.store.read(MANIFEST).select(
+        version = self._reading(MANIFEST, version)
+        if self._lacks_recordings(version):
+            return self._with_recordings(version)[1]
+        return self._saved(version, MANIFEST)
+
+    def listing(self, version: Version | None = None) -> DataFrame:
+        """The objects of the store, without their bytes."""
+        version = self._reading(LISTING, version)
+        if self._lacks_recordings(version):
+            return self._with_recordings(version)[0]
+        if version.has(LISTING):
+            return version.read(LISTING)
+        listing = recordings.listing(self.input(OBJECTS))
+        self._first_read.setdefault(LISTING, listing)
+        return listing
+
+    def _saved(self, version: Version, part: str) -> DataFrame:
+        if not version.has(part):
+            return self._landed(part)
+        if part != MANIFEST:
+            return version.read(part)
+        return version.read(MANIFEST).select(
             F.col("number").alias("entry_no"),
             F.col("list").alias("list_name"),
             F.col("id").alias("entry_id"),
             F.col("data").cast(ENTRY_DATA).alias("entry_data"),
         )
 
-    def listing(self) -> DataFrame:
-        """The objects of the store, without their bytes."""
-        if self.store.has(LISTING):
-            return self.store.read(LISTING)
-        listing = recordings.listing(self.input(OBJECTS))
-        self._first_read.setdefault(LISTING, listing)
-        return listing
+    def _lacks_recordings(self, version: Version) -> bool:
+        return version.marks.get(recorded.INCLUDED, 0) < self.recording.batches
+
+    def _with_recordings(self, version: Version) -> tuple[DataFrame, DataFrame]:
+        saved = self._saved(version, LISTING), self._saved(version, MANIFEST)
+        included = version.marks.get(recorded.INCLUDED, 0)
+        return staging.published(*saved, self.recording.changes(), included)
+
+    def _has_own_listing(self) -> bool:
+        return self.store.has(LISTING) or self.recording.batches > 0
 
     def listing_below(self, paths: Collection[str]) -> DataFrame:
         """A listing that covers these bronze paths, made without going through the whole lake."""
-        if self.store.has(LISTING):
+        if self._has_own_listing():
             return recordings.near(self.listing(), paths)
         return recordings.listing(read_bronze_paths(self.spark, self._data_dir, paths))
 
-    def objects(self, max_file_bytes: int = keys.MAX_FILE_BYTES) -> DataFrame:
-        """The listed objects, with the bytes of at least those up to a size."""
-        version = self.store.latest()
-        if version.has(LISTING):
-            parts = recorded.parts(version)
-            return contents.current_objects(self.listing(), self._stored(), parts, max_file_bytes)
-        if object_tree(self.spark, self._data_dir):
-            return landed.lake_objects(self.spark, self._data_dir, max_file_bytes=max_file_bytes)
-        return self.input(OBJECTS)
+    def objects(self, limits: Limits = PLATFORM_LIMITS, kinds: Sequence[str] = ()) -> DataFrame:
+        """The listed objects with their bytes; see ``contents.current_objects``."""
+        if not (self._has_own_listing() or object_tree(self.spark, self._data_dir)):
+            return self.input(OBJECTS)
+        sources = self.listing(), self._stored(), Recording(self.store).parts()
+        return contents.current_objects(*sources, limits, kinds)
+
+    def note_oversized(self, objects: DataFrame, limits: Limits, *kinds: str) -> None:
+        """Note the bronze files of some kinds that are over the limit as left out."""
+        is_lost = limits.is_oversized() & keys.file_kind("object_key").isin(*kinds)
+        loss = "'oversized' AS reason", "size_bytes AS amount", "'bytes' AS unit"
+        lost = recordings.bronze(objects).where(is_lost).selectExpr("object_key", *loss)
+        left_out.note(lost, self._out_dir)
 
     def fetcher(
-        self, files: DataFrame, limits: Limits = NO_LIMITS
+        self, ranges: Sequence[tuple[str, str]], limits: Limits = NO_LIMITS
     ) -> Callable[[DataFrame], DataFrame]:
-        """A function that gives any of these listed files their bytes; see ``contents.pieces``."""
-        stored, parts = self._stored(), recorded.parts(self.store.latest())
-        is_near = contents.key_ranges(files)
+        """``contents.fetch`` for the listed files whose sources lie in some ranges of keys."""
+        stored = self._stored()
+        parts = Recording(self.store).parts().where(contents.is_within("source_key", ranges))
         if not isinstance(stored, Tree):
-            stored = stored.where(is_near("object_key"))
-        return partial(
-            contents.pieces, stored=stored, parts=parts.where(is_near("source_key")), limits=limits
-        )
+            stored = stored.where(contents.is_within("object_key", ranges))
+        return partial(contents.fetch, stored=stored, parts=parts, limits=limits)
 
     def _stored(self) -> DataFrame | Tree:
         if self.store.has(OBJECTS):
             return self.store.read(OBJECTS)
         return object_tree(self.spark, self._data_dir) or self.optional_input(OBJECTS)
 
-    def catalog(self) -> Catalog:
-        """Metadata files, manifest entries and listing together."""
-        return Catalog(self.metadata_files(), self.entries(), self.listing())
+    def catalog(self, version: Version | None = None) -> Catalog:
+        """Metadata files, manifest entries and listing together, by default the latest."""
+        version = version or self.store.latest()
+        return Catalog(self.metadata_files(version), self.entries(version), self.listing(version))
 
     def copy_objects(self) -> None:
         """Give the workspace its own copy of the object store, with the ``LAYERS`` kept apart."""
@@ -214,11 +249,12 @@ class Workspace:
             _save_listing(version, self.listing().where(~F.col("bucket_name").isin(*LAYERS)))
             _save_entries(version, empty_table(self.spark, SCHEMAS["manifest_entries"]))
             version.replace(METADATA, empty_table(self.spark, SCHEMAS[METADATA]))
+        del self.recording
 
     def unused_folders(self) -> list[str]:
         """The folders in ``out_dir`` that no table needs. Safe to delete while no job runs."""
         tables = Store(self.spark, f"{self.store.path}/{WAREHOUSE}")
-        recordings_before_reset = recorded.unused_folders(self.store.latest())
+        recordings_before_reset = self.recording.unused_folders()
         return self.store.unused_folders() + tables.unused_folders() + recordings_before_reset
 
     def pending_requests(self, *kinds: str) -> DataFrame:
@@ -246,21 +282,46 @@ class Workspace:
 
         ``handled`` are the checked requests behind the change. They are logged with their
         errors, so rejected ones can be looked up and none is applied twice. Returns what was
-        written, by table name.
+        written, by table name. If another job has changed a part since this one read it, nothing
+        is saved.
         """
         if handled is not None:
             logs[HANDLED_REQUESTS] = requests.outcomes(handled)
         with self.store.change() as version:
-            writes = {name: partial(version.append, name, rows) for name, rows in logs.items()}
-            if files is not None:
-                writes[METADATA] = partial(version.replace, METADATA, files)
-            if listing is not None:
-                writes[LISTING] = partial(_save_listing, version, listing)
-            if entries is not None:
-                writes[MANIFEST] = partial(_save_entries, version, entries)
-            return concurrently(self.spark, writes | self._note_input(version, writes))
-
-    def take_in(self, prefer_input: bool = False) -> DataFrame:
+            writes = self.catalog_writes(version, files, entries, listing)
+            for part in self._last_read.keys() & writes:
+                if self._last_read.pop(part) != version.partitions(part):
+                    raise FileExistsError(f"{self.store.path}/{part} was changed by another job")
+            writes |= {name: partial(version.append, name, rows) for name, rows in logs.items()}
+            return concurrently(self.spark, writes)
+
+    def catalog_writes(
+        self,
+        version: Version,
+        files: DataFrame | None,
+        entries: DataFrame | None,
+        listing: DataFrame | None,
+    ) -> _Writes:
+        """The writes that replace parts of the catalog within a change.
+
+        Listing and manifest take in the recorder's news together.
+        """
+        if self._lacks_recordings(version) and not (entries is None and listing is None):
+            listing = self.listing() if listing is None else listing
+            entries = self.entries() if entries is None else entries
+            version.marks[recorded.INCLUDED] = self.recording.batches
+        parts = zip(CATALOG_PARTS, _SAVES, (files, entries, listing))
+        writes = {part: partial(save, version, rows) for part, save, rows in parts if rows is not None}
+        return writes | self._note_input(version, writes)
+
+    def catch_up(self) -> None:
+        """``take_in`` the parts that have been saved; the others are read from the input anyway."""
+        version = self.store.latest()
+        followed = [part for part in CATALOG_PARTS if version.has(_SEEN.format(part))]
+        if followed and not version.has(OBJECTS):
+            self.take_in(only=followed)
+
+    def take_in(self, prefer_input: bool = False, only: Collection[str] = CATALOG_PARTS) -> DataFrame:
         """Merge what has changed in the input into the saved catalog, all or nothing.
 
         Returns the ``part``, ``place``, ``name`` and ``change`` of each item; see ``arrivals``.
@@ -268,7 +329,9 @@ class Workspace:
         """
         if self.store.has(OBJECTS):
             raise ValueError(f"{self.store.path} has its own copy of the object store")
-        merge_entries = partial(arrivals.merge_entries, staging_below=FIRST_RECORDED_ENTRY)
+        if self._lacks_recordings(self.store.latest()):
+            self.save(listing=self.listing())
+        merge_entries = partial(arrivals.merge_entries, staging_below=recorded.FIRST_ENTRY)
         parts = {
             METADATA: (self.metadata_files, arrivals.merge_files, _save_files),
             MANIFEST: (self.entries, merge_entries, _save_entries),
@@ -290,46 +353,38 @@ class Workspace:
                 save(version, rows)
             version.replace(_SEEN.format(part), arrivals.remembered(compared))
             changes = compared.where(F.isnotnull("change"))
-            return changes.select(F.lit(part).alias("part"), "place", "name", "change")
+            return changes.select(F.lit(part).alias("part"), "place", "name", "change").distinct()
 
         with self.store.change() as version:
-            steps = {part: partial(take_in_part, version, part) for part in parts}
-            return reduce(DataFrame.union, concurrently(self.spark, steps).values())
+            steps = {part: partial(take_in_part, version, part) for part in only}
+            changes = concurrently(self.spark, steps)
+        self._last_read.clear()
+        return reduce(DataFrame.union, changes.values())
 
-    def _note_input(
-        self, version: Version, tables: Collection[str]
-    ) -> dict[str, Callable[[], DataFrame]]:
+    def _note_input(self, version: Version, tables: Collection[str]) -> _Writes:
         """The writes that note the input's states for the parts that are about to be first saved.
 
         They describe the input as the job first read it, so nothing that lands later is missed.
         """
         writes = {}
         for part, states in _STATES.items():
-            if part in tables and not (version.has(part) or self._is_rehearsal):
+            if part in tables and self._out_dir and not version.has(part):
                 rows = self._first_read[part] if part in self._first_read else self._landed(part)
                 name = _SEEN.format(part)
                 writes[name] = partial(version.replace, name, states(rows))
         return writes
 
-    def take_over_catalog(self, version: Version) -> dict[str, Callable[[], DataFrame]]:
-        """The writes that copy the input's listing and manifest, unless they have been saved."""
-        writes = {}
-        if not version.has(LISTING):
-            writes[LISTING] = partial(_save_listing, version, self._landed(LISTING))
-        if not version.has(MANIFEST):
-            writes[MANIFEST] = partial(_save_entries, version, self.entries())
-        return writes | self._note_input(version, writes)
-
 
 def _save_files(version: Version, files: DataFrame) -> DataFrame:
     return version.replace(METADATA, files)
 
 
+def _save_entries(version: Version, entries: DataFrame) -> DataFrame:
+    return version.replace(MANIFEST, stored_form(entries), JSON)
+
+
 def _save_listing(version: Version, listing: DataFrame) -> DataFrame:
-    by = listing_partition() if version.has(recorded.SESSIONS) else _NOT_RECORDED
-    return version.replace(LISTING, listing, by=by)
+    return version.replace(LISTING, listing)
 
 
-def _save_entries(version: Version, entries: DataFrame) -> DataFrame:
-    by = manifest_partition() if version.has(recorded.SESSIONS) else _NOT_RECORDED
-    return version.replace(MANIFEST, stored_form(entries), JSON, by)
+_SAVES = (_save_files, _save_entries, _save_listing)

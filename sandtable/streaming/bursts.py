@@ -2,6 +2,8 @@
 
 A message that lands too late goes to a side table. Bursts are closed by the time of landing, which
 all collectors share, so one collector's fast clock cannot cut the others' bursts short.
+
+The feed is read in landing order, so Spark needs to remember a message's id only for a while.
 """
 
 from datetime import timedelta
@@ -12,19 +14,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from sandtable.functions.times import MICROS_PER_DAY, day_number, micros, micros_between
 from sandtable.operators.collectors import feed, sessions
-from sandtable.operators.collectors.feed import EVENT_ORDER
 from sandtable.operators.collectors.sessions import GRACE, SESSION
+from sandtable.sources.batch_log import BatchLog
 from sandtable.sources.schemas import SCHEMAS
 from sandtable.sources.scratch import materialize
 from sandtable.sources.store import Store, Version
 from sandtable.streaming import runner
-from sandtable.streaming.journal import Journal
 
 LATENESS = timedelta(seconds=60)
+REDELIVERY = "1 hour"
 
 BURSTS = "bursts"
 LATE_MESSAGES = "late_messages"
-PUNCTUAL_MESSAGES = "punctual_messages"
 
 _LANDED = "landed_until"
 # Bursts follow the rule for sessions, and are stored under the same names.
@@ -33,9 +34,18 @@ _SCHEMA = """
     total_bytes bigint"""
 
 
-def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
-    """Merge each batch's punctual messages into the bursts within their reach."""
-    return [runner.apply_batches(events.where(feed.is_message()), store, BURSTS, _extend, every)]
+def start(
+    events: DataFrame, store: Store, every: str | None = None, redelivery: str = REDELIVERY
+) -> list[StreamingQuery]:
+    """Merge each batch's punctual messages into the bursts within their reach.
+
+    A row that landed more than ``redelivery`` before a row of an earlier batch is taken for a copy.
+    """
+    is_late = micros_between("received_at", "landed_at") > micros(LATENESS)
+    measured = {"bytes": feed.message_bytes(), "payload": F.when(is_late, F.col("payload"))}
+    messages = events.where(feed.is_message()).withColumns(measured | {"is_late": is_late})
+    once = messages.withWatermark("landed_at", redelivery).dropDuplicatesWithinWatermark(["event_id"])
+    return [runner.apply_batches(once, store, BURSTS, _extend, every, runner.KEYED_STATE)]
 
 
 def result(store: Store) -> DataFrame:
@@ -52,21 +62,24 @@ def published(store: Store) -> DataFrame:
 
 def late_messages(store: Store) -> DataFrame:
     """The messages that were set aside."""
-    return Journal(store, LATE_MESSAGES, SCHEMAS["collector_events"]).read()
+    return _late_log(store).read(runner.published_batches(store, BURSTS))
+
+
+def _late_log(store: Store) -> BatchLog:
+    return BatchLog(store, LATE_MESSAGES, SCHEMAS["collector_events"])
 
 
 def _extend(version: Version, batch: DataFrame, batch_id: int) -> None:
-    is_late = micros_between("received_at", "landed_at") > micros(LATENESS)
-    Journal(version.store, LATE_MESSAGES, batch.schema).record(batch.where(is_late), batch_id)
-    landed = batch.agg(F.unix_micros(F.max("landed_at"))).first()[0] or 0
+    batch = materialize(batch)
+    arrived, late = batch.where("NOT is_late"), batch.where("is_late").drop("is_late", "bytes")
+    landed, oldest, any_late = batch.selectExpr(
+        "nvl(unix_micros(max(landed_at)), 0)",
+        "unix_micros(min(received_at) FILTER (WHERE NOT is_late))",
+        "any(is_late)",
+    ).first()
     version.marks[_LANDED] = max(version.marks.get(_LANDED, landed), landed)
-
-    sized = batch.where(~is_late).select(
-        "collector_id", *EVENT_ORDER, feed.message_bytes().alias("bytes")
-    )
-    arrived, oldest = (
-        Journal(version.store, PUNCTUAL_MESSAGES, sized.schema).record(sized, batch_id)
-    )
+    if any_late:
+        _late_log(version.store).append(late, batch_id, ["event_id"], landed)
     if oldest is None:
         return
     first_day = (oldest - micros(GRACE)) // MICROS_PER_DAY

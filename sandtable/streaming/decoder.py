@@ -1,23 +1,36 @@
-"""Decoding recordings as they land. The file sink's log makes each file count exactly once."""
+"""Decoding recordings as they land, each revision of a file exactly once.
+
+A batch is decoded in one pass, whose rows are dealt to four tables: the two message tables, the
+losses, and a ledger of files. All four are only appended to. When a file is replaced or removed, its
+new line in the ledger takes its earlier rows out of the ``tables``.
+"""
+
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sandtable.functions import keys
+from sandtable.functions.columns import or_else
 from sandtable.functions.dis_layouts import ENTITY_STATE
 from sandtable.functions.dis_text import id_text, type_text
 from sandtable.operators import recordings
 from sandtable.operators.limits import NO_LIMITS, Limits
 from sandtable.operators.wire import dis, protobuf
-from sandtable.sources.contents import read_pieces
-from sandtable.sources.store import Store
+from sandtable.operators.wire.blobs import PIECE_TYPE, covered_bytes, expand
+from sandtable.sources import pieces, recorded, tree_stream
+from sandtable.sources.batch_log import BatchLog
+from sandtable.sources.scratch import materialize
+from sandtable.sources.store import Store, Version
 from sandtable.sources.trees import Tree
 from sandtable.streaming import runner
 
+NAME = "decoded"
 DIS_TABLE = "landed_dis_states"
 PROTOBUF_TABLE = "landed_protobuf_messages"
 LOSS_TABLE = "landed_losses"
+LEDGER = "landed_files"
 
 _DIS_FIELDS = ("pdu_timestamp", "entity", "force_id", "entity_type", "x", "y", "z")
 _PROTOBUF_FIELDS = (
@@ -30,92 +43,159 @@ _PROTOBUF_FIELDS = (
     "longitude",
     "height",
 )
+_REVISION = ["object_key", "batch", "revision"]
+_COLUMNS = {
+    DIS_TABLE: """
+        byte_offset bigint, pdu_timestamp bigint, entity string, force_id int, entity_type string,
+        x double, y double, z double""",
+    PROTOBUF_TABLE: f"byte_offset bigint, {protobuf.schema_of(_PROTOBUF_FIELDS)}",
+    LOSS_TABLE: "reason string, lost_bytes bigint",
+    LEDGER: "size_bytes bigint",
+}
 
 
-def start(
-    objects: DataFrame,
-    store: Store,
-    every: str | None = None,
-    limits: Limits = NO_LIMITS,
-    tree: Tree | None = None,
-) -> list[StreamingQuery]:
-    """Append the entity states and protobuf messages of every landed recording to two tables,
-    and what is left out to a third. Recordings too large for a row are read from the ``tree``."""
-    files = recordings.bronze(objects).withColumn("file_kind", keys.file_kind("object_key"))
-    files = files.where(F.col("file_kind").isin("DIS", "PROTO"))
-    of_dis, of_protobuf = (_pieces(files, kind, limits, tree) for kind in ("DIS", "PROTO"))
-    states = dis.decode(of_dis, [ENTITY_STATE], _DIS_FIELDS).withColumns(
-        {"entity": id_text("entity"), "entity_type": type_text("entity_type")}
-    )
-    messages = protobuf.decode(of_protobuf, _PROTOBUF_FIELDS, longest=limits.body_bytes)
-    tables = {
-        DIS_TABLE: _placed_in_file(states),
-        PROTOBUF_TABLE: _placed_in_file(messages),
-        LOSS_TABLE: _unread(files, limits, tree).union(_undecoded(of_dis, of_protobuf, limits)),
-    }
-    queries = []
-    for name, rows in tables.items():
-        writer = rows.writeStream.format("parquet").option("path", f"{store.path}/{name}")
-        queries.append(runner.launch(writer, store, name, every))
-    return queries
-
-
-def _lacks_content() -> Column:
-    return recordings.is_oversized() & F.isnull("content")
+def from_table(objects: DataFrame) -> DataFrame:
+    """The files in a stream of object store rows."""
+    return _files(recordings.bronze(objects))
 
 
-def _pieces(files: DataFrame, kind: str, limits: Limits, tree: Tree | None) -> DataFrame:
-    files = files.where((F.col("file_kind") == kind) & ~limits.is_oversized())
-    whole = files.where(F.isnotnull("content"))
-    whole = whole.selectExpr("object_key", "0L AS start_offset", "content")
-    if tree is None:
-        return whole
-    large = files.where(_lacks_content()).selectExpr("object_key AS source_key", "file_kind")
-    return whole.union(read_pieces(large, tree.uri, limits.body_bytes).drop("file_kind"))
+def _from_tree(bucket: Tree, store: Store) -> DataFrame:
+    """The files that land in, change in or leave a folder tree that stands for the bronze bucket."""
+    changes = tree_stream.changes(store.spark, bucket, runner.checkpoint_path(store, "scans"))
+    is_there = F.col("change") != tree_stream.REMOVED
+    size = F.when(is_there, F.col("size_bytes")).otherwise(0)
+    files = changes.withColumns({"object_key": F.col("key"), "size_bytes": size})
+    return _files(files, content=None, in_tree=is_there)
 
 
-def _placed_in_file(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("byte_offset", F.expr("start_offset + byte_offset")).drop("start_offset")
+def from_recorder(store: Store) -> DataFrame:
+    """The segments that the store's own recorder writes and revises."""
+    parts = recorded.Recording(store).revisions().withColumn("piece", recorded.part_as_piece())
+    parts = parts.withColumn("size_bytes", F.col("file_bytes"))
+    return _files(parts, revision=F.col("revision"), piece=F.col("piece"))
 
 
-def _unread(files: DataFrame, limits: Limits, tree: Tree | None) -> DataFrame:
-    """The ``reason`` and ``lost_bytes`` of each recording that is not opened."""
-    reason = F.when(limits.is_oversized(), "oversized")
-    if tree is None:
-        reason = reason.when(_lacks_content(), "not_fetched")
-    rows = files.withColumn("reason", reason).where(F.isnotnull("reason"))
-    return rows.selectExpr("object_key", "reason", "size_bytes AS lost_bytes")
+def _files(rows: DataFrame, **given: Column | None) -> DataFrame:
+    types = {"revision": "bigint", "in_tree": "boolean", "piece": PIECE_TYPE, "content": "binary"}
+    values = {"revision": 0, "in_tree": False, "piece": None, "content": F.col("content")} | given
+    typed = [F.lit(values[name]).cast(to).alias(name) for name, to in types.items()]
+    kind = keys.file_kind("object_key")
+    recordings_only = rows.where(kind.isin("DIS", "PROTO"))
+    return recordings_only.select("object_key", kind.alias("file_kind"), "size_bytes", *typed)
 
 
-def _undecoded(of_dis: DataFrame, of_protobuf: DataFrame, limits: Limits) -> DataFrame:
-    """The bytes of each piece that give no row. As in a load, a body over the limit and all that
-    follows it count as ``damaged``."""
-    size = {"bytes": F.octet_length("content")}
-    states = dis.decode_with_totals(of_dis.withColumns(size), ENTITY_STATE, ["force_id"])
-    messages = protobuf.decode_with_totals(
-        of_protobuf.withColumns(size), ["context"], limits.body_bytes
+def start(
+    sources: list[DataFrame],
+    store: Store,
+    every: str | None = None,
+    limits: Limits = NO_LIMITS,
+    bucket: Tree | None = None,
+) -> list[StreamingQuery]:
+    """Decode the files of ``from_table`` and ``from_recorder`` sources, and of a folder tree."""
+    files = reduce(DataFrame.union, [*sources, _from_tree(bucket, store)] if bucket else sources)
+
+    def decode(version: Version, batch: DataFrame, batch_id: int) -> None:
+        if bucket:
+            listed = materialize(batch.drop("piece", "content"))
+            if listed.isEmpty():
+                return
+            place = F.col("object_key"), F.col("file_kind"), limits.body_bytes
+            fetched = pieces.read(listed.where("in_tree"), bucket, *place, missing_ok=True)
+            batch = batch.where("NOT in_tree").unionByName(fetched)
+        key = ["table", *_REVISION, "byte_offset", "reason"]
+        rows = _decoded(batch.drop("in_tree"), limits)
+        _log(version.store, LEDGER).append(rows, batch_id, key, partitionBy="table")
+
+    run = partial(runner.apply_batches, files, store, NAME, decode, every, results=store.inner(NAME))
+    # Catching up on a tree is a single scan, which must not be the repeat of an interrupted one.
+    if bucket and not every and runner.was_interrupted(store, NAME):
+        run().awaitTermination()
+    return [run()]
+
+
+def _log(store: Store, table: str) -> BatchLog:
+    schema = f"object_key string, batch bigint, revision bigint, {_COLUMNS[table]}"
+    return BatchLog(store, "rows", schema)
+
+
+def _decoded(files: DataFrame, limits: Limits) -> DataFrame:
+    """The rows of all tables, each with its ``table``. As in a load, a protobuf body over the limit
+    and all that follows it count as ``damaged``."""
+    lacks_content = recordings.is_oversized() & F.isnull("content")
+    files = files.withColumns(
+        {
+            "unread": F.when(limits.is_oversized(), "oversized").when(lacks_content, "not_fetched"),
+            "start_offset": or_else("piece.start_offset", 0),
+            "bytes": covered_bytes(F.octet_length("content")),
+            "content": F.when(~limits.is_oversized(), F.col("content")),
+        }
+    )
+    decoders = {
+        "DIS": partial(dis.read_with_totals, pdu_type=ENTITY_STATE, fields=_DIS_FIELDS),
+        "PROTO": partial(
+            protobuf.read_with_totals, fields=_PROTOBUF_FIELDS, longest=limits.body_bytes
+        ),
+    }
+    schema = f"{dis.schema_of([ENTITY_STATE], _DIS_FIELDS)}, {protobuf.schema_of(_PROTOBUF_FIELDS)}"
+    rows = expand(files, f"{schema}, used_bytes bigint, other_bytes bigint", decoders)
+
+    def line(table: Column | str, reason: Column | str | None = None, lost: str = "NULL") -> Column:
+        why = F.lit(reason).cast("string").alias("reason")
+        return F.struct(F.lit(table).alias("table"), why, F.expr(f"bigint({lost}) AS lost_bytes"))
+
+    of_message = [line(F.when(F.col("file_kind") == "DIS", DIS_TABLE).otherwise(PROTOBUF_TABLE))]
+    of_read_piece = [
+        line(LOSS_TABLE, "damaged", "bytes - used_bytes - nvl(other_bytes, 0)"),
+        line(LOSS_TABLE, "other_types", "other_bytes"),
+    ]
+    of_unread_file = [line(LOSS_TABLE, F.col("unread"), "size_bytes")]
+    lines = (
+        F.when(F.isnotnull("byte_offset"), F.array(of_message))
+        .when(F.isnull("unread"), F.array(line(LEDGER), *of_read_piece))
+        .when(F.col("start_offset") == 0, F.array(line(LEDGER), *of_unread_file))
     )
-    totals = states.unionByName(messages, allowMissingColumns=True).fillna(0, ["other_bytes"])
-    amounts = "stack(2, 'damaged', bytes - used_bytes - other_bytes, 'other_types', other_bytes)"
-    rows = totals.where(F.isnull("byte_offset"))
-    return rows.selectExpr("object_key", f"{amounts} AS (reason, lost)").where("lost > 0")
+    readable = {"entity": id_text("entity"), "entity_type": type_text("entity_type")}
+    dealt = rows.withColumns(readable).select(
+        "object_key",
+        "revision",
+        "size_bytes",
+        F.coalesce("byte_offset", "start_offset").alias("byte_offset"),
+        *_DIS_FIELDS,
+        *_PROTOBUF_FIELDS,
+        F.inline(lines),
+    )
+    return dealt.where((F.col("table") != LOSS_TABLE) | (F.col("lost_bytes") > 0))
+
+
+def tables(store: Store) -> dict[str, DataFrame]:
+    """The tables, with the rows of each file's latest revision. Losses are counted per piece."""
+    own = store.inner(NAME)
+    batches = runner.published_batches(own, NAME)
+    logged = {name: _log(own, name).read(batches, within=f"table={name}") for name in _COLUMNS}
+    revisions = F.sort_array(F.collect_set(F.struct("batch", "revision")), asc=False)
+    by_file = logged[LEDGER].groupBy("object_key").agg(revisions.alias("revisions"))
+    earlier = F.slice("revisions", 2, F.size("revisions"))
+    outdated = materialize(by_file.select("object_key", F.inline(earlier)))
+    return {
+        name: rows.join(outdated, _REVISION, "left_anti").drop("batch", "revision")
+        for name, rows in logged.items()
+    }
 
 
 def result(store: Store) -> DataFrame:
     """One row per decoded file, describing its rows in the two tables."""
-    return _per_file(store, DIS_TABLE, "DIS", "entity string, pdu_timestamp bigint").union(
-        _per_file(store, PROTOBUF_TABLE, "PROTO", "knowledge_id bigint, pertinence bigint")
+    current = tables(store)
+    return _per_file(current[DIS_TABLE], "DIS", "entity", "pdu_timestamp").union(
+        _per_file(current[PROTOBUF_TABLE], "PROTO", "knowledge_id", "pertinence")
     )
 
 
-def _per_file(store: Store, table: str, protocol: str, subject_and_time: str) -> DataFrame:
-    reader = store.spark.read.schema(f"object_key string, {subject_and_time}")
-    rows = reader.parquet(f"{store.path}/{table}").toDF("object_key", "subject", "time")
+def _per_file(rows: DataFrame, protocol: str, subject: str, time: str) -> DataFrame:
     return rows.groupBy("object_key").agg(
         F.lit(protocol).alias("protocol"),
         keys.exercise_of("object_key").alias("exercise_id"),
         F.count("*").alias("decoded_rows"),
-        F.count_distinct("subject").alias("entities"),
-        F.min("time").alias("min_timestamp"),
-        F.max("time").alias("max_timestamp"),
+        F.count_distinct(subject).alias("entities"),
+        F.min(time).alias("min_timestamp"),
+        F.max(time).alias("max_timestamp"),
     )

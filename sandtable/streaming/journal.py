@@ -1,50 +1,22 @@
 """Dropping redelivered events exactly, however late they come.
 
 A watermark would bound the state by discarding late rows. Instead, accepted events are appended to
-plain Parquet folders, one per micro-batch, partitioned by the batch's newest event. A copy has the
-time of its original, so a batch opens only the folders that reach its own oldest event.
+a log. A copy has the time of its original, so a batch opens only the earlier batches that reach its
+own oldest event.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from sandtable.functions.times import MICROS_PER_DAY
-from sandtable.sources.filesystem import Folder, escape_glob
-from sandtable.sources.recorded import append_missing
-from sandtable.sources.store import Store
-
 
-def earliest_micros(rows: DataFrame, time: str) -> int | None:
-    """The least value of a time column, in microseconds since the epoch."""
-    return rows.agg(F.unix_micros(F.min(time))).first()[0]
+from sandtable.sources.batch_log import BatchLog
 
 
-class Journal:
-    """The distinct events that a stream has taken in, in a subfolder of its store."""
+class Journal(BatchLog):
+    """The distinct events that a stream has taken in."""
 
-    def __init__(self, store: Store, name: str, schema: StructType | str):
-        self._spark = store.spark
-        self._folder = Folder(store.spark, f"{store.path}/{name}")
-        self._schema = schema
-
-    def read(self, since: int | None = None, before_batch: int | None = None) -> DataFrame:
-        """All events, or those received ``since`` a time in microseconds."""
-        days = self._folder.matching("day=*")
-        if since is not None:
-            days = [day for day in days if _numbers(day)[0] >= since // MICROS_PER_DAY]
-        paths = []
-        for name in (name for day in days for name in self._folder.matching(f"{day}/batch=*")):
-            _, batch_id, newest = _numbers(name)
-            if (since is None or newest >= since) and (
-                before_batch is None or batch_id < before_batch
-            ):
-                paths.append(escape_glob(f"{self._folder.path}/{name}"))
-        events = self._spark.read.load(paths, "parquet", self._schema)
-        if since is None:
-            return events
+    def received(self, before_batch: int, since: int) -> DataFrame:
+        """The events received ``since`` a time in microseconds."""
+        events = self.read(range(before_batch), since)
         return events.where(F.col("received_at") >= F.timestamp_micros(F.lit(since)))
 
     def record(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
@@ -58,10 +30,5 @@ class Journal:
             return batch, None
         unseen = batch.distinct()
         if batch_id:
-            unseen = unseen.join(self.read(oldest, batch_id), "event_id", "left_anti")
-        folder = f"day={newest // MICROS_PER_DAY}/batch={batch_id}_until_{newest}"
-        return append_missing(unseen, f"{self._folder.path}/{folder}", "event_id"), oldest
-
-
-def _numbers(name: str) -> list[int]:
-    return [int(number) for number in re.findall(r"-?\d+", name)]
+            unseen = unseen.join(self.received(batch_id, oldest), "event_id", "left_anti")
+        return self.append(unseen, batch_id, ["event_id"], newest), oldest

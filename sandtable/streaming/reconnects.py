@@ -1,79 +1,93 @@
-"""How long clients take to reconnect, kept as a metric CSV.
+"""How long clients take to reconnect, appended to a metric CSV.
 
-Each client's last open or close is kept apart from history, and is all that a punctual event
-needs. A late one can fall between two events that were already paired. Then the client's events
-from there on are read from the journal and paired again, and the pairs that broke are withdrawn.
+Each client's opens and closes are kept in Spark's state store. A late event can fall between two
+that were already paired; the time that it spoils is then appended again as withdrawn or corrected.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming.stateful_processor import TimerValues
 
-from sandtable.functions.times import MICROS_PER_DAY, day_number
+from sandtable.functions.times import seconds_between
 from sandtable.operators.collectors import feed
-from sandtable.operators.collectors.feed import CLIENT, EVENT_ORDER
-from sandtable.sources.scratch import materialize
-from sandtable.sources.store import PRECISE_CSV, Store, Version, bucket_of, partitions_of
+from sandtable.operators.collectors.feed import CLIENT
+from sandtable.sources.batch_log import BatchLog, latest
+from sandtable.sources.store import PRECISE_CSV, Store, Version
 from sandtable.streaming import runner
-from sandtable.streaming.journal import Journal, earliest_micros
+from sandtable.streaming.timeline import Timeline, rows_of
 
-JOURNAL = "opens_and_closes"
-CLIENTS = "last_client_events"
+NAME = "reconnects"
 TIMES = "reestablishment_time"
 
-_CLIENTS_SCHEMA = """
-    collector_id bigint, client_ip string, first_at timestamp,
-    last struct<received_at:timestamp, event_id:bigint, event_kind:string>"""
-_TIMES_SCHEMA = """
+_CHANGES = """
+    event_id bigint, collector_id bigint, client_ip string, closed_at bigint, reopened_at bigint,
+    is_withdrawn boolean"""
+_SCHEMA = """
     event_id bigint, collector_id bigint, client_ip string, closed_at timestamp,
-    reopened_at timestamp, reestablishment_seconds double"""
+    reopened_at timestamp, is_withdrawn boolean, reestablishment_seconds double, batch bigint"""
 
 
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Measure reconnect times on the feed."""
-    return [
-        runner.apply_batches(feed.opens_and_closes(events), store, "reconnects", _measure, every)
-    ]
+    turns = feed.opens_and_closes(events).withColumn("received_at", F.unix_micros("received_at"))
+    changes = turns.groupBy(CLIENT).transformWithStateInPandas(_Client(), _CHANGES, "Update", "None")
+    changes = changes.withColumns({n: F.timestamp_micros(n) for n in ("closed_at", "reopened_at")})
+    times = changes.withColumn("reestablishment_seconds", seconds_between("closed_at", "reopened_at"))
+    own = store.inner(NAME)
+    return [runner.apply_batches(times, store, NAME, _append, every, runner.KEYED_STATE, own)]
 
 
 def result(store: Store) -> DataFrame:
     """The reconnect times so far."""
-    return store.read(TIMES, _TIMES_SCHEMA)
-
-
-def _event() -> Column:
-    return F.struct(*EVENT_ORDER, "event_kind")
-
-
-def _measure(version: Version, batch: DataFrame, batch_id: int) -> None:
-    journal, bucket = Journal(version.store, JOURNAL, batch.schema), bucket_of("collector_id")
-    arrived, oldest = journal.record(batch, batch_id)
-    if oldest is None:
-        return
-    news = arrived.groupBy(*CLIENT).agg(
-        F.min("received_at").alias("earliest"), F.max(_event()).alias("newest")
-    )
-    known = version.read(CLIENTS, _CLIENTS_SCHEMA, partitions_of(arrived, bucket).__contains__)
-    clients = materialize(news.join(known, CLIENT, "left"))
-
-    punctual = clients.where("last.received_at < earliest").select(*CLIENT, "last.*")
-    turns, overtaken = arrived.unionByName(punctual), None
-    late = clients.where("last.received_at >= earliest")
-    if (since := earliest_micros(late, "earliest")) is not None:
-        history = journal.read(since - MICROS_PER_DAY, batch_id).join(late, CLIENT)
-        preceded = history.where("received_at < earliest")
-        if not late.where("first_at < earliest").join(preceded, CLIENT, "left_anti").isEmpty():
-            history = journal.read(before_batch=batch_id).join(late, CLIENT)
-        before = history.where("received_at < earliest").groupBy(*CLIENT).agg(
-            F.max(_event()).alias("event")
-        )
-        after = history.where("received_at >= earliest").select(arrived.columns)
-        turns = turns.unionByName(before.select(*CLIENT, "event.*")).unionByName(after)
-        overtaken = after.withColumnRenamed("received_at", "reopened_at")
-
-    times = materialize(feed.reconnect_times(turns))
-    version.upsert(TIMES, times, ["event_id"], day_number("reopened_at"), overtaken, PRECISE_CSV)
-    latest = clients.selectExpr(
-        *CLIENT, "least(first_at, earliest) AS first_at", "greatest(last, newest) AS last"
-    )
-    version.upsert(CLIENTS, latest, CLIENT, bucket)
+    own = store.inner(NAME)
+    times = latest(_times(own).read(runner.published_batches(own, NAME)), ["event_id"])
+    return times.where("NOT is_withdrawn").drop("is_withdrawn", "batch")
+
+
+def _times(store: Store) -> BatchLog:
+    return BatchLog(store, TIMES, _SCHEMA, PRECISE_CSV)
+
+
+def _append(version: Version, times: DataFrame, batch_id: int) -> None:
+    _times(version.store).append(times, batch_id, ["event_id"])
+
+
+class _Turn(NamedTuple):
+    received_at: int
+    event_id: int
+    event_kind: str
+
+
+def _reconnects(turns: list[_Turn]) -> dict[int, tuple[int, int]]:
+    return {
+        turn.event_id: (before.received_at, turn.received_at)
+        for before, turn in pairwise(turns)
+        if (before.event_kind, turn.event_kind) == ("close", "open")
+    }
+
+
+class _Client(StatefulProcessor):
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._turns = Timeline(handle, "turns", _Turn)
+
+    def handleInputRows(
+        self, key: tuple, rows: Iterator[pd.DataFrame], timerValues: TimerValues
+    ) -> Iterator[pd.DataFrame]:
+        arrived = set(rows_of(rows, _Turn))
+        earliest = min(arrived)
+        known = self._turns.take(lambda turn: turn < earliest)
+        turns = sorted(arrived.union(known))
+        self._turns.put(turns)
+        before, after = _reconnects(known), _reconnects(turns)
+        changes = [
+            (event_id, *key, *times, event_id not in after)
+            for event_id, times in (before | after).items()
+            if before.get(event_id) != after.get(event_id)
+        ]
+        return iter([pd.DataFrame(changes)] if changes else [])

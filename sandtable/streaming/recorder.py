@@ -1,163 +1,123 @@
 """The collector: cuts the live feed into sessions and segments, and publishes them to staging.
 
-No session is ever final, because a late event can extend it or join it to the next. So each
-batch reopens the sessions within its reach, and revises their entries in the workspace's manifest
-and listing. A session that has been linked meanwhile is revised where it now is. All tables are
-partitioned by day, and a batch opens only the days that its sessions span.
+It is two streams. The first drops redelivered events and reduces the rest to each collector's
+activity, in parallel however busy one collector is. The second folds that into the collectors' state
+and appends what has changed: revised sessions, and the bytes of their new files.
+
+Neither rewrites anything, nor touches the catalog. A ``Workspace`` shows what they have published
+as part of its listing and manifest, so catalog jobs can run while the feed does.
 """
 
-from collections.abc import Callable
 from functools import partial
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sandtable.functions.times import MICROS_PER_DAY, day_number, micros
+from sandtable.functions.times import MICROS_PER_SECOND
 from sandtable.operators import packing
 from sandtable.operators.collectors import segments, sessions, staging
-from sandtable.operators.collectors.segments import INDEX_SCHEMA, SEGMENT
-from sandtable.operators.collectors.sessions import CONNECTION, GRACE, SESSION
-from sandtable.operators.collectors.staging import PLACED_SCHEMA
+from sandtable.operators.collectors.sessions import SESSION
 from sandtable.operators.ordered import numbered
-from sandtable.session import concurrently
-from sandtable.sources import recorded, workspace
-from sandtable.sources.recorded import CONNECTIONS, LAST_CONNECTIONS, SEGMENTS, SESSIONS
+from sandtable.sources import file_sink
+from sandtable.sources.batch_log import BatchLog
+from sandtable.sources.recorded import FIRST_ENTRY, Recording
 from sandtable.sources.scratch import materialize
 from sandtable.sources.store import Store, Version
-from sandtable.sources.workspace import LISTING, MANIFEST, Workspace
-from sandtable.streaming import runner
-from sandtable.streaming.journal import Journal, earliest_micros
+from sandtable.streaming import collector_state, runner
+from sandtable.streaming.journal import Journal
+
+INTAKE = "intake"
 
-_LAST_ENTRY = "last_recorded_entry"
+_CLOCK, _LAST_ENTRY = "landed_until", "last_entry"
 
 
 def start(
-    events: DataFrame, space: Workspace, every: str | None = None, with_segments: bool = True
+    events: DataFrame, store: Store, every: str | None = None, with_segments: bool = True
 ) -> list[StreamingQuery]:
     """Record the feed. Without segments, payloads are dropped right after they are measured."""
-    version = space.store.latest()
-    if version.has(SESSIONS) and version.has(SEGMENTS) != with_segments:
-        raise ValueError(f"the recording in {space.store.path} cannot switch segments on or off")
-    stream = sessions.sized(events, "payload") if with_segments else sessions.sized(events)
-    return [runner.apply_batches(stream, space.store, "recorder", partial(_record, space), every)]
+    recording, intake = Recording(store), store.inner(INTAKE)
+    mode = f"segments_in_{recording.name}"
+    if intake.latest().marks.get(mode, with_segments) != with_segments:
+        raise ValueError(f"the recording in {store.path} cannot switch segments on or off")
+    sized = sessions.sized(events, "landed_at", *["payload"] * with_segments)
+    journal = Journal(recording.store, "journal", f"{sized.schema.toDDL()}, batch bigint")
+    activity = BatchLog(recording.store, "activity", collector_state.ACTIVITY_SCHEMA)
+
+    def take_in(version: Version, batch: DataFrame, batch_id: int) -> None:
+        new_events, oldest = journal.record(batch, batch_id)
+        if oldest is not None:
+            landed = new_events.agg(F.unix_micros(F.max("landed_at"))).first()[0] or 0
+            clock = max(version.marks.get(_CLOCK, MICROS_PER_SECOND), landed)
+            version.marks |= {_CLOCK: clock, mode: with_segments}
+            rows = collector_state.activity(new_events, clock, with_segments)
+            # In one file, a collector's rows reach its state together.
+            activity.append(rows.repartition("collector_id"), batch_id, collector_state.ACTIVITY_KEY)
+
+    def start_intake() -> list[StreamingQuery]:
+        return [runner.apply_batches(sized, store, INTAKE, take_in, every, results=intake)]
+
+    def start_sessions() -> list[StreamingQuery]:
+        changes = collector_state.session_changes(activity.stream())
+        publish = partial(_publish, recording, journal if with_segments else None)
+        options = {"settings": runner.KEYED_STATE, "results": recording.store}
+        return [runner.apply_batches(changes, store, recording.name, publish, every, **options)]
+
+    return runner.in_turn(every, start_intake, start_sessions)
+
+
+def start_export(store: Store, export_dir: str, every: str | None = None) -> list[StreamingQuery]:
+    """Keep the recorded files, under their staging keys, up to date in a folder tree.
+
+    When a late event moves a file's messages to another session, the file stays but becomes empty.
+    """
+    parts = Recording(store).revisions().withColumnRenamed("object_key", "path")
+    writer, name = file_sink.writer(parts, export_dir)
+    return [runner.launch(writer, store, name, every)]
 
 
 def result(store: Store) -> DataFrame:
     """The sessions so far, including those that are still open."""
-    return sessions.staged(store.read(SESSIONS, PLACED_SCHEMA))
+    return sessions.staged(Recording(store).sessions())
 
 
-def written_segments(store: Store) -> DataFrame:
+def closed(store: Store) -> DataFrame:
+    """The sessions whose grace had passed when the latest event landed."""
+    return sessions.staged(staging.closed_sessions(Recording(store).changes()))
+
+
+def written_segments(store: Store, *also: str) -> DataFrame:
     """The segments so far, described from their stored bytes."""
-    stored = packing.describe(recorded.parts(store.latest()), ["source_key"], [])
+    recording = Recording(store)
+    stored = packing.describe(recording.parts(), ["source_key"], [])
     described = ["segment_no", "window_start", "file_name", "messages", "size_bytes", "sha256"]
-    index = store.read(SEGMENTS, INDEX_SCHEMA).drop("size_bytes")
-    return index.join(stored, "source_key").select(*SESSION, *described)
-
-
-class _Reopened(NamedTuple):
-    """What is stored about the sessions that a batch changes, and the other ``recent`` ones."""
-
-    recent: DataFrame
-    sessions: DataFrame
-    index: DataFrame
-    source_keys: DataFrame
-    listed: DataFrame
-
-
-def _record(space: Workspace, version: Version, batch: DataFrame, batch_id: int) -> None:
-    journal = Journal(space.store, f"{recorded.area(version)}/journal", batch.schema)
-    first_steps = space.take_over_catalog(version)
-    first_steps["journal"] = partial(journal.record, batch, batch_id)
-    events, oldest = concurrently(space.spark, first_steps)["journal"]
-    if oldest is None:
-        return
-    spans, is_first = sessions.connections(events), not version.has(SESSIONS)
-    if not is_first:
-        spans = materialize(sessions.continued(spans, _known_connections(version, spans, oldest)))
-    old = _reopen(version, spans)
-    merged = sessions.merge_spans(staging.with_places(old.sessions, old.listed, spans))
-    revised = _with_entry_numbers(version, staging.placed(merged, old.recent))
-
-    def revise(name: str, rows: DataFrame, former: DataFrame, key: list[str], day: Column) -> None:
-        """Put rows in the place of former ones, leaving alone the days on which they agree."""
-        rows = rows.select(former.columns)
-        if is_first:
-            writes[name] = partial(version.overwrite, name, rows, day)
-        else:
-            new, gone = rows.subtract(former), former.subtract(rows)
-            writes[name] = partial(version.upsert, name, new, key, day, gone)
-
-    writes, index = _connection_writes(version, spans), None
-    if "payload" in events.columns:
-        index = materialize(segments.revised_index(old.index, events, revised))
-        revise(SEGMENTS, index, old.index, SEGMENT, day_number("first_at"))
-        changed = index.join(old.source_keys, "source_key", "left_anti")
-        if not is_first:
-            events = journal.read(earliest_micros(changed, "first_at") or oldest)
-        parts = segments.assemble(changed, events)
-        writes["bytes"] = partial(recorded.add_parts, version, f"segments-{batch_id}", parts)
-
-    revised = materialize(staging.with_metadata(revised, index))
-    parts = revised.join(old.source_keys, "source_key", "left_anti")
-    writes["metadata"] = partial(recorded.add_parts, version, f"metadata-{batch_id}", parts)
-    files = staging.listing(revised, index)
-    entries = [workspace.stored_form(staging.entries(rows)) for rows in (revised, old.sessions)]
-    revise(SESSIONS, revised, old.sessions, SESSION, day_number("session_end"))
-    revise(LISTING, files, old.listed, ["source_key"], workspace.listing_partition())
-    revise(MANIFEST, *entries, ["number"], workspace.manifest_partition())
-    concurrently(space.spark, writes)
-
-
-def _reopen(version: Version, spans: DataFrame) -> _Reopened:
-    days = _since(None)
-    recent = reopened = version.read(SESSIONS, PLACED_SCHEMA, days)
-    if version.has(SESSIONS) and (earliest := earliest_micros(spans, "session_start")) is not None:
-        recent = version.read(SESSIONS, only=_since(earliest - micros(GRACE)))
-        reopened = materialize(sessions.changed(recent, spans))
-        days = _since(earliest_micros(reopened, "session_start"))
-    index = version.read(SEGMENTS, INDEX_SCHEMA, days).join(reopened, SESSION, "left_semi")
-    source_keys = index.select("source_key").union(reopened.select("source_key"))
-    listed = version.read(LISTING, only=days).join(source_keys, "source_key", "left_semi")
-    return _Reopened(recent, reopened, index, source_keys, listed)
-
-
-def _with_entry_numbers(version: Version, placed: DataFrame) -> DataFrame:
-    last = version.marks.get(_LAST_ENTRY, workspace.FIRST_RECORDED_ENTRY)
-    placed, count = numbered(placed, staging.ENTRY_ORDER, "entry_no")
-    version.marks[_LAST_ENTRY] = last + count
-    return placed.withColumn("entry_no", F.col("entry_no") + last)
-
-
-def _since(time: int | None) -> Callable[[int], bool]:
-    """Chooses the day partitions from a time in microseconds on; none if there is no time."""
-    return lambda day: time is not None and day >= time // MICROS_PER_DAY
-
-
-def _known_connections(version: Version, spans: DataFrame, oldest: int) -> DataFrame:
-    """A time at which each of the spans' connections was seen before, if it was.
-
-    Older days are searched only for a connection that is missing from the recent ones although
-    its collector has already given out a greater id.
-    """
-    active = spans.select(CONNECTION)
-    seen = version.read(CONNECTIONS, only=_since(oldest - MICROS_PER_DAY))
-    unexplained = active.join(seen, CONNECTION, "left_anti")
-    unexplained = unexplained.join(version.read(LAST_CONNECTIONS), "collector_id")
-    if not unexplained.where("connection_id <= last_id").isEmpty():
-        seen = version.read(CONNECTIONS)
-    known = seen.join(active, CONNECTION, "left_semi")
-    return known.groupBy(CONNECTION).agg(F.max("seen_at").alias("seen_at"))
-
-
-def _connection_writes(version: Version, spans: DataFrame) -> dict[str, partial]:
-    seen = spans.selectExpr(*CONNECTION, "session_end AS seen_at")
-    ids = version.read(LAST_CONNECTIONS, "collector_id bigint, last_id bigint")
-    ids = ids.union(seen.select(CONNECTION))
-    ids = ids.groupBy("collector_id").agg(F.max("last_id").alias("last_id"))
-    return {
-        CONNECTIONS: partial(version.upsert, CONNECTIONS, seen, CONNECTION, day_number("seen_at")),
-        LAST_CONNECTIONS: partial(version.replace, LAST_CONNECTIONS, ids),
-    }
+    index = staging.current_segments(recording.changes(), recording.sessions()).drop("size_bytes")
+    return index.join(stored, "source_key").select(*SESSION, *described, *also)
+
+
+def _publish(
+    recording: Recording, journal: Journal | None, version: Version, batch: DataFrame, batch_id: int
+) -> None:
+    changes = materialize(batch)
+    newest, since, first_new, intake = changes.selectExpr(
+        "unix_micros(max(session_end))",
+        f"unix_micros(min(since) FILTER (WHERE status != '{staging.CLOSED}'))",
+        "unix_micros(min(array_min(new_segments.first_at)))",
+        "max(intake)",
+    ).first()
+    if since is not None:
+        earlier = recording.change_log.read(range(batch_id), since - MICROS_PER_SECOND)
+        changes, count = numbered(staging.placed(changes, earlier), staging.ENTRY_ORDER, "entry_no")
+        last_entry = version.marks.get(_LAST_ENTRY, FIRST_ENTRY)
+        version.marks[_LAST_ENTRY] = last_entry + count
+        stamps = {"entry_no": F.col("entry_no") + last_entry, "batch": F.lit(batch_id)}
+        changes = staging.with_metadata(changes.withColumns(stamps), journal is not None)
+
+        parts = staging.small_files(changes)
+        if first_new is not None:
+            events = journal.received(intake + 1, first_new)
+            parts = parts.unionByName(segments.assemble(staging.new_segments(changes), events))
+        recording.object_log.append(parts, batch_id, ["source_key", "object_key"])
+    if newest is not None:
+        key = ["session_id", "status"]
+        recording.change_log.append(changes.drop("content"), batch_id, key, newest)

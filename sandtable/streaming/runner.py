@@ -1,24 +1,64 @@
 """Starting streams, and applying each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Sequence
+import logging
+import threading
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import ExitStack
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from sandtable.session import overriding
 from sandtable.sources.scratch import temporary
 from sandtable.sources.store import Store, Version
 
+log = logging.getLogger(__name__)
+
+# State by key lives in RocksDB, which saves only a batch's changes to the checkpoint.
+KEYED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+ATTEMPTS = 5
+
+_CHECKPOINTS = "_checkpoints"
+_starting = threading.Lock()
+
 
 def checkpoint_path(store: Store, name: str) -> str:
     """Where a stream keeps its progress: beside the tables that it writes."""
-    return f"{store.path}/_checkpoints/{name}"
+    return f"{store.path}/{_CHECKPOINTS}/{name}"
+
+
+def was_interrupted(store: Store, name: str) -> bool:
+    """Whether a stream's last run began a batch that it did not finish."""
+    begun, finished = (
+        {path.rpartition("/")[2] for path in store.folder.matching(pattern)}
+        for pattern in (f"{_CHECKPOINTS}/{name}/{kind}/[0-9]*" for kind in ("offsets", "commits"))
+    )
+    return bool(begun - finished)
 
 
-def launch(writer: DataStreamWriter, store: Store, name: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` so often, such as ``30 seconds``; without that, catch up and stop."""
+def launch(
+    writer: DataStreamWriter,
+    store: Store,
+    name: str,
+    every: str | None,
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
+    """Run a batch ``every`` so often, such as ``30 seconds``; without that, catch up and stop.
+
+    A query copies the session's settings when it starts, so its own need to last only that long.
+    """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", checkpoint_path(store, name))
-    return writer.trigger(**trigger).start()
+    with _starting, ExitStack() as changed:
+        for setting in (settings or {}).items():
+            changed.enter_context(overriding(store.spark, *setting))
+        return writer.trigger(**trigger).start()
 
 
 def apply_batches(
@@ -27,25 +67,59 @@ def apply_batches(
     name: str,
     step: Callable[[Version, DataFrame, int], object],
     every: str | None,
+    settings: Mapping[str, str] | None = None,
+    results: Store | None = None,
 ) -> StreamingQuery:
     """Let ``step`` write each batch's changes, and publish them together with the batch's id.
 
-    A batch that Spark repeats after a restart is recognised by that id and changes nothing.
-    A batch's intermediate results are removed when it ends.
+    A stream with a store of its own for its ``results`` never stands in another writer's way. A
+    batch that Spark repeats after a restart is recognised by its id and changes nothing.
     """
+    results = results or store
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id <= store.latest().marks.get(name, -1):
+        if batch_id in published_batches(results, name):
             # Stateful operators upstream still have to run to save their state.
             batch.write.format("noop").mode("append").save()
             return
-        with temporary(store.spark), store.change() as version:
+        with results.change() as version:
             step(version, batch, batch_id)
             version.marks[name] = batch_id
 
-    return launch(
-        stream.writeStream.outputMode("update").foreachBatch(apply_once), store, name, every
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(partial(insisting, apply_once))
+    return launch(writer, store, name, every, settings)
+
+
+def published_batches(store: Store, name: str) -> range:
+    """The ids of the batches that a stream has published."""
+    return range(store.latest().marks.get(name, -1) + 1)
+
+
+def insisting(apply: Callable[[DataFrame, int], None], batch: DataFrame, batch_id: int) -> None:
+    """Apply a batch, starting over if another job publishes first, and remove its scratch files."""
+    for attempt in range(1, ATTEMPTS + 1):
+        try:
+            with temporary(batch.sparkSession):
+                return apply(batch, batch_id)
+        except FileExistsError as overtaken:
+            if attempt == ATTEMPTS:
+                raise
+            log.warning("applying batch %d again: %s", batch_id, overtaken)
+
+
+def in_turn(every: str | None, *starts: Callable[[], list[StreamingQuery]]) -> list[StreamingQuery]:
+    """Start streams that each read what the one before writes: all at once if they keep running,
+    and otherwise each when the one before has caught up."""
+    queries = []
+    with ExitStack() as on_failure:
+        for start in starts:
+            if not every:
+                await_all(queries)
+            for query in start():
+                on_failure.callback(query.stop)
+                queries.append(query)
+        on_failure.pop_all()
+    return queries
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

@@ -4,6 +4,8 @@ import json
 import re
 from contextlib import suppress
 
+from tests.brute_force.collectors import recorded_sessions
+
 FORM = "name description simulation_type origin start_date end_date trained_force wiki_url".split()
 
 
@@ -136,3 +138,32 @@ def stream_catalog_state(tables):
     for name, exercise in catalog.exercises.items():
         fields = [exercise.get(member) for member in ("name", "origin", "simulationType")]
         yield name, *fields, catalog.last_request.get(name)
+
+
+class LiveCatalog(Catalog):
+    """The state after both tables of requests, between which the feed's sessions are published."""
+
+    def __init__(self, tables):
+        super().__init__(tables | {"catalog_requests": []})
+        self.sessions, self.moves = list(recorded_sessions(tables)), {}
+        links = [row | {"request_kind": "link"} for row in tables["recording_links"]]
+        steps = {(s.published, 0, n, 0): s for n, s in enumerate(self.sessions)}
+        for table, rows in enumerate([tables["catalog_requests"], links]):
+            steps |= {(row["requested_at"], 1, row["request_id"], table): row for row in rows}
+        for (_, is_request, number, _), step in sorted(steps.items()):
+            if not is_request:
+                self.sources[f"staging/{step.folder}/session {number}"] = step.key
+                self.entries.append(("staging", step.folder))
+            elif getattr(self, f"_{step['request_kind']}")(step, step["target_id"]):
+                linked = [self.sources[key] for key in self.sources if key.startswith("exercises/")]
+                self.moves = dict.fromkeys(linked, (step["target_id"], number)) | self.moves
+
+
+def stream_record_and_edit(tables):
+    catalog = LiveCatalog(tables)
+    areas = {source: key.split("/")[0] for key, source in catalog.sources.items()}
+    for s in catalog.sessions:
+        state = {"staging": "staged", "exercises": "linked", None: "deleted"}[areas.get(s.key)]
+        exercise, link = catalog.moves.get(s.key, (None, None))
+        name = catalog.exercises[exercise].get("name") if state == "linked" else None
+        yield *s.key, state, exercise, link, len(s.segments), name

@@ -6,6 +6,8 @@ import re
 import struct
 from collections import Counter
 from contextlib import suppress
+from datetime import timedelta
+from types import SimpleNamespace
 
 from tests.brute_force.reading import grouped, walk_dis, walk_protobuf
 from tests.support import messages
@@ -45,6 +47,41 @@ def stream_live_entities(tables):
         yield *key, len(seen), times[0], times[-1], last.raw[18], last.marking, *last.location
 
 
+def recorded_sessions(tables):
+    """Each session with its staging folder, its time of publication and its segments' bytes."""
+    events = {row["event_id"]: row for row in tables["collector_events"]}.values()
+    events = sorted(events, key=lambda row: (row["received_at"], row["event_id"]))
+    for collector, own in grouped(events, lambda row: row["collector_id"]).items():
+        ends, found = {row["connection_id"]: row["received_at"] for row in own}, []
+        for row in own:
+            time, reach = row["received_at"], ends[row["connection_id"]] + timedelta(seconds=10)
+            if not found or time > found[-1].published:
+                address = row["client_ip"].replace("::ffff:", "", 1).replace(":", "_")
+                folder = f"{address}_{time:%Y-%m-%d}"
+                found.append(SimpleNamespace(key=(collector, time), folder=folder, port=row["port"]))
+                found[-1].published, found[-1].segments = reach, {}
+            found[-1].published = max(found[-1].published, reach)
+            if row["event_kind"] == "message" and row["payload"]:
+                found[-1].segments.setdefault(time.timestamp() // 30, []).append(row["payload"])
+        yield from found
+
+
+def stream_record_and_decode(tables):
+    for session in recorded_sessions(tables):
+        for number, data in enumerate(map(b"".join, session.segments.values()), start=1):
+            if session.port == 3001:
+                name, protocol = f"session-pdus_{number}.bin", "DIS"
+                rows = [f for f in walk_dis(data) if not f.reason and f.pdu_type == 1]
+                reports = [(f.id(12), f.timestamp) for f in rows]
+            else:
+                name, protocol = f"session-proto_{number}.pb", "PROTO"
+                rows = [f for f in walk_protobuf(data) if f.status == "ok"]
+                reports = [(f.update.unit, f.update.pertinence) for f in rows if f.update]
+            times = sorted(time for _, time in reports) or [None]
+            file = number, name, len(data), hashlib.sha256(data).hexdigest()
+            yield *session.key, *file, protocol, len(rows), len(dict(reports)), times[0], times[-1]
+
+
 def _logs(tables, protocol):
     types = {"dis": [int] * 7 + [float] * 3, "proto": [int] * 4 + [float] * 3 + [int]}[protocol]
     for log in tables["csv_logs"]:

@@ -85,6 +85,25 @@ def process_ready_exercises(tables):
                 yield name, "failed", *counts, created, processed
 
 
+def process_scheduled_arrivals(tables):
+    def is_early(row):
+        if "modified_at" in row:
+            return row["modified_at"].isoformat() < "2026-03-09"
+        times = [(row["entry_data"] or {}).get(name) for name in ("created_at", "processed_at")]
+        return all(time is None or time < "2026-03-09" for time in times)
+
+    seen = {"manifest_entries": [], "exercise_metadata": [], "lake_objects": []}
+    for run_no in (1, 2):
+        for name, rows in seen.items():
+            rows += [row for row in tables[name] if is_early(row) == (run_no == 1)]
+        report = list(process_ready_exercises(seen))
+        yield from ((run_no, *row) for row in report)
+        done = {row[0] for row in report if row[1] == "processed"}
+        entries = seen["manifest_entries"]
+        entries[:] = [e for e in entries if e["list_name"] != "created" or e["entry_id"] not in done]
+        entries += [{"list_name": "processed", "entry_id": name} for name in done]
+
+
 def _after_requests(tables):
     catalog, stored = Catalog(tables), bronze(tables)
     files = [{"exercise_id": name, "body": json.dumps(e)} for name, e in catalog.exercises.items()]

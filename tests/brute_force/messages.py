@@ -176,3 +176,29 @@ def audit_session_uploads(tables):
         messages = declared.get("pdus", declared.get("protoMsgs"))
         complete = names == listed and messages == counts[1]
         yield folder, "ok", *counts, len(listed - names), len(names - listed), messages, complete
+
+
+def sql_recording_sides(tables):
+    reports = [(f, "DIS", f.raw[18], f.id(12)) for f in whole(tables, 1)]
+    reports += [(f, "PROTO", u.group, u.unit) for f in valid_messages(tables) if (u := f.update)]
+    for side, some in grouped(reports, lambda r: (r[0].folder, *r[1:3], r[0].exercise)).items():
+        yield *side, len(some), len({r[3] for r in some}), len({r[0].key for r in some})
+
+
+def playback_positions(tables):
+    times = {row[:2]: row[3] for row in dis_event_times(tables)}
+    states = [f for f in whole(tables, 1) if f.is_placed and (f.key, f.offset) in times]
+    second = timedelta(seconds=1)
+    for track, frames in grouped(states, lambda f: (f.folder, f.id(12))).items():
+        points = {times[f.key, f.offset]: f for f in frames}
+        order = sorted(points)
+        for time, later in zip(order, [*order[1:], None]):
+            f = points[time]
+            if not time.microsecond:
+                yield *track, time, f.raw[18], *f.location, 0
+            tick = time.replace(microsecond=0) + second
+            while later and later - time <= 60 * second and tick < later:
+                share, ends = (tick - time) / (later - time), zip(f.location, points[later].location)
+                place = [a + (b - a) * share for a, b in ends]
+                yield *track, tick, f.raw[18], *place, (tick - time) * 1000 // second
+                tick += second

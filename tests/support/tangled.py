@@ -59,10 +59,24 @@ def _feed(chance: random.Random, world: int, ids: count, tables: dict) -> None:
         tables["collector_events"] += [row] * chance.choice([1, 1, 2])
 
 
+def _requests_for_the_feed(chance: random.Random, ids: count, tables: dict) -> None:
+    """Links and deletions of the folders that the feeds keep filling. Some links have the time
+    and id of a catalog request."""
+    folders = ["198.51.100.1_2026-03-08", "2001_db8__2_2026-03-08"]
+    for model in chance.sample([*{r["request_id"]: r for r in tables["catalog_requests"]}.values()], 30):
+        number, target, paths = model["request_id"], model["target_id"], [chance.choice(folders)]
+        later = request(-number, chance.randrange(0, 290, 5), "link", target, paths=paths)
+        tables["recording_links"] += [model | {"input_paths": paths}, later, later]
+    for seconds in (35, 120, 225):
+        deletion = request(next(ids), seconds, "delete_staging", chance.choice(folders))
+        tables["catalog_requests"].append(deletion)
+
+
 def rows() -> dict[str, list[dict]]:
     """Catalog histories and feeds, by table."""
     chance, ids, tables = random.Random(8), count(8_000_000_000), defaultdict(list)
     for world in range(_WORLDS):
         _catalog(chance, world, ids, tables)
         _feed(chance, world, ids, tables)
+    _requests_for_the_feed(chance, ids, tables)
     return tables

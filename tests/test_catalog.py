@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from sandtable.plans import catalog
+from sandtable.plans import catalog, lake
 from sandtable.sources.workspace import HANDLED_REQUESTS, Workspace
 from tests.brute_force.catalog import Catalog, readable_metadata
 from tests.support.compare import assert_rows, records, tuples
@@ -130,3 +130,16 @@ def test_edits_keep_unknown_and_mistyped_members_and_are_exported(spark, tmp_pat
     write_tables(folder, catalog_requests=[request(5, 5, "delete", "a")])
     assert catalog.export_catalog_files(spark, folder, out_dir).count() == 2
     assert len(list(Path(out_dir, "catalog-2").rglob("exercise-metadata.json"))) == 2
+    assert catalog.current_catalog_export(spark, out_dir) == f"file:{out_dir}/catalog-2"
+    assert (f"file:{out_dir}/catalog-1",) in tuples(lake.list_unused_folders(spark, folder, out_dir))
+
+
+def test_a_job_does_not_save_over_what_another_has_changed_meanwhile(spark, tmp_path, out_dir):
+    edit = request(1, 1, "update", "a", name="new")
+    folder = write_tables(tmp_path, exercise_metadata=[metadata_file("a")], catalog_requests=[edit])
+    slow = Workspace(spark, folder, out_dir)
+    files = slow.metadata_files()
+    catalog.update_exercises(spark, folder, out_dir)
+    with pytest.raises(FileExistsError, match="changed by another job"):
+        slow.save(files=files)
+    assert tuples(slow.exercises().select("name")) == [("new",)]

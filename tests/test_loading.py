@@ -11,7 +11,7 @@ import pytest
 from sandtable import cli
 from sandtable.operators import ingest
 from sandtable.operators.limits import NO_LIMITS
-from sandtable.plans import end_to_end, lake, loading, messages
+from sandtable.plans import analysis, catalog, end_to_end, lake, loading, messages
 from sandtable.sources import loader
 from sandtable.sources.warehouse import DIS_MESSAGES, DOCUMENTS, PROTOBUF_MESSAGES
 from sandtable.sources.workspace import Workspace
@@ -120,6 +120,41 @@ def test_a_refresh_loads_only_what_changed_and_a_second_one_nothing(spark, small
     assert warehouse.store.latest().tables == tables
 
 
+def test_replacing_a_file_rewrites_only_its_partition(spark, tmp_path, out_dir):
+    files = {f"s/{number}.bin": m.state(number) for number in range(40)}
+    files["exercises/e/exercise-metadata.json"] = metadata_file("e", [], "s")["body"].encode()
+    bucket, versions = tmp_path / "objects/bronze", []
+    for landing in (files, {"s/7.bin": m.state(70) + m.state(71)}):
+        land(bucket, landing)
+        with patch.object(loader, "SLICE_BYTES", 5 * 144):
+            states = loading.ingest_dis_messages(spark, str(tmp_path), out_dir)
+        versions.append(Workspace(spark, str(tmp_path), out_dir).warehouse.store.latest())
+
+    assert_rows(states.select("entity_id"), [(n,) for n in {*range(40), 70, 71} - {7}])
+    for table in (DIS_MESSAGES, loader.LEDGER):
+        before, after = ({*version.partitions(table).values()} for version in versions)
+        assert len(before) > 5 and len(before - after) == 1
+
+
+def test_a_later_run_processes_arrivals_and_a_deleted_exercise_leaves(spark, small_lake, out_dir):
+    loading.process_ready_exercises(spark, small_lake, out_dir)
+    write_tables(
+        small_lake,
+        lake_objects=[lake_object("exercises/b/simulations/none/s/x_1.bin", m.state(9))],
+        exercise_metadata=[metadata_file("c", ["none.pdf"], ["exercises/a/simulations/two"])],
+        manifest_entries=[entry(3, "created", "c"), entry(4, "created", "a", origin="CA-SUL")],
+    )
+
+    report = loading.process_ready_exercises(spark, small_lake, out_dir)
+
+    expected = [("a", 1, 3, 0, 0, 2), ("b", 1, 1, 0, 0, 1), ("c", 0, 1, 0, 0, 1)]
+    assert_rows(report.where("outcome = 'processed'").drop("outcome"), expected)
+    write_tables(small_lake, catalog_requests=[request(1, 0, "delete", "b")])
+    catalog.delete_exercises(spark, small_lake, out_dir)
+    overview = loading.sql_exercise_overview(spark, small_lake, out_dir)
+    assert_rows(overview.select("exercise_id", "dis_messages"), [("a", 3), ("c", 1)])
+
+
 def test_lifting_the_limits_loads_what_they_left_out(spark, tmp_path, out_dir):
     padded = [m.pdu(1, m.state(number)[12:] + bytes(65_000)) for number in range(1700)]
     long_body = m.message(m.update(1) + m.field(99, bytes(1_000_000))) + m.message(m.update(2))
@@ -142,8 +177,14 @@ def test_lifting_the_limits_loads_what_they_left_out(spark, tmp_path, out_dir):
     states = loading.query_tables(spark, "SELECT entity_id, byte_offset FROM dis_messages", out_dir)
     assert_rows(states, [(number, number * 65_144) for number in range(1700)])
     assert loading.query_tables(spark, "TABLE protobuf_messages", out_dir).count() == 2
-    assert messages.dis_entity_states(spark, folder).isEmpty()
-    assert messages.dis_entity_states(spark, folder, max_file_bytes=2**27).count() == 1700
+    assert messages.dis_entity_states(spark, folder, out_dir).isEmpty()
+    assert loading.search_documents(spark, folder, out_dir).isEmpty()
+    assert_rows(
+        lake.list_left_out(spark, out_dir),
+        [("s/large.bin", "oversized", 1700 * 65_144, "bytes"), ("book.pdf", "page_limit", 1, "pages")],
+    )
+    assert messages.dis_entity_states(spark, folder, limits=NO_LIMITS).count() == 1700
+    assert analysis.knowledge_picture(spark, folder, limits=NO_LIMITS).count() == 2
     hits = loading.search_documents(spark, folder, limits=NO_LIMITS)
     assert tuples(hits.select("term", "occurrences")) == [("ponte", 1)]
 
@@ -213,7 +254,7 @@ def test_live_messages_reach_the_exercise_tables_despite_a_stop(spark, small_lak
             ("exercises/a/simulations/one/s", False, 1, 2, 0),
             ("exercises/a/simulations/two/s", False, 1, 1, 0),
             (linked, True, 3, 4, 0),
-            (f"{linked}-2", True, 1, 1, 0),
+            (f"{linked}/collector-2", True, 1, 1, 0),
             (adopted, True, 1, 0, 1),
         ],
     )

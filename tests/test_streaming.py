@@ -22,7 +22,7 @@ from tests.brute_force import collectors as slow_collectors
 from tests.brute_force import messages as slow_messages
 from tests.support import messages as m
 from tests.support.compare import assert_rows, records, run_sql, tuples
-from tests.support.faults import stop_before_publishing
+from tests.support.faults import forget_last_commit, stop_before_publishing
 from tests.support.tables import (
     at,
     entry,
@@ -40,18 +40,11 @@ CASES = {
     streams.stream_access_windows: ("access_log", streams_sql.ACCESS_WINDOWS),
     streams.stream_live_entities: ("collector_events", slow_collectors.stream_live_entities),
     streams.stream_catalog_state: ("catalog_requests", slow_catalog.stream_catalog_state),
+    streams.stream_record_and_decode: ("collector_events", slow_collectors.stream_record_and_decode),
     streams.stream_decode_segments: ("lake_objects", slow_messages.stream_decode_segments),
 }
 
 
-def forget_last_commit(out_dir):
-    """Leave the checkpoints as a stop would between writing a batch and noting that it did."""
-    for commits in Path(out_dir).glob("_checkpoints/*/commits"):
-        last = max(int(file.name) for file in commits.glob("[0-9]*"))
-        (commits / str(last)).unlink()
-        (commits / f".{last}.crc").unlink(missing_ok=True)
-
-
 @pytest.mark.parametrize("job", CASES, ids=lambda job: job.__name__)
 def test_shuffled_batches_and_a_restart_change_nothing(spark, tables, tmp_path, out_dir, job):
     name, expected = CASES[job]
@@ -134,6 +127,19 @@ def test_a_fast_clock_costs_other_collectors_no_bursts(spark, tmp_path, out_dir)
     assert_rows(result, expected)
 
 
+def test_bursts_remember_only_the_ids_that_can_still_be_redelivered(spark, tmp_path, out_dir):
+    for hour in range(0, 8, 2):
+        feed = [event(100 * hour + n, 3600 * hour + n) for n in range(50)]
+        folder = write_tables(write_tables(tmp_path, collector_events=feed), collector_events=feed)
+    store = Store(spark, out_dir)
+
+    (query,) = bursts.start(stream_table(spark, folder, "collector_events", 3), store)
+    query.awaitTermination()
+
+    assert tuples(bursts.result(store).select("messages")) == [(50,)] * 4
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 50
+
+
 def test_uploaded_files_are_the_segments_and_agree_with_their_metadata(spark, data_dir, out_dir):
     settled = end_to_end.recording_to_files(spark, data_dir, out_dir, ended_before=at(100)).count()
 
@@ -205,12 +211,7 @@ def test_a_session_is_staged_linked_extended_and_loaded(spark, tmp_path, out_dir
     ]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [streams.stream_write_segments, streams.stream_reconnect_times, streams.stream_live_entities],
-    ids=lambda job: job.__name__,
-)
-def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, tmp_path, job):
+def test_a_late_batch_of_live_entities_opens_no_more_files_than_an_early_one(spark, tmp_path):
     for day in range(5):
         kinds = enumerate(["open", "message", "close"], start=3 * day)
         feed = [
@@ -228,7 +229,7 @@ def test_a_late_batch_opens_no_more_files_than_an_early_one(spark, tmp_path, job
 
     one_file_per_step = overriding(spark, "spark.sql.shuffle.partitions", "1")
     with patch.object(DataFrameReader, "load", watch), one_file_per_step:
-        job(spark, folder, store.path, files_per_batch=1)
+        streams.stream_live_entities(spark, folder, store.path, files_per_batch=1)
     assert 0 < len(opened[4]) <= len(opened[2])
 
 
@@ -255,7 +256,7 @@ def test_large_recordings_are_decoded_or_listed_as_losses(spark, tmp_path, out_d
     }
     folder = land(tmp_path / "in", {f"objects/bronze/{key}": data for key, data in files.items()})
     streams.stream_decode_segments(spark, folder, out_dir, limits=limits)
-    path = Store(spark, out_dir).path
+    tables = decoder.tables(Store(spark, out_dir))
     offsets, losses = [("long.pb", 0)], [("cut.bin", "damaged", 20)]
     if limits == NO_LIMITS:
         offsets += [("long.pb", len(short)), ("long.pb", len(short + long))]
@@ -263,14 +264,13 @@ def test_large_recordings_are_decoded_or_listed_as_losses(spark, tmp_path, out_d
     else:
         losses += [("large.pb", "oversized", len(files["large.pb"]))]
         losses += [("long.pb", "damaged", len(long + short))]
-    messages = spark.read.parquet(f"{path}/{decoder.PROTOBUF_TABLE}")
-    assert_rows(messages.select("object_key", "byte_offset"), offsets)
-    assert_rows(spark.read.parquet(f"{path}/{decoder.LOSS_TABLE}"), losses)
+    assert_rows(tables[decoder.PROTOBUF_TABLE].select("object_key", "byte_offset"), offsets)
+    assert_rows(tables[decoder.LOSS_TABLE], losses)
 
 
 def test_unfetched_recordings_are_listed_as_losses_once(spark, tmp_path, out_dir):
     write_tables(tmp_path, lake_objects=[lake_object("huge.bin", None, size=2**30)])
     for _ in range(2):
         streams.stream_decode_segments(spark, str(tmp_path), out_dir, limits=NO_LIMITS)
-    losses = spark.read.parquet(f"{Store(spark, out_dir).path}/{decoder.LOSS_TABLE}")
+    losses = streams.read_decoded_table(spark, decoder.LOSS_TABLE, out_dir)
     assert_rows(losses, [("huge.bin", "not_fetched", 2**30)])

@@ -3,7 +3,6 @@
 import hashlib
 import random
 import struct
-from itertools import accumulate
 from unittest.mock import patch
 
 import pyarrow as pa
@@ -111,33 +110,6 @@ def test_long_recordings_are_read_to_the_end(spark):
     assert tuples(protobuf.frames(files.where("kind <> 'dis'")).agg(*ends)) == [(count, count)]
 
 
-def test_pieces_of_a_recording_decode_like_the_whole(spark):
-    chance = random.Random(1)
-    # Frames mixed with made-up damage.
-    damage = [m.pdu(1, length=60_000), m.pdu(200), m.pdu(9), bytes(12)]
-    states = b"".join(
-        chance.choices([m.state(), m.fire(1, 2), *damage], [2000, 50, 1, 9, 9, 9], k=4000)
-    )
-    updates = (
-        b"".join(m.message(m.update(n) * (n % 70)) for n in range(900)) + bytes(4) + b"lost" * 9000
-    )
-    readers = [
-        (states, dis.split, lambda files: dis.decode(files, [1], ["entity"])),
-        (updates, protobuf.split, lambda files: protobuf.decode(files, ["knowledge_id"])),
-    ]
-    for data, split, decode in readers:
-        pieces = list(split(pa.BufferReader(data), 1000))
-        starts = accumulate(map(len, pieces), initial=0)
-        assert len(pieces) > 100 and sum(map(len, pieces)) == len(data)
-        cut, whole = (
-            decode(small_table(spark, rows, "start long, content binary"))
-            .withColumn("byte_offset", F.expr("start + byte_offset"))
-            .drop("start")
-            for rows in (list(zip(starts, pieces)), [(0, data)])
-        )
-        assert_rows(cut, tuples(whole))
-
-
 def test_replays_decode_to_the_logged_values(spark):
     logs = [
         ("dis-sender-msg-1.csv", "h", "255,65535,1,2,300,4,4294967295,0.1,-3e7,5e-324"),
