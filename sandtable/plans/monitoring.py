@@ -7,6 +7,7 @@ from functools import partial, reduce
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sandtable.functions.times import day_number, instant
 from sandtable.operators.monitoring import (
@@ -34,6 +35,18 @@ BACKFILL_DAYS = 14
 EXPERIMENT_HEALTH = "experiment_health"
 COLLECTION_FAILURES = "collection_failures"
 
+# One lookup of each kind that the metric table is laid out for.
+STANDARD_LOOKUPS = {
+    "experiment_component": {"experiment_id": "trial_main", "component": "spark"},
+    "period": {"since": datetime(2026, 3, 12), "until": datetime(2026, 3, 13)},
+    "component_metric": {"component": "nginx", "metric_name": "response_time"},
+    "experiment_period": {
+        "experiment_id": "trial_main",
+        "since": datetime(2026, 3, 5),
+        "until": datetime(2026, 3, 12),
+    },
+}
+
 _MEASURES = {
     "access_log": collection.measure_access_log,
     "dag_runs": collection.measure_runs,
@@ -154,6 +167,32 @@ def delete_probe_metrics(
     return table.read()
 
 
+def find_metrics(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str,
+    experiment_id: str | None = None,
+    component: str | None = None,
+    metric_name: str | None = None,
+    since: datetime | None = None,
+    until: datetime | None = None,
+) -> DataFrame:
+    """The stored metrics with any given values, from ``since`` up to but excluding ``until``."""
+    table = MetricTable(Workspace(spark, data_dir, out_dir))
+    table.create()
+    return table.look_up(experiment_id, component, metric_name, since, until)
+
+
+def lookup_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The rows that each of the ``STANDARD_LOOKUPS`` finds in the metric table."""
+    find = partial(find_metrics, spark, data_dir, Workspace(spark, data_dir, out_dir).store.path)
+    found = [
+        find(**values).select(F.lit(name).alias("lookup_name"), "*")
+        for name, values in STANDARD_LOOKUPS.items()
+    ]
+    return reduce(DataFrame.union, found)
+
+
 def _stored_metrics(spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame | None:
     store = Workspace(spark, data_dir, out_dir).store
     if store.has(metric_table.NAME):

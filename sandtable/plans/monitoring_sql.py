@@ -364,3 +364,15 @@ FROM (
     UNION ALL
     {_metric_rows("totals", "'system_aggregate'", "avg_success_rate", "active_components")}
 )"""
+
+METRIC_LOOKUPS = """
+SELECT 'experiment_component' AS lookup_name, * FROM metrics_collection
+WHERE experiment_id = 'trial_main' AND component = 'spark'
+UNION ALL SELECT 'period', * FROM metrics_collection
+WHERE collection_timestamp >= '2026-03-12 00:00:00+00'
+    AND collection_timestamp < '2026-03-13 00:00:00+00'
+UNION ALL SELECT 'component_metric', * FROM metrics_collection
+WHERE component = 'nginx' AND metric_name = 'response_time'
+UNION ALL SELECT 'experiment_period', * FROM metrics_collection
+WHERE experiment_id = 'trial_main' AND collection_timestamp >= '2026-03-05 00:00:00+00'
+    AND collection_timestamp < '2026-03-12 00:00:00+00'"""

@@ -1,15 +1,31 @@
-"""The stored metric table, which keeps its history across collections, partitioned by day."""
+"""The stored metric table, which keeps its history across collections.
+
+Its layout stands in for indexes. A period opens only its days' partitions. Within a day, rows are
+ordered by component and then along a Z-order curve over experiment and metric name, so that a small
+row group holds few of either. Parquet skips the others by their Bloom filters and dictionaries.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.functions.times import day_number
+from sandtable.functions.columns import all_of
+from sandtable.functions.times import MICROS_PER_DAY, day_number, instant, micros
 from sandtable.operators.monitoring.metric_rows import METRIC_KEY
 from sandtable.sources.scratch import materialize
-from sandtable.sources.store import Version, partitions_of
+from sandtable.sources.store import PARQUET, Version, partitions_of
 from sandtable.sources.workspace import Workspace
 
 NAME = "metrics_collection"
+ROW_GROUP_ROWS = 20_000
+# Parquet writes a Bloom filter only where it writes no dictionary.
+LAYOUT = PARQUET | {
+    "parquet.block.row.count.limit": str(ROW_GROUP_ROWS),
+    "parquet.enable.dictionary#experiment_id": "false",
+    "parquet.bloom.filter.expected.ndv#experiment_id": str(ROW_GROUP_ROWS // 8),
+    "parquet.bloom.filter.expected.ndv#metric_name": str(ROW_GROUP_ROWS // 8),
+}
 
 # The row that the self-check inserts.
 PROBE = {
@@ -25,6 +41,16 @@ def _day() -> Column:
     return day_number("collection_timestamp")
 
 
+def _order() -> list[Column]:
+    def spread(name: str) -> Column:
+        """Sixteen bits of a column's hash, with a gap after each."""
+        bits = F.xxhash64(name).bitwiseAND(0xFFFF)
+        return F.conv(F.bin(bits), 4, 10).cast("bigint")
+
+    curve = spread("experiment_id") * 2 + spread("metric_name")
+    return [F.col("component"), curve, F.col("collection_timestamp")]
+
+
 class MetricTable:
     """The workspace's copy of the metric table; its first change creates it from the input."""
 
@@ -36,6 +62,35 @@ class MetricTable:
         """The table as last changed."""
         return self._store.read(NAME)
 
+    def create(self) -> None:
+        """Save the input's table, unless there is a saved one."""
+        if not self._store.has(NAME):
+            with self._store.change() as version:
+                _write(version, self._workspace.optional_input(NAME))
+
+    def look_up(
+        self,
+        experiment_id: str | None = None,
+        component: str | None = None,
+        metric_name: str | None = None,
+        since: datetime | None = None,
+        until: datetime | None = None,
+    ) -> DataFrame:
+        """The rows that have all the given values. A period includes its start but not its end."""
+
+        def is_in_period(day: int) -> bool:
+            is_over = since and (day + 1) * MICROS_PER_DAY <= micros(since)
+            return not (is_over or until and day * MICROS_PER_DAY >= micros(until))
+
+        rows = self._store.latest().read(NAME, only=is_in_period)
+        texts = {"experiment_id": experiment_id, "component": component, "metric_name": metric_name}
+        conditions = [F.col(name) == text for name, text in texts.items() if text is not None]
+        if since:
+            conditions.append(F.col("collection_timestamp") >= instant(since))
+        if until:
+            conditions.append(F.col("collection_timestamp") < instant(until))
+        return rows.where(all_of(conditions))
+
     def upsert(self, rows: DataFrame, is_stand_in: Column | None = None) -> None:
         """Store one row per metric key, in place of any stored one, whose ``id`` it keeps.
 
@@ -57,7 +112,7 @@ class MetricTable:
         with self._store.change() as version:
             if self._merge(version, probe).join(probe, METRIC_KEY, "left_semi").isEmpty():
                 raise RuntimeError("the probe row could not be read back from the metric table")
-            version.delete_where(NAME, is_probe, _day())
+            version.delete_where(NAME, is_probe, _day(), order=_order())
 
     def _merge(
         self, version: Version, rows: DataFrame, is_stand_in: Column | None = None
@@ -72,4 +127,8 @@ class MetricTable:
         with_ids = rows.join(stored.select(*METRIC_KEY, "id"), METRIC_KEY, "left")
         typed = with_ids.select([F.col(field.name).cast(field.dataType) for field in stored.schema])
         merged = typed.unionByName(stored.join(rows, METRIC_KEY, "left_anti"))
-        return version.overwrite(NAME, merged, _day())
+        return _write(version, merged)
+
+
+def _write(version: Version, rows: DataFrame) -> DataFrame:
+    return version.overwrite(NAME, rows, _day(), LAYOUT, order=_order())
