@@ -17,11 +17,14 @@ TICK_MS = 1000
 _GAPS_PER_CHUNK = 10
 
 
-def positions(objects: DataFrame, tick_ms: int = TICK_MS, max_gap_ms: int = MAX_GAP_MS) -> DataFrame:
+def positions(
+    objects: DataFrame, tick_ms: int = TICK_MS, max_gap_ms: int = MAX_GAP_MS
+) -> DataFrame:
     """Each track at every tick that falls on a point or between two at most ``max_gap_ms`` apart.
 
     Between points the entity moves in a straight line at a steady pace. ``force_id`` is that of the
-    point before, and ``age_ms`` the time since. Of points at the same time, the last recorded counts.
+    point before, and ``age_ms`` the time since. Of points at the same time, the last recorded
+    counts.
 
     A track is ordered in chunks of time, so a long one does not fall to one task. A point within
     reach of the chunk before is also sent there, as the end of that chunk's last stretch.

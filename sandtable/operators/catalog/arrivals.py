@@ -26,7 +26,7 @@ def _only_variant() -> Column:
 
 
 def _entry_variant() -> Column:
-    """A hash of an entry's data and of how often its id stands in the list with that data so far."""
+    """A hash of an entry's data and of how many equal entries its list has up to it."""
     alike = Window.partitionBy("list_name", "entry_id", "entry_data").orderBy("entry_no")
     return F.xxhash64(F.to_json("entry_data"), F.row_number().over(alike))
 
@@ -40,7 +40,9 @@ def before(rows: DataFrame, moment: datetime) -> DataFrame:
         text = re.sub(r"(T00)?(:00)*\Z", "", as_utc(moment).replace(tzinfo=None).isoformat())
         latest = F.greatest("entry_data.created_at", "entry_data.processed_at")
         return rows.where(latest.isNull() | (latest < text))
-    return rows.where(F.col("modified_at") < instant(moment)) if "modified_at" in rows.columns else rows
+    if "modified_at" in rows.columns:
+        return rows.where(F.col("modified_at") < instant(moment))
+    return rows
 
 
 def object_states(listing: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from sandtable.operators import recordings
 from sandtable.operators.catalog import folders, links, replay
 from sandtable.operators.catalog.replay import Catalog
 from sandtable.operators.catalog.requests import DELETE, DELETE_STAGING, accepted
-from sandtable.operators.hints import clustered
+from sandtable.operators.hints import clustered, lookup
 from sandtable.sources.scratch import materialize
 
 _ALWAYS = -(2**63)
@@ -47,7 +47,7 @@ def replay_with_arrivals(log: DataFrame, catalog: Catalog) -> tuple[DataFrame, C
     arrived = _in_folders(arrived)
     moved = arrived.join(takers.where(F.isnotnull("exercise_id")), _ARRIVAL)
     deletes = accepted(checked, DELETE).groupBy("exercise_id").agg(F.max("position").alias("last"))
-    kept = moved.join(deletes, "exercise_id", "left").where("last IS NULL OR position.request > last")
+    kept = lookup(moved, deletes, "exercise_id", "left").where("nvl(position.request > last, true)")
     new_key = F.concat(links.target_path(), F.substr("object_key", F.length("folder") + 1))
     columns = after.listing.columns
     objects = arrived.join(takers, _ARRIVAL, "left_anti").select(columns)
@@ -63,7 +63,8 @@ def _folder(name: Column) -> Column:
 
 def _in_folders(listing: DataFrame) -> DataFrame:
     folder = _folder(keys.owner_in("object_key", keys.STAGING))
-    return recordings.bronze(listing).withColumn("folder", folder).where(folder != _folder(F.lit("")))
+    inside = recordings.bronze(listing).withColumn("folder", folder)
+    return inside.where(F.col("folder") != f"{keys.STAGING}/")
 
 
 def _takers(claims: DataFrame, checked: DataFrame, listing: DataFrame) -> DataFrame:
@@ -79,7 +80,8 @@ def _takers(claims: DataFrame, checked: DataFrame, listing: DataFrame) -> DataFr
             "claimant": F.when(F.isnotnull("exercise_id"), F.to_json(F.struct(*_MOVE[2:]))),
         }
     )
-    arrivals = _in_folders(listing).select("folder", F.nvl("visible_at", F.lit(_ALWAYS)).alias("at"))
+    arrived_at = F.nvl("visible_at", F.lit(_ALWAYS)).alias("at")
+    arrivals = _in_folders(listing).select("folder", arrived_at)
     steps = asking.unionByName(arrivals.distinct(), allowMissingColumns=True)
     schema = StructType([*steps.schema, StructField("taken", ArrayType(LongType()))])
     followed = clustered(steps, ["folder"], ["at", "position"]).mapInArrow(_follow_folders, schema)

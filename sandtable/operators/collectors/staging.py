@@ -61,7 +61,8 @@ def with_metadata(changes: DataFrame, with_segments: bool) -> DataFrame:
 
     Some members are named after the session's protocol.
     """
-    is_dis, names = F.col("opening.port") == DIS_PORT, F.when(F.lit(with_segments), _segment_names())
+    is_dis = F.col("opening.port") == DIS_PORT
+    names = F.when(F.lit(with_segments), _segment_names())
     members = {
         "sessionStart": iso_text("session_start"),
         "sessionEnd": iso_text("session_end"),
@@ -89,9 +90,10 @@ def with_metadata(changes: DataFrame, with_segments: bool) -> DataFrame:
 
 
 def small_files(changes: DataFrame) -> DataFrame:
-    """As packed parts: the metadata of revised sessions, and each file of a withdrawn one, empty."""
+    """As packed parts: revised sessions' metadata, and each file of a withdrawn one, empty."""
     metadata = F.array(F.lit(keys.SESSION_METADATA))
-    names = F.when(_has(REVISED), metadata).when(_has(WITHDRAWN), F.concat(metadata, _segment_names()))
+    every_file = F.concat(metadata, _segment_names())
+    names = F.when(_has(REVISED), metadata).when(_has(WITHDRAWN), every_file)
     content = F.when(_has(REVISED), F.col("content")).otherwise(b"")
     size = F.octet_length(content).cast("bigint")
     return changes.withColumn("file_name", F.explode(names)).select(
@@ -141,7 +143,8 @@ def closed_sessions(changes: DataFrame) -> DataFrame:
 def current_segments(changes: DataFrame, current: DataFrame) -> DataFrame:
     """The segments of some ``current`` sessions."""
     index = latest(_logged_segments(changes).drop("collector_id"), ["session_id", "segment_no"])
-    return _named(index.join(current.select("session_id", *SESSION, "opening", "folder"), "session_id"))
+    owners = current.select("session_id", *SESSION, "opening", "folder")
+    return _named(index.join(owners, "session_id"))
 
 
 def published(
@@ -167,16 +170,18 @@ def published(
 def _where_linked(changed: DataFrame, former: DataFrame, listing: DataFrame) -> DataFrame:
     """Give each session the folder of its first former part that is listed in an exercise."""
     linked = listing.where(F.col("object_key").startswith(f"{keys.EXERCISES}/"))
-    parts = former.join(linked, "source_key").select(*SESSION, keys.parent("object_key").alias("in"))
+    listed_in = keys.parent("object_key").alias("listed_in")
+    parts = former.join(linked, "source_key").select(*SESSION, listed_in)
     in_time = Window.partitionBy("collector_id").orderBy("session_start", F.isnull("session_id"))
     places = (
         parts.unionByName(changed.select(*SESSION, "session_id"), allowMissingColumns=True)
         .withColumn("session_id", F.last("session_id", ignorenulls=True).over(in_time))
-        .where(F.isnotnull("in"))
+        .where(F.isnotnull("listed_in"))
         .groupBy("session_id")
-        .agg(F.min_by("in", "session_start").alias("in"))
+        .agg(F.min_by("listed_in", "session_start").alias("listed_in"))
     )
-    return changed.join(places, "session_id", "left").withColumn("folder", F.coalesce("in", "folder"))
+    changed = changed.join(places, "session_id", "left")
+    return changed.withColumn("folder", F.coalesce("listed_in", "folder"))
 
 
 def _listing(changes: DataFrame, current: DataFrame) -> DataFrame:

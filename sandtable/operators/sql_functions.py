@@ -54,7 +54,7 @@ def register(spark: SparkSession, body_bytes: int | None = protobuf.MAX_BODY_BYT
 
 
 def _define(spark: SparkSession, name: str, types: dict[str, str], decode: Decoder) -> None:
-    columns = ", ".join(f"`{field}` {to}" for field, to in ({"byte_offset": "bigint"} | types).items())
+    columns = ", ".join(["byte_offset bigint", *(f"`{field}` {to}" for field, to in types.items())])
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     class OverTable:

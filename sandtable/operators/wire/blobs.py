@@ -1,7 +1,7 @@
 """Turning a binary column into rows, one Arrow batch at a time.
 
-A value is a whole file, unless its row has a ``piece``. That says where in its file the value starts,
-how many bytes it answers for, how many frames precede it and how many bytes follow it.
+A value is a whole file, unless its row has a ``piece``. That says where in its file the value
+starts, how many bytes it answers for, how many frames precede it and how many bytes follow it.
 """
 
 from array import array

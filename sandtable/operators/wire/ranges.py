@@ -21,9 +21,9 @@ LOOKAHEAD = 12
 class Framing(NamedTuple):
     """How a format is walked.
 
-    ``possible_frames(data, size, remaining)`` gives the start and end of each frame that could begin
-    in the first ``size`` bytes, of a file that has so many ``remaining``. Where none does, the walk
-    moves on by ``skip`` bytes, or stops if that is None.
+    ``possible_frames(data, size, remaining)`` gives the start and end of each frame that could
+    begin in the first ``size`` bytes, of a file that has so many ``remaining``. Where none does,
+    the walk moves on by ``skip`` bytes, or stops if that is None.
     """
 
     possible_frames: Callable[[np.ndarray, int, int], tuple[np.ndarray, np.ndarray]]

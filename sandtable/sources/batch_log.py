@@ -38,7 +38,9 @@ class BatchLog:
         rows = rows.withColumn("batch", F.lit(batch_id).cast("bigint"))
         return append_missing(rows, f"{self._folder.path}/{name}", key, self._layout, **options)
 
-    def read(self, batches: range | None = None, since: int | None = None, within: str = "") -> DataFrame:
+    def read(
+        self, batches: range | None = None, since: int | None = None, within: str = ""
+    ) -> DataFrame:
         """The batches with some ids that reach a time in microseconds, or a subfolder of each."""
         days = self._folder.matching("day=*")
         if since is not None:

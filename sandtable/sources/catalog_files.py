@@ -58,7 +58,8 @@ def current_folder(store: Store) -> str | None:
 
 def outdated_folders(store: Store) -> list[str]:
     """The folders of the exports before that one."""
-    return [f"{store.path}/catalog-{n}" for n in range(1, store.latest().marks.get(_TREE_NUMBER, 1))]
+    current = store.latest().marks.get(_TREE_NUMBER, 1)
+    return [f"{store.path}/catalog-{number}" for number in range(1, current)]
 
 
 def _bucket(space: Workspace, number: int) -> str:

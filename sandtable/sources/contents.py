@@ -76,7 +76,9 @@ def is_within(key: str, ranges: Sequence[tuple[str, str]]) -> Column:
     return any_of(F.col(key).between(low, high) for low, high in ranges)
 
 
-def fetch(files: DataFrame, stored: DataFrame | Tree, parts: DataFrame, limits: Limits) -> DataFrame:
+def fetch(
+    files: DataFrame, stored: DataFrame | Tree, parts: DataFrame, limits: Limits
+) -> DataFrame:
     """The bronze files' bytes, as rows of ``piece`` and ``content`` beside their columns.
 
     A large recording comes in several pieces, each of which can be decoded on its own. Files

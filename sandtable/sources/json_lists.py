@@ -27,7 +27,7 @@ _STEP = np.array([(byte in b"[{") - (byte in b"]}") for byte in range(256)], np.
 
 
 def elements(tree: Tree, files: DataFrame, list_depth: Column) -> DataFrame:
-    """The objects in the lists of a tree's ``files``: ``key``, ``list_name``, ``start`` and ``text``.
+    """The objects in the lists of some ``files``: ``key``, ``list_name``, ``start`` and ``text``.
 
     With a ``list_depth`` of 1 a file is one list, whose name is empty. With 2 it is an object whose
     members are lists. A file whose brackets or quotes do not close gives nothing.
@@ -44,7 +44,8 @@ def elements(tree: Tree, files: DataFrame, list_depth: Column) -> DataFrame:
 
     whole = Window.partitionBy("key")
     so_far = whole.orderBy("block")
-    summed = summed.withColumn("in_string", (F.sum("quotes").over(so_far) - F.col("quotes")) % 2 == 1)
+    quotes_before = F.sum("quotes").over(so_far) - F.col("quotes")
+    summed = summed.withColumn("in_string", quotes_before % 2 == 1)
     rise = F.expr("if(in_string, rise_from_inside, rise_from_outside)")
     closes = (F.sum(rise).over(whole) == 0) & (F.sum("quotes").over(whole) % 2 == 0)
     placed = summed.withColumns({"depth": F.sum(rise).over(so_far) - rise, "closes": closes})
@@ -52,7 +53,7 @@ def elements(tree: Tree, files: DataFrame, list_depth: Column) -> DataFrame:
     schema = "key string, block bigint, start bigint, opens string, text binary"
     found = materialize(_per_block(tree, placed.where("closes"), tasks, _openings, schema))
     named = running(found, ["key"], "block", ["start"], list_name=Last("opens"))
-    return named.where(F.isnotnull("text")).selectExpr("key", "list_name", "start", "string(text) text")
+    return named.dropna(subset="text").selectExpr("key", "list_name", "start", "string(text) text")
 
 
 def _per_block(tree: Tree, blocks: DataFrame, tasks: int, read: Callable, schema: str) -> DataFrame:

@@ -83,7 +83,8 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     files = tree.files([f"{area}/{MANIFEST_FILE}" for area in (keys.EXERCISES, keys.STAGING)])
     is_staging, name = F.col("key").startswith(keys.STAGING), F.col("list_name")
     found = json_lists.elements(tree, files, F.when(is_staging, 1).otherwise(2))
-    listed = found.where(F.when(is_staging, name == "").otherwise(name.isin("created", "processed")))
+    is_known = F.when(is_staging, name == "").otherwise(name.isin("created", "processed"))
+    listed = found.where(is_known)
     entries = compute_once(listed, "entry", F.from_json("text", f"struct<{_ENTRY}>"))
     return entries.where(F.isnotnull("entry.id")).select(
         (F.col("start") * 2 + is_staging.cast("int")).alias("entry_no"),

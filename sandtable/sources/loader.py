@@ -98,8 +98,9 @@ def load(
 
         def write(table: str, *added: DataFrame) -> None:
             parts = [rows.select("*", partition) for rows in added]
-            rows = reduce(DataFrame.unionByName, [*parts, kept.pop(table)] if table in kept else parts)
-            version.overwrite(table, rows, _holding(table, F.col("partition_no")), gather=slices > 1)
+            parts += [kept.pop(table)] if table in kept else []
+            rows, by = reduce(DataFrame.unionByName, parts), _holding(table, F.col("partition_no"))
+            version.overwrite(table, rows, by, gather=slices > 1)
 
         if filled:
             wanted = new.where(F.isnull("skipped"))
@@ -148,7 +149,7 @@ def _compare(
 
 
 def _take_out(version: Version, stale: DataFrame) -> dict[str, DataFrame]:
-    """Drop the partitions that hold stale files, and return their other rows to be written again."""
+    """Drop the partitions with stale files, and return their other rows to be written again."""
     touched = stale.select("file_kind", "partition_no").distinct().collect()
     kept = {}
     for table in (*EXERCISE_TABLES, LEDGER, LOSSES):

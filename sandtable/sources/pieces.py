@@ -1,8 +1,8 @@
 """Reading a large recording of a folder tree with many tasks.
 
-Tasks first cross the file's byte ranges independently (see ``wire.ranges``). Only their small tables
-of entries and exits meet in one task, which chains them into *pieces*: stretches that start where
-the walk through the whole file stops. Each piece is then read and decoded on its own.
+Tasks first cross the file's byte ranges independently (see ``wire.ranges``). Only their small
+tables of entries and exits meet in one task, which chains them into *pieces*: stretches that start
+where the walk through the whole file stops. Each piece is then read and decoded on its own.
 """
 
 import zlib

@@ -71,9 +71,10 @@ class Warehouse:
         """Give the catalog the store's partitions. A table is created by its first rows."""
         version = self.store.latest()
         for name in TABLE_SCHEMAS:
-            folders = {_spec(*partition): partition[1] for partition in version.partitions(name).items()}
+            folders = {_spec(n, folder): folder for n, folder in version.partitions(name).items()}
             known = self._partitions(name) if self.exists(name) else set()
-            if new := [f"{spec} LOCATION {_quoted(folders[spec])}" for spec in folders.keys() - known]:
+            if missing := folders.keys() - known:
+                new = [f"{spec} LOCATION {_quoted(folders[spec])}" for spec in missing]
                 self._create(name)
                 self._run(f"ALTER TABLE IDENTIFIER(?) ADD {' '.join(new)}", name)
             if gone := known - folders.keys():

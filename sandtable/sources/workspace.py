@@ -311,7 +311,9 @@ class Workspace:
             entries = self.entries() if entries is None else entries
             version.marks[recorded.INCLUDED] = self.recording.batches
         parts = zip(CATALOG_PARTS, _SAVES, (files, entries, listing))
-        writes = {part: partial(save, version, rows) for part, save, rows in parts if rows is not None}
+        writes = {
+            part: partial(save, version, rows) for part, save, rows in parts if rows is not None
+        }
         return writes | self._note_input(version, writes)
 
     def catch_up(self) -> None:
@@ -321,7 +323,9 @@ class Workspace:
         if followed and not version.has(OBJECTS):
             self.take_in(only=followed)
 
-    def take_in(self, prefer_input: bool = False, only: Collection[str] = CATALOG_PARTS) -> DataFrame:
+    def take_in(
+        self, prefer_input: bool = False, only: Collection[str] = CATALOG_PARTS
+    ) -> DataFrame:
         """Merge what has changed in the input into the saved catalog, all or nothing.
 
         Returns the ``part``, ``place``, ``name`` and ``change`` of each item; see ``arrivals``.

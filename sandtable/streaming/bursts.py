@@ -44,7 +44,8 @@ def start(
     is_late = micros_between("received_at", "landed_at") > micros(LATENESS)
     measured = {"bytes": feed.message_bytes(), "payload": F.when(is_late, F.col("payload"))}
     messages = events.where(feed.is_message()).withColumns(measured | {"is_late": is_late})
-    once = messages.withWatermark("landed_at", redelivery).dropDuplicatesWithinWatermark(["event_id"])
+    timed = messages.withWatermark("landed_at", redelivery)
+    once = timed.dropDuplicatesWithinWatermark(["event_id"])
     return [runner.apply_batches(once, store, BURSTS, _extend, every, runner.KEYED_STATE)]
 
 

@@ -2,7 +2,8 @@
 
 The state never sees single messages. A batch is first reduced to *activity*: a row per connection,
 and a row per grace-long slot for the messages that fill segments. A timer closes a session once the
-lake's clock has passed its grace. A late event reopens it all the same, and may join it to the next.
+lake's clock has passed its grace. A late event reopens it all the same, and may join it to the
+next.
 """
 
 from bisect import bisect_right
@@ -22,7 +23,7 @@ from sandtable.operators.collectors.sessions import GRACE
 from sandtable.operators.collectors.staging import CLOSED, REVISED, WITHDRAWN
 from sandtable.streaming.timeline import Timeline, rows_of
 
-# ``number`` is the id of a connection or the number of a slot, and ``clock`` the latest landing yet.
+# ``number`` is a connection's id or a slot's number, and ``clock`` the latest landing so far.
 ACTIVITY_KEY = ["collector_id", "is_slot", "number"]
 ACTIVITY_SCHEMA = """
     collector_id bigint, is_slot boolean, number bigint, first_at bigint, event_id bigint,
@@ -58,9 +59,9 @@ def activity(sized: DataFrame, clock: int, with_segments: bool) -> DataFrame:
 def session_changes(activity_stream: DataFrame) -> DataFrame:
     """A row for each session that a batch revises, withdraws or closes.
 
-    ``new_segments`` are those whose bytes or number have changed, by the events of all batches up to
-    ``intake``. ``since`` is the session's former end or, if it has none, its start. The clock never
-    goes back, so the watermark drives the timers but drops no row.
+    ``new_segments`` are those whose bytes or number have changed, by the events of all batches up
+    to ``intake``. ``since`` is the session's former end or, if it has none, its start. The clock
+    never goes back, so the watermark drives the timers but drops no row.
     """
     timed = activity_stream.withWatermark("clock", f"{GRACE.total_seconds():.0f} seconds")
     by_collector = timed.withColumn("clock_at", F.unix_micros("clock")).groupBy("collector_id")
@@ -69,8 +70,9 @@ def session_changes(activity_stream: DataFrame) -> DataFrame:
         'messages', s[2], 'size_bytes', s[3])"""
     typed = {name: F.timestamp_micros(name) for name in ("session_start", "session_end", "since")}
     typed["new_segments"] = F.expr(f"transform(new_segments, s -> {segment})")
-    opening = "struct(session_start AS received_at, session_id AS event_id, client_ip, port)"
-    return changes.withColumns(typed).withColumn("opening", F.expr(opening)).drop("client_ip", "port")
+    opening = """struct(timestamp_micros(session_start) AS received_at, session_id AS event_id,
+        client_ip, port)"""
+    return changes.withColumns(typed | {"opening": F.expr(opening)}).drop("client_ip", "port")
 
 
 class Activity(NamedTuple):
@@ -138,7 +140,9 @@ def merged(parts: Sequence[Session]) -> list[Session]:
     return sessions
 
 
-def numbered(settled: list[Segment], parts: list[Segment], sessions: list[Session]) -> list[Segment]:
+def numbered(
+    settled: list[Segment], parts: list[Segment], sessions: list[Session]
+) -> list[Segment]:
     """Continue the settled segments with later parts, joining those of one session and interval."""
     segments, starts = list(settled), [session.start for session in sessions]
     for part in sorted(parts, key=lambda part: part.first_at):

@@ -1,8 +1,8 @@
 """Decoding recordings as they land, each revision of a file exactly once.
 
 A batch is decoded in one pass, whose rows are dealt to four tables: the two message tables, the
-losses, and a ledger of files. All four are only appended to. When a file is replaced or removed, its
-new line in the ledger takes its earlier rows out of the ``tables``.
+losses, and a ledger of files. All four are only appended to. When a file is replaced or removed,
+its new line in the ledger takes its earlier rows out of the ``tables``.
 """
 
 from functools import partial, reduce
@@ -60,7 +60,7 @@ def from_table(objects: DataFrame) -> DataFrame:
 
 
 def _from_tree(bucket: Tree, store: Store) -> DataFrame:
-    """The files that land in, change in or leave a folder tree that stands for the bronze bucket."""
+    """The files that come, change or go in a folder tree that stands for the bronze bucket."""
     changes = tree_stream.changes(store.spark, bucket, runner.checkpoint_path(store, "scans"))
     is_there = F.col("change") != tree_stream.REMOVED
     size = F.when(is_there, F.col("size_bytes")).otherwise(0)
@@ -106,7 +106,8 @@ def start(
         rows = _decoded(batch.drop("in_tree"), limits)
         _log(version.store, LEDGER).append(rows, batch_id, key, partitionBy="table")
 
-    run = partial(runner.apply_batches, files, store, NAME, decode, every, results=store.inner(NAME))
+    own = store.inner(NAME)
+    run = partial(runner.apply_batches, files, store, NAME, decode, every, results=own)
     # Catching up on a tree is a single scan, which must not be the repeat of an interrupted one.
     if bucket and not every and runner.was_interrupted(store, NAME):
         run().awaitTermination()

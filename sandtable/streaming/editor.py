@@ -85,7 +85,7 @@ def result(space: Workspace) -> DataFrame:
 
 def _edit(space: Workspace, batch: DataFrame) -> None:
     """The logs of handled requests make this safe to repeat, so no batch id is recorded."""
-    unhandled = [space.unhandled(batch.where(F.col("log") == n), log) for n, log in enumerate(_LOGS)]
+    unhandled = [space.unhandled(batch.where(f"log = {n}"), log) for n, log in enumerate(_LOGS)]
     # The two tables may use the same ids.
     identity = F.struct(F.col("request_id").alias("id"), "log")
     arrived = reduce(DataFrame.union, unhandled).withColumn("request_id", identity).drop("log")
@@ -166,6 +166,7 @@ def _sessions_matter(space: Workspace) -> bool:
         return False
     changes = space.recording.changes(since_batch=version.marks.get(INCLUDED, 0))
     folder = keys.path(keys.STAGING, keys.segment("folder", 1)).alias("folder")
-    earliest = changes.where(F.col("status") != CLOSED).groupBy(folder).agg(F.min("since").alias("at"))
+    revisions = changes.where(F.col("status") != CLOSED)
+    earliest = revisions.groupBy(folder).agg(F.min("since").alias("at"))
     asked = links.named_folders(version.read(REPLAYED)).join(earliest, "folder")
     return not asked.where(F.unix_micros("requested_at") >= _after_grace("at")).isEmpty()

@@ -36,9 +36,11 @@ _SCHEMA = """
 def start(events: DataFrame, store: Store, every: str | None = None) -> list[StreamingQuery]:
     """Measure reconnect times on the feed."""
     turns = feed.opens_and_closes(events).withColumn("received_at", F.unix_micros("received_at"))
-    changes = turns.groupBy(CLIENT).transformWithStateInPandas(_Client(), _CHANGES, "Update", "None")
+    by_client = turns.groupBy(CLIENT)
+    changes = by_client.transformWithStateInPandas(_Client(), _CHANGES, "Update", "None")
     changes = changes.withColumns({n: F.timestamp_micros(n) for n in ("closed_at", "reopened_at")})
-    times = changes.withColumn("reestablishment_seconds", seconds_between("closed_at", "reopened_at"))
+    seconds = seconds_between("closed_at", "reopened_at")
+    times = changes.withColumn("reestablishment_seconds", seconds)
     own = store.inner(NAME)
     return [runner.apply_batches(times, store, NAME, _append, every, runner.KEYED_STATE, own)]
 

@@ -1,8 +1,8 @@
 """The collector: cuts the live feed into sessions and segments, and publishes them to staging.
 
 It is two streams. The first drops redelivered events and reduces the rest to each collector's
-activity, in parallel however busy one collector is. The second folds that into the collectors' state
-and appends what has changed: revised sessions, and the bytes of their new files.
+activity, in parallel however busy one collector is. The second folds that into the collectors'
+state and appends what has changed: revised sessions, and the bytes of their new files.
 
 Neither rewrites anything, nor touches the catalog. A ``Workspace`` shows what they have published
 as part of its listing and manifest, so catalog jobs can run while the feed does.
@@ -52,7 +52,8 @@ def start(
             version.marks |= {_CLOCK: clock, mode: with_segments}
             rows = collector_state.activity(new_events, clock, with_segments)
             # In one file, a collector's rows reach its state together.
-            activity.append(rows.repartition("collector_id"), batch_id, collector_state.ACTIVITY_KEY)
+            rows = rows.repartition("collector_id")
+            activity.append(rows, batch_id, collector_state.ACTIVITY_KEY)
 
     def start_intake() -> list[StreamingQuery]:
         return [runner.apply_batches(sized, store, INTAKE, take_in, every, results=intake)]

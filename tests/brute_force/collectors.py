@@ -58,8 +58,9 @@ def recorded_sessions(tables):
             if not found or time > found[-1].published:
                 address = row["client_ip"].replace("::ffff:", "", 1).replace(":", "_")
                 folder = f"{address}_{time:%Y-%m-%d}"
-                found.append(SimpleNamespace(key=(collector, time), folder=folder, port=row["port"]))
-                found[-1].published, found[-1].segments = reach, {}
+                session = SimpleNamespace(key=(collector, time), folder=folder, port=row["port"])
+                found.append(session)
+                session.published, session.segments = reach, {}
             found[-1].published = max(found[-1].published, reach)
             if row["event_kind"] == "message" and row["payload"]:
                 found[-1].segments.setdefault(time.timestamp() // 30, []).append(row["payload"])

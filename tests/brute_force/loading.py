@@ -100,7 +100,8 @@ def process_scheduled_arrivals(tables):
         yield from ((run_no, *row) for row in report)
         done = {row[0] for row in report if row[1] == "processed"}
         entries = seen["manifest_entries"]
-        entries[:] = [e for e in entries if e["list_name"] != "created" or e["entry_id"] not in done]
+        moved = {("created", name) for name in done}
+        entries[:] = [e for e in entries if (e["list_name"], e["entry_id"]) not in moved]
         entries += [{"list_name": "processed", "entry_id": name} for name in done]
 
 

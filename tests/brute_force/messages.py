@@ -198,7 +198,8 @@ def playback_positions(tables):
                 yield *track, time, f.raw[18], *f.location, 0
             tick = time.replace(microsecond=0) + second
             while later and later - time <= 60 * second and tick < later:
-                share, ends = (tick - time) / (later - time), zip(f.location, points[later].location)
+                share = (tick - time) / (later - time)
+                ends = zip(f.location, points[later].location)
                 place = [a + (b - a) * share for a, b in ends]
                 yield *track, tick, f.raw[18], *place, (tick - time) * 1000 // second
                 tick += second

@@ -63,7 +63,8 @@ def _requests_for_the_feed(chance: random.Random, ids: count, tables: dict) -> N
     """Links and deletions of the folders that the feeds keep filling. Some links have the time
     and id of a catalog request."""
     folders = ["198.51.100.1_2026-03-08", "2001_db8__2_2026-03-08"]
-    for model in chance.sample([*{r["request_id"]: r for r in tables["catalog_requests"]}.values()], 30):
+    distinct = {row["request_id"]: row for row in tables["catalog_requests"]}
+    for model in chance.sample([*distinct.values()], 30):
         number, target, paths = model["request_id"], model["target_id"], [chance.choice(folders)]
         later = request(-number, chance.randrange(0, 290, 5), "link", target, paths=paths)
         tables["recording_links"] += [model | {"input_paths": paths}, later, later]

@@ -131,7 +131,8 @@ def test_edits_keep_unknown_and_mistyped_members_and_are_exported(spark, tmp_pat
     assert catalog.export_catalog_files(spark, folder, out_dir).count() == 2
     assert len(list(Path(out_dir, "catalog-2").rglob("exercise-metadata.json"))) == 2
     assert catalog.current_catalog_export(spark, out_dir) == f"file:{out_dir}/catalog-2"
-    assert (f"file:{out_dir}/catalog-1",) in tuples(lake.list_unused_folders(spark, folder, out_dir))
+    unused = tuples(lake.list_unused_folders(spark, folder, out_dir))
+    assert (f"file:{out_dir}/catalog-1",) in unused
 
 
 def test_a_job_does_not_save_over_what_another_has_changed_meanwhile(spark, tmp_path, out_dir):

@@ -66,8 +66,10 @@ def test_stream_and_batch_job_agree_on_a_changing_tree_despite_stops(spark, tmp_
 
 
 def test_access_logs_are_read_from_folders_with_hidden_names(spark, tmp_path):
-    folder = land(tmp_path, {f"access_logs/{name}/1.log": b'"GET /" 200 1\n' for name in ("_a", ".b")})
-    for rows in (read_table(spark, folder, "access_log"), streams.stream_access_windows(spark, folder)):
+    logs = {f"access_logs/{name}/1.log": b'"GET /" 200 1\n' for name in ("_a", ".b")}
+    folder = land(tmp_path, logs)
+    lines = read_table(spark, folder, "access_log")
+    for rows in (lines, streams.stream_access_windows(spark, folder)):
         assert_rows(rows.select("experiment_id"), [("_a",), (".b",)])
 
 

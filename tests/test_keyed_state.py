@@ -60,7 +60,8 @@ def test_a_session_closes_after_its_grace_and_a_late_event_still_revises_it(spar
 
 def test_an_event_that_is_days_late_renumbers_the_segments_of_many_sessions(spark, tmp_path):
     feed = [event(n, 4000 * n, payload=m.state(n), connection=n) for n in range(3 * PAGE_ENTRIES)]
-    streams.stream_write_segments(spark, write_tables(tmp_path, collector_events=feed), tmp_path / "o")
+    folder = write_tables(tmp_path, collector_events=feed)
+    streams.stream_write_segments(spark, folder, tmp_path / "o")
     late = [event(100, 4000 * 40 + 1, payload=b"x", connection=3), event(101, 9, connection=99)]
     folder = write_tables(tmp_path, collector_events=late)
 
@@ -85,7 +86,8 @@ def test_the_last_batch_of_a_day_reads_and_writes_no_more_than_an_early_one(spar
         return rows
 
     with overriding(spark, "spark.sql.shuffle.partitions", "1"):
-        queries = [q for job in (recorder, reconnects) for q in job.start(events, store, "0.1 second")]
+        queries = recorder.start(events, store, "0.1 second")
+        queries += reconnects.start(events, store, "0.1 second")
     with running(queries) as catch_up, patch.object(DataFrameReader, "load", watch):
         for batch in range(6):
             feed = [

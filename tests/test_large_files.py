@@ -65,7 +65,7 @@ def tables():
 
 @pytest.fixture(scope="module")
 def data_dir(tables, tmp_path_factory):
-    files = {f"objects/bronze/{row['object_key']}": row["content"] for row in tables["lake_objects"]}
+    files = {f"objects/bronze/{o['object_key']}": o["content"] for o in tables["lake_objects"]}
     return land(tmp_path_factory.mktemp("tree"), files)
 
 
@@ -130,8 +130,9 @@ def entries_of(spark, folder):
 @pytest.mark.parametrize("block_bytes", [1, 7, 5000])
 def test_blocks_may_start_anywhere_in_a_manifest(spark, tmp_path, block_bytes):
     names = ['"}]', "\\", '\\\\"created": [{', "é{", "long" * 1100 * (block_bytes > 1)]
-    listed = [{"id": name, "data": {"path": name[::-1], "more": [{"id": "inner"}]}} for name in names]
-    manifest = {"other": listed, "processed": [None, 3, [{"id": "x"}], *listed], "created": listed[:2]}
+    listed = [{"id": name, "data": {"path": name[::-1], "more": [{"id": "in"}]}} for name in names]
+    manifest = {"other": listed, "processed": [None, 3, [{"id": "x"}], *listed]}
+    manifest |= {"created": listed[:2]}
     manifest |= {"nested": {"created": listed, "x": {"id": "y"}}}
     files = {"exercises/manifest.json": json.dumps(manifest, indent=1, ensure_ascii=False).encode()}
     files["staging/manifest.json"] = json.dumps(listed).encode()[:-1]

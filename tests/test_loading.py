@@ -181,7 +181,10 @@ def test_lifting_the_limits_loads_what_they_left_out(spark, tmp_path, out_dir):
     assert loading.search_documents(spark, folder, out_dir).isEmpty()
     assert_rows(
         lake.list_left_out(spark, out_dir),
-        [("s/large.bin", "oversized", 1700 * 65_144, "bytes"), ("book.pdf", "page_limit", 1, "pages")],
+        [
+            ("s/large.bin", "oversized", 1700 * 65_144, "bytes"),
+            ("book.pdf", "page_limit", 1, "pages"),
+        ],
     )
     assert messages.dis_entity_states(spark, folder, limits=NO_LIMITS).count() == 1700
     assert analysis.knowledge_picture(spark, folder, limits=NO_LIMITS).count() == 2

@@ -27,7 +27,7 @@ def table(spark, tmp_path_factory):
         "id",
         "concat('e', id % 200) AS experiment_id",
         "concat('c', id div 200 % 5) AS component",
-        f"timestamp_seconds({at(0).timestamp():.0f} + id div 10000 * 10800) AS collection_timestamp",
+        f"timestamp_seconds({at(0).timestamp():.0f} + id div 10000 * 10800) collection_timestamp",
         "concat('m', id div 1000 % 10) AS metric_name",
         "CAST(id AS decimal(15, 6)) AS metric_value",
         "'s' AS unit",

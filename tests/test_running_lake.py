@@ -32,7 +32,8 @@ def test_late_requests_and_events_take_their_place_despite_stops(spark, tables,
     streams.stream_record_and_edit(spark, folder, out_dir)
     forget_last_commit(out_dir)
     write_tables(folder, **{name: tables[name][1::2] for name in STREAMED})
-    with patch.object(editor, "_timed", side_effect=Stopped), pytest.raises(StreamingQueryException):
+    stop_halfway = patch.object(editor, "_timed", side_effect=Stopped)
+    with stop_halfway, pytest.raises(StreamingQueryException):
         streams.stream_record_and_edit(spark, folder, out_dir)
 
     result = streams.stream_record_and_edit(spark, folder, out_dir)
@@ -84,7 +85,8 @@ def test_requests_and_other_jobs_act_while_the_feed_runs(spark, tmp_path, out_di
         ]
 
         outside = [request(7, 150, "update", "b", name="renamed")]
-        catalog.update_exercises(spark, write_tables(tmp_path / "x", catalog_requests=outside), out_dir)
+        elsewhere = write_tables(tmp_path / "x", catalog_requests=outside)
+        catalog.update_exercises(spark, elsewhere, out_dir)
         assert states_after(catalog_requests=[request(1, 160, "link", "b", paths=[FOLDER])]) == [
             (at(0), "linked", "renamed"), (at(100), "linked", "renamed")
         ]
@@ -134,4 +136,5 @@ def test_the_recorders_own_segments_are_decoded_once_and_a_reset_starts_afresh(s
 
     lake.reset_lake_layers(*place, confirm=True)
     write_tables(tmp_path, collector_events=[event(3, 7, payload=b"x")])
-    assert tuples(streams.stream_write_segments(*place)["session_start", "messages"]) == [(at(7), 1)]
+    segments = streams.stream_write_segments(*place)
+    assert tuples(segments.select("session_start", "messages")) == [(at(7), 1)]

@@ -49,7 +49,8 @@ def test_any_binary_value_can_be_decoded_and_limits_can_be_lifted(spark, tmp_pat
     long = m.message(m.update(7) + m.field(99, bytes(1_000_000)))
     folder = write_tables(tmp_path, lake_objects=[lake_object("a.pb", long)])
     sql = f"""
-        SELECT name, entity FROM VALUES ('{{a}}', X'{m.state(5).hex()}'), ('b', NULL) AS t(name, bytes)
+        SELECT name, entity
+        FROM VALUES ('{{a}}', X'{m.state(5).hex()}'), ('b', NULL) AS t(name, bytes)
         LATERAL VIEW OUTER inline(dis_states_array(bytes)) s -- keeps rows without states"""
     assert_rows(messages.query_recordings(spark, sql, folder), [("{a}", "1:1:5"), ("b", None)])
     sql = "SELECT knowledge_id FROM lake_objects, LATERAL protobuf_messages(content)"

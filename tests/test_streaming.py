@@ -40,7 +40,9 @@ CASES = {
     streams.stream_access_windows: ("access_log", streams_sql.ACCESS_WINDOWS),
     streams.stream_live_entities: ("collector_events", slow_collectors.stream_live_entities),
     streams.stream_catalog_state: ("catalog_requests", slow_catalog.stream_catalog_state),
-    streams.stream_record_and_decode: ("collector_events", slow_collectors.stream_record_and_decode),
+    streams.stream_record_and_decode: (
+        "collector_events", slow_collectors.stream_record_and_decode
+    ),
     streams.stream_decode_segments: ("lake_objects", slow_messages.stream_decode_segments),
 }
 

@@ -1,11 +1,9 @@
 """Known messages, round trips and limits of the binary formats."""
 
 import hashlib
-import random
 import struct
 from unittest.mock import patch
 
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
