@@ -3,7 +3,8 @@
 The kernel of two sentences is the sum of a subsequence kernel over their pairs of words, and is
 approximated through landmark words (Williams and Seeger, 2001). Letters slipped into an insult
 only weaken its match. Other characters within a word are ignored, and letters that are set apart
-by spaces are read as one word. A text is judged by its worst few sentences and its length.
+by spaces are read as one word. A text is judged by all its toxic sentences and its worst few
+others. Its clean sentences excuse a chance match, but only up to a point.
 """
 
 import math
@@ -37,6 +38,7 @@ _LONGEST_WORD_BYTES = 96
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PRIOR_TEXTS = 3
 _WORST_SENTENCES = 6
+_MOST_EXCUSING_SENTENCES = 128
 _STEEPNESS = 4.0
 _ATTESTED = 20
 _FOREIGN_LETTER = "ʬ"
@@ -48,7 +50,7 @@ _CLEAN_SENTENCES = 2
 @dataclass(frozen=True)
 class ToxicityModel:
     """The machine's weights on the kernel's features, and those that give a text's log-odds from
-    the logarithms of its numbers of toxic and of all sentences, and a constant."""
+    the logarithms of its numbers of toxic and of clean sentences, and a constant."""
 
     kernel: SubsequenceKernel
     slots: np.ndarray
@@ -111,7 +113,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A text that is null or has no word is scored as an empty sentence, with a null ``sentence``
     and ``word``. Sentences are judged in parts of 12 words, and words in parts of 96 bytes. A word
     counts once per sentence, and ties go to the first. Only ``text`` is read, and repeated rows
-    get equal results.
+    get equal results. However long a text is, one more toxic sentence never lowers its score.
+    Input columns with the three names are replaced, and an empty table gives an empty result.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:
@@ -189,8 +192,11 @@ def _examine(texts: pa.Array, model: ToxicityModel) -> tuple[pa.RecordBatch, np.
     }
     highest = np.full((len(texts), _WORST_SENTENCES), _CLEAR_MARGIN)
     highest[rows, ranks] = np.maximum(margins[worst], _CLEAR_MARGIN)
-    soft_count = sigmoid(_STEEPNESS * highest).sum(axis=1)
-    sizes = np.log([soft_count, np.maximum(np.diff(by_text), 1)])
+    doubtful = (sigmoid(_STEEPNESS * highest) * (highest <= 0)).sum(axis=1)
+    certainty = sigmoid(_STEEPNESS * margins.astype(np.float64))
+    toxic = reduce_segments(np.add, certainty * (margins > 0), by_text)
+    clean = np.diff(offsets_of(margins <= 0)[by_text])
+    sizes = np.log([toxic + doubtful, clean.clip(1, _MOST_EXCUSING_SENTENCES)])
     return pa.record_batch(found), np.column_stack([*sizes, np.ones(len(texts))])
 
 

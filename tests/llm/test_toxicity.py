@@ -53,6 +53,16 @@ def test_held_out_and_disguised_insults_are_caught(spark, model):
     } == {*INSULTS, *disguised}
 
 
+def test_more_insults_never_lower_a_score_and_clean_text_cannot_hide_one(spark, model):
+    insult, clean = "Aeb plonchy dog. ", "Aeb kug dog. "
+    repeated = [(n, insult * n) for n in (1, 5, 7, 100, 10_000, 200_000)]
+    padded = [(-n, insult + clean * n) for n in (200, 7000, 200_000)]
+    scored = toxicity.score(corpus(spark, repeated + padded), model).select("doc_id", "score")
+    scores = [score for _, score in sorted(tuples(scored))]
+    assert scores[:3] == pytest.approx([scores[0]] * 3) and scores[0] >= 0.3
+    assert scores[2:] == sorted(scores[2:]) and scores[-1] > 0.99
+
+
 def test_odd_rows_are_clean_and_columns_survive(spark, model):
     docs = with_clashes(
         corpus(spark, [*ODD_ROWS, (1, "Bad. Aeb plonchy!\nDog"), (None, "twerzle")])
