@@ -15,7 +15,8 @@ _BLOCKS = frozenset(
 _MARKUP = re.compile(
     r"""<(?:
         !--.*?(?:-->|\Z)
-      | (?P<raw>script|style|title|template|noscript)(?=[\s/>])[^>]*+>?
+      | (?!(?:style|title)[^>]*/>)
+        (?P<raw>script|style|title|template|noscript)(?=[\s/>])[^>]*+>?
         (?P<content>.*?)(?:</(?P=raw)\s*>|\Z)
       | (?P<close>/?)(?P<name>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?

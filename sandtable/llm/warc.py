@@ -49,7 +49,8 @@ def derive(archives: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) ->
     or empty archives, give none. ``digests_match`` is null if the response declares no digest.
     A payload that inflates to over ``max_inflated_bytes`` gives metadata with a ``problem``.
     Record ids depend only on the response, so repeated rows and retried tasks give equal records.
-    No other column is read, and nothing is shuffled.
+    As in a browser, a page's own charset counts only within its first 1,024 bytes. No other column
+    is read, nothing is shuffled, and an empty table gives no rows.
     """
     schema = to_arrow_schema(StructType.fromDDL(_SCHEMA))
 
@@ -88,7 +89,8 @@ def derivatives(record: Record, max_inflated_bytes: int = MAX_INFLATED_BYTES) ->
 
     status, http, body = split_response(record.block)
     payload = unchunk(body) if "chunked" in (http.get("transfer-encoding") or "").lower() else body
-    content = inflate(payload, (http.get("content-encoding") or "").lower(), max_inflated_bytes)
+    coding = (http.get("content-encoding") or "").lower()
+    content, problem = inflate(payload, coding, max_inflated_bytes)
     media_type = (http if status else warc).get("content-type") or ""
     page = None if content is None else _read(content, media_type.lower())
     checks = {
@@ -98,7 +100,7 @@ def derivatives(record: Record, max_inflated_bytes: int = MAX_INFLATED_BYTES) ->
     source |= {
         "source_digest": warc.get("warc-payload-digest") or sha1_label(payload),
         "digests_match": all(checks) if checks else None,
-        "problem": "content coding cannot be undone" if content is None else None,
+        "problem": problem,
     }
 
     metadata = {

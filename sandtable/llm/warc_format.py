@@ -1,7 +1,6 @@
 """Reading WARC records (ISO 28500) and the HTTP responses in them."""
 
 import base64
-import gzip
 import hashlib
 import io
 import re
@@ -19,7 +18,9 @@ _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _CHUNK_LINE = re.compile(rb"\r?\n?([0-9a-fA-F]{1,16})(?:[ ;][^\r\n]*)?\r?\n")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
+_ZERO_PADDING = re.compile(rb"\0*")
 _READ_BYTES = 1 << 24
+_COMPRESSED_READ_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -60,25 +61,78 @@ class Record:
     problem: str | None = None
 
 
+class _GzipMembers(io.RawIOBase):
+    """The content of an archive's gzip members, one after the other.
+
+    A member's last record is held back until its checksum has been seen. After damage, reading goes
+    on with the next member.
+    """
+
+    def __init__(self, archive: bytes):
+        self._archive, self._start, self._position = archive, 0, 0
+        self._pieces, self._piece = self._inflate(), memoryview(b"")
+
+    def readable(self) -> bool:
+        return True
+
+    def tell(self) -> int:
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        try:
+            self._piece = self._piece or memoryview(next(filter(None, self._pieces), b""))
+        except zlib.error:
+            found = self._archive.find(_GZIP_MAGIC, self._start + 1)
+            self._start, self._pieces = found if found > 0 else len(self._archive), self._inflate()
+            raise
+        size = min(len(buffer), len(self._piece))
+        buffer[:size], self._piece = self._piece[:size], self._piece[size:]
+        self._position += size
+        return size
+
+    def _inflate(self) -> Iterator[bytearray]:
+        while (at := self._start) < len(self._archive):
+            inflater, held = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray()
+            try:
+                while not inflater.eof:
+                    if not (data := self._archive[at : at + _COMPRESSED_READ_BYTES]):
+                        raise zlib.error("the member is cut short")
+                    if len(held) > _READ_BYTES:
+                        yield held
+                        held = bytearray()
+                    held += inflater.decompress(data)
+                    at += len(data)
+            except zlib.error:
+                yield held[: held.rfind(b"\nWARC/") + 1]
+                raise
+            yield held
+            self._start = _ZERO_PADDING.match(self._archive, at - len(inflater.unused_data)).end()
+
+
 def read_records(archive: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, one at a time. Damage is reported as a record
-    with a problem, and reading goes on at the next version line."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
-    offset, lost = 0, False
-    try:
-        while line := stream.readline():
+    with a problem, and reading goes on at the next gzip member or version line. Offsets do not
+    count what could not be inflated."""
+    is_zipped = archive.startswith(_GZIP_MAGIC)
+    stream = io.BufferedReader(_GzipMembers(archive)) if is_zipped else io.BytesIO(archive)
+    is_lost = False
+    while True:
+        offset, problem = stream.tell(), "bytes outside a record"
+        try:
+            if not (line := stream.readline()):
+                return
             if _VERSION_LINE.fullmatch(line):
                 record = _read_record(stream, offset)
-                lost = record.problem is not None
+                is_lost = record.problem is not None
                 yield record
-            elif line.strip() and not lost:
-                lost = True
-                yield Record(offset, Headers([], {}), problem="bytes outside a record")
-            offset = stream.tell()
-    except (OSError, EOFError, zlib.error):
-        yield Record(offset, Headers([], {}), problem="damaged compression")
+                continue
+            if not line.strip():
+                continue
+        except zlib.error:
+            problem = "damaged compression"
+        if not is_lost:
+            yield Record(offset, Headers([], {}), problem=problem)
+        is_lost = True
 
 
 def _read_record(stream: io.BufferedIOBase, offset: int) -> Record:
@@ -113,17 +167,20 @@ def unchunk(body: bytes) -> bytes:
     return b"".join(pieces) if pieces or line else body
 
 
-def inflate(payload: bytes, coding: str, max_bytes: int) -> bytes | None:
-    """A payload without its content coding, or None if that cannot be undone within a size."""
+def inflate(payload: bytes, coding: str, max_bytes: int) -> tuple[bytes | None, str | None]:
+    """A payload without its content coding, or else the reason why there is none."""
     if coding in ("", "identity"):
-        return payload
+        return payload, None
     if coding in ("gzip", "x-gzip", "deflate"):
         for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
             with suppress(zlib.error):
                 inflater = zlib.decompressobj(framing)
-                content = inflater.decompress(payload, max_bytes)
-                return content if inflater.eof else None
-    return None
+                content = inflater.decompress(payload, max_bytes + 1)
+                if len(content) > max_bytes:
+                    return None, "content inflates beyond the limit"
+                if inflater.eof:
+                    return content, None
+    return None, "content coding cannot be undone"
 
 
 def sha1_label(data: bytes) -> str:

@@ -102,6 +102,32 @@ def test_codings_damage_and_odd_rows(spark):
     assert nothing.isEmpty() and "Exchange" not in plan_of(nothing)
 
 
+def test_a_damaged_member_costs_only_its_own_record():
+    members = [gzip.compress(response(n, b"<p>page %d" % n * 20)) for n in range(100)]
+    for place in [0, 2, *range(10, len(members[2]))]:
+        broken = bytearray(members[2])
+        broken[place] ^= 0x55
+        found = [*read_records(b"".join([*members[:2], broken, *members[3:], bytes(9)]))]
+        names = [record.problem or record.headers.get("warc-record-id") for record in found]
+        assert names == ["damaged compression" if n == 2 else f"<urn:test:{n}>" for n in range(100)]
+
+
+def test_a_cut_archive_of_one_member_keeps_its_whole_records():
+    archive = gzip.compress(b"".join(response(n, b"x") for n in range(9)), compresslevel=0)
+    problems = [record.problem for record in read_records(archive[:-30])]
+    assert problems == [None] * 8 + ["damaged compression"]
+
+
+def test_a_page_over_the_limit_has_its_own_problem():
+    (record,) = read_records(response(1, gzip.compress(b"<p>" * 10), "Content-Encoding: gzip"))
+    assert [row["problem"] for row in warc.derivatives(record, 30)] == [None, None]
+    assert warc.derivatives(record, 29)[0]["problem"] == "content inflates beyond the limit"
+
+
+def test_a_self_closed_title_hides_no_text():
+    assert read_page("<p>before<svg><title/></svg><p>after").text == "before\nafter"
+
+
 @pytest.mark.parametrize("opening", ["<a ", "<a b='", "<!--", "<script>", "<", "<a b=", "&#1"])
 def test_unclosed_markup_is_read_in_one_pass(opening):
     assert read_page("start " + opening * 200_000).text.startswith("start")
