@@ -6,6 +6,7 @@ The number of probes is set by measuring recall against brute force on a sample
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,21 +42,37 @@ def search(
     neighbours found for up to ``sample`` queries; it is at least ``recall``. A query that finds
     too few candidates probes further, until it has ``k`` or has seen all.
 
-    Rows take no part if their id or vector is null, if the vector is zero or has a null or
-    non-finite component, or if its length is not the commonest. Repeated rows count once.
+    Rows take no part if their id or vector is null, or if the vector is zero or has a null or
+    non-finite component. A query is compared with the vectors of its own length, and each length
+    has its own index. Repeated rows count once, and an empty table gives an empty result.
     """
-    vectors = _usable(vectors)
-    lengths = vectors.groupBy(F.size("vector").alias("length")).count()
-    length, count = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
-    fits = F.size("vector") == length
-    queries = settle(_usable(queries).where(fits))
+    vectors, queries = _usable(vectors), settle(_usable(queries))
+    length = F.size("vector").alias("length")
+    counts = vectors.groupBy(length).count().join(queries.select(length), "length", "left_semi")
+    settings = k, recall, tables, bucket_rows, sample, seed
+    found = [
+        _search_alike(vectors.where(length == n), queries.where(length == n), count, *settings)
+        for n, count in counts.collect()
+    ]
+    return reduce(DataFrame.union, found, empty_table(vectors.sparkSession, _RESULT))
+
+
+def _search_alike(
+    vectors: DataFrame,
+    queries: DataFrame,
+    count: int,
+    k: int,
+    recall: float,
+    tables: int,
+    bucket_rows: int,
+    sample: int,
+    seed: int,
+) -> DataFrame:
+    """``search`` among ``count`` vectors of one length."""
     trial = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toArrow()
-    if not len(trial):
-        return empty_table(vectors.sparkSession, _RESULT)
-
     hashing = CrossPolytopeHash(tables, max(count // bucket_rows, 15).bit_length(), seed)
     # Of identical vectors, only those with the k + 1 smallest ids can be among anyone's nearest.
-    contenders = top_per_key(vectors.where(fits), ["vector"], ["vec_id"], k + 1, "copy")
+    contenders = top_per_key(vectors, ["vector"], ["vec_id"], k + 1, "copy")
     index = settle(contenders.select("vec_id", "vector", _buckets(hashing, 1)))
     probes, measured = _calibrate(index, trial, hashing, k, recall)
 

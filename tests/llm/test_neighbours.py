@@ -47,6 +47,13 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_found(spark):
     )
 
 
+def test_vectors_of_a_rarer_length_find_each_other(spark):
+    rows = [(n, [1.0, float(n)]) for n in range(3)] + [(50, [3.0, 0.0, 4.0]), (51, [0.0, 0.0, 1.0])]
+    vectors = corpus(spark, rows, VECTORS)
+    result = neighbours.search(vectors, vectors.where("vec_id % 50 = 0"))
+    assert_rows(result.select("query_id", "rank", "vec_id"), [(0, 1, 1), (0, 2, 2), (50, 1, 51)])
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])
 def test_nothing_to_find(spark, rows):
     vectors = corpus(spark, rows, VECTORS)
