@@ -84,8 +84,10 @@ class Words:
         skipped = ranges(0, chunks) << 3
         left = np.repeat(lengths, chunks) - skipped
         values = eights[np.repeat(self.starts, chunks) + skipped] & _LOW_BYTES[np.minimum(left, 8)]
-        values += left.view(np.uint64) * GOLDEN
-        return reduce_segments(np.add, mix(values), offsets_of(chunks))
+        # Each half alone could be undone, and so made to collide with a word of another length.
+        salts = left.view(np.uint64) * GOLDEN
+        hashes = mix(values + salts) + mix(values.byteswap() ^ salts)
+        return reduce_segments(np.add, hashes, offsets_of(chunks))
 
 
 def fold(texts: pa.Array, rule: Callable[[str], str]) -> tuple[np.ndarray, np.ndarray]:

@@ -87,3 +87,8 @@ def test_a_window_has_the_same_symbol_in_any_surroundings(data, window, letters)
 def test_neighbouring_windows_share_symbols():
     keys = recompression.anchors(mix(np.arange(10_012)), np.arange(10_000), 13)
     assert len(set(keys.tolist())) < 3000
+
+
+def test_words_whose_bytes_and_lengths_add_up_alike_are_different(spark):
+    docs = corpus(spark, [(1, "OßkY6i " * 13), (2, ":GU쟼1b " * 13)])
+    assert substring_dedup.repeated_spans(docs, 13).isEmpty()
