@@ -1,7 +1,8 @@
 """From raw documents to token ids in training order.
 
 Each stage takes the documents that the one before it kept. All but the last return them with
-their columns unchanged, whatever those are, and every stage turns no rows into no rows.
+their columns unchanged, whatever those are, and every stage turns no rows into no rows. No stage
+cuts or skips a text, however long it is.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -114,6 +114,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
 
     There are no special tokens. A null or empty text has no ids, and of equal pairs the leftmost
     merges first. Only ``text`` is read, and repeated rows get equal results.
+    A very long text is read whole, and an empty table gives no rows. Input columns named like a
+    result are replaced.
     """
 
     def describe(texts: pa.Array) -> list[pa.Array]:

@@ -38,6 +38,7 @@ def find_copies(
     each other. Of a group, the longest original text stays, then the smallest id. Repeated
     rows each count in ``group_size`` but are reported once. Rows without an id are left out,
     and no other column is read.
+    A very long text is read whole, and an empty table gives no rows.
     """
     contents = identified(docs).select(
         "doc_id", F.length("text").alias("length"), normalise(F.col("text")).alias("content")

@@ -93,6 +93,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, similarity: float = 0.8) -
 
     A text that is null or has no word is linked with nothing. Repeated rows are reported once,
     rows without an id are left out, and no other column is read.
+    A very long text is read whole, and an empty table gives no rows.
     """
     if not 0 < similarity <= 1:
         raise ValueError(f"similarity must be above 0 and at most 1, not {similarity}")

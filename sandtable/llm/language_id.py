@@ -143,6 +143,8 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
     texts do. A text that is null or has no letter is ``und``, rejected, with score 0; so is
     every text if no language was learned. Ties go to the first language in code point order.
     Only ``text`` is read, and repeated rows get equal results.
+    A very long text is read whole, and an empty table gives no rows. Input columns named like a
+    result are replaced.
     """
     languages = pa.array([*models.models, UNDETERMINED])
     typical = np.array([models.typical_bits.get(name, np.inf) for name in models.models])

@@ -58,6 +58,8 @@ def repeated_lines(
 
     Lines end at line feeds. Those without a letter or digit always stay. Repeated rows are one
     document, and null texts and rows without an id take no part.
+    A very long line is compared whole, in time quadratic in its length at worst. An empty table
+    gives no rows.
     """
 
     def may_link(a: Traits, b: Traits) -> Column:
@@ -99,6 +101,8 @@ def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
     A null or empty text gives an empty one, of no lines. Repeated rows lose the same lines, and
     rows without an id lose none.
+    A very long text is read whole, and an empty table gives no rows. Input columns named like a
+    result are replaced.
     """
 
     @F.arrow_udf("text string, n_lines long, n_removed long")

@@ -17,6 +17,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
     A null text has size 0 and a null source is a source like any other. Repeated rows are one
     document, and rows without an id are left out.
+    A very long text is read whole, and an empty table gives no rows.
     """
     sized = docs.select(
         F.col("doc_id").cast("long"),

@@ -34,8 +34,8 @@ def train(
     """Learn from ``labels`` (``doc_id``, ``quality``) on at most ``max_examples`` whole texts per
     class, chosen by a hash of their ids. A given ``network`` is trained further.
 
-    In each of the ``passes``, up to ``shards`` tasks take so many ``steps`` on equally many good and
-    poor texts. The classes' true shares, counted over all labels, are restored at the end. The
+    In each of the ``passes``, up to ``shards`` tasks take so many ``steps`` on equally many good
+    and poor texts. The classes' true shares, counted over all labels, are restored at the end. The
     result does not depend on the order or partitioning of the rows.
 
     Null labels and ids are ignored, repeated rows count once, and a document that any label calls

@@ -56,6 +56,7 @@ def repeated_spans(docs: DataFrame, window: int = 13) -> DataFrame:
     by windows of ``window`` words which also occur in a document with a smaller id. Words are
     separated by ASCII white space and compared as they are. Repeats within one document or among
     repeated rows do not count, and neither do rows without an id or with a shorter or null text.
+    A very long text is read whole, and an empty table gives no rows.
     """
     docs = identified(docs)
     suspects = _match(
@@ -79,6 +80,8 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     A removed word takes the white space after it along, and all else stays as it was. A null
     text becomes empty. Repeated rows are cut alike, and rows without an id are not cut.
+    A very long text is read whole, and an empty table gives no rows. Input columns named like a
+    result are replaced.
     """
 
     @F.arrow_udf("text string, n_words long, n_removed long")
