@@ -130,12 +130,12 @@ def _fits(blobs: Blobs, pdu_type: int, at: np.ndarray, length: np.ndarray) -> np
 def _scan(blobs: Blobs, checked: Sequence[int]) -> _Stops:
     """Walk every value. Only frames of the ``checked`` types are tested for being whole."""
     row, at = blobs.walk(_walk)
-    rest = blobs.file_ends[row] - at
+    rest, is_tail = blobs.ends[row] - at, blobs.file_ends[row] - at <= HEADER_BYTES
     pdu_type = _read(blobs, at, HEADER["pdu_type"])
     length = _read(blobs, at, HEADER["frame_length"])
     is_known = np.frombuffer(_IS_KNOWN, bool)[pdu_type]
     verdict = np.select(
-        [rest <= HEADER_BYTES, ~is_known, length < HEADER_BYTES, length > rest],
+        [is_tail, ~is_known, length < HEADER_BYTES, length > rest],
         [TAIL, UNKNOWN_TYPE, BAD_LENGTH, PAST_END],
         WHOLE,
     )

@@ -27,7 +27,7 @@ from sandtable.sources.trees import Tree, dealt_by_size
 MANIFEST_FILE = "manifest.json"
 METADATA_FILE = "exercise-metadata.json"
 
-_ENTRY = f"id:string, data:{ENTRY_DATA_JSON}"
+_ENTRY = f"struct<id:string, data:{ENTRY_DATA_JSON}>"
 
 
 def _file_path() -> Column:
@@ -84,8 +84,7 @@ def manifest_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     is_staging, name = F.col("key").startswith(keys.STAGING), F.col("list_name")
     found = json_lists.elements(tree, files, F.when(is_staging, 1).otherwise(2))
     is_known = F.when(is_staging, name == "").otherwise(name.isin("created", "processed"))
-    listed = found.where(is_known)
-    entries = compute_once(listed, "entry", F.from_json("text", f"struct<{_ENTRY}>"))
+    entries = compute_once(found.where(is_known), "entry", F.from_json("text", _ENTRY))
     return entries.where(F.isnotnull("entry.id")).select(
         (F.col("start") * 2 + is_staging.cast("int")).alias("entry_no"),
         F.when(is_staging, keys.STAGING).otherwise(name).alias("list_name"),

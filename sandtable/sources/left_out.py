@@ -1,15 +1,15 @@
 """The record of what limits have kept from the jobs that only read.
 
-It is a plain folder that is appended to, so that any number of such jobs can run at once.
+Each job adds a plain folder of its own, so that any number of them can run at once.
 """
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.session import empty_table
-from sandtable.sources.batch_log import append_missing
 from sandtable.sources.filesystem import escape_glob
 from sandtable.sources.store import Store
 
@@ -25,11 +25,14 @@ def note(losses: DataFrame, out_dir: str | None) -> None:
     for reason, unit, files, amount in totals:
         log.warning("left out as %s: %d %s of %d files", reason, amount, unit, files)
     if totals and out_dir:
-        append_missing(losses, f"{out_dir}/{NAME}", losses.columns)
+        store = Store(losses.sparkSession, out_dir)
+        if not (new := losses.subtract(read(store))).isEmpty():
+            new.write.parquet(f"{store.path}/{NAME}/{uuid.uuid4().hex}")
 
 
 def read(store: Store) -> DataFrame:
     """All that has been noted."""
     if not store.folder.has(NAME):
         return empty_table(store.spark, SCHEMA)
-    return store.spark.read.schema(SCHEMA).parquet(escape_glob(f"{store.path}/{NAME}")).distinct()
+    reader = store.spark.read.schema(SCHEMA).option("recursiveFileLookup", True)
+    return reader.parquet(escape_glob(f"{store.path}/{NAME}")).distinct()

@@ -22,7 +22,7 @@ from sandtable.operators.hints import clustered
 from sandtable.operators.wire import dis, protobuf, ranges
 from sandtable.operators.wire.blobs import PIECE_TYPE, covered_bytes
 from sandtable.sources.scratch import materialize
-from sandtable.sources.trees import Tree, connect, dealt_by_size
+from sandtable.sources.trees import Tree, connect, dealt_by_size, read_bytes
 
 RANGE_BYTES = 16 << 20
 
@@ -48,7 +48,7 @@ def read(
     files = files.withColumns({"tree_key": key, "cut_as": F.when(is_large, kind)})
     large = files.where(is_large).select("tree_key", "cut_as", "size_bytes").distinct()
     if total := large.agg(F.sum("size_bytes")).first()[0]:
-        cut = materialize(_pieces(large, total, tree.uri, body_bytes))
+        cut = materialize(_pieces(large, total, tree.uri, body_bytes, missing_ok))
         files = files.join(cut, ["tree_key", "cut_as"], "left")
     else:
         files = files.withColumn("piece", F.lit(None).cast(PIECE_TYPE))
@@ -59,14 +59,16 @@ def read(
     return dealt.withColumn("content", content).drop("tree_key", "cut_as")
 
 
-def _pieces(files: DataFrame, total_bytes: int, uri: str, body_bytes: int | None) -> DataFrame:
+def _pieces(
+    files: DataFrame, total_bytes: int, uri: str, body_bytes: int | None, missing_ok: bool
+) -> DataFrame:
     framings = {"DIS": dis.FRAMING, "PROTO": protobuf.framing(body_bytes)}
     schema = to_arrow_schema(StructType.fromDDL(_PIECE_SCHEMA))
 
     def cross(place: tuple, span: dict, entry: int | None = None) -> np.ndarray:
         (filesystem, base), size = place, span["end"] - span["start"]
-        with filesystem.open_input_file(f"{base}/{span['tree_key']}") as file:
-            data = file.read_at(size + ranges.LOOKAHEAD, span["start"])
+        stretch = f"{base}/{span['tree_key']}", span["start"], size + ranges.LOOKAHEAD
+        data = read_bytes(filesystem, *stretch, missing_ok) or b""
         remaining = span["size_bytes"] - span["start"]
         return ranges.crossings(framings[span["cut_as"]], data, size, remaining, entry)
 

@@ -6,7 +6,6 @@ their listing in one process. An object store has such names, and may have too m
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import suppress
 from functools import reduce
 from itertools import islice
 
@@ -88,7 +87,7 @@ class Tree:
         Unless they are used, no file is opened. One that is gone raises, or gives null if that is
         ``missing_ok``.
         """
-        uri, tolerated = self.uri, (FileNotFoundError,) if missing_ok else ()
+        uri = self.uri
 
         @F.arrow_udf("binary")
         def read_files(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
@@ -99,10 +98,8 @@ class Tree:
                     if size > _BYTES_PER_BATCH:
                         yield pa.array(contents, pa.binary())
                         contents, size = [], 0
-                    contents.append(None)
-                    if name:
-                        with suppress(*tolerated):
-                            contents[-1] = _read(filesystem, f"{base}/{name}", offset, count)
+                    stretch = f"{base}/{name}", offset, count
+                    contents.append(name and read_bytes(filesystem, *stretch, missing_ok))
                     size += len(contents[-1] or b"")
                 yield pa.array(contents, pa.binary())
 
@@ -133,9 +130,17 @@ def dealt_by_size(files: DataFrame, *keys: str, size: ColumnOrName = "size_bytes
     )
 
 
-def _read(filesystem: FileSystem, path: str, start: int | None, length: int | None) -> bytes:
-    with filesystem.open_input_file(path) as file:
-        return file.read() if start is None else file.read_at(length, start)
+def read_bytes(
+    filesystem: FileSystem, path: str, start: int | None, length: int | None, missing_ok: bool
+) -> bytes | None:
+    """A file, or ``length`` of its bytes from a ``start``."""
+    try:
+        with filesystem.open_input_file(path) as file:
+            return file.read() if start is None else file.read_at(length, start)
+    except FileNotFoundError:
+        if missing_ok:
+            return None
+        raise
 
 
 def _blocks(filesystem: FileSystem, base: str, key: str, size: int) -> Iterator[dict]:

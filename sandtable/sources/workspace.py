@@ -226,6 +226,15 @@ class Workspace:
         version = version or self.store.latest()
         return Catalog(self.metadata_files(version), self.entries(version), self.listing(version))
 
+    def copy_catalog(self) -> None:
+        """Save the parts of the catalog that are still read from the input, if it has them."""
+        version = self.store.latest()
+        if not all(map(version.has, CATALOG_PARTS)):
+            files, entries, listing = (self._saved(version, part) for part in CATALOG_PARTS)
+            if self._lacks_recordings(version):
+                listing, entries = self._with_recordings(version)
+            self.save(files, entries, listing)
+
     def copy_objects(self) -> None:
         """Give the workspace its own copy of the object store, with the ``LAYERS`` kept apart."""
         in_layers = F.col("bucket_name").isin(*LAYERS).cast("int")

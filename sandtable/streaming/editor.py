@@ -92,8 +92,7 @@ def _edit(space: Workspace, batch: DataFrame) -> None:
     arrived = materialize(arrived.dropDuplicates(["request_id"]))
     if arrived.isEmpty() and not _sessions_matter(space):
         return
-    if not all(map(space.store.has, CATALOG_PARTS)):
-        space.save(*space.catalog())
+    space.copy_catalog()
 
     with space.store.change() as version:
         if _is_as_left(version):

@@ -44,7 +44,7 @@ def _update(version: Version, batch: DataFrame, batch_id: int) -> None:
         "event_id",
         *_REPORTED,
     )
-    bucket = bucket_of("collector_id")
+    bucket = bucket_of(F.struct(*_KEY))
     known = version.read(PICTURE, _SCHEMA, partitions_of(arrived, bucket).__contains__)
     known = known.join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
     merged = (
