@@ -12,9 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from sandtable.functions.columns import or_else
 from sandtable.operators.catalog import requests
 from sandtable.operators.catalog.requests import CREATE, DELETE, UPDATE, is_kind
-from sandtable.sources.scratch import materialize
-from sandtable.sources.store import Store, Version, bucket_of, partitions_of
+from sandtable.sources import batch_log
+from sandtable.sources.store import Store
 from sandtable.streaming import runner
+from sandtable.streaming.folded import FoldedTable
 
 CATALOG = "current_catalog"
 FIELDS = ("name", "origin", "simulation_type")
@@ -24,11 +25,12 @@ def start(
     log: DataFrame, exercises: DataFrame, store: Store, every: str | None = None
 ) -> list[StreamingQuery]:
     """Apply the requests to the catalog table, which the first start fills with ``exercises``."""
-    if not store.has(CATALOG):
+    own = store.inner(CATALOG)
+    if not own.has(CATALOG):
         untouched = F.lit(None).cast("bigint").alias("last_request_id")
-        with store.change() as version:
+        with own.change() as version:
             stored = exercises.select("exercise_id", *FIELDS, untouched)
-            version.replace(CATALOG, stored, by=bucket_of("exercise_id"))
+            version.replace(CATALOG, stored)
 
     def latest(condition: Column, *columns: str) -> Column:
         return F.max(F.when(condition, F.struct("position", *columns)))
@@ -43,15 +45,29 @@ def start(
             *[latest(is_kind(UPDATE) & (F.col(f) != ""), f).alias(f"new_{f}") for f in FIELDS],
         )
     )
-    return [runner.apply_batches(histories, store, CATALOG, _merge, every)]
+    upsert = _catalog().upsert
+    return [runner.apply_batches(histories, store, CATALOG, upsert, every, runner.KEYED_STATE, own)]
 
 
 def result(store: Store) -> DataFrame:
     """The exercises that exist now."""
-    return store.read(CATALOG)
+    return _catalog().read(store.inner(CATALOG))
 
 
-def _merge(version: Version, histories: DataFrame, batch_id: int) -> None:
+def _catalog() -> FoldedTable:
+    def at_position(*names: str) -> str:
+        members = "".join(f", {name}:string" for name in names)
+        return f"struct<position:struct<requested_at:timestamp, request_id:bigint>{members}>"
+
+    fields = ", ".join(f"{name} string" for name in FIELDS)
+    history = [f"base {at_position('request_kind', *FIELDS)}", f"any_update {at_position()}"]
+    history += [f"new_{name} {at_position(name)}" for name in FIELDS]
+    schemas = f"{fields}, last_request_id bigint", ", ".join(history)
+    schema, change_schema = (f"exercise_id string, {columns}" for columns in schemas)
+    return FoldedTable(CATALOG, ["exercise_id"], schema, change_schema, _merge)
+
+
+def _merge(before: DataFrame, changes: DataFrame) -> DataFrame:
     has_base = F.isnotnull("base")
 
     def current(update: str, member: str, stored: str) -> Column:
@@ -61,8 +77,7 @@ def _merge(version: Version, histories: DataFrame, batch_id: int) -> None:
         patched = F.when(follows_base, F.col(f"{update}.{member}"))
         return F.coalesce(patched, unpatched).alias(stored)
 
-    histories, bucket = materialize(histories), bucket_of("exercise_id")
-    before = version.read(CATALOG, only=partitions_of(histories, bucket).__contains__)
+    histories = batch_log.latest(changes, ["exercise_id"])
     existing = (
         histories.join(before.withColumn("is_stored", F.lit(True)), "exercise_id", "left")
         .where(F.coalesce(F.col("base.request_kind") == CREATE, "is_stored"))
@@ -72,5 +87,4 @@ def _merge(version: Version, histories: DataFrame, batch_id: int) -> None:
             current("any_update", "position.request_id", "last_request_id"),
         )
     )
-    deleted = histories.where(F.col("base.request_kind") == DELETE)
-    version.upsert(CATALOG, existing, ["exercise_id"], bucket, stale=deleted)
+    return before.join(histories, "exercise_id", "left_anti").union(existing)

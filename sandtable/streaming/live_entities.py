@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from sandtable.functions.dis_text import id_text, marking_text
 from sandtable.operators.collectors import feed
 from sandtable.operators.collectors.feed import EVENT_ORDER
-from sandtable.sources.scratch import materialize
-from sandtable.sources.store import Store, Version, bucket_of, partitions_of
+from sandtable.sources.store import Store, Version
 from sandtable.streaming import runner
+from sandtable.streaming.folded import FoldedTable
 from sandtable.streaming.journal import Journal
 
 JOURNAL = "live_states"
@@ -26,35 +26,33 @@ def start(events: DataFrame, store: Store, every: str | None = None) -> list[Str
     """Keep the picture up to date. A late state is counted but never replaces a newer one."""
     states = feed.live_states(events, ["collector_id", *EVENT_ORDER], ["entity", *_REPORTED])
     states = states.withColumns({"entity": id_text("entity"), "marking": marking_text("marking")})
-    return [runner.apply_batches(states, store, PICTURE, _update, every)]
+    own = store.inner(PICTURE)
+    return [runner.apply_batches(states, store, PICTURE, _update, every, results=own)]
 
 
 def result(store: Store) -> DataFrame:
     """The picture so far."""
-    return store.read(PICTURE, _SCHEMA).drop("event_id")
+    return _picture().read(store.inner(PICTURE)).drop("event_id")
+
+
+def _picture() -> FoldedTable:
+    def apply(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return _merged(stored.unionByName(changes.drop("batch")))
+
+    return FoldedTable(PICTURE, _KEY, _SCHEMA, _SCHEMA, apply)
 
 
 def _update(version: Version, batch: DataFrame, batch_id: int) -> None:
     states, _ = Journal(version.store, JOURNAL, batch.schema).record(batch, batch_id)
-    arrived = states.selectExpr(
-        *_KEY,
-        "1L AS states",
-        "received_at AS first_seen",
-        "received_at AS last_seen",
-        "event_id",
-        *_REPORTED,
-    )
-    bucket = bucket_of(F.struct(*_KEY))
-    known = version.read(PICTURE, _SCHEMA, partitions_of(arrived, bucket).__contains__)
-    known = known.join(arrived.select(*_KEY).distinct(), _KEY, "left_semi")
-    merged = (
-        arrived.unionByName(known)
-        .groupBy(*_KEY)
-        .agg(
-            F.sum("states").alias("states"),
-            F.min("first_seen").alias("first_seen"),
-            F.max(F.struct("last_seen", "event_id", *_REPORTED)).alias("latest"),
-        )
+    seen = {"first_seen": F.col("received_at"), "last_seen": F.col("received_at")}
+    sightings = states.withColumns(seen | {"states": F.lit(1)})
+    _picture().upsert(version, _merged(sightings), batch_id)
+
+
+def _merged(sightings: DataFrame) -> DataFrame:
+    merged = sightings.groupBy(*_KEY).agg(
+        F.sum("states").alias("states"),
+        F.min("first_seen").alias("first_seen"),
+        F.max(F.struct("last_seen", "event_id", *_REPORTED)).alias("latest"),
     )
-    changed = materialize(merged.select(*_KEY, "states", "first_seen", "latest.*"))
-    version.upsert(PICTURE, changed, _KEY, bucket)
+    return merged.select(*_KEY, "states", "first_seen", "latest.*")

@@ -19,6 +19,7 @@ from sandtable.operators import packing
 from sandtable.operators.collectors import segments, sessions, staging
 from sandtable.operators.collectors.sessions import SESSION
 from sandtable.operators.ordered import numbered
+from sandtable.session import concurrently
 from sandtable.sources import file_sink
 from sandtable.sources.batch_log import BatchLog
 from sandtable.sources.recorded import FIRST_ENTRY, Recording
@@ -106,6 +107,7 @@ def _publish(
         "unix_micros(min(array_min(new_segments.first_at)))",
         "max(intake)",
     ).first()
+    writes = {}
     if since is not None:
         earlier = recording.change_log.read(range(batch_id), since - MICROS_PER_SECOND)
         changes, count = numbered(staging.placed(changes, earlier), staging.ENTRY_ORDER, "entry_no")
@@ -118,7 +120,9 @@ def _publish(
         if first_new is not None:
             events = journal.received(intake + 1, first_new)
             parts = parts.unionByName(segments.assemble(staging.new_segments(changes), events))
-        recording.object_log.append(parts, batch_id, ["source_key", "object_key"])
+        file = ["source_key", "object_key"]
+        writes["objects"] = partial(recording.object_log.append, parts, batch_id, file)
     if newest is not None:
-        key = ["session_id", "status"]
-        recording.change_log.append(changes.drop("content"), batch_id, key, newest)
+        rows, key = changes.drop("content"), ["session_id", "status"]
+        writes["changes"] = partial(recording.change_log.append, rows, batch_id, key, newest)
+    concurrently(batch.sparkSession, writes)

@@ -15,7 +15,7 @@ from sandtable.session import overriding
 from sandtable.sources.inputs import stream_table
 from sandtable.sources.store import Store
 from sandtable.sources.workspace import Workspace
-from sandtable.streaming import access_windows, bursts, decoder, reconnects, recorder
+from sandtable.streaming import access_windows, bursts, decoder, folded, reconnects, recorder
 from sandtable.streaming.runner import await_all
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
@@ -235,6 +235,22 @@ def test_a_late_batch_of_live_entities_opens_no_more_files_than_an_early_one(spa
     assert 0 < len(opened[4]) <= len(opened[2])
 
 
+@pytest.mark.parametrize(
+    "job",
+    [streams.stream_live_entities, streams.stream_catalog_state],
+    ids=lambda job: job.__name__,
+)
+def test_a_keyed_table_is_rewritten_only_now_and_then(spark, tables, tmp_path, out_dir, job):
+    name, expected = CASES[job]
+    folder = write_tables(tmp_path / "data", exercise_metadata=tables["exercise_metadata"])
+    for fifth in range(5):
+        write_tables(folder, **{name: tables[name][fifth::5]})
+    with patch.object(folded, "FOLD_EVERY", 3):
+        assert_rows(job(spark, folder, out_dir, files_per_batch=1), expected(tables))
+    is_filled_first = job is streams.stream_catalog_state
+    assert len([*Path(out_dir).rglob("write-*")]) == 2 + is_filled_first
+
+
 def test_access_windows_can_forget_what_is_too_late(spark, tmp_path, out_dir):
     store = Store(spark, out_dir)
     for times in ([0, 9000], [1, 9001]):
