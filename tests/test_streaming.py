@@ -15,7 +15,15 @@ from sandtable.session import overriding
 from sandtable.sources.inputs import stream_table
 from sandtable.sources.store import Store
 from sandtable.sources.workspace import Workspace
-from sandtable.streaming import access_windows, bursts, decoder, folded, reconnects, recorder
+from sandtable.streaming import (
+    access_windows,
+    bursts,
+    decoder,
+    folded,
+    live_entities,
+    reconnects,
+    recorder,
+)
 from sandtable.streaming.runner import await_all
 from tests.brute_force import catalog as slow_catalog
 from tests.brute_force import collectors as slow_collectors
@@ -226,7 +234,7 @@ def test_a_late_batch_of_live_entities_opens_no_more_files_than_an_early_one(spa
 
     def watch(reader, *arguments, **options):
         rows = load(reader, *arguments, **options)
-        opened[store.latest().number].update(rows.inputFiles())
+        opened[store.inner(live_entities.PICTURE).latest().number].update(rows.inputFiles())
         return rows
 
     one_file_per_step = overriding(spark, "spark.sql.shuffle.partitions", "1")
