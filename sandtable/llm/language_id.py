@@ -3,13 +3,15 @@
 Spark counts the character n-grams of all labelled texts and derives the continuation counts of
 Chen and Goodman (1998). Each language's model is then held as sorted arrays of hashes, and a text
 gets the language under which it has the fewest bits per character. Models of more than
-``HELD_GRAMS`` n-grams stay in a table instead, and joins compute the same bits.
+``HELD_GRAMS`` n-grams stay in a table, and the texts are scored by the arrays of a few languages at
+a time. Only for a language that is over that bound by itself do joins compute the same bits.
 """
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -184,12 +186,59 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
 def _with_entropies(
     docs: DataFrame, models: LanguageModels, table: DataFrame, name: str
 ) -> DataFrame:
-    """Add a struct of each text's ``bits`` by language and its ``length``; null without a word."""
+    """Add a struct of each text's ``bits`` by language and its ``length``. Both mean nothing,
+    and may be null, for a text without a word."""
     key, digest = unused_name(), F.unhex(F.sha2(text_of(), 256))
-    found = _joined_entropies(docs.select(digest, text_of()).toDF("digest", "text"), models, table)
+    found = _sharded_entropies(docs.select(digest, text_of()).toDF("digest", "text"), models, table)
     return lookup(docs.withColumn(key, digest), found.toDF(key, name), key, "left").drop(key)
 
 
+@tidy(keep_last=True)
+def _sharded_entropies(texts: DataFrame, models: LanguageModels, table: DataFrame) -> DataFrame:
+    """The ``entropies`` by ``digest``, from one pass over the texts per shard of the languages."""
+    sizes, parts = Counter(dict(table.groupBy("lang").count().collect())), []
+    for number, shard in enumerate(_shards(models.models, sizes)):
+        score = _held_entropies if sizes[shard[0]] <= HELD_GRAMS else _joined_entropies
+        some = replace(models, models=dict.fromkeys(shard))
+        found = score(texts, some, table.where(F.col("lang").isin(shard)))
+        parts.append(found.select("digest", F.lit(number).alias("shard"), "entropies.*"))
+    bits = F.flatten(F.sort_array(F.collect_set(F.struct("shard", "bits")))["bits"])
+    entropies = F.struct(bits.alias("bits"), F.max("length").alias("length")).alias("entropies")
+    return settle(reduce(DataFrame.union, parts).groupBy("digest").agg(entropies))
+
+
+def _shards(languages: Iterable[str], sizes: Counter) -> list[list[str]]:
+    """The languages in their order, cut into runs that can be held, or that are one language."""
+    shards, room = [], -1
+    for lang in languages:
+        if sizes[lang] > room:
+            shards.append([])
+            room = HELD_GRAMS
+        shards[-1].append(lang)
+        room -= sizes[lang]
+    return shards
+
+
+def _held_entropies(texts: DataFrame, models: LanguageModels, table: DataFrame) -> DataFrame:
+    """Score the texts by the sorted arrays of at most ``HELD_GRAMS`` n-grams, with no shuffle."""
+    rows = table.toArrow()
+    arrays = {
+        lang: _hash_arrays(rows.filter(pc.field("lang") == lang), models.order)
+        for lang in models.models
+    }
+    shared = texts.sparkSession.sparkContext.broadcast(replace(models, models=arrays))
+
+    def describe(column: pa.Array) -> list[pa.Array]:
+        bits, lengths = shared.value.cross_entropies(column)
+        return [to_lists(np.arange(len(bits) + 1) * bits.shape[1], bits.ravel()), pa.array(lengths)]
+
+    try:
+        scored = annotate(texts, describe, "bits array<double>, length long")
+        return settle(scored.select("digest", F.struct("bits", "length").alias("entropies")))
+    finally:
+        shared.destroy()
+
+
 @tidy(keep_last=True)
 def _joined_entropies(texts: DataFrame, models: LanguageModels, table: DataFrame) -> DataFrame:
     """Score each distinct n-gram of the texts from the lowest order up, and sum by ``digest``."""
@@ -305,18 +354,20 @@ def _estimate(counts: DataFrame, order: int, max_grams: int | None) -> LanguageM
         return LanguageModels(order, models, typical_bits={}, table=table)
     held = stored.toArrow()
     for lang in models:
-        discounts = [discount(lang, length) for length in lengths]
-        models[lang] = _hash_arrays(held.filter(pc.field("lang") == lang), discounts)
+        own = held.filter(pc.field("lang") == lang)
+        discounts = np.array([discount(lang, length) for length in lengths])
+        kept = own["n"].to_numpy() - discounts[pc.utf8_length(own["gram"]).to_numpy() - 1]
+        masses = pa.array(kept / own["total"].to_numpy())
+        models[lang] = _hash_arrays(own.append_column("mass", masses), order)
     return LanguageModels(order, models, typical_bits={})
 
 
-def _hash_arrays(stored: pa.Table, discounts: list[float]) -> CharacterModel:
+def _hash_arrays(stored: pa.Table, order: int) -> CharacterModel:
     levels = []
-    for length, discount in enumerate(discounts, 1):
+    for length in range(1, order + 1):
         level = stored.filter(pc.utf8_length(pc.field("gram")) == length).sort_by("gram")
         points = np.array(level["gram"].to_pylist(), f"<U{length}").view("<u4").reshape(-1, length)
-        masses = (level["n"].to_numpy() - discount) / level["total"].to_numpy()
-        levels.append((_hash(points), _hash(points[:, :-1]), masses))
+        levels.append((_hash(points), _hash(points[:, :-1]), level["mass"].to_numpy()))
     grams, contexts, masses = map(np.concatenate, zip(*levels))
     contexts, owners = np.unique(contexts, return_inverse=True)
     by_hash = np.argsort(grams)

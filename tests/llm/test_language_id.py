@@ -114,6 +114,20 @@ def test_models_too_large_to_hold_lose_nothing(spark):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_languages_that_fit_one_by_one_are_scored_from_arrays(spark):
+    chance = random.Random(5)
+    rows = [(speak(chance, lang, 8), lang) for lang in [*SYLLABLES] * 200]
+    labelled = corpus(spark, rows, LABELLED)
+    texts = [(n, speak(chance, lang, n + 1)) for n, lang in enumerate([*SYLLABLES] * 5)]
+    docs, held = with_clashes(corpus(spark, texts + ODD_ROWS)), language_id.train(labelled)
+    bound = sum(len(model.grams) for model in held.models.values()) - 1
+    with patch.multiple(language_id, HELD_GRAMS=bound, _joined_entropies=None):
+        stored = language_id.train(labelled)
+        found = records(language_id.identify(docs, stored).orderBy("doc_id"))
+    expected = records(language_id.identify(docs, held).orderBy("doc_id"))
+    assert stored.table is not None and found == [pytest.approx(row) for row in expected]
+
+
 def test_without_training_rows_nothing_is_determined(spark, models):
     untrained = language_id.train(corpus(spark, [], LABELLED))
     judged = language_id.identify(corpus(spark, [(1, "text")]), untrained)
