@@ -1,5 +1,6 @@
 """Deciding whether two texts are within some Levenshtein distance of each other."""
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -15,7 +16,9 @@ _CHARACTERS_AT_ONCE = 1 << 20
 def are_similar(pairs: Sequence[tuple[str, str]], similarity: float) -> np.ndarray:
     """Whether one minus each pair's edit distance over its longer length reaches ``similarity``.
 
-    The distance itself is computed only if its lower and upper bounds leave that open.
+    The distance itself is computed only if its lower and upper bounds leave that open. Cutting
+    equally many characters off the ends of both texts never raises it, so unlike texts are
+    already told apart by their beginnings.
     """
     lengths = np.array([(len(a), len(b)) for a, b in pairs], np.int64).reshape(-1, 2)
     longer = lengths.max(axis=1, initial=1)
@@ -23,18 +26,48 @@ def are_similar(pairs: Sequence[tuple[str, str]], similarity: float) -> np.ndarr
     def allows(edits: np.ndarray) -> np.ndarray:
         return (longer - edits) / longer >= similarity
 
-    edits = np.array([upper_bound(a, b) for a, b in pairs], np.int64)
-    undecided = np.flatnonzero(allows(np.ptp(lengths, axis=1)) & ~allows(edits))
-    undecided = undecided[np.argsort(-longer[undecided])]
-    while len(undecided):
-        longest = longer[undecided[0]]
-        alike = np.count_nonzero(longer[undecided] > longest // 2)
-        some, undecided = np.split(undecided, [min(alike, _CHARACTERS_AT_ONCE // 2 // longest + 1)])
+    pairs = [_without_common_ends(a, b) for a, b in pairs]
+    least = np.ptp(lengths, axis=1)
+    most = np.array([max(len(a), len(b)) for a, b in pairs], np.int64)
+
+    def undecided() -> list[int]:
+        return np.flatnonzero(allows(least) & ~allows(most)).tolist()
+
+    some = undecided()
+    most[some] = [upper_bound(*pairs[at]) for at in some]
+    some, kept = undecided(), (2 * (1 - similarity) * longer + 2).astype(np.int64).tolist()
+    least[some] = _all_distances([_beginnings(*pairs[at], kept[at]) for at in some])
+    some = undecided()
+    most[some] = _all_distances([pairs[at] for at in some])
+    return allows(most)
+
+
+def _without_common_ends(a: str, b: str) -> tuple[str, str]:
+    places = range(min(len(a), len(b)))
+    start = a[:1] == b[:1] and bisect(places, False, key=lambda at: a[: at + 1] != b[: at + 1])
+    places = range(len(places) - start)
+    end = a[-1:] == b[-1:] and bisect(places, False, key=lambda at: a[~at:] != b[~at:])
+    return a[start : len(a) - end], b[start : len(b) - end]
+
+
+def _beginnings(a: str, b: str, length: int) -> tuple[str, str]:
+    cut = min(max(len(a), len(b), length) - length, len(a), len(b))
+    return a[: len(a) - cut], b[: len(b) - cut]
+
+
+def _all_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
+    """The distances of any pairs. Those of like length go side by side, if there are enough."""
+    longer = np.array([max(len(a), len(b), 1) for a, b in pairs], np.int64)
+    edits, waiting = np.zeros_like(longer), np.argsort(-longer)
+    while len(waiting):
+        longest = longer[waiting[0]]
+        alike = np.count_nonzero(longer[waiting] > longest // 2)
+        some, waiting = np.split(waiting, [min(alike, _CHARACTERS_AT_ONCE // 2 // longest + 1)])
         if len(some) < _FEWEST_SIDE_BY_SIDE * (longest // 64 + 1):
             edits[some] = [distance(*pairs[at]) for at in some]
         else:
             edits[some] = distances([pairs[at] for at in some])
-    return allows(edits)
+    return edits
 
 
 def upper_bound(a: str, b: str) -> int:

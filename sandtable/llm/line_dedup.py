@@ -1,9 +1,10 @@
 """Removal of lines that repeat across the corpus, exactly or with small changes.
 
 Lines are compared in a normal form: lower case, every digit a zero, and words separated by one
-space in place of anything else. Equal lines are reduced to their first occurrence. Those are
-joined on the blocks of their SimHashes, which finds the closest copies, and on MinHash bands,
-because one changed word can move a SimHash far. All candidates are verified by edit distance.
+space in place of anything else. One pass over the texts sketches every line, and equal lines are
+reduced to their first occurrence. Those are joined on the blocks of their SimHashes, which finds
+the closest copies, and on MinHash bands, because one changed word can move a SimHash far. Only
+the texts of the candidates are fetched, and all candidates are verified by edit distance.
 """
 
 import unicodedata
@@ -17,36 +18,35 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import from_lists, offsets_of, owners_of, ranges, run_offsets, to_lists
-from sandtable.llm.corpus import (
-    attach,
-    identified,
-    settle,
-    split_by,
-    text_bytes,
-    text_of,
-    tidy,
-    unused_name,
-    with_fields,
+from sandtable.llm.arrays import (
+    from_lists,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    rolling_hash,
+    to_lists,
 )
+from sandtable.llm.corpus import attach, identified, settle, text_of, tidy, unused_name, with_fields
 from sandtable.llm.edit_distance import are_similar
-from sandtable.llm.exchange import SETTLED, Columns, Exchange, by_last_column
-from sandtable.llm.linkage import Traits, linked_groups, with_both
-from sandtable.llm.minhash import band_keys, shared_bands
+from sandtable.llm.linkage import Traits, linked_groups, merged_groups, with_both
+from sandtable.llm.minhash import shared_bands, signatures
 from sandtable.llm.simhash import shared_keys, simhashes
 from sandtable.llm.texts import fold, sliced
+from sandtable.operators.hints import lookup
+from sandtable.session import empty_table
 
-_BYTES_PER_LINE = 64
-_BATCH_BYTES = 8 << 20
-_BAND_BATCH_BYTES = 3 << 20
-_SKETCH_BYTES = 1 << 17
-_BAND_SKETCH_BYTES = 1 << 19
+_SKETCH_BYTES = 1 << 19
 _CLOSE_BITS = 3
+_WIDEST_GRAM = 16
+_PLACE = ["doc_id", "line_no"]
+_PAIRS = "node long, lower long"
+_SKETCHES = "doc_id long, line_no long, length long, name long, simhash long, signature binary"
 
 
 @tidy(keep_last=True)
 def repeated_lines(
-    docs: DataFrame, max_distance: int | None = None, similarity: float = 0.8
+    docs: DataFrame, max_distance: int | None = None, similarity: float = 0.8, exact: bool = False
 ) -> DataFrame:
     """For each document that loses lines: ``doc_id`` and their ``line_numbers``, from 0.
 
@@ -56,44 +56,57 @@ def repeated_lines(
     are found with the probability that ``minhash`` states, which suits a similarity from 0.8 up.
     With ``max_distance``, just the lines whose SimHashes are within so many bits are linked.
 
+    With ``exact`` every link is found, by a join on n-grams of which one must survive the edits.
+    That is selective from a similarity of about 0.93. At 0.8 it compares most lines of like length.
+
     Lines end at line feeds. Those without a letter or digit always stay. Repeated rows are one
     document, and null texts and rows without an id take no part.
     A very long line is compared whole, in time quadratic in its length at worst. An empty table
     gives no rows.
     """
+    if not 0 < similarity <= 1:
+        raise ValueError("similarity must be above 0 and at most 1")
 
     def may_link(a: Traits, b: Traits) -> Column:
-        if max_distance is not None:
-            return F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance
         lengths = a["length"], b["length"]
-        return F.least(*lengths) / F.greatest(*lengths) >= similarity
+        alike = F.least(*lengths) / F.greatest(*lengths) >= similarity
+        if max_distance is None:
+            return alike
+        return alike & (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance)
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        return with_both(pairs, texts).mapInArrow(lambda rows: _verify(rows, similarity), _PAIRS)
 
     docs = identified(docs)
-    size = text_bytes(docs)
-    occurrences = settle(_occurrences(docs, size))
-    firsts = occurrences.where(F.isnotnull("simhash"))
-    copies = occurrences.where(F.isnull("simhash"))
-    keys = settle(shared_keys(firsts, _CLOSE_BITS if max_distance is None else max_distance))
-    postings = split_by(firsts, keys, "simhash")[0].join(keys, "simhash")
-    if max_distance is None:
-        postings = postings.drop("simhash").unionByName(_bands(docs, size, copies, similarity))
-    postings = settle(postings.withColumn("node", _place()))
-
-    texts = settle(_line_texts(docs, postings).withColumn("node", _place()))
-    if max_distance is None:
-        lengths = texts.select("node", F.length("text").alias("length")).distinct()
-        postings = settle(postings.select("key", "node").join(lengths, "node"))
-    traits = F.struct("length" if max_distance is None else "simhash")
-    groups = linked_groups(
-        postings.select("key", "node", traits.alias("traits")),
-        may_link,
-        lambda pairs: with_both(pairs, texts.select("node", "text")).mapInArrow(
-            lambda batches: _verify(batches, similarity), "node binary, lower binary"
-        ),
-    )
-    similar = texts.join(groups.where("node != component"), "node", "left_semi")
-    lost = copies.unionByName(similar, allowMissingColumns=True)
-    return _by_document(lost, "line_numbers")
+    lines = settle(_sketches(docs, similarity))
+    copies = settle(_later_lines(lines, ["name", "simhash"]))
+    firsts = lines.join(copies, "node", "left_anti")
+    traits = lines.select("node", F.struct("length", "simhash").alias("traits"))
+
+    pairs = empty_table(docs.sparkSession, _PAIRS)
+    if exact:
+        texts = settle(_line_texts(docs, firsts))
+        postings = settle(_surviving_grams(texts, similarity))
+    else:
+        keys = settle(shared_keys(firsts, _CLOSE_BITS if max_distance is None else max_distance))
+        postings = settle(lookup(firsts, keys, "simhash").select("key", "node"))
+        if max_distance is None:
+            met = settle(shared_bands(firsts))
+            postings = postings.union(met.select("key", "node").dropna())
+            pairs = met.select("node", "lower").dropna()
+            pairs = lookup(pairs, traits.toDF("node", "a"), "node")
+            pairs = lookup(pairs, traits.toDF("lower", "b"), "lower")
+            pairs = settle(pairs.where(may_link(F.col("a"), F.col("b"))).select("node", "lower"))
+        ends = pairs.select(F.explode(F.array("node", "lower")).alias("node"))
+        needed = ends.union(postings.select("node")).distinct()
+        texts = settle(_line_texts(docs, lookup(lines, needed, "node", "left_semi")))
+
+    groups = merged_groups(pairs.toDF("node", "component").limit(0), verify(pairs))
+    postings = settle(lookup(_open_lists(postings, groups), traits, "node"))
+    groups = linked_groups(postings, may_link, verify, groups)
+    lost = copies.union(_later_lines(lookup(lines, groups, "node"), ["component"])).where("is_lost")
+    numbers = F.sort_array(F.collect_set("line_no")).alias("line_numbers")
+    return settle(lost.groupBy("doc_id").agg(numbers))
 
 
 def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -107,7 +120,7 @@ def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 
     @F.arrow_udf("text string, n_lines long, n_removed long")
     def remove(texts: pa.Array, numbers: pa.Array) -> pa.Array:
-        lines, offsets, lost = _chosen_lines(texts, numbers)
+        lines, offsets, lost, _ = _chosen_lines(texts, numbers)
         kept = np.ones(len(lines), bool)
         kept[lost] = False
         kept_offsets = offsets_of(kept)[offsets]
@@ -121,110 +134,104 @@ def remove_lines(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     return with_fields(rows, remove.asNondeterministic()(text_of(), lost)).drop(lost)
 
 
-def _place() -> Column:
-    """A line's id and number as bytes that sort the same way, so a group's least is its first."""
-    unsigned = F.col("doc_id").bitwiseXOR(-(2**63))
-    return F.unhex(F.concat(F.lpad(F.hex(unsigned), 16, "0"), F.lpad(F.hex("line_no"), 8, "0")))
-
-
-def _by_document(places: DataFrame, name: str) -> DataFrame:
-    return settle(places.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias(name)))
-
-
 def _normal_character(character: str) -> str:
     kind = unicodedata.category(character)[0]
     return character.lower()[0] if kind in "LM" else "0" if kind == "N" else " "
 
 
-def _occurrences(docs: DataFrame, size: int) -> DataFrame:
-    """Each line that is not blank, with its ``simhash`` if it is the first of its normal form."""
-
-    def entries(batch: pa.RecordBatch) -> Columns:
-        sketches = map(_sketch, sliced([batch], _SKETCH_BYTES))
-        doc, line, simhash, name = map(np.concatenate, zip(*sketches))
-        repeats = _is_repeat(doc, line, simhash, name)
-        simhash[repeats] = name[repeats] = SETTLED
-        return doc, line, simhash, name
-
-    def decide(
-        doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray
-    ) -> pa.RecordBatch:
-        repeats = _is_repeat(doc, line, simhash, name) | (name == SETTLED)
-        columns = [doc, line, pa.array(simhash, mask=repeats)]
-        return pa.record_batch(columns, ["doc_id", "line_no", "simhash"])
-
-    by_name = Exchange.sized(docs.sparkSession, size // _BYTES_PER_LINE, 4, by_last_column)
-    sent = by_name.send(docs, "doc_id", lambda batches: map(entries, sliced(batches, _BATCH_BYTES)))
-    return by_name.receive(sent, decide, "doc_id long, line_no long, simhash long")
-
+def _sketches(docs: DataFrame, similarity: float) -> DataFrame:
+    """Each line that is not blank. Its ``name`` and ``simhash`` identify its normal form, and its
+    ``node`` is a number that holds once the rows are stored."""
+
+    def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        split = pc.split_pattern(batch["text"], "\n")
+        counts = split.value_lengths().to_numpy()
+        offsets, points = fold(split.flatten(), _normal_character)
+        filled = np.diff(offsets) > 0
+        offsets = offsets[np.append(filled, True)]
+        names = [xxhash.xxh3_64_intdigest(points[a:b]) for a, b in pairwise(offsets.tolist())]
+        return pa.record_batch(
+            {
+                "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)[filled],
+                "line_no": ranges(0, counts)[filled],
+                "length": np.diff(offsets) - 1,
+                "name": np.array(names, np.uint64).view(np.int64),
+                "simhash": simhashes(offsets, points),
+                "signature": signatures(offsets, points, similarity),
+            }
+        )
+
+    lines = docs.mapInArrow(lambda batches: map(sketch, sliced(batches, _SKETCH_BYTES)), _SKETCHES)
+    return lines.withColumn("node", F.monotonically_increasing_id())
+
+
+def _later_lines(lines: DataFrame, group: list[str]) -> DataFrame:
+    """All nodes but the first of each group. One in a repeat of the first's row is not lost."""
+    first = F.min(F.struct(*_PLACE, "node")).alias("first")
+    firsts = settle(lines.groupBy(group).agg(first, F.count("*").alias("n")).where("n > 1"))
+    later = lookup(lines, firsts, group).where(F.col("node") != F.col("first.node"))
+    is_lost = F.struct(*_PLACE) != F.col("first").dropFields("node")
+    return later.select("node", *_PLACE, is_lost.alias("is_lost"))
+
+
+def _open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    """The postings of the keys whose nodes are not yet all in one group."""
+    component = F.coalesce("component", "node")
+    lists = lookup(postings, groups, "node", "left").groupBy("key")
+    keys = lists.agg((F.min(component) < F.max(component)).alias("open")).where("open")
+    return lookup(postings, settle(keys.select("key")), "key", "left_semi")
+
+
+def _surviving_grams(texts: DataFrame, similarity: float) -> DataFrame:
+    """Rows of ``key`` and ``node`` in which any two similar texts share a key (Xiao et al., 2008).
+
+    An edit spoils at most ``width`` n-grams, and the width is such that a padded text has more
+    than all its edits can spoil. So the least n-gram that two similar texts have in common comes,
+    in both, after no more than the spoilt ones.
+    """
+    width = int(1 / max(1 - similarity, 1 / _WIDEST_GRAM))
+    padding = "\n" * (width - 1)
 
-def _sketch(batch: pa.RecordBatch) -> Columns:
-    """Each line's document, number, SimHash and name. The last two identify its normal form."""
-    split = pc.split_pattern(batch["text"], "\n")
-    counts = split.value_lengths().to_numpy()
-    offsets, points = fold(split.flatten(), _normal_character)
-    filled = np.diff(offsets) > 0
-    offsets = offsets[np.append(filled, True)]
-    names = [xxhash.xxh3_64_intdigest(points[a:b]) | 1 for a, b in pairwise(offsets.tolist())]
-    doc, line = np.repeat(batch["doc_id"].to_numpy(), counts), ranges(0, counts)
-    return doc[filled], line[filled], simhashes(offsets, points), np.array(names, np.uint64)
+    def least(text: str) -> np.ndarray:
+        points = np.frombuffer(f"{padding}{text}{padding}".encode("utf-32-le"), "<u4")
+        edits = int(len(text) / similarity) - len(text) + 1
+        return np.unique(mix(rolling_hash(points, width)).view(np.int64))[: width * edits + 1]
 
+    @F.arrow_udf("array<long>")
+    def keys(lines: pa.Array) -> pa.Array:
+        return pa.array([*map(least, lines.to_pylist())], pa.list_(pa.int64()))
 
-def _is_repeat(
-    doc: np.ndarray, line: np.ndarray, simhash: np.ndarray, name: np.ndarray
-) -> np.ndarray:
-    order = np.lexsort([line, doc, simhash, name])
-    offsets = np.union1d(run_offsets(name[order]), run_offsets(simhash[order]))
-    first = np.empty_like(order)
-    first[order] = np.repeat(order[offsets[:-1]], np.diff(offsets))
-    return (doc != doc[first]) | (line != line[first])
+    return texts.select(F.explode(keys.asNondeterministic()("text")).alias("key"), "node")
 
 
 def _chosen_lines(
     texts: pa.Array, numbers: pa.ListArray
-) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lines of all texts, the texts' offsets in them, and the places of the numbered ones."""
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+    """The lines of all texts, the texts' offsets in them, the places of the numbered ones, and
+    for each number whether its text has such a line."""
     split = pc.split_pattern(texts, "\n")
     offsets, (by_text, numbers) = split.offsets.to_numpy().astype(np.int64), from_lists(numbers)
     rows = owners_of(by_text)
     places = offsets[rows] + numbers
-    return split.flatten(), offsets, places[places < offsets[rows + 1]]
-
-
-def _bands(docs: DataFrame, size: int, copies: DataFrame, similarity: float) -> DataFrame:
-    """The ``shared_bands`` of all lines but the exact copies."""
+    exists = places < offsets[rows + 1]
+    return split.flatten(), offsets, places[exists], exists
 
-    def sketch(batch: pa.RecordBatch) -> Columns:
-        lines, offsets, copied = _chosen_lines(batch["text"], batch["numbers"])
-        firsts = np.delete(np.arange(len(lines)), copied)
-        rows = owners_of(offsets)[firsts]
-        owners, keys = band_keys(*fold(lines.take(firsts), _normal_character), similarity)
-        return batch["doc_id"].to_numpy()[rows][owners], (firsts - offsets[rows])[owners], keys
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in sliced(batches, _BAND_BATCH_BYTES):
-            yield [*map(np.concatenate, zip(*map(sketch, sliced([batch], _BAND_SKETCH_BYTES))))]
-
-    return shared_bands(attach(docs, _by_document(copies, "numbers")), size, keyed)
-
-
-def _line_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
-    """The normal form of the lines at some places."""
+def _line_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``node`` and normal form of some lines."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches):
-            lines, offsets, chosen = _chosen_lines(batch["text"], batch["numbers"])
-            rows = np.searchsorted(offsets, chosen, side="right") - 1
-            cuts, points = fold(lines.take(chosen), _normal_character)
+            split, _, chosen, exists = _chosen_lines(batch["text"], batch["line_no"])
+            cuts, points = fold(split.take(chosen), _normal_character)
             joined = str(points, "utf-32-le")
-            texts = pa.array(
-                [joined[a:b].rstrip() for a, b in pairwise(cuts.tolist())], pa.string()
-            )
-            columns = [batch["doc_id"].take(rows), chosen - offsets[rows], texts]
-            yield pa.record_batch(columns, ["doc_id", "line_no", "text"])
-
-    rows = attach(docs, _by_document(places, "numbers"), "inner")
-    return rows.mapInArrow(pick, "doc_id long, line_no long, text string")
+            texts = pa.array([joined[a : b - 1] for a, b in pairwise(cuts.tolist())], pa.string())
+            nodes = from_lists(batch["node"])[1][exists]
+            yield pa.record_batch({"node": nodes, "text": texts}).filter(np.diff(cuts) > 0)
+
+    wanted = lines.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "node")).alias("lines"))
+    wanted = settle(wanted.select("doc_id", "lines.line_no", "lines.node"))
+    return attach(docs, wanted, "inner").mapInArrow(pick, "node long, text string")
 
 
 def _verify(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:

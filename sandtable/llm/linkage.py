@@ -31,6 +31,7 @@ def linked_groups(
     postings: DataFrame,
     may_link: Callable[[Traits, Traits], Column],
     verify: Callable[[DataFrame], DataFrame],
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """The ``component``, that is the least reachable node, of every ``node`` that has a link.
 
@@ -39,11 +40,13 @@ def linked_groups(
     Linked nodes must share a key, and at the first one their traits must pass ``may_link``.
 
     ``verify`` gets stored pairs ``(node, lower)`` and returns those that are linked. It never
-    gets a pair twice.
+    gets a pair twice. ``known`` holds the stored groups of links that were found beforehand.
     """
     waiting = _with_acquaintance(_distinct_lists(postings)).withColumn("component", F.col("node"))
     groups = waiting.select("node", "component").limit(0)
     tried = groups.toDF(*_ENDS)
+    if known is not None:
+        groups, waiting = known, _with_components(waiting.drop("component"), known)
     pivots = 0
     while not (lists := settle(_unfinished_lists(waiting))).isEmpty():
         members = settle(_with_pivots(waiting.join(lists, "key"), pivots))
@@ -52,12 +55,22 @@ def linked_groups(
             tried = tried.union(pairs.select(*_ENDS))
             groups = _connect(groups, pairs, verify)
         waiting = members.where(~F.col("is_pivot")).select("key", "node", "traits", "acquainted")
-        waiting = waiting.join(groups, "node", "left")
-        waiting = waiting.withColumn("component", F.coalesce("component", "node"))
+        waiting = _with_components(waiting, groups)
         pivots = max(pivots, 1) * PIVOT_GROWTH
     return groups
 
 
+def merged_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ``node`` and ``component`` after further links ``(node, lower)``, stored."""
+    links = links.select(*_ENDS).union(groups.where("node != component"))
+    return settle(components(links.withColumn("graph", F.lit(""))).select("node", "component"))
+
+
+def _with_components(postings: DataFrame, groups: DataFrame) -> DataFrame:
+    labelled = postings.join(groups, "node", "left")
+    return labelled.withColumn("component", F.coalesce("component", "node"))
+
+
 def _distinct_lists(postings: DataFrame) -> DataFrame:
     """The postings of the first key for each set of two or more nodes, with the node's
     ``previous`` such key."""
@@ -150,24 +163,19 @@ def _connect(
 ) -> DataFrame:
     """The groups after some stored pairs. Of many pairs, one per component is verified first,
     which mostly connects the ends of the others too and spares them their verification."""
-
-    def merged(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-        links = verify(pairs).select(*_ENDS).union(groups.where("node != component"))
-        return settle(components(links.withColumn("graph", F.lit(""))).select("node", "component"))
-
     if pairs.count() < MANY_PAIRS:
-        return merged(groups, pairs.select(*_ENDS))
+        return merged_groups(groups, verify(pairs.select(*_ENDS)))
     lot = F.min(F.struct(F.xxhash64(*_ENDS), *_ENDS)).alias("lot")
     ends = pairs.withColumn("component", F.explode("components"))
     first = settle(ends.groupBy("component").agg(lot).select("lot.node", "lot.lower").distinct())
-    groups = merged(groups, first)
+    groups = merged_groups(groups, verify(first))
 
     rest = pairs.join(first, _ENDS, "left_anti")
     for end in _ENDS:
         rest = rest.join(groups.toDF(end, f"of_{end}"), end, "left")
     apart = F.coalesce("of_node", "node") != F.coalesce("of_lower", "lower")
     rest = settle(rest.where(apart).select(*_ENDS))
-    return groups if rest.isEmpty() else merged(groups, rest)
+    return groups if rest.isEmpty() else merged_groups(groups, verify(rest))
 
 
 def with_both(pairs: DataFrame, items: DataFrame) -> DataFrame:

@@ -1,125 +1,276 @@
-"""MinHash bands of character n-grams, and finding the lines that share one.
+"""Bands of MinHashes that respect position, and finding the lines that share one.
 
-Lines whose n-gram sets have Jaccard similarity ``j`` share a band with probability
-``1 - (1 - j ** rows) ** bands``. Rewriting a fifth of a line in one place leaves ``j`` near 0.6,
-for which that is over 0.99. Edits that are scattered over a long line leave less in common.
+Edits keep the order of what they leave, so similar lines have their common n-grams in about the
+same places. A line is cut into four zones, and a band takes one MinHash from each of three. If
+those zones have the Jaccard similarities ``x``, ``y`` and ``z``, the band agrees with probability
+``x * y * z``. Unrelated lines that have a word or a phrase in common agree in one zone only.
+
+A band whose MinHashes are so common in the corpus that other lines would have it by chance takes
+further rows, as in the forest of Bawa et al. (2005). That keeps a line's false pairs few.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from sandtable.llm.arrays import GOLDEN, mix, offsets_of, ranges, reduce_segments, run_offsets
+from sandtable.llm.corpus import settle
+from sandtable.llm.exchange import PACKED, Columns, Exchange
+from sandtable.llm.texts import utf8
 
-from sandtable.llm.arrays import (
-    GOLDEN,
-    factorize,
-    mix,
-    offsets_of,
-    ranges,
-    rolling_hash,
-    run_offsets,
-)
-from sandtable.llm.exchange import Columns, Exchange
-
-# From this length of the longer line on: the n-grams' width, a band's rows, and the bands.
+# From this length of the longer line on, the n-grams have this width.
 # Short lines need short n-grams to survive an edit; long ones would share those by chance.
-LEVELS = (
-    (0, 2, 4, 96),
-    (20, 3, 5, 96),
-    (40, 4, 4, 48),
-    (70, 5, 4, 40),
-    (150, 6, 4, 40),
-    (500, 8, 4, 40),
-    (2000, 12, 3, 96),
-)
+LEVELS = ((0, 2), (20, 3), (40, 4), (70, 5), (200, 6), (500, 8), (2000, 12))
+ZONES, ROWS, BINS = 4, 3, 12
 CROWD = 32
 
-_BYTES_PER_ENTRY = 6
-_VALUES_AT_ONCE = 1 << 15
+# For each row that a band may take, its place among a level's MinHashes. The first rows come from
+# the band's own zones, the next from the fourth zone, and the rest from the bins beside those.
+_BANDS = np.array(
+    [
+        [
+            zone * BINS + (first + turn * zone + beside) % BINS
+            for beside in range(2)
+            for zone in (*zones, *set(range(ZONES)).difference(zones))
+        ]
+        for turn, zones in enumerate(combinations(range(ZONES), ROWS))
+        for first in range(BINS)
+    ]
+).T
+_STARTS = np.array([start for start, _ in LEVELS])
+_COUNTERS = 1 << 12
+_SPARE_BITS = 6
+_LEVEL_BYTES = 2 * ZONES * BINS
+_PADDING = 16
+_EMPTY = np.iinfo(np.int64).max
+_PAIRED_AT_ONCE = 3
 _KEY_MASK = (1 << 48) - 4
 # Flags in a key's last bits: it is crowded, and the entry was sent elsewhere for that.
 _CROWDED, _SPREAD = 1, 2
 
 
-def band_keys(offsets: np.ndarray, points: np.ndarray, similarity: float) -> Columns:
-    """Numbers of folded lines and their keys, at each level that a similar line may have."""
+def signatures(offsets: np.ndarray, points: np.ndarray, similarity: float) -> pa.Array:
+    """The MinHashes of each non-empty folded line, at each level that a similar line may have."""
     sizes = np.diff(offsets)
-    lines, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    ends = [level[0] for level in LEVELS[1:]] + [np.inf]
-    for (start, width, rows, bands), end in zip(LEVELS, ends):
-        chosen = np.flatnonzero((sizes > start * similarity) & (sizes <= end))
-        step = _VALUES_AT_ONCE // (rows * bands)
-        for some in (chosen[at : at + step] for at in range(0, len(chosen), step)):
-            grams = _ring_grams(points, offsets[some], sizes[some], width)
-            key = np.arange(bands, dtype=np.uint64)
-            for row in np.split(_signatures(sizes[some], grams, rows * bands), rows, axis=1):
-                key = mix(key + row)
-            lines.append(np.repeat(some, bands))
-            keys.append(key.ravel().view(np.int64) & _KEY_MASK)
-    return np.concatenate(lines), np.concatenate(keys)
-
-
-def _ring_grams(
-    points: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
-) -> np.ndarray:
-    """The hash of the n-gram at each character. A line's end is followed by its start."""
-    cuts, places = offsets_of(sizes + width - 1), ranges(starts, sizes + width - 1)
-    steps = np.arange(width - 1)
-    places[(cuts[:-1] + sizes)[:, None] + steps] = starts[:, None] + steps % sizes[:, None]
-    return mix(rolling_hash(points.take(places), width).take(ranges(cuts[:-1], sizes)))
-
-
-def _signatures(sizes: np.ndarray, grams: np.ndarray, bins: int) -> np.ndarray:
-    """Each line's MinHashes, by the method of Dahlgaard et al. (2017): its n-grams are thrown
-    into bins until none is empty, and a bin keeps the least hash of the earliest throw."""
-    empty = np.iinfo(np.int64).max
-    least = np.full((len(sizes), bins), empty)
-    starts, throws = offsets_of(sizes)[:-1], -(-2 * bins // sizes)
-    waiting, turn = np.arange(len(sizes)), 0
-    while len(waiting):
-        line = np.repeat(waiting, throws[waiting])
-        throw, counts = ranges(turn * throws[waiting], throws[waiting]), sizes[line]
-        hashes = grams.take(ranges(starts[line], counts)) * np.repeat(mix(throw) | 1, counts)
-        hashes = (hashes >> 24).view(np.int64)
-        places = (hashes * bins >> 40) + np.repeat(line * bins, counts)
-        np.minimum.at(least.ravel(), places, hashes + np.repeat(throw << 40, counts))
-        waiting, turn = waiting[least[waiting].max(axis=1) == empty], turn + 1
-    return least.view(np.uint64)
-
-
-def shared_bands(
-    docs: DataFrame, size: int, keyed: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
-) -> DataFrame:
-    """Rows of ``key``, ``doc_id`` and ``line_no``, in which lines with a common band share a key.
-
-    ``keyed`` gives columns of documents, line numbers and band keys for texts of ``size`` bytes
-    in all. A key with a crowd of lines lists them all, and is not brought together.
+    lowest = np.searchsorted(_STARTS, sizes) - 1
+    highest = np.searchsorted(_STARTS * similarity, sizes) - 1
+    rows = offsets_of(highest - lowest + 1)
+    starts, eights = _eight_symbols(offsets, points)
+    least = np.empty((rows[-1], ZONES * BINS), np.uint16)
+    for level, (_, width) in enumerate(LEVELS):
+        if len(some := np.flatnonzero((lowest <= level) & (level <= highest))):
+            least[rows[some] + level - lowest[some]] = _minima(
+                eights, starts[some], sizes[some], width
+            )
+    buffers = pa.py_buffer((rows * _LEVEL_BYTES).astype(np.int32)), pa.py_buffer(least.tobytes())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
+
+
+def _eight_symbols(offsets: np.ndarray, points: np.ndarray) -> Columns:
+    """With a byte per character and zeros around each line: the lines' starts, and the eight
+    bytes from every place on."""
+    lines = len(offsets) - 1
+    stretches = np.full(2 * lines + 1, _PADDING)
+    stretches[1::2] = np.diff(offsets)
+    filled = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
+    symbols = np.zeros(len(filled), np.uint8)
+    symbols[filled] = (points + (points >> 8) * 31).astype(np.uint8)
+    eights = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=(1,))
+    return offsets_of(stretches)[1:-1:2], eights.copy()
+
+
+def _minima(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+    """One permutation hashing (Li et al., 2012): a zone's n-grams are thrown into bins, and each
+    bin keeps its least hash. An empty bin borrows from another."""
+    cuts = sizes[:, None] * np.arange(ZONES + 1) // ZONES
+    counts = np.diff(cuts).ravel() + 1
+    places = ranges((starts[:, None] + cuts[:, :-1]).ravel() - width // 2, counts)
+    hashes = eights.take(places)
+    if width > 8:
+        hashes = mix(hashes) + eights.take(places + width - 8)
+    else:
+        hashes &= np.uint64((1 << 8 * width) - 1)
+    hashes *= np.repeat(np.tile(mix(np.arange(ZONES) + ZONES * width) | 1, len(sizes)), counts)
+    hashes ^= hashes >> 32
+    hashes *= GOLDEN
+    hashes >>= 24
+    hashes = hashes.view(np.int64)
+    bins = hashes * BINS
+    bins >>= 40
+    bins += np.repeat(np.arange(len(counts)) * BINS, counts)
+    least = np.full((len(counts), BINS), _EMPTY)
+    np.minimum.at(least.ravel(), bins, hashes)
+    step = 1
+    while (empty := least == _EMPTY).any():
+        least, step = np.where(empty, np.roll(least, step, axis=1), least), 2 * step
+    return least.reshape(len(sizes), -1).astype(np.uint16)
+
+
+def _unpacked(lines: pa.RecordBatch) -> Columns:
+    """For each level of each line: the line's node, the level, its MinHashes and their counters."""
+    offsets, data = utf8(lines["signature"])
+    least, levels = data.view(np.uint16).reshape(-1, ZONES * BINS), np.diff(offsets) // _LEVEL_BYTES
+    level = ranges(np.searchsorted(_STARTS, lines["length"].to_numpy() + 1) - 1, levels)
+    counters = np.arange(ZONES * BINS, dtype=np.int32) * _COUNTERS + (least & _COUNTERS - 1)
+    counters += (level * ZONES * BINS * _COUNTERS).astype(np.int32)[:, None]
+    return np.repeat(lines["node"].to_numpy(), levels), level, least, counters
+
+
+def count_minima(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    """How many lines have each MinHash, in a row of a fixed number of counters per level."""
+    counts = np.zeros((len(LEVELS), ZONES * BINS * _COUNTERS), np.int64)
+    for batch in batches:
+        np.add.at(counts.ravel(), _unpacked(batch)[-1].ravel(), 1)
+    return counts
+
+
+@dataclass(frozen=True)
+class Rarity:
+    """The ``bits`` of information in each counted MinHash, and the bits that a band of each level
+    needs to be unlikely in any other line."""
+
+    bits: np.ndarray
+    needed: np.ndarray
+
+    @staticmethod
+    def of(counts: np.ndarray) -> "Rarity":
+        """From the result of ``count_minima`` for a whole corpus. A level with fewer lines than
+        counters says too little on what is rare, and its bands take no further rows."""
+        lines = np.maximum(counts[:, :_COUNTERS].sum(axis=1), 1)
+        bits = np.rint(np.log2(lines[:, None] / np.maximum(counts, 1)))
+        needed = np.where(lines > _COUNTERS, np.rint(np.log2(lines)) + _SPARE_BITS, 0)
+        return Rarity(bits.ravel().astype(np.int16), needed.astype(np.int16))
+
+    def band_keys(self, lines: pa.RecordBatch) -> Columns:
+        """The node and key of each band of some lines."""
+        node, level, least, counters = _unpacked(lines)
+        bits, count = self.bits.take(counters), _BANDS.shape[1]
+        bands = np.empty((len(least), count, ROWS + 1), np.uint16)
+        bands[:, :, ROWS], lacking = np.arange(count), self.needed[level, None]
+        for row, places in enumerate(_BANDS[:ROWS]):
+            bands[:, :, row], lacking = least.take(places, 1), lacking - bits.take(places, 1)
+        keys, lacking = mix(bands.view(np.uint64).ravel()), lacking.ravel()
+        common = np.flatnonzero(lacking > 0)
+        for places in _BANDS[ROWS:]:
+            further = common // count, places[common % count]
+            keys[common] = mix(keys[common] + least[further])
+            lacking[common] -= bits[further]
+            common = common[lacking[common] > 0]
+        return np.repeat(node, count), keys.view(np.int64) & _KEY_MASK
+
+
+def _corpus_counts(lines: DataFrame) -> np.ndarray:
+    """``count_minima`` of all lines, added up over the tasks in two steps."""
+    schema = "level long, counts binary"
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for level, counts in enumerate(count_minima(batches)):
+            if counts.any():
+                yield pa.record_batch({"level": [level], "counts": [counts.tobytes()]})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = Counter()
+        for batch in batches:
+            for level, counts in zip(batch["level"].to_pylist(), batch["counts"]):
+                totals[level] += np.frombuffer(counts.as_buffer(), np.int64)
+        for level, counts in totals.items():
+            yield pa.record_batch({"level": [level], "counts": [counts.tobytes()]})
+
+    counted = lines.mapInArrow(count, schema).repartition(F.pmod(F.xxhash64("counts"), F.lit(256)))
+    counted = counted.mapInArrow(add, schema).repartition("level").mapInArrow(add, schema)
+    totals = count_minima([])
+    for level, counts in settle(counted).collect():
+        totals[level] = np.frombuffer(counts, np.int64)
+    return totals
+
+
+def shared_bands(lines: DataFrame) -> DataFrame:
+    """What to compare among lines that have a ``node``, ``length`` and ``signature``.
+
+    A row has a ``node`` and either a ``lower`` node or a ``key``. Two lines with a common band
+    are such a pair or, if over three lines have the band, share a key. A node with keys is also
+    paired with the least node that it met. A band with a crowd of lines is not brought together.
     """
-    crowd = CROWD
-
-    def route(doc: np.ndarray, line: np.ndarray, key: np.ndarray) -> np.ndarray:
-        return mix(np.where(key & _SPREAD, key + (doc << 20) + line, key & _KEY_MASK))
-
-    def flag(doc: np.ndarray, line: np.ndarray, key: np.ndarray) -> Columns:
-        ordered = np.sort(key)
-        crowded = np.flatnonzero(np.isin(key, ordered[crowd:][ordered[crowd:] == ordered[:-crowd]]))
-        crowded = crowded[np.argsort(key[crowded], kind="stable")]
-        messengers = crowded[run_offsets(key[crowded])[:-1]]
-        key[crowded] |= _CROWDED | _SPREAD
-        key[messengers] &= ~_SPREAD
-        return doc, line, key
-
-    def gather(doc: np.ndarray, line: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
-        codes, examples = factorize(key & _KEY_MASK)
-        listed = (np.bincount(codes)[codes] > 1) | (key & _CROWDED > 0)
-        doc, line, key, codes = doc[listed], line[listed], key[listed], codes[listed]
-        # A complete list is named by its lines, so that the many bands of a pair count once.
-        names, crowded = np.zeros(len(examples), np.int64), key & _CROWDED > 0
-        np.add.at(names, codes, mix(mix(doc) * GOLDEN + mix(line)).view(np.int64))
-        names[codes[crowded]] = key[crowded] & _KEY_MASK
-        return pa.record_batch({"key": names[codes], "doc_id": doc, "line_no": line})
-
-    exchange = Exchange.sized(docs.sparkSession, size // _BYTES_PER_ENTRY, 3, route)
-    sent = exchange.send(docs, "doc_id", lambda batches: (flag(*some) for some in keyed(batches)))
-    return exchange.receive(sent, gather, "key long, doc_id long, line_no long").distinct()
+    lines = lines.select("node", "length", "signature")
+    counts, spark, crowd = _corpus_counts(lines), lines.sparkSession, CROWD
+    rarity, count = Rarity.of(counts), int(counts[:, :_COUNTERS].sum())
+    by_band = Exchange.sized(spark, count * _BANDS.shape[1], 2, _route)
+    by_node = Exchange.sized(spark, count * BINS, 3, lambda node, lower, key: mix(node))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            node, keys = rarity.band_keys(batch)
+            yield node, _flag_crowds(keys, crowd)
+
+    sent = by_band.send(lines, "node", entries)
+    met = by_band.receive(sent, lambda node, key: by_node.pack(_meet(node, key)), PACKED)
+    return by_node.receive(met, _once_each, "node long, lower long, key long")
+
+
+def _route(node: np.ndarray, key: np.ndarray) -> np.ndarray:
+    routes = key << 16
+    spread = np.flatnonzero(key & _SPREAD > 0)
+    routes[spread] = mix(key[spread] + mix(node[spread]).view(np.int64)).view(np.int64)
+    return routes
+
+
+def _frequent(keys: np.ndarray, times: int) -> np.ndarray:
+    """The places of all keys that occur more than so many times, and of a few others."""
+    ordered, slots = np.sort(keys), (1 << len(keys).bit_length() + 1) - 1
+    marked = np.zeros(slots + 1, bool)
+    marked[ordered[times:][ordered[times:] == ordered[:-times]] >> 2 & slots] = True
+    return np.flatnonzero(marked.take(keys >> 2 & slots))
+
+
+def _flag_crowds(keys: np.ndarray, crowd: int) -> np.ndarray:
+    """Spread the entries of crowded keys, but for one each that tells the key's own bucket."""
+    places = _frequent(keys, crowd)
+    places = places[np.argsort(keys[places], kind="stable")]
+    offsets = run_offsets(keys[places])
+    sizes = np.diff(offsets)
+    keys[places[np.repeat(sizes > crowd, sizes)]] |= _CROWDED | _SPREAD
+    keys[places[offsets[:-1]]] &= ~_SPREAD
+    return keys
+
+
+def _meet(node: np.ndarray, key: np.ndarray) -> Columns:
+    """A bucket's pairs, with key 0, and the members of its longer lists with the least of each."""
+    places = _frequent(key & _KEY_MASK, 1)
+    places = np.append(places[key[places] & _CROWDED == 0], np.flatnonzero(key & _CROWDED > 0))
+    places = places[np.argsort(key[places])]
+    node, key = node[places], key[places]
+    offsets = run_offsets(key & _KEY_MASK)
+    sizes = np.diff(offsets)
+    crowded = reduce_segments(np.bitwise_or, key, offsets) & _CROWDED > 0
+    # A complete list is named by its lines, so that the many bands of a group count once.
+    members = reduce_segments(np.add, mix(node).view(np.int64), offsets)
+    names = np.repeat(np.where(crowded, key[offsets[:-1]] & _KEY_MASK, members) | 1, sizes)
+    least = np.repeat(reduce_segments(np.minimum, node, offsets), sizes)
+    listed = np.repeat(crowded | (sizes > _PAIRED_AT_ONCE), sizes)
+    found = [(node[listed], least[listed], names[listed])]
+    node, key = node[~listed], key[~listed]
+    for step in range(1, _PAIRED_AT_ONCE):
+        left = np.flatnonzero(key[step:] == key[:-step])
+        ends = node[left], node[left + step]
+        found.append((np.maximum(*ends), np.minimum(*ends), np.zeros_like(left)))
+    return [*map(np.concatenate, zip(*found))]
+
+
+def _once_each(node: np.ndarray, lower: np.ndarray, key: np.ndarray) -> pa.RecordBatch:
+    rows, listed = pa.table({"node": node, "lower": lower, "key": key}), key != 0
+
+    def grouped(some: pa.Table, *names: str) -> pa.TableGroupBy:
+        return some.group_by(list(names), use_threads=False)
+
+    stars = grouped(rows.filter(listed & (lower < node)), "node").aggregate([("lower", "min")])
+    stars = stars.rename_columns({"lower_min": "lower"}).select(["node", "lower"])
+    pairs = pa.concat_tables([rows.filter(~listed).drop_columns("key"), stars])
+    parts = grouped(pairs, "node", "lower"), grouped(rows.filter(listed), "node", "key")
+    found = pa.concat_tables([part.aggregate([]) for part in parts], promote_options="default")
+    return pa.record_batch({name: found[name].combine_chunks() for name in rows.column_names})

@@ -4,7 +4,7 @@ Such hashes agree in most of their blocks (Manku et al., 2007). So there is one
 choice of that many blocks, and only hashes with the same key in some table are compared.
 """
 
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ CROWD = 32
 _GRAM = 4
 _ONE_PER_BYTE = np.uint64(0x0101010101010101)
 _BYTE_COUNTER_LIMIT = 255
+_CACHED_POINTS = 12_000
 _SPARE_KEY_BITS = 4
 # Flags beside an entry's table number: its key is crowded, and it was sent elsewhere for that.
 _CROWDED, _SPREAD, _FLAG_BITS = 1, 2, 2
@@ -27,12 +28,19 @@ def simhashes(offsets: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The SimHash of each non-empty segment of code points."""
     lengths = np.diff(offsets)
     padded = np.insert(points, np.repeat(offsets[1:], _GRAM - 1), 0)
-    hashes = mix(rolling_hash(padded, _GRAM)[padded[: 1 - _GRAM] != 0])
     # Eight bits are counted at once, one in each byte, over stretches too short to overflow it.
     stretches = -(-lengths // _BYTE_COUNTER_LIMIT)
-    starts = np.repeat(offsets[:-1], stretches) + ranges(0, stretches) * _BYTE_COUNTER_LIMIT
-    counters = [np.add.reduceat(hashes >> bit & _ONE_PER_BYTE, starts) for bit in range(8)]
-    ones = np.column_stack(counters).view(np.uint8).astype(np.int64)
+    padded_starts = offsets[:-1] + np.arange(len(lengths)) * (_GRAM - 1)
+    starts = np.repeat(padded_starts, stretches) + ranges(0, stretches) * _BYTE_COUNTER_LIMIT
+    cuts, counters = np.append(starts, len(padded)), np.empty((len(starts), 8), np.uint64)
+    for first, last in pairwise(run_offsets(starts // _CACHED_POINTS).tolist()):
+        part = padded[cuts[first] : cuts[last] + _GRAM - 1].astype(np.uint64)
+        hashes, within = mix(rolling_hash(part, _GRAM)), starts[first:last] - starts[first]
+        hashes[part[: len(hashes)] == 0] = 0
+        for bit in range(8):
+            counters[first:last, bit] = np.add.reduceat(hashes & _ONE_PER_BYTE, within)
+            hashes >>= 1
+    ones = counters.view(np.uint8).astype(np.int32)
     majority = 2 * reduce_segments(np.add, ones, offsets_of(stretches)) > lengths[:, None]
     return np.packbits(majority, axis=1).view(np.int64).ravel()
 

@@ -5,6 +5,7 @@ from itertools import combinations
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 from hypothesis import given
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 
 from sandtable.llm import edit_distance, line_dedup, minhash, simhash
 from sandtable.llm.arrays import mix, rolling_hash
+from sandtable.llm.texts import fold
 from tests.llm.corpora import ODD_ROWS, corpus, least_reachable, mutated, prose, with_clashes
 from tests.support.compare import assert_rows
 
@@ -98,6 +100,71 @@ def test_by_default_edit_similarity_alone_decides(spark):
     assert_rows(cleaned, brute_force(rows, 64, 0.8))
 
 
+def mistyped(chance, line, share):
+    """The line with deliberate typing errors in a share of its places."""
+    places = chance.sample(range(len(line)), int(share * len(line)))
+    return "".join(chance.choice("wxyz") if at in places else c for at, c in enumerate(line))
+
+
+def test_the_exact_mode_finds_links_that_leave_no_long_stretch_intact(spark):
+    chance = random.Random(9)
+    bases = [prose(chance, words) for words in (1, 2, 3, 5, 8, 12, 16, 25, 40) * 2]
+    lines = bases + [regex.sub("(....).", r"\1x", base) for base in bases]
+    lines += [mistyped(chance, base, share) for base in bases for share in (0.2, 0.3)]
+    chance.shuffle(lines)
+    rows = [(n, "\n".join(lines[n::5])) for n in range(5)] + ODD_ROWS
+    docs = corpus(spark, rows)
+    cleaned = line_dedup.remove_lines(docs, line_dedup.repeated_lines(docs, exact=True))
+    assert_rows(cleaned, brute_force(rows, 64, 0.8))
+
+
+def signed(lines):
+    offsets, folded = fold(pa.array(lines), str.lower)
+    signatures = minhash.signatures(offsets, folded, 0.8)
+    columns = [np.arange(len(lines)), np.diff(offsets) - 1, signatures]
+    return pa.record_batch(columns, ["node", "length", "signature"])
+
+
+@pytest.mark.parametrize(
+    "edit",
+    [
+        lambda chance, line: mistyped(chance, line, 0.1),
+        lambda chance, line: line[:40] + "x" * (len(line) // 5) + line[40 + len(line) // 5 :],
+        lambda chance, line: line[:40] + line[40 + len(line) // 5 :],
+    ],
+    ids=["scattered", "rewritten", "shortened"],
+)
+def test_similar_lines_share_a_band(edit):
+    chance, rarity = random.Random(10), minhash.Rarity.of(minhash.count_minima([]))
+    lines = [prose(chance, 25) for _ in range(500)]
+    before, after = (
+        set(zip(*rarity.band_keys(signed(some))))
+        for some in (lines, [edit(chance, line) for line in lines])
+    )
+    assert len({node for node, _ in before & after}) >= 0.95 * len(lines)
+
+
+def test_bands_of_common_grams_take_further_rows():
+    chance = random.Random(11)
+    lines = signed([prose(chance, 30, vocabulary=40) for _ in range(20_000)])
+
+    def shared_keys(counted):
+        _, keys = minhash.Rarity.of(minhash.count_minima(counted)).band_keys(lines)
+        return len(keys) - len(np.unique(keys))
+
+    assert shared_keys([lines]) < shared_keys([]) / 3
+
+
+def test_long_unlike_lines_with_the_same_grams_are_told_apart_by_their_beginnings():
+    chance = random.Random(12)
+    sentences = [prose(chance, 420) for _ in range(100)]
+    line, shuffled = " ".join(sentences), " ".join(chance.sample(sentences, len(sentences)))
+    assert len(line) > 200_000 and (plain_simhash(line) ^ plain_simhash(shuffled)).bit_count() <= 3
+    with patch.object(edit_distance, "distance", wraps=edit_distance.distance) as distance:
+        assert edit_distance.are_similar([(line, shuffled)], 0.8).tolist() == [False]
+    assert distance.call_count == 1 and len(distance.call_args.args[0]) < len(line) / 2
+
+
 def test_very_long_lines_very_many_lines_and_no_rows(spark):
     long = prose(random.Random(7), 100_000)
     docs = corpus(
