@@ -2,8 +2,12 @@
 
 from collections import Counter
 from hashlib import sha256
+from zlib import crc32
 
 import duckdb
+import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +82,34 @@ def test_held_out_toxic_documents_are_found(spark, samples):
     assert share(judged.where("toxic = 0"), "predicted = 0") >= 858 / 870
 
 
+@pytest.mark.parametrize(
+    ("job", "fold", "folds"),
+    [(jobs.identify_languages, 1, 3), (jobs.score_toxicity, 2, 4), (jobs.score_quality, 0, 5)],
+    ids=["languages", "toxicity", "quality"],
+)
+def test_held_out_labels_change_no_score(spark, samples, tmp_path, job, fold, folds):
+    def is_held_out(doc_id):
+        return crc32(str(doc_id).encode()) % folds == fold
+
+    false_labels = {"documents": {"lang": "xx"}, "labels": {"toxic": 1, "quality": 0}}
+    for name, falsified in false_labels.items():
+        table = pq.read_table(samples / "sf0.001" / f"{name}.parquet")
+        rows = [row | falsified if is_held_out(row["doc_id"]) else row for row in table.to_pylist()]
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), tmp_path / f"{name}.parquet")
+    expected = job(spark, str(samples / "sf0.001")).toArrow()
+    assert all(row["held_out"] == is_held_out(row["doc_id"]) for row in expected.to_pylist())
+    assert_rows(job(spark, str(tmp_path)), expected, 1e-5)
+
+
+def test_the_nearest_embeddings_are_mostly_those_of_brute_force(spark, folder):
+    table = pq.read_table(f"{folder}/embeddings.parquet").to_pydict()
+    units = np.array(table["embedding"]) / np.linalg.norm(table["embedding"], axis=1, keepdims=True)
+    ids, order = np.array(table["vec_id"]), np.argsort(3 * np.eye(len(units)) - units @ units.T)
+    true = {(a, b) for a, others in zip(ids, ids[order[:, :5]]) if a % 50 == 0 for b in others}
+    found = tuples(jobs.nearest_embeddings(spark, folder).select("query_id", "vec_id"))
+    assert len(found) == len(true) and len(true.intersection(found)) >= 0.9 * len(true)
+
+
 def test_the_pipeline_gives_the_tokens_of_a_mix_without_copies(spark, folder):
     encoded, vocabulary = corpus_pipeline.run(spark, folder).toArrow(), recipe.vocabulary()
     texts = dict(tuples(recipe.read(spark, folder, "documents").select("doc_id", "text")))

@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +108,43 @@ def test_the_kernel_counts_common_subsequences():
     assert features @ features.T == pytest.approx(expected, abs=1e-5)
 
 
+def plain_score(text, coefficients, bias, calibration):
+    """The score of a text, from the kernel's definition."""
+
+    def value(word):
+        own = plain_features(word.rstrip("."))
+        return sum(
+            coefficient * weight * own.get(letters, 0)
+            for landmark, coefficient in coefficients.items()
+            for letters, weight in plain_features(landmark).items()
+        )
+
+    def logistic(x):
+        return 1 / (1 + math.exp(-x))
+
+    whole = [sentence.split() for sentence in text.replace(". ", ".\n").split("\n")]
+    parts = [set(words[at : at + 12]) for words in whole for at in range(0, len(words), 12)]
+    margins = sorted((bias + sum(map(value, words)) for words in parts), reverse=True)
+    counted = [max(margin, -0.8) for margin in (margins + [-1] * 6)[:6]]
+    counted += [margin for margin in margins[6:] if margin > 0]
+    sizes = sum(logistic(4 * m) for m in counted), min(sum(m <= 0 for m in margins) or 1, 128)
+    return logistic(np.dot(calibration, [*map(math.log, sizes), 1]))
+
+
+def test_scores_follow_from_the_kernel_of_every_sentence(spark):
+    coefficients, calibration = dict(zip(INSULTS, (2.0, 1.5, 0.7))), np.array([2.0, -0.5, 0.3])
+    kernel, chance = SubsequenceKernel((3, 4), 2, 0.5), random.Random(9)
+    vector = kernel.combine(pa.array(INSULTS), np.array([*coefficients.values()]))
+    slots = np.flatnonzero(vector)
+    made = toxicity.ToxicityModel(kernel, slots, vector[slots], -1.0, calibration)
+    rows = [
+        (n, " ".join([sentences(chance, count, insult)] * times))
+        for n, (insult, count, times) in enumerate(product([None, *INSULTS], (1, 4, 20), (1, 9)))
+    ]
+    expected = [(n, plain_score(text, coefficients, -1.0, calibration)) for n, text in rows]
+    assert_rows(toxicity.score(corpus(spark, rows), made).select("doc_id", "score"), expected, 1e-4)
+
+
 def test_the_machine_finds_the_widest_margin():
     weights, bias = svm.fit_svm(np.array([[-9.0], [1.0], [3.0], [20.0]]), np.arange(4) > 1, 1e6)
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-3)
