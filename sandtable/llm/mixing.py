@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from sandtable.llm.corpus import WORD, settle, text_of, unit_hash
 from sandtable.operators.ordered import Total, numbered, running
 
+_QUEUE_ORDER = ["turn", "doc_id"]
+_USE = ["doc_id", "source", "size", "epoch", "through"]
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """The ``doc_id``, ``source`` and ``size`` in words of each document, stored.
@@ -63,31 +66,39 @@ def schedule(sized: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     ``position`` between 0 and 1, and ``step``, its rank from 1 in the training order.
 
     Each source cycles through its documents in one order fixed by ``seed``. Documents are
-    used whole, for as long as their middle lies within the target, so a source misses its target
-    by at most half a document. Empty documents are never used. Ties go to the smaller id.
+    used whole, for as long as they fit the target. The gap that is left is closed with others of
+    the last epoch, largest first, so a source misses its target by at most half of any document
+    that this epoch leaves out. Empty documents are never used. Ties go to the smaller id.
     """
     # A source of n documents is summed in sqrt(n) chunks, so that no task gets all of it.
     chunks = targets.select("source", F.ceil(F.sqrt("documents")).alias("chunks"))
     shuffled = _by_source(sized.where(F.col("size") > 0), chunks).withColumns(
         {"turn": unit_hash("doc_id", F.lit(seed)), "queue": F.struct("source")}
     )
-    chunk = F.floor(F.col("turn") * F.col("chunks"))
-    queued = running(shuffled, ["queue"], chunk, ["turn", "doc_id"], through=Total("size"))
-
-    demands = targets.withColumn("integral", _running_integral())
+    shuffled = shuffled.withColumn("chunk", F.floor(F.col("turn") * F.col("chunks")))
+    queued = running(shuffled, ["queue"], "chunk", _QUEUE_ORDER, through=Total("size"))
+    queued = settle(_by_source(queued, targets.select("source", "source_size", "target")))
+
+    last = F.floor((F.col("target") - F.col("through")) / F.col("source_size")).cast("int")
+    fitting = queued.where(last >= 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), last)))
+    uses = fitting.select(*_USE).union(_gap_fillers(queued).select(*_USE))
+    uses = _by_source(uses, targets.withColumn("integral", _running_integral()))
     middle = F.col("through") - F.col("size") / 2
-    epochs = F.ceil((F.col("target") - middle) / F.col("source_size")).cast("int")
-    uses = _by_source(queued, demands).where(middle < F.col("target"))
-    uses = uses.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
     served = (middle + F.col("epoch") * F.col("source_size")) / F.col("target")
     placed = uses.select("doc_id", "source", "size", "epoch", _moment(served).alias("position"))
     return numbered(settle(placed), ["position", "doc_id", "epoch"], "step")[0]
 
 
-def in_training_order(docs: DataFrame, uses: DataFrame) -> DataFrame:
-    """The rows of ``docs``, once per use in a ``schedule``, range-sorted by position."""
+def in_training_order(docs: DataFrame, uses: DataFrame, step_as: str | None = None) -> DataFrame:
+    """The rows of ``docs``, once per use in a ``schedule``, range-sorted by position.
+
+    With ``step_as``, each row gets its step in a column of that name, in place of any it had.
+    """
     rows = docs.select("doc_id", F.struct("*").alias("row")).dropDuplicates(["doc_id"])
-    return rows.join(uses.select("doc_id", "step"), "doc_id").orderBy("step").select("row.*")
+    rows = rows.join(uses.select("doc_id", "step"), "doc_id").orderBy("step")
+    if step_as:
+        rows = rows.withColumn("row", F.col("row").withField(step_as, F.col("step")))
+    return rows.select("row.*")
 
 
 def usage(sized: DataFrame, targets: DataFrame, uses: DataFrame) -> DataFrame:
@@ -104,6 +115,62 @@ def _by_source(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFra
     return rows.join(facts, F.col("source").eqNullSafe(F.col("of_source")), how).drop("of_source")
 
 
+def _gap_fillers(queued: DataFrame) -> DataFrame:
+    """The documents that are taken out of turn at the end of each source's last ``epoch``.
+
+    They are chosen from a count per size. A gap is smaller than the document that did not fit, so
+    a source has fewer such counts than twice that document's words.
+    """
+    rest, size = F.col("target") % F.col("source_size"), F.col("size")
+    unused = queued.where(F.col("through") > rest)
+    gaps = unused.groupBy("queue").agg(F.max(rest - F.col("through") + size).alias("gap"))
+    stock = unused.groupBy("queue", "size").count().join(gaps, "queue")
+    stock = stock.where(size < 2 * F.col("gap")).groupBy("queue", "gap")
+    stock = stock.agg(F.sort_array(F.collect_list(F.struct("size", "count")), False).alias("stock"))
+    picks = settle(stock.select("queue", F.inline(_closest_fill(F.col("stock"), F.col("gap")))))
+
+    offered = unused.join(picks, ["queue", "size"])
+    offered = running(offered, ["queue", "size"], "chunk", _QUEUE_ORDER, words=Total("size"))
+    return offered.where(F.col("words") <= F.col("wanted") * size).withColumns(
+        {
+            "epoch": F.round((F.col("target") - rest) / F.col("source_size")).cast("int"),
+            "through": F.round(rest - F.col("gap")).cast("long") + F.col("words"),
+        }
+    )
+
+
+def _closest_fill(stock: Column, gap: Column) -> Column:
+    """How many documents are ``wanted`` of each ``size``, with the ``gap`` before them.
+
+    Sizes come in descending order, and each gives as many documents as fit. Ending with one
+    document too many is preferred where that comes closer.
+    """
+
+    def take(state: Column, offer: Column) -> Column:
+        size, short = offer["size"], state["short"]
+        fitting = F.least(offer["count"], F.floor(short["miss"] / size))
+
+        def taking(wanted: Column) -> Column:
+            pick = F.struct(size.alias("size"), wanted.alias("wanted"), short["miss"].alias("gap"))
+            picks = F.when(wanted > 0, F.array_append(short["picks"], pick))
+            return fill(F.abs(short["miss"] - wanted * size), picks.otherwise(short["picks"]))
+
+        excess = (fitting + 1) * size - short["miss"]
+        closer = (fitting < offer["count"]) & (excess < state["over"]["miss"])
+        over = F.when(closer, taking(fitting + 1)).otherwise(state["over"])
+        return F.struct(taking(fitting).alias("short"), over.alias("over"))
+
+    def fill(miss: Column, picks: Column) -> Column:
+        return F.struct(miss.alias("miss"), picks.alias("picks"))
+
+    def better(state: Column) -> Column:
+        short, over = state["short"], state["over"]
+        return F.when(over["miss"] < short["miss"], over).otherwise(short)["picks"]
+
+    empty = fill(gap, F.array().cast("array<struct<size long, wanted long, gap double>>"))
+    return F.aggregate(stock, F.struct(empty.alias("short"), empty.alias("over")), take, better)
+
+
 def _running_integral() -> Column:
     """The area under ``weights`` up to each of its moments, which are one unit apart."""
     weights = F.col("weights")

@@ -1,11 +1,14 @@
-"""Targets and training positions, against figures worked out by hand."""
+"""Targets and training positions, against figures worked out by hand and a plain version."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from sandtable.llm import mixing, recipe
+from sandtable.llm.corpus import unit_hash
 from sandtable.session import small_table
 from tests.llm.corpora import ODD_ROWS, corpus, with_clashes
 from tests.support.compare import assert_rows, plan_of, records, tuples
@@ -51,6 +54,61 @@ def test_words_are_served_as_the_schedules_demand_them(spark):
     assert_rows(again, [tuple(use.values()) for use in uses])
 
 
+def plain_targets(sizes):
+    """Shares of 5, 2 and 1 of one and a half corpora, none above twice its source."""
+    names = sorted(sizes, key=lambda name: (name is None, name))
+    weights, full = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}, {}
+    while True:
+        spare = Fraction(3, 2) * sum(sizes.values()) - sum(full.values())
+        level = spare / sum(weights[name] for name in names if name not in full)
+        shares = {name: level * weights[name] for name in names if name not in full}
+        if not (over := [name for name in shares if shares[name] > 2 * sizes[name]]):
+            return full | shares
+        full |= {name: 2 * sizes[name] for name in over}
+
+
+def plain_uses(queue, target):
+    """The ids that one source gives, in order, from its queue of ids and sizes."""
+    epochs, gap = divmod(target, sum(size for _, size in queue))
+    taken, unused, overshoots = [doc_id for doc_id, _ in queue] * epochs, list(queue), []
+    while unused[0][1] <= gap:
+        doc_id, size = unused.pop(0)
+        taken, gap = [*taken, doc_id], gap - size
+    for doc_id, size in sorted(unused, key=lambda doc: -doc[1]):
+        if size <= gap:
+            taken, gap = [*taken, doc_id], gap - size
+        else:
+            overshoots.append((size - gap, [*taken, doc_id]))
+    return min([(gap, taken), *overshoots], key=lambda choice: choice[0])[1]
+
+
+def test_the_mix_matches_a_plain_version(spark):
+    chance = random.Random(4)
+    names = ["hot"] * 12 + [None, *"abcdefghijklmnopqrstuvwxyz"]
+    lengths = [1, 3, 3, 8, 8, 8, 21, 40, 40, 77, 300, 2000]
+    rows = [(n, "w " * chance.choice(lengths), chance.choice(names)) for n in range(700)]
+    docs = corpus(spark, rows, SOURCED)
+
+    _, targets, uses = recipe.curriculum(docs)
+
+    queues, used = defaultdict(list), defaultdict(list)
+    for doc_id, text, source in tuples(docs.orderBy(unit_hash("doc_id", F.lit(0)))):
+        queues[source].append((doc_id, len(text.split())))
+    for source, doc_id in tuples(uses.orderBy("step").select("source", "doc_id")):
+        used[source].append(doc_id)
+    wanted = plain_targets({name: sum(dict(queue).values()) for name, queue in queues.items()})
+    assert_rows(targets.select("source", "target"), [(k, float(v)) for k, v in wanted.items()])
+    assert used == {name: plain_uses(queue, wanted[name]) for name, queue in queues.items()}
+
+
+def test_small_documents_close_the_gap_that_a_very_long_one_leaves(spark):
+    rows = [(n, "w " * (10 if n % 101 else 9000), f"s{n // 101}") for n in range(505)]
+    sized = mixing.measure(corpus(spark, rows, SOURCED))
+    schedules = small_table(spark, [(f"s{n}", [1.0]) for n in range(5)], SCHEDULES)
+    uses = mixing.schedule(sized, mixing.set_targets(sized, schedules, 0.0983))
+    assert tuples(uses.groupBy("source").sum("size").drop("source")) == [(980,)] * 5
+
+
 def test_odd_rows_and_the_training_order(spark):
     rows = [(*row, "odd") for row in ODD_ROWS] + [(1, "w " * 200_000, None), (2, None, "void")]
     docs = with_clashes(corpus(spark, rows, SOURCED))
@@ -66,6 +124,8 @@ def test_odd_rows_and_the_training_order(spark):
     assert ordered.dtypes == docs.dtypes
     assert tuples(ordered.select("doc_id")) == tuples(uses.orderBy("step").select("doc_id"))
     assert "rangepartitioning" in plan_of(ordered)
+    stepped = mixing.in_training_order(docs, uses, step_as="text")
+    assert_rows(stepped.select("doc_id", "text"), tuples(uses.select("doc_id", "step")))
 
 
 def test_no_rows_and_a_budget_that_cannot_be_met(spark):
