@@ -3,7 +3,11 @@
 import base64
 import gzip
 import hashlib
+import html
+import io
 import json
+import random
+from http.client import parse_headers
 
 import pytest
 from hypothesis import given
@@ -12,7 +16,7 @@ from hypothesis import strategies as st
 from sandtable.llm import warc
 from sandtable.llm.html_text import read_page
 from sandtable.llm.warc_format import digest_matches, read_records
-from tests.llm.corpora import corpus, with_clashes
+from tests.llm.corpora import corpus, prose, with_clashes
 from tests.support.compare import assert_rows, plan_of, records
 
 ARCHIVES = "path string, content binary"
@@ -66,6 +70,49 @@ def test_a_response_gives_linked_records_that_can_be_read_back(spark, tmp_path):
     assert text.block.decode() == conversion["block"]
 
 
+def sha1_of(data):
+    return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
+
+
+def plain_records(folder):
+    """The headers and block of each written record, read with the standard library alone."""
+    stream = io.BytesIO(b"".join(gzip.decompress(f.read_bytes()) for f in folder.glob("*/*.gz")))
+    while version := stream.readline():
+        headers = parse_headers(stream)
+        yield headers, stream.read(int(headers["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+
+
+def test_known_texts_come_back_through_every_coding_and_an_independent_reader(spark, tmp_path):
+    chance, members, expected = random.Random(12), [], {}
+    for number in range(60):
+        lines = [f"{prose(chance, 9)} <é> & ü" for _ in range(number % 5)] + ["WARC/1.1"]
+        charset = chance.choice(["utf-8", "latin-1", "utf-16"])
+        payload = "".join(f"<p>{html.escape(line)}</p>" for line in lines).encode(charset)
+        http = f"Content-Type: text/html; charset={charset}"
+        if number % 2:
+            payload, http = gzip.compress(payload), f"{http}\r\nContent-Encoding: gzip"
+        expected[f"<urn:test:{number}>"] = number, "\n".join(lines), sha1_of(payload)
+        if number % 3:
+            chunks = [payload[at : at + 37] for at in range(0, len(payload), 37)] + [b""]
+            payload = b"".join(b"%x\r\n%s\r\n" % (len(chunk), chunk) for chunk in chunks)
+            http += "\r\nTransfer-Encoding: chunked"
+        members.append(response(number, payload, http))
+    files = [("a", b"".join(members[:25])), ("b", b"".join(map(gzip.compress, members[25:])))]
+
+    warc.write_archives(warc.derive(corpus(spark, files, ARCHIVES)), str(tmp_path / "out"))
+
+    written = list(plain_records(tmp_path / "out"))
+    assert len(written) == 2 * len(expected)
+    assert all(headers["WARC-Block-Digest"] == sha1_of(block) for headers, block in written)
+    found = {(head["WARC-Refers-To"], head["WARC-Type"]): (head, block) for head, block in written}
+    for source, (number, text, digest) in expected.items():
+        (about, facts), (conversion, block) = found[source, "metadata"], found[source, "conversion"]
+        assert (block.decode(), json.loads(facts)["payload_digest"]) == (text, digest)
+        assert about["WARC-Concurrent-To"] == conversion["WARC-Record-ID"]
+        assert conversion["WARC-Target-URI"] == f"http://example.org/{number}"
+
+
 def test_codings_damage_and_odd_rows(spark):
     zipped = gzip.compress(b"<p>zipped")
     chunked = b"5\r\n%s\r\n%x;x\r\n%s\r\n0\r\n\r\n" % (zipped[:5], len(zipped) - 5, zipped[5:])
