@@ -1,5 +1,7 @@
 """A support vector machine on Nyström features, fitted to a sample that fits in memory."""
 
+import warnings
+
 import numpy as np
 
 _MAX_STEPS = 100
@@ -33,6 +35,8 @@ def fit_svm(features: np.ndarray, positive: np.ndarray, cost: float) -> tuple[np
         weights = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
         if loss(weights) > before * (1 - 1e-4):
             break
+    else:
+        _report_unsettled("support vector machine")
     return weights[:-1], float(weights[-1])
 
 
@@ -52,4 +56,11 @@ def fit_sigmoid(rows: np.ndarray, positive: np.ndarray) -> np.ndarray:
         weights += step / max(np.abs(step).max(), 1)
         if np.abs(step).max() < 1e-8:
             break
+    else:
+        _report_unsettled("calibration")
     return weights
+
+
+def _report_unsettled(fit: str) -> None:
+    message = f"the {fit} has not settled after {_MAX_STEPS} steps; its last weights are used"
+    warnings.warn(message, RuntimeWarning, stacklevel=3)

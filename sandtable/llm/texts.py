@@ -44,7 +44,11 @@ def from_utf8(offsets: np.ndarray, data: np.ndarray) -> pa.StringArray:
 
 
 def substrings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.StringArray:
-    """The texts at ascending byte ranges that do not overlap."""
+    """The texts at ascending byte ranges, which may overlap."""
+    if (starts[1:] < ends[:-1]).any():
+        halves = [substrings(data, starts[first::2], ends[first::2]) for first in (0, 1)]
+        places = np.arange(len(starts), dtype=np.int32)
+        return pa.concat_arrays(halves).take(places // 2 + places % 2 * len(halves[0]))
     cuts = np.append(np.column_stack([starts, ends]), len(data))
     return from_utf8(cuts, data).take(np.arange(len(starts)) * 2)
 

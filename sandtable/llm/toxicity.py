@@ -35,6 +35,7 @@ from sandtable.llm.texts import Words, sliced, substrings
 _BATCH_BYTES = 8 << 20
 _LONGEST_SENTENCE = 12
 _LONGEST_WORD_BYTES = 96
+_OVERLAP_BYTES = 24
 _SENTENCE_ENDS = np.frombuffer(b".!?", np.uint8)
 _PRIOR_TEXTS = 3
 _WORST_SENTENCES = 6
@@ -111,9 +112,10 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add each row's ``score`` from 0 to 1, and its worst ``sentence`` and ``word``.
 
     A text that is null or has no word is scored as an empty sentence, with a null ``sentence``
-    and ``word``. Sentences are judged in parts of 12 words, and words in parts of 96 bytes. A word
-    counts once per sentence, and ties go to the first. Only ``text`` is read, and repeated rows
-    get equal results. However long a text is, one more toxic sentence never lowers its score.
+    and ``word``. Sentences are judged in parts of 12 words, and words in parts of 96 bytes that
+    overlap by 24, so that no cut splits an insult in all parts. A word counts once per sentence,
+    and ties go to the first. Only ``text`` is read, and repeated rows get equal results. However
+    long a text is, one more toxic sentence never lowers its score.
     Input columns with the three names are replaced, and an empty table gives an empty result.
     """
 
@@ -150,13 +152,15 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _in_bounded_parts(words: Words) -> Words:
-    """Cut very long words, such as text without spaces, between two characters."""
-    parts = -((words.starts - words.ends) // _LONGEST_WORD_BYTES)
-    starts = np.repeat(words.starts, parts) + ranges(0, parts) * _LONGEST_WORD_BYTES
-    while (inside_character := words.data[starts] >> 6 == 0b10).any():
-        starts -= inside_character
-    ends, by_word = np.roll(starts, -1), offsets_of(parts)
+    """Cut very long words, such as text without spaces, into overlapping runs of characters."""
+    stride = _LONGEST_WORD_BYTES - _OVERLAP_BYTES
+    parts = np.maximum(-((words.starts + _OVERLAP_BYTES - words.ends) // stride), 1)
+    starts = np.repeat(words.starts, parts) + ranges(0, parts) * stride
+    ends, by_word = starts + _LONGEST_WORD_BYTES, offsets_of(parts)
     ends[by_word[1:] - 1] = words.ends
+    for cuts in (starts, ends):
+        while (inside_character := words.data[cuts] >> 6 == 0b10).any():
+            cuts -= inside_character
     return replace(words, starts=starts, ends=ends, offsets=by_word[words.offsets])
 
 

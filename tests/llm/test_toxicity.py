@@ -11,6 +11,7 @@ import pytest
 
 from sandtable.llm import svm, toxicity
 from sandtable.llm.string_kernel import SubsequenceKernel
+from sandtable.llm.texts import substrings
 from tests.llm.corpora import ODD_ROWS, corpus, prose, with_clashes
 from tests.support.compare import assert_rows, tuples
 
@@ -148,3 +149,20 @@ def test_scores_follow_from_the_kernel_of_every_sentence(spark):
 def test_the_machine_finds_the_widest_margin():
     weights, bias = svm.fit_svm(np.array([[-9.0], [1.0], [3.0], [20.0]]), np.arange(4) > 1, 1e6)
     assert (weights[0], bias) == pytest.approx((1, -2), abs=1e-3)
+
+
+def test_a_fit_that_does_not_settle_says_so(monkeypatch):
+    monkeypatch.setattr(svm, "_MAX_STEPS", 1)
+    rows, positive = np.array([[-9.0], [1.0], [3.0], [20.0]]), np.arange(4) > 1
+    with pytest.warns(RuntimeWarning, match="machine has not settled"):
+        svm.fit_svm(rows, positive, 1e6)
+    with pytest.warns(RuntimeWarning, match="calibration has not settled"):
+        svm.fit_sigmoid(rows, positive)
+
+
+def test_an_insult_is_seen_whole_at_any_place_in_text_without_spaces():
+    for filler, place in product("zé漢", range(200)):
+        words = toxicity._words(pa.array([f"{filler * place}snarfwit{filler * (200 - place)}"]))
+        parts = substrings(words.data, words.starts, words.ends).to_pylist()
+        assert any("snarfwit" in part for part in parts)
+        assert all(len(part.encode()) < 100 for part in parts)
