@@ -38,14 +38,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return jaccard_join.drop_near_copies(docs, jaccard_join.find_near_copies(docs, 5, 0.8))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def mix_sources(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, step_as: str | None = None
+) -> DataFrame:
     """Give each document as often as the curriculum uses it, sorted by training position.
 
     A null source is a source of its own, and repeated rows are one document. Documents without
-    words and rows without an id are not used.
+    words and rows without an id are not used. ``step_as`` names a column for each row's step.
     """
     _, _, uses = recipe.curriculum(docs)
-    return mixing.in_training_order(docs, uses)
+    return mixing.in_training_order(docs, uses, step_as)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,14 +68,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result as Parquet for the next.
 
-    Spark reads files in any order, so each row's file and place in the sorted mix are passed on
-    to the last stage as ``training_order``.
+    Spark reads files in any order, so each row's step in the mix, from 1, is passed on to the last
+    stage as ``training_order``. It replaces an input column of that name.
     """
     docs = recipe.read(spark, sf_dir, "documents")
-    *earlier, (_, last) = STAGES
-    for _, stage in earlier:
+    for _, stage in STAGES:
+        options = {"step_as": "training_order"} if stage is mix_sources else {}
         with temporary(spark, keep_last=True):
-            docs = settle(stage(spark, docs, sf_dir))
-    file = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("file")
-    ordered = docs.withColumn("training_order", F.struct(file, "_metadata.row_index"))
-    return settle(last(spark, ordered, sf_dir))
+            docs = settle(stage(spark, docs, sf_dir, **options))
+    return docs

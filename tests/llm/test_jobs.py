@@ -117,7 +117,8 @@ def test_the_pipeline_gives_the_tokens_of_a_mix_without_copies(spark, folder):
     decoded = vocabulary.decode(encoded["token_ids"].combine_chunks()).to_pylist()
     assert decoded == [texts[doc_id].encode() for doc_id in used]
     assert len(set(decoded)) == len(set(used)) > 500 and max(Counter(used).values()) == 2
-    places = [tuple(place.values()) for place in encoded["training_order"].to_pylist()]
+    places = encoded["training_order"].to_pylist()
+    assert sorted(places) == list(range(1, len(used) + 1))
     sources = [source for _, source in sorted(zip(places, encoded["source"].to_pylist()))]
     half = len(sources) // 2
     assert sources[:half].count("src0") > sources[half:].count("src0")
