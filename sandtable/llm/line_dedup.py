@@ -66,13 +66,14 @@ def repeated_lines(
     """
     if not 0 < similarity <= 1:
         raise ValueError("similarity must be above 0 and at most 1")
+    radius = _CLOSE_BITS if max_distance is None else max_distance
 
     def may_link(a: Traits, b: Traits) -> Column:
         lengths = a["length"], b["length"]
         alike = F.least(*lengths) / F.greatest(*lengths) >= similarity
-        if max_distance is None:
-            return alike
-        return alike & (F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= max_distance)
+        # Long lines of one language often share SimHash blocks, although they are many bits apart.
+        close = F.bit_count(a["simhash"].bitwiseXOR(b["simhash"])) <= radius
+        return alike & (close | ~a["by_blocks"])
 
     def verify(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, texts).mapInArrow(lambda rows: _verify(rows, similarity), _PAIRS)
@@ -81,18 +82,19 @@ def repeated_lines(
     lines = settle(_sketches(docs, similarity))
     copies = settle(_later_lines(lines, ["name", "simhash"]))
     firsts = lines.join(copies, "node", "left_anti")
-    traits = lines.select("node", F.struct("length", "simhash").alias("traits"))
+    by_blocks, by_grams = (F.lit(flag).alias("by_blocks") for flag in (True, False))
+    traits = lines.select("node", F.struct("length", "simhash", by_grams).alias("traits"))
 
     pairs = empty_table(docs.sparkSession, _PAIRS)
     if exact:
         texts = settle(_line_texts(docs, firsts))
-        postings = settle(_surviving_grams(texts, similarity))
+        postings = settle(_surviving_grams(texts, similarity)).select("*", by_grams)
     else:
-        keys = settle(shared_keys(firsts, _CLOSE_BITS if max_distance is None else max_distance))
-        postings = settle(lookup(firsts, keys, "simhash").select("key", "node"))
+        keys = settle(shared_keys(firsts, radius))
+        postings = settle(lookup(firsts, keys, "simhash").select("key", "node", by_blocks))
         if max_distance is None:
             met = settle(shared_bands(firsts))
-            postings = postings.union(met.select("key", "node").dropna())
+            postings = postings.union(met.select("key", "node", by_grams).dropna())
             pairs = met.select("node", "lower").dropna()
             pairs = lookup(pairs, traits.toDF("node", "a"), "node")
             pairs = lookup(pairs, traits.toDF("lower", "b"), "lower")
@@ -102,7 +104,10 @@ def repeated_lines(
         texts = settle(_line_texts(docs, lookup(lines, needed, "node", "left_semi")))
 
     groups = merged_groups(pairs.toDF("node", "component").limit(0), verify(pairs))
-    postings = settle(lookup(_open_lists(postings, groups), traits, "node"))
+    # A line's block keys sort after its other keys, so lines that share both meet at the latter.
+    marked = F.col("traits").withField("by_blocks", F.col("by_blocks")).alias("traits")
+    postings = lookup(_open_lists(postings, groups), traits, "node")
+    postings = settle(postings.select("key", "node", marked))
     groups = linked_groups(postings, may_link, verify, groups)
     lost = copies.union(_later_lines(lookup(lines, groups, "node"), ["component"])).where("is_lost")
     numbers = F.sort_array(F.collect_set("line_no")).alias("line_numbers")

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from sandtable.llm import edit_distance, line_dedup, minhash, simhash
 from sandtable.llm.arrays import mix, rolling_hash
+from sandtable.llm.linkage import with_both
 from sandtable.llm.texts import fold
 from tests.llm.corpora import ODD_ROWS, corpus, least_reachable, mutated, prose, with_clashes
 from tests.support.compare import assert_rows
@@ -100,6 +101,24 @@ def test_by_default_edit_similarity_alone_decides(spark):
     assert_rows(cleaned, brute_force(rows, 64, 0.8))
 
 
+@patch.object(simhash, "CROWD", 2)
+def test_lines_that_only_share_a_crowded_block_are_not_compared(spark):
+    chance = random.Random(9)
+    # Few words in any order give SimHashes that agree in most bits.
+    lines = [prose(chance, 150, vocabulary=12) for _ in range(120)]
+    nodes, keys = minhash.Rarity.of(minhash.count_minima([])).band_keys(signed(lines))
+    bands = {line: set(keys[nodes == n]) for n, line in enumerate(lines)}
+
+    def checked(pairs, texts):
+        both = with_both(pairs, texts)
+        for a, b in both.selectExpr("a.text", "b.text").collect():
+            assert bands[a] & bands[b] or (plain_simhash(a) ^ plain_simhash(b)).bit_count() <= 3
+        return both
+
+    with patch.object(line_dedup, "with_both", checked):
+        assert line_dedup.repeated_lines(corpus(spark, enumerate(lines))).isEmpty()
+
+
 def mistyped(chance, line, share):
     """The line with deliberate typing errors in a share of its places."""
     places = chance.sample(range(len(line)), int(share * len(line)))
