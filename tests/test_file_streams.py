@@ -2,19 +2,22 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from sandtable.plans import messages, streams
-from sandtable.sources.file_sink import FileWriter
+from sandtable.sources import file_sink
+from sandtable.sources.file_sink import FileWriter, write_batch
 from sandtable.sources.inputs import read_table
-from sandtable.sources.tree_stream import Scanner
+from sandtable.sources.tree_stream import Scanner, Shard
+from sandtable.sources.trees import dealt_by_size
 from sandtable.streaming import decoder
 from tests.support import messages as m
 from tests.support.compare import assert_rows, tuples
-from tests.support.faults import forget_last_commit, stop_before_publishing
+from tests.support.faults import Stopped, forget_last_commit, stop_before_publishing
 from tests.support.tables import land
 
 
@@ -101,3 +104,56 @@ def test_a_failed_batch_leaves_the_files_as_they_were(tmp_path):
         writer.write(parts(("b", 3, 1, b"fine"), ("../c", 3, 1, b"outside")))
     writer.abort([finished, None], 1)
     assert contents(tmp_path) == {"a": b"first"}
+
+
+def many_parts(spark, count):
+    columns = "concat('s', id % 7, '/', id) AS path", "1L AS revision", "1 AS part_no"
+    return spark.range(count).selectExpr(*columns, "binary(string(id)) AS content")
+
+
+def test_drafts_are_renamed_in_tasks_and_a_task_may_be_repeated(spark, tmp_path):
+    # The patch holds in this process only.
+    with patch.object(FileWriter, "commit", side_effect=AssertionError):
+        write_batch(many_parts(spark, 100), tmp_path.as_uri())
+    expected = {f"s{n % 7}/{n}": str(n).encode() for n in range(100)}
+    assert contents(tmp_path) == expected
+
+    writer = FileWriter(tmp_path.as_uri())
+    message = writer.write(parts(("a", 1, 1, b"once")))
+    writer.commit([message])
+    writer.commit([message])
+    assert contents(tmp_path) == expected | {"a": b"once"}
+
+
+def test_a_failed_job_discards_its_own_drafts_and_no_others(spark, tmp_path):
+    before = {"s0/0": b"old", "s0/_draft-of-another-job": b"theirs"}
+    land(tmp_path, before)
+
+    def fail_after_drafting(drafts):
+        assert drafts.count() == 20
+        raise Stopped
+
+    with patch.object(file_sink, "materialize", fail_after_drafting), pytest.raises(Stopped):
+        write_batch(many_parts(spark, 20), tmp_path.as_uri())
+    assert contents(tmp_path) == before
+
+
+def test_a_staged_session_is_listed_by_one_task():
+    shards, owners = [Shard(number, 12, "", "") for number in range(12)], set()
+    for client in range(100):
+        folder = ["staging", f"10.0.0.{client}_2026-03-08", "05-00.00"]
+        (shard,) = [shard for shard in shards if shard.lists(folder)]
+        assert shard.owns(folder) and shard.lists(folder[:1]) and shard.lists(folder[:2])
+        owners.add(shard.number)
+    assert len(owners) == 12
+
+
+def test_tasks_grow_with_the_bytes_to_read_and_not_with_small_files(spark):
+    cores = spark.sparkContext.defaultParallelism
+
+    def tasks(files, size):
+        listing = spark.range(files).selectExpr("id", f"{size}L AS size_bytes")
+        return dealt_by_size(listing, "id").rdd.getNumPartitions()
+
+    assert cores <= tasks(10_000 * cores, 100) <= 3 * cores
+    assert tasks(10 * cores, 128 << 20) == 10 * cores
