@@ -6,11 +6,12 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from sandtable.llm.arrays import factorize, ranges
+from sandtable.llm.arrays import factorize, offsets_of, ranges
 
 _ANCHOR = 8
 _FEWEST_SIDE_BY_SIDE = 32
-_CHARACTERS_AT_ONCE = 1 << 20
+_LONGEST_SIDE_BY_SIDE = 1 << 12
+_CHARACTERS_AT_ONCE = 1 << 19
 
 
 def are_similar(pairs: Sequence[tuple[str, str]], similarity: float) -> np.ndarray:
@@ -56,17 +57,21 @@ def _beginnings(a: str, b: str, length: int) -> tuple[str, str]:
 
 
 def _all_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
-    """The distances of any pairs. Those of like length go side by side, if there are enough."""
+    """The distances of any pairs. They go side by side, if the others add up to enough work to
+    be worth a step for each character of the longest."""
     longer = np.array([max(len(a), len(b), 1) for a, b in pairs], np.int64)
-    edits, waiting = np.zeros_like(longer), np.argsort(-longer)
-    while len(waiting):
-        longest = longer[waiting[0]]
-        alike = np.count_nonzero(longer[waiting] > longest // 2)
-        some, waiting = np.split(waiting, [min(alike, _CHARACTERS_AT_ONCE // 2 // longest + 1)])
-        if len(some) < _FEWEST_SIDE_BY_SIDE * (longest // 64 + 1):
-            edits[some] = [distance(*pairs[at]) for at in some]
+    edits, order = np.zeros_like(longer), np.argsort(-longer)
+    before, first = offsets_of(longer[order]), 0
+    while first < len(order):
+        longest = longer[order[first]]
+        last = min(np.searchsorted(before, before[first] + _CHARACTERS_AT_ONCE // 2), len(order))
+        enough = before[last] - before[first] >= _FEWEST_SIDE_BY_SIDE * longest
+        if enough and longest <= _LONGEST_SIDE_BY_SIDE:
+            edits[order[first:last]] = distances([pairs[at] for at in order[first:last].tolist()])
+            first = last
         else:
-            edits[some] = distances([pairs[at] for at in some])
+            edits[order[first]] = distance(*pairs[order[first]])
+            first += 1
     return edits
 
 
@@ -99,32 +104,58 @@ def distance(a: str, b: str) -> int:
 
 
 def distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
-    """The ``distance`` of many pairs side by side, in words of 64 bits (Hyyrö, 2003)."""
-    texts = [text for side in zip(*pairs) for text in side]
-    lengths = np.array([*map(len, texts)])
-    heights, widths = lengths.reshape(2, -1)
-    pair, place = np.repeat(np.tile(np.arange(len(pairs)), 2), lengths), ranges(0, lengths)
-    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
-    codes, examples = factorize(pair << 21 | points)
-    cut, words = heights.sum(), heights.max() // 64 + 1
-    places = np.zeros((words, len(examples)), np.uint64)
-    bits = (1 << (place[:cut] & 63)).view(np.uint64)
-    np.add.at(places.ravel(), (place[:cut] >> 6) * len(examples) + codes[:cut], bits)
-    columns = np.zeros((widths.max(), len(pairs)), np.int64)
-    columns[place[cut:], pair[cut:]] = codes[cut:]
-
-    unused = (64 * np.arange(1, words + 1)[:, None] - heights).clip(0, 64).astype(np.uint64)
-    all_rises, all_falls, result = ~np.zeros_like(unused), np.zeros_like(unused), heights.copy()
-    for width, column in enumerate(columns, 1):
-        gained, lost = np.uint64(1), np.uint64(0)
-        for word, rises, falls in zip(places, all_rises, all_falls):
-            matches = word.take(column) | falls | lost
-            diagonal = ((matches & rises) + rises ^ rises) | matches
-            gains, losses = falls | ~(diagonal | rises), rises & diagonal
-            gains, gained = gains << 1 | gained, gains >> 63
-            losses, lost = losses << 1 | lost, losses >> 63
-            rises[:], falls[:] = losses | ~(diagonal | gains), gains & diagonal
-        done = np.flatnonzero(widths == width)
-        up, down = (np.bitwise_count(v[:, done] << unused[:, done]) for v in (all_rises, all_falls))
-        result[done] = width + up.sum(axis=0) - down.sum(axis=0)
+    """The ``distance`` of many pairs side by side, in words of 64 bits (Hyyrö, 2003).
+
+    Each word of each pair is a lane, which runs one column behind the word above it. So one step
+    advances all lanes at once, whatever the lengths of the pairs.
+    """
+    lengths = np.array([(len(a), len(b)) for a, b in pairs])
+    order = np.argsort(-(lengths[:, 0] // 64 + lengths[:, 1]))
+    heights, widths = lengths[order].T
+    words = heights // 64 + 1
+    lanes, word, steps = offsets_of(words), ranges(0, words), widths + words - 1
+    places, columns = _places([pairs[at] for at in order.tolist()], heights, widths, words)
+    column = np.repeat(np.cumsum(heights + widths) - widths, words) - word
+
+    ends = np.repeat(widths, words) + word
+    by_end, ended = np.argsort(ends), np.bincount(ends).cumsum().tolist()
+    running = lanes[np.searchsorted(-steps, -np.arange(steps[0]))].tolist()
+    is_top, is_lower = (word == 0).astype(np.uint64), (word > 0).astype(np.uint64)
+    gained, lost = is_top.copy(), np.zeros_like(is_top)
+    rises, falls, last_rises, last_falls = ~lost, lost.copy(), ~lost, lost.copy()
+    for step, count in enumerate(running):
+        if count < len(rises):
+            state = rises, falls, gained, lost, is_top, is_lower
+            rises, falls, gained, lost, is_top, is_lower = (values[:count] for values in state)
+        matches = places.take(columns[step:].take(column[:count]) + word[:count]) | falls | lost
+        diagonal = ((matches & rises) + rises ^ rises) | matches
+        gains, losses = falls | ~(diagonal | rises), rises & diagonal
+        gains_below, losses_below = gains << 1 | gained, losses << 1 | lost
+        np.bitwise_or(gains[:-1] >> 63, is_top[1:], out=gained[1:])
+        np.bitwise_and(losses[:-1] >> 63, is_lower[1:], out=lost[1:])
+        rises, falls = losses_below | ~(diagonal | gains_below), gains_below & diagonal
+        done = by_end[ended[step] : ended[step + 1]]
+        last_rises[done], last_falls[done] = rises[done], falls[done]
+
+    unused = (64 * (word + 1) - np.repeat(heights, words)).clip(0, 64).astype(np.uint64)
+    up, down = (np.bitwise_count(v << unused).astype(np.int64) for v in (last_rises, last_falls))
+    result = np.empty_like(widths)
+    result[order] = widths + np.add.reduceat(up - down, lanes[:-1])
     return result
+
+
+def _places(
+    pairs: Sequence[tuple[str, str]], heights: np.ndarray, widths: np.ndarray, words: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Bit masks of where each character of a pair stands in its first text, and for each place in
+    the joined texts the first word of its mask. Places outside the second texts get no bits."""
+    points = np.frombuffer("".join(a + b for a, b in pairs).encode("utf-32-le"), "<u4")
+    owned = np.repeat(np.arange(len(pairs)) << 21, heights + widths) | points
+    codes, examples = factorize(owned)
+    masks = offsets_of(words[owned[examples] >> 21])
+    columns = np.append(masks.take(codes), np.full(words.max(), masks[-1]))
+    place, in_first = ranges(0, heights), ranges(offsets_of(heights + widths)[:-1], heights)
+    places = np.zeros(masks[-1] + words.max(), np.uint64)
+    np.add.at(places, columns[in_first] + (place >> 6), (1 << (place & 63)).view(np.uint64))
+    columns[in_first] = masks[-1]
+    return places, columns

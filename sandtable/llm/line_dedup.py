@@ -27,7 +27,17 @@ from sandtable.llm.arrays import (
     rolling_hash,
     to_lists,
 )
-from sandtable.llm.corpus import attach, identified, settle, text_of, tidy, unused_name, with_fields
+from sandtable.llm.corpus import (
+    attach,
+    identified,
+    settle,
+    sieve,
+    split_by,
+    text_of,
+    tidy,
+    unused_name,
+    with_fields,
+)
 from sandtable.llm.edit_distance import are_similar
 from sandtable.llm.linkage import Traits, linked_groups, merged_groups, with_both
 from sandtable.llm.minhash import shared_bands, signatures
@@ -78,12 +88,18 @@ def repeated_lines(
     def verify(pairs: DataFrame) -> DataFrame:
         return with_both(pairs, texts).mapInArrow(lambda rows: _verify(rows, similarity), _PAIRS)
 
+    def traits(end: str, name: str) -> DataFrame:
+        return lines.select("node", F.struct("length", "simhash", by_grams)).toDF(end, name)
+
+    def nodes_in(pairs: DataFrame, postings: DataFrame) -> DataFrame:
+        ends = pairs.select(F.explode(F.array("node", "lower")).alias("node"))
+        return ends.union(postings.select("node"))
+
     docs = identified(docs)
     lines = settle(_sketches(docs, similarity))
     copies = settle(_later_lines(lines, ["name", "simhash"]))
-    firsts = lines.join(copies, "node", "left_anti")
+    firsts = sieve(lines, copies, "node", "left_anti")
     by_blocks, by_grams = (F.lit(flag).alias("by_blocks") for flag in (True, False))
-    traits = lines.select("node", F.struct("length", "simhash", by_grams).alias("traits"))
 
     pairs = empty_table(docs.sparkSession, _PAIRS)
     if exact:
@@ -91,22 +107,22 @@ def repeated_lines(
         postings = settle(_surviving_grams(texts, similarity)).select("*", by_grams)
     else:
         keys = settle(shared_keys(firsts, radius))
-        postings = settle(lookup(firsts, keys, "simhash").select("key", "node", by_blocks))
+        close, _ = split_by(firsts, keys, "simhash")
+        postings = settle(lookup(close, keys, "simhash").select("key", "node", by_blocks))
         if max_distance is None:
             met = settle(shared_bands(firsts))
             postings = postings.union(met.select("key", "node", by_grams).dropna())
             pairs = met.select("node", "lower").dropna()
-            pairs = lookup(pairs, traits.toDF("node", "a"), "node")
-            pairs = lookup(pairs, traits.toDF("lower", "b"), "lower")
-            pairs = settle(pairs.where(may_link(F.col("a"), F.col("b"))).select("node", "lower"))
-        ends = pairs.select(F.explode(F.array("node", "lower")).alias("node"))
-        needed = ends.union(postings.select("node")).distinct()
-        texts = settle(_line_texts(docs, lookup(lines, needed, "node", "left_semi")))
+        # From here on, only the lines that have met another one matter.
+        lines = settle(sieve(lines.drop("name", "signature"), nodes_in(pairs, postings), "node"))
+        pairs = lookup(lookup(pairs, traits("node", "a"), "node"), traits("lower", "b"), "lower")
+        pairs = settle(pairs.where(may_link(F.col("a"), F.col("b"))).select("node", "lower"))
+        texts = settle(_line_texts(docs, sieve(lines, nodes_in(pairs, postings), "node")))
 
     groups = merged_groups(pairs.toDF("node", "component").limit(0), verify(pairs))
     # A line's block keys sort after its other keys, so lines that share both meet at the latter.
     marked = F.col("traits").withField("by_blocks", F.col("by_blocks")).alias("traits")
-    postings = lookup(_open_lists(postings, groups), traits, "node")
+    postings = lookup(_open_lists(postings, groups), traits("node", "traits"), "node")
     postings = settle(postings.select("key", "node", marked))
     groups = linked_groups(postings, may_link, verify, groups)
     lost = copies.union(_later_lines(lookup(lines, groups, "node"), ["component"])).where("is_lost")

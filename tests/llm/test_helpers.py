@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sandtable.llm import linkage
 from sandtable.llm.arrays import mix
-from sandtable.llm.corpus import attach, split_by
+from sandtable.llm.corpus import attach, sieve, split_by
 from sandtable.llm.exchange import Exchange
 from sandtable.llm.texts import Words, fold, substrings
 from sandtable.session import small_table
@@ -126,3 +126,14 @@ def test_a_dense_group_costs_one_comparison_per_member(spark):
     )
     groups = linkage.linked_groups(postings, lambda a, b: F.lit(True), verify)
     assert tuples(groups.groupBy("component").count()) == [(0, 3000)] and len(compared) == 2999
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_a_sieve_is_an_exact_semi_or_anti_join(spark, most_words):
+    numbers = [*range(-70, 200), 2**33, 2**33 + 63]
+    chosen = {*numbers[::3], 63, 2**33 + 63}
+    rows, keys = (small_table(spark, [(n,) for n in some], "n long") for some in (numbers, chosen))
+    with patch("sandtable.llm.corpus._MAX_BITMAP_WORDS", most_words):
+        assert_rows(sieve(rows, keys.union(keys), "n"), [(n,) for n in chosen])
+        others = [(n,) for n in numbers if n not in chosen]
+        assert_rows(sieve(rows, keys, "n", "left_anti"), others)

@@ -214,3 +214,23 @@ def test_edit_distances_side_by_side(pairs, times):
 def test_close_hashes_agree_under_some_mask(flipped, lines):
     difference = sum(1 << bit for bit in flipped)
     assert any(difference & mask == 0 for mask in simhash.block_masks(len(flipped), lines).tolist())
+
+
+def test_pairs_of_unlike_lengths_go_side_by_side():
+    chance = random.Random(13)
+    pairs = [(prose(chance, words), prose(chance, words)) for words in range(20, 220, 2)]
+    pairs += [(a, mistyped(chance, a, 0.2 + n % 2 / 50)) for n, (a, _) in enumerate(pairs)]
+    expected = [5 * plain_edit_distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    with patch.object(edit_distance, "distance", side_effect=AssertionError):
+        assert edit_distance.are_similar(pairs, 0.8).tolist() == expected
+
+
+def test_signatures_are_not_shuffled_to_set_copies_aside(spark):
+    def checked(lines):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning" not in plan and lines.count() == 2
+        return minhash.shared_bands(lines)
+
+    with patch.object(line_dedup, "shared_bands", checked):
+        repeats = line_dedup.repeated_lines(corpus(spark, [(1, "one\ntwo"), (2, "One!")]))
+    assert [tuple(row) for row in repeats.collect()] == [(2, [0])]
