@@ -6,6 +6,7 @@ from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from sandtable.plans import messages, streams
@@ -112,8 +113,14 @@ def many_parts(spark, count):
 
 
 def test_drafts_are_renamed_in_tasks_and_a_task_may_be_repeated(spark, tmp_path):
-    # The patch holds in this process only.
-    with patch.object(FileWriter, "commit", side_effect=AssertionError):
+    commit = FileWriter.commit
+
+    def commit_in_a_task(writer, messages):
+        if TaskContext.get() is None:
+            raise RuntimeError("renamed outside a task")
+        commit(writer, messages)
+
+    with patch.object(FileWriter, "commit", commit_in_a_task):
         write_batch(many_parts(spark, 100), tmp_path.as_uri())
     expected = {f"s{n % 7}/{n}": str(n).encode() for n in range(100)}
     assert contents(tmp_path) == expected
