@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -45,6 +46,26 @@ def ranges(starts: np.ndarray | int, counts: np.ndarray) -> np.ndarray:
     return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], counts)
 
 
+def spaced(offsets: np.ndarray, values: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
+    """With ``gap`` zeros before and after each segment: the segments' starts, and the values."""
+    nothing, zeros = pa.array([b"", bytes(gap * values.itemsize)], pa.large_binary())
+    joined = pc.binary_join_element_wise(nothing, _as_binary(offsets, values), nothing, zeros)
+    cuts = offsets_of(np.diff(offsets) + 2 * gap)
+    return cuts[:-1] + gap, np.frombuffer(joined.buffers()[2] or b"", values.dtype, cuts[-1])
+
+
+def take_ranges(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The values at one or more ascending ``ranges`` that do not overlap, copied range by range."""
+    cuts = np.column_stack([starts, starts + counts]).ravel()
+    taken = _as_binary(cuts, values).take(np.arange(0, len(cuts), 2))
+    return np.frombuffer(taken.buffers()[2], values.dtype, counts.sum())
+
+
+def _as_binary(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    buffers = pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values)
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *buffers])
+
+
 def run_offsets(values: np.ndarray) -> np.ndarray:
     """The offsets of the runs of equal values."""
     changes = np.ones(len(values) + 1, bool)
@@ -78,6 +99,20 @@ def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, examples
 
 
+def frequent(hashes: np.ndarray, times: int) -> np.ndarray:
+    """Marks all 64-bit hashes that occur more than so many times, and a few others."""
+    halves = hashes.view(np.uint32)
+    short = halves[::2] ^ halves[1::2]
+    ordered = np.sort(short)
+    repeated = ordered[times:][ordered[times:] == ordered[:-times]]
+    if not len(repeated):
+        return np.zeros(len(short), bool)
+    slots = (2 << min(64 * len(repeated), len(short)).bit_length()) - 1
+    marked = np.zeros(slots + 1, bool)
+    marked[repeated & slots] = True
+    return marked.take(short & slots)
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
     """The values of the wanted keys in a table that is sorted by key."""
     if not len(keys):

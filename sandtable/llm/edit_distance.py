@@ -3,12 +3,24 @@
 from bisect import bisect
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import chain, pairwise
 
 import numpy as np
 
-from sandtable.llm.arrays import factorize, offsets_of, ranges
+from sandtable.llm.arrays import (
+    GOLDEN,
+    factorize,
+    offsets_of,
+    ranges,
+    reduce_segments,
+    rolling_hash,
+    run_offsets,
+)
 
 _ANCHOR = 8
+_PIECE = 3
+_SHORT_GAP = 63
+_CACHED_CHARACTERS = 1 << 14
 _FEWEST_SIDE_BY_SIDE = 32
 _LONGEST_SIDE_BY_SIDE = 1 << 12
 _CHARACTERS_AT_ONCE = 1 << 19
@@ -34,8 +46,12 @@ def are_similar(pairs: Sequence[tuple[str, str]], similarity: float) -> np.ndarr
     def undecided() -> list[int]:
         return np.flatnonzero(allows(least) & ~allows(most)).tolist()
 
+    gaps = {at: [] for at in undecided()}
+    most[[*gaps]] = [upper_bound(*pairs[at], short) for at, short in gaps.items()]
     some = undecided()
-    most[some] = [upper_bound(*pairs[at]) for at in some]
+    most[some] -= _overcharged([gaps[at] for at in some])
+    some, limits = undecided(), ((1 - similarity) * longer + 1).astype(np.int64)
+    least[some] = lower_bounds([pairs[at] for at in some], limits[some])
     some, kept = undecided(), (2 * (1 - similarity) * longer + 2).astype(np.int64).tolist()
     least[some] = _all_distances([_beginnings(*pairs[at], kept[at]) for at in some])
     some = undecided()
@@ -75,16 +91,67 @@ def _all_distances(pairs: Sequence[tuple[str, str]]) -> np.ndarray:
     return edits
 
 
-def upper_bound(a: str, b: str) -> int:
-    """The cost of an alignment that matches a stretch near the middle, and so on in each half."""
+def upper_bound(a: str, b: str, short_gaps: list[tuple[str, str]] | None = None) -> int:
+    """The cost of an alignment that matches a stretch near the middle, and so on in each half.
+
+    A gap between matches is charged its longer length. The short ones are added to ``short_gaps``.
+    """
     if a == b:
         return 0
-    if min(len(a), len(b)) > 2 * _ANCHOR:
-        for cut in (len(a) // 2, len(a) // 3, len(a) * 2 // 3):
-            match = b.find(a[cut : cut + _ANCHOR], max(cut - abs(len(a) - len(b)) - 4 * _ANCHOR, 0))
+    size, other = len(a), len(b)
+    if size > 2 * _ANCHOR < other:
+        drift = abs(size - other) + 4 * _ANCHOR
+        for cut in (size // 2, size // 3, size * 2 // 3):
+            anchor = a[cut : cut + _ANCHOR]
+            match = b.find(anchor, cut - drift if cut > drift else 0)
             if match >= 0:
-                return upper_bound(a[:cut], b[:match]) + upper_bound(a[cut:], b[match:])
-    return max(len(a), len(b))
+                after = upper_bound(a[cut + len(anchor) :], b[match + len(anchor) :], short_gaps)
+                return upper_bound(a[:cut], b[:match], short_gaps) + after
+    longer = max(size, other)
+    if short_gaps is not None and longer <= _SHORT_GAP:
+        short_gaps.append((a, b))
+    return longer
+
+
+def _overcharged(short_gaps: Sequence[list[tuple[str, str]]]) -> np.ndarray:
+    """By how much the longer lengths exceed the distances, in each list of short gaps."""
+    gaps, at_once = [*chain.from_iterable(short_gaps)], _CHARACTERS_AT_ONCE // (2 * _SHORT_GAP)
+    excess = np.array([max(len(a), len(b)) for a, b in gaps], np.int64)
+    for first in range(0, len(gaps), at_once):
+        excess[first : first + at_once] -= distances(gaps[first : first + at_once])
+    return reduce_segments(np.add, excess, offsets_of([*map(len, short_gaps)]))
+
+
+def lower_bounds(pairs: Sequence[tuple[str, str]], limits: np.ndarray) -> np.ndarray:
+    """How many edits each pair needs at least, provided that its limit is enough.
+
+    The first text is cut into short pieces. An edit spoils at most one of them, and the others
+    stand in the second text no further from their places than the limit lets them move.
+    """
+    bounds = np.zeros(len(pairs), np.int64)
+    before = offsets_of([len(b) for _, b in pairs])[:-1]
+    for first, last in pairwise(run_offsets(before // _CACHED_CHARACTERS).tolist()):
+        bounds[first:last] = _missing_pieces(*zip(*pairs[first:last]), limits[first:last])
+    return bounds
+
+
+def _missing_pieces(texts: Sequence[str], others: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """A piece found in error, by its hash or in a neighbouring text, only lowers a count."""
+    (offsets, pieces), (other_offsets, present) = _pieces(texts), _pieces(others)
+    present = np.append(np.sort(present + np.arange(len(present))), np.iinfo(np.int64).max)
+    counts = np.diff(offsets) // _PIECE
+    pair, place = np.repeat(np.arange(len(texts)), counts), ranges(0, counts) * _PIECE
+    earliest = other_offsets[:-1] + (np.diff(other_offsets - offsets) - limits) // 2
+    wanted = pieces[offsets[pair] + place] + earliest[pair] + place
+    missing = present[np.searchsorted(present, wanted)] > wanted + limits[pair] + 1
+    return np.bincount(pair[missing], minlength=len(texts))
+
+
+def _pieces(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The offsets of the joined texts, and a hash of the piece at each place, in the high bits."""
+    points = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    hashes = rolling_hash(points, _PIECE) * GOLDEN >> 36 << 34
+    return offsets_of([*map(len, texts)]), hashes.view(np.int64)
 
 
 def distance(a: str, b: str) -> int:

@@ -7,13 +7,14 @@ function as NumPy columns.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import mix, reduce_segments, run_offsets
+from sandtable.llm.arrays import mix, offsets_of, reduce_segments, run_offsets
 
 PACKED = "bucket long, salt long, entries binary"
 BUCKET_ENTRIES = 1 << 20
@@ -21,6 +22,7 @@ HOP_BITS = 13
 SETTLED = 0
 
 _FEWEST_ENTRIES = 1 << 14
+_CACHED_ENTRIES = 1 << 14
 
 Columns = Sequence[np.ndarray]
 
@@ -70,42 +72,55 @@ class Exchange:
 
     def pack(self, columns: Columns, known_bits: int = 0) -> pa.RecordBatch:
         """One row per bucket. The first column is stored as differences, and all of them byte
-        by byte, so that shuffle compression removes what neighbouring entries have in common."""
+        by byte, so that shuffle compression removes what neighbouring entries have in common.
+
+        High bytes that are zero throughout a column are left out. A row starts with the number
+        of bytes kept of each column, and with the value that the differences are added to.
+        """
         routes = self.route(*columns).view(np.uint64)
-        buckets = routes >> np.uint64(64 - min(self.bits, known_bits + self.hop_bits))
-        order = np.argsort(buckets.astype(np.uint16), kind="stable")
-        buckets = buckets[order]
-        offsets = run_offsets(buckets)
+        bits = min(self.bits, known_bits + self.hop_bits)
+        buckets = (routes >> 64 - bits).astype(np.uint8 if bits <= 8 else np.uint16)
+        order = np.argsort(buckets, kind="stable")
+        offsets = run_offsets(buckets.take(order))
         starts = offsets[:-1]
-        matrix = np.stack([column.view(np.int64)[order] for column in columns])
-        salts = reduce_segments(np.add, routes[order], offsets)
-        firsts = matrix[0, starts]
-        matrix[0, 1:] = np.diff(matrix[0])
-        matrix[0, starts] = firsts
-        planes = matrix.view(np.uint8).reshape(self.width, -1, 8).transpose(0, 2, 1)
-        blobs = [
-            planes[:, :, start:end].copy().tobytes() for start, end in zip(starts, offsets[1:])
-        ]
+        leading = routes[order[starts]]
+        first, *others = (column.view(np.uint64).take(order) for column in columns)
+        bases, salts = first[starts].tobytes(), leading + reduce_segments(np.add, first, offsets)
+        differences = np.empty_like(first)
+        np.subtract(first[1:], first[:-1], out=differences[1:])
+        differences[starts] = 0
+        planes = [*map(_byte_planes, (differences, *others))]
+        layout, blobs = bytes(map(len, planes)), []
+        for row, (start, end) in enumerate(pairwise(offsets.tolist())):
+            parts = [column[:, start:end].copy() for column in planes]
+            blobs.append(b"".join([layout, bases[8 * row : 8 * row + 8], *parts]))
         return pa.record_batch(
             {
-                "bucket": buckets[starts].view(np.int64),
+                "bucket": (leading >> 64 - bits).view(np.int64),
                 "salt": mix(salts).view(np.int64),
                 "entries": pa.array(blobs, pa.binary()),
             }
         )
 
     def _unpack(self, rows: pa.Table) -> np.ndarray:
-        blobs = [
-            np.frombuffer(blob.as_buffer(), np.uint8).reshape(self.width, 8, -1)
-            for blob in rows["entries"]
-        ]
-        planes = np.concatenate(blobs, axis=2)
-        matrix = np.empty((self.width, planes.shape[2], 8), np.uint8)
-        for byte in range(8):
-            matrix[:, :, byte] = planes[:, byte]
-        columns = matrix.view(np.int64)[:, :, 0]
-        for differences in np.split(columns[0], np.cumsum([blob.shape[2] for blob in blobs])):
-            np.cumsum(differences, out=differences)
+        width = self.width
+        blobs = [np.frombuffer(blob.as_buffer(), np.uint8) for blob in rows["entries"]]
+        blobs.sort(key=lambda blob: blob[:width].tobytes())
+        layouts, bases = np.hsplit(np.array([blob[: width + 8] for blob in blobs]), [width])
+        heights = layouts.sum(axis=1).tolist()
+        planes = [blob[width + 8 :].reshape(height, -1) for blob, height in zip(blobs, heights)]
+        offsets = offsets_of([some.shape[1] for some in planes])
+        starts, matrix = offsets[:-1], np.zeros((width, offsets[-1], 8), np.uint8)
+        changes = np.flatnonzero((layouts[1:] != layouts[:-1]).any(axis=1)) + 1
+        for first, last in pairwise(np.union1d(changes, run_offsets(starts // _CACHED_ENTRIES))):
+            joined = iter(np.concatenate(planes[first:last], axis=1))
+            for column, kept in zip(matrix[:, offsets[first] : offsets[last]], layouts[first]):
+                for byte in range(kept):
+                    column[:, byte] = next(joined)
+        columns, bases = matrix.view(np.int64)[:, :, 0], np.frombuffer(bases.tobytes(), np.int64)
+        reached = bases + np.add.reduceat(columns[0], starts)
+        columns[0, starts] = bases - np.append(0, reached[:-1])
+        np.cumsum(columns[0], out=columns[0])
         return columns
 
     def receive(
@@ -127,3 +142,9 @@ class Exchange:
             return pa.Table.from_batches([reduce(*self._unpack(rows))])
 
         return on_bucket
+
+
+def _byte_planes(values: np.ndarray) -> np.ndarray:
+    """A row for each byte of unsigned values, from the lowest to the highest that is used."""
+    used = (int(values.max(initial=1)).bit_length() + 7) // 8
+    return values.view(np.uint8).reshape(-1, 8).T[:used]

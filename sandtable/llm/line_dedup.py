@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sandtable.llm.arrays import (
+    frequent,
     from_lists,
     mix,
     offsets_of,
     owners_of,
     ranges,
     rolling_hash,
+    run_offsets,
     to_lists,
 )
 from sandtable.llm.corpus import (
@@ -39,7 +41,8 @@ from sandtable.llm.corpus import (
     with_fields,
 )
 from sandtable.llm.edit_distance import are_similar
-from sandtable.llm.linkage import Traits, linked_groups, merged_groups, with_both
+from sandtable.llm.exchange import Columns, Exchange
+from sandtable.llm.linkage import PIVOT_GROWTH, Traits, linked_groups, merged_groups, with_both
 from sandtable.llm.minhash import shared_bands, signatures
 from sandtable.llm.simhash import shared_keys, simhashes
 from sandtable.llm.texts import fold, sliced
@@ -49,7 +52,9 @@ from sandtable.session import empty_table
 _SKETCH_BYTES = 1 << 19
 _CLOSE_BITS = 3
 _WIDEST_GRAM = 16
-_PLACE = ["doc_id", "line_no"]
+# What is known of a line: it may be its group's first, it is in a repeat of an earlier line's row,
+# or it stands in a later place.
+_FIRST, _REPEATED, _LOST = range(3)
 _PAIRS = "node long, lower long"
 _SKETCHES = "doc_id long, line_no long, length long, name long, simhash long, signature binary"
 
@@ -97,22 +102,22 @@ def repeated_lines(
 
     docs = identified(docs)
     lines = settle(_sketches(docs, similarity))
-    copies = settle(_later_lines(lines, ["name", "simhash"]))
+    count = lines.count()
+    copies = settle(_later_lines(lines, ["name", "simhash"], count))
     firsts = sieve(lines, copies, "node", "left_anti")
     by_blocks, by_grams = (F.lit(flag).alias("by_blocks") for flag in (True, False))
 
-    pairs = empty_table(docs.sparkSession, _PAIRS)
+    pairs, pivots = empty_table(docs.sparkSession, _PAIRS), 0
     if exact:
         texts = settle(_line_texts(docs, firsts))
         postings = settle(_surviving_grams(texts, similarity)).select("*", by_grams)
     else:
-        keys = settle(shared_keys(firsts, radius))
-        close, _ = split_by(firsts, keys, "simhash")
-        postings = settle(lookup(close, keys, "simhash").select("key", "node", by_blocks))
+        postings = settle(shared_keys(firsts, radius, count))
+        postings = postings.select("node", F.array("key").alias("keys"), by_blocks)
         if max_distance is None:
             met = settle(shared_bands(firsts))
-            postings = postings.union(met.select("key", "node", by_grams).dropna())
-            pairs = met.select("node", "lower").dropna()
+            postings = postings.union(met.select("node", "keys", by_grams).where("lower IS NULL"))
+            pairs, pivots = met.select("node", "lower").dropna(), PIVOT_GROWTH
         # From here on, only the lines that have met another one matter.
         lines = settle(sieve(lines.drop("name", "signature"), nodes_in(pairs, postings), "node"))
         pairs = lookup(lookup(pairs, traits("node", "a"), "node"), traits("lower", "b"), "lower")
@@ -124,8 +129,9 @@ def repeated_lines(
     marked = F.col("traits").withField("by_blocks", F.col("by_blocks")).alias("traits")
     postings = lookup(_open_lists(postings, groups), traits("node", "traits"), "node")
     postings = settle(postings.select("key", "node", marked))
-    groups = linked_groups(postings, may_link, verify, groups)
-    lost = copies.union(_later_lines(lookup(lines, groups, "node"), ["component"])).where("is_lost")
+    groups = linked_groups(postings, may_link, verify, groups, pivots)
+    similar = _later_lines(lookup(lines, groups, "node"), ["component"], groups.count())
+    lost = copies.union(similar).where("is_lost")
     numbers = F.sort_array(F.collect_set("line_no")).alias("line_numbers")
     return settle(lost.groupBy("doc_id").agg(numbers))
 
@@ -170,7 +176,8 @@ def _sketches(docs: DataFrame, similarity: float) -> DataFrame:
         offsets, points = fold(split.flatten(), _normal_character)
         filled = np.diff(offsets) > 0
         offsets = offsets[np.append(filled, True)]
-        names = [xxhash.xxh3_64_intdigest(points[a:b]) for a, b in pairwise(offsets.tolist())]
+        forms = memoryview(points)
+        names = [xxhash.xxh3_64_intdigest(forms[a:b]) for a, b in pairwise(offsets.tolist())]
         return pa.record_batch(
             {
                 "doc_id": np.repeat(batch["doc_id"].to_numpy(), counts)[filled],
@@ -186,25 +193,56 @@ def _sketches(docs: DataFrame, similarity: float) -> DataFrame:
     return lines.withColumn("node", F.monotonically_increasing_id())
 
 
-def _later_lines(lines: DataFrame, group: list[str]) -> DataFrame:
-    """All nodes but the first of each group. One in a repeat of the first's row is not lost."""
-    first = F.min(F.struct(*_PLACE, "node")).alias("first")
-    firsts = settle(lines.groupBy(group).agg(first, F.count("*").alias("n")).where("n > 1"))
-    later = lookup(lines, firsts, group).where(F.col("node") != F.col("first.node"))
-    is_lost = F.struct(*_PLACE) != F.col("first").dropFields("node")
-    return later.select("node", *_PLACE, is_lost.alias("is_lost"))
+def _later_lines(lines: DataFrame, group: list[str], count: int) -> DataFrame:
+    """Of ``count`` nodes, all but the first of each group. Every later place ``is_lost`` for at
+    least one of its nodes, and the first's place for none, even if its row is repeated.
+
+    Of each batch only a group's first line goes on to meet the others, so a group can be large.
+    """
+
+    def route(node: np.ndarray, state: np.ndarray, name: np.ndarray, *_: np.ndarray) -> np.ndarray:
+        return mix(np.where(state == _FIRST, name, node))
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            node, *columns = (column.to_numpy() for column in batch.columns)
+            yield node, _judged(node, np.full(len(node), _FIRST), *columns), *columns
+
+    def later(node: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+        state = _judged(node, *columns)
+        found = [node, *columns[-2:], state == _LOST]
+        names = ["node", "doc_id", "line_no", "is_lost"]
+        return pa.record_batch(found, names).filter(state != _FIRST)
+
+    exchange = Exchange.sized(lines.sparkSession, count, len(group) + 4, route)
+    sent = exchange.send(lines.select("node", *group, "doc_id", "line_no"), "node", entries)
+    return exchange.receive(sent, later, "node long, doc_id long, line_no long, is_lost boolean")
+
+
+def _judged(node: np.ndarray, state: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+    """The states of some lines, once those that may be first have been compared in each group."""
+    *group, doc, line = columns
+    rivals = np.flatnonzero(frequent(mix(group[0]), 1) & (state == _FIRST))
+    rivals = rivals[np.lexsort([column[rivals] for column in (node, line, doc, *group)])]
+    offsets = np.unique(np.concatenate([run_offsets(column[rivals]) for column in group]))
+    first, state = np.repeat(rivals[offsets[:-1]], np.diff(offsets)), state.copy()
+    state[rivals[rivals != first]] = _REPEATED
+    state[rivals[(doc[rivals] != doc[first]) | (line[rivals] != line[first])]] = _LOST
+    return state
 
 
 def _open_lists(postings: DataFrame, groups: DataFrame) -> DataFrame:
-    """The postings of the keys whose nodes are not yet all in one group."""
-    component = F.coalesce("component", "node")
-    lists = lookup(postings, groups, "node", "left").groupBy("key")
+    """A row per ``key`` in ``keys``, of the keys whose nodes are not yet all in one group."""
+    key, component = F.explode("keys").alias("key"), F.coalesce("component", "node")
+    lists = lookup(postings, groups, "node", "left").select("node", "component", key).groupBy("key")
     keys = lists.agg((F.min(component) < F.max(component)).alias("open")).where("open")
-    return lookup(postings, settle(keys.select("key")), "key", "left_semi")
+    keys = settle(keys.select("key"))
+    likely, _ = split_by(postings.select("node", "by_blocks", key), keys, "key")
+    return lookup(likely, keys, "key", "left_semi")
 
 
 def _surviving_grams(texts: DataFrame, similarity: float) -> DataFrame:
-    """Rows of ``key`` and ``node`` in which any two similar texts share a key (Xiao et al., 2008).
+    """Each ``node`` with ``keys``, of which any two similar texts share one (Xiao et al., 2008).
 
     An edit spoils at most ``width`` n-grams, and the width is such that a padded text has more
     than all its edits can spoil. So the least n-gram that two similar texts have in common comes,
@@ -222,7 +260,7 @@ def _surviving_grams(texts: DataFrame, similarity: float) -> DataFrame:
     def keys(lines: pa.Array) -> pa.Array:
         return pa.array([*map(least, lines.to_pylist())], pa.list_(pa.int64()))
 
-    return texts.select(F.explode(keys.asNondeterministic()("text")).alias("key"), "node")
+    return texts.select("node", keys.asNondeterministic()("text").alias("keys"))
 
 
 def _chosen_lines(

@@ -32,6 +32,7 @@ def linked_groups(
     may_link: Callable[[Traits, Traits], Column],
     verify: Callable[[DataFrame], DataFrame],
     known: DataFrame | None = None,
+    pivots: int = 0,
 ) -> DataFrame:
     """The ``component``, that is the least reachable node, of every ``node`` that has a link.
 
@@ -41,13 +42,13 @@ def linked_groups(
 
     ``verify`` gets stored pairs ``(node, lower)`` and returns those that are linked. It never
     gets a pair twice. ``known`` holds the stored groups of links that were found beforehand.
+    If those connect the dense groups already, starting with some more ``pivots`` saves a pass.
     """
     waiting = _with_acquaintance(_distinct_lists(postings)).withColumn("component", F.col("node"))
     groups = waiting.select("node", "component").limit(0)
     tried = groups.toDF(*_ENDS)
     if known is not None:
         groups, waiting = known, _with_components(waiting.drop("component"), known)
-    pivots = 0
     while not (lists := settle(_unfinished_lists(waiting))).isEmpty():
         members = settle(_with_pivots(waiting.join(lists, "key"), pivots))
         pairs = settle(_pairs(members, may_link).join(tried, _ENDS, "left_anti"))

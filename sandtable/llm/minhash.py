@@ -19,7 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sandtable.llm.arrays import GOLDEN, mix, offsets_of, ranges, reduce_segments, run_offsets
+from sandtable.llm.arrays import (
+    GOLDEN,
+    frequent,
+    mix,
+    offsets_of,
+    ranges,
+    reduce_segments,
+    run_offsets,
+    spaced,
+    take_ranges,
+)
 from sandtable.llm.corpus import settle
 from sandtable.llm.exchange import PACKED, Columns, Exchange
 from sandtable.llm.texts import utf8
@@ -48,6 +58,7 @@ _COUNTERS = 1 << 12
 _SPARE_BITS = 6
 _LEVEL_BYTES = 2 * ZONES * BINS
 _PADDING = 16
+_CACHED_LEVELS = 512
 _EMPTY = np.iinfo(np.int64).max
 _PAIRED_AT_ONCE = 3
 _KEY_MASK = (1 << 48) - 4
@@ -61,72 +72,85 @@ def signatures(offsets: np.ndarray, points: np.ndarray, similarity: float) -> pa
     lowest = np.searchsorted(_STARTS, sizes) - 1
     highest = np.searchsorted(_STARTS * similarity, sizes) - 1
     rows = offsets_of(highest - lowest + 1)
-    starts, eights = _eight_symbols(offsets, points)
+    symbols = points.astype(np.uint8) + (points >> 8).astype(np.uint8) * 31
+    starts, symbols = spaced(offsets, symbols, _PADDING)
     least = np.empty((rows[-1], ZONES * BINS), np.uint16)
     for level, (_, width) in enumerate(LEVELS):
         if len(some := np.flatnonzero((lowest <= level) & (level <= highest))):
             least[rows[some] + level - lowest[some]] = _minima(
-                eights, starts[some], sizes[some], width
+                symbols, starts[some], sizes[some], width
             )
     buffers = pa.py_buffer((rows * _LEVEL_BYTES).astype(np.int32)), pa.py_buffer(least.tobytes())
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, *buffers])
 
 
-def _eight_symbols(offsets: np.ndarray, points: np.ndarray) -> Columns:
-    """With a byte per character and zeros around each line: the lines' starts, and the eight
-    bytes from every place on."""
-    lines = len(offsets) - 1
-    stretches = np.full(2 * lines + 1, _PADDING)
-    stretches[1::2] = np.diff(offsets)
-    filled = np.repeat(np.arange(len(stretches)) % 2 == 1, stretches)
-    symbols = np.zeros(len(filled), np.uint8)
-    symbols[filled] = (points + (points >> 8) * 31).astype(np.uint8)
-    eights = np.ndarray(len(symbols) - 7, "<u8", symbols, strides=(1,))
-    return offsets_of(stretches)[1:-1:2], eights.copy()
-
-
-def _minima(eights: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
+def _minima(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int) -> np.ndarray:
     """One permutation hashing (Li et al., 2012): a zone's n-grams are thrown into bins, and each
-    bin keeps its least hash. An empty bin borrows from another."""
-    cuts = sizes[:, None] * np.arange(ZONES + 1) // ZONES
-    counts = np.diff(cuts).ravel() + 1
-    places = ranges((starts[:, None] + cuts[:, :-1]).ravel() - width // 2, counts)
-    hashes = eights.take(places)
+    bin keeps its least hash. An empty bin borrows from another.
+
+    The same zone of all lines is hashed as one text. The n-grams that reach from one line into
+    the next go to a spare row of bins.
+    """
+    cuts, lines = np.arange(ZONES + 1)[:, None] * sizes // ZONES, len(sizes)
+    least = np.full((ZONES, lines + 1, BINS), _EMPTY)
+    rows, runs = np.full(2 * lines - 1, lines * BINS), np.full(2 * lines - 1, width - 1)
+    rows[::2] = np.arange(lines) * BINS
+    for zone, factor in enumerate(mix(np.arange(ZONES) + ZONES * width) | 1):
+        runs[::2] = cuts[zone + 1] - cuts[zone] + 1
+        text = take_ranges(symbols, starts + cuts[zone] - width // 2, runs[::2] + width - 1)
+        hashes = _grams(text, width)
+        hashes *= factor
+        bins = hashes >> 32
+        hashes ^= bins
+        hashes *= GOLDEN
+        hashes >>= 24
+        np.multiply(hashes, BINS, out=bins)
+        bins >>= 40
+        bins = bins.view(np.int64)
+        bins += np.repeat(rows, runs)
+        np.minimum.at(least[zone].ravel(), bins, hashes.view(np.int64))
+    least[:, lines] = 0
+    flat, step = least.ravel(), 1
+    empty = np.flatnonzero(flat == _EMPTY)
+    while len(empty):
+        row = empty // BINS * BINS
+        flat[empty] = borrowed = flat[row + ((np.arange(BINS) - step) % BINS)[empty - row]]
+        empty, step = empty[borrowed == _EMPTY], 2 * step
+    return least[:, :lines].astype(np.uint16).transpose(1, 0, 2).reshape(lines, -1)
+
+
+def _grams(text: np.ndarray, width: int) -> np.ndarray:
+    """A number for every ``width`` consecutive bytes, of which there may be up to sixteen."""
+    count, padded = len(text) - width + 1, np.append(text, np.zeros(7, np.uint8))
+    eights = np.ndarray(len(text), "<u8", padded, strides=(1,)).copy()
     if width > 8:
-        hashes = mix(hashes) + eights.take(places + width - 8)
-    else:
-        hashes &= np.uint64((1 << 8 * width) - 1)
-    hashes *= np.repeat(np.tile(mix(np.arange(ZONES) + ZONES * width) | 1, len(sizes)), counts)
-    hashes ^= hashes >> 32
-    hashes *= GOLDEN
-    hashes >>= 24
-    hashes = hashes.view(np.int64)
-    bins = hashes * BINS
-    bins >>= 40
-    bins += np.repeat(np.arange(len(counts)) * BINS, counts)
-    least = np.full((len(counts), BINS), _EMPTY)
-    np.minimum.at(least.ravel(), bins, hashes)
-    step = 1
-    while (empty := least == _EMPTY).any():
-        least, step = np.where(empty, np.roll(least, step, axis=1), least), 2 * step
-    return least.reshape(len(sizes), -1).astype(np.uint16)
+        return mix(eights[:count]) + eights[width - 8 :][:count]
+    eights &= np.uint64((1 << 8 * width) - 1)
+    return eights[:count]
 
 
 def _unpacked(lines: pa.RecordBatch) -> Columns:
-    """For each level of each line: the line's node, the level, its MinHashes and their counters."""
+    """For each level of each line: the line's node, the level and its MinHashes."""
     offsets, data = utf8(lines["signature"])
     least, levels = data.view(np.uint16).reshape(-1, ZONES * BINS), np.diff(offsets) // _LEVEL_BYTES
     level = ranges(np.searchsorted(_STARTS, lines["length"].to_numpy() + 1) - 1, levels)
-    counters = np.arange(ZONES * BINS, dtype=np.int32) * _COUNTERS + (least & _COUNTERS - 1)
-    counters += (level * ZONES * BINS * _COUNTERS).astype(np.int32)[:, None]
-    return np.repeat(lines["node"].to_numpy(), levels), level, least, counters
+    return np.repeat(lines["node"].to_numpy(), levels), level, least
+
+
+def _counters(level: np.ndarray, least: np.ndarray) -> Iterator[np.ndarray]:
+    """The counters of all rows' MinHashes, place by place, so that few are in use at a time."""
+    first = level * (ZONES * BINS * _COUNTERS)
+    for column in (least & _COUNTERS - 1).T:
+        yield first + column
+        first += _COUNTERS
 
 
 def count_minima(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
     """How many lines have each MinHash, in a row of a fixed number of counters per level."""
     counts = np.zeros((len(LEVELS), ZONES * BINS * _COUNTERS), np.int64)
     for batch in batches:
-        np.add.at(counts.ravel(), _unpacked(batch)[-1].ravel(), 1)
+        for counters in _counters(*_unpacked(batch)[1:]):
+            np.add.at(counts.ravel(), counters, 1)
     return counts
 
 
@@ -145,55 +169,70 @@ class Rarity:
         lines = np.maximum(counts[:, :_COUNTERS].sum(axis=1), 1)
         bits = np.rint(np.log2(lines[:, None] / np.maximum(counts, 1)))
         needed = np.where(lines > _COUNTERS, np.rint(np.log2(lines)) + _SPARE_BITS, 0)
-        return Rarity(bits.ravel().astype(np.int16), needed.astype(np.int16))
+        return Rarity(bits.ravel().astype(np.int8), needed.astype(np.int16))
 
     def band_keys(self, lines: pa.RecordBatch) -> Columns:
         """The node and key of each band of some lines."""
-        node, level, least, counters = _unpacked(lines)
-        bits, count = self.bits.take(counters), _BANDS.shape[1]
-        bands = np.empty((len(least), count, ROWS + 1), np.uint16)
-        bands[:, :, ROWS], lacking = np.arange(count), self.needed[level, None]
-        for row, places in enumerate(_BANDS[:ROWS]):
-            bands[:, :, row], lacking = least.take(places, 1), lacking - bits.take(places, 1)
-        keys, lacking = mix(bands.view(np.uint64).ravel()), lacking.ravel()
-        common = np.flatnonzero(lacking > 0)
-        for places in _BANDS[ROWS:]:
-            further = common // count, places[common % count]
-            keys[common] = mix(keys[common] + least[further])
-            lacking[common] -= bits[further]
-            common = common[lacking[common] > 0]
-        return np.repeat(node, count), keys.view(np.int64) & _KEY_MASK
+        node, level, least = _unpacked(lines)
+        bits = np.array([*map(self.bits.take, _counters(level, least))])
+        keys = np.empty((len(node), _BANDS.shape[1]), np.int64)
+        for first in range(0, len(node), _CACHED_LEVELS):
+            some = slice(first, first + _CACHED_LEVELS)
+            keys[some] = _keys(least[some].T.copy(), bits[:, some], self.needed[level[some]]).T
+        return np.repeat(node, _BANDS.shape[1]), keys.ravel()
+
+
+def _keys(least: np.ndarray, bits: np.ndarray, lacking: np.ndarray) -> np.ndarray:
+    """A row of keys per band, from a row of MinHashes and one of their bits per place."""
+    keys = np.arange(_BANDS.shape[1], dtype=np.uint64)[:, None]
+    for places in _BANDS[:ROWS][::-1]:
+        keys, lacking = keys << 16 | least[places], lacking - bits[places]
+    keys = mix(keys).ravel()
+    for places in _BANDS[ROWS:]:
+        if not len(common := np.flatnonzero(lacking > 0)):
+            break
+        keys[common] = mix(keys[common] + least[places].take(common))
+        lacking -= bits[places]
+    return keys.view(np.int64).reshape(lacking.shape) & _KEY_MASK
 
 
 def _corpus_counts(lines: DataFrame) -> np.ndarray:
     """``count_minima`` of all lines, added up over the tasks in two steps."""
     schema = "level long, counts binary"
 
+    def packed(level: int, counts: np.ndarray) -> pa.RecordBatch:
+        narrow = counts.astype(np.min_scalar_type(counts.max()))
+        return pa.record_batch({"level": [level], "counts": [narrow.tobytes()]})
+
+    def unpacked(counts: bytes) -> np.ndarray:
+        size = len(counts) // (ZONES * BINS * _COUNTERS)
+        return np.frombuffer(counts, f"u{size}").astype(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for level, counts in enumerate(count_minima(batches)):
             if counts.any():
-                yield pa.record_batch({"level": [level], "counts": [counts.tobytes()]})
+                yield packed(level, counts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = Counter()
         for batch in batches:
             for level, counts in zip(batch["level"].to_pylist(), batch["counts"]):
-                totals[level] += np.frombuffer(counts.as_buffer(), np.int64)
+                totals[level] += unpacked(counts.as_py())
         for level, counts in totals.items():
-            yield pa.record_batch({"level": [level], "counts": [counts.tobytes()]})
+            yield packed(level, counts)
 
     counted = lines.mapInArrow(count, schema).repartition(F.pmod(F.xxhash64("counts"), F.lit(256)))
     counted = counted.mapInArrow(add, schema).repartition("level").mapInArrow(add, schema)
     totals = count_minima([])
     for level, counts in settle(counted).collect():
-        totals[level] = np.frombuffer(counts, np.int64)
+        totals[level] = unpacked(counts)
     return totals
 
 
 def shared_bands(lines: DataFrame) -> DataFrame:
     """What to compare among lines that have a ``node``, ``length`` and ``signature``.
 
-    A row has a ``node`` and either a ``lower`` node or a ``key``. Two lines with a common band
+    A row has a ``node`` and either a ``lower`` node or its ``keys``. Two lines with a common band
     are such a pair or, if over three lines have the band, share a key. A node with keys is also
     paired with the least node that it met. A band with a crowd of lines is not brought together.
     """
@@ -210,27 +249,19 @@ def shared_bands(lines: DataFrame) -> DataFrame:
 
     sent = by_band.send(lines, "node", entries)
     met = by_band.receive(sent, lambda node, key: by_node.pack(_meet(node, key)), PACKED)
-    return by_node.receive(met, _once_each, "node long, lower long, key long")
+    return by_node.receive(met, _once_each, "node long, lower long, keys array<long>")
 
 
 def _route(node: np.ndarray, key: np.ndarray) -> np.ndarray:
     routes = key << 16
-    spread = np.flatnonzero(key & _SPREAD > 0)
+    spread = np.flatnonzero(key.astype(np.uint8) & _SPREAD > 0)
     routes[spread] = mix(key[spread] + mix(node[spread]).view(np.int64)).view(np.int64)
     return routes
 
 
-def _frequent(keys: np.ndarray, times: int) -> np.ndarray:
-    """The places of all keys that occur more than so many times, and of a few others."""
-    ordered, slots = np.sort(keys), (1 << len(keys).bit_length() + 1) - 1
-    marked = np.zeros(slots + 1, bool)
-    marked[ordered[times:][ordered[times:] == ordered[:-times]] >> 2 & slots] = True
-    return np.flatnonzero(marked.take(keys >> 2 & slots))
-
-
 def _flag_crowds(keys: np.ndarray, crowd: int) -> np.ndarray:
     """Spread the entries of crowded keys, but for one each that tells the key's own bucket."""
-    places = _frequent(keys, crowd)
+    places = np.flatnonzero(frequent(keys, crowd))
     places = places[np.argsort(keys[places], kind="stable")]
     offsets = run_offsets(keys[places])
     sizes = np.diff(offsets)
@@ -241,8 +272,7 @@ def _flag_crowds(keys: np.ndarray, crowd: int) -> np.ndarray:
 
 def _meet(node: np.ndarray, key: np.ndarray) -> Columns:
     """A bucket's pairs, with key 0, and the members of its longer lists with the least of each."""
-    places = _frequent(key & _KEY_MASK, 1)
-    places = np.append(places[key[places] & _CROWDED == 0], np.flatnonzero(key & _CROWDED > 0))
+    places = np.flatnonzero(frequent(key & _KEY_MASK, 1) | (key.astype(np.uint8) & _CROWDED > 0))
     places = places[np.argsort(key[places])]
     node, key = node[places], key[places]
     offsets = run_offsets(key & _KEY_MASK)
@@ -271,6 +301,8 @@ def _once_each(node: np.ndarray, lower: np.ndarray, key: np.ndarray) -> pa.Recor
     stars = grouped(rows.filter(listed & (lower < node)), "node").aggregate([("lower", "min")])
     stars = stars.rename_columns({"lower_min": "lower"}).select(["node", "lower"])
     pairs = pa.concat_tables([rows.filter(~listed).drop_columns("key"), stars])
-    parts = grouped(pairs, "node", "lower"), grouped(rows.filter(listed), "node", "key")
-    found = pa.concat_tables([part.aggregate([]) for part in parts], promote_options="default")
-    return pa.record_batch({name: found[name].combine_chunks() for name in rows.column_names})
+    pairs = grouped(pairs, "node", "lower").aggregate([])
+    keys = grouped(rows.filter(listed), "node").aggregate([("key", "distinct")])
+    parts = pairs, keys.rename_columns({"key_distinct": "keys"})
+    found = pa.concat_tables(parts, promote_options="default")
+    return pa.record_batch({name: found[name].combine_chunks() for name in found.column_names})

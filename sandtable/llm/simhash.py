@@ -4,21 +4,34 @@ Such hashes agree in most of their blocks (Manku et al., 2007). So there is one
 choice of that many blocks, and only hashes with the same key in some table are compared.
 """
 
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sandtable.llm.arrays import mix, offsets_of, ranges, reduce_segments, rolling_hash, run_offsets
+from sandtable.llm.arrays import (
+    GOLDEN,
+    frequent,
+    mix,
+    offsets_of,
+    ranges,
+    reduce_segments,
+    run_offsets,
+    spaced,
+)
 from sandtable.llm.exchange import Columns, Exchange
 
 CROWD = 32
 
 _GRAM = 4
-_ONE_PER_BYTE = np.uint64(0x0101010101010101)
-_BYTE_COUNTER_LIMIT = 255
-_CACHED_POINTS = 12_000
+_GOLDEN_SQUARED = np.uint64(int(GOLDEN) ** 2 % 2**64)
+# Bits are counted side by side in ever wider fields, each filled to its limit: 3 grams in two
+# bits, a stretch of 15 in four, and 17 stretches in a byte.
+_STRETCH, _STRETCHES_PER_BYTE = 15, 17
+_LOW_OF_2, _LOW_OF_4, _LOW_OF_8 = 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F
+_ONE_PER_BYTE = 0x0101010101010101
+_CACHED_STRETCHES = 2048
 _SPARE_KEY_BITS = 4
 # Flags beside an entry's table number: its key is crowded, and it was sent elsewhere for that.
 _CROWDED, _SPREAD, _FLAG_BITS = 1, 2, 2
@@ -26,23 +39,55 @@ _CROWDED, _SPREAD, _FLAG_BITS = 1, 2, 2
 
 def simhashes(offsets: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The SimHash of each non-empty segment of code points."""
-    lengths = np.diff(offsets)
-    padded = np.insert(points, np.repeat(offsets[1:], _GRAM - 1), 0)
-    # Eight bits are counted at once, one in each byte, over stretches too short to overflow it.
-    stretches = -(-lengths // _BYTE_COUNTER_LIMIT)
-    padded_starts = offsets[:-1] + np.arange(len(lengths)) * (_GRAM - 1)
-    starts = np.repeat(padded_starts, stretches) + ranges(0, stretches) * _BYTE_COUNTER_LIMIT
-    cuts, counters = np.append(starts, len(padded)), np.empty((len(starts), 8), np.uint64)
-    for first, last in pairwise(run_offsets(starts // _CACHED_POINTS).tolist()):
-        part = padded[cuts[first] : cuts[last] + _GRAM - 1].astype(np.uint64)
-        hashes, within = mix(rolling_hash(part, _GRAM)), starts[first:last] - starts[first]
-        hashes[part[: len(hashes)] == 0] = 0
-        for bit in range(8):
-            counters[first:last, bit] = np.add.reduceat(hashes & _ONE_PER_BYTE, within)
-            hashes >>= 1
+    lengths, reach = np.diff(offsets), _STRETCH + _GRAM - 1
+    if not len(lengths):
+        return np.zeros(0, np.int64)
+    starts, padded = spaced(offsets, points, reach)
+    stretches, starts = _cut(starts, lengths, _STRETCH)
+    size = padded.itemsize
+    windows = np.ndarray(len(padded) - reach + 1, f"V{reach * size}", padded, strides=(size,))
+    nibbles = np.empty((4, len(starts)), np.uint64)
+    for first in range(0, len(starts), _CACHED_STRETCHES):
+        some = slice(first, first + _CACHED_STRETCHES)
+        columns = windows[starts[some]].view(padded.dtype).reshape(-1, reach).T
+        _count_bits(_gram_hashes(columns.astype(np.uint64, order="C")), nibbles[:, some])
+
+    parts, starts = _cut(offsets_of(stretches)[:-1], stretches, _STRETCHES_PER_BYTE)
+    counters = np.empty((len(starts), 8), np.uint64)
+    for bit in range(8):
+        counters[:, bit] = np.add.reduceat(nibbles[bit & 3] >> (bit & 4) & _LOW_OF_8, starts)
     ones = counters.view(np.uint8).astype(np.int32)
-    majority = 2 * reduce_segments(np.add, ones, offsets_of(stretches)) > lengths[:, None]
-    return np.packbits(majority, axis=1).view(np.int64).ravel()
+    ones = ones.view(np.int64).cumsum(axis=0)[parts.cumsum() - 1]
+    ones = np.diff(ones, axis=0, prepend=0).view(np.int32)
+    # The grams that fill up a segment's last stretch are all zeros, and are taken out again.
+    blank = (mix(np.zeros(1, np.uint64)) >> np.arange(8, dtype=np.uint64)) & _ONE_PER_BYTE
+    ones -= (-lengths % _STRETCH).astype(np.uint8)[:, None] * blank.view(np.uint8)
+    return np.packbits(ones > (lengths // 2).astype(np.int32)[:, None]).view(np.int64)
+
+
+def _cut(starts: np.ndarray, lengths: np.ndarray, longest: int) -> Columns:
+    """Into how many parts of at most some length each range falls, and the starts of all parts."""
+    parts = -(-lengths // longest)
+    return parts, np.repeat(starts, parts) + ranges(0, parts) * longest
+
+
+def _gram_hashes(columns: np.ndarray) -> np.ndarray:
+    """The mixed ``rolling_hash`` of the 4-grams in each column, put together from its halves."""
+    halves = columns[:-1] * GOLDEN
+    halves += columns[1:]
+    hashes = halves[:-2] * _GOLDEN_SQUARED
+    hashes += halves[2:]
+    return mix(hashes)
+
+
+def _count_bits(hashes: np.ndarray, nibbles: np.ndarray) -> None:
+    """Put into nibble ``n`` of row ``r`` how many hashes of a column have bit ``4 * n + r``."""
+    for low, shifted in enumerate((hashes, hashes >> 1)):
+        first, second, third = (shifted & _LOW_OF_2).reshape(3, 5, -1)
+        first += second
+        first += third
+        np.add.reduce(first & _LOW_OF_4, out=nibbles[low])
+        np.add.reduce(first >> 2 & _LOW_OF_4, out=nibbles[low + 2])
 
 
 def block_masks(max_distance: int, hashes: int) -> np.ndarray:
@@ -58,52 +103,64 @@ def block_masks(max_distance: int, hashes: int) -> np.ndarray:
     return np.array([*map(sum, combinations(blocks, kept))], np.uint64).view(np.int64)
 
 
-def shared_keys(rows: DataFrame, max_distance: int) -> DataFrame:
-    """Rows of ``key`` and ``simhash``, in which any two close hashes of a stored table share a key.
+def shared_keys(rows: DataFrame, max_distance: int, count: int) -> DataFrame:
+    """Rows of ``node`` and ``key``, in which any two nodes with a close ``simhash`` share a key.
 
     The hashes under a key are compared where they meet, and only those with a close partner are
-    listed. A key with a crowd of hashes lists them all uncompared, and is not brought together.
+    listed. A key with a crowd of hashes in one batch lists them all uncompared, and is not brought
+    together. Nor is a key compared that has more than a crowd of crowds in all.
+    ``count`` is the number of rows, or somewhat more.
     """
-    count = rows.count()
     masks, crowd = block_masks(max_distance, count), CROWD
-
-    def key_of(tag: np.ndarray, simhash: np.ndarray) -> np.ndarray:
-        table = tag >> _FLAG_BITS
-        return mix(simhash & masks[table] ^ mix(masks).view(np.int64)[table])
-
-    def route(tag: np.ndarray, simhash: np.ndarray) -> np.ndarray:
-        return np.where(tag & _SPREAD, mix(simhash + tag), key_of(tag, simhash))
-
-    def by_key(tag: np.ndarray, simhash: np.ndarray) -> Columns:
-        key = key_of(tag, simhash)
+    tags, ignored = np.arange(len(masks)) << _FLAG_BITS, np.repeat(~masks, 1 << _FLAG_BITS)
+
+    def rough_key(tag: np.ndarray, simhash: np.ndarray) -> np.ndarray:
+        rough = ignored.take(tag)
+        rough |= simhash
+        rough *= GOLDEN.view(np.int64)
+        return rough
+
+    def route(node: np.ndarray, tag: np.ndarray, simhash: np.ndarray) -> np.ndarray:
+        routes, spread = rough_key(tag, simhash), np.flatnonzero(tag.astype(np.uint8) & _SPREAD > 0)
+        routes[spread] = mix(routes[spread] + mix(node[spread]).view(np.int64)).view(np.int64)
+        return routes
+
+    def by_key(tag: np.ndarray, simhash: np.ndarray, chosen: np.ndarray) -> Columns:
+        places = np.flatnonzero(chosen)
+        table = tag[places] >> _FLAG_BITS
+        key = mix(simhash[places] & masks[table] ^ mix(masks).view(np.int64)[table])
         order = np.argsort(key)
-        return tag[order], simhash[order], key[order], run_offsets(key[order])
+        return places[order], key[order], run_offsets(key[order])
 
     def entries(batch: pa.RecordBatch) -> Columns:
-        simhash = batch["simhash"].to_numpy()
-        at_most_twice = np.append(simhash[:2], simhash[2:][simhash[2:] != simhash[:-2]])
-        tag = np.repeat(np.arange(len(masks)) << _FLAG_BITS, len(at_most_twice))
-        tag, simhash, _, offsets = by_key(tag, np.tile(at_most_twice, len(masks)))
-        sizes = np.diff(offsets)
-        tag[np.repeat(sizes > crowd, sizes)] |= _CROWDED | _SPREAD
-        tag[offsets[:-1]] &= ~_SPREAD
-        return tag, simhash
-
-    def compare(tag: np.ndarray, simhash: np.ndarray) -> pa.RecordBatch:
-        tag, simhash, key, offsets = by_key(tag, simhash)
+        node, simhash = (np.repeat(column.to_numpy(), len(tags)) for column in batch.columns)
+        tag = np.tile(tags, len(batch))
+        places, _, offsets = by_key(tag, simhash, frequent(rough_key(tag, simhash), crowd))
         sizes = np.diff(offsets)
+        tag[places[np.repeat(sizes > crowd, sizes)]] |= _CROWDED | _SPREAD
+        tag[places[offsets[:-1]]] &= ~_SPREAD
+        return node, tag, simhash
+
+    def compare(node: np.ndarray, tag: np.ndarray, simhash: np.ndarray) -> pa.RecordBatch:
+        shared = frequent(rough_key(tag, simhash), 1) | (tag.astype(np.uint8) & _CROWDED > 0)
+        places, key, offsets = by_key(tag, simhash, shared)
+        tag, simhash, sizes = tag[places], simhash[places], np.diff(offsets)
         flagged = reduce_segments(np.bitwise_or, tag, offsets) & _CROWDED > 0
-        listed = np.repeat(flagged | (sizes > crowd), sizes)
-        ends, left = np.repeat(offsets[1:], sizes), np.flatnonzero(~listed)
-        for step in range(1, crowd):
-            left = left[left + step < ends[left]]
+        listed = np.repeat(flagged | (sizes > crowd * crowd), sizes)
+        ends, left, step = np.repeat(offsets[1:], sizes), np.flatnonzero(~listed), 1
+        while len(left := left[left + step < ends[left]]):
             differences = simhash[left] ^ simhash[left + step]
-            close = np.bitwise_count(differences.view(np.uint64)) <= max_distance
-            first_table = (differences[close, None] & masks == 0).argmax(axis=1)
-            met_here = left[close][first_table == tag[left[close]] >> _FLAG_BITS]
-            listed[met_here] = listed[met_here + step] = True
-        return pa.record_batch({"key": key[listed].view(np.int64), "simhash": simhash[listed]})
-
-    exchange = Exchange.sized(rows.sparkSession, count * len(masks), 2, route)
-    sent = exchange.send(rows.select("simhash"), "simhash", lambda batches: map(entries, batches))
-    return exchange.receive(sent, compare, "key long, simhash long").distinct()
+            close = np.flatnonzero(np.bitwise_count(differences.view(np.uint64)) <= max_distance)
+            met = left[close]
+            # Listing a pair in its first table is enough, but in a crowd not worth finding out.
+            if step < crowd:
+                first_table = (differences[close, None] & masks == 0).argmax(axis=1)
+                met = met[first_table == tag[met] >> _FLAG_BITS]
+            listed[met] = listed[met + step] = True
+            step += 1
+        return pa.record_batch({"node": node[places[listed]], "key": key[listed].view(np.int64)})
+
+    exchange = Exchange.sized(rows.sparkSession, count * len(masks), 3, route)
+    rows = rows.select("node", "simhash")
+    sent = exchange.send(rows, "node", lambda batches: map(entries, batches))
+    return exchange.receive(sent, compare, "node long, key long")

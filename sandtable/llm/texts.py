@@ -12,6 +12,8 @@ from sandtable.llm.arrays import GOLDEN, mix, offsets_of, ranges, reduce_segment
 SPACE = 0x20
 SLICE_BYTES = 2 << 20
 
+_BEYOND_ASCII = 0x80
+_CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -97,23 +99,39 @@ class Words:
 def fold(texts: pa.Array, rule: Callable[[str], str]) -> tuple[np.ndarray, np.ndarray]:
     """The offsets and code points of texts in a normal form.
 
-    ``rule`` maps a character to one character or none; it is called once per distinct character.
+    ``rule`` maps any character to one character or none; it is used to fill a table.
     In the result every word is followed by exactly one space, and there are no other spaces.
     """
     texts = _terminated(texts)
     offsets = offsets_of(pc.utf8_length(texts).to_numpy())
-    points = np.frombuffer(str(utf8(texts)[1], "utf-8").encode("utf-32-le"), "<u4")
-    counts = np.bincount(points)
-    present = np.flatnonzero(counts)
-    table = np.zeros(len(counts), np.uint32)
-    table[present] = [ord(rule(chr(point)) or "\0") for point in present.tolist()]
-    points = table.take(points)
+    points = _mapped(utf8(texts)[1].tobytes(), rule)
     points[offsets[1:] - 1] = SPACE
     offsets, points = _without(offsets, points, points == 0)
     spaces = points == SPACE
     return _without(offsets, points, spaces & np.roll(spaces, 1))
 
 
+def _mapped(text: bytes, rule: Callable[[str], str]) -> np.ndarray:
+    """The code point that a rule gives each character, or 0. ASCII is mapped without decoding."""
+
+    def images(points: Iterable[int]) -> list[int]:
+        return [ord(rule(chr(point)) or "\0") for point in points]
+
+    by_byte = np.full(256, _BEYOND_ASCII, np.uint8)
+    by_byte[:_BEYOND_ASCII] = np.minimum(images(range(_BEYOND_ASCII)), _BEYOND_ASCII)
+    narrow = np.frombuffer(text.translate(by_byte.tobytes(), _CONTINUATION_BYTES), np.uint8)
+
+    rest = text.translate(None, bytes(np.flatnonzero(by_byte < _BEYOND_ASCII).tolist()))
+    others = np.frombuffer(rest.decode().encode("utf-32-le"), "<u4")
+    counts = np.bincount(others)
+    present = np.flatnonzero(counts)
+    table = np.zeros(len(counts), np.uint32)
+    table[present] = images(present.tolist())
+    points = narrow.astype(np.uint32)
+    points[narrow == _BEYOND_ASCII] = table.take(others)
+    return points
+
+
 def _without(
     offsets: np.ndarray, values: np.ndarray, unwanted: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -137,3 +137,13 @@ def test_a_sieve_is_an_exact_semi_or_anti_join(spark, most_words):
         assert_rows(sieve(rows, keys.union(keys), "n"), [(n,) for n in chosen])
         others = [(n,) for n in numbers if n not in chosen]
         assert_rows(sieve(rows, keys, "n", "left_anti"), others)
+
+
+def test_packed_entries_leave_out_unused_bytes_and_come_back_whole():
+    exchange, numbers = Exchange(2, lambda number, key: mix(key), bits=3), np.arange(40_000)
+    narrow, wide = (numbers + (5 << 40), numbers % 999), (mix(numbers).view(np.int64), -numbers)
+    assert exchange.pack(narrow).nbytes < 4 * len(numbers)
+
+    sent = [narrow, wide, (numbers[:0], numbers[:0]), (numbers[:1], numbers[:1]), narrow]
+    received = exchange._unpack(pa.Table.from_batches(map(exchange.pack, sent)))
+    assert sorted(received.T.tolist()) == sorted(np.hstack(sent).T.tolist())

@@ -234,3 +234,45 @@ def test_signatures_are_not_shuffled_to_set_copies_aside(spark):
     with patch.object(line_dedup, "shared_bands", checked):
         repeats = line_dedup.repeated_lines(corpus(spark, [(1, "one\ntwo"), (2, "One!")]))
     assert [tuple(row) for row in repeats.collect()] == [(2, [0])]
+
+
+def test_bounds_alone_decide_unrelated_lines_and_lines_with_changed_words():
+    chance = random.Random(14)
+    lines = [prose(chance, 40) for _ in range(400)]
+    pairs = [*zip(lines, lines[1:]), *((line, mutated(chance, line, 5)) for line in lines)]
+    expected = [5 * edit_distance.distance(a, b) <= max(len(a), len(b)) for a, b in pairs]
+    with patch.object(edit_distance, "_all_distances", wraps=edit_distance._all_distances) as whole:
+        assert edit_distance.are_similar(pairs, 0.8).tolist() == expected
+    assert sum(len(call.args[0]) for call in whole.call_args_list) < len(pairs) / 10
+
+
+@given(st.lists(st.tuples(*[st.text("abcde漢", max_size=30)] * 3)))
+def test_lower_bounds_hold_at_the_tightest_limit(parts):
+    pairs = [pair for a, b, c in parts for pair in ((a + b, b + c), (b + c, a + b), (a + b + c, b))]
+    edits = np.array([edit_distance.distance(a, b) for a, b in pairs], np.int64)
+    assert (edit_distance.lower_bounds(pairs, edits) <= edits).all()
+
+
+def test_simhashes_of_all_lengths_match_counting_bit_by_bit():
+    text = prose(random.Random(15), 200).replace(" ", "é")
+    lines = [text[:length] for length in range(1, 540)] + ["a" * 70_000]
+    hashes = simhash.simhashes(*fold(pa.array(lines), str.lower))
+    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 8, 8).transpose(0, 2, 1)
+    in_order = np.packbits(bits, bitorder="little").view(np.uint64)
+    assert in_order.tolist() == [plain_simhash(line) for line in lines]
+
+
+def test_a_block_that_fills_up_over_many_batches_lists_only_close_hashes(spark):
+    chance, mask = random.Random(16), int(simhash.block_masks(3, 81)[0])
+    hashes = [chance.getrandbits(63) & ~mask for _ in range(80)]
+    hashes.append(hashes[0] ^ 1 << 5)
+    rows = spark.createDataFrame(enumerate(hashes), "node long, simhash long")
+    listed = simhash.shared_keys(rows.repartitionByRange(4, "node"), 3, len(hashes)).collect()
+    assert sorted(row.node for row in listed) == [0, 80] and listed[0].key == listed[1].key
+
+
+def test_what_follows_a_match_at_the_end_of_a_text_is_charged():
+    a, b = "abcdefghijklmnopq", "abcdefgh#jklmnopqxyz"
+    assert plain_edit_distance(a, b) == 4
+    assert edit_distance.are_similar([(a, b)], 0.85).tolist() == [False]
+    assert edit_distance.are_similar([(a, b)], 0.8).tolist() == [True]
